@@ -88,7 +88,8 @@ def _grids(readable: DataFrame) -> DataFrame:
 
     grids = readable.select(*PAGE_KEY, F.posexplode("grids").alias("table_idx", "grid"))
     headers = F.transform(F.coalesce(F.get("grid", 0), F.array()), tidy)
-    is_ridership = F.array_join("headers", " ").rlike("|".join(RIDERSHIP_KEYWORDS))
+    has_keyword = F.array_join("headers", " ").rlike("|".join(RIDERSHIP_KEYWORDS))
+    is_ridership = has_keyword & (F.array_size("grid") >= 2)
     return with_costly_columns(grids, headers=headers).withColumn("is_ridership", is_ridership)
 
 
