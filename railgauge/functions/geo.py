@@ -17,5 +17,5 @@ def haversine_km(start: Column, end: Column) -> Column:
 
 def coordinate_text(place: Column) -> Column:
     """``latitude,longitude`` with seven decimals each; null if either is missing."""
-    latitude, longitude = (F.to_char(place[axis], F.lit("MI990.0000000")) for axis in ("latitude", "longitude"))
-    return F.replace(F.concat(latitude, F.lit(","), longitude), F.lit(" "))
+    latitude, longitude = place["latitude"].cast("double"), place["longitude"].cast("double")
+    return F.when(latitude.isNotNull() & longitude.isNotNull(), F.format_string("%.7f,%.7f", latitude, longitude))

@@ -37,22 +37,24 @@ class Clustering:
 def best_clusterings(
     points: DataFrame, sizes: Iterable[int], starts: int = STARTS, seed: int = SEED
 ) -> dict[int, Clustering]:
-    """The best of ``starts`` converged fits for each k in ``sizes`` that has enough distinct points.
+    """The best of ``starts`` converged fits for each k in ``sizes``; none without points.
 
-    ``points`` has one standardised column per feature. The fit for a given k does not depend on the other
-    sizes asked for.
+    ``points`` has one standardised column per feature. With fewer than k distinct points, each of them
+    becomes a centre and the fit has fewer than k.
     """
     sizes = list(sizes)
     points = checkpoint(points)
     places, weights = _summarise(points, max(sizes))
+    if not len(places):
+        return {}
     centres = [
         _start(places, weights, k, np.random.default_rng([seed, k, start]))
-        for k in sizes
-        if k <= len(places)
+        for k in sorted({min(k, len(places)) for k in sizes})
         for start in range(starts)
     ]
     fits = sorted(_converge(points, centres), key=lambda fit: (fit.used_clusters, -round(fit.inertia, 6)))
-    return {len(fit.centres): fit for fit in fits}
+    best = {len(fit.centres): fit for fit in fits}
+    return {k: best[min(k, len(places))] for k in sizes}
 
 
 def assign_clusters(rows: DataFrame, features: Sequence[str], centres: np.ndarray) -> DataFrame:

@@ -38,15 +38,15 @@ def fit_clusters(stops: DataFrame, sizes: Iterable[int]) -> dict[int, Clustering
 
 
 def elbow_curve(stops: DataFrame, fits: dict[int, Clustering]) -> DataFrame:
-    """How tightly the stops cluster for each number of clusters."""
-    rows = [(k, fit.point_count, fit.inertia) for k, fit in sorted(fits.items())]
+    """How tightly the stops cluster for each number of clusters that the distinct stops allow."""
+    rows = [(k, fit.point_count, fit.inertia) for k, fit in sorted(fits.items()) if len(fit.centres) == k]
     return small_table(stops.sparkSession, rows, "k int, site_count bigint, inertia double")
 
 
 def cluster_stops(stops: DataFrame, fit: Clustering | None) -> tuple[DataFrame, DataFrame]:
     """Each stop's cluster, and each cluster's profile. Clusters are numbered from the busiest down.
 
-    Both are empty without a fit, which is the case if there are fewer distinct stops than clusters.
+    Both are empty without a fit, which is the case if there are no stops.
     """
     if fit is None:
         assigned = stops.withColumn("centre", F.lit(0)).where("false")

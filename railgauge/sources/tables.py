@@ -152,10 +152,10 @@ class SnapshotTable:
         """Replace the rows that share their ``keys`` (nulls being equal) with a change and add the rest."""
         if not self.exists():
             return self.replace(changes)
-        changes.persist()
-        try:
-            changed_keys = changes.select(F.struct(*keys).alias("changed_key"))
-            unchanged = self.read().join(changed_keys, F.struct(*keys) == F.col("changed_key"), "left_anti")
-            return self.replace(unchanged.unionByName(changes))
-        finally:
-            changes.unpersist()
+
+        def packed(rows: DataFrame, name: str) -> DataFrame:
+            return rows.select(F.struct(*keys).alias("key"), F.struct(*changes.columns).alias(name))
+
+        # One outer join reads the changes only once, which matters when they come from a stream's state.
+        both = packed(self.read(), "stored").join(packed(changes, "changed"), "key", "full")
+        return self.replace(both.select(F.coalesce("changed", "stored").alias("row")).select("row.*"))

@@ -1,11 +1,14 @@
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
 from railgauge.runtime import build_session
+from railgauge.sources.folders import Folder
 from railgauge.sources.warehouse import Warehouse
-from tests.support import Landing
+from tests.odd_rows import odd_tables
+from tests.support import Crash, Landing
 
 
 @pytest.fixture(scope="session")
@@ -38,6 +41,14 @@ def small_data_dir(data_root) -> str:
     return str(data_root / "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory) -> str:
+    landing = Landing(spark, tmp_path_factory.mktemp("odd"))
+    for table, rows in odd_tables().items():
+        landing.add(table, rows)
+    return landing.path
+
+
 @pytest.fixture
 def landing(spark, tmp_path) -> Landing:
     return Landing(spark, tmp_path / "inputs")
@@ -46,3 +57,36 @@ def landing(spark, tmp_path) -> Landing:
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def unmerged_partitions(spark):
+    """Keep Spark from merging small shuffle partitions, so that tests can see how rows are spread."""
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    yield
+    spark.conf.unset(setting)
+
+
+@pytest.fixture
+def crash(monkeypatch):
+    """``crash(text)`` makes the next publication under a path containing ``text`` fail, as if killed there."""
+    publishing = Folder.publishing
+
+    def arm(text: str, times: int = 1, after_publishing: bool = False) -> None:
+        left = [times]
+
+        @contextmanager
+        def failing(folder, name):
+            fails = text in f"{folder.path}/{name}" and left[0] > 0
+            left[0] -= fails
+            with publishing(folder, name) as draft:
+                yield draft
+                if fails and not after_publishing:
+                    raise Crash(text)
+            if fails:
+                raise Crash(text)
+
+        monkeypatch.setattr(Folder, "publishing", failing)
+
+    return arm

@@ -23,6 +23,10 @@ INPUT_TABLES = [name for name in SCHEMAS if not name.startswith(("dim_", "fact_"
 _FILLERS = {"string": "x", "int": 2024, "date": "2024-01-01", "timestamp_ntz": "2024-01-01 08:00"}
 
 
+class Crash(Exception):
+    """A failure that a test injects."""
+
+
 def _convert(value, kind: pa.DataType):
     if value is None:
         return None

@@ -1,4 +1,4 @@
-"""Each query whose result SQL can state must equal that SQL, on sample data and on empty tables."""
+"""Each query whose result SQL can state must equal that SQL, on sample data, odd rows and empty tables."""
 
 import pytest
 
@@ -102,6 +102,11 @@ def test_on_sample_data(query, spark, data_dir):
     check(query, spark, data_dir)
 
 
+@each_query
+def test_on_odd_rows(query, spark, odd_dir):
+    check(query, spark, odd_dir)
+
+
 @each_query
 def test_on_empty_tables(query, spark, landing):
     check(query, spark, landing.path)
