@@ -28,18 +28,24 @@ def positive_or_null(value: Column) -> Column:
 def rounded_ratio(numerator: Column, denominator: Column, places: int) -> Column:
     """The exact quotient of two integers or amounts, rounded half away from zero; null if dividing by 0.
 
-    Spark rounds a decimal quotient itself, and rounding twice can be wrong. Cutting the quotient off one
-    digit past ``places`` (at most 5) is exact and leaves the rounding unchanged.
+    Doubles decide wherever the quotient is clearly on one side of a tie, and slower decimals the rest.
     """
-    unit = 10 ** (places + 1)
-    scaled, divisor = numerator.cast(_WIDE_AMOUNT) * unit, denominator.cast(_WIDE_AMOUNT)
-    return F.round(F.try_divide(scaled - F.try_mod(scaled, divisor), divisor * unit), places)
+    unit = 10**places
+    estimate = F.try_divide(numerator.cast("double") * unit, denominator.cast("double"))
+    is_clear = F.abs(estimate - F.rint(estimate)) + F.abs(estimate) * COMPARISON_SLACK < 0.5
+
+    # Spark rounds a decimal quotient itself, and rounding twice can be wrong. Cutting the quotient off one
+    # digit past ``places`` is exact and leaves the rounding unchanged.
+    scaled, divisor = numerator.cast(_WIDE_AMOUNT) * (10 * unit), denominator.cast(_WIDE_AMOUNT)
+    cut_off = F.try_divide(scaled - F.try_mod(scaled, divisor), divisor * 10)
+    # Adding zero turns -0.0 into 0.0.
+    return F.when(is_clear, F.rint(estimate) + 0.0).otherwise(F.round(cut_off).cast("double")) / unit
 
 
 def growth_of_means(total: Column, count: Column, earlier_total: Column, earlier_count: Column) -> Column:
     """Percent change between two means given as sums and counts, exactly rounded to 2 decimals."""
     earlier = earlier_total * count
-    return rounded_ratio((total * earlier_count - earlier) * 100, earlier, 2).cast("double")
+    return rounded_ratio((total * earlier_count - earlier) * 100, earlier, 2)
 
 
 def settled(value: Column) -> Column:

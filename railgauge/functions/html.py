@@ -9,6 +9,13 @@ from html import unescape
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
+
+MIN_BODY_CELLS = 2
+
+_TEXTS = pa.list_(pa.string())
+_BODY = pa.list_(pa.struct({"row_idx": pa.int32(), "cells": _TEXTS}))
+_TABLES = pa.list_(pa.struct({"headers": _TEXTS, "body": _BODY}))
 
 _MARKUP = re.compile(
     r"""
@@ -61,12 +68,20 @@ def _decode(text: str) -> str:
         return text
 
 
+def _header_and_body(table: list[list[str]]) -> tuple[list[str], list[tuple[int, list[str]]]]:
+    filled = [(row_idx, cells) for row_idx, cells in enumerate(table) if cells]
+    return (filled[0][1] if filled else []), [row for row in filled[1:] if len(row[1]) >= MIN_BODY_CELLS]
+
+
 def _read_batch(pages: pa.Array) -> pa.Array:
-    tables = [read_tables(page or "") for page in pages.to_pylist()]
-    return pa.array(tables, pa.list_(pa.list_(pa.list_(pa.string()))))
+    tables = [[_header_and_body(table) for table in read_tables(page or "")] for page in pages.to_pylist()]
+    return pa.array(tables, _TABLES)
+
 
+def html_tables(html: Column) -> Column:
+    """A page's tables, each with its ``headers`` (the first row that has a cell) and its ``body`` rows.
 
-def html_grids(html: Column) -> Column:
-    """Apply :func:`read_tables` to a column. Pages without a table are not sent to Python."""
+    Pages without a table are not sent to Python.
+    """
     with_tables = F.when(html.rlike("(?i)<table"), F.make_valid_utf8(html))
-    return F.arrow_udf(_read_batch, "array<array<array<string>>>")(with_tables)
+    return F.arrow_udf(_read_batch, from_arrow_type(_TABLES))(with_tables)

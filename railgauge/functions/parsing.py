@@ -33,7 +33,9 @@ def strip_white_space(text: Column) -> Column:
 
 def bare_digits(text: Column | str, separators: str = COMMAS_AND_SPACES) -> Column:
     """A printed number without its separators and with ASCII digits for Thai ones."""
-    return F.translate(F.regexp_replace(text, separators, ""), THAI_DIGITS, ASCII_DIGITS)
+    bare = F.regexp_replace(text, separators, "")
+    is_ascii = F.length(bare) == F.octet_length(bare)
+    return F.when(is_ascii, bare).otherwise(F.translate(bare, THAI_DIGITS, ASCII_DIGITS))
 
 
 def parse_number(digits: Column) -> Column:

@@ -19,7 +19,7 @@ STARTS = 10
 SEED = 42
 
 # A fit has converged when the squared moves of its centres add up to no more than this.
-_TOLERANCE = 1e-6
+_TOLERANCE = 1e-4
 _MOST_PASSES = 300
 # The grid covers four deviations around the mean; points further out join the outermost cells.
 _GRID_REACH = 4.0
@@ -52,7 +52,9 @@ def best_clusterings(
         for k in sorted({min(k, len(places)) for k in sizes})
         for start in range(starts)
     ]
-    fits = sorted(_converge(points, centres), key=lambda fit: (fit.used_clusters, -round(fit.inertia, 6)))
+    # Many starts settle on the same centres, which need to be followed only once.
+    different = list({start.tobytes(): start for start in centres}.values())
+    fits = sorted(_converge(points, different), key=lambda fit: (fit.used_clusters, -round(fit.inertia, 6)))
     best = {len(fit.centres): fit for fit in fits}
     return {k: best[min(k, len(places))] for k in sizes}
 
@@ -132,4 +134,4 @@ def _start(places: np.ndarray, weights: np.ndarray, k: int, random: np.random.Ge
             break
         centres = np.column_stack([np.bincount(nearest, weights * axis, k) / sizes for axis in places.T])
         previous = nearest
-    return centres
+    return centres[np.lexsort(centres.T)]

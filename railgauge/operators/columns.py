@@ -28,4 +28,4 @@ def with_costly_columns(rows: DataFrame, **columns: Column) -> DataFrame:
     not do that across a generator, so the values come out of a one-element array.
     """
     values = F.struct(*(value.alias(name) for name, value in columns.items()))
-    return rows.select("*", F.inline_outer(F.array(values)))
+    return rows.withColumn("_values", values).selectExpr("* EXCEPT (_values)", "inline_outer(array(_values))")

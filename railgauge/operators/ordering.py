@@ -18,6 +18,7 @@ ROWS_PER_RANGE = 1_000_000
 
 _SMALLEST_RANGE = 1_000
 _MOST_RANGES = 20_000
+_RANGES_PER_CORE = 4
 _SAMPLES_PER_RANGE = 20
 
 
@@ -29,8 +30,8 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, first: int = 1
     view. ``rows`` are read more than once; checkpoint them first if they are costly.
     """
     count = rows.count()
-    busy_cores = min(rows.sparkSession.sparkContext.defaultParallelism, count // _SMALLEST_RANGE)
-    ranges = max(busy_cores, math.ceil(count / ROWS_PER_RANGE))
+    to_fill_cluster = _RANGES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    ranges = max(min(to_fill_cluster, count // _SMALLEST_RANGE), math.ceil(count / ROWS_PER_RANGE))
     if ranges <= 1:
         return rows.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("long") + (first - 1))
 
@@ -39,7 +40,7 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, first: int = 1
     offsets = F.broadcast(_rows_before_range(ranged, []))
     position = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
     number = F.col("_before") + position + (first - 1)
-    return ranged.join(offsets, "_range").select(*rows.columns, number.alias(name))
+    return ranged.join(offsets, "_range", "left").select(*rows.columns, number.alias(name))
 
 
 def rank_within(
@@ -78,28 +79,32 @@ def _rank_in_ranges(rows: DataFrame, groups: Sequence[str], name: str, by: str,
     # All rows of an odd range tie, so they can be scattered freely: each comes first wherever it lands.
     salt = F.when(F.col("_range") % 2 == 1, F.pmod(F.xxhash64(*rows.columns), F.lit(ranges)))
     local = ranged.withColumn("_rank", F.rank().over(Window.partitionBy("_group", "_range", salt).orderBy("_value")))
-    ranked = local.join(_rows_before_range(ranged, ["_group"]), ["_group", "_range"])
+    ranked = local.join(_rows_before_range(ranged, ["_group"]), ["_group", "_range"], "left")
     return ranked.select(*rows.columns, (F.col("_before") + F.col("_rank")).cast("int").alias(name))
 
 
 def _with_ranges(rows: DataFrame, key: Column, count: int, ranges: int) -> DataFrame:
     """Add ``_range``, which grows with ``key``: odd on a cut point and even between two of them."""
-    ranges = min(ranges, _MOST_RANGES)
-    keys = rows.select(key.alias("key"))
-    wanted = ranges * _SAMPLES_PER_RANGE
-    sample = keys.sample(fraction=min(1.0, wanted / count), seed=0)
-    picked = F.filter(F.sort_array(F.collect_list("key")), lambda _, at: (at + 1) % _SAMPLES_PER_RANGE == 0)
-    as_json = sample.agg(F.to_json(F.slice(picked, 1, ranges))).first()[0]
-    cuts = F.from_json(F.lit(as_json), ArrayType(keys.schema["key"].dataType))
-
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, passed + step - 1) <= key, passed + step).otherwise(passed)
-
-    def range_number(passed: Column) -> Column:
-        return 2 * passed - F.get(cuts, passed - 1).eqNullSafe(key).cast("int")
-
-    binary_search_steps = F.lit([2**power for power in reversed(range(ranges.bit_length()))])
-    return rows.withColumn("_range", F.aggregate(binary_search_steps, F.lit(0), advance, range_number))
+    keyed = rows.withColumns({"_key": key, "_passed": F.lit(0), "_on_cut": F.lit(False)})
+    cuts = _cut_points(keyed, count, min(ranges, _MOST_RANGES))
+    cut_list = ArrayType(keyed.schema["_key"].dataType)
+    # A binary search with one projection per step. Each step holds only the cut points that it can reach.
+    for step in (2**power for power in reversed(range(len(cuts).bit_length()))):
+        reachable = F.from_json(F.lit(f"[{','.join(cuts[step - 1 :: 2 * step])}]"), cut_list)
+        keyed = keyed.withColumn("_cut", F.get(reachable, "_passed")).withColumns(
+            {
+                "_passed": F.expr("2 * _passed + IF(_cut <= _key, 1, 0)"),
+                "_on_cut": F.expr("_on_cut OR _cut <=> _key"),
+            }
+        )
+    return keyed.select(*rows.columns, F.expr("2 * _passed - int(_on_cut) AS _range"))
+
+
+def _cut_points(keyed: DataFrame, count: int, ranges: int) -> list[str]:
+    """Fewer than ``ranges`` evenly spaced keys in ascending order, as JSON."""
+    sample = keyed.sample(fraction=min(1.0, ranges * _SAMPLES_PER_RANGE / count), seed=0)
+    spaced = f"filter(sort_array(collect_list(_key)), (key, i) -> (i + 1) % {_SAMPLES_PER_RANGE} = 0)"
+    return sample.selectExpr(f"transform(slice({spaced}, 1, {ranges - 1}), key -> to_json(key))").first()[0]
 
 
 def _rows_before_range(ranged: DataFrame, groups: Sequence[str]) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railgauge.functions.dates import month_start
-from railgauge.functions.html import html_grids
+from railgauge.functions.html import html_tables
 from railgauge.functions.names import BLUE_LINE, PURPLE_LINE, KeywordRules, keyword_label
 from railgauge.functions.parsing import bare_digits, parse_amount, parse_number, parse_period
 from railgauge.operators.columns import with_costly_columns
@@ -22,36 +22,24 @@ HEADER_ROLES: KeywordRules = {
 }
 LINE_OF_ROLE = {"blue_line": BLUE_LINE, "purple_line": PURPLE_LINE}
 RECORD_KEY = ("page_id", "table_idx", "row_idx")
-MIN_CELLS = 2
 
 
-def parse_pages(pages: DataFrame) -> DataFrame:
-    """Add ``tables``: for each table its header (the first row with a cell), column roles and body rows.
+def _roles(headers: Column | str) -> Column:
+    return F.transform(headers, lambda header: keyword_label(header, HEADER_ROLES))
 
-    ``has_records`` says whether any body row reaches a period column. Only pages without such a row keep
-    their ``html``, so the result is small enough to store and read several times.
-    """
 
-    def filled_rows(grid: Column) -> Column:
-        rows = F.transform(grid, lambda cells, at: F.struct(at.alias("row_idx"), cells.alias("cells")))
-        return F.filter(rows, lambda row: F.size(row["cells"]) > 0)
+def parse_pages(pages: DataFrame) -> DataFrame:
+    """Add each page's ``tables``, and ``has_records``: whether any body row reaches a period column.
 
-    def table(rows: Column) -> Column:
-        headers = F.get(rows, 0)["cells"]
-        return F.struct(
-            headers.alias("headers"),
-            F.transform(headers, lambda header: keyword_label(header, HEADER_ROLES)).alias("roles"),
-            F.filter(rows, lambda row, at: (at > 0) & (F.size(row["cells"]) >= MIN_CELLS)).alias("body"),
-        )
+    Only pages without such a row keep their ``html``, so the result is cheap to store and read again.
+    """
 
     def has_record(table: Column) -> Column:
-        widest = F.array_max(F.transform(table["body"]["cells"], lambda cells: F.size(cells)))
-        return F.array_position(table["roles"], "period_text").between(1, widest).eqNullSafe(True)
+        widest = F.array_max(F.transform(table["body"], lambda row: F.size(row["cells"])))
+        return F.array_position(_roles(table["headers"]), "period_text").between(1, widest).eqNullSafe(True)
 
-    tables = F.transform(F.transform("grids", filled_rows), table)
-    with_grids = with_costly_columns(pages, grids=html_grids(F.col("html")))
     return (
-        with_costly_columns(with_grids, tables=tables)
+        with_costly_columns(pages, tables=html_tables(F.col("html")))
         .withColumn("has_records", F.exists("tables", has_record))
         .selectExpr("page_id", "url", "fetched_at", "tables", "has_records", "IF(has_records, NULL, html) AS html")
     )
@@ -59,7 +47,9 @@ def parse_pages(pages: DataFrame) -> DataFrame:
 
 def _body_rows(parsed: DataFrame) -> DataFrame:
     tables = parsed.select("page_id", "fetched_at", F.posexplode("tables").alias("table_idx", "table"))
-    return tables.select("page_id", "fetched_at", "table_idx", "table.headers", "table.roles", F.inline("table.body"))
+    return with_costly_columns(tables, roles=_roles("table.headers")).select(
+        "page_id", "fetched_at", "table_idx", "table.headers", "roles", F.inline("table.body")
+    )
 
 
 def table_rows(parsed: DataFrame) -> DataFrame:
@@ -91,13 +81,14 @@ def page_records(parsed: DataFrame) -> DataFrame:
 def page_figures(parsed: DataFrame) -> DataFrame:
     """One row per record and line with a non-zero number; ``reject_reason`` marks those not fit to load."""
     lines = [
-        F.struct(F.lit(line).alias("line_name"), bare_digits(role).alias("value_text"))
+        F.struct(F.lit(line).alias("line_name"), F.col(role).alias("value_text"))
         for role, line in LINE_OF_ROLE.items()
     ]
-    value = F.col("value_text")
+    digits = bare_digits("value_text")
     dated = with_costly_columns(_record_cells(parsed), report_month=parse_period(F.col("period_text")))
-    figures = dated.select("*", F.inline(F.array(*lines))).where(parse_number(value) != 0)
-    return with_costly_columns(figures, daily_avg_passengers=parse_amount(value)).selectExpr(
+    cells = dated.select("*", F.inline(F.array(*lines)))
+    figures = with_costly_columns(cells, number=parse_number(digits), daily_avg_passengers=parse_amount(digits))
+    return figures.where("number != 0").selectExpr(
         *RECORD_KEY,
         "report_month",
         "line_name",

@@ -117,11 +117,11 @@ def report_figures(readable: DataFrame) -> DataFrame:
         .where("fiscal_year IS NOT NULL")
         .select("*", F.posexplode("lines").alias("col_idx", "line_name"))
         .where("line_name IS NOT NULL")
+        .withColumn("value_text", F.get("cells", "col_idx"))
     )
-    value = F.col("value_text")
-    digits = bare_digits(F.get("cells", "col_idx"), COMMAS_AND_WHITE_SPACE)
-    numbers = with_costly_columns(cells, value_text=digits).where(parse_number(value) > 0)
-    return with_costly_columns(numbers, total_passengers=parse_amount(value)).selectExpr(
+    digits = bare_digits("value_text", COMMAS_AND_WHITE_SPACE)
+    figures = with_costly_columns(cells, number=parse_number(digits), total_passengers=parse_amount(digits))
+    return figures.where("number > 0").selectExpr(
         *CELL_KEY,
         "fiscal_year",
         "line_name",

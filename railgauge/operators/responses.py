@@ -12,32 +12,62 @@ POLL_INTERVAL = "3 hours"
 _IDENTITY = ("response_id", *ROUTE, "captured_at")
 
 
-def _json_integer(element: Column, path: str) -> Column:
-    """The value at ``path`` if it is a JSON integer within 32 bits; ``12.0`` and ``"12"`` are not."""
-    value = F.try_variant_get(element, path, "variant")
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("int"))
+_SEALED_BODY = """
+    parts array<struct<
+        status: string,
+        rows: array<struct<elements: array<struct<
+            status: string, duration: struct<value: int>, distance: struct<value: int>>>>>,
+        seal: bigint>>,
+    unfit string"""
+_STRICT_JSON = {"columnNameOfCorruptRecord": "unfit", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _declared_fields(answer: Column) -> Column:
+    element = F.get(F.get(answer["rows"], 0)["elements"], 0)
+    return F.struct(
+        answer["status"].alias("status"),
+        element.isNotNull().alias("has_element"),
+        element["status"].alias("element_status"),
+        element["duration"]["value"].alias("duration"),
+        element["distance"]["value"].alias("distance"),
+    )
+
+
+def _free_form_fields(sealed: Column) -> Column:
+    def field(path: str, kind: str = "variant") -> Column:
+        return F.try_variant_get(sealed, f"$.parts[0].{path}", kind)
+
+    def integer(path: str) -> Column:
+        return F.when(F.schema_of_variant(field(path)) == "BIGINT", field(path, "int"))
+
+    element = "rows[0].elements[0]"
+    return F.struct(
+        field("status", "string").alias("status"),
+        field(element, "string").isNotNull().alias("has_element"),
+        field(f"{element}.status", "string").alias("element_status"),
+        integer(f"{element}.duration.value").alias("duration"),
+        integer(f"{element}.distance.value").alias("distance"),
+    )
 
 
 def _read_bodies(deliveries: DataFrame) -> DataFrame:
-    """Reduce each body to the few fields that matter; ``is_object`` says whether it was valid."""
-    # Spark stops reading after the first JSON value. Wrapping the body in a list that must end with the
-    # body's own hash exposes anything that trails it.
+    """Reduce each body to the fields that matter. All are null unless it is wholly one JSON object.
+
+    Most bodies fit the declared schema. The rest are parsed again without one, to tell a value of an
+    unexpected type from broken JSON. Durations and distances count only as JSON integers within 32 bits.
+    """
+    # Spark stops reading after the first JSON value. Placing the body in a list, followed by its own hash,
+    # exposes anything that trails it.
     seal = F.xxhash64("body")
-    wrapped = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(","), seal.cast("string"), F.lit("]")))
-    is_object = F.col("body").rlike(r"\A\s*\{") & (F.try_variant_get("wrapped", "$[1]", "long") == seal)
-    answers = with_costly_columns(deliveries, wrapped=wrapped).select(
-        *_IDENTITY, F.when(is_object, F.try_variant_get("wrapped", "$[0]", "variant")).alias("answer")
-    )
-    element = F.try_variant_get("answer", "$.rows[0].elements[0]", "variant")
-    return with_costly_columns(
-        answers,
-        is_object=F.isnotnull("answer"),
-        status=F.try_variant_get("answer", "$.status", "string"),
-        has_element=F.isnotnull(element) & ~F.is_variant_null(element),
-        element_status=F.try_variant_get(element, "$.status", "string"),
-        duration=_json_integer(element, "$.duration.value"),
-        distance=_json_integer(element, "$.distance.value"),
-    ).drop("answer")
+    sealed = F.concat(F.lit('{"parts":['), "body", F.lit(',{"seal":'), seal.cast("string"), F.lit("}]}"))
+    declared = with_costly_columns(deliveries, declared=F.from_json(sealed, _SEALED_BODY, _STRICT_JSON))
+    parsed = with_costly_columns(declared, free_form=F.try_parse_json("declared.unfit"))
+
+    answer, free_form = F.get("declared.parts", 0), F.col("free_form")
+    fits = F.isnull("declared.unfit") & answer.isNotNull() & (F.get("declared.parts", 1)["seal"] == seal)
+    is_object = (F.try_variant_get(free_form, "$.parts[1].seal", "long") == seal) & F.col("body").rlike(r"\A\s*\{")
+    fields = F.when(fits, _declared_fields(answer)).when(is_object, _free_form_fields(free_form))
+    return with_costly_columns(parsed, fields=fields).select(*_IDENTITY, "fields.*")
 
 
 def parse_responses(deliveries: DataFrame) -> DataFrame:
@@ -49,7 +79,7 @@ def parse_responses(deliveries: DataFrame) -> DataFrame:
     fields = _read_bodies(deliveries)
     outcome = F.expr(
         """CASE
-            WHEN NOT is_object THEN 'malformed'
+            WHEN has_element IS NULL THEN 'malformed'
             WHEN status IS DISTINCT FROM 'OK' THEN 'request_failed'
             WHEN NOT has_element THEN 'no_element'
             WHEN element_status IS DISTINCT FROM 'OK' THEN 'route_failed'

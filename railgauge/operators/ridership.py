@@ -84,9 +84,8 @@ def compare_lines(sums: DataFrame, by_calendar: bool = False) -> DataFrame:
     ``by_calendar`` it looks twelve calendar months back instead. A line without a daily mean ranks first.
     """
     total, count, mean = F.col("daily_sum"), F.col("daily_count"), F.col("daily_mean")
-    means = sums.withColumns(
-        {"daily_mean": F.try_divide(total, count), "avg_daily_passengers": rounded_ratio(total, count, 0).cast("long")}
-    )
+    means = sums.withColumn("daily_mean", F.try_divide(total, count))
+    means = means.withColumn("avg_daily_passengers", F.round(mean).cast("long"))
 
     # A line has one row per month here, so its window is small however often it was reported.
     line, figures = Window.partitionBy("line_name"), F.struct(total, count, "avg_daily_passengers")

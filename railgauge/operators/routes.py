@@ -112,16 +112,15 @@ def _route_timings(travel: DataFrame) -> DataFrame:
     kept = route_statistics(travel).where("is_well_sampled")
     timings = kept.withColumns(
         {
-            "minutes": rounded_ratio(seconds, timed * 60, 1),
-            "avg_distance_km": rounded_ratio(meters, measured * 1000, 2).cast("double"),
-            "avg_speed_kmh": F.when(seconds > 0, speed).cast("double"),
+            "avg_duration_minutes": rounded_ratio(seconds, timed * 60, 1),
+            "avg_distance_km": rounded_ratio(meters, measured * 1000, 2),
+            "avg_speed_kmh": F.when(seconds > 0, speed),
         }
     )
     slots = Window.partitionBy(*ROUTE, "is_weekend").orderBy(F.col("time_slot") != BASELINE_SLOT, "time_slot")
-    return timings.withColumn("baseline", F.first(F.struct("time_slot", "minutes")).over(slots)).selectExpr(
-        "*",
-        "double(minutes) AS avg_duration_minutes",
-        "double(minutes - baseline.minutes) AS rush_hour_penalty_minutes",
+    baseline = F.first(F.struct("time_slot", "avg_duration_minutes")).over(slots)
+    return timings.withColumn("baseline", baseline).selectExpr(
+        "*", "round(avg_duration_minutes - baseline.avg_duration_minutes, 1) AS rush_hour_penalty_minutes"
     )
 
 
@@ -156,7 +155,7 @@ def worst_rush_routes(travel: DataFrame, stations: DataFrame, top: int = 10) ->
         "from_station_name",
         "to_station_name",
         "avg_duration_minutes",
-        "double(baseline.minutes) AS midday_minutes",
+        "baseline.avg_duration_minutes AS midday_minutes",
         "rush_hour_penalty_minutes",
         "sample_count",
     )

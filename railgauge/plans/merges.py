@@ -63,7 +63,7 @@ def update_line_comparison(
 
     earlier = mart.read() if mart.exists() else None
     if mart.notes() != sums.notes():
-        mart.replace(ridership.newest_month_first(ridership.compare_lines(sums.read())), notes=sums.notes())
+        mart.replace(ridership.compare_lines(sums.read()), notes=sums.notes())
     updated = mart.read()
     return corrections.with_change_type(updated, updated.limit(0) if earlier is None else earlier, ridership.LINE_MONTH)
 

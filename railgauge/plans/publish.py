@@ -22,30 +22,27 @@ LAYERS = {"staging": "view", "intermediate": "view", "marts": "table"}
 
 @dataclass(frozen=True)
 class Model:
+    """How to ``build`` a relation from its raw tables, and how to ``present`` it, as files keep no order."""
+
     layer: str
     raw_tables: tuple[str, ...]
     build: Callable[..., DataFrame]
+    present: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
 
 def _combined(monthly: DataFrame, fiscal: DataFrame) -> DataFrame:
     return ridership.number_ridership(ridership.stack_ridership(monthly, fiscal))
 
 
-def _line_comparison(monthly: DataFrame, fiscal: DataFrame) -> DataFrame:
-    return ridership.newest_month_first(ridership.line_comparison(monthly, fiscal))
-
-
-def _peak_analysis(travel: DataFrame, stations: DataFrame) -> DataFrame:
-    return routes.slowest_first(routes.peak_analysis(travel, stations))
-
+_FEEDS = ("monthly_ridership", "fiscal_ridership")
 
 MODELS = {
     "stage_monthly_ridership": Model("staging", ("monthly_ridership",), staging.stage_monthly_ridership),
     "stage_fiscal_ridership": Model("staging", ("fiscal_ridership",), staging.stage_fiscal_ridership),
     "stage_stations": Model("staging", ("stations",), staging.stage_stations),
-    "ridership_combined": Model("intermediate", ("monthly_ridership", "fiscal_ridership"), _combined),
-    "line_comparison": Model("marts", ("monthly_ridership", "fiscal_ridership"), _line_comparison),
-    "peak_analysis": Model("marts", ("travel_times", "stations"), _peak_analysis),
+    "ridership_combined": Model("intermediate", _FEEDS, _combined),
+    "line_comparison": Model("marts", _FEEDS, ridership.line_comparison, ridership.newest_month_first),
+    "peak_analysis": Model("marts", ("travel_times", "stations"), routes.peak_analysis, routes.slowest_first),
 }
 
 
@@ -63,7 +60,7 @@ def publish_model(source: TableSource, warehouse: Warehouse, name: str) -> DataF
         rows.createOrReplaceTempView(name)
         return warehouse.spark.table(name)
     warehouse.mart(name).replace(rows)
-    return warehouse.mart(name).read()
+    return MODELS[name].present(warehouse.mart(name).read())
 
 
 def publish_layer(source: TableSource, warehouse: Warehouse, layer: str) -> dict[str, DataFrame]:

@@ -74,7 +74,6 @@ def load_fact_travel_time(source: TableSource, warehouse: Warehouse, load_date:
         star.travel_facts(source.read("travel_times"), stations)
         .withColumn(_MONTH, F.expr("int(date_id div 100)"))
         .hint("rebalance", _MONTH)
-        .sortWithinPartitions(_MONTH, "date_id")
     )
     station_keys = stations.select("station_key")
     keys = {"date_id": dates.select("date_id"), "from_station_key": station_keys, "to_station_key": station_keys}

@@ -91,7 +91,7 @@ def test_ratios_are_rounded_exactly(spark):
     rows = small_table(spark, pairs, "a long, b long")
     for a, b, ratio in rows.select("a", "b", arithmetic.rounded_ratio(F.col("a"), F.col("b"), 2)).collect():
         hundredths = b and math.floor(abs(Fraction(a, b)) * 100 + Fraction(1, 2)) * (1 if a * b > 0 else -1)
-        assert ratio == (Fraction(hundredths, 100) if b else None)
+        assert repr(ratio) == repr(hundredths / 100 if b else None)
 
 
 def test_variance_is_exact_for_huge_values(spark):
