@@ -96,9 +96,7 @@ class Jobs:
 
     def load_star(self):
         """Load the star schema's dimensions and both facts."""
-        star.load_fact_ridership(self.inputs, self.warehouse, self.warehouse)
-        star.load_fact_travel_time(self.warehouse, self.warehouse, self.options.load_time.date())
-        return {name: self.warehouse.mart(name).row_count() for name in setup.EMPTY_STAR_TABLES}
+        return star.load_star_schema(self.inputs, self.warehouse, self.warehouse, self.options.load_time.date())
 
     def study(self):
         """Run and store the whole ridership analysis."""

@@ -8,6 +8,8 @@ coarse grid of the data, so a handful of passes is enough.
 import json
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -21,6 +23,7 @@ SEED = 42
 # A fit has converged when the squared moves of its centres add up to no more than this.
 _TOLERANCE = 1e-4
 _MOST_PASSES = 300
+_CANDIDATES_PER_CENTRE = 3
 # The grid covers four deviations around the mean; points further out join the outermost cells.
 _GRID_REACH = 4.0
 _MOST_CELLS = 32_768
@@ -28,10 +31,12 @@ _MOST_CELLS = 32_768
 
 @dataclass(frozen=True)
 class Clustering:
+    """A fit's centres, in descending order of their members' mean in the first feature."""
+
+    k: int
     centres: np.ndarray
     inertia: float
     point_count: int
-    used_clusters: int
 
 
 def best_clusterings(
@@ -54,8 +59,8 @@ def best_clusterings(
     ]
     # Many starts settle on the same centres, which need to be followed only once.
     different = list({start.tobytes(): start for start in centres}.values())
-    fits = sorted(_converge(points, different), key=lambda fit: (fit.used_clusters, -round(fit.inertia, 6)))
-    best = {len(fit.centres): fit for fit in fits}
+    fits = sorted(_converge(points, different), key=lambda fit: (len(fit.centres), -round(fit.inertia, 6)))
+    best = {fit.k: fit for fit in fits}
     return {k: best[min(k, len(places))] for k in sizes}
 
 
@@ -87,17 +92,17 @@ def _converge(points: DataFrame, starts: list[np.ndarray]) -> list[Clustering]:
             break
         listed = json.dumps([{"fit": fit, "centres": centres.ravel().tolist()} for fit, centres in moving.items()])
         each_fit = F.inline(F.from_json(F.lit(listed), "array<struct<fit: int, centres: array<double>>>"))
-        clusters = (
+        totals = (
             _with_nearest(points.select("*", each_fit), features, max(map(len, starts)))
             .groupBy("fit", "cluster")
-            .agg(F.count("*"), F.sum("distance"), *map(F.avg, features))
+            .agg(F.array(*map(F.avg, features)), F.sum("distance"), F.count("*"))
         )
-        totals = np.array(sorted(clusters.collect()))
-        for fit, centres in list(moving.items()):
-            own = totals[totals[:, 0] == fit]
-            fits[fit] = Clustering(centres, float(own[:, 3].sum()), int(own[:, 2].sum()), len(own))
-            moving[fit] = centres.copy()
-            moving[fit][own[:, 1].astype(int)] = own[:, 4:]
+        # One row per fit and cluster.
+        for fit, rows in groupby(sorted(totals.collect(), key=itemgetter(0, 2), reverse=True), itemgetter(0)):
+            _, clusters, means, distances, sizes = map(list, zip(*rows))
+            centres = moving[fit].copy()
+            fits[fit] = Clustering(len(centres), centres[clusters], sum(distances), sum(sizes))
+            moving[fit][clusters] = means
             if np.sum((moving[fit] - centres) ** 2) <= _TOLERANCE:
                 del moving[fit]
     return list(fits.values())
@@ -119,12 +124,14 @@ def _summarise(points: DataFrame, most_clusters: int) -> tuple[np.ndarray, np.nd
 
 
 def _start(places: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """Starting centres: k-means++ on the weighted summary, settled there by Lloyd's algorithm."""
+    """Starting centres: greedy k-means++ on the weighted summary, settled there by Lloyd's algorithm."""
     chosen, gaps = [], np.full(len(places), np.inf)
     for _ in range(k):
         odds = weights * gaps if chosen else weights
-        chosen.append(random.choice(len(places), p=odds / odds.sum()))
-        gaps = np.minimum(gaps, np.sum((places - places[chosen[-1]]) ** 2, axis=1))
+        candidates = random.choice(len(places), _CANDIDATES_PER_CENTRE if chosen else 1, p=odds / odds.sum())
+        outcomes = np.minimum(gaps, np.sum((places - places[candidates, None]) ** 2, axis=2))
+        best = np.argmin(outcomes @ weights)
+        chosen, gaps = [*chosen, candidates[best]], outcomes[best]
 
     centres, previous = places[chosen], None
     for _ in range(_MOST_PASSES):

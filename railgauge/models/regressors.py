@@ -27,6 +27,8 @@ PREDICTION = "predicted_min"
 
 # MLlib's default of 32 bins would blur distance, the feature that matters most.
 _TREE_BINS = 128
+# Each task holds this much at once while growing the forest; the default of 256 overflows small executors.
+_HISTOGRAM_MEGABYTES = 24
 _WEIGHT = "trips"
 
 
@@ -42,6 +44,7 @@ def default_regressors() -> dict[str, Estimator]:
             featureSubsetStrategy="all",
             minWeightFractionPerNode=0.001,
             maxBins=_TREE_BINS,
+            maxMemoryInMB=_HISTOGRAM_MEGABYTES,
             cacheNodeIds=True,
             seed=SEED,
         ),

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railgauge.functions.arithmetic import is_finite
@@ -18,6 +18,9 @@ ELBOW_SIZES = range(2, 8)
 TRAFFIC_NAMES = {"High traffic hub": 65_000, "Major station": 40_000, "Medium station": 25_000}
 QUIETEST_NAME = "Local station"
 
+MEMBER_COLUMNS = ("site_id", "site_name", "daily_est", "cluster", "cluster_name")
+PASSENGERS_PER_PIXEL = 8_000
+
 
 def standardize(demand: DataFrame) -> DataFrame:
     """The stops whose three features are all finite, with their z-scores; a constant feature scores 0."""
@@ -39,31 +42,27 @@ def fit_clusters(stops: DataFrame, sizes: Iterable[int]) -> dict[int, Clustering
 
 def elbow_curve(stops: DataFrame, fits: dict[int, Clustering]) -> DataFrame:
     """How tightly the stops cluster for each number of clusters that the distinct stops allow."""
-    rows = [(k, fit.point_count, fit.inertia) for k, fit in sorted(fits.items()) if len(fit.centres) == k]
+    rows = [(k, fit.point_count, fit.inertia) for k, fit in sorted(fits.items()) if fit.k == k]
     return small_table(stops.sparkSession, rows, "k int, site_count bigint, inertia double")
 
 
 def cluster_stops(stops: DataFrame, fit: Clustering | None) -> tuple[DataFrame, DataFrame]:
-    """Each stop's cluster, and each cluster's profile. Clusters are numbered from the busiest down.
+    """The stops with their cluster and its name, and each cluster's profile. Cluster 0 is the busiest.
 
-    Both are empty without a fit, which is the case if there are no stops.
+    There is no fit if there are no stops.
     """
-    if fit is None:
-        assigned = stops.withColumn("centre", F.lit(0)).where("false")
-    else:
-        assigned = assign_clusters(stops, SCALED_FEATURES, fit.centres).withColumnRenamed("cluster", "centre")
-
-    means = [f"mean_{name}" for name in FEATURES]
-    names = [F.when(F.col("mean_daily_est") > threshold, name) for name, threshold in TRAFFIC_NAMES.items()]
-    # One row per cluster from here on.
-    profile = (
-        assigned.groupBy("centre")
-        .agg(F.count("*").alias("site_count"), *(F.avg(name).alias(mean) for name, mean in zip(FEATURES, means)))
-        .withColumn("cluster", F.row_number().over(Window.orderBy(F.desc(means[0]), *means[1:])) - 1)
-        .withColumn("cluster_name", F.coalesce(*names, F.lit(QUIETEST_NAME)))
-    )
-    members = assigned.join(F.broadcast(profile), "centre")
-    return (
-        members.select("site_id", "site_name", "daily_est", "cluster", "cluster_name"),
-        profile.select("cluster", "cluster_name", "site_count", *means),
+    assigned = assign_clusters(stops, SCALED_FEATURES, fit.centres) if fit else stops.withColumn("cluster", F.lit(0))
+    means = {f"mean_{name}": F.avg(name) for name in FEATURES}
+    names = [F.when(means["mean_daily_est"] > threshold, name) for name, threshold in TRAFFIC_NAMES.items()]
+    profile = assigned.groupBy("cluster").agg(
+        F.coalesce(*names, F.lit(QUIETEST_NAME)).alias("cluster_name"),
+        F.count("*").alias("site_count"),
+        *(mean.alias(name) for name, mean in means.items()),
     )
+    return assigned.join(F.broadcast(profile.select("cluster", "cluster_name")), "cluster", "left"), profile
+
+
+def map_markers(members: DataFrame) -> DataFrame:
+    """What a map needs to draw each clustered stop: a circle that grows with its demand, and a label."""
+    radius = (F.col("daily_est") / PASSENGERS_PER_PIXEL).alias("marker_radius")
+    return members.select(*MEMBER_COLUMNS, "line_name", "latitude", "longitude", radius)

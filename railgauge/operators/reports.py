@@ -14,6 +14,7 @@ from railgauge.functions.parsing import (
 )
 from railgauge.operators.columns import with_costly_columns
 from railgauge.operators.ordering import top_row_per_key
+from railgauge.runtime import broadcast_if_small, spread
 from railgauge.sources.report_files import REPORT_SUFFIX
 
 PAGE_KEY = ("source_file", "page_num")
@@ -56,12 +57,12 @@ def first_failures(pages: DataFrame) -> DataFrame:
 def readable_pages(pages: DataFrame) -> DataFrame:
     """The pages of each report before its first failure.
 
-    This joins the failures back instead of using a window, so a huge report is not gathered in one task.
+    The failures are joined back, where a window would gather a huge report in one task.
     """
     failures = first_failures(pages).selectExpr("source_file", "page_num AS failed_page")
     return (
-        _of_reports(pages)
-        .join(failures, "source_file", "left")
+        spread(_of_reports(pages))
+        .join(broadcast_if_small(failures), "source_file", "left")
         .where("failed_page IS NULL OR page_num < failed_page")
         .select(*PAGE_KEY, "page_text", "grids")
     )

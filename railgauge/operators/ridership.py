@@ -66,6 +66,18 @@ def line_month_sums(stacked: DataFrame) -> DataFrame:
     )
 
 
+def monthly_line_stats(sums: DataFrame) -> DataFrame:
+    """:func:`line_month_sums` for people: the unrounded daily mean and how many reports are behind it."""
+    return sums.select(
+        *LINE_MONTH,
+        operator_of_line(F.col("line_name")).alias("operator"),
+        F.col("daily_count").alias("report_count"),
+        F.try_divide("daily_sum", "daily_count").cast("double").alias("avg_daily_passengers"),
+        "total_passengers",
+        "total_revenue_thb",
+    )
+
+
 def add_line_month_sums(earlier: DataFrame, later: DataFrame) -> DataFrame:
     """The :func:`line_month_sums` of two batches together."""
     both = earlier.unionByName(later)

@@ -81,6 +81,14 @@ def travel_facts(travel: DataFrame, dim_station: DataFrame) -> DataFrame:
     )
 
 
+def key_coverage(table: str, facts: DataFrame, keys: list[str]) -> DataFrame:
+    """For each key column, the number of facts and how many of them have no row in its dimension."""
+    counts = facts.agg(F.count("*").alias("fact_count"), *(F.count_if(F.isnull(key)).alias(key) for key in keys))
+    return counts.unpivot("fact_count", keys, "key_column", "unmatched_count").select(
+        F.lit(table).alias("table_name"), "key_column", "fact_count", "unmatched_count"
+    )
+
+
 def _with_dates(facts: DataFrame, dim_date: DataFrame, *attributes: str) -> DataFrame:
     # The date dimension has one row per day of the calendar.
     return facts.join(F.broadcast(dim_date.select("date_id", *attributes)), "date_id")

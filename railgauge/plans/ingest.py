@@ -102,7 +102,7 @@ def ingest_reports(report_pages: DataFrame, warehouse: Warehouse, load_time: dat
     load_id = _load_id("reports", load_time)
 
     def prepare() -> tuple[DataFrame, Counts]:
-        readable = reports.readable_pages(spread(report_pages))
+        readable = reports.readable_pages(report_pages)
         figures = checkpoint(reports.report_figures(readable))
         failed, rejected, quotes = run_together(
             warehouse.spark,
@@ -142,13 +142,8 @@ def merge_new_ridership(inputs: TableSource, warehouse: Warehouse, load_time: da
 
     def prepare() -> tuple[DataFrame, Counts]:
         accepted, rejected = screen_backfill(inputs, warehouse, load_time)
-        new, offered, highest_id = run_together(
-            warehouse.spark,
-            lambda: checkpoint(corrections.new_line_months(accepted, warehouse.read(table))),
-            accepted.count,
-            lambda: warehouse.highest_id(table),
-        )
-        counts = {"skipped": offered - new.count(), "rejected": rejected}
-        return number_rows(new, ["row_id"], "id", first=highest_id + 1), counts
+        new = checkpoint(corrections.new_line_months(accepted, warehouse.read(table)))
+        counts = {"skipped": accepted.count() - new.count(), "rejected": rejected}
+        return number_rows(new, ["row_id"], "id", first=warehouse.raw(table).highest_id() + 1), counts
 
     return load_once(warehouse, table, _load_id("merge", load_time), prepare)

@@ -57,8 +57,7 @@ def publish_model(source: TableSource, warehouse: Warehouse, name: str) -> DataF
     """Publish one model, as a session view or as a rebuilt table, and return what was published."""
     rows = build_relation(source, name)
     if LAYERS[MODELS[name].layer] == "view":
-        rows.createOrReplaceTempView(name)
-        return warehouse.spark.table(name)
+        return warehouse.publish_view(name, rows)
     warehouse.mart(name).replace(rows)
     return MODELS[name].present(warehouse.mart(name).read())
 

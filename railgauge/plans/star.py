@@ -81,6 +81,19 @@ def load_fact_travel_time(source: TableSource, warehouse: Warehouse, load_date:
     return read_fact_travel_time(warehouse)
 
 
+def load_star_schema(inputs: TableSource, source: TableSource, warehouse: Warehouse, load_date: date) -> DataFrame:
+    """Load every dimension and fact, and count for each key column the facts that it could not place."""
+    stored_calendar(warehouse)
+    ridership, travel = run_together(
+        warehouse.spark,
+        lambda: load_fact_ridership(inputs, source, warehouse),
+        lambda: load_fact_travel_time(source, warehouse, load_date),
+    )
+    return star.key_coverage("fact_ridership", ridership, ["date_id", "line_key"]).unionByName(
+        star.key_coverage("fact_travel_time", travel, ["date_id", "from_station_key", "to_station_key"])
+    )
+
+
 def read_fact_travel_time(warehouse: Warehouse, between: tuple[date, date] | None = None) -> DataFrame:
     """The stored travel-time facts, or those from one date to another, opening only their months."""
     facts = warehouse.mart("fact_travel_time").read()

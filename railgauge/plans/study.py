@@ -48,8 +48,8 @@ def _store_clusters(inputs: TableSource, output: Warehouse) -> None:
     stops = station_clusters.standardize(spread(inputs.read("station_demand")))
     fits = station_clusters.fit_clusters(stops, station_clusters.ELBOW_SIZES)
     members, profile = station_clusters.cluster_stops(stops, fits.get(station_clusters.CLUSTER_COUNT))
-    curve = station_clusters.elbow_curve(stops, fits)
-    _store_all(output, {"elbow_curve": curve, "cluster_stations": members, "cluster_profile": profile})
+    curve, markers = station_clusters.elbow_curve(stops, fits), station_clusters.map_markers(members)
+    _store_all(output, {"elbow_curve": curve, "cluster_stations": markers, "cluster_profile": profile})
 
 
 def _findings(output: Warehouse) -> DataFrame:

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from railgauge.models import forecast, station_clusters
 from railgauge.operators import policy, series
-from railgauge.operators.ridership import stack_ridership
 from railgauge.plans import study
-from railgauge.queries.context import open_run
+from railgauge.queries.context import open_run, stacked_ridership
 from railgauge.runtime import spread
 from railgauge.sources.inputs import InputFolder
 
@@ -26,8 +25,7 @@ def _members_and_profile(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
 
 def operator_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each operator's lines added into one ridership and revenue total per period."""
-    read = InputFolder(spark, data_dir).read
-    return series.operator_totals(stack_ridership(read("monthly_ridership"), read("fiscal_ridership")))
+    return series.operator_totals(stacked_ridership(spark, data_dir))
 
 
 def compare_operators(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,14 +98,20 @@ def elbow_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stop's place in four clusters of demand and position, named by their traffic."""
     members, _ = _members_and_profile(spark, data_dir)
-    return members
+    return members.select(*station_clusters.MEMBER_COLUMNS)
+
+
+def station_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each clustered stop with the position, size and label of its marker on a map."""
+    members, _ = _members_and_profile(spark, data_dir)
+    return station_clusters.map_markers(members)
 
 
 def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size, mean demand, centre and name of each cluster. Members are stored one to a row."""
     members, profile = _members_and_profile(spark, data_dir)
     _, warehouse = open_run(spark, data_dir)
-    warehouse.mart("cluster_stations").replace(members)
+    warehouse.mart("cluster_stations").replace(members.select(*station_clusters.MEMBER_COLUMNS))
     return profile
 
 

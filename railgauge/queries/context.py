@@ -2,8 +2,9 @@
 
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from railgauge.operators.ridership import stack_ridership
 from railgauge.runtime import new_workspace
 from railgauge.sources.inputs import InputFolder
 from railgauge.sources.warehouse import Warehouse
@@ -12,6 +13,11 @@ LOAD_TIME = datetime(2027, 1, 5, 8, 0)
 LOAD_DATE = LOAD_TIME.date()
 
 
+def stacked_ridership(spark: SparkSession, data_dir: str) -> DataFrame:
+    inputs = InputFolder(spark, data_dir)
+    return stack_ridership(inputs.read("monthly_ridership"), inputs.read("fiscal_ridership"))
+
+
 def open_run(spark: SparkSession, data_dir: str, *seeded: str) -> tuple[InputFolder, Warehouse]:
     """The inputs and a new warehouse in which the ``seeded`` raw tables start as copies of them."""
     inputs, warehouse = InputFolder(spark, data_dir), Warehouse(spark, new_workspace(spark))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from railgauge.operators import corrections, pages, reports
+from railgauge.operators.constraints import rejected_rows
 from railgauge.plans import ingest, merges
 from railgauge.queries.context import LOAD_TIME, open_run
 from railgauge.runtime import spread
@@ -15,7 +16,7 @@ def _parsed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _readable_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.readable_pages(spread(InputFolder(spark, data_dir).read("report_pages")))
+    return reports.readable_pages(InputFolder(spark, data_dir).read("report_pages"))
 
 
 def html_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +36,12 @@ def quarantine_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.quarantine("ridership_pages").read()
 
 
+def rejected_page_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scraped figures that cannot be loaded, as printed and with the reason."""
+    rejected = rejected_rows(pages.page_figures(_parsed_pages(spark, data_dir)))
+    return rejected.select(*pages.RECORD_KEY, "line_name", "period_text", "value_text", "reject_reason")
+
+
 def ingest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the figures on the stored web pages to the raw monthly table, and return the new rows."""
     inputs, warehouse = open_run(spark, data_dir, "monthly_ridership")

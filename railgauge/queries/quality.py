@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from railgauge.operators import warehouse_checks as checks
 from railgauge.operators.calendar import date_dimension
-from railgauge.operators.ridership import stack_ridership
 from railgauge.plans.publish import build_relation, run_assertions
-from railgauge.queries.context import open_run
+from railgauge.queries.context import open_run, stacked_ridership
 from railgauge.sources.inputs import InputFolder
 
 
@@ -44,7 +43,7 @@ def check_range(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dates, lines and stations that facts mention but the dimensions lack."""
     read = InputFolder(spark, data_dir).read
-    ridership = stack_ridership(read("monthly_ridership"), read("fiscal_ridership"))
+    ridership = stacked_ridership(spark, data_dir)
     return checks.missing_dimension_rows(
         ridership, read("travel_times"), date_dimension(spark), read("rail_lines"), read("stations")
     )

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from railgauge.operators import star
 from railgauge.operators.calendar import date_dimension
-from railgauge.operators.ridership import stack_ridership
 from railgauge.plans import star as loads
-from railgauge.queries.context import LOAD_DATE, open_run
+from railgauge.queries.context import LOAD_DATE, open_run, stacked_ridership
 from railgauge.sources.inputs import InputFolder
 
 
@@ -26,6 +25,12 @@ def load_fact_travel_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.load_fact_travel_time(*open_run(spark, data_dir), LOAD_DATE)
 
 
+def star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all dimensions and both facts, and report how many facts found no row in each dimension."""
+    inputs, warehouse = open_run(spark, data_dir)
+    return loads.load_star_schema(inputs, inputs, warehouse, LOAD_DATE)
+
+
 def star_travel_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Travel time and speed between lines by quarter and slot. The facts are derived but not stored."""
     inputs, warehouse = open_run(spark, data_dir)
@@ -36,6 +41,6 @@ def star_travel_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_ridership_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ridership, ridership per kilometre and revenue per passenger by line and fiscal year."""
-    read = InputFolder(spark, data_dir).read
-    facts = star.key_ridership(stack_ridership(read("monthly_ridership"), read("fiscal_ridership")), read("rail_lines"))
-    return star.ridership_report(facts, date_dimension(spark), read("rail_lines"))
+    lines = InputFolder(spark, data_dir).read("rail_lines")
+    facts = star.key_ridership(stacked_ridership(spark, data_dir), lines)
+    return star.ridership_report(facts, date_dimension(spark), lines)

@@ -30,6 +30,17 @@ SELECT id AS travel_time_id, {_date_id("captured_date")},
 FROM travel_times
 """
 
+KEY_COVERAGE = " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, '{key}' AS key_column, count(*) AS fact_count,
+               count(*) - count({key}) AS unmatched_count
+        FROM ({facts})"""
+    for table, facts, keys in [
+        ("fact_ridership", FACT_RIDERSHIP, ["date_id", "line_key"]),
+        ("fact_travel_time", FACT_TRAVEL_TIME, ["date_id", "from_station_key", "to_station_key"]),
+    ]
+    for key in keys
+)
+
 STAR_TRAVEL_REPORT = f"""
 WITH staged AS ({STAGE_STATIONS})
 SELECT year(captured_date)::INT AS year, quarter(captured_date)::INT AS quarter,

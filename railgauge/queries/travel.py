@@ -41,6 +41,11 @@ def capture_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return capture_plan.capture_coverage(inputs.read("travel_times"), inputs.read("stations"))
 
 
+def route_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The statistics of every route and slot, including those too thinly sampled for the peak analysis."""
+    return routes.route_stats(InputFolder(spark, data_dir).read("travel_times"))
+
+
 def worst_rush_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten weekday routes that lose most time in each rush slot compared with midday."""
     inputs = InputFolder(spark, data_dir)

@@ -4,9 +4,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from railgauge.operators import ridership
 from railgauge.plans import merges, publish, refresh
 from railgauge.plans.setup import set_up_warehouse
-from railgauge.queries.context import LOAD_DATE, LOAD_TIME, open_run
+from railgauge.queries.context import LOAD_DATE, LOAD_TIME, open_run, stacked_ridership
 from railgauge.sources.inputs import InputFolder
 
 LAST_PUBLICATION = datetime(2026, 1, 1)
@@ -42,6 +43,16 @@ def line_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish.publish_model(*open_run(spark, data_dir), "line_comparison")
 
 
+def line_comparison_by_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The line comparison with growth over twelve calendar months, for lines that do not report monthly."""
+    return ridership.compare_lines(ridership.line_month_sums(stacked_ridership(spark, data_dir)), by_calendar=True)
+
+
+def monthly_line_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each line's unrounded monthly figures and the number of reports behind them, which exposes repeats."""
+    return ridership.monthly_line_stats(ridership.line_month_sums(stacked_ridership(spark, data_dir)))
+
+
 def peak_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Duration, variability, speed, ranks and rush-hour penalty of each route by slot and weekend."""
     return publish.publish_model(*open_run(spark, data_dir), "peak_analysis")

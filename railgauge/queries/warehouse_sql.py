@@ -68,15 +68,21 @@ FROM (
 )
 """
 
-LINE_COMPARISON = f"""
-WITH sums AS (
-    SELECT date_trunc('month', period_date)::DATE AS report_month, line_name, operator,
-           sum({cents("daily_avg_passengers")}) AS s, count(daily_avg_passengers) AS n,
-           s::DOUBLE / n AS m, sum(total_passengers) AS passengers, sum(revenue_thb) AS revenue
-    FROM ({RIDERSHIP_COMBINED}) GROUP BY 1, 2, 3
-), numbered AS (
-    SELECT *, row_number() OVER (PARTITION BY line_name ORDER BY report_month) AS report_no FROM sums
-)
+_LINE_MONTHS = f"""
+SELECT date_trunc('month', period_date)::DATE AS report_month, line_name, operator,
+       sum({cents("daily_avg_passengers")}) AS s, count(daily_avg_passengers) AS n,
+       s::DOUBLE / n AS m, sum(total_passengers) AS passengers, sum(revenue_thb) AS revenue
+FROM ({RIDERSHIP_COMBINED}) GROUP BY 1, 2, 3
+"""
+
+MONTHLY_LINE_STATS = f"""
+SELECT report_month, line_name, operator, n AS report_count, m / 100 AS avg_daily_passengers,
+       passengers::DECIMAL(28,2) AS total_passengers, revenue::DECIMAL(28,2) AS total_revenue_thb
+FROM ({_LINE_MONTHS})
+"""
+
+_COMPARISON = f"""
+WITH numbered AS (SELECT *, {{report_no}} AS report_no FROM ({_LINE_MONTHS}))
 SELECT a.report_month, a.line_name, a.operator,
        {half_away("a.s", "100 * a.n", 0)}::BIGINT AS avg_daily_passengers,
        a.passengers::DECIMAL(28,2) AS total_passengers, a.revenue::DECIMAL(28,2) AS total_revenue_thb,
@@ -88,6 +94,8 @@ SELECT a.report_month, a.line_name, a.operator,
 FROM numbered a LEFT JOIN numbered b ON a.line_name = b.line_name AND a.report_no = b.report_no + 12
 WINDOW market AS (PARTITION BY a.report_month)
 """
+LINE_COMPARISON = _COMPARISON.format(report_no="row_number() OVER (PARTITION BY line_name ORDER BY report_month)")
+LINE_COMPARISON_BY_CALENDAR = _COMPARISON.format(report_no="date_diff('month', DATE '2000-01-01', report_month)")
 
 ROUTE_GROUPS = """
 SELECT from_station_code, to_station_code, time_slot,

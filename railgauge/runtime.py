@@ -1,17 +1,21 @@
 """The Spark session and the few cluster facilities that jobs share."""
 
+import posixpath
 import tempfile
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
+from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+MOST_BROADCAST_BYTES = 64 * 2**20
 
 # These affect speed and housekeeping only; results do not depend on any session setting.
 SESSION_SETTINGS = {
@@ -38,13 +42,14 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting unset; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
-        if folder is None:
-            if context.master.partition("[")[0] != "local":
-                raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-            folder = tempfile.mkdtemp(prefix="railgauge-")
-        context.setCheckpointDir(folder)
+    configured, in_use = spark.conf.get(SHARED_FOLDER_SETTING, None), context.getCheckpointDir()
+    if configured:
+        if in_use is None or posixpath.normpath(urlparse(configured).path) not in in_use:
+            context.setCheckpointDir(configured)
+    elif in_use is None:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="railgauge-"))
     return context.getCheckpointDir()
 
 
@@ -59,6 +64,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def broadcast_if_small(rows: DataFrame, most_bytes: int = MOST_BROADCAST_BYTES) -> DataFrame:
+    """Measure one side of a join and broadcast it if it is small; otherwise leave the join to shuffle.
+
+    This is for the few rows that a filter leaves of a large table. Spark cannot know in advance how few
+    they are, and would shuffle the other side before finding out.
+    """
+    rows = checkpoint(rows)
+    size = rows.selectExpr("zeroifnull(sum(octet_length(to_json(struct(*)))))").first()[0]
+    return F.broadcast(rows) if size <= most_bytes else rows
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of rows that are costly to process. Large scans are left unshuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

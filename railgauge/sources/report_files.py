@@ -14,6 +14,7 @@ from railgauge.sources.schemas import schema_of
 
 REPORT_SUFFIX = ".pdf"
 _PAGES_PER_BATCH = 256
+_LARGEST_ROW_BYTES = 2_000_000_000
 
 
 class DecodedPage(NamedTuple):
@@ -36,10 +37,15 @@ def decode_pdf(content: bytes) -> Iterator[DecodedPage]:
             yield DecodedPage(page.extract_text(), page.extract_tables())
 
 
-def read_report_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The name and bytes of each report in one folder."""
+def read_report_files(spark: SparkSession, folder: str, most_bytes: int = _LARGEST_ROW_BYTES) -> DataFrame:
+    """The name and bytes of each non-empty report in one folder.
+
+    A file too large for a Spark row has null content, so that it fails alone instead of failing the scan.
+    """
     files = spark.read.format("binaryFile").option("pathGlobFilter", f"*{REPORT_SUFFIX}").load(folder)
-    return files.select(F.substring_index("path", "/", -1).alias("source_file"), "content")
+    name, fits = F.substring_index("path", "/", -1).alias("source_file"), F.col("length") <= most_bytes
+    too_large = files.where(~fits).select(name)
+    return files.where(fits).select(name, "content").unionByName(too_large, allowMissingColumns=True)
 
 
 def decode_report_files(files: DataFrame, decoder: Decoder) -> DataFrame:
@@ -63,9 +69,11 @@ def decode_report_files(files: DataFrame, decoder: Decoder) -> DataFrame:
     return files.select("source_file", "content").mapInArrow(decode, schema)
 
 
-def _pages_of(name: str, content: bytes, decoder: Decoder) -> Iterator[dict]:
+def _pages_of(name: str, content: bytes | None, decoder: Decoder) -> Iterator[dict]:
     number = 1
     try:
+        if content is None:
+            raise ValueError("file is too large to read")
         for text, grids in decoder(content):
             yield {"source_file": name, "page_num": number, "page_text": text, "grids": grids}
             number += 1

@@ -21,11 +21,12 @@ _LOAD = "load="
 
 def write_rows(folder: Folder, rows: DataFrame, partition_by: Sequence[str] = (), notes: dict | None = None) -> int:
     """Write ``rows`` and their summary into a new folder and return how many there were."""
+    figures = [F.count("*").alias("rows"), *([F.max("id").alias("highest_id")] if "id" in rows.columns else [])]
     written = Observation()
-    rows.observe(written, F.count("*").alias("rows")).write.partitionBy(*partition_by).parquet(folder.path)
-    count = written.get["rows"]
-    folder.write_json(_SUMMARY, {"rows": count, "notes": notes or {}, "schema": rows.schema.jsonValue()})
-    return count
+    rows.observe(written, *figures).write.partitionBy(*partition_by).parquet(folder.path)
+    summary = {**written.get, "notes": notes or {}, "schema": rows.schema.jsonValue()}
+    folder.write_json(_SUMMARY, summary)
+    return summary["rows"]
 
 
 def read_rows(folder: Folder) -> DataFrame:
@@ -48,11 +49,14 @@ class AppendTable:
     folder: Folder
     schema: StructType | None = None
 
+    def _load(self, load_id: str) -> Folder:
+        return self.folder / f"{_LOAD}{load_id}"
+
     def load_ids(self) -> list[str]:
         return self.folder.suffixes(_LOAD)
 
     def has_load(self, load_id: str) -> bool:
-        return (self.folder / f"{_LOAD}{load_id}").exists()
+        return self._load(load_id).exists()
 
     def append(
         self,
@@ -75,16 +79,21 @@ class AppendTable:
             return write_rows(draft, rows, partition_by, notes)
 
     def load_size(self, load_id: str) -> int:
-        return (self.folder / f"{_LOAD}{load_id}").read_json(_SUMMARY)["rows"]
+        return self._load(load_id).read_json(_SUMMARY)["rows"]
 
     def load_notes(self, load_id: str) -> dict:
-        return (self.folder / f"{_LOAD}{load_id}").read_json(_SUMMARY)["notes"]
+        return self._load(load_id).read_json(_SUMMARY)["notes"]
 
     def row_count(self) -> int:
         return sum(map(self.load_size, self.load_ids()))
 
+    def highest_id(self) -> int:
+        """The highest ``id``, or 0 without rows. Each load records its own, so no data is read."""
+        ids = (self._load(load_id).read_json(_SUMMARY)["highest_id"] for load_id in self.load_ids())
+        return max((highest for highest in ids if highest is not None), default=0)
+
     def read_load(self, load_id: str) -> DataFrame:
-        return read_rows(self.folder / f"{_LOAD}{load_id}")
+        return read_rows(self._load(load_id))
 
     def read(self) -> DataFrame:
         if self.schema is not None:
@@ -92,7 +101,7 @@ class AppendTable:
         loads = self.load_ids()
         if not loads:
             raise FileNotFoundError(f"Nothing has been loaded into {self.folder.path}")
-        return _read(self.folder, _stored_schema(self.folder / f"{_LOAD}{loads[-1]}"))
+        return _read(self.folder, _stored_schema(self._load(loads[-1])))
 
     def read_loads(self, id_prefix: str, schema: StructType) -> DataFrame:
         """The given columns of the loads whose id starts with ``id_prefix``; other loads are not opened."""

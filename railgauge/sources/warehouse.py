@@ -12,7 +12,6 @@ from railgauge.sources.schemas import schema_of
 from railgauge.sources.tables import AppendTable, SnapshotTable
 
 RAW_TABLES = ("monthly_ridership", "fiscal_ridership", "stations", "travel_times")
-VIEWS = ("stage_monthly_ridership", "stage_fiscal_ridership", "stage_stations", "ridership_combined")
 INITIAL_LOAD = "initial"
 
 
@@ -22,6 +21,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = Folder(spark, root)
+        self._views: set[str] = set()
 
     def raw(self, table: str) -> AppendTable:
         return AppendTable(self.root / "raw" / table, schema_of(table))
@@ -56,11 +56,6 @@ class Warehouse:
 
         run_together(self.spark, *(partial(copy, table) for table in tables))
 
-    def highest_id(self, table: str) -> int:
-        """The highest id in a raw table; 0 if it has no rows."""
-        raw = self.raw(table)
-        return (raw.read().agg(F.max("id")).first()[0] or 0) if raw.folder.exists() else 0
-
     def load(self, table: str, rows: DataFrame, load_id: str, notes: dict | None = None) -> int:
         """Append ``rows`` to a raw table as one load and return their number.
 
@@ -69,7 +64,7 @@ class Warehouse:
         """
         raw = self.raw(table)
         if "id" not in rows.columns:
-            rows = rows.withColumn("id", F.monotonically_increasing_id() + (max(self.highest_id(table), 0) + 1))
+            rows = rows.withColumn("id", F.monotonically_increasing_id() + (max(raw.highest_id(), 0) + 1))
         given = rows.columns
         declared = [
             field.name if field.name in given else F.lit(None).cast(field.dataType).alias(field.name)
@@ -77,11 +72,13 @@ class Warehouse:
         ]
         origin = [name for name in given if name not in raw.schema.names]
         count = raw.append(rows.select(*declared, *origin), load_id, notes=notes)
-        self._refresh_views()
+        # Spark remembers which files a view reads, so the views must be told about the new ones.
+        for view in tuple(self._views):
+            self.spark.catalog.refreshTable(view)
         return count
 
-    def _refresh_views(self) -> None:
-        """Spark remembers which files a view reads, so published views are told about each new load."""
-        for view in VIEWS:
-            if self.spark.catalog.tableExists(view):
-                self.spark.catalog.refreshTable(view)
+    def publish_view(self, name: str, rows: DataFrame) -> DataFrame:
+        """Register a session view that follows this object's loads; after others', run ``REFRESH TABLE``."""
+        rows.createOrReplaceTempView(name)
+        self._views.add(name)
+        return self.spark.table(name)

@@ -63,6 +63,11 @@ def _route_responses() -> list[dict]:
         *(answer(element_status=value) for value in ("NOT_FOUND", None)),
         *(answer() + tail for tail in (" \n", "x", "]", ",1", answer())),
         *(None, "", "null", "7", f"[{answer()}]", answer()[:-1], answer().replace('"', "'"), "{}"),
+        answer().replace("}]}]", "}, 7]}, 8]"),
+        answer().replace('{"value": 5000}', "5000"),
+        answer().replace('{"rows"', '{"note": 1, "note": 2, "rows"'),
+        answer().replace('{"rows"', '{"seal": "wax", "rows"'),
+        answer().replace('{"rows"', '{"note": [NaN], "rows"'),
         *(f'{{"status": "OK", "rows": {rows}}}' for rows in ("[]", "null", "[null]", '[{"elements": [null]}]')),
     ]
     start = datetime(2024, 3, 10)

@@ -207,6 +207,11 @@ def test_too_few_distinct_stops_limit_the_number_of_clusters(spark, odd_dir):
     ]
 
 
+def test_map_markers_grow_with_demand(spark, odd_dir):
+    markers = tuples(analysis.station_map(spark, odd_dir), "cluster_name", "latitude", "marker_radius")
+    assert markers[0] == ("High traffic hub", 13.9, 11.25) and len(markers) == 4
+
+
 def test_no_stops_give_no_clusters(spark, landing):
     for query in (analysis.elbow_curve, analysis.cluster_stations, analysis.cluster_profile, analysis.ridership_study):
         assert tuples(query(spark, landing.path)) == []

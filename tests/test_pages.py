@@ -138,6 +138,17 @@ def test_loaded_figures_and_their_ids(spark, folder):
     assert min(ids) > run_sql("SELECT max(id) FROM monthly_ridership", folder)[0][0].as_py()
 
 
+def test_every_figure_that_is_not_loaded_has_a_reason(spark, folder):
+    expected = [
+        (*key, line, period, "value_too_large" if slow_date(period) else "invalid_period")
+        for _, key, period, numbers in slow_records(folder)
+        for line, number in zip(("MRT Blue Line", "MRT Purple Line"), numbers)
+        if number and (abs(number) >= 10**16 or not slow_date(period))
+    ]
+    assert expected
+    assert_same_rows(ingestion.rejected_page_figures(spark, folder).drop("value_text"), expected)
+
+
 def test_streamed_latest_figures(spark, folder):
     groups = {}
     for page_id, table_idx, row_idx, day, line, value, fetched_at in slow_figures(folder):

@@ -27,6 +27,8 @@ SQL = {
     warehouse.stage_stations: warehouse_sql.STAGE_STATIONS,
     warehouse.ridership_combined: warehouse_sql.RIDERSHIP_COMBINED,
     warehouse.line_comparison: warehouse_sql.LINE_COMPARISON,
+    warehouse.line_comparison_by_calendar: warehouse_sql.LINE_COMPARISON_BY_CALENDAR,
+    warehouse.monthly_line_stats: warehouse_sql.MONTHLY_LINE_STATS,
     warehouse.peak_analysis: warehouse_sql.PEAK_ANALYSIS,
     warehouse.publish_layers: warehouse_sql.PUBLISH_LAYERS,
     warehouse.travel_refresh: travel_sql.TRAVEL_REFRESH,
@@ -43,6 +45,7 @@ SQL = {
     travel.parse_route_responses: travel_sql.PARSE_ROUTE_RESPONSES,
     travel.capture_travel_times: travel_sql.CAPTURED_MEASUREMENTS,
     travel.capture_coverage: travel_sql.CAPTURE_COVERAGE,
+    travel.route_stats: travel_sql.ROUTE_STATS,
     travel.worst_rush_routes: travel_sql.WORST_RUSH_ROUTES,
     travel.station_congestion: travel_sql.STATION_CONGESTION,
     travel.stream_travel_capture: travel_sql.CAPTURED_MEASUREMENTS,
@@ -59,6 +62,7 @@ SQL = {
     star.load_dim_station: star_sql.DIM_STATION,
     star.load_fact_ridership: star_sql.FACT_RIDERSHIP,
     star.load_fact_travel_time: star_sql.FACT_TRAVEL_TIME,
+    star.star_schema: star_sql.KEY_COVERAGE,
     star.star_travel_report: star_sql.STAR_TRAVEL_REPORT,
     star.star_ridership_report: star_sql.STAR_RIDERSHIP_REPORT,
     analysis.operator_totals: analysis_sql.OPERATOR_TOTALS,

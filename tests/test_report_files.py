@@ -17,7 +17,8 @@ def scan(spark, folder, warehouse):
             if line:
                 yield line, [[line.split()]]
 
-    return store_report_pages(read_report_files(spark, str(folder)), one_page_per_line, warehouse)
+    files = read_report_files(spark, str(folder), most_bytes=99)
+    return store_report_pages(files, one_page_per_line, warehouse)
 
 
 def test_a_failure_stays_within_its_file(spark, tmp_path, warehouse):
@@ -28,6 +29,7 @@ def test_a_failure_stays_within_its_file(spark, tmp_path, warehouse):
         "รายงาน.pdf": "ก\n!torn\nnever read",
         "broken.pdf": "!no header",
         "blank.pdf": "\n",
+        "huge.pdf": "a" * 100,
         "other.PDF": "a",
         "archive/old.pdf": "a",
     }
@@ -36,6 +38,7 @@ def test_a_failure_stays_within_its_file(spark, tmp_path, warehouse):
     assert tuples(scan(spark, folder, warehouse)) == [
         ("blank.pdf", 0, 0, 0, None),
         ("broken.pdf", 0, 0, 0, "no header"),
+        ("huge.pdf", 0, 0, 0, "file is too large to read"),
         ("whole 100%.pdf", 2, 2, 4, None),
         ("รายงาน.pdf", 1, 1, 1, "torn"),
     ]
