@@ -54,7 +54,7 @@ def residual_summary(predictions: DataFrame) -> DataFrame:
 def residual_histogram(predictions: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
     """Residuals counted in bins of equal width, empty ones included; the last bin includes its upper edge."""
     residuals = predictions.selectExpr(f"{LABEL} - {PREDICTION} AS residual")
-    low, high, count = residuals.selectExpr("zeroifnull(min(residual))", "zeroifnull(max(residual))", "count(*)").first()
+    low, high, count = residuals.agg(F.min("residual"), F.max("residual"), F.count("*")).fillna(0).first()
     edges = np.linspace(low, high, bins + 1)
     if not np.all(np.diff(edges) > 0):
         edges = np.linspace(low - 0.5, high + 0.5, bins + 1)

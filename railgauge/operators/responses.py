@@ -5,9 +5,17 @@ from pyspark.sql import functions as F
 
 from railgauge.functions.dates import time_slot
 from railgauge.operators.columns import with_costly_columns
-from railgauge.operators.routes import ROUTE
+from railgauge.operators.routes import ROUTE, ROUTE_SLOT
 
 POLL_INTERVAL = "3 hours"
+MEASUREMENT_COLUMNS = (
+    "response_id",
+    *ROUTE_SLOT,
+    "duration_seconds",
+    "distance_meters",
+    "captured_date",
+    "captured_at",
+)
 
 _IDENTITY = ("response_id", *ROUTE, "captured_at")
 
@@ -101,15 +109,8 @@ def parse_responses(deliveries: DataFrame) -> DataFrame:
 
 def measurements(responses: DataFrame) -> DataFrame:
     """The usable parsed responses as travel-time rows, slotted by the hour at which they were captured."""
-    return responses.where("outcome = 'ok'").select(
-        "response_id",
-        *ROUTE,
-        time_slot("captured_at").alias("time_slot"),
-        "duration_seconds",
-        "distance_meters",
-        F.to_date("captured_at").alias("captured_date"),
-        "captured_at",
-    )
+    derived = {"time_slot": time_slot("captured_at"), "captured_date": F.to_date("captured_at")}
+    return responses.where("outcome = 'ok'").withColumns(derived).select(*MEASUREMENT_COLUMNS)
 
 
 def poll_health(responses: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from railgauge.functions.arithmetic import growth_of_means, rounded_ratio, settled
+from railgauge.functions.arithmetic import growth_of_means, settled
 from railgauge.functions.dates import month_start
 from railgauge.functions.names import REPORT_TOTAL, operator_of_line
 from railgauge.operators.ordering import number_rows, rank_within

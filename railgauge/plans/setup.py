@@ -25,12 +25,13 @@ def set_up_warehouse(inputs: InputFolder, warehouse: Warehouse) -> DataFrame:
     """
     spark = warehouse.spark
     run_together(spark, *(partial(inputs.verify, table) for table in (*RAW_TABLES, "rail_lines")))
+    marts = {table: small_table(spark, [], SCHEMAS[table]) for table in EMPTY_STAR_TABLES}
+    marts["dim_date"] = date_dimension(spark)
     sizes = run_together(
         spark,
         *(partial(_create_raw, inputs, warehouse, table) for table in RAW_TABLES),
         partial(_create_line_dimension, inputs, warehouse),
-        partial(_create_mart, warehouse, "dim_date", date_dimension(spark)),
-        *(partial(_create_mart, warehouse, table, small_table(spark, [], SCHEMAS[table])) for table in EMPTY_STAR_TABLES),
+        *(partial(_create_mart, warehouse, table, rows) for table, rows in marts.items()),
     )
     return small_table(spark, sizes, "layer string, table_name string, loaded_rows bigint, rejected_rows bigint")
 

@@ -3,15 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from railgauge.operators import capture_plan, routes
-from railgauge.operators.responses import parse_responses
+from railgauge.operators.responses import MEASUREMENT_COLUMNS, parse_responses
 from railgauge.plans import capture
 from railgauge.queries.context import LOAD_DATE, open_run
 from railgauge.runtime import spread
 from railgauge.sources.inputs import InputFolder
 from railgauge.streaming import travel as streams
 
-_CAPTURED = ("id", "response_id", *routes.ROUTE_SLOT, "duration_seconds", "distance_meters", "captured_date", "captured_at")
-
 
 def station_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair of interchanges to be measured, with the straight-line distance between them."""
@@ -32,7 +30,8 @@ def parse_route_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 def capture_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the usable routing responses to the raw travel times, and return the new rows."""
     inputs, warehouse = open_run(spark, data_dir, "travel_times")
-    return capture.capture_travel_times(inputs.read("route_responses"), warehouse).rows(warehouse).select(*_CAPTURED)
+    appended = capture.capture_travel_times(inputs.read("route_responses"), warehouse).rows(warehouse)
+    return appended.select("id", *MEASUREMENT_COLUMNS)
 
 
 def capture_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +69,7 @@ def approx_route_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_travel_capture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The travel times captured by reading the routing responses as a stream, each exactly once."""
-    return streams.stream_travel_capture(*open_run(spark, data_dir)).select(*_CAPTURED)
+    return streams.stream_travel_capture(*open_run(spark, data_dir)).select("id", *MEASUREMENT_COLUMNS)
 
 
 def stream_capture_health(spark: SparkSession, data_dir: str) -> DataFrame:

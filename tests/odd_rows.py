@@ -179,7 +179,7 @@ def _ridership_pages() -> list[dict]:
         table("PERIOD|purple|blue|Blue 2", "2024-01-15|-5|0|x", "march 2024|๑,๒๓๔.๕๖๕|1 000|1e2", "2024-01|1e16|7"),
         table("Month|Blue", "Sept 2024|1", "2024-02-30|1", "May  2024|1", "2024-05|0.001", "2024-06|1&nbsp;000"),
         f"<!-- {table('Month|Blue', '2020-01|1')} --><script>'{table('Month|Blue', '2020-01|1')}'</script>",
-        table("Month|Blue", f"2024-07|1{table('Month|Purple', '2024-07|9')}2") + "<table><tr><th>Month<th>Blue<tr><td>2",
+        table("Month|Blue", f"2024-07|1{table('Month|Purple', '2024-07|9')}2") + "<table><tr><th>Month<tr><td>2",
     ]
     return [{"html": html, "fetched_at": f"2024-03-{10 + at % 2} 02:30"} for at, html in enumerate(pages * 2)]
 

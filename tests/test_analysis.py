@@ -232,10 +232,11 @@ def test_study_findings_agree_with_the_single_analyses(spark, small_data_dir, wa
     inputs = InputFolder(spark, small_data_dir)
     findings = ridership_study(inputs, inputs, warehouse)
     expected = series.monthly_series(inputs.read("monthly_ridership")).groupBy("line_name").count()
+    policy_tests = analysis.policy_impact_test(spark, small_data_dir)
     for part in (
         analysis.recovery_index(spark, small_data_dir).where("year = 2024").select("line_name", "recovery_pct"),
         analysis.revenue_correlation(spark, small_data_dir).select("line_name", "pearson_r"),
-        analysis.policy_impact_test(spark, small_data_dir).select("line_name", "difference", "p_one_tailed", "cohens_d"),
+        policy_tests.select("line_name", "difference", "p_one_tailed", "cohens_d"),
         analysis.forecast_summary(spark, small_data_dir).select("line_name", "growth_pct"),
     ):
         expected = expected.join(part, "line_name", "left")

@@ -78,8 +78,9 @@ def test_slots_and_rush_hours(check):
 def test_date_dimension(spark):
     days = {row.full_date: row for row in date_dimension(spark).collect()}
     assert len(days) == 3287
-    sunday = (20241201, date(2024, 12, 1), 0, "Sunday   ", "อาทิตย์", True, False, None, 48, 12, "December ", 4, 2024, 2025)
-    assert tuple(days[date(2024, 12, 1)]) == sunday
+    sunday = days[date(2024, 12, 1)]
+    assert sunday[:8] == (20241201, date(2024, 12, 1), 0, "Sunday   ", "อาทิตย์", True, False, None)
+    assert sunday[8:] == (48, 12, "December ", 4, 2024, 2025)
     assert (days[date(2024, 12, 30)].week_of_year, days[date(2024, 12, 30)].year) == (1, 2024)
     assert [days[day].fiscal_year for day in (date(2024, 3, 31), date(2024, 4, 1))] == [2024, 2025]
 
@@ -95,7 +96,8 @@ def test_ratios_are_rounded_exactly(spark):
 
 
 def test_variance_is_exact_for_huge_values(spark):
-    groups = {"small": [1, 2, 4], "huge": [2**31 - 4, 2**31 - 3, 2**31 - 1], "wide": [-(2**31), 2**31 - 1] * 3, "one": [5]}
+    top = 2**31
+    groups = {"small": [1, 2, 4], "huge": [top - 4, top - 3, top - 1], "wide": [-top, top - 1] * 3, "one": [5]}
     rows = small_table(spark, [(key, x) for key, xs in groups.items() for x in [*xs, None]], "key string, x int")
     variance = arithmetic.sample_variance(F.count("x"), F.sum("x"), arithmetic.sum_of_squares(F.col("x")))
     found = dict(rows.groupBy("key").agg(variance).collect())

@@ -15,6 +15,7 @@ from tests.support import Crash, assert_same_rows, frame, records, tuples
 
 NOW = datetime(2027, 1, 5, 8)
 LATER = datetime(2027, 2, 5, 8)
+TYPED = "report_month line_name daily_avg_passengers"
 PAGE = "<table><tr><th>Month<th>Blue<th>Purple<tr><td>2024-01<td>10<td>20<tr><td>soon<td>30<td>0</table>"
 
 
@@ -37,8 +38,8 @@ def inputs(landing):
     grid = [["Year", "Silom"], ["2024", "7"], ["2025", "1e20"]]
     pages = [("a.pdf", 1, "total ridership of 9 million", [grid], None), ("b.pdf", 1, None, None, "cut off")]
     landing.add("report_pages", records("source_file page_num page_text grids read_error", *pages))
-    typed = [("2024-01-01", "blue", "1"), ("2024-02-01", "blue", "2"), ("2024-02-01", "blue", "3"), (" Feb", "blue", "4")]
-    landing.add("ridership_backfill", records("report_month line_name daily_avg_passengers", *typed))
+    months = ["2024-01-01", "2024-02-01", "2024-02-01", " Feb"]
+    landing.add("ridership_backfill", records(TYPED, *((month, "blue", str(n)) for n, month in enumerate(months, 1))))
     return landing.inputs
 
 
@@ -190,7 +191,8 @@ def test_holidays_touch_only_their_two_columns(landing, warehouse):
     landing.add("public_holidays", [{"holiday_date": "2024-05-01", "holiday_name": "Labour Day"}])
     before = star.stored_calendar(warehouse)
     once, twice = (merges.merge_calendar_holidays(landing.inputs, warehouse) for _ in range(2))
-    assert tuples(once.subtract(before), "date_id", "is_thai_holiday", "holiday_name") == [(20240501, True, "Labour Day")]
+    changed = once.subtract(before)
+    assert tuples(changed, "date_id", "is_thai_holiday", "holiday_name") == [(20240501, True, "Labour Day")]
     assert_same_rows(twice, once)
 
 
@@ -232,6 +234,6 @@ def test_the_command_line_signals_failed_assertions(landing, inputs, warehouse,
         return main([job, "--inputs", landing.path, "--warehouse", warehouse.root.path])
 
     assert [run(job) for job in ("setup", "load-star", "test")] == [0, 0, 0]
-    landing.add("ridership_backfill", records("report_month line_name daily_avg_passengers", ("2024-03-01", "teal", "1")))
+    landing.add("ridership_backfill", records(TYPED, ("2024-03-01", "teal", "1")))
     assert [run(job) for job in ("load-backfill", "test")] == [0, 1]
     assert "accepted_values" in capsys.readouterr().out

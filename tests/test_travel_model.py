@@ -93,7 +93,8 @@ def test_the_record_describes_the_best_model(odd_store, odd_features):
     scored = odd_store.load().transform(labelled_trips(odd_features).where("split = 'test'"))
     actual, predicted = np.array(scored.select("travel_time_min", "predicted_min").collect()).T
     errors = actual - predicted
-    expected = {"mae": np.abs(errors).mean(), "rmse": np.sqrt(np.mean(errors**2)), "r2": 1 - np.mean(errors**2) / actual.var()}
+    squared = np.mean(errors**2)
+    expected = {"mae": np.abs(errors).mean(), "rmse": np.sqrt(squared), "r2": 1 - squared / actual.var()}
     assert record["metrics"] == pytest.approx(expected)
 
 
