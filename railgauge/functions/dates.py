@@ -61,6 +61,7 @@ def time_text(moment: Column) -> Column:
 
 
 def time_slot(moment: Column | str) -> Column:
+    """The slot that a local time falls in; the small hours count as morning rush."""
     hour = F.hour(moment)
     return F.coalesce(*(F.when(hour < slot.ends_at_hour, name) for name, slot in TIME_SLOTS.items()))
 

@@ -1,11 +1,15 @@
 """How far estimates of travel time are from what was measured."""
 
+from collections.abc import Mapping
+from dataclasses import dataclass
+
 import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from railgauge.models.regressors import PREDICTION
+from railgauge.models.encoding import feature_names
+from railgauge.models.regressors import PREDICTION, FittedModel, TrainingData
 from railgauge.operators.columns import small_table
 from railgauge.operators.trips import LABEL, measured, with_rule_estimate
 
@@ -28,6 +32,57 @@ def error_metrics(estimate: str) -> list[Column]:
     return [F.expr(f"{formula} AS {name}") for name, formula in metrics.items()]
 
 
+@dataclass(frozen=True)
+class Comparison:
+    """The models of one training run and their ``metrics`` on the same test trips."""
+
+    models: Mapping[str, FittedModel]
+    data: TrainingData
+    metrics: Mapping[str, Mapping[str, float]]
+
+    @classmethod
+    def of(cls, models: Mapping[str, FittedModel], data: TrainingData, held_out: DataFrame) -> "Comparison":
+        """Score ``held_out``, which has one prediction per test trip and model."""
+        scores = held_out.groupBy("model_name").agg(*error_metrics(PREDICTION)).collect()
+        return cls(models, data, {row.model_name: {"mae": row.mae, "rmse": row.rmse, "r2": row.r2} for row in scores})
+
+    @property
+    def ranking(self) -> list[str]:
+        """The models by rising mean absolute error; the first listed wins a tie."""
+        return sorted(self.models, key=lambda name: self.metrics[name]["mae"])
+
+    @property
+    def best(self) -> str:
+        return self.ranking[0]
+
+    def record(self) -> dict:
+        """What is saved with the best model to describe it."""
+        features = feature_names(self.models[self.best].pipeline)
+        return {
+            "model_name": self.best,
+            "features": features,
+            "n_features": len(features),
+            "metrics": self.metrics[self.best],
+            "train_size": self.data.train_size,
+            "test_size": self.data.test_size,
+        }
+
+    def rows(self) -> list[tuple]:
+        """For each model: its name, metrics, the run's sizes, whether it is the best, and its fit time."""
+        sizes = (self.data.train_size, self.data.test_size, self.record()["n_features"])
+        return [
+            (name, *self.metrics[name].values(), *sizes, name == self.best, model.fit_seconds)
+            for name, model in self.models.items()
+        ]
+
+    def best_tree_importances(self) -> list[tuple[str, str, float]]:
+        """Model, feature and importance for the best of the models that are made of trees."""
+        for name in self.ranking:
+            if importances := self.models[name].importances():
+                return [(name, *item) for item in importances]
+        return []
+
+
 def rule_baseline_metrics(features: DataFrame) -> DataFrame:
     """The timing rule's errors on all measured trips, and on those that start on each line."""
     lines = with_rule_estimate(measured(features)).rollup("origin_line")

@@ -12,23 +12,32 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railgauge.runtime import shuffle_partitions
+from railgauge.runtime import checkpoint, spread
 
 MIN_HISTORY = 2
 MIN_BACKTEST_HISTORY = 24
 
 _DAYS_PER_YEAR = 365.25
+_MONTHS_PER_HARMONIC = 6
 _MOST_CHANGEPOINTS = 25
 _CHANGEPOINT_RANGE = 0.8
 _REWEIGHTINGS = 12
-# The rest are in units of the line's median value.
+# Under normal noise, the deviation is this many times the median miss. Misses beyond Huber's threshold, in
+# deviations, are weighted down.
+_DEVIATION_PER_MEDIAN = 1.4826
+_HUBER_THRESHOLD = 1.345
+# These are in units of the line's median value.
 _TREND_PRIOR_SCALE = 5.0
 _SEASON_PRIOR_SCALE = 0.1
+_FIRST_NOISE = 0.1
 _LEAST_NOISE = 0.01
+_LEAST_BEND = 1e-4
 
 
 @dataclass(frozen=True)
 class ForecastSettings:
+    """How far to look ahead, the share of values the interval should hold, and how readily the trend bends."""
+
     horizon_days: int = 180
     interval_width: float = 0.8
     changepoint_prior_scale: float = 0.1
@@ -37,47 +46,66 @@ class ForecastSettings:
 DEFAULT_SETTINGS = ForecastSettings()
 
 
-def fit_and_predict(days: np.ndarray, values: np.ndarray, at: np.ndarray, settings: ForecastSettings) -> np.ndarray:
-    """Estimate, lower and upper bound (three rows) on the epoch days ``at``, from a positive series.
+class LineModel:
+    """The fit to one line's positive values on ascending epoch days.
 
     Slope changes have a Laplace prior, so most vanish, and the loss is Huber's, so that one misreported
     month does not bend the trend. Both are fitted by reweighted least squares.
     """
-    level, span = np.median(values), days[-1] - days[0]
-    y = values / level
+
+    def __init__(self, days: np.ndarray, values: np.ndarray, settings: ForecastSettings):
+        self.settings, self.level = settings, np.median(values)
+        self.first_day, self.span = days[0], days[-1] - days[0]
+        self.changepoints, self.harmonics = _changepoints(days), _harmonics(days)
+        self._fit(self._design(days), values / self.level)
+
+    def _design(self, days: np.ndarray) -> np.ndarray:
+        """Columns for the level, the first slope, each change of slope, and the season's sines and cosines."""
+        slopes = np.maximum(days[:, None] - np.append(self.first_day, self.changepoints), 0) / self.span
+        angles = 2 * np.pi * days[:, None] * self.harmonics / _DAYS_PER_YEAR
+        return np.hstack([np.ones((len(days), 1)), slopes, np.sin(angles), np.cos(angles)])
+
+    def _fit(self, x: np.ndarray, y: np.ndarray) -> None:
+        changes = slice(2, 2 + len(self.changepoints))
+        precision = np.full(x.shape[1], _SEASON_PRIOR_SCALE**-2)
+        precision[: changes.stop] = _TREND_PRIOR_SCALE**-2
+        weights, self.noise = 1 / np.maximum(np.abs(y - 1), 1) ** 2, _FIRST_NOISE
+        for _ in range(_REWEIGHTINGS):
+            self.gram = (x.T * weights) @ x + np.diag(self.noise**2 * precision)
+            self.coefficients = np.linalg.solve(self.gram, x.T @ (weights * y))
+            self.bends, self.misses = np.abs(self.coefficients[changes]), np.abs(y - x @ self.coefficients)
+            self.noise = max(_DEVIATION_PER_MEDIAN * np.sort(self.misses)[len(y) // 2], _LEAST_NOISE)
+            weights = 1 / np.maximum(self.misses / (_HUBER_THRESHOLD * self.noise), 1)
+            precision[changes] = 1 / (self.settings.changepoint_prior_scale * np.maximum(self.bends, _LEAST_BEND))
+
+    def predict(self, days: np.ndarray) -> list[np.ndarray]:
+        """Estimates, lower bounds and upper bounds, none below zero.
+
+        The interval adds up the scatter seen so far, the doubt about the fit, and the drift to expect if the
+        slope keeps changing as often and as much as it has.
+        """
+        x, width = self._design(days), self.settings.interval_width
+        ahead = np.maximum((days - self.first_day) / self.span - 1, 0)
+        doubt = self.noise**2 * np.sum(x @ np.linalg.inv(self.gram) * x, axis=1).clip(0)
+        drift = 2 / 3 * self.bends.sum() ** 2 / max(len(self.bends), 1) * ahead**3
+        deviations = NormalDist().inv_cdf(0.5 + width / 2)
+        reach = np.sqrt(np.quantile(self.misses, width) ** 2 + deviations**2 * (doubt + drift))
+        estimate = x @ self.coefficients
+        return [self.level * np.maximum(band, 0) for band in (estimate, estimate - reach, estimate + reach)]
+
+
+def _changepoints(days: np.ndarray) -> np.ndarray:
+    """Days on which the slope may change: evenly spread, but not over the most recent history."""
     early = days[: int(len(days) * _CHANGEPOINT_RANGE)]
-    changes = early[np.linspace(0, len(early) - 1, min(_MOST_CHANGEPOINTS + 1, len(early))).round().astype(int)[1:]]
-    # A season needs a full year, and cannot be finer than the months of the year that were observed.
-    months = len(np.unique(days.astype("datetime64[D]").astype("datetime64[M]").astype(int) % 12))
-    harmonics = np.arange(1, 1 + min((months - 1) // 2, len(days) // 6) * (span >= 365))
-
-    def design(when: np.ndarray) -> np.ndarray:
-        hinges = np.maximum(when[:, None] - np.append(days[0], changes), 0) / span
-        angles = 2 * np.pi * when[:, None] * harmonics / _DAYS_PER_YEAR
-        return np.hstack([np.ones((len(when), 1)), hinges, np.sin(angles), np.cos(angles)])
-
-    x, slope_changes = design(days), slice(2, 2 + len(changes))
-    precision = np.full(x.shape[1], _SEASON_PRIOR_SCALE**-2)
-    precision[: slope_changes.stop] = _TREND_PRIOR_SCALE**-2
-    weights, noise = 1 / np.maximum(np.abs(y - 1), 1) ** 2, 10 * _LEAST_NOISE
-    for _ in range(_REWEIGHTINGS):
-        gram = (x.T * weights) @ x + np.diag(noise**2 * precision)
-        coefficients = np.linalg.solve(gram, x.T @ (weights * y))
-        misses = np.abs(y - x @ coefficients)
-        noise = max(1.4826 * np.median(misses), _LEAST_NOISE)
-        weights = 1 / np.maximum(misses / (1.345 * noise), 1)
-        bends = np.abs(coefficients[slope_changes])
-        precision[slope_changes] = 1 / (settings.changepoint_prior_scale * np.maximum(bends, 1e-4))
-
-    # The interval adds up the scatter seen so far, the doubt about the fit, and the chance that the slope
-    # keeps changing as often and as much as it has.
-    wanted = design(at)
-    fit_variance = noise**2 * np.sum(wanted @ np.linalg.inv(gram) * wanted, axis=1).clip(0)
-    drift_variance = 2 / 3 * bends.sum() ** 2 / max(len(bends), 1) * (np.maximum(at - days[-1], 0) / span) ** 3
-    z = NormalDist().inv_cdf(0.5 + settings.interval_width / 2)
-    reach = np.sqrt(np.quantile(misses, settings.interval_width) ** 2 + z**2 * (fit_variance + drift_variance))
-    estimate = wanted @ coefficients
-    return level * np.maximum([estimate, estimate - reach, estimate + reach], 0)
+    positions = np.linspace(0, len(early) - 1, min(_MOST_CHANGEPOINTS + 1, len(early)))
+    return early[positions.round().astype(int)[1:]]
+
+
+def _harmonics(days: np.ndarray) -> np.ndarray:
+    """Cycles per year in the season. It needs a year of history and is no finer than the months observed."""
+    months_of_year = len(np.unique(days.astype("datetime64[D]").astype("datetime64[M]").astype(int) % 12))
+    order = min((months_of_year - 1) // 2, len(days) // _MONTHS_PER_HARMONIC) if days[-1] - days[0] >= 365 else 0
+    return np.arange(1, order + 1)
 
 
 def _predictions(history: Column, dates: Column, settings: ForecastSettings) -> Column:
@@ -85,7 +113,8 @@ def _predictions(history: Column, dates: Column, settings: ForecastSettings) ->
 
     def predict(days: pa.Array, values: pa.Array, wanted: pa.Array) -> pa.Array:
         lines = ([np.asarray(part.values) for part in line] for line in zip(days, values, wanted))
-        return pa.array([list(fit_and_predict(*line, settings)) for line in lines], pa.list_(pa.list_(pa.float64())))
+        bands = [LineModel(on, seen, settings).predict(at) for on, seen, at in lines]
+        return pa.array(bands, pa.list_(pa.list_(pa.float64())))
 
     def epoch_days(days: Column) -> Column:
         return F.transform(days, lambda day: F.unix_date(day))
@@ -94,14 +123,12 @@ def _predictions(history: Column, dates: Column, settings: ForecastSettings) ->
 
 
 def _histories(series: DataFrame) -> DataFrame:
-    """One row per line with its months in order.
-
-    The partition count is explicit because fitting is costly for its few bytes, and Spark would otherwise
-    merge the small partitions.
-    """
+    """One row per line with its months in order, spread out because fitting is costly for so few bytes."""
     point = F.struct(F.col("report_month").alias("ds"), F.col("daily").alias("y"))
-    by_line = series.repartition(shuffle_partitions(series.sparkSession), "line_name").groupBy("line_name")
-    return by_line.agg(F.sort_array(F.collect_list(point)).alias("history"), F.max("report_month").alias("last_month"))
+    lines = series.groupBy("line_name").agg(
+        F.sort_array(F.collect_list(point)).alias("history"), F.max("report_month").alias("last_month")
+    )
+    return spread(checkpoint(lines))
 
 
 def _predict_targets(lines: DataFrame, keep: list[str], settings: ForecastSettings) -> DataFrame:

@@ -37,6 +37,7 @@ def standardize(demand: DataFrame) -> DataFrame:
 
 
 def fit_clusters(stops: DataFrame, sizes: Iterable[int]) -> dict[int, Clustering]:
+    """The best clustering of standardised stops for each number of clusters in ``sizes``."""
     return best_clusterings(stops.select(*SCALED_FEATURES), sizes)
 
 

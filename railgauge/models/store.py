@@ -47,9 +47,11 @@ class ModelStore:
         return _load(self._current())
 
     def record(self) -> dict:
+        """The name, ordered features, metrics and split sizes of the model in use."""
         return self._current().read_json(_RECORD)
 
     def table(self, name: str) -> DataFrame:
+        """A table that was saved with the model in use."""
         return read_rows(self._current() / name)
 
     def _current(self) -> Folder:

@@ -9,7 +9,7 @@ from railgauge.functions.dates import NETWORK_TIME_ZONE, TIME_SLOTS, chosen_slot
 from railgauge.functions.geo import coordinate_text, haversine_km
 from railgauge.operators.ordering import number_rows
 from railgauge.operators.routes import ROUTE, stations_by_code
-from railgauge.runtime import checkpoint, shuffle_partitions
+from railgauge.runtime import checkpoint
 
 STATIONS_PER_BLOCK = 256
 
@@ -33,7 +33,7 @@ def _planned_routes(stations: DataFrame, block_size: int) -> DataFrame:
     return (
         blocks.toDF("block", "ends")
         .select(earlier_blocks, "ends")
-        .repartition(shuffle_partitions(stations.sparkSession))
+        .repartition(stations.sparkSession.sparkContext.defaultParallelism)
         .join(blocks.toDF("block", "starts"), "block")
         .select(F.explode("starts").alias("start"), "ends")
         .select("start", F.explode("ends").alias("end"))

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railgauge.operators.quality import missing_keys, repeated_values
@@ -32,28 +32,28 @@ def with_reject_reason(rows: DataFrame, table: str) -> DataFrame:
         return checked
 
     row_id, code = schema.names[0], UNIQUE_CODES[table]
-    owners = checked.where(is_accepted()).groupBy(code).agg(F.min(row_id).alias("_owner"))
+    owners = checked.where(F.isnull("reject_reason")).groupBy(code).agg(F.min(row_id).alias("_owner"))
     reason = F.coalesce("reject_reason", F.when(F.col(row_id) != F.col("_owner"), f"{code} is repeated"))
     return checked.join(owners, code, "left").select(*rows.columns, reason.alias("reject_reason"))
 
 
-def is_accepted() -> Column:
-    return F.isnull("reject_reason")
-
-
 def accepted_rows(checked: DataFrame) -> DataFrame:
-    return checked.where(is_accepted()).drop("reject_reason")
+    """The rows without a ``reject_reason``, and without that column."""
+    return checked.where(F.isnull("reject_reason")).drop("reject_reason")
 
 
 def rejected_rows(checked: DataFrame) -> DataFrame:
+    """The rows that have a ``reject_reason``."""
     return checked.where(F.isnotnull("reject_reason"))
 
 
 def verify_unique(rows: DataFrame, column: str) -> None:
+    """Fail if a value of ``column`` occurs twice."""
     _fail_on_any(repeated_values(rows, [column]), f"{column} is not unique")
 
 
 def verify_required(rows: DataFrame, table: str) -> None:
+    """Fail if a column that ``table`` declares as required holds a null."""
     required = [field.name for field in schema_of(table) if not field.nullable]
     lacking = rows.select(*required).where(" OR ".join(f"{name} IS NULL" for name in required))
     _fail_on_any(lacking, f"{table} lacks required values")

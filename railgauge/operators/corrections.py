@@ -41,6 +41,7 @@ def type_backfill(backfill: DataFrame, load_time: datetime) -> DataFrame:
 
 
 def accepted_backfill(typed: DataFrame) -> DataFrame:
+    """The rows that passed, with their typed values."""
     return typed.where("reject_reason IS NULL").select("row_id", *FIGURE_COLUMNS)
 
 

@@ -35,14 +35,9 @@ def _moments(period: str) -> list[Column]:
     ]
 
 
-def impact_test(labelled: DataFrame, alpha: float = SIGNIFICANCE_LEVEL) -> DataFrame:
-    """Welch's t-test for a rise, and Cohen's d, for each line.
-
-    The one-tailed p is the upper tail, so a fall is never reported as significant. The test is null if a
-    side has under two months or neither side varies.
-    """
+def _welch_statistics(labelled: DataFrame) -> DataFrame:
     moments = labelled.groupBy("line_name").agg(*_moments("before"), *_moments("after"))
-    tested = moments.selectExpr(
+    return moments.selectExpr(
         "*",
         "after_mean - before_mean AS difference",
         "try_divide(before_variance, before_count) AS before_error",
@@ -56,6 +51,15 @@ def impact_test(labelled: DataFrame, alpha: float = SIGNIFICANCE_LEVEL) -> DataF
         ) AS degrees_of_freedom""",
         "try_divide(difference, sqrt((before_variance + after_variance) / 2)) AS cohens_d",
     )
+
+
+def impact_test(labelled: DataFrame, alpha: float = SIGNIFICANCE_LEVEL) -> DataFrame:
+    """Welch's t-test for a rise, and Cohen's d, for each line.
+
+    The one-tailed p is the upper tail, so a fall is never reported as significant. The test is null if a
+    side has under two months or neither side varies.
+    """
+    tested = _welch_statistics(labelled)
     t, both_tails, effect = F.col("t_statistic"), F.col("p_two_tailed"), F.abs("cohens_d")
     upper_tail = F.when(t >= 0, both_tails / 2).otherwise(1 - both_tails / 2)
     size = F.when(effect > LARGE_EFFECT, "large").when(effect > MEDIUM_EFFECT, "medium").when(effect >= 0, "small")

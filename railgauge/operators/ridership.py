@@ -133,4 +133,5 @@ def line_comparison(monthly: DataFrame, fiscal: DataFrame) -> DataFrame:
 
 
 def newest_month_first(comparison: DataFrame) -> DataFrame:
+    """The line comparison in reading order."""
     return comparison.orderBy(F.desc("report_month"), "ridership_rank", "line_name")

@@ -132,6 +132,7 @@ def peak_analysis(travel: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def slowest_first(peak: DataFrame) -> DataFrame:
+    """The peak analysis in reading order."""
     return peak.orderBy(
         "time_slot", F.asc_nulls_last("is_weekend"), F.desc_nulls_first("avg_duration_minutes"), *ROUTE
     )

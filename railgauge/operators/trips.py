@@ -79,10 +79,12 @@ def measured(trips: DataFrame) -> DataFrame:
 
 
 def awaiting_estimate(trips: DataFrame) -> DataFrame:
+    """Trips or trip features that have no travel time yet."""
     return trips.where(F.isnull(LABEL))
 
 
 def trip_summary(trips: DataFrame) -> DataFrame:
+    """One row with the number of measured trips and the range of their dates and travel times."""
     return measured(trips).selectExpr(
         "count(*) AS trip_count",
         "min(trip_date) AS first_date",

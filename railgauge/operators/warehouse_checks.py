@@ -108,6 +108,7 @@ def unknown_lines(relation: Relations) -> DataFrame:
 
 
 def implausible_ridership(combined: DataFrame) -> DataFrame:
+    """The rows behind the failed range assertion."""
     offenders = quality.out_of_range(combined, "daily_avg_passengers", *PLAUSIBLE_DAILY_PASSENGERS)
     return offenders.select("ridership_id", "line_name", "period_date", "daily_avg_passengers")
 

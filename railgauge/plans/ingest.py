@@ -15,7 +15,7 @@ from railgauge.functions.dates import time_literal
 from railgauge.operators import corrections, pages, reports
 from railgauge.operators.constraints import accepted_rows, rejected_rows
 from railgauge.operators.ordering import number_rows
-from railgauge.runtime import checkpoint, run_together, shuffle_partitions, spread
+from railgauge.runtime import checkpoint, run_together, spread
 from railgauge.sources.inputs import TableSource
 from railgauge.sources.report_files import Decoder, decode_report_files
 from railgauge.sources.warehouse import Warehouse
@@ -81,8 +81,9 @@ def quarantine_pages(parsed: DataFrame, warehouse: Warehouse) -> int:
     unusable = pages.recordless_pages(parsed)
     if saved.load_ids():
         unusable = unusable.join(saved.read().select("page_id"), "page_id", "left_anti")
+    unusable = checkpoint(unusable)
     # Ranges give about one file per day, yet split a day that has more pages than one task should write.
-    by_day = checkpoint(unusable).repartitionByRange(shuffle_partitions(warehouse.spark), "capture_date", "page_id")
+    by_day = unusable.repartitionByRange(max(unusable.rdd.getNumPartitions(), 1), "capture_date", "page_id")
     return saved.append(by_day, partition_by=["capture_date"])
 
 
@@ -116,10 +117,8 @@ def ingest_reports(report_pages: DataFrame, warehouse: Warehouse, load_time: dat
     return load_once(warehouse, "fiscal_ridership", load_id, prepare)
 
 
-def screen_backfill(
-    inputs: TableSource, warehouse: Warehouse, load_time: datetime
-) -> tuple[DataFrame, int]:
-    """Quarantine invalid hand-entered rows as typed; return the valid ones and the number refused."""
+def screen_backfill(inputs: TableSource, warehouse: Warehouse, load_time: datetime) -> tuple[DataFrame, int]:
+    """Quarantine invalid hand-entered rows with their text; return the valid ones and the number refused."""
     typed = checkpoint(corrections.type_backfill(spread(inputs.read("ridership_backfill")), load_time))
     quarantine = warehouse.quarantine("ridership_backfill")
     rejected = quarantine.append(corrections.rejected_backfill(typed), _load_id("backfill", load_time))

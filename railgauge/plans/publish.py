@@ -63,6 +63,7 @@ def publish_model(source: TableSource, warehouse: Warehouse, name: str) -> DataF
 
 
 def publish_layer(source: TableSource, warehouse: Warehouse, layer: str) -> dict[str, DataFrame]:
+    """Publish the models of one layer, which do not depend on each other, and return them by name."""
     if layer not in LAYERS:
         raise ValueError(f"Unknown layer {layer!r}; choose from {', '.join(LAYERS)}")
     names = [name for name, model in MODELS.items() if model.layer == layer]
@@ -82,6 +83,8 @@ def publish_layers(source: TableSource, warehouse: Warehouse, layer: str | None
 
 @dataclass(frozen=True)
 class QualityResult:
+    """The stored report, one row per assertion, and how many of them failed."""
+
     report: DataFrame
     failed_assertions: int
 

@@ -24,6 +24,8 @@ RETRY_DELAY_SECONDS = 5.0
 
 
 class StepFailed(RuntimeError):
+    """A step of a run failed on every attempt."""
+
     def __init__(self, step: str):
         super().__init__(f"Step '{step}' failed {RETRIES + 1} times; run the job again to resume")
         self.step = step
@@ -45,6 +47,8 @@ def run_step(name: str, action: Callable[[], T], retry_delay: float = RETRY_DELA
 
 @dataclass(frozen=True)
 class MonthlyRun:
+    """What a monthly run loaded and how its assertions came out."""
+
     pages: LoadReport
     reports: LoadReport
     quality: QualityResult
@@ -71,6 +75,8 @@ def monthly_refresh(
 
 @dataclass(frozen=True)
 class TravelRun:
+    """What a travel-time run loaded, and how many rows of the new mart lack a duration."""
+
     capture: LoadReport
     rows_without_minutes: int
 

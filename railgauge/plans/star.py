@@ -28,6 +28,7 @@ def stored_calendar(warehouse: Warehouse) -> DataFrame:
 
 
 def load_dim_line(inputs: TableSource, warehouse: Warehouse) -> DataFrame:
+    """Replace the line dimension with the line list, which brings its own keys."""
     table = warehouse.mart("dim_line")
     table.replace(inputs.read("rail_lines"), verify=lambda rows: verify_unique(rows, "line_key"))
     return table.read()

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railgauge.models.encoding import encode_trips, feature_names, fit_vocabulary
-from railgauge.models.evaluation import error_metrics
+from railgauge.models.evaluation import Comparison
 from railgauge.models.regressors import (
     PREDICTION,
     TrainingData,
@@ -79,30 +79,15 @@ def train_travel_model(
     models = fit_models(data, regressors or default_regressors())
     test_trips = labelled_trips(build_features(inputs, spread(inputs.read("trips")))).where("split = 'test'")
     held_out = checkpoint(predict_with_each(test_trips, models))
-    scores = {row.model_name: row for row in held_out.groupBy("model_name").agg(*error_metrics(PREDICTION)).collect()}
-    ranking = sorted(models, key=lambda name: scores[name].mae)
-    best = ranking[0]
-
-    features = feature_names(models[best].pipeline)
-    sizes = {"train_size": data.train_size, "test_size": data.test_size, "n_features": len(features)}
-    metrics = {name: {metric: scores[name][metric] for metric in ("mae", "rmse", "r2")} for name in models}
-    comparison = [
-        (name, *metrics[name].values(), *sizes.values(), name == best, model.fit_seconds)
-        for name, model in models.items()
-    ]
-    by_model = ([(name, *item) for item in models[name].importances()] for name in ranking)
-    best_trees = next((importances for importances in by_model if importances), [])
-    store.save(
-        models[best].pipeline,
-        record={"model_name": best, "features": features, "metrics": metrics[best], **sizes},
-        tables={
-            "comparison": small_table(spark, comparison, RUN_TABLES["comparison"]),
-            "held_out": held_out.where(F.col("model_name") == best),
-            "importances": small_table(spark, best_trees, RUN_TABLES["importances"]),
-            "rejected_trips": trips.rejected_trips(inputs.read("trips"), inputs.read("stations")),
-        },
-        verify=lambda reloaded: _verify_same_predictions(models[best].pipeline, reloaded, data),
-    )
+    comparison = Comparison.of(models, data, held_out)
+    best = models[comparison.best].pipeline
+    tables = {
+        "comparison": small_table(spark, comparison.rows(), RUN_TABLES["comparison"]),
+        "held_out": held_out.where(F.col("model_name") == comparison.best),
+        "importances": small_table(spark, comparison.best_tree_importances(), RUN_TABLES["importances"]),
+        "rejected_trips": trips.rejected_trips(inputs.read("trips"), inputs.read("stations")),
+    }
+    store.save(best, comparison.record(), tables, lambda reloaded: _verify_same_predictions(best, reloaded, data))
     return store.table("comparison")
 
 

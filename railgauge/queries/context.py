@@ -14,6 +14,7 @@ LOAD_DATE = LOAD_TIME.date()
 
 
 def stacked_ridership(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both ridership feeds of an input folder, staged and stacked."""
     inputs = InputFolder(spark, data_dir)
     return stack_ridership(inputs.read("monthly_ridership"), inputs.read("fiscal_ridership"))
 

@@ -17,6 +17,8 @@ _VERSION = "version="
 
 
 class Folder:
+    """A path, which need not exist yet. ``folder / name`` is its child."""
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path)
@@ -68,6 +70,7 @@ class Folder:
         return max(map(int, self.suffixes(_VERSION)), default=0)
 
     def latest_version(self) -> "Folder | None":
+        """The ``version=<n>`` child with the highest number, if there is one."""
         number = self._last_version_number()
         return self / f"{_VERSION}{number}" if number else None
 

@@ -18,6 +18,8 @@ _LARGEST_ROW_BYTES = 2_000_000_000
 
 
 class DecodedPage(NamedTuple):
+    """What a decoder yields for each page: its text, and its tables as rows of cells with the header first."""
+
     text: str | None
     grids: list[list[list[str | None] | None] | None] | None
 

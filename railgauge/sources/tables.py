@@ -93,9 +93,11 @@ class AppendTable:
         return max((highest for highest in ids if highest is not None), default=0)
 
     def read_load(self, load_id: str) -> DataFrame:
+        """The rows of one load, with all the columns that were stored."""
         return read_rows(self._load(load_id))
 
     def read(self) -> DataFrame:
+        """The rows of all loads."""
         if self.schema is not None:
             return _read(self.folder, self.schema)
         loads = self.load_ids()

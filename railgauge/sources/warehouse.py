@@ -24,9 +24,11 @@ class Warehouse:
         self._views: set[str] = set()
 
     def raw(self, table: str) -> AppendTable:
+        """Data as it was delivered, under its declared schema."""
         return AppendTable(self.root / "raw" / table, schema_of(table))
 
     def mart(self, table: str) -> SnapshotTable:
+        """A derived table that jobs rebuild or update."""
         return SnapshotTable(self.root / "marts" / table)
 
     def quarantine(self, table: str) -> AppendTable:
@@ -38,9 +40,11 @@ class Warehouse:
         return AppendTable(self.root / "side" / table)
 
     def read(self, table: str) -> DataFrame:
+        """The rows of a raw table."""
         return self.raw(table).read()
 
     def needs_starting_data(self, table: str) -> bool:
+        """Whether a raw table is still without loads. Its starting data must come first."""
         loads = self.raw(table).load_ids()
         if loads and INITIAL_LOAD not in loads:
             raise RuntimeError(f"{table} already has loads, whose ids its starting data could repeat")
