@@ -2,7 +2,7 @@
 
 Choosing k takes sixty fits. Run one after another they would scan the points a thousand times or more.
 Here one aggregation moves the centres of every unfinished fit, and the fits start from centres found on a
-coarse grid of the data, so a handful of passes is enough.
+coarse grid of the data, so a few dozen passes at most are needed in practice.
 """
 
 import json
@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from railgauge.runtime import checkpoint
+from railgauge.runtime import checkpoint, spread
 
 STARTS = 10
 SEED = 42
@@ -48,7 +48,7 @@ def best_clusterings(
     becomes a centre and the fit has fewer than k.
     """
     sizes = list(sizes)
-    points = checkpoint(points)
+    points = checkpoint(spread(points))
     places, weights = _summarise(points, max(sizes))
     if not len(places):
         return {}

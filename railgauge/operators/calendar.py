@@ -53,6 +53,7 @@ def merge_holidays(calendar: DataFrame, holidays: DataFrame) -> DataFrame:
 
 def flag_holidays(rows: DataFrame, day: str, holidays: DataFrame) -> DataFrame:
     """Add ``is_holiday``: whether the date in column ``day`` is in the list, however often."""
-    dates = holidays.select("holiday_date").distinct()
+    # There are only so many dates: even every day of ten thousand years would be a small table.
+    dates = F.broadcast(holidays.select("holiday_date").distinct())
     joined = rows.join(dates, F.col(day) == F.col("holiday_date"), "left")
     return joined.withColumn("is_holiday", F.isnotnull("holiday_date")).drop("holiday_date")

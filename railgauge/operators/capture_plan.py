@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from railgauge.functions.dates import NETWORK_TIME_ZONE, TIME_SLOTS, chosen_slots, in_calendar
 from railgauge.functions.geo import coordinate_text, haversine_km
+from railgauge.operators.lookups import lookup_table
 from railgauge.operators.ordering import number_rows
-from railgauge.operators.routes import ROUTE, stations_by_code
+from railgauge.operators.routes import ROUTE
 from railgauge.runtime import checkpoint
 
 STATIONS_PER_BLOCK = 256
@@ -17,7 +18,7 @@ STATIONS_PER_BLOCK = 256
 def interchange_stations(stations: DataFrame) -> DataFrame:
     """The stations between which travel is measured: interchanges that have a latitude."""
     located = stations.where("is_interchange AND latitude IS NOT NULL")
-    return stations_by_code(located, "name_en", "latitude", "longitude")
+    return lookup_table(located, "station_code", "id", ["name_en", "latitude", "longitude"])
 
 
 def _planned_routes(stations: DataFrame, block_size: int) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from railgauge.operators.lookups import lookup_table
 from railgauge.operators.quality import missing_keys, repeated_values
 from railgauge.sources.schemas import TEXT_LIMITS, UNIQUE_CODES, schema_of
 
@@ -32,7 +33,7 @@ def with_reject_reason(rows: DataFrame, table: str) -> DataFrame:
         return checked
 
     row_id, code = schema.names[0], UNIQUE_CODES[table]
-    owners = checked.where(F.isnull("reject_reason")).groupBy(code).agg(F.min(row_id).alias("_owner"))
+    owners = lookup_table(accepted_rows(checked), code, row_id, [row_id]).toDF(code, "_owner")
     reason = F.coalesce("reject_reason", F.when(F.col(row_id) != F.col("_owner"), f"{code} is repeated"))
     return checked.join(owners, code, "left").select(*rows.columns, reason.alias("reject_reason"))
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from railgauge.operators.lookups import broadcast_if_small
 from railgauge.runtime import checkpoint
 
 ROWS_PER_RANGE = 1_000_000
@@ -79,7 +80,7 @@ def _rank_in_ranges(rows: DataFrame, groups: Sequence[str], name: str, by: str,
     # All rows of an odd range tie, so they can be scattered freely: each comes first wherever it lands.
     salt = F.when(F.col("_range") % 2 == 1, F.pmod(F.xxhash64(*rows.columns), F.lit(ranges)))
     local = ranged.withColumn("_rank", F.rank().over(Window.partitionBy("_group", "_range", salt).orderBy("_value")))
-    ranked = local.join(_rows_before_range(ranged, ["_group"]), ["_group", "_range"], "left")
+    ranked = local.join(broadcast_if_small(_rows_before_range(ranged, ["_group"])), ["_group", "_range"], "left")
     return ranked.select(*rows.columns, (F.col("_before") + F.col("_rank")).cast("int").alias(name))
 
 

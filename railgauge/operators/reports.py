@@ -13,8 +13,8 @@ from railgauge.functions.parsing import (
     strip_white_space,
 )
 from railgauge.operators.columns import with_costly_columns
-from railgauge.operators.ordering import top_row_per_key
-from railgauge.runtime import broadcast_if_small, spread
+from railgauge.operators.lookups import broadcast_if_small, lookup_table
+from railgauge.runtime import spread
 from railgauge.sources.report_files import REPORT_SUFFIX
 
 PAGE_KEY = ("source_file", "page_num")
@@ -50,8 +50,8 @@ def _of_reports(pages: DataFrame) -> DataFrame:
 
 def first_failures(pages: DataFrame) -> DataFrame:
     """For each report that could not be read to its end, the page where it failed and the message."""
-    failed = _of_reports(pages).where("read_error IS NOT NULL").select(*PAGE_KEY, "read_error")
-    return top_row_per_key(failed, ["source_file"], ["page_num"], highest=False)
+    failed = _of_reports(pages).where("read_error IS NOT NULL")
+    return lookup_table(failed, "source_file", "page_num", ["page_num", "read_error"])
 
 
 def readable_pages(pages: DataFrame) -> DataFrame:

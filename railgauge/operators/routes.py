@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from railgauge.functions.arithmetic import rounded_ratio, sample_variance, sum_of_squares
 from railgauge.functions.dates import BASELINE_SLOT, RUSH_SLOTS, in_calendar, is_weekend, month_start
 from railgauge.operators.calendar import flag_holidays
+from railgauge.operators.lookups import lookup_table
 from railgauge.operators.ordering import rank_within, top_row_per_key
 
 ROUTE = ("from_station_code", "to_station_code")
@@ -45,15 +46,9 @@ _PERCENTILE_ACCURACY = 1_000
 _SKETCH_BITS = 14
 
 
-def stations_by_code(stations: DataFrame, *columns: str) -> DataFrame:
-    """One row per station code, so that a code listed twice cannot double the rows joined to it."""
-    listed = stations.select("station_code", "id", *columns)
-    return top_row_per_key(listed, ["station_code"], ["id"], highest=False).drop("id")
-
-
 def attach_stations(routes: DataFrame, stations: DataFrame) -> DataFrame:
     """Add the name and line, as written, of both ends of each route; null for an unknown code."""
-    known = stations_by_code(stations, "name_en", "line_name")
+    known = lookup_table(stations, "station_code", "id", ["name_en", "line_name"])
     for end in ("from", "to"):
         renamed = known.toDF(f"{end}_station_code", f"{end}_station_name", f"{end}_line")
         routes = routes.join(renamed, f"{end}_station_code", "left")
@@ -187,7 +182,7 @@ def station_congestion(travel: DataFrame, stations: DataFrame, holidays: DataFra
             (F.sum("ratio_sum") / F.sum("samples")).alias("congestion_index"),
         )
     )
-    names = stations_by_code(stations, "name_en").toDF("from_station_code", "station_name")
+    names = lookup_table(stations, "station_code", "id", ["name_en"]).toDF("from_station_code", "station_name")
     return names.join(indexes, "from_station_code", "right")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railgauge.functions.dates import calendar_key, date_literal
+from railgauge.operators.lookups import lookup_table
 from railgauge.operators.ordering import number_rows
 
 END_OF_TIME = date(9999, 12, 31)
@@ -41,7 +42,7 @@ def key_ridership(ridership: DataFrame, lines: DataFrame) -> DataFrame:
 
     A line name listed twice takes its lowest key; unknown lines and dates get null keys.
     """
-    line_keys = lines.groupBy("line_name").agg(F.min("line_key").alias("line_key"))
+    line_keys = lookup_table(lines, "line_name", "line_key", ["line_key"])
     return (
         ridership.join(line_keys, "line_name", "left")
         .withColumns({"date_id": calendar_key(F.col("period_date")), "station_key": F.lit(None).cast("long")})

@@ -8,7 +8,7 @@ from railgauge.functions.dates import is_rainy_season, is_rush_hour, is_valid_ho
 from railgauge.functions.geo import haversine_km
 from railgauge.functions.names import STATION_LINES, canonical_line
 from railgauge.operators.calendar import flag_holidays
-from railgauge.operators.ordering import top_row_per_key
+from railgauge.operators.lookups import lookup_table
 
 LABEL = "travel_time_min"
 
@@ -27,7 +27,7 @@ def resolve_trips(trips: DataFrame, stations: DataFrame) -> DataFrame:
     """
     line = canonical_line("line_name", STATION_LINES).alias("line_name")
     places = stations.select("name_en", "id", F.struct(line, "latitude", "longitude").alias("place"))
-    by_name = top_row_per_key(places, ["name_en"], ["id"], highest=False).drop("id")
+    by_name = lookup_table(places, "name_en", "id", ["place"])
     coordinates = ("start.latitude", "start.longitude", "end.latitude", "end.longitude")
     reason = (
         F.when(F.isnull("trip_date"), "missing_date")

@@ -11,7 +11,7 @@ from railgauge.operators import corrections, ridership
 from railgauge.operators.calendar import merge_holidays
 from railgauge.plans.ingest import screen_backfill
 from railgauge.plans.star import stored_calendar
-from railgauge.runtime import run_together
+from railgauge.runtime import checkpoint, run_together
 from railgauge.sources.inputs import TableSource
 from railgauge.sources.tables import SnapshotTable
 from railgauge.sources.warehouse import Warehouse
@@ -61,11 +61,16 @@ def update_line_comparison(
     sums, mart = warehouse.mart("line_month_sums"), warehouse.mart("line_comparison")
     _fold_new_rows(stacked, sums, loaded_before)
 
-    earlier = mart.read() if mart.exists() else None
-    if mart.notes() != sums.notes():
+    if not mart.exists():
         mart.replace(ridership.compare_lines(sums.read()), notes=sums.notes())
-    updated = mart.read()
-    return corrections.with_change_type(updated, updated.limit(0) if earlier is None else earlier, ridership.LINE_MONTH)
+        return mart.read().withColumn("change_type", F.lit("inserted"))
+    if mart.notes() == sums.notes():
+        return mart.read().withColumn("change_type", F.lit("unchanged"))
+
+    keys = ridership.LINE_MONTH
+    compared = checkpoint(corrections.with_change_type(ridership.compare_lines(sums.read()), mart.read(), keys))
+    mart.upsert(compared.where("change_type != 'unchanged'").drop("change_type"), keys, sums.notes())
+    return compared
 
 
 def _fold_new_rows(stacked: DataFrame, sums: SnapshotTable, loaded_before: datetime | None) -> None:

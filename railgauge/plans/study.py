@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from railgauge.models import forecast, station_clusters
 from railgauge.operators import policy, series
 from railgauge.operators.ridership import stack_ridership
-from railgauge.runtime import checkpoint, run_together, spread
+from railgauge.runtime import checkpoint, run_together
 from railgauge.sources.inputs import TableSource
 from railgauge.sources.warehouse import Warehouse
 
@@ -34,7 +34,7 @@ def ridership_study(inputs: TableSource, source: TableSource, output: Warehouse)
         "policy_impact_test": policy.impact_test(labelled),
         "policy_box_summary": policy.box_summary(labelled),
     }
-    run_together(output.spark, partial(_store_all, output, tables), partial(_store_clusters, inputs, output))
+    run_together(output.spark, partial(_store_all, output, tables), partial(store_clusters, inputs, output))
     findings = output.mart("ridership_findings")
     findings.replace(_findings(output))
     return findings.read()
@@ -44,12 +44,17 @@ def _store_all(output: Warehouse, tables: dict[str, DataFrame]) -> None:
     run_together(output.spark, *(partial(output.mart(name).replace, rows) for name, rows in tables.items()))
 
 
-def _store_clusters(inputs: TableSource, output: Warehouse) -> None:
-    stops = station_clusters.standardize(spread(inputs.read("station_demand")))
-    fits = station_clusters.fit_clusters(stops, station_clusters.ELBOW_SIZES)
-    members, profile = station_clusters.cluster_stops(stops, fits.get(station_clusters.CLUSTER_COUNT))
-    curve, markers = station_clusters.elbow_curve(stops, fits), station_clusters.map_markers(members)
-    _store_all(output, {"elbow_curve": curve, "cluster_stations": markers, "cluster_profile": profile})
+def store_clusters(inputs: TableSource, output: Warehouse, with_elbow: bool = True) -> DataFrame:
+    """Store each stop's cluster, the clusters' profile and optionally the elbow curve; return the profile."""
+    count = station_clusters.CLUSTER_COUNT
+    stops = station_clusters.standardize(inputs.read("station_demand"))
+    fits = station_clusters.fit_clusters(stops, station_clusters.ELBOW_SIZES if with_elbow else [count])
+    members, profile = station_clusters.cluster_stops(stops, fits.get(count))
+    tables = {"cluster_stations": station_clusters.map_markers(members), "cluster_profile": profile}
+    if with_elbow:
+        tables["elbow_curve"] = station_clusters.elbow_curve(stops, fits)
+    _store_all(output, tables)
+    return output.mart("cluster_profile").read()
 
 
 def _findings(output: Warehouse) -> DataFrame:

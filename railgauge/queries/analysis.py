@@ -6,7 +6,6 @@ from railgauge.models import forecast, station_clusters
 from railgauge.operators import policy, series
 from railgauge.plans import study
 from railgauge.queries.context import open_run, stacked_ridership
-from railgauge.runtime import spread
 from railgauge.sources.inputs import InputFolder
 
 
@@ -15,12 +14,13 @@ def _series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stops(spark: SparkSession, data_dir: str) -> DataFrame:
-    return station_clusters.standardize(spread(InputFolder(spark, data_dir).read("station_demand")))
+    return station_clusters.standardize(InputFolder(spark, data_dir).read("station_demand"))
 
 
-def _members_and_profile(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _clustered_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     stops, count = _stops(spark, data_dir), station_clusters.CLUSTER_COUNT
-    return station_clusters.cluster_stops(stops, station_clusters.fit_clusters(stops, [count]).get(count))
+    members, _ = station_clusters.cluster_stops(stops, station_clusters.fit_clusters(stops, [count]).get(count))
+    return members
 
 
 def operator_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,8 +85,7 @@ def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standardize_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stop's demand and position on a common scale."""
-    stops = station_clusters.standardize(InputFolder(spark, data_dir).read("station_demand"))
-    return stops.select("site_id", *station_clusters.SCALED_FEATURES)
+    return _stops(spark, data_dir).select("site_id", *station_clusters.SCALED_FEATURES)
 
 
 def elbow_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,22 +96,17 @@ def elbow_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stop's place in four clusters of demand and position, named by their traffic."""
-    members, _ = _members_and_profile(spark, data_dir)
-    return members.select(*station_clusters.MEMBER_COLUMNS)
+    return _clustered_stops(spark, data_dir).select(*station_clusters.MEMBER_COLUMNS)
 
 
 def station_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clustered stop with the position, size and label of its marker on a map."""
-    members, _ = _members_and_profile(spark, data_dir)
-    return station_clusters.map_markers(members)
+    return station_clusters.map_markers(_clustered_stops(spark, data_dir))
 
 
 def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size, mean demand, centre and name of each cluster. Members are stored one to a row."""
-    members, profile = _members_and_profile(spark, data_dir)
-    _, warehouse = open_run(spark, data_dir)
-    warehouse.mart("cluster_stations").replace(members.select(*station_clusters.MEMBER_COLUMNS))
-    return profile
+    return study.store_clusters(*open_run(spark, data_dir), with_elbow=False)
 
 
 def ridership_study(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,12 +10,10 @@ from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-MOST_BROADCAST_BYTES = 64 * 2**20
 
 # These affect speed and housekeeping only; results do not depend on any session setting.
 SESSION_SETTINGS = {
@@ -64,17 +62,6 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def broadcast_if_small(rows: DataFrame, most_bytes: int = MOST_BROADCAST_BYTES) -> DataFrame:
-    """Measure one side of a join and broadcast it if it is small; otherwise leave the join to shuffle.
-
-    This is for the few rows that a filter leaves of a large table. Spark cannot know in advance how few
-    they are, and would shuffle the other side before finding out.
-    """
-    rows = checkpoint(rows)
-    size = rows.selectExpr("zeroifnull(sum(octet_length(to_json(struct(*)))))").first()[0]
-    return F.broadcast(rows) if size <= most_bytes else rows
-
-
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of rows that are costly to process. Large scans are left unshuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

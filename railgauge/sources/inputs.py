@@ -34,7 +34,8 @@ class InputFolder:
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """The table's files as a stream, in the order in which they landed."""
-        reader = self.spark.readStream.schema(SCHEMAS[table])
+        # By default Spark ignores a file that is dated a week before the newest, as a late copy may be.
+        reader = self.spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A plain path must be a directory, while a glob may match a single file as well.

@@ -159,14 +159,14 @@ class SnapshotTable:
                 verify(read_rows(draft))
         return count
 
-    def upsert(self, changes: DataFrame, keys: Sequence[str]) -> int:
+    def upsert(self, changes: DataFrame, keys: Sequence[str], notes: dict | None = None) -> int:
         """Replace the rows that share their ``keys`` (nulls being equal) with a change and add the rest."""
         if not self.exists():
-            return self.replace(changes)
+            return self.replace(changes, notes=notes)
 
         def packed(rows: DataFrame, name: str) -> DataFrame:
             return rows.select(F.struct(*keys).alias("key"), F.struct(*changes.columns).alias(name))
 
         # One outer join reads the changes only once, which matters when they come from a stream's state.
         both = packed(self.read(), "stored").join(packed(changes, "changed"), "key", "full")
-        return self.replace(both.select(F.coalesce("changed", "stored").alias("row")).select("row.*"))
+        return self.replace(both.select(F.coalesce("changed", "stored").alias("row")).select("row.*"), notes=notes)

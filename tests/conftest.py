@@ -60,12 +60,18 @@ def warehouse(spark, tmp_path) -> Warehouse:
 
 
 @pytest.fixture
-def unmerged_partitions(spark):
-    """Keep Spark from merging small shuffle partitions, so that tests can see how rows are spread."""
-    setting = "spark.sql.adaptive.coalescePartitions.enabled"
-    spark.conf.set(setting, "false")
-    yield
-    spark.conf.unset(setting)
+def settings(spark):
+    """``settings({name: value})`` changes session settings for the length of one test."""
+    changed = []
+
+    def change(values: dict) -> None:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+            changed.append(name)
+
+    yield change
+    for name in changed:
+        spark.conf.unset(name)
 
 
 @pytest.fixture

@@ -73,12 +73,12 @@ class Landing:
             (folder / f"{table}.parquet").mkdir(parents=True)
             self.add(table, [])
 
-    def add(self, table: str, rows: list[dict] | pa.Table) -> None:
+    def add(self, table: str, rows: list[dict] | pa.Table, days_old: int = 0) -> None:
         number = next(self._files)
         file = self.folder / f"{table}.parquet" / f"part-{number}.parquet"
         pq.write_table(rows if isinstance(rows, pa.Table) else arrow_table(table, rows, self._ids), file)
         # Streams take files in order of modification time.
-        os.utime(file, (self._started + number,) * 2)
+        os.utime(file, (self._started + number - days_old * 86_400,) * 2)
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:

@@ -29,7 +29,8 @@ def test_numbers_have_no_gaps_even_if_the_order_has_ties(skewed):
     assert tuples(number_rows(skewed, ["line"], "n"), "n") == [(n,) for n in range(1, 20_001)]
 
 
-def test_a_frequent_value_is_numbered_by_several_tasks(spark, skewed, unmerged_partitions):
+def test_a_frequent_value_is_numbered_by_several_tasks(skewed, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     numbered = number_rows(skewed, ["line", "id"], "n").withColumn("task", F.spark_partition_id())
     sizes = numbered.groupBy("task").agg(F.count_if((F.col("line") == "hot") & (F.col("n") > 0)).alias("hot"))
     assert max(row.hot for row in sizes.collect()) < 10_000

@@ -53,6 +53,13 @@ def test_travel_streams(job, table, output, sql, odd_dir, landing, warehouse, cr
         assert result.where("id > 0").select("id").distinct().count() == expected.num_rows
 
 
+def test_a_file_with_an_old_date_still_counts(landing, warehouse):
+    for days_old in (0, 600):
+        landing.add("travel_times", [{}], days_old)
+        stats = travel.stream_route_stats(landing.inputs, warehouse)
+    assert stats.first().sample_count == 2
+
+
 @either_side_of_publishing
 def test_page_stream(spark, odd_dir, landing, warehouse, crash, after_publishing):
     job, output = pages.stream_page_figures, "marts/page_figures"

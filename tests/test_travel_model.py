@@ -1,7 +1,7 @@
 """Encoding, training, saving and applying the travel-time model.
 
-Most tests use short ensembles, because they check the machinery around the trees. The last one trains the
-real candidates and takes a few minutes.
+Most tests use short ensembles, because they check the machinery around the trees. Those marked slow
+train the real candidates and take a few minutes.
 """
 
 import json
@@ -146,6 +146,15 @@ def test_histogram_equals_numpy(spark, residuals):
     assert_same_rows(evaluation.residual_histogram(rows), list(zip(range(1, 51), edges, edges[1:], counts)))
 
 
+@pytest.mark.slow
+def test_the_real_forest_beats_the_mean_within_the_range_of_its_labels(spark, small_data_dir):
+    fitted = trips.fit_forest(spark, small_data_dir).toPandas()
+    train, test = fitted[fitted.split == "train"], fitted[fitted.split == "test"]
+    assert fitted.predicted_min.between(train.travel_time_min.min(), train.travel_time_min.max()).all()
+    baseline = (test.travel_time_min - train.travel_time_min.mean()).abs().mean()
+    assert (test.travel_time_min - test.predicted_min).abs().mean() < baseline / 2
+
+
 @pytest.mark.slow
 def test_the_real_candidates_learn_the_sample_trips(spark, small_data_dir):
     comparison = trips.train_travel_model(spark, small_data_dir).toPandas().set_index("model_name")
