@@ -8,11 +8,9 @@ coarse grid of the data, so a few dozen passes at most are needed in practice.
 import json
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from railgauge.runtime import checkpoint, spread
@@ -24,9 +22,11 @@ SEED = 42
 _TOLERANCE = 1e-4
 _MOST_PASSES = 300
 _CANDIDATES_PER_CENTRE = 3
-# The grid covers four deviations around the mean; points further out join the outermost cells.
-_GRID_REACH = 4.0
-_MOST_CELLS = 32_768
+# The grid covers two deviations around the mean; points further out join the outermost cells.
+_GRID_REACH = 2.0
+_MOST_CELLS = 4_096
+
+_NEAREST = "int(array_position(distances, array_min(distances))) - 1 AS cluster"
 
 
 @dataclass(frozen=True)
@@ -67,44 +67,51 @@ def best_clusterings(
 def assign_clusters(rows: DataFrame, features: Sequence[str], centres: np.ndarray) -> DataFrame:
     """Add ``cluster``, the position of the nearest centre."""
     with_centres = rows.withColumn("centres", F.lit(centres.ravel().tolist()))
-    return _with_nearest(with_centres, features, len(centres)).select(*rows.columns, "cluster")
+    return with_centres.select("*", _distances(features, len(centres))).select(*rows.columns, F.expr(_NEAREST))
 
 
-def _with_nearest(rows: DataFrame, features: Sequence[str], most_centres: int) -> DataFrame:
-    """Add the ``cluster`` nearest to each row among its flat list of ``centres``, and the squared ``distance``."""
+def _distances(features: Sequence[str], most_centres: int) -> Column:
+    """A row's squared ``distances`` to the centres in its flat list of ``centres``; null past the last."""
 
     def squared_distance(cluster: int) -> str:
         gaps = [f"({name} - get(centres, {cluster * len(features) + at}))" for at, name in enumerate(features)]
         return " + ".join(f"{gap} * {gap}" for gap in gaps)
 
-    distances = ", ".join(map(squared_distance, range(most_centres)))
-    return rows.selectExpr("*", f"array({distances}) AS distances").selectExpr(
-        "*", "array_min(distances) AS distance", "int(array_position(distances, distance)) - 1 AS cluster"
+    return F.expr(f"array({', '.join(map(squared_distance, range(most_centres)))}) AS distances")
+
+
+def _cluster_totals(points: DataFrame, fits: dict[int, np.ndarray], most_centres: int) -> list[Row]:
+    """One pass over the points, giving the ``mean``, ``inertia`` and ``size`` of each cluster of each fit."""
+    listed = json.dumps([{"fit": fit, "centres": centres.ravel().tolist()} for fit, centres in fits.items()])
+    each_fit = F.inline(F.from_json(F.lit(listed), "array<struct<fit: int, centres: array<double>>>"))
+    return (
+        points.select("*", each_fit)
+        .withColumn("distances", _distances(points.columns, most_centres))
+        .groupBy("fit", F.expr(_NEAREST))
+        .agg(
+            F.array(*map(F.avg, points.columns)).alias("mean"),
+            F.expr("sum(array_min(distances)) AS inertia"),
+            F.expr("count(*) AS size"),
+        )
+        .collect()
     )
 
 
 def _converge(points: DataFrame, starts: list[np.ndarray]) -> list[Clustering]:
     """Run Lloyd's algorithm over all points from every start at once."""
-    features = points.columns
     moving, fits = dict(enumerate(starts)), {}
     for _ in range(_MOST_PASSES):
+        totals = _cluster_totals(points, moving, max(map(len, starts)))
+        for fit, centres in list(moving.items()):
+            own = sorted((row for row in totals if row.fit == fit), key=lambda row: row.mean, reverse=True)
+            clusters, means = [row.cluster for row in own], np.array([row.mean for row in own])
+            inertia, size = sum(row.inertia for row in own), sum(row.size for row in own)
+            fits[fit] = Clustering(len(centres), centres[clusters], inertia, size)
+            if np.sum((means - centres[clusters]) ** 2) <= _TOLERANCE:
+                del moving[fit]
+            centres[clusters] = means
         if not moving:
             break
-        listed = json.dumps([{"fit": fit, "centres": centres.ravel().tolist()} for fit, centres in moving.items()])
-        each_fit = F.inline(F.from_json(F.lit(listed), "array<struct<fit: int, centres: array<double>>>"))
-        totals = (
-            _with_nearest(points.select("*", each_fit), features, max(map(len, starts)))
-            .groupBy("fit", "cluster")
-            .agg(F.array(*map(F.avg, features)), F.sum("distance"), F.count("*"))
-        )
-        # One row per fit and cluster.
-        for fit, rows in groupby(sorted(totals.collect(), key=itemgetter(0, 2), reverse=True), itemgetter(0)):
-            _, clusters, means, distances, sizes = map(list, zip(*rows))
-            centres = moving[fit].copy()
-            fits[fit] = Clustering(len(centres), centres[clusters], sum(distances), sum(sizes))
-            moving[fit][clusters] = means
-            if np.sum((moving[fit] - centres) ** 2) <= _TOLERANCE:
-                del moving[fit]
     return list(fits.values())
 
 

@@ -29,6 +29,9 @@ PREDICTION = "predicted_min"
 _TREE_BINS = 128
 # Each task holds this much at once while growing the forest; the default of 256 overflows small executors.
 _HISTOGRAM_MEGABYTES = 24
+# Merging one partition's histograms takes about as long as scanning this many cells.
+_CELLS_PER_HISTOGRAM = 500
+_MOST_PARTS_PER_CELL = 16
 _WEIGHT = "trips"
 
 
@@ -97,25 +100,35 @@ class TrainingData:
         return cls(cells, *sizes.first())
 
 
-def fit_models(data: TrainingData, regressors: Mapping[str, Estimator]) -> dict[str, FittedModel]:
-    """Fit the regressors side by side on the training trips, behind one shared encoder."""
-    spark = data.cells.sparkSession
-    encoder = fit_encoder(data.cells)
+def _training_rows(data: TrainingData, encoder: PipelineModel, is_resampled: bool) -> DataFrame:
+    """The training cells as feature vectors, in a fixed layout so that a seeded fit is repeatable."""
+    cores = data.cells.sparkSession.sparkContext.defaultParallelism
     # Scanning gets faster with more partitions and merging their histograms slower, hence the square root.
-    partitions = min(math.ceil(math.sqrt(data.train_cells / 500)), spark.sparkContext.defaultParallelism)
-    # A fixed layout makes the forest's bootstrap repeatable.
+    partitions = min(math.ceil(math.sqrt(data.train_cells / _CELLS_PER_HISTOGRAM)), cores)
     inputs = (*CATEGORIES, *NUMERIC_FEATURES)
-    train = data.cells.where("split = 'train'").repartition(partitions, *inputs).sortWithinPartitions(*inputs)
+    cells = data.cells.where("split = 'train'").repartition(partitions, *inputs).sortWithinPartitions(*inputs)
+    if is_resampled:
+        # A bootstrap draws rows, and would leave a single row out of a third of the trees however many trips
+        # it stood for. In parts, a busy cell is drawn about as evenly as its trips would be.
+        parts = f"int(least({_WEIGHT}, {_MOST_PARTS_PER_CELL}))"
+        cells = cells.withColumn(_WEIGHT, F.expr(f"explode(array_repeat({_WEIGHT} / {parts}, {parts}))"))
     # Without their metadata, indicators are split like numbers, which is the same but quicker.
-    encoded = checkpoint(encoder.transform(train).select(VECTOR, LABEL, _WEIGHT).withMetadata(VECTOR, {}))
+    return checkpoint(encoder.transform(cells).select(VECTOR, LABEL, _WEIGHT).withMetadata(VECTOR, {}))
+
+
+def fit_models(data: TrainingData, regressors: Mapping[str, Estimator]) -> dict[str, FittedModel]:
+    """Fit the regressors side by side on the training trips, behind one shared encoder."""
+    encoder = fit_encoder(data.cells)
+    resamples = {name: regressor.hasParam("bootstrap") for name, regressor in regressors.items()}
+    rows = {is_resampled: _training_rows(data, encoder, is_resampled) for is_resampled in set(resamples.values())}
 
-    def fit(regressor: Estimator) -> FittedModel:
+    def fit(name: str) -> FittedModel:
         started = time.perf_counter()
         columns = {"featuresCol": VECTOR, "labelCol": LABEL, "weightCol": _WEIGHT, "predictionCol": PREDICTION}
-        model = regressor.copy().setParams(**columns).fit(encoded)
+        model = regressors[name].copy().setParams(**columns).fit(rows[resamples[name]])
         return FittedModel(PipelineModel([*encoder.stages, model]), time.perf_counter() - started)
 
-    return dict(zip(regressors, run_together(spark, *(partial(fit, item) for item in regressors.values()))))
+    return dict(zip(regressors, run_together(data.cells.sparkSession, *(partial(fit, name) for name in regressors))))
 
 
 def predict_with_each(features: DataFrame, models: Mapping[str, FittedModel]) -> DataFrame:

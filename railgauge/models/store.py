@@ -5,8 +5,10 @@ from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from railgauge.models.encoding import feature_names
+from railgauge.models.regressors import PREDICTION
 from railgauge.runtime import run_together
 from railgauge.sources.folders import Folder
 from railgauge.sources.tables import read_rows, write_rows
@@ -46,6 +48,12 @@ class ModelStore:
         """The model in use, after checking its feature order against its record."""
         return _load(self._current())
 
+    def score(self, features: DataFrame) -> DataFrame:
+        """Add the model's prediction to trip features. Having no model is an error only if there is a trip."""
+        if self.exists():
+            return self.load().transform(features)
+        return features.withColumn(PREDICTION, F.raise_error(self._no_model()).cast("double"))
+
     def record(self) -> dict:
         """The name, ordered features, metrics and split sizes of the model in use."""
         return self._current().read_json(_RECORD)
@@ -57,9 +65,12 @@ class ModelStore:
     def _current(self) -> Folder:
         current = self.folder.latest_version()
         if current is None:
-            raise ModelError(f"No model has been saved at {self.folder.path}")
+            raise ModelError(self._no_model())
         return current
 
+    def _no_model(self) -> str:
+        return f"No model has been saved at {self.folder.path}"
+
 
 def _load(run: Folder) -> PipelineModel:
     model, recorded = PipelineModel.load((run / _MODEL).path), run.read_json(_RECORD)["features"]

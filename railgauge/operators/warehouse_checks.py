@@ -71,11 +71,6 @@ def _labelled(findings: dict[str, DataFrame], label: str = "relation") -> DataFr
     return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in findings.items())
 
 
-def assertion_report(relation: Relations) -> DataFrame:
-    """The failures of every one of the :data:`ASSERTIONS`."""
-    return _labelled({name: quality.count_failures(relation(name), items) for name, items in ASSERTIONS.items()})
-
-
 def rows_with_nulls(relation: Relations) -> DataFrame:
     """The rows behind the failed not-null assertions."""
 

@@ -4,12 +4,14 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame
 
 from railgauge.operators import ridership, routes, staging
 from railgauge.operators.columns import small_table
-from railgauge.operators.warehouse_checks import ASSERTIONS, assertion_report
+from railgauge.operators.quality import count_failures
+from railgauge.operators.warehouse_checks import ASSERTIONS
 from railgauge.runtime import run_together
 from railgauge.sources.inputs import TableSource
 from railgauge.sources.warehouse import Warehouse
@@ -19,6 +21,8 @@ log = logging.getLogger(__name__)
 # The layers in dependency order, and how each is published.
 LAYERS = {"staging": "view", "intermediate": "view", "marts": "table"}
 
+_QUALITY_REPORT = "relation string, column_name string, check_name string, failures bigint, passed boolean"
+
 
 @dataclass(frozen=True)
 class Model:
@@ -99,14 +103,16 @@ def run_assertions(source: TableSource, warehouse: Warehouse) -> QualityResult:
     A mart is tested as published; one that has not been published is computed for the test.
     """
 
-    def relation(name: str) -> DataFrame:
-        mart = warehouse.mart(name)
-        return mart.read() if mart.exists() else build_relation(source, name)
+    def check(relation: str) -> list[tuple]:
+        mart = warehouse.mart(relation)
+        rows = mart.read() if mart.exists() else build_relation(source, relation)
+        # Only the counts come back: one row per assertion.
+        return [(relation, *outcome) for outcome in count_failures(rows, ASSERTIONS[relation]).collect()]
 
-    relations = run_together(warehouse.spark, *(partial(relation, name) for name in ASSERTIONS))
+    outcomes = list(chain(*run_together(warehouse.spark, *(partial(check, relation) for relation in ASSERTIONS))))
     table = warehouse.mart("quality_report")
-    table.replace(assertion_report(dict(zip(ASSERTIONS, relations)).get))
-    result = QualityResult(table.read(), table.read().where("NOT passed").count())
-    if not result.passed:
-        log.warning("%d of %d assertions failed", result.failed_assertions, table.row_count())
-    return result
+    table.replace(small_table(warehouse.spark, outcomes, _QUALITY_REPORT).coalesce(1))
+    failed = sum(not passed for *_, passed in outcomes)
+    if failed:
+        log.warning("%d of %d assertions failed", failed, len(outcomes))
+    return QualityResult(table.read(), failed)

@@ -113,7 +113,7 @@ def predict_travel_times(inputs: TableSource, store: ModelStore, warehouse: Ware
     """Store an estimate for each trip that awaits one, and set aside those that cannot be scored."""
     ensure_model(inputs, store)
     requests = trips.awaiting_estimate(inputs.read("trips"))
-    scored = store.load().transform(build_features(inputs, spread(requests)))
+    scored = store.score(build_features(inputs, spread(requests)))
     estimates = scored.select("trip_id", "origin", "destination", "trip_date", "trip_hour", "distance_km", PREDICTION)
     predictions, unscorable = warehouse.mart("travel_time_predictions"), warehouse.mart("unscorable_trips")
     run_together(

@@ -30,6 +30,9 @@ SELECT a.station_code AS from_station_code, b.station_code AS to_station_code, t
 FROM {_PAIRS}, {_SLOTS}
 """
 
+# DuckDB takes NaN and Infinity for numbers, but JSON has neither.
+_IS_JSON = r"""json_valid(body) AND NOT regexp_matches(regexp_replace(body, '"(\\.|[^"\\])*"', '', 'g'), 'NaN|Inf')"""
+
 
 def _json_integer(path: str) -> str:
     return f"if(json_type(element, '{path}') LIKE '%BIGINT', try_cast(element ->> '{path}' AS INT), NULL)"
@@ -37,7 +40,7 @@ def _json_integer(path: str) -> str:
 
 PARSE_ROUTE_RESPONSES = f"""
 WITH fields AS (
-    SELECT response_id, deliveries, if(json_valid(body), body, NULL)::JSON AS answer,
+    SELECT response_id, deliveries, if({_IS_JSON}, body, NULL)::JSON AS answer,
            answer -> '$.rows[0].elements[0]' AS element,
            answer ->> '$.status' AS status, element ->> '$.status' AS element_status,
            {_json_integer("$.duration.value")} AS seconds, {_json_integer("$.distance.value")} AS meters

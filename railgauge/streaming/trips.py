@@ -19,7 +19,7 @@ def stream_score_trips(
     The job keeps no state, and Spark's file sink makes the append exactly-once.
     """
     requests = awaiting_estimate(inputs.stream("trips", files_per_batch))
-    scored = store.load().transform(build_features(inputs, requests)).select("trip_id", PREDICTION)
+    scored = store.score(build_features(inputs, requests)).select("trip_id", PREDICTION)
     rejected = rejected_trips(requests, inputs.read("stations")).select("trip_id", "reject_reason")
     results = scored.unionByName(rejected, allowMissingColumns=True)
 

@@ -211,6 +211,14 @@ def test_stations_keep_their_keys(spark, inputs, warehouse):
     ]
 
 
+def test_a_station_listed_twice_doubles_no_row(landing, inputs, warehouse):
+    landing.add("stations", [{"station_code": "B", "name_en": "later", "latitude": 1, "is_interchange": True}])
+    landing.add("travel_times", [{"from_station_code": "B", "to_station_code": "D", "time_slot": "morning_rush"}])
+    assert star.load_fact_travel_time(inputs, warehouse, NOW.date()).count() == 3
+    assert tuples(publish.build_relation(inputs, "peak_analysis"), "from_station_name", "sample_count") == [("x", 3)]
+    assert capture.write_route_requests(inputs, warehouse, NOW.date(), "midday").count() == 1
+
+
 def test_a_date_range_of_facts_opens_only_its_months(landing, warehouse, tmp_path):
     days = ["2024-01-31", "2024-02-01", "2024-02-29", "2024-03-01", "1970-01-01"]
     landing.add("travel_times", [{"captured_date": day} for day in days])

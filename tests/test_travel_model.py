@@ -120,6 +120,24 @@ def test_nothing_is_trained_without_measured_trips(spark, landing):
     assert tuples(trips.residual_summary(spark, landing.path)) == [(None, 0, None, None, None, None)]
 
 
+def test_a_missing_model_matters_only_when_there_is_a_trip_to_score(spark, landing):
+    for query in (trips.predict_travel_time, trips.stream_score_trips):
+        assert tuples(query(spark, landing.path)) == []
+    landing.add("stations", [{"name_en": "A", "latitude": 1, "longitude": 1}])
+    landing.add("trips", [{"trip_date": "2024-01-01", "trip_hour": 8, "origin": "A", "destination": "A"}])
+    with pytest.raises(Exception, match="No model has been saved"):
+        trips.predict_travel_time(spark, landing.path)
+
+
+@pytest.mark.parametrize("name", ["linear", "forest", "boosted"])
+def test_identical_trips_are_predicted_at_their_mean(landing, name):
+    landing.add("stations", [{"name_en": "A", "latitude": 1, "longitude": 1}])
+    trip = {"trip_date": "2024-01-01", "trip_hour": 8, "origin": "A", "destination": "A"}
+    landing.add("trips", [trip | {"travel_time_min": float(minutes)} for minutes in range(20)])
+    fitted = fit_and_predict(travel_model.build_features(landing.inputs), short_regressors()[name]).toPandas()
+    assert list(fitted.predicted_min) == pytest.approx([fitted.travel_time_min[fitted.split == "train"].mean()] * 20)
+
+
 def test_streamed_estimates_equal_the_batch_ones_across_restarts(spark, odd_dir, odd_store, landing, warehouse):
     all_trips = pq.read_table(f"{odd_dir}/trips.parquet")
     for table in ("stations", "public_holidays"):
