@@ -21,7 +21,7 @@ from railgauge.models.encoding import (
     with_split,
 )
 from railgauge.operators.trips import LABEL, measured
-from railgauge.runtime import checkpoint, run_together
+from railgauge.runtime import checkpoint, checkpoint_and_measure, run_together
 
 PREDICTION = "predicted_min"
 
@@ -91,13 +91,9 @@ class TrainingData:
     @classmethod
     def of(cls, labelled: DataFrame) -> "TrainingData":
         groups = labelled.groupBy("split", *NUMERIC_FEATURES, *CATEGORIES)
-        cells = checkpoint(groups.agg(F.avg(LABEL).alias(LABEL), F.count("*").alias(_WEIGHT)))
-        sizes = cells.selectExpr(
-            f"zeroifnull(sum({_WEIGHT}) FILTER (WHERE split = 'train'))",
-            f"zeroifnull(sum({_WEIGHT}) FILTER (WHERE split = 'test'))",
-            "count_if(split = 'train')",
-        )
-        return cls(cells, *sizes.first())
+        cells = groups.agg(F.avg(LABEL).alias(LABEL), F.count("*").alias(_WEIGHT))
+        trips = [f"sum(IF(split = '{side}', {_WEIGHT}, 0))" for side in ("train", "test")]
+        return cls(*checkpoint_and_measure(cells, *trips, "count_if(split = 'train')"))
 
 
 def _training_rows(data: TrainingData, encoder: PipelineModel, is_resampled: bool) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railgauge.runtime import checkpoint
+from railgauge.runtime import checkpoint_and_measure
 
 MOST_BROADCAST_BYTES = 64 * 2**20
 
@@ -27,6 +27,5 @@ def broadcast_if_small(rows: DataFrame, most_bytes: int = MOST_BROADCAST_BYTES)
     This is for the few rows that a filter leaves of a large table. Spark cannot know in advance how few
     they are, and would shuffle the other side before finding out.
     """
-    rows = checkpoint(rows)
-    size = rows.selectExpr("zeroifnull(sum(octet_length(to_json(struct(*)))))").first()[0]
+    rows, size = checkpoint_and_measure(rows, f"sum(octet_length(to_json(struct({', '.join(rows.columns)}))))")
     return F.broadcast(rows) if size <= most_bytes else rows

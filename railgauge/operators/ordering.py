@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from railgauge.operators.lookups import broadcast_if_small
-from railgauge.runtime import checkpoint
+from railgauge.runtime import checkpoint, checkpoint_and_measure
 
 ROWS_PER_RANGE = 1_000_000
 
@@ -51,8 +51,7 @@ def rank_within(
 
     Within each group nulls come first, then values from high to low. Ties share a rank and leave a gap.
     """
-    rows = checkpoint(rows)
-    count = rows.count()
+    rows, count = checkpoint_and_measure(rows, "count(*)")
     if count <= rows_per_range:
         group = Window.partitionBy(*groups)
         return rows.withColumns(

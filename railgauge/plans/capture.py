@@ -9,7 +9,7 @@ from railgauge.functions.dates import chosen_slots, time_literal, time_slot
 from railgauge.operators.capture_plan import route_requests
 from railgauge.operators.responses import measurements, parse_responses
 from railgauge.plans.ingest import Counts, LoadReport, load_once
-from railgauge.runtime import checkpoint, spread
+from railgauge.runtime import checkpoint_and_measure, spread
 from railgauge.sources.inputs import TableSource
 from railgauge.sources.tables import AppendTable, new_load_id
 from railgauge.sources.warehouse import Warehouse
@@ -36,9 +36,9 @@ def capture_travel_times(deliveries: DataFrame, warehouse: Warehouse, slot: str
         deliveries = deliveries.where(time_slot("captured_at").isin(chosen_slots(slot)))
 
     def prepare() -> tuple[DataFrame, Counts]:
-        responses = checkpoint(parse_responses(spread(deliveries)))
+        responses, dropped = checkpoint_and_measure(parse_responses(spread(deliveries)), "count_if(outcome != 'ok')")
         new = unseen_responses(responses, warehouse.raw("travel_times"))
-        return measurements(new), {"dropped": responses.where("outcome != 'ok'").count()}
+        return measurements(new), {"dropped": dropped}
 
     return load_once(warehouse, "travel_times", new_load_id(RESPONSE_LOADS), prepare)
 

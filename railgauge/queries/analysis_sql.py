@@ -104,7 +104,8 @@ SELECT line_name, ifnull(b.n, 0) AS before_count, ifnull(a.n, 0) AS after_count,
        nullif(a.error + b.error, 0) ** 2 / (a.error ** 2 / (a.n - 1) + b.error ** 2 / (b.n - 1))
            AS degrees_of_freedom,
        difference / sqrt(nullif(a.variance + b.variance, 0) / 2) AS cohens_d,
-       ['small', 'medium', 'large'][1 + (abs(cohens_d) > 0.5)::INT + (abs(cohens_d) > 0.8)::INT] AS effect_size
+       CASE WHEN abs(cohens_d) > 0.8 THEN 'large' WHEN abs(cohens_d) > 0.5 THEN 'medium'
+            WHEN cohens_d IS NOT NULL THEN 'small' END AS effect_size
 FROM (FROM sides WHERE policy_period = 'before') b
 FULL JOIN (FROM sides WHERE policy_period = 'after') a USING (line_name)
 """

@@ -2,6 +2,7 @@
 
 from railgauge.queries.warehouse_sql import MONTHLY_LINE_NAME
 
+# DuckDB's own \s knows ASCII white space only.
 _SPACE = r"[\s\v\x{85}\pZ]"
 _NUMBER = "[0-9๐-๙][0-9๐-๙,.]*"
 _TO_ASCII = "'๐๑๒๓๔๕๖๗๘๙,', '0123456789'"
@@ -50,14 +51,15 @@ WITH grid_rows AS (
 FROM figures WHERE COLUMNS(*) IS NOT NULL
 """
 
-MINE_TEXT_METRICS = f"""
+MINE_TEXT_METRICS = rf"""
+-- How prose quotes a network total, one line's total and a daily average.
 WITH patterns(pattern_no, pattern) AS (VALUES
-    (1, '(total|overall)_+(ridership|passengers?)_+(of_+)?{_NUMBER}_*million'),
-    (2, '(sukhumvit|silom|green)_+line(:|_)+{_NUMBER}_*million'),
-    (3, 'average_+daily_+(ridership|passengers?)_+(of_+)?{_NUMBER}')
+    (1, '(total|overall)\s+(ridership|passengers?)\s+(of\s+)?{_NUMBER}\s*million'),
+    (2, '(sukhumvit|silom|green)\s+line(:|\s)+{_NUMBER}\s*million'),
+    (3, 'average\s+daily\s+(ridership|passengers?)\s+(of\s+)?{_NUMBER}')
 ), found AS (
     SELECT source_file, page_num, pattern_no,
-           list_filter(regexp_extract_all(lower(page_text), replace(pattern, '_', '{_SPACE}')),
+           list_filter(regexp_extract_all(lower(page_text), replace(pattern, '\s', '{_SPACE}')),
                        lambda hit: len(string_split(hit, '.')) <= 2) AS hits
     FROM ({READABLE_PAGES}), patterns WHERE len(grids) > 0
 )

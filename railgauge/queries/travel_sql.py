@@ -59,8 +59,8 @@ FROM fields
 
 CAPTURED_MEASUREMENTS = f"""
 SELECT DISTINCT response_id, from_station_code, to_station_code,
-       ['morning_rush', 'morning_rush', 'midday', 'evening_rush', 'late_night'][hour(captured_at) // 5 + 1]
-           AS time_slot,
+       CASE WHEN hour(captured_at) < 10 THEN 'morning_rush' WHEN hour(captured_at) < 15 THEN 'midday'
+            WHEN hour(captured_at) < 20 THEN 'evening_rush' ELSE 'late_night' END AS time_slot,
        duration_seconds, distance_meters, captured_at::DATE AS captured_date, captured_at
 FROM ({PARSE_ROUTE_RESPONSES}) JOIN route_responses USING (response_id) WHERE outcome = 'ok'
 """

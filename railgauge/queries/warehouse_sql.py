@@ -8,23 +8,29 @@ def half_away(numerator: str, denominator: str, places: int) -> str:
 
 
 def cents(amount: str) -> str:
+    """SQL for an amount as a whole number of hundredths."""
     return f"(({amount})::DECIMAL(30,2) * 100)::HUGEINT"
 
 
-MONTHLY_LINE_NAME = """
-CASE WHEN line_name ILIKE '%blue%' THEN 'MRT Blue Line'
-     WHEN line_name ILIKE '%purple%' THEN 'MRT Purple Line' ELSE line_name END"""
+def _line_name(**standard_names: str) -> str:
+    cases = (f"WHEN contains(lower(line_name), '{word}') THEN '{name}'" for word, name in standard_names.items())
+    return f"CASE {' '.join(cases)} ELSE line_name END"
 
-STATION_LINE_NAME = """
-coalesce(list_filter(
-    ['BTS Sukhumvit Line', 'BTS Silom Line', 'BTS Gold Line',
-     'MRT Blue Line', 'MRT Purple Line', 'MRT Yellow Line', 'MRT Pink Line'],
-    lambda standard: contains(lower(line_name), lower(split_part(standard, ' ', 2))))[1], line_name)"""
 
-FISCAL_LINE_NAME = """
-coalesce(list_filter(
-    ['BTS Sukhumvit Line', 'BTS Silom Line', 'BTS Gold Line', 'BTS Total'],
-    lambda standard: contains(lower(line_name), lower(split_part(standard, ' ', 2))))[1], line_name)"""
+# Each source's keywords and the standard line names that they stand for. The first match wins.
+MONTHLY_LINE_NAME = _line_name(blue="MRT Blue Line", purple="MRT Purple Line")
+FISCAL_LINE_NAME = _line_name(
+    sukhumvit="BTS Sukhumvit Line", silom="BTS Silom Line", gold="BTS Gold Line", total="BTS Total"
+)
+STATION_LINE_NAME = _line_name(
+    sukhumvit="BTS Sukhumvit Line",
+    silom="BTS Silom Line",
+    gold="BTS Gold Line",
+    blue="MRT Blue Line",
+    purple="MRT Purple Line",
+    yellow="MRT Yellow Line",
+    pink="MRT Pink Line",
+)
 
 STAGE_MONTHLY_RIDERSHIP = f"""
 SELECT id, report_month, {MONTHLY_LINE_NAME} AS line_name,
@@ -46,7 +52,7 @@ SELECT station_code,
        array_to_string(list_transform(letters, lambda letter, i: if(
            i > 1 AND regexp_matches(letters[i - 1], '[\pL\pN]'), lower(letter), upper(letter))), '') AS name_en,
        trim(name_th, ' ') AS name_th, {STATION_LINE_NAME} AS line_name,
-       CASE WHEN regexp_full_match(upper(operator), 'BTSC?') THEN 'BTSC' WHEN operator ILIKE 'BEM' THEN 'BEM'
+       CASE WHEN upper(operator) IN ('BTSC', 'BTS') THEN 'BTSC' WHEN operator ILIKE 'BEM' THEN 'BEM'
             WHEN operator ILIKE '%SRTET%' THEN 'SRTET' ELSE operator END AS operator,
        latitude, longitude, opened_date, ifnull(num_exits, 2) AS num_exits,
        is_interchange IS TRUE AS is_interchange, interchange_lines

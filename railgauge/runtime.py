@@ -9,7 +9,8 @@ from typing import TypeVar
 from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 T = TypeVar("T")
 
@@ -62,6 +63,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_and_measure(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, *tuple[int, ...]]:
+    """Like :func:`checkpoint`, followed by some SQL counts or sums that are taken in the same pass."""
+    measured = Observation()
+    named = {f"_{at}": F.expr(f"zeroifnull({aggregate}) AS _{at}") for at, aggregate in enumerate(aggregates)}
+    stored = checkpoint(rows.observe(measured, *named.values()))
+    values = measured.get
+    return stored, *(values[name] for name in named)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of rows that are costly to process. Large scans are left unshuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

@@ -53,7 +53,7 @@ def test_no_python_cross_join_or_single_task(spark, small_data_dir, plan_of, que
 
 def test_marts_aggregate_before_anything_else(spark, small_data_dir, plan_of, monkeypatch):
     # Without the checkpoint the plan shows the whole way from the scan.
-    monkeypatch.setattr(ordering, "checkpoint", lambda rows: rows)
+    monkeypatch.setattr(ordering, "checkpoint_and_measure", lambda rows, _: (rows, rows.count()))
     read = InputFolder(spark, small_data_dir).read
     assert_scalable(plan_of(ridership.line_comparison(read("monthly_ridership"), read("fiscal_ridership"))))
     peak = plan_of(routes.peak_analysis(read("travel_times"), read("stations")))

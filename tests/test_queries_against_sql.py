@@ -1,5 +1,7 @@
 """Each query whose result SQL can state must equal that SQL, on sample data, odd rows and empty tables."""
 
+from functools import partial
+
 import pytest
 
 from railgauge.queries import (
@@ -18,6 +20,7 @@ from railgauge.queries import (
     warehouse,
     warehouse_sql,
 )
+from railgauge.runtime import run_together
 from tests.support import assert_matches_sql
 
 SQL = {
@@ -94,23 +97,17 @@ NOT_IN_SQL = {
     analysis.policy_impact_test: ["p_one_tailed", "p_two_tailed", "is_significant"],
 }
 
-each_query = pytest.mark.parametrize("query", SQL, ids=lambda query: query.__name__)
-
-
-def check(query, spark, folder):
-    assert_matches_sql(query(spark, folder).drop(*NOT_IN_SQL.get(query, [])), SQL[query], folder)
-
-
-@each_query
-def test_on_sample_data(query, spark, data_dir):
-    check(query, spark, data_dir)
-
-
-@each_query
-def test_on_odd_rows(query, spark, odd_dir):
-    check(query, spark, odd_dir)
 
+@pytest.mark.parametrize("query", SQL, ids=lambda query: query.__name__)
+def test_query_equals_its_sql(query, spark, data_dir, odd_dir, landing):
+    def check(case, folder):
+        # The cases run side by side, each in a session of its own so that they share no views.
+        result = query(spark.newSession(), folder).drop(*NOT_IN_SQL.get(query, []))
+        try:
+            assert_matches_sql(result, SQL[query], folder)
+        except AssertionError as error:
+            error.add_note(f"on {case}")
+            raise
 
-@each_query
-def test_on_empty_tables(query, spark, landing):
-    check(query, spark, landing.path)
+    cases = {"sample data": data_dir, "odd rows": odd_dir, "empty tables": landing.path}
+    run_together(spark, *(partial(check, case, folder) for case, folder in cases.items()))
