@@ -19,7 +19,7 @@ MEASUREMENT_COLUMNS = (
 
 _IDENTITY = ("response_id", *ROUTE, "captured_at")
 
-
+# A body and its seal (see _read_bodies). Spark puts the text into ``unfit`` if it does not match the rest.
 _SEALED_BODY = """
     parts array<struct<
         status: string,

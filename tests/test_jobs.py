@@ -175,6 +175,7 @@ def test_late_rows_update_the_comparison_whatever_their_load_time(landing, wareh
         updated = merges.update_line_comparison(landing.inputs, warehouse)
         rebuilt = line_comparison(*map(landing.inputs.read, ("monthly_ridership", "fiscal_ridership")))
         assert_same_rows(updated.drop("change_type"), rebuilt)
+        assert_same_rows(warehouse.mart("line_comparison").read(), rebuilt)
         return [change for _, change in tuples(updated, "line_name", "change_type")]
 
     assert arrive("a", "2026-01-01 00:00") == ["inserted"]

@@ -44,6 +44,13 @@ def test_ranks_equal_those_of_a_window(skewed, rows_per_range):
     assert_same_rows(rank_within(skewed, ["line", "flag"], ranks, rows_per_range), expected)
 
 
+def test_a_frequent_tie_is_ranked_by_several_tasks(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    ranked = rank_within(spark.range(9_000).selectExpr("id", "1 AS month", "7 AS value"), ["month"], {"r": "value"}, 99)
+    assert tuples(ranked.select("r").distinct()) == [(1,)]
+    assert max(size for _, size in ranked.groupBy(F.spark_partition_id()).count().collect()) < 3_000
+
+
 def test_nulls_rank_first_and_ties_leave_a_gap(spark):
     rows = spark.createDataFrame([(1, None), (1, 10), (1, 10), (1, 5)], "month int, value int")
     for rows_per_range in (1, 100):

@@ -4,6 +4,7 @@ from functools import partial
 
 import pytest
 
+from railgauge.operators import ordering, ridership, routes
 from railgauge.queries import (
     analysis,
     analysis_sql,
@@ -111,3 +112,10 @@ def test_query_equals_its_sql(query, spark, data_dir, odd_dir, landing):
 
     cases = {"sample data": data_dir, "odd rows": odd_dir, "empty tables": landing.path}
     run_together(spark, *(partial(check, case, folder) for case, folder in cases.items()))
+
+
+@pytest.mark.parametrize("query", [warehouse.line_comparison, warehouse.peak_analysis], ids=["lines", "routes"])
+def test_marts_are_the_same_when_too_large_for_plain_windows(query, spark, odd_dir, monkeypatch):
+    for module in (ridership, routes):
+        monkeypatch.setattr(module, "rank_within", partial(ordering.rank_within, rows_per_range=2))
+    assert_matches_sql(query(spark, odd_dir), SQL[query], odd_dir)
