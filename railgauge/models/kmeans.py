@@ -2,7 +2,7 @@
 
 Choosing k takes sixty fits. Run one after another they would scan the points a thousand times or more.
 Here one aggregation moves the centres of every unfinished fit, and the fits start from centres found on a
-coarse grid of the data, so a few dozen passes at most are needed in practice.
+coarse grid of the data, so some tens of passes serve them all.
 """
 
 import json

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railgauge.operators.lookups import lookup_table
-from railgauge.operators.quality import missing_keys, repeated_values
+from railgauge.operators.quality import Assertion, count_failures, missing_keys, repeated_values
 from railgauge.sources.schemas import TEXT_LIMITS, UNIQUE_CODES, schema_of
 
 _EXAMPLES = 5
@@ -50,7 +50,8 @@ def rejected_rows(checked: DataFrame) -> DataFrame:
 
 def verify_unique(rows: DataFrame, column: str) -> None:
     """Fail if a value of ``column`` occurs twice."""
-    _fail_on_any(repeated_values(rows, [column]), f"{column} is not unique")
+    if any(count_failures(rows, [Assertion(column, "unique")]).values()):
+        _fail_on_any(repeated_values(rows, [column]), f"{column} is not unique")
 
 
 def verify_required(rows: DataFrame, table: str) -> None:

@@ -80,21 +80,30 @@ class Assertion:
         raise ValueError(f"Unknown check {self.check!r}")
 
 
-def count_failures(rows: DataFrame, assertions: Sequence[Assertion]) -> DataFrame:
-    """One row per assertion with its ``failures``. The table is read once per column whose values count."""
-    grouped = list(dict.fromkeys(item.column for item in assertions if item.counts_values))
-    passes: dict[tuple[str, ...], list[Assertion]] = {}
+def count_failures(rows: DataFrame, assertions: Sequence[Assertion]) -> dict[Assertion, int]:
+    """The failures of each assertion. Those that count rows share a pass with one that counts values."""
+    first_grouped = next((item.column for item in assertions if item.counts_values), None)
+    passes: dict[str | None, list[Assertion]] = {}
     for item in assertions:
-        key = (item.column,) if item.counts_values else tuple(grouped[:1])
-        passes.setdefault(key, []).append(item)
-    counts = union_all(_count_in_one_pass(rows, key, items) for key, items in passes.items())
-    return counts.selectExpr("*", "failures = 0 AS passed")
-
-
-def _count_in_one_pass(rows: DataFrame, key: Sequence[str], assertions: Sequence[Assertion]) -> DataFrame:
-    groups = rows.groupBy(*key).agg(*(item.failures().alias(f"_{at}") for at, item in enumerate(assertions)))
-    totals = ", ".join(
-        f"struct('{item.column}' AS column_name, '{item.check}' AS check_name, coalesce(sum(_{at}), 0) AS failures)"
-        for at, item in enumerate(assertions)
-    )
-    return groups.selectExpr(f"array({totals}) AS totals").select(F.inline("totals"))
+        passes.setdefault(item.column if item.counts_values else first_grouped, []).append(item)
+    counts = {}
+    for column, items in passes.items():
+        counts |= _count_in_one_pass(rows, column, items)
+    return counts
+
+
+def _count_in_one_pass(rows: DataFrame, column: str | None, assertions: Sequence[Assertion]) -> dict[Assertion, int]:
+    def totals(keys: list, failures: dict[Assertion, Column]) -> dict[Assertion, int]:
+        names = [f"_{at}" for at in range(len(failures))]
+        groups = rows.groupBy(*keys).agg(*(count.alias(name) for name, count in zip(names, failures.values())))
+        return dict(zip(failures, groups.agg(*map(F.sum, names)).fillna(0).first()))
+
+    failures, unique = {item: item.failures() for item in assertions}, Assertion(column, "unique")
+    if [item for item in assertions if item.counts_values] == [unique] and dict(rows.dtypes)[column] == "bigint":
+        # Ids are mostly consecutive and mostly unique. One bit mask per 64 of them proves that with a
+        # fraction of the shuffle; only if some repeat are they counted value by value.
+        mask = F.expr(f"bit_or(shiftleft(1L, int({column} & 63)))")
+        counts = totals([F.shiftright(column, 6)], failures | {unique: F.count(column) - F.bit_count(mask)})
+        if counts[unique] == 0:
+            return counts
+    return totals([column] if column else [], failures)

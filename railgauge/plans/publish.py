@@ -106,8 +106,8 @@ def run_assertions(source: TableSource, warehouse: Warehouse) -> QualityResult:
     def check(relation: str) -> list[tuple]:
         mart = warehouse.mart(relation)
         rows = mart.read() if mart.exists() else build_relation(source, relation)
-        # Only the counts come back: one row per assertion.
-        return [(relation, *outcome) for outcome in count_failures(rows, ASSERTIONS[relation]).collect()]
+        failures = count_failures(rows, ASSERTIONS[relation])
+        return [(relation, item.column, item.check, count, count == 0) for item, count in failures.items()]
 
     outcomes = list(chain(*run_together(warehouse.spark, *(partial(check, relation) for relation in ASSERTIONS))))
     table = warehouse.mart("quality_report")
