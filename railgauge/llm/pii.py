@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from railgauge.llm.expressions import let, running
 from railgauge.llm.texts import text_or_empty, with_fields
-from railgauge.runtime import spread
 
 MIN_SCORE = 0.5
 CONTEXT_CHARS = 40
@@ -193,7 +192,7 @@ def find_pii(
         F.sort_array(F.concat(*by_kind)),
         lambda span: F.struct(*(span[field].alias(field) for field in ("kind", "start", "end", "score"))),
     )
-    return with_fields(spread(docs), F.struct(spans.alias("pii")), ["pii"])
+    return with_fields(docs, F.struct(spans.alias("pii")), ["pii"])
 
 
 def redacted(text: Column, spans: Column) -> Column:
