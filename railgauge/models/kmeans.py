@@ -1,151 +1,88 @@
-"""K-means with many starts and several values of k, all sharing their passes over the data.
+"""The best of several k-means starts, each seeded from and fitted to all the points by MLlib."""
 
-Choosing k takes sixty fits. Run one after another they would scan the points a thousand times or more.
-Here one aggregation moves the centres of every unfinished fit, and the fits start from centres found on a
-coarse grid of the data, so some tens of passes serve them all.
-"""
-
-import json
+import logging
+import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railgauge.runtime import checkpoint, spread
+from railgauge.runtime import checkpoint, run_together
+
+log = logging.getLogger(__name__)
 
 STARTS = 10
 SEED = 42
+MOST_PASSES = 300
 
-# A fit has converged when the squared moves of its centres add up to no more than this.
-_TOLERANCE = 1e-4
-_MOST_PASSES = 300
-_CANDIDATES_PER_CENTRE = 3
-# The grid covers two deviations around the mean; points further out join the outermost cells.
-_GRID_REACH = 2.0
-_MOST_CELLS = 4_096
-
-_NEAREST = "int(array_position(distances, array_min(distances))) - 1 AS cluster"
+# A fit has converged when no centre moves further than this, in standard deviations.
+_TOLERANCE = 0.005
+_POINTS_PER_PARTITION = 100_000
 
 
 @dataclass(frozen=True)
 class Clustering:
     """A fit's centres, in descending order of their members' mean in the first feature."""
 
-    k: int
     centres: np.ndarray
     inertia: float
     point_count: int
+    converged: bool
+
+    @property
+    def k(self) -> int:
+        return len(self.centres)
 
 
 def best_clusterings(
-    points: DataFrame, sizes: Iterable[int], starts: int = STARTS, seed: int = SEED
+    points: DataFrame, sizes: Iterable[int], starts: int = STARTS, seed: int = SEED, most_passes: int = MOST_PASSES
 ) -> dict[int, Clustering]:
-    """The best of ``starts`` converged fits for each k in ``sizes``; none without points.
+    """The best of ``starts`` fits for each k in ``sizes``; none without points.
 
-    ``points`` has one standardised column per feature. With fewer than k distinct points, each of them
-    becomes a centre and the fit has fewer than k.
+    ``points`` has one standardised column per feature. With fewer than k distinct points, each of them becomes
+    a centre and the fit has fewer than k. A fit depends on the points, its k and the seed, and not on the other
+    sizes or the cluster. One that is still moving after ``most_passes`` is logged and marked as not ``converged``.
     """
-    sizes = list(sizes)
-    points = checkpoint(spread(points))
-    places, weights = _summarise(points, max(sizes))
-    if not len(places):
+    features, count = points.columns, points.count()
+    if not count:
         return {}
-    centres = [
-        _start(places, weights, k, np.random.default_rng([seed, k, start]))
-        for k in sorted({min(k, len(places)) for k in sizes})
-        for start in range(starts)
-    ]
-    # Many starts settle on the same centres, which need to be followed only once.
-    different = list({start.tobytes(): start for start in centres}.values())
-    fits = sorted(_converge(points, different), key=lambda fit: (len(fit.centres), -round(fit.inertia, 6)))
-    best = {fit.k: fit for fit in fits}
-    return {k: best[min(k, len(places))] for k in sizes}
+    # MLlib seeds each partition, so the layout must follow from the data alone. Numbering the copies of a point
+    # lets a frequent one be spread as well.
+    copies = points.groupBy(*features).count()
+    copies = copies.withColumn("part", F.expr(f"explode(sequence(0, count - 1, {_POINTS_PER_PARTITION}))"))
+    laid_out = copies.repartition(math.ceil(count / _POINTS_PER_PARTITION), *features, "part")
+    copy = F.expr(f"explode(sequence(part + 1, least(part + {_POINTS_PER_PARTITION}, count)))")
+    points = laid_out.sortWithinPartitions(*features, "part").select(*features, copy).select(*features)
+    points = checkpoint(points.withColumn("features", array_to_vector(F.array(*features))))
+
+    def fit(k: int, start: int) -> tuple[float, bool, KMeansModel]:
+        model = KMeans(k=k, seed=seed + start, tol=_TOLERANCE, maxIter=most_passes + 1).fit(points)
+        return round(model.summary.trainingCost, 6), model.summary.numIter <= most_passes, model
+
+    def best(k: int) -> Clustering:
+        fits = run_together(points.sparkSession, *(partial(fit, k, start) for start in range(starts)))
+        if moving := sum(not converged for _, converged, _ in fits):
+            log.warning("%d of %d starts for k = %d did not converge in %d passes", moving, starts, k, most_passes)
+        _, converged, model = min(fits, key=lambda fitted: fitted[0])
+        centres = np.array(model.clusterCenters())
+        members = assign_clusters(points, features, centres).groupBy("cluster")
+        totals = sorted(members.agg(-F.avg(features[0]), F.sum("squared_distance")).collect(), key=lambda row: row[1])
+        return Clustering(centres[[row[0] for row in totals]], sum(row[2] for row in totals), count, converged)
+
+    return {k: best(k) for k in sizes}
 
 
 def assign_clusters(rows: DataFrame, features: Sequence[str], centres: np.ndarray) -> DataFrame:
-    """Add ``cluster``, the position of the nearest centre."""
-    with_centres = rows.withColumn("centres", F.lit(centres.ravel().tolist()))
-    return with_centres.select("*", _distances(features, len(centres))).select(*rows.columns, F.expr(_NEAREST))
-
-
-def _distances(features: Sequence[str], most_centres: int) -> Column:
-    """A row's squared ``distances`` to the centres in its flat list of ``centres``; null past the last."""
-
-    def squared_distance(cluster: int) -> str:
-        gaps = [f"({name} - get(centres, {cluster * len(features) + at}))" for at, name in enumerate(features)]
-        return " + ".join(f"{gap} * {gap}" for gap in gaps)
-
-    return F.expr(f"array({', '.join(map(squared_distance, range(most_centres)))}) AS distances")
-
-
-def _cluster_totals(points: DataFrame, fits: dict[int, np.ndarray], most_centres: int) -> list[Row]:
-    """One pass over the points, giving the ``mean``, ``inertia`` and ``size`` of each cluster of each fit."""
-    listed = json.dumps([{"fit": fit, "centres": centres.ravel().tolist()} for fit, centres in fits.items()])
-    each_fit = F.inline(F.from_json(F.lit(listed), "array<struct<fit: int, centres: array<double>>>"))
-    return (
-        points.select("*", each_fit)
-        .withColumn("distances", _distances(points.columns, most_centres))
-        .groupBy("fit", F.expr(_NEAREST))
-        .agg(
-            F.array(*map(F.avg, points.columns)).alias("mean"),
-            F.expr("sum(array_min(distances)) AS inertia"),
-            F.expr("count(*) AS size"),
-        )
-        .collect()
-    )
-
-
-def _converge(points: DataFrame, starts: list[np.ndarray]) -> list[Clustering]:
-    """Run Lloyd's algorithm over all points from every start at once."""
-    moving, fits = dict(enumerate(starts)), {}
-    for _ in range(_MOST_PASSES):
-        totals = _cluster_totals(points, moving, max(map(len, starts)))
-        for fit, centres in list(moving.items()):
-            own = sorted((row for row in totals if row.fit == fit), key=lambda row: row.mean, reverse=True)
-            clusters, means = [row.cluster for row in own], np.array([row.mean for row in own])
-            inertia, size = sum(row.inertia for row in own), sum(row.size for row in own)
-            fits[fit] = Clustering(len(centres), centres[clusters], inertia, size)
-            if np.sum((means - centres[clusters]) ** 2) <= _TOLERANCE:
-                del moving[fit]
-            centres[clusters] = means
-        if not moving:
-            break
-    return list(fits.values())
-
-
-def _summarise(points: DataFrame, most_clusters: int) -> tuple[np.ndarray, np.ndarray]:
-    """The centroid and size of each occupied grid cell: at most ``_MOST_CELLS`` rows, whatever the data."""
-    features = points.columns
-    buckets = max(round(_MOST_CELLS ** (1 / len(features))) - 2, 1)
-    cell = F.array(*(F.expr(f"width_bucket({name}, {-_GRID_REACH}, {_GRID_REACH}, {buckets})") for name in features))
-    cells = points.groupBy(cell.alias("cell")).agg(*map(F.avg, features), F.count("*")).drop("cell").collect()
-    if len(cells) < most_clusters:
-        # The points are so clumped that the grid hides them; take a few real ones from each cell.
-        in_cell = F.row_number().over(Window.partitionBy(cell).orderBy(F.desc("count"), *features))
-        distinct = points.groupBy(*features).count().withColumn("in_cell", in_cell)
-        cells = distinct.where(F.col("in_cell") <= most_clusters).drop("in_cell").collect()
-    summary = np.array(sorted(cells)).reshape(-1, len(features) + 1)
-    return summary[:, :-1], summary[:, -1]
-
-
-def _start(places: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """Starting centres: greedy k-means++ on the weighted summary, settled there by Lloyd's algorithm."""
-    chosen, gaps = [], np.full(len(places), np.inf)
-    for _ in range(k):
-        odds = weights * gaps if chosen else weights
-        candidates = random.choice(len(places), _CANDIDATES_PER_CENTRE if chosen else 1, p=odds / odds.sum())
-        outcomes = np.minimum(gaps, np.sum((places - places[candidates, None]) ** 2, axis=2))
-        best = np.argmin(outcomes @ weights)
-        chosen, gaps = [*chosen, candidates[best]], outcomes[best]
-
-    centres, previous = places[chosen], None
-    for _ in range(_MOST_PASSES):
-        nearest = np.argmin(np.sum(centres**2, axis=1) - 2 * places @ centres.T, axis=1)
-        sizes = np.bincount(nearest, weights, k)
-        if np.array_equal(nearest, previous) or not sizes.all():
-            break
-        centres = np.column_stack([np.bincount(nearest, weights * axis, k) / sizes for axis in places.T])
-        previous = nearest
-    return centres[np.lexsort(centres.T)]
+    """Add ``cluster``, the position of the nearest centre, and the ``squared_distance`` to it."""
+
+    def squared_distance(centre: list[float]) -> str:
+        return " + ".join(f"pow({name} - {value!r}D, 2)" for name, value in zip(features, centre))
+
+    distances = F.expr(f"array({', '.join(map(squared_distance, centres.tolist()))})")
+    nearest = F.array_position(distances, F.array_min(distances)).cast("int") - 1
+    return rows.withColumns({"cluster": nearest, "squared_distance": F.array_min(distances)})
