@@ -18,8 +18,6 @@ MIN_HISTORY = 2
 MIN_BACKTEST_HISTORY = 24
 
 _DAYS_PER_YEAR = 365.25
-_MONTHS_PER_HARMONIC = 6
-_MOST_CHANGEPOINTS = 25
 _CHANGEPOINT_RANGE = 0.8
 _REWEIGHTINGS = 12
 # Under normal noise, the deviation is this many times the median miss. Misses beyond Huber's threshold, in
@@ -36,11 +34,12 @@ _LEAST_BEND = 1e-4
 
 @dataclass(frozen=True)
 class ForecastSettings:
-    """How far to look ahead, the share of values the interval should hold, and how readily the trend bends."""
+    """How far to look ahead, the share of values the interval should hold, and how freely the trend bends."""
 
     horizon_days: int = 180
     interval_width: float = 0.8
     changepoint_prior_scale: float = 0.1
+    changepoints: int = 25
 
 
 DEFAULT_SETTINGS = ForecastSettings()
@@ -56,7 +55,7 @@ class LineModel:
     def __init__(self, days: np.ndarray, values: np.ndarray, settings: ForecastSettings):
         self.settings, self.level = settings, np.median(values)
         self.first_day, self.span = days[0], days[-1] - days[0]
-        self.changepoints, self.harmonics = _changepoints(days), _harmonics(days)
+        self.changepoints, self.harmonics = _changepoints(days, settings.changepoints), _harmonics(days)
         self._fit(self._design(days), values / self.level)
 
     def _design(self, days: np.ndarray) -> np.ndarray:
@@ -94,18 +93,17 @@ class LineModel:
         return [self.level * np.maximum(band, 0) for band in (estimate, estimate - reach, estimate + reach)]
 
 
-def _changepoints(days: np.ndarray) -> np.ndarray:
+def _changepoints(days: np.ndarray, most: int) -> np.ndarray:
     """Days on which the slope may change: evenly spread, but not over the most recent history."""
     early = days[: int(len(days) * _CHANGEPOINT_RANGE)]
-    positions = np.linspace(0, len(early) - 1, min(_MOST_CHANGEPOINTS + 1, len(early)))
+    positions = np.linspace(0, len(early) - 1, min(most + 1, len(early)))
     return early[positions.round().astype(int)[1:]]
 
 
 def _harmonics(days: np.ndarray) -> np.ndarray:
-    """Cycles per year in the season. It needs a year of history and is no finer than the months observed."""
+    """Cycles per year in the season, no finer than the months observed. The prior shrinks a short line's season."""
     months_of_year = len(np.unique(days.astype("datetime64[D]").astype("datetime64[M]").astype(int) % 12))
-    order = min((months_of_year - 1) // 2, len(days) // _MONTHS_PER_HARMONIC) if days[-1] - days[0] >= 365 else 0
-    return np.arange(1, order + 1)
+    return np.arange(1, max((months_of_year - 1) // 2, 1) + 1)
 
 
 def _predictions(history: Column, dates: Column, settings: ForecastSettings) -> Column:

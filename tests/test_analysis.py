@@ -4,12 +4,14 @@ from datetime import date, timedelta
 from itertools import combinations
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from railgauge.models import forecast
+from railgauge.models.kmeans import best_clusterings
 from railgauge.models.station_clusters import SCALED_FEATURES
 from railgauge.operators import capture_plan, policy, ridership, routes, series
 from railgauge.plans.study import ridership_study
@@ -128,6 +130,13 @@ def test_forecasts_of_degenerate_series_are_finite_and_ordered(spark, values):
     assert np.isfinite(band).all() and (np.diff(band) >= 0).all()
 
 
+def test_a_series_shorter_than_a_year_has_a_season_too():
+    days = np.array([(day - date(1970, 1, 1)).days for day in months(2024, 11)])
+    values = 1_000 + 100 * np.sin(2 * np.pi * days / 365.25)
+    estimate, _, _ = forecast.LineModel(days, values, forecast.ForecastSettings(changepoints=0)).predict(days)
+    assert estimate == pytest.approx(values, rel=0.01)
+
+
 def test_forecasts_fit_better_than_straight_lines_with_honest_intervals(spark, data_dir):
     history = analysis.forecast_ridership(spark, data_dir).where("NOT is_future").withColumn("day", F.unix_date("ds"))
     long = history.toPandas().groupby("line_name").filter(lambda line: len(line) >= 24)
@@ -161,9 +170,13 @@ def scaled(spark, data_dir):
 
 
 def plain_kmeans_inertia(points, k):
+    """The best of ten k-means++ starts."""
     best, random = np.inf, np.random.default_rng(k)
     for _ in range(10):
-        centres = random.choice(points, k, replace=False)
+        centres = random.choice(points, 1)
+        while len(centres) < k:
+            gaps = ((points[:, None] - centres) ** 2).sum(axis=2).min(axis=1)
+            centres = np.vstack([centres, random.choice(points, p=gaps / gaps.sum())])
         for _ in range(60):
             distances = ((points[:, None] - centres) ** 2).sum(axis=2)
             nearest = distances.argmin(axis=1)
@@ -196,6 +209,24 @@ def test_clusters_are_converged_repeatable_and_as_tight_as_mllib(spark, data_dir
     assert_same_rows(profile.select(*profile.columns[:4]), list(expected.itertuples(index=False)))
 
 
+def test_far_outliers_do_not_spoil_the_clusters(spark, data_dir, landing):
+    stops = pq.read_table(f"{data_dir}/station_demand.parquet").select(["daily_est", "latitude", "longitude"])
+    first, second, *others = stops.drop_null().to_pylist()
+    landing.add("station_demand", [first | {"latitude": 0, "longitude": 0}, second | {"daily_est": 600_000}, *others])
+    scaled = analysis.standardize_stations(spark, landing.path).toPandas().set_index("site_id")
+    for k, _, inertia in tuples(analysis.elbow_curve(spark, landing.path)):
+        assert inertia <= 1.15 * plain_kmeans_inertia(scaled.to_numpy(), k)
+    cluster = analysis.cluster_stations(spark, landing.path).toPandas().set_index("site_id").cluster
+    spread = ((scaled - scaled.groupby(cluster).transform("mean")) ** 2).to_numpy().sum()
+    assert spread <= 1.05 * plain_kmeans_inertia(scaled.to_numpy(), 4)
+
+
+def test_a_fit_that_is_still_moving_says_so(spark, data_dir, caplog):
+    points = analysis.standardize_stations(spark, data_dir).select(*SCALED_FEATURES)
+    assert not best_clusterings(points, [7], starts=2, most_passes=1)[7].converged
+    assert "2 of 2 starts for k = 7 did not converge" in caplog.text
+
+
 def test_too_few_distinct_stops_limit_the_number_of_clusters(spark, odd_dir):
     curve = tuples(analysis.elbow_curve(spark, odd_dir))
     assert [row[:2] for row in curve] == [(2, 4), (3, 4)] and curve[1][2] == pytest.approx(0)
@@ -242,5 +273,7 @@ def test_study_findings_agree_with_the_single_analyses(spark, small_data_dir, wa
         expected = expected.join(part, "line_name", "left")
     assert_same_rows(findings, expected)
     assert_same_rows(warehouse.mart("cluster_profile").read(), analysis.cluster_profile(spark, small_data_dir))
+    members = analysis.cluster_stations(spark, small_data_dir)
+    assert_same_rows(warehouse.mart("cluster_stations").read().select(members.columns), members)
     for name in ("compare_operators", "revenue_trend", "elbow_curve", "cluster_stations", "policy_box_summary"):
         assert warehouse.mart(name).row_count() > 0
