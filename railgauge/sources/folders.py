@@ -34,13 +34,28 @@ class Folder:
         file_system, location = self._locate()
         return file_system.exists(location)
 
-    def suffixes(self, prefix: str) -> list[str]:
+    def suffixes(self, prefix: str = "") -> list[str]:
         """What follows ``prefix`` in the names of the entries that start with it."""
         file_system, location = self._locate()
         entries = file_system.listStatus(location) if file_system.exists(location) else []
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
 
+    def file_sizes(self, suffix: str) -> dict[str, int]:
+        """The name and size of each file directly in this folder whose name ends in ``suffix``."""
+        file_system, location = self._locate()
+        entries = ((entry.getPath().getName(), entry) for entry in file_system.listStatus(location))
+        return {name: entry.getLen() for name, entry in entries if name.endswith(suffix) and entry.isFile()}
+
+    def uri(self) -> str:
+        """The path with its file system, as programs outside Hadoop need it."""
+        file_system, location = self._locate()
+        return file_system.makeQualified(location).toUri().toASCIIString()
+
+    def create(self) -> None:
+        file_system, location = self._locate()
+        file_system.mkdirs(location)
+
     def write_json(self, name: str, content: dict) -> None:
         file_system, location = (self / name)._locate()
         stream = file_system.create(location, False)

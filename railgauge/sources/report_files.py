@@ -6,10 +6,13 @@ from itertools import islice
 from typing import NamedTuple
 
 import pyarrow as pa
+import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from railgauge.operators.columns import small_table
+from railgauge.sources.folders import Folder
 from railgauge.sources.schemas import schema_of
 
 REPORT_SUFFIX = ".pdf"
@@ -40,14 +43,44 @@ def decode_pdf(content: bytes) -> Iterator[DecodedPage]:
 
 
 def read_report_files(spark: SparkSession, folder: str, most_bytes: int = _LARGEST_ROW_BYTES) -> DataFrame:
-    """The name and bytes of each non-empty report in one folder.
+    """The name and bytes of every report in one folder, whatever its name starts with and even if it is empty.
 
     A file too large for a Spark row has null content, so that it fails alone instead of failing the scan.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", f"*{REPORT_SUFFIX}").load(folder)
-    name, fits = F.substring_index("path", "/", -1).alias("source_file"), F.col("length") <= most_bytes
-    too_large = files.where(~fits).select(name)
-    return files.where(fits).select(name, "content").unionByName(too_large, allowMissingColumns=True)
+    name = F.substring_index("path", "/", -1).alias("source_file")
+    scanned = files.where(F.col("length").between(1, most_bytes)).select(name, "content")
+
+    # Spark's file sources pass over empty files, and over names that they take for hidden.
+    reports = Folder(spark, folder)
+    passed_over = [
+        (file, size <= most_bytes, size)
+        for file, size in reports.file_sizes(REPORT_SUFFIX).items()
+        if file.startswith(("_", ".")) or not 0 < size <= most_bytes
+    ]
+    if not passed_over:
+        return scanned
+    others = small_table(spark, passed_over, "source_file string, fits boolean, size bigint")
+    return scanned.unionByName(_read_directly(others, reports.uri()))
+
+
+def _read_directly(files: DataFrame, folder_uri: str) -> DataFrame:
+    """Read the listed files in the tasks, one to a batch. A file that cannot be opened has null content."""
+
+    def content(name: str) -> bytes | None:
+        try:
+            file_system, root = pyarrow.fs.FileSystem.from_uri(folder_uri)
+            with file_system.open_input_file(f"{root}/{name}") as file:
+                return file.read()
+        except (OSError, pa.ArrowInvalid):
+            return None
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name, fits, size in (row.values() for batch in batches for row in batch.to_pylist()):
+            data = (content(name) if size else b"") if fits else None
+            yield pa.record_batch({"source_file": [name], "content": pa.array([data], pa.binary())})
+
+    return files.mapInArrow(read, "source_file string, content binary")
 
 
 def decode_report_files(files: DataFrame, decoder: Decoder) -> DataFrame:
@@ -75,7 +108,7 @@ def _pages_of(name: str, content: bytes | None, decoder: Decoder) -> Iterator[di
     number = 1
     try:
         if content is None:
-            raise ValueError("file is too large to read")
+            raise ValueError("file is too large or cannot be opened")
         for text, grids in decoder(content):
             yield {"source_file": name, "page_num": number, "page_text": text, "grids": grids}
             number += 1

@@ -38,13 +38,27 @@ def test_a_failure_stays_within_its_file(spark, tmp_path, warehouse):
     assert tuples(scan(spark, folder, warehouse)) == [
         ("blank.pdf", 0, 0, 0, None),
         ("broken.pdf", 0, 0, 0, "no header"),
-        ("huge.pdf", 0, 0, 0, "file is too large to read"),
+        ("huge.pdf", 0, 0, 0, "file is too large or cannot be opened"),
         ("whole 100%.pdf", 2, 2, 4, None),
         ("รายงาน.pdf", 1, 1, 1, "torn"),
     ]
     assert ("whole 100%.pdf", 1, "a b", [[["a", "b"]]], None) in tuples(warehouse.mart("report_pages").read())
 
 
+def test_every_report_gets_a_row_whatever_its_name_or_size(spark, tmp_path, warehouse):
+    folder, thai = tmp_path / "รายงาน 100%", "รายงานประจำปีระบบขนส่งมวลชนกรุงเทพ.pdf"
+    (folder / "folder.pdf").mkdir(parents=True)
+    for name, content in {thai: "a", "_b 5%.pdf": "bb", ".c.pdf": "ccc", "empty.pdf": "", "_huge.pdf": "a" * 100}.items():
+        (folder / name).write_text(content)
+    assert tuples(scan(spark, folder, warehouse)) == [
+        (".c.pdf", 1, 1, 3, None),
+        ("_b 5%.pdf", 1, 1, 2, None),
+        ("_huge.pdf", 0, 0, 0, "file is too large or cannot be opened"),
+        ("empty.pdf", 0, 0, 0, None),
+        (thai, 1, 1, 1, None),
+    ]
+
+
 def test_an_empty_folder_gives_no_rows(spark, tmp_path, warehouse):
     (tmp_path / "reports").mkdir()
     assert tuples(scan(spark, tmp_path / "reports", warehouse)) == []
