@@ -41,20 +41,23 @@ def _declared_fields(answer: Column) -> Column:
     )
 
 
-def _free_form_fields(sealed: Column) -> Column:
-    def field(path: str, kind: str = "variant") -> Column:
-        return F.try_variant_get(sealed, f"$.parts[0].{path}", kind)
+def _free_form_fields(body: Column) -> Column:
+    """The same fields, each read on its own, so that a value of an unexpected type affects nothing else."""
 
-    def integer(path: str) -> Column:
-        return F.when(F.schema_of_variant(field(path)) == "BIGINT", field(path, "int"))
+    def member(parent: Column, name: str, kind: str) -> Column:
+        return F.from_json(parent, f"`{name}` {kind}")[name]
 
-    element = "rows[0].elements[0]"
+    row = F.get(member(body, "rows", "array<string>"), 0)
+    # Entries come out as JSON text, which a string could imitate; a path leads only into real objects.
+    is_row = F.get_json_object(body, "$.rows[0].elements").isNotNull()
+    element = F.when(is_row, F.get(member(row, "elements", "array<string>"), 0))
+    has_status = F.get_json_object(row, "$.elements[0].status").isNotNull()
     return F.struct(
-        field("status", "string").alias("status"),
-        field(element, "string").isNotNull().alias("has_element"),
-        field(f"{element}.status", "string").alias("element_status"),
-        integer(f"{element}.duration.value").alias("duration"),
-        integer(f"{element}.distance.value").alias("distance"),
+        member(body, "status", "string").alias("status"),
+        element.isNotNull().alias("has_element"),
+        F.when(has_status, member(element, "status", "string")).alias("element_status"),
+        member(element, "duration", "struct<value: int>")["value"].alias("duration"),
+        member(element, "distance", "struct<value: int>")["value"].alias("distance"),
     )
 
 
@@ -63,19 +66,21 @@ def _read_bodies(deliveries: DataFrame) -> DataFrame:
 
     Most bodies fit the declared schema. The rest are parsed again without one, to tell a value of an
     unexpected type from broken JSON. Durations and distances count only as JSON integers within 32 bits.
+    Of repeated keys the last counts, on either path.
     """
     # Spark stops reading after the first JSON value. Placing the body in a list, followed by its own hash,
     # exposes anything that trails it.
     seal = F.xxhash64("body")
     sealed = F.concat(F.lit('{"parts":['), "body", F.lit(',{"seal":'), seal.cast("string"), F.lit("}]}"))
     declared = with_costly_columns(deliveries, declared=F.from_json(sealed, _SEALED_BODY, _STRICT_JSON))
-    parsed = with_costly_columns(declared, free_form=F.try_parse_json("declared.unfit"))
 
-    answer, free_form = F.get("declared.parts", 0), F.col("free_form")
-    fits = F.isnull("declared.unfit") & answer.isNotNull() & (F.get("declared.parts", 1)["seal"] == seal)
-    is_object = (F.try_variant_get(free_form, "$.parts[1].seal", "long") == seal) & F.col("body").rlike(r"\A\s*\{")
-    fields = F.when(fits, _declared_fields(answer)).when(is_object, _free_form_fields(free_form))
-    return with_costly_columns(parsed, fields=fields).select(*_IDENTITY, "fields.*")
+    answer, unfit = F.get("declared.parts", 0), F.col("declared.unfit")
+    fits = unfit.isNull() & answer.isNotNull() & (F.get("declared.parts", 1)["seal"] == seal)
+    is_sealed = F.get_json_object(unfit, "$.parts[1].seal") == seal.cast("string")
+    is_strict = F.from_json(unfit, "unfit string, no_such_field string", _STRICT_JSON)["unfit"].isNull()
+    is_object = unfit.isNotNull() & F.col("body").rlike(r"\A\s*\{") & is_sealed & is_strict
+    fields = F.when(fits, _declared_fields(answer)).when(is_object, _free_form_fields(F.col("body")))
+    return with_costly_columns(declared, fields=fields).select(*_IDENTITY, "fields.*")
 
 
 def parse_responses(deliveries: DataFrame) -> DataFrame:

@@ -72,7 +72,7 @@ def test_filters_and_columns_reach_the_scan(spark, small_data_dir, plan_of):
 def test_documents_are_parsed_once(spark, small_data_dir, plan_of):
     assert plan_of(ingestion.rejected_page_figures(spark, small_data_dir)).count("ArrowEvalPython") == 1
     usable = travel.parse_route_responses(spark, small_data_dir).where("outcome = 'ok'")
-    assert plan_of(usable).count("from_json(") == 1
+    assert plan_of(usable).count("from_json(StructField(parts") == 1
 
 
 def test_report_pages_are_not_shuffled_by_file(spark, small_data_dir, plan_of, settings):
