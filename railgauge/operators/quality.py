@@ -40,16 +40,16 @@ def null_values(rows: DataFrame, columns: Sequence[str], key: Sequence[str]) ->
 def missing_keys(rows: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """Non-null values that are not among those which ``dimensions`` lists for their column.
 
-    Rows are counted per value before the join, so a frequent value costs no more than a rare one.
+    One pass counts the values of all columns before the join, so a frequent value costs no more than a rare one.
     """
-    return union_all(
-        rows.where(F.isnotnull(column))
-        .groupBy(column)
-        .count()
-        .join(known.toDF(column).distinct(), column, "left_anti")
-        .selectExpr(f"'{column}' AS column_name", f"string({column}) AS missing_value", "count AS row_count")
-        for column, known in dimensions.items()
-    )
+
+    def values(table: DataFrame, columns: Iterable[str]) -> DataFrame:
+        pairs = [f"'{column}', string({column})" for column in columns]
+        return table.selectExpr(f"stack({len(pairs)}, {', '.join(pairs)}) AS (column_name, missing_value)")
+
+    known = union_all(values(listed.toDF(column), [column]) for column, listed in dimensions.items())
+    counted = values(rows, dimensions).dropna().groupBy(*known.columns).agg(F.count("*").alias("row_count"))
+    return counted.join(known, known.columns, "left_anti")
 
 
 @dataclass(frozen=True)

@@ -69,7 +69,7 @@ def update_line_comparison(
 
     keys = ridership.LINE_MONTH
     compared = checkpoint(corrections.with_change_type(ridership.compare_lines(sums.read()), mart.read(), keys))
-    mart.upsert(compared.where("change_type != 'unchanged'").drop("change_type"), keys, sums.notes())
+    mart.replace(compared.drop("change_type"), notes=sums.notes())
     return compared
 
 
