@@ -103,11 +103,3 @@ def is_rainy_season(day: Column | str) -> Column:
 def fiscal_year(day: Column | str) -> Column:
     """A fiscal year runs from April to March and is named after the year in which it ends."""
     return F.year(day) + (F.month(day) >= FISCAL_START_MONTH).cast("int")
-
-
-def fiscal_year_start(year: Column) -> Column:
-    return F.make_date(year - 1, F.lit(FISCAL_START_MONTH), F.lit(1))
-
-
-def fiscal_year_end(year: Column) -> Column:
-    return F.date_sub(fiscal_year_start(year + 1), 1)

@@ -1,4 +1,7 @@
-"""Standard names of lines, operators and stations."""
+"""Standard names of lines, operators and stations.
+
+The rules that staging applies take and return SQL text, so that views can be defined with them.
+"""
 
 from collections.abc import Mapping, Sequence
 
@@ -49,37 +52,28 @@ def keyword_label(text: Column | str, rules: KeywordRules) -> Column:
     )
 
 
-def canonical_line(name: Column | str, rules: KeywordRules) -> Column:
+def canonical_line(name: str, rules: KeywordRules) -> str:
     """The standard name of a line, or the name as written if no rule knows it."""
-    return F.coalesce(keyword_label(name, rules), name)
+    cases = (f"WHEN contains(lower({name}), '{word}') THEN '{line}'" for line in rules for word in rules[line])
+    return f"CASE {' '.join(cases)} ELSE {name} END"
 
 
-def canonical_operator(name: Column) -> Column:
+def canonical_operator(name: str) -> str:
     """The standard name of an operator, or the name as written if it is not one of the three known."""
-    upper = F.upper(name)
-    return (
-        F.when(upper.isin("BTSC", "BTS"), "BTSC")
-        .when(upper == "BEM", "BEM")
-        .when(upper.contains("SRTET"), "SRTET")
-        .otherwise(name)
-    )
+    return f"""CASE
+        WHEN upper({name}) IN ('BTSC', 'BTS') THEN 'BTSC'
+        WHEN upper({name}) = 'BEM' THEN 'BEM'
+        WHEN contains(upper({name}), 'SRTET') THEN 'SRTET'
+        ELSE {name} END"""
 
 
-def operator_of_line(line_name: Column) -> Column:
+def operator_of_line(name: str) -> str:
     """The operator that the brand at the start of a line's name stands for."""
-    return (
-        F.when(line_name.startswith("BTS"), "BTSC")
-        .when(line_name.startswith("MRT"), "BEM")
-        .otherwise("Other")
-    )
+    return f"CASE WHEN startswith({name}, 'BTS') THEN 'BTSC' WHEN startswith({name}, 'MRT') THEN 'BEM' ELSE 'Other' END"
 
 
-def title_case(text: Column) -> Column:
+def title_case(text: str) -> str:
     """Capitalise every run of letters and digits. Spark's ``initcap`` only starts words after spaces."""
-    runs = F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+|[^\p{L}\p{N}]+"), 0)
-
-    def capitalise(run: Column) -> Column:
-        word = F.concat(F.upper(F.left(run, F.lit(1))), F.lower(F.substr(run, F.lit(2))))
-        return F.when(run.rlike(r"^[\p{L}\p{N}]"), word).otherwise(run)
-
-    return F.array_join(F.transform(runs, capitalise), "")
+    runs = rf"regexp_extract_all({text}, r'[\pL\pN]+|[^\pL\pN]+', 0)"
+    capitalised = r"IF(run RLIKE r'^[\pL\pN]', upper(left(run, 1)) || lower(substr(run, 2)), run)"
+    return f"array_join(transform({runs}, run -> {capitalised}), '')"

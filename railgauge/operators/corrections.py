@@ -60,7 +60,7 @@ def current_figures(rows: DataFrame, tie_breaker: str) -> DataFrame:
     """The most recently loaded row of each calendar month and standard line."""
     keyed = rows.select(
         month_start("report_month").alias("report_month"),
-        canonical_line("line_name", MONTHLY_LINES).alias("line_name"),
+        F.expr(canonical_line("line_name", MONTHLY_LINES)).alias("line_name"),
         *MEASURES,
         "extracted_at",
         tie_breaker,

@@ -1,64 +1,46 @@
 """Numbering and ranking that never send a large table or group through one task.
 
-A plain window sorts each of its partitions in a single task. Here the sort key is cut into ranges of
-similar size, each range is numbered on its own, and the sizes of the earlier ranges are added. The cut
-points come from a sample, but they only balance the work: any cut points give the same, exact result.
+A plain window sorts each of its partitions in a single task. Here Spark's distributed sort orders the rows, each
+of its partitions is numbered on its own, and the sizes of the earlier partitions are added.
 """
 
-import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from railgauge.operators.lookups import broadcast_if_small
 from railgauge.runtime import checkpoint, checkpoint_and_measure
 
-ROWS_PER_RANGE = 1_000_000
+MOST_WINDOW_ROWS = 1_000_000
 
-_SMALLEST_RANGE = 1_000
-_MOST_RANGES = 20_000
-_RANGES_PER_CORE = 4
-_SAMPLES_PER_RANGE = 20
+# An increasing id holds the partition above this many bits, and the row's position in it below.
+_POSITION_BITS = 33
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str, first: int = 1) -> DataFrame:
+def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, first: int = 1) -> DataFrame:
     """Add a column that counts from ``first`` without gaps, in ascending ``order``.
 
     End ``order`` with a unique column, so that the numbers are repeatable and a frequent value can be split
-    over several ranges. The result stays lazy and is right even if ``rows`` grow later, so it can back a
-    view. ``rows`` are read more than once; checkpoint them first if they are costly.
+    over several tasks. The sorted rows are checkpointed, so the numbers survive the loss of an executor.
     """
-    count = rows.count()
-    to_fill_cluster = _RANGES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
-    ranges = max(min(to_fill_cluster, count // _SMALLEST_RANGE), math.ceil(count / ROWS_PER_RANGE))
-    if ranges <= 1:
-        return rows.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("long") + (first - 1))
-
-    ranged = _with_ranges(rows, F.struct(*order), count, ranges)
-    # There are at most 2 * _MOST_RANGES + 1 offsets.
-    offsets = F.broadcast(_rows_before_range(ranged, []))
-    position = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
-    number = F.col("_before") + position + (first - 1)
-    return ranged.join(offsets, "_range", "left").select(*rows.columns, number.alias(name))
+    return _sorted_and_numbered(rows, order).select(*rows.columns, (F.col("_number") + first).alias(name))
 
 
 def rank_within(
-    rows: DataFrame, groups: Sequence[str], ranks: Mapping[str, str], rows_per_range: int = ROWS_PER_RANGE
+    rows: DataFrame, groups: Sequence[str], ranks: Mapping[str, str], most_window_rows: int = MOST_WINDOW_ROWS
 ) -> DataFrame:
     """Add one rank column for each ``{name: numeric column}`` in ``ranks``.
 
     Within each group nulls come first, then values from high to low. Ties share a rank and leave a gap.
     """
     rows, count = checkpoint_and_measure(rows, "count(*)")
-    if count <= rows_per_range:
+    if count <= most_window_rows:
         group = Window.partitionBy(*groups)
         return rows.withColumns(
             {name: F.rank().over(group.orderBy(F.desc_nulls_first(by))) for name, by in ranks.items()}
         )
     for name, by in ranks.items():
-        rows = checkpoint(_rank_in_ranges(rows, groups, name, by, count, math.ceil(count / rows_per_range)))
+        rows = _rank_by_numbering(rows, groups, name, by)
     return rows
 
 
@@ -73,41 +55,26 @@ def top_row_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
     return winners.select(*keys, "_winner.*").select(*rows.columns)
 
 
-def _rank_in_ranges(rows: DataFrame, groups: Sequence[str], name: str, by: str, count: int, ranges: int) -> DataFrame:
-    keyed = rows.withColumns({"_group": F.struct(*groups), "_value": -F.col(by)})
-    ranged = _with_ranges(keyed, F.struct("_group", "_value"), count, ranges)
-    # All rows of an odd range tie, so they can be scattered freely: each comes first wherever it lands.
-    salt = F.when(F.col("_range") % 2 == 1, F.pmod(F.xxhash64(*rows.columns), F.lit(ranges)))
-    local = ranged.withColumn("_rank", F.rank().over(Window.partitionBy("_group", "_range", salt).orderBy("_value")))
-    ranked = local.join(broadcast_if_small(_rows_before_range(ranged, ["_group"])), ["_group", "_range"], "left")
-    return ranked.select(*rows.columns, (F.col("_before") + F.col("_rank")).cast("int").alias(name))
-
-
-def _with_ranges(rows: DataFrame, key: Column, count: int, ranges: int) -> DataFrame:
-    """Add ``_range``, which grows with ``key``: odd on a cut point and even between two of them."""
-    keyed = rows.withColumns({"_key": key, "_passed": F.lit(0), "_on_cut": F.lit(False)})
-    cuts = _cut_points(keyed, count, min(ranges, _MOST_RANGES))
-    cut_list = ArrayType(keyed.schema["_key"].dataType)
-    # A binary search with one projection per step. Each step holds only the cut points that it can reach.
-    for step in (2**power for power in reversed(range(len(cuts).bit_length()))):
-        reachable = F.from_json(F.lit(f"[{','.join(cuts[step - 1 :: 2 * step])}]"), cut_list)
-        keyed = keyed.withColumn("_cut", F.get(reachable, "_passed")).withColumns(
-            {
-                "_passed": F.expr("2 * _passed + IF(_cut <= _key, 1, 0)"),
-                "_on_cut": F.expr("_on_cut OR _cut <=> _key"),
-            }
-        )
-    return keyed.select(*rows.columns, F.expr("2 * _passed - int(_on_cut) AS _range"))
-
-
-def _cut_points(keyed: DataFrame, count: int, ranges: int) -> list[str]:
-    """Fewer than ``ranges`` evenly spaced keys in ascending order, as JSON."""
-    sample = keyed.sample(fraction=min(1.0, ranges * _SAMPLES_PER_RANGE / count), seed=0)
-    spaced = f"filter(sort_array(collect_list(_key)), (key, i) -> (i + 1) % {_SAMPLES_PER_RANGE} = 0)"
-    return sample.selectExpr(f"transform(slice({spaced}, 1, {ranges - 1}), key -> to_json(key))").first()[0]
-
-
-def _rows_before_range(ranged: DataFrame, groups: Sequence[str]) -> DataFrame:
-    sizes = ranged.groupBy(*groups, "_range").count()
-    running = F.sum("count").over(Window.partitionBy(*groups).orderBy("_range"))
-    return sizes.select(*groups, "_range", (running - F.col("count")).alias("_before"))
+def _sorted_and_numbered(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Add ``_number``, from 0, and the ``_partition`` that the sort put the row in."""
+    placed = checkpoint(rows.orderBy(*order).withColumn("_place", F.monotonically_increasing_id()))
+    placed = placed.withColumn("_partition", F.shiftright("_place", _POSITION_BITS))
+    before = F.sum("count").over(Window.orderBy("_partition")) - F.col("count")
+    # One row per partition.
+    offsets = F.broadcast(placed.groupBy("_partition").count().select("_partition", before.alias("_before")))
+    number = F.col("_before") + F.col("_place") % 2**_POSITION_BITS
+    return placed.join(offsets, "_partition", "left").withColumn("_number", number)
+
+
+def _rank_by_numbering(rows: DataFrame, groups: Sequence[str], name: str, by: str) -> DataFrame:
+    """A rank is how far the first row of a tie lies behind the first of its group. A hash splits large ties."""
+    numbered = _sorted_and_numbered(rows, [*groups, F.desc_nulls_first(by), F.xxhash64(*rows.columns)])
+    ranked = keyed = numbered.withColumns({"_group": F.struct(*groups), "_tie": F.struct(*groups, by)})
+    for key in ("_group", "_tie"):
+        spans = (F.min("_partition") < F.max("_partition")).alias("_spans")
+        starts = keyed.groupBy(key).agg(F.min("_number").alias("_start"), spans)
+        # At most one group and one tie reach across each border between partitions.
+        ranked = ranked.join(F.broadcast(starts.where("_spans").drop("_spans")), key, "left")
+        start = F.coalesce("_start", F.min("_number").over(Window.partitionBy("_partition", key)))
+        ranked = ranked.withColumn(f"{key}_start", start).drop("_start")
+    return ranked.select(*rows.columns, F.expr("int(_tie_start - _group_start + 1)").alias(name))

@@ -1,18 +1,47 @@
 """Ridership across operators: the combined table and the line comparison built on it."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from railgauge.functions.arithmetic import growth_of_means, settled
 from railgauge.functions.dates import month_start
 from railgauge.functions.names import REPORT_TOTAL, operator_of_line
-from railgauge.operators.ordering import number_rows, rank_within
-from railgauge.operators.staging import stage_fiscal_ridership, stage_monthly_ridership
+from railgauge.operators.ordering import rank_within
+from railgauge.operators.staging import STAGED_FISCAL_RIDERSHIP, STAGED_MONTHLY_RIDERSHIP
 
 LINE_MONTH = ("report_month", "line_name")
 REPORTS_PER_YEAR = 12
 
 _SUM = "decimal(28,2)"
+_OPERATOR = f"{operator_of_line('line_name')} AS operator"
+
+STACKED_RIDERSHIP = f"""
+    SELECT *, {_OPERATOR} FROM (
+        SELECT id, line_name, daily_avg_passengers, revenue_thb, data_source, extracted_at,
+               report_month AS period_date, monthly_total_passengers AS total_passengers, 'monthly' AS grain
+        FROM ({STAGED_MONTHLY_RIDERSHIP})
+        UNION ALL
+        SELECT id, line_name, daily_avg_passengers, revenue_thb, data_source, extracted_at,
+               period_start, total_passengers, IF(quarter IS NULL, 'annual', 'quarterly')
+        FROM ({STAGED_FISCAL_RIDERSHIP})
+        WHERE line_name != '{REPORT_TOTAL}')"""
+
+# The stacked rows, numbered from 1 by date and line. Rows are numbered within blocks of at most 65,536 ids, and
+# the offsets of the blocks come from counts in the same plan, so it holds at any size that the feeds grow to.
+# Numbering costs a shuffle; anything that does not need ``ridership_id`` reads the stacked rows.
+COMBINED_RIDERSHIP = f"""
+    WITH stacked AS (
+        SELECT *, struct(period_date, line_name, data_source, shiftright(id, 16) AS ids) AS block
+        FROM ({STACKED_RIDERSHIP})),
+    blocks AS (SELECT block, block.period_date AS day, count(*) AS size FROM stacked GROUP BY block),
+    days AS (SELECT day, sum(sum(size)) OVER (ORDER BY day) - sum(size) AS before_day FROM blocks GROUP BY day),
+    offsets AS (
+        SELECT /*+ BROADCAST(days) */
+               block, before_day + sum(size) OVER (PARTITION BY blocks.day ORDER BY block) - size AS before_block
+        FROM blocks JOIN days ON blocks.day <=> days.day)
+    SELECT before_block + row_number() OVER (PARTITION BY block ORDER BY id) AS ridership_id, period_date,
+           line_name, operator, daily_avg_passengers, total_passengers, revenue_thb, data_source, grain
+    FROM stacked LEFT JOIN offsets USING (block)"""
 
 
 def stack_ridership(monthly: DataFrame, fiscal: DataFrame) -> DataFrame:
@@ -21,57 +50,26 @@ def stack_ridership(monthly: DataFrame, fiscal: DataFrame) -> DataFrame:
     Report totals are left out, as they would count their lines twice. A fiscal row is dated at the start of
     its fiscal year, whatever its quarter.
     """
-    shared = ("id", "line_name", "daily_avg_passengers", "revenue_thb", "data_source", "extracted_at")
-    from_months = stage_monthly_ridership(monthly).selectExpr(
-        *shared,
-        "report_month AS period_date",
-        "monthly_total_passengers AS total_passengers",
-        "'monthly' AS grain",
-    )
-    fiscal_lines = stage_fiscal_ridership(fiscal).where(F.col("line_name") != REPORT_TOTAL)
-    from_years = fiscal_lines.selectExpr(
-        *shared,
-        "period_start AS period_date",
-        "total_passengers",
-        "IF(quarter IS NULL, 'annual', 'quarterly') AS grain",
-    )
-    return from_months.unionByName(from_years).withColumn("operator", operator_of_line(F.col("line_name")))
-
-
-def number_ridership(stacked: DataFrame) -> DataFrame:
-    """The combined table: stacked rows numbered from 1 by date and line.
-
-    Numbering costs a shuffle, so anything that does not need ``ridership_id`` reads the stacked rows.
-    """
-    return number_rows(stacked, ["period_date", "line_name", "data_source", "id"], "ridership_id").select(
-        "ridership_id",
-        "period_date",
-        "line_name",
-        "operator",
-        "daily_avg_passengers",
-        "total_passengers",
-        "revenue_thb",
-        "data_source",
-        "grain",
-    )
+    return monthly.sparkSession.sql(STACKED_RIDERSHIP, monthly_ridership=monthly, fiscal_ridership=fiscal)
 
 
-def line_month_sums(stacked: DataFrame) -> DataFrame:
+def line_month_sums(stacked: DataFrame, *further: Column) -> DataFrame:
     """Exact sums and counts for each line and month. Sums of separate batches can be added up later."""
     return stacked.groupBy(month_start("period_date").alias("report_month"), "line_name").agg(
         F.sum("daily_avg_passengers").alias("daily_sum"),
         F.count("daily_avg_passengers").alias("daily_count"),
         F.sum("total_passengers").alias("total_passengers"),
         F.sum("revenue_thb").alias("total_revenue_thb"),
+        *further,
     )
 
 
-def monthly_line_stats(sums: DataFrame) -> DataFrame:
-    """:func:`line_month_sums` for people: the unrounded daily mean and how many reports are behind it."""
-    return sums.select(
+def monthly_line_stats(stacked: DataFrame) -> DataFrame:
+    """The unrounded daily mean and the sums of each line and month, and the number of all its reports."""
+    return line_month_sums(stacked, F.count("*").alias("report_count")).select(
         *LINE_MONTH,
-        operator_of_line(F.col("line_name")).alias("operator"),
-        F.col("daily_count").alias("report_count"),
+        F.expr(_OPERATOR),
+        "report_count",
         F.try_divide("daily_sum", "daily_count").cast("double").alias("avg_daily_passengers"),
         "total_passengers",
         "total_revenue_thb",
@@ -114,7 +112,7 @@ def compare_lines(sums: DataFrame, by_calendar: bool = False) -> DataFrame:
     share = settled(F.try_divide(mean.cast("double") * 100, "market"))
     return ranked.join(markets, "report_month", "left").select(
         *LINE_MONTH,
-        operator_of_line(F.col("line_name")).alias("operator"),
+        F.expr(_OPERATOR),
         "avg_daily_passengers",
         "total_passengers",
         "total_revenue_thb",

@@ -28,7 +28,7 @@ def _exact_mean(amount: Column | str) -> Column:
 def monthly_series(monthly: DataFrame) -> DataFrame:
     """Each line's mean positive ``daily`` passengers and ``revenue`` in the months that have passengers."""
     daily, revenue = (positive_or_null(F.col(name)) for name in ("daily_avg_passengers", "revenue_thb"))
-    line = canonical_line("line_name", MONTHLY_LINES).alias("line_name")
+    line = F.expr(canonical_line("line_name", MONTHLY_LINES)).alias("line_name")
     return (
         monthly.groupBy(line, month_start("report_month").alias("report_month"))
         .agg(

@@ -1,10 +1,12 @@
-"""The staging layer: raw rows with standard names and believable measures."""
+"""The staging layer: raw rows with standard names and believable measures.
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+The models are SQL over ``{raw table}`` placeholders, because only a view that is defined by text lists its files
+anew whenever it is queried. The functions apply the same text to DataFrames.
+"""
 
-from railgauge.functions.arithmetic import positive_or_null
-from railgauge.functions.dates import CALENDAR_END, CALENDAR_START, fiscal_year_end, fiscal_year_start
+from pyspark.sql import DataFrame
+
+from railgauge.functions.dates import CALENDAR_END, CALENDAR_START, FISCAL_START_MONTH
 from railgauge.functions.names import (
     FISCAL_LINES,
     MONTHLY_LINES,
@@ -17,51 +19,45 @@ from railgauge.functions.names import (
 DEFAULT_EXITS = 2
 
 
-def _positive(*measures: str) -> list[Column]:
-    return [positive_or_null(F.col(name)).alias(name) for name in measures]
+def _positive(*measures: str) -> str:
+    return ", ".join(f"IF({name} > 0, {name}, NULL) AS {name}" for name in measures)
+
+
+STAGED_MONTHLY_RIDERSHIP = f"""
+    SELECT id, report_month, {canonical_line("line_name", MONTHLY_LINES)} AS line_name,
+           {_positive("daily_avg_passengers", "monthly_total_passengers", "revenue_thb")},
+           'BEM' AS data_source, extracted_at
+    FROM {{monthly_ridership}}
+    WHERE daily_avg_passengers IS NOT NULL OR monthly_total_passengers IS NOT NULL"""
+
+STAGED_FISCAL_RIDERSHIP = f"""
+    SELECT id, fiscal_year, quarter, {canonical_line("line_name", FISCAL_LINES)} AS line_name,
+           make_date(fiscal_year - 1, {FISCAL_START_MONTH}, 1) AS period_start,
+           make_date(fiscal_year, {FISCAL_START_MONTH}, 1) - 1 AS period_end,
+           {_positive("daily_avg_passengers", "total_passengers", "revenue_thb")},
+           source_file, 'BTS' AS data_source, extracted_at
+    FROM {{fiscal_ridership}}
+    WHERE fiscal_year BETWEEN {CALENDAR_START.year} AND {CALENDAR_END.year}"""
+
+STAGED_STATIONS = f"""
+    SELECT station_code, {title_case("trim(name_en)")} AS name_en, trim(name_th) AS name_th,
+           {canonical_line("line_name", STATION_LINES)} AS line_name, {canonical_operator("operator")} AS operator,
+           latitude, longitude, opened_date, coalesce(num_exits, {DEFAULT_EXITS}) AS num_exits,
+           coalesce(is_interchange, false) AS is_interchange, interchange_lines
+    FROM {{stations}}
+    WHERE station_code IS NOT NULL"""
 
 
 def stage_monthly_ridership(raw: DataFrame) -> DataFrame:
     """Rows that report a passenger count. Counts that are zero or negative keep their row but become null."""
-    return raw.where("daily_avg_passengers IS NOT NULL OR monthly_total_passengers IS NOT NULL").select(
-        "id",
-        "report_month",
-        canonical_line("line_name", MONTHLY_LINES).alias("line_name"),
-        *_positive("daily_avg_passengers", "monthly_total_passengers", "revenue_thb"),
-        F.lit("BEM").alias("data_source"),
-        "extracted_at",
-    )
+    return raw.sparkSession.sql(STAGED_MONTHLY_RIDERSHIP, monthly_ridership=raw)
 
 
 def stage_fiscal_ridership(raw: DataFrame) -> DataFrame:
     """Rows of the calendar's fiscal years, each with the bounds of its whole year whatever its quarter."""
-    year = F.col("fiscal_year")
-    return raw.where(year.between(CALENDAR_START.year, CALENDAR_END.year)).select(
-        "id",
-        "fiscal_year",
-        "quarter",
-        canonical_line("line_name", FISCAL_LINES).alias("line_name"),
-        fiscal_year_start(year).alias("period_start"),
-        fiscal_year_end(year).alias("period_end"),
-        *_positive("daily_avg_passengers", "total_passengers", "revenue_thb"),
-        "source_file",
-        F.lit("BTS").alias("data_source"),
-        "extracted_at",
-    )
+    return raw.sparkSession.sql(STAGED_FISCAL_RIDERSHIP, fiscal_ridership=raw)
 
 
 def stage_stations(raw: DataFrame) -> DataFrame:
     """Stations with tidy names, standard lines and operators, and defaults for exits and interchange."""
-    return raw.where("station_code IS NOT NULL").select(
-        "station_code",
-        title_case(F.trim("name_en")).alias("name_en"),
-        F.trim("name_th").alias("name_th"),
-        canonical_line("line_name", STATION_LINES).alias("line_name"),
-        canonical_operator(F.col("operator")).alias("operator"),
-        "latitude",
-        "longitude",
-        "opened_date",
-        F.coalesce("num_exits", F.lit(DEFAULT_EXITS)).alias("num_exits"),
-        F.coalesce("is_interchange", F.lit(False)).alias("is_interchange"),
-        "interchange_lines",
-    )
+    return raw.sparkSession.sql(STAGED_STATIONS, stations=raw)

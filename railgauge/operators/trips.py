@@ -9,6 +9,7 @@ from railgauge.functions.geo import haversine_km
 from railgauge.functions.names import STATION_LINES, canonical_line
 from railgauge.operators.calendar import flag_holidays
 from railgauge.operators.lookups import lookup_table
+from railgauge.operators.routes import attach_stations
 
 LABEL = "travel_time_min"
 
@@ -25,7 +26,7 @@ def resolve_trips(trips: DataFrame, stations: DataFrame) -> DataFrame:
 
     Names must match exactly. Of several stations with one name, that with the lowest id is meant.
     """
-    line = canonical_line("line_name", STATION_LINES).alias("line_name")
+    line = F.expr(canonical_line("line_name", STATION_LINES)).alias("line_name")
     places = stations.select("name_en", "id", F.struct(line, "latitude", "longitude").alias("place"))
     by_name = lookup_table(places, "name_en", "id", ["place"])
     coordinates = ("start.latitude", "start.longitude", "end.latitude", "end.longitude")
@@ -73,6 +74,17 @@ def trip_features(trips: DataFrame, stations: DataFrame, holidays: DataFrame) ->
     )
 
 
+def journeys_of_measurements(travel: DataFrame, stations: DataFrame) -> DataFrame:
+    """Route measurements as journeys to estimate, between the names of their stations; null for an unknown code."""
+    return attach_stations(travel, stations).selectExpr(
+        "id AS request_id",
+        "from_station_name AS origin",
+        "to_station_name AS destination",
+        "captured_date AS trip_date",
+        "hour(captured_at) AS trip_hour",
+    )
+
+
 def measured(trips: DataFrame) -> DataFrame:
     """Trips or trip features that have a finite travel time."""
     return trips.where(is_finite(LABEL))

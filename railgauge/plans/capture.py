@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railgauge.functions.dates import chosen_slots, time_literal, time_slot
+from railgauge.functions.dates import chosen_slots, time_slot
 from railgauge.operators.capture_plan import route_requests
 from railgauge.operators.responses import measurements, parse_responses
 from railgauge.plans.ingest import Counts, LoadReport, load_once
@@ -15,6 +15,7 @@ from railgauge.sources.tables import AppendTable, new_load_id
 from railgauge.sources.warehouse import Warehouse
 
 RESPONSE_LOADS = "responses"
+CAPTURE_TIME = "captured_at"
 
 
 def write_route_requests(
@@ -40,19 +41,21 @@ def capture_travel_times(deliveries: DataFrame, warehouse: Warehouse, slot: str
         new = unseen_responses(responses, warehouse.raw("travel_times"))
         return measurements(new), {"dropped": dropped}
 
-    return load_once(warehouse, "travel_times", new_load_id(RESPONSE_LOADS), prepare)
+    return load_once(warehouse, "travel_times", new_load_id(RESPONSE_LOADS), prepare, dated_by=CAPTURE_TIME)
+
+
+def capture_days(responses: DataFrame) -> list[date]:
+    """The distinct days of a batch, whose number the calendar bounds."""
+    return responses.agg(F.collect_set(F.to_date(CAPTURE_TIME))).first()[0]
 
 
 def unseen_responses(responses: DataFrame, table: AppendTable) -> DataFrame:
     """The responses that no earlier load of ``table`` holds.
 
-    A repeat has the capture time of its original, so only that stretch of the table is read.
+    A repeat has the capture time of its original, so only the loads that hold one of the batch's days are read.
+    A very late delivery adds its own day, and not those in between.
     """
     if not any(load_id.startswith(RESPONSE_LOADS) for load_id in table.load_ids()):
         return responses
-    first, last = responses.agg(F.min("captured_at"), F.max("captured_at")).first()
-    if first is None:
-        return responses
-    stored = table.read_loads(RESPONSE_LOADS, responses.select("response_id", "captured_at").schema)
-    seen = stored.where(F.col("captured_at").between(time_literal(first), time_literal(last)))
+    seen = table.read_days(capture_days(responses), CAPTURE_TIME, responses.select("response_id", CAPTURE_TIME).schema)
     return responses.join(seen.select("response_id"), "response_id", "left_anti")

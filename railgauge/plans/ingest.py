@@ -40,13 +40,17 @@ class LoadReport:
 
 
 def load_once(
-    warehouse: Warehouse, table: str, load_id: str, prepare: Callable[[], tuple[DataFrame, Counts]]
+    warehouse: Warehouse,
+    table: str,
+    load_id: str,
+    prepare: Callable[[], tuple[DataFrame, Counts]],
+    dated_by: str | None = None,
 ) -> LoadReport:
     """Append the rows that ``prepare`` gives, or repeat the earlier report if this load is already there."""
     raw = warehouse.raw(table)
     if not raw.has_load(load_id):
         rows, counts = prepare()
-        warehouse.load(table, rows, load_id, counts)
+        warehouse.load(table, rows, load_id, counts, dated_by)
     report = LoadReport(table, load_id, raw.load_size(load_id), raw.load_notes(load_id))
     log.info("%s", report)
     return report
@@ -62,12 +66,13 @@ def ingest_pages(inputs: TableSource, warehouse: Warehouse, load_time: datetime)
 
     def prepare() -> tuple[DataFrame, Counts]:
         parsed = checkpoint(pages.parse_pages(spread(inputs.read("ridership_pages"))))
-        figures = pages.page_figures(parsed)
-        records, rejected, quarantined = run_together(
-            warehouse.spark,
-            pages.page_records(parsed).count,
-            lambda: warehouse.quarantine("page_figures").append(rejected_rows(figures), load_id),
-            lambda: quarantine_pages(parsed, warehouse),
+
+        def screen_figures() -> tuple[DataFrame, int]:
+            figures = checkpoint(pages.page_figures(parsed))
+            return figures, warehouse.quarantine("page_figures").append(rejected_rows(figures), load_id)
+
+        records, (figures, rejected), quarantined = run_together(
+            warehouse.spark, pages.page_records(parsed).count, screen_figures, lambda: quarantine_pages(parsed, warehouse)
         )
         rows = accepted_rows(figures).drop("period_text", "value_text").withColumnRenamed("fetched_at", "extracted_at")
         return rows, {"records": records, "rejected": rejected, "quarantined_pages": quarantined}

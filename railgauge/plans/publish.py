@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from functools import partial
 from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from railgauge.operators import ridership, routes, staging
 from railgauge.operators.columns import small_table
@@ -26,25 +26,24 @@ _QUALITY_REPORT = "relation string, column_name string, check_name string, failu
 
 @dataclass(frozen=True)
 class Model:
-    """How to ``build`` a relation from its raw tables, and how to ``present`` it, as files keep no order."""
+    """How a relation comes from its raw tables: a view by SQL, a mart by a function of their DataFrames.
+
+    ``present`` puts a mart in reading order, as files keep none.
+    """
 
     layer: str
     raw_tables: tuple[str, ...]
-    build: Callable[..., DataFrame]
+    definition: str | Callable[..., DataFrame]
     present: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
 
-def _combined(monthly: DataFrame, fiscal: DataFrame) -> DataFrame:
-    return ridership.number_ridership(ridership.stack_ridership(monthly, fiscal))
-
-
 _FEEDS = ("monthly_ridership", "fiscal_ridership")
 
 MODELS = {
-    "stage_monthly_ridership": Model("staging", ("monthly_ridership",), staging.stage_monthly_ridership),
-    "stage_fiscal_ridership": Model("staging", ("fiscal_ridership",), staging.stage_fiscal_ridership),
-    "stage_stations": Model("staging", ("stations",), staging.stage_stations),
-    "ridership_combined": Model("intermediate", _FEEDS, _combined),
+    "stage_monthly_ridership": Model("staging", ("monthly_ridership",), staging.STAGED_MONTHLY_RIDERSHIP),
+    "stage_fiscal_ridership": Model("staging", ("fiscal_ridership",), staging.STAGED_FISCAL_RIDERSHIP),
+    "stage_stations": Model("staging", ("stations",), staging.STAGED_STATIONS),
+    "ridership_combined": Model("intermediate", _FEEDS, ridership.COMBINED_RIDERSHIP),
     "line_comparison": Model("marts", _FEEDS, ridership.line_comparison, ridership.newest_month_first),
     "peak_analysis": Model("marts", ("travel_times", "stations"), routes.peak_analysis, routes.slowest_first),
 }
@@ -54,15 +53,29 @@ def build_relation(source: TableSource, name: str) -> DataFrame:
     """The rows of a raw table or of a model, computed from ``source``."""
     if name not in MODELS:
         return source.read(name)
-    return MODELS[name].build(*map(source.read, MODELS[name].raw_tables))
+    model = MODELS[name]
+    raw = [source.read(table) for table in model.raw_tables]
+    if callable(model.definition):
+        return model.definition(*raw)
+    return raw[0].sparkSession.sql(model.definition, **dict(zip(model.raw_tables, raw)))
+
+
+def view_sql(source: TableSource, name: str) -> str:
+    """The query of a staging or intermediate model, over whatever ``source`` holds when it is run."""
+    model = MODELS[name]
+    return model.definition.format(**{table: f"({source.live_sql(table)})" for table in model.raw_tables})
+
+
+def create_view(spark: SparkSession, name: str, query: str) -> None:
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{name}` AS {query}")
 
 
 def publish_model(source: TableSource, warehouse: Warehouse, name: str) -> DataFrame:
-    """Publish one model, as a session view or as a rebuilt table, and return what was published."""
-    rows = build_relation(source, name)
+    """Publish one model, as a live session view or as a rebuilt table, and return what was published."""
     if LAYERS[MODELS[name].layer] == "view":
-        return warehouse.publish_view(name, rows)
-    warehouse.mart(name).replace(rows)
+        create_view(warehouse.spark, name, view_sql(source, name))
+        return warehouse.spark.table(name)
+    warehouse.mart(name).replace(build_relation(source, name))
     return MODELS[name].present(warehouse.mart(name).read())
 
 

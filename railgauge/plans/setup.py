@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from railgauge.operators.calendar import date_dimension
 from railgauge.operators.columns import small_table
 from railgauge.operators.constraints import accepted_rows, rejected_rows, verify_unique, with_reject_reason
+from railgauge.plans.star import FACT_MONTH
 from railgauge.runtime import run_together
 from railgauge.sources.inputs import InputFolder
 from railgauge.sources.schemas import SCHEMAS
@@ -26,6 +27,7 @@ def set_up_warehouse(inputs: InputFolder, warehouse: Warehouse) -> DataFrame:
     spark = warehouse.spark
     run_together(spark, *(partial(inputs.verify, table) for table in (*RAW_TABLES, "rail_lines")))
     marts = {table: small_table(spark, [], SCHEMAS[table]) for table in EMPTY_STAR_TABLES}
+    marts["fact_travel_time"] = marts["fact_travel_time"].selectExpr("*", f"int(NULL) AS {FACT_MONTH}")
     marts["dim_date"] = date_dimension(spark)
     sizes = run_together(
         spark,
@@ -61,5 +63,5 @@ def _create_line_dimension(inputs: InputFolder, warehouse: Warehouse) -> _Size:
 def _create_mart(warehouse: Warehouse, table: str, rows: DataFrame) -> _Size:
     mart = warehouse.mart(table)
     if not mart.exists():
-        mart.replace(rows)
+        mart.replace(rows, [FACT_MONTH] if FACT_MONTH in rows.columns else [])
     return "marts", table, mart.row_count(), 0

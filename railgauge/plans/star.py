@@ -16,7 +16,7 @@ from railgauge.sources.inputs import TableSource
 from railgauge.sources.warehouse import Warehouse
 
 # The travel-time fact is stored in one folder per month, yyyyMM.
-_MONTH = "month_id"
+FACT_MONTH = "month_id"
 
 
 def stored_calendar(warehouse: Warehouse) -> DataFrame:
@@ -36,8 +36,22 @@ def load_dim_line(inputs: TableSource, warehouse: Warehouse) -> DataFrame:
 
 def load_dim_station(source: TableSource, warehouse: Warehouse, load_date: date) -> DataFrame:
     """Insert or update stations by code. A code listed twice is taken from its row with the lowest id."""
+    listed = top_row_per_key(source.read("stations"), ["station_code"], ["id"], highest=False)
+    return _upsert_stations(stage_stations(listed), warehouse, load_date)
+
+
+def apply_station_changes(inputs: TableSource, warehouse: Warehouse, load_date: date) -> DataFrame:
+    """Update or insert each code's newest record of ``station_changes``, keeping all existing keys.
+
+    Records are whole, so a null clears a value. The latest ``loaded_at`` wins, a null one being the oldest, and
+    then the last to arrive. Applying the same changes again changes nothing.
+    """
+    newest = top_row_per_key(inputs.read("station_changes"), ["station_code"], ["loaded_at", "change_id"])
+    return _upsert_stations(stage_stations(newest), warehouse, load_date)
+
+
+def _upsert_stations(staged: DataFrame, warehouse: Warehouse, load_date: date) -> DataFrame:
     table = warehouse.mart("dim_station")
-    staged = stage_stations(top_row_per_key(source.read("stations"), ["station_code"], ["id"], highest=False))
 
     def verify(rows: DataFrame) -> None:
         run_together(
@@ -73,12 +87,12 @@ def load_fact_travel_time(source: TableSource, warehouse: Warehouse, load_date:
     # Rebalancing gathers each month into few files, yet splits a month that is too large for one task.
     facts = (
         star.travel_facts(source.read("travel_times"), stations)
-        .withColumn(_MONTH, F.expr("int(date_id div 100)"))
-        .hint("rebalance", _MONTH)
+        .withColumn(FACT_MONTH, F.expr("int(date_id div 100)"))
+        .hint("rebalance", FACT_MONTH)
     )
     station_keys = stations.select("station_key")
     keys = {"date_id": dates.select("date_id"), "from_station_key": station_keys, "to_station_key": station_keys}
-    warehouse.mart("fact_travel_time").replace(facts, [_MONTH], verify=lambda rows: verify_foreign_keys(rows, keys))
+    warehouse.mart("fact_travel_time").replace(facts, [FACT_MONTH], verify=lambda rows: verify_foreign_keys(rows, keys))
     return read_fact_travel_time(warehouse)
 
 
@@ -98,7 +112,7 @@ def load_star_schema(inputs: TableSource, source: TableSource, warehouse: Wareho
 def read_fact_travel_time(warehouse: Warehouse, between: tuple[date, date] | None = None) -> DataFrame:
     """The stored travel-time facts, or those from one date to another, opening only their months."""
     facts = warehouse.mart("fact_travel_time").read()
-    if between is not None and _MONTH in facts.columns:
+    if between is not None and FACT_MONTH in facts.columns:
         first, last = (int(f"{day:%Y%m%d}") for day in between)
-        facts = facts.where(F.col(_MONTH).between(first // 100, last // 100) & F.col("date_id").between(first, last))
-    return facts.drop(_MONTH)
+        facts = facts.where(F.col(FACT_MONTH).between(first // 100, last // 100) & F.col("date_id").between(first, last))
+    return facts.drop(FACT_MONTH)

@@ -1,6 +1,6 @@
 """Report extraction and hand-entered history in DuckDB SQL, over views named after the input tables."""
 
-from railgauge.queries.warehouse_sql import MONTHLY_LINE_NAME
+from railgauge.queries.warehouse_sql import LAYERS_AFTER_SETUP, MONTHLY_LINE_NAME, WAREHOUSE_SETUP
 
 # DuckDB's own \s knows ASCII white space only.
 _SPACE = r"[\s\v\x{85}\pZ]"
@@ -129,3 +129,19 @@ SELECT month AS report_month, line AS line_name,
        unnest(if(action = 'kept', stored_figure, corrected_figure)), action
 FROM decided
 """
+
+RELATION_SIZES_AROUND_BACKFILL = f"""
+WITH relations AS (
+    FROM ({LAYERS_AFTER_SETUP}) UNION ALL SELECT table_name, layer, 'table', loaded_rows FROM ({WAREHOUSE_SETUP})
+), loaded AS (
+    SELECT count(*) AS raw, count(coalesce(daily_avg_passengers, monthly_total_passengers)) AS staged
+    FROM ({LOAD_BACKFILL}) WHERE reject_reason IS NULL
+)
+SELECT relation, layer, materialized, row_count AS rows_at_open,
+       row_count + CASE
+           WHEN relation = 'monthly_ridership' THEN raw
+           WHEN relation IN ('stage_monthly_ridership', 'ridership_combined') THEN staged
+           ELSE 0
+       END AS rows_after_load
+FROM relations, loaded
+"""

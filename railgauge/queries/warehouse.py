@@ -5,10 +5,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from railgauge.operators import ridership
-from railgauge.plans import merges, publish, refresh
+from railgauge.operators.columns import small_table
+from railgauge.plans import catalog, ingest, merges, publish, refresh
 from railgauge.plans.setup import set_up_warehouse
 from railgauge.queries.context import LOAD_DATE, LOAD_TIME, open_run, stacked_ridership
 from railgauge.sources.inputs import InputFolder
+from railgauge.sources.warehouse import Warehouse
 
 LAST_PUBLICATION = datetime(2026, 1, 1)
 
@@ -50,7 +52,7 @@ def line_comparison_by_calendar(spark: SparkSession, data_dir: str) -> DataFrame
 
 def monthly_line_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's unrounded monthly figures and the number of reports behind them, which exposes repeats."""
-    return ridership.monthly_line_stats(ridership.line_month_sums(stacked_ridership(spark, data_dir)))
+    return ridership.monthly_line_stats(stacked_ridership(spark, data_dir))
 
 
 def peak_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,6 +65,20 @@ def publish_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish.publish_layers(*open_run(spark, data_dir))
 
 
+def open_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size of every relation as a later session sees it, on opening and after another writer's load."""
+    inputs, warehouse = open_run(spark, data_dir)
+    set_up_warehouse(inputs, warehouse)
+    publish.publish_layers(warehouse, warehouse)
+
+    reader = spark.newSession()
+    relations = catalog.open_warehouse(reader, warehouse.root.path)
+    at_open = catalog.row_counts(reader, relations)
+    ingest.load_backfill(inputs, Warehouse(spark, warehouse.root.path), LOAD_TIME)
+    sizes = [(*relation, *counts) for relation, *counts in zip(relations, at_open, catalog.row_counts(reader, relations))]
+    return small_table(spark, sizes, f"{catalog.RELATION_COLUMNS}, rows_at_open bigint, rows_after_load bigint")
+
+
 def monthly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line comparison after a whole monthly run: ingestion, all models and all assertions."""
     inputs, warehouse = open_run(spark, data_dir)

@@ -76,13 +76,13 @@ FROM (
 
 _LINE_MONTHS = f"""
 SELECT date_trunc('month', period_date)::DATE AS report_month, line_name, operator,
-       sum({cents("daily_avg_passengers")}) AS s, count(daily_avg_passengers) AS n,
+       sum({cents("daily_avg_passengers")}) AS s, count(daily_avg_passengers) AS n, count(*) AS report_count,
        s::DOUBLE / n AS m, sum(total_passengers) AS passengers, sum(revenue_thb) AS revenue
 FROM ({RIDERSHIP_COMBINED}) GROUP BY 1, 2, 3
 """
 
 MONTHLY_LINE_STATS = f"""
-SELECT report_month, line_name, operator, n AS report_count, m / 100 AS avg_daily_passengers,
+SELECT report_month, line_name, operator, report_count, m / 100 AS avg_daily_passengers,
        passengers::DECIMAL(28,2) AS total_passengers, revenue::DECIMAL(28,2) AS total_revenue_thb
 FROM ({_LINE_MONTHS})
 """
@@ -149,32 +149,24 @@ PUBLISH_LAYERS = " UNION ALL ".join(
     ]
 )
 
+_TOO_LONG = {
+    "monthly_ridership": "len(line_name) > 50",
+    "fiscal_ridership": "len(quarter) > 10 OR len(line_name) > 50 OR len(source_file) > 255",
+    "stations": """len(station_code) > 20 OR greatest(len(name_en), len(name_th)) > 100
+                   OR greatest(len(line_name), len(operator)) > 50""",
+    "travel_times": "greatest(len(from_station_code), len(to_station_code), len(time_slot)) > 20",
+}
+
+_LOADED_TABLES = ", ".join(f"{name} AS (FROM main.{name} WHERE ({rule}) IS NOT TRUE)" for name, rule in _TOO_LONG.items())
+LAYERS_AFTER_SETUP = f"WITH {_LOADED_TABLES} {PUBLISH_LAYERS}"
+
 WAREHOUSE_SETUP = " UNION ALL ".join(
     f"""SELECT '{layer}' AS layer, '{table}' AS table_name,
                count(*) FILTER (({too_long}) IS NOT TRUE) AS loaded_rows,
                count(*) FILTER ({too_long}) AS rejected_rows
         FROM {rows}"""
     for layer, table, rows, too_long in [
-        ("raw", "monthly_ridership", "monthly_ridership", "len(line_name) > 50"),
-        (
-            "raw",
-            "fiscal_ridership",
-            "fiscal_ridership",
-            "len(quarter) > 10 OR len(line_name) > 50 OR len(source_file) > 255",
-        ),
-        (
-            "raw",
-            "stations",
-            "stations",
-            """len(station_code) > 20 OR greatest(len(name_en), len(name_th)) > 100
-               OR greatest(len(line_name), len(operator)) > 50""",
-        ),
-        (
-            "raw",
-            "travel_times",
-            "travel_times",
-            "greatest(len(from_station_code), len(to_station_code), len(time_slot)) > 20",
-        ),
+        *(("raw", table, table, rule) for table, rule in _TOO_LONG.items()),
         (
             "marts",
             "dim_line",

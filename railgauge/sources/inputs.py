@@ -1,18 +1,24 @@
 """Delivered input tables, read under their declared schemas."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Protocol
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railgauge.sources.schemas import SCHEMAS, verify_schema
+from railgauge.sources.schemas import SCHEMAS, schema_of, verify_schema
+from railgauge.sources.tables import select_files
 
 
 class TableSource(Protocol):
     """Anything that serves raw tables by name: an input folder or a warehouse."""
 
-    def read(self, table: str) -> DataFrame: ...
+    def read(self, table: str) -> DataFrame:
+        """The rows that the table has now."""
+
+    def live_sql(self, table: str) -> str:
+        """A query for the rows that the table has whenever it is run."""
 
 
 @dataclass(frozen=True)
@@ -21,19 +27,36 @@ class InputFolder:
 
     spark: SparkSession
     folder: str
+    _verified: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
 
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
 
     def read(self, table: str) -> DataFrame:
+        self.verify(table)
         return self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
 
+    def live_sql(self, table: str) -> str:
+        self.verify(table)
+        return select_files(self.path(table), schema_of(table))
+
     def verify(self, table: str) -> None:
-        """Fail on a missing or mistyped column. A plain read would fill a missing one with nulls."""
-        verify_schema(table, self.spark.read.parquet(self.path(table)).schema)
+        """Fail on a missing or mistyped column, which Spark would fill with nulls. One footer is read, once."""
+        if table in self._verified:
+            return
+        try:
+            found = self.spark.read.parquet(self.path(table)).schema
+        except AnalysisException as error:
+            if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+                # No file has landed yet, so there is nothing to be wrong.
+                return
+            raise
+        verify_schema(table, found)
+        self._verified.add(table)
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """The table's files as a stream, in the order in which they landed."""
+        self.verify(table)
         # By default Spark ignores a file that is dated a week before the newest, as a late copy may be.
         reader = self.spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", "36500d")
         if files_per_batch:

@@ -16,6 +16,11 @@ SCHEMAS = {
         line_name string NOT NULL, operator string NOT NULL, latitude decimal(10,7),
         longitude decimal(10,7), opened_date date, num_exits int, is_interchange boolean,
         interchange_lines array<string>, loaded_at timestamp_ntz""",
+    "station_changes": """
+        change_id bigint NOT NULL, station_code string NOT NULL, name_en string NOT NULL, name_th string,
+        line_name string NOT NULL, operator string NOT NULL, latitude decimal(10,7),
+        longitude decimal(10,7), opened_date date, num_exits int, is_interchange boolean,
+        interchange_lines array<string>, loaded_at timestamp_ntz""",
     "travel_times": """
         id bigint NOT NULL, from_station_code string NOT NULL, to_station_code string NOT NULL,
         time_slot string NOT NULL, duration_seconds int, distance_meters int,
@@ -38,6 +43,7 @@ SCHEMAS = {
     "trips": """
         trip_id bigint NOT NULL, trip_date date, trip_hour int, origin string, destination string,
         travel_time_min double""",
+    "journeys": "request_id bigint NOT NULL, origin string, destination string, trip_date date, trip_hour int",
     "station_demand": """
         site_id bigint NOT NULL, site_code string, site_name string, line_name string, latitude double,
         longitude double, is_interchange boolean, daily_est bigint, zone string""",

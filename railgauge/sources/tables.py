@@ -2,14 +2,20 @@
 
 An :class:`AppendTable` is a folder of ``load=<id>`` sub-folders and a :class:`SnapshotTable` one of
 ``version=<n>`` sub-folders. Each sub-folder holds plain Parquet and a small JSON summary.
+
+Before a load is published, its highest id and its days are noted in the names of empty folders under ``_tags``.
+A listing then answers what would otherwise take a read of every earlier load.
 """
 
+import json
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,16 +23,37 @@ from railgauge.sources.folders import Folder
 
 _SUMMARY = "_summary.json"
 _LOAD = "load="
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def write_rows(folder: Folder, rows: DataFrame, partition_by: Sequence[str] = (), notes: dict | None = None) -> int:
-    """Write ``rows`` and their summary into a new folder and return how many there were."""
-    figures = [F.count("*").alias("rows"), *([F.max("id").alias("highest_id")] if "id" in rows.columns else [])]
+def write_rows(
+    folder: Folder, rows: DataFrame, partition_by: Sequence[str] = (), notes: dict | None = None, **figures: Column
+) -> dict:
+    """Write ``rows`` into a new folder with a summary, which is returned: their number and any other ``figures``."""
     written = Observation()
-    rows.observe(written, *figures).write.partitionBy(*partition_by).parquet(folder.path)
+    named = (figure.alias(name) for name, figure in {"rows": F.count("*"), **figures}.items())
+    rows.observe(written, *named).write.partitionBy(*partition_by).parquet(folder.path)
     summary = {**written.get, "notes": notes or {}, "schema": rows.schema.jsonValue()}
     folder.write_json(_SUMMARY, summary)
-    return summary["rows"]
+    return summary
+
+
+def _files(file_format: str, path: str) -> str:
+    return f"{file_format}.`{path.replace('`', '``')}`"
+
+
+def select_files(path: str, schema: StructType) -> str:
+    """SQL for the given columns of the Parquet files under ``path``. They are listed each time that it is run."""
+    columns = (f"CAST(`{field.name}` AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)
+    return f"SELECT {', '.join(columns)} FROM {_files('parquet', path)}"
+
+
+def _day_masks(days: Iterable[date]) -> dict[str, int]:
+    """One tag for each month, with a bit for each of its days."""
+    masks = defaultdict(int)
+    for day in days:
+        masks[f"days-{day:%Y-%m}"] |= 1 << day.day
+    return masks
 
 
 def read_rows(folder: Folder) -> DataFrame:
@@ -64,19 +91,35 @@ class AppendTable:
         load_id: str | None = None,
         partition_by: Sequence[str] = (),
         notes: dict | None = None,
+        dated_by: str | None = None,
     ) -> int:
         """Add all of ``rows`` or none, and return the size of the load.
 
         A load whose id is already there is not written again, which makes retries safe. Columns beyond
         the declared schema are stored too; they say where a row came from and :meth:`read_load` shows them.
+        :meth:`read_days` finds the load by the days in column ``dated_by``.
         """
         load_id = load_id or new_load_id()
         if not re.fullmatch(r"[\w.-]+", load_id, re.ASCII):
             raise ValueError(f"A load id may hold letters, digits, '_', '.' and '-' only: {load_id!r}")
         if self.has_load(load_id):
             return self.load_size(load_id)
+        figures = {"highest_id": F.max("id")} if "id" in rows.columns else {}
+        if dated_by:
+            figures["days"] = F.collect_set(F.to_date(dated_by).cast("string"))
         with self.folder.publishing(f"{_LOAD}{load_id}") as draft:
-            return write_rows(draft, rows, partition_by, notes)
+            summary = write_rows(draft, rows, partition_by, notes, **figures)
+            tags = _day_masks(map(date.fromisoformat, summary.get("days", ())))
+            if "highest_id" in summary:
+                tags["highest_id"] = summary["highest_id"]
+            for name, value in tags.items():
+                (self.folder / "_tags" / name / f"{load_id}={json.dumps(value)}").create()
+        return summary["rows"]
+
+    def _tags(self, name: str) -> list[tuple[str, int | None]]:
+        """The loads with this tag, and its values. A load may be listed whose writer stopped before publishing it."""
+        entries = (entry.partition("=") for entry in (self.folder / "_tags" / name).suffixes())
+        return [(load_id, json.loads(value)) for load_id, _, value in entries]
 
     def load_size(self, load_id: str) -> int:
         return self._load(load_id).read_json(_SUMMARY)["rows"]
@@ -88,10 +131,20 @@ class AppendTable:
         return sum(map(self.load_size, self.load_ids()))
 
     def highest_id(self) -> int:
-        """The highest ``id``, or 0 without rows. Each load records its own, so no data is read."""
-        ids = (self._load(load_id).read_json(_SUMMARY)["highest_id"] for load_id in self.load_ids())
+        """The highest ``id``, or 0 without rows. It takes two listings, however many loads there are."""
+        loads, tagged = set(self.load_ids()), self._tags("highest_id")
+        ids = [highest for load_id, highest in tagged if load_id in loads]
+        ids += [self._load(load_id).read_json(_SUMMARY)["highest_id"] for load_id in loads.difference(dict(tagged))]
         return max((highest for highest in ids if highest is not None), default=0)
 
+    def read_days(self, days: Sequence[date], dated_by: str, schema: StructType) -> DataFrame:
+        """The given columns of the dated rows of some days. Loads without any of these days are not even listed."""
+        loads = {load for name, mask in _day_masks(days).items() for load, held in self._tags(name) if held & mask}
+        paths = [self._load(load_id).path for load_id in sorted(loads) if self.has_load(load_id)]
+        rows = self.folder.spark.read.schema(schema).parquet(*paths)
+        listed = ", ".join(f"DATE '{day}'" for day in days)
+        return rows.where(f"to_date({dated_by}) IN ({listed or 'NULL'})")
+
     def read_load(self, load_id: str) -> DataFrame:
         """The rows of one load, with all the columns that were stored."""
         return read_rows(self._load(load_id))
@@ -134,6 +187,11 @@ class SnapshotTable:
     def read(self) -> DataFrame:
         return read_rows(self._current())
 
+    def live_sql(self, schema: StructType | None = None) -> str:
+        """A query for the version that is current whenever it is run. The files of other versions are not read."""
+        rows = select_files(self.folder.path, schema or _stored_schema(self._current()))
+        return f"{rows} WHERE version = (SELECT max(version) FROM {_files('binaryFile', self.folder.path)})"
+
     def row_count(self) -> int:
         return self._current().read_json(_SUMMARY)["rows"]
 
@@ -154,7 +212,11 @@ class SnapshotTable:
         ``verify`` sees the written rows first; if it raises, the previous version stays current.
         """
         with self.folder.publishing_version() as draft:
-            count = write_rows(draft, rows, partition_by, notes)
+            count = write_rows(draft, rows, partition_by, notes)["rows"]
+            if partition_by and not count:
+                # Spark writes no file then, and a view finds the current version by its files.
+                partition = draft / "/".join(f"{name}={_NULL_PARTITION}" for name in partition_by)
+                rows.drop(*partition_by).limit(0).write.parquet(partition.path)
             if verify:
                 verify(read_rows(draft))
         return count

@@ -9,7 +9,7 @@ from railgauge.runtime import run_together
 from railgauge.sources.folders import Folder
 from railgauge.sources.inputs import InputFolder
 from railgauge.sources.schemas import schema_of
-from railgauge.sources.tables import AppendTable, SnapshotTable
+from railgauge.sources.tables import AppendTable, SnapshotTable, select_files
 
 RAW_TABLES = ("monthly_ridership", "fiscal_ridership", "stations", "travel_times")
 INITIAL_LOAD = "initial"
@@ -21,7 +21,6 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = Folder(spark, root)
-        self._views: set[str] = set()
 
     def raw(self, table: str) -> AppendTable:
         """Data as it was delivered, under its declared schema."""
@@ -31,6 +30,10 @@ class Warehouse:
         """A derived table that jobs rebuild or update."""
         return SnapshotTable(self.root / "marts" / table)
 
+    def mart_names(self) -> list[str]:
+        """The marts that have been published."""
+        return [name for name in (self.root / "marts").suffixes() if self.mart(name).exists()]
+
     def quarantine(self, table: str) -> AppendTable:
         """Input that could not be used, kept for inspection."""
         return AppendTable(self.root / "quarantine" / table)
@@ -43,6 +46,10 @@ class Warehouse:
         """The rows of a raw table."""
         return self.raw(table).read()
 
+    def live_sql(self, table: str) -> str:
+        """A query for a raw table that sees every finished load, whoever makes it and whenever."""
+        return select_files(self.raw(table).folder.path, schema_of(table))
+
     def needs_starting_data(self, table: str) -> bool:
         """Whether a raw table is still without loads. Its starting data must come first."""
         loads = self.raw(table).load_ids()
@@ -55,12 +62,13 @@ class Warehouse:
 
         def copy(table: str) -> None:
             if self.needs_starting_data(table):
-                inputs.verify(table)
                 self.raw(table).append(inputs.read(table), INITIAL_LOAD)
 
         run_together(self.spark, *(partial(copy, table) for table in tables))
 
-    def load(self, table: str, rows: DataFrame, load_id: str, notes: dict | None = None) -> int:
+    def load(
+        self, table: str, rows: DataFrame, load_id: str, notes: dict | None = None, dated_by: str | None = None
+    ) -> int:
         """Append ``rows`` to a raw table as one load and return their number.
 
         Columns that the rows lack become null. Rows without an ``id`` get a positive one above all existing
@@ -75,14 +83,4 @@ class Warehouse:
             for field in raw.schema
         ]
         origin = [name for name in given if name not in raw.schema.names]
-        count = raw.append(rows.select(*declared, *origin), load_id, notes=notes)
-        # Spark remembers which files a view reads, so the views must be told about the new ones.
-        for view in tuple(self._views):
-            self.spark.catalog.refreshTable(view)
-        return count
-
-    def publish_view(self, name: str, rows: DataFrame) -> DataFrame:
-        """Register a session view that follows this object's loads; after others', run ``REFRESH TABLE``."""
-        rows.createOrReplaceTempView(name)
-        self._views.add(name)
-        return self.spark.table(name)
+        return raw.append(rows.select(*declared, *origin), load_id, notes=notes, dated_by=dated_by)

@@ -5,12 +5,10 @@ without bound, so repeats are found by looking them up in the table that is bein
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from railgauge.functions.dates import time_literal
 from railgauge.operators import routes
 from railgauge.operators.responses import parse_responses, poll_health
-from railgauge.plans.capture import RESPONSE_LOADS, capture_travel_times, unseen_responses
+from railgauge.plans.capture import CAPTURE_TIME, RESPONSE_LOADS, capture_days, capture_travel_times, unseen_responses
 from railgauge.runtime import checkpoint, spread
 from railgauge.sources.inputs import InputFolder
 from railgauge.sources.schemas import schema_of
@@ -33,12 +31,10 @@ def stream_capture_health(inputs: InputFolder, warehouse: Warehouse, files_per_b
 
     def handle(batch: DataFrame, _: int) -> None:
         responses = checkpoint(parse_responses(spread(batch)).select("response_id", "captured_at", "outcome"))
-        outcomes.append(unseen_responses(responses, outcomes), new_load_id(RESPONSE_LOADS))
-        start, end = poll_health(responses).agg(F.min("window_start"), F.max("window_end")).first()
-        if start is not None:
-            # Recounting the windows, rather than adding to them, makes a repeated batch harmless.
-            touched = (F.col("captured_at") >= time_literal(start)) & (F.col("captured_at") < time_literal(end))
-            health.upsert(poll_health(outcomes.read().where(touched)), ["window_start"])
+        outcomes.append(unseen_responses(responses, outcomes), new_load_id(RESPONSE_LOADS), dated_by=CAPTURE_TIME)
+        if days := capture_days(responses):
+            # Recounting the windows of the batch's days, rather than adding to them, makes a repeated batch harmless.
+            health.upsert(poll_health(outcomes.read_days(days, CAPTURE_TIME, responses.schema)), ["window_start"])
 
     deliveries = inputs.stream("route_responses", files_per_batch)
     for_each_batch(deliveries, health.folder, handle)

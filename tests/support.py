@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from railgauge.sources.inputs import InputFolder
 from railgauge.sources.schemas import SCHEMAS, schema_of
 
-INPUT_TABLES = [name for name in SCHEMAS if not name.startswith(("dim_", "fact_"))]
+INPUT_TABLES = [name for name in SCHEMAS if not name.startswith(("dim_", "fact_", "journeys"))]
 
 # What a required column holds when a test does not care.
 _FILLERS = {"string": "x", "int": 2024, "date": "2024-01-01", "timestamp_ntz": "2024-01-01 08:00"}

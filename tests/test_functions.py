@@ -24,8 +24,13 @@ def check(spark):
     return run
 
 
+def as_column(rule, *arguments):
+    """A rule that works on SQL text as a column function."""
+    return lambda _: F.expr(rule("value", *arguments))
+
+
 def test_line_rules_differ_by_source(check):
-    check(lambda c: names.canonical_line(c, names.FISCAL_LINES), {"Gold total": "BTS Gold Line", " x ": " x "})
+    check(as_column(names.canonical_line, names.FISCAL_LINES), {"Gold total": "BTS Gold Line", " x ": " x "})
     check(
         lambda c: names.keyword_label(c, names.REPORT_HEADER_LINES),
         {"Gold total": "BTS Total", "สายสีลม": "BTS Silom Line", "green": None, None: None},
@@ -33,12 +38,13 @@ def test_line_rules_differ_by_source(check):
 
 
 def test_operators(check):
-    check(names.canonical_operator, {"bts": "BTSC", " BTS": " BTS", "Bem": "BEM", "the srtet co": "SRTET"})
-    check(names.operator_of_line, {"BTS x": "BTSC", "MRTx": "BEM", "mrt x": "Other"})
+    check(as_column(names.canonical_operator), {"bts": "BTSC", " BTS": " BTS", "Bem": "BEM", "the srtet co": "SRTET"})
+    check(as_column(names.operator_of_line), {"BTS x": "BTSC", "MRTx": "BEM", "mrt x": "Other"})
 
 
 def test_title_case_starts_a_word_after_any_separator(check):
-    check(names.title_case, {"mo-chit (OLD) 9TH": "Mo-Chit (Old) 9th", "é_a'b": "É_A'B", "": "", None: None})
+    cases = {"mo-chit (OLD) 9TH": "Mo-Chit (Old) 9th", "é_a'b": "É_A'B", "": "", None: None}
+    check(as_column(names.title_case), cases)
 
 
 def test_printed_numbers(check):

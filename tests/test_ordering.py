@@ -36,12 +36,12 @@ def test_a_frequent_value_is_numbered_by_several_tasks(skewed, settings):
     assert max(row.hot for row in sizes.collect()) < 10_000
 
 
-@pytest.mark.parametrize("rows_per_range", [70, 3_000, 1_000_000])
-def test_ranks_equal_those_of_a_window(skewed, rows_per_range):
+@pytest.mark.parametrize("most_window_rows", [70, 3_000, 1_000_000])
+def test_ranks_equal_those_of_a_window(skewed, most_window_rows):
     ranks = {"by_score": "score", "by_amount": "amount"}
     group = Window.partitionBy("line", "flag")
     expected = skewed.withColumns({n: F.rank().over(group.orderBy(F.desc_nulls_first(by))) for n, by in ranks.items()})
-    assert_same_rows(rank_within(skewed, ["line", "flag"], ranks, rows_per_range), expected)
+    assert_same_rows(rank_within(skewed, ["line", "flag"], ranks, most_window_rows), expected)
 
 
 def test_a_frequent_tie_is_ranked_by_several_tasks(spark, settings):
@@ -53,8 +53,8 @@ def test_a_frequent_tie_is_ranked_by_several_tasks(spark, settings):
 
 def test_nulls_rank_first_and_ties_leave_a_gap(spark):
     rows = spark.createDataFrame([(1, None), (1, 10), (1, 10), (1, 5)], "month int, value int")
-    for rows_per_range in (1, 100):
-        ranked = rank_within(rows, ["month"], {"rank": "value"}, rows_per_range)
+    for most_window_rows in (1, 100):
+        ranked = rank_within(rows, ["month"], {"rank": "value"}, most_window_rows)
         assert tuples(ranked, "rank", "value") == [(1, None), (2, 10), (2, 10), (4, 5)]
 
 

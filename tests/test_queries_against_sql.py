@@ -35,6 +35,7 @@ SQL = {
     warehouse.monthly_line_stats: warehouse_sql.MONTHLY_LINE_STATS,
     warehouse.peak_analysis: warehouse_sql.PEAK_ANALYSIS,
     warehouse.publish_layers: warehouse_sql.PUBLISH_LAYERS,
+    warehouse.open_warehouse: ingestion_sql.RELATION_SIZES_AROUND_BACKFILL,
     warehouse.travel_refresh: travel_sql.TRAVEL_REFRESH,
     warehouse.merge_calendar_holidays: warehouse_sql.MERGE_CALENDAR_HOLIDAYS,
     warehouse.merge_late_ridership: warehouse_sql.MERGE_LATE_RIDERSHIP,
@@ -117,5 +118,5 @@ def test_query_equals_its_sql(query, spark, data_dir, odd_dir, landing):
 @pytest.mark.parametrize("query", [warehouse.line_comparison, warehouse.peak_analysis], ids=["lines", "routes"])
 def test_marts_are_the_same_when_too_large_for_plain_windows(query, spark, odd_dir, monkeypatch):
     for module in (ridership, routes):
-        monkeypatch.setattr(module, "rank_within", partial(ordering.rank_within, rows_per_range=2))
+        monkeypatch.setattr(module, "rank_within", partial(ordering.rank_within, most_window_rows=2))
     assert_matches_sql(query(spark, odd_dir), SQL[query], odd_dir)
