@@ -1,5 +1,6 @@
 """The star schema: dimension and fact rows, and the reports that read them."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,15 @@ END_OF_TIME = date(9999, 12, 31)
 
 _KEPT_ON_UPDATE = ("zone", "effective_from", "effective_to")
 
+_HAS_SPEED = "FILTER (WHERE duration_seconds > 0 AND distance_meters IS NOT NULL)"
+_TRAVEL_SUMS = {
+    "samples": "count(*)",
+    "timed": "count(duration_seconds)",
+    "seconds": "sum(duration_seconds)",
+    "moving_meters": f"sum(distance_meters) {_HAS_SPEED}",
+    "moving_seconds": f"sum(duration_seconds) {_HAS_SPEED}",
+}
+
 
 def station_dimension(staged: DataFrame, load_date: date, first_key: int = 1) -> DataFrame:
     """Staged stations as new dimension rows, keyed in order of their codes."""
@@ -66,12 +76,17 @@ def ridership_facts(combined: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def travel_facts(travel: DataFrame, dim_station: DataFrame) -> DataFrame:
-    """One fact per measurement; unknown stations and dates get null keys."""
+def with_station_keys(travel: DataFrame, dim_station: DataFrame) -> DataFrame:
+    """Add the keys of the stations at both ends; unknown codes get null."""
     for end in ("from", "to"):
         keys = dim_station.selectExpr(f"station_code AS {end}_station_code", f"station_key AS {end}_station_key")
         travel = travel.join(keys, f"{end}_station_code", "left")
-    return travel.select(
+    return travel
+
+
+def travel_facts(travel: DataFrame, dim_station: DataFrame) -> DataFrame:
+    """One fact per measurement; unknown stations and dates get null keys."""
+    return with_station_keys(travel, dim_station).select(
         F.col("id").alias("travel_time_id"),
         calendar_key(F.col("captured_date")).alias("date_id"),
         "from_station_key",
@@ -95,17 +110,21 @@ def _with_dates(facts: DataFrame, dim_date: DataFrame, *attributes: str) -> Data
     return facts.join(F.broadcast(dim_date.select("date_id", *attributes)), "date_id")
 
 
-def travel_report(facts: DataFrame, dim_date: DataFrame, dim_station: DataFrame) -> DataFrame:
-    """Travel time and speed from line to line by quarter and slot."""
-    facts = _with_dates(facts, dim_date, "year", "quarter")
+def route_quarter_sums(dated: DataFrame, dim_date: DataFrame, route: Sequence[str]) -> DataFrame:
+    """The sums behind :func:`travel_report` for each ``route``, quarter and slot, of rows that have a ``date_id``."""
+    groups = _with_dates(dated, dim_date, "year", "quarter").groupBy(*route, "year", "quarter", "time_slot")
+    return groups.agg(*(F.expr(formula).alias(name) for name, formula in _TRAVEL_SUMS.items()))
+
+
+def travel_report(sums: DataFrame, dim_station: DataFrame) -> DataFrame:
+    """Travel time and speed from line to line by quarter and slot, from keyed :func:`route_quarter_sums`."""
     for end in ("from", "to"):
         lines = dim_station.selectExpr(f"station_key AS {end}_station_key", f"line_name AS {end}_line")
-        facts = facts.join(lines, f"{end}_station_key")
-    has_speed = "FILTER (WHERE duration_seconds > 0 AND distance_meters IS NOT NULL)"
-    return facts.groupBy("year", "quarter", "from_line", "to_line", "time_slot").agg(
-        F.count("*").alias("sample_count"),
-        F.expr("avg(duration_seconds) / 60 AS avg_duration_minutes"),
-        F.expr(f"3.6D * sum(distance_meters) {has_speed} / sum(duration_seconds) {has_speed} AS speed_kmh"),
+        sums = sums.join(lines, f"{end}_station_key")
+    return sums.groupBy("year", "quarter", "from_line", "to_line", "time_slot").agg(
+        F.expr("sum(samples) AS sample_count"),
+        F.expr("try_divide(sum(seconds), sum(timed)) / 60 AS avg_duration_minutes"),
+        F.expr("3.6D * sum(moving_meters) / sum(moving_seconds) AS speed_kmh"),
     )
 
 

@@ -1,19 +1,34 @@
 """Loading the star schema and reporting from it."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from railgauge.functions.dates import calendar_key
 from railgauge.operators import star
 from railgauge.operators.calendar import date_dimension
+from railgauge.operators.corrections import with_change_type
+from railgauge.operators.routes import ROUTE
 from railgauge.plans import star as loads
 from railgauge.queries.context import LOAD_DATE, open_run, stacked_ridership
 from railgauge.sources.inputs import InputFolder
 
+NEXT_LOAD_DATE = date(2027, 2, 5)
+
 
 def load_dim_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """The station dimension, with surrogate keys and validity dates."""
     return loads.load_dim_station(*open_run(spark, data_dir), LOAD_DATE)
 
 
+def apply_station_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The station dimension after the next month's changes, with what they did to each row."""
+    inputs, warehouse = open_run(spark, data_dir)
+    before = loads.load_dim_station(inputs, warehouse, LOAD_DATE)
+    return with_change_type(loads.apply_station_changes(inputs, warehouse, NEXT_LOAD_DATE), before, ["station_code"])
+
+
 def load_fact_ridership(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ridership fact, with dimension keys in place of dates and line names."""
     inputs, warehouse = open_run(spark, data_dir)
@@ -32,11 +47,12 @@ def star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def star_travel_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Travel time and speed between lines by quarter and slot. The facts are derived but not stored."""
+    """Travel time and speed between lines by quarter and slot. Measurements are summed before any is keyed."""
     inputs, warehouse = open_run(spark, data_dir)
     stations = loads.load_dim_station(inputs, warehouse, LOAD_DATE)
-    facts = star.travel_facts(inputs.read("travel_times"), stations)
-    return star.travel_report(facts, date_dimension(spark), stations)
+    dated = inputs.read("travel_times").withColumn("date_id", calendar_key(F.col("captured_date")))
+    sums = star.route_quarter_sums(dated, date_dimension(spark), ROUTE)
+    return star.travel_report(star.with_station_keys(sums, stations), stations)
 
 
 def star_ridership_report(spark: SparkSession, data_dir: str) -> DataFrame:
