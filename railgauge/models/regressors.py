@@ -2,11 +2,11 @@
 
 import math
 import time
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,18 +21,18 @@ from railgauge.models.encoding import (
     with_split,
 )
 from railgauge.operators.trips import LABEL, measured
-from railgauge.runtime import checkpoint, checkpoint_and_measure, run_together
+from railgauge.runtime import checkpoint, checkpoint_and_measure, run_together, spread
 
 PREDICTION = "predicted_min"
+WEIGHT = "trips"
 
 # MLlib's default of 32 bins would blur distance, the feature that matters most.
 _TREE_BINS = 128
 # Each task holds this much at once while growing the forest; the default of 256 overflows small executors.
 _HISTOGRAM_MEGABYTES = 24
-# Merging one partition's histograms takes about as long as scanning this many cells.
-_CELLS_PER_HISTOGRAM = 500
-_MOST_PARTS_PER_CELL = 16
-_WEIGHT = "trips"
+# Merging one partition's histograms takes about as long as scanning this many rows.
+_ROWS_PER_HISTOGRAM = 1_500
+_MOST_ROWS_PER_PARTITION = 1_000_000
 
 
 def default_regressors() -> dict[str, Estimator]:
@@ -40,12 +40,10 @@ def default_regressors() -> dict[str, Estimator]:
     return {
         # Full sets of indicators are collinear; the tiny penalty only picks one of the equal solutions.
         "linear": LinearRegression(regParam=1e-8),
-        # A leaf holds at least 0.1% of the trips, which bounds the forest's size at any volume of data.
         "forest": RandomForestRegressor(
             numTrees=100,
             maxDepth=15,
             featureSubsetStrategy="all",
-            minWeightFractionPerNode=0.001,
             maxBins=_TREE_BINS,
             maxMemoryInMB=_HISTOGRAM_MEGABYTES,
             cacheNodeIds=True,
@@ -77,54 +75,63 @@ def labelled_trips(features: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class TrainingData:
-    """Labelled trips reduced to ``cells``: one weighted row per side and combination of features.
+    """The labelled trips, computed once for all that a run fits and predicts, and the sizes of both sides."""
 
-    For a squared-error loss the mean label and the number of trips say all that the trips themselves do.
-    The network and the calendar bound the combinations, so training stops growing with the number of trips.
-    """
-
-    cells: DataFrame
+    trips: DataFrame
     train_size: int
     test_size: int
-    train_cells: int
 
     @classmethod
-    def of(cls, labelled: DataFrame) -> "TrainingData":
-        groups = labelled.groupBy("split", *NUMERIC_FEATURES, *CATEGORIES)
-        cells = groups.agg(F.avg(LABEL).alias(LABEL), F.count("*").alias(_WEIGHT))
-        trips = [f"sum(IF(split = '{side}', {_WEIGHT}, 0))" for side in ("train", "test")]
-        return cls(*checkpoint_and_measure(cells, *trips, "count_if(split = 'train')"))
+    def of(cls, features: DataFrame) -> "TrainingData":
+        sides = (f"count_if(split = '{side}')" for side in ("train", "test"))
+        return cls(*checkpoint_and_measure(labelled_trips(features), *sides))
+
+    @property
+    def training_trips(self) -> DataFrame:
+        return self.trips.where("split = 'train'")
 
+    @property
+    def test_trips(self) -> DataFrame:
+        return self.trips.where("split = 'test'")
 
-def _training_rows(data: TrainingData, encoder: PipelineModel, is_resampled: bool) -> DataFrame:
-    """The training cells as feature vectors, in a fixed layout so that a seeded fit is repeatable."""
-    cores = data.cells.sparkSession.sparkContext.defaultParallelism
+
+def _laid_out(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """MLlib seeds each partition, so their number and order follow from the data alone, never from the cluster."""
+    count = rows.count()
     # Scanning gets faster with more partitions and merging their histograms slower, hence the square root.
-    partitions = min(math.ceil(math.sqrt(data.train_cells / _CELLS_PER_HISTOGRAM)), cores)
-    inputs = (*CATEGORIES, *NUMERIC_FEATURES)
-    cells = data.cells.where("split = 'train'").repartition(partitions, *inputs).sortWithinPartitions(*inputs)
-    if is_resampled:
-        # A bootstrap draws rows, and would leave a single row out of a third of the trees however many trips
-        # it stood for. In parts, a busy cell is drawn about as evenly as its trips would be.
-        parts = f"int(least({_WEIGHT}, {_MOST_PARTS_PER_CELL}))"
-        cells = cells.withColumn(_WEIGHT, F.expr(f"explode(array_repeat({_WEIGHT} / {parts}, {parts}))"))
+    partitions = math.ceil(max(math.sqrt(count / _ROWS_PER_HISTOGRAM), count / _MOST_ROWS_PER_PARTITION))
+    return rows.repartition(partitions, *key).sortWithinPartitions(*key)
+
+
+def fit_regressor(regressor: Estimator, trips: DataFrame, encoder: PipelineModel) -> Model:
+    """Fit one regressor on some labelled trips, with the same result on any cluster.
+
+    A forest resamples the trips themselves. For the other models, whose loss is the squared error, the mean
+    label and the number of trips of each combination of features say all that those trips do; the network and
+    the calendar bound the combinations, so their training stops growing with the number of trips.
+    """
+    columns = {"featuresCol": VECTOR, "labelCol": LABEL}
+    if regressor.hasParam("bootstrap"):
+        rows = _laid_out(trips, ["trip_id"])
+    else:
+        inputs, columns["weightCol"] = (*CATEGORIES, *NUMERIC_FEATURES), WEIGHT
+        rows = trips.groupBy(*inputs).agg(F.avg(LABEL).alias(LABEL), F.count("*").alias(WEIGHT))
+        rows = _laid_out(checkpoint(rows), inputs) if regressor.hasParam("seed") else rows
     # Without their metadata, indicators are split like numbers, which is the same but quicker.
-    return checkpoint(encoder.transform(cells).select(VECTOR, LABEL, _WEIGHT).withMetadata(VECTOR, {}))
+    vectors = checkpoint(encoder.transform(rows).select(*columns.values()).withMetadata(VECTOR, {}))
+    return regressor.copy().setParams(**columns, predictionCol=PREDICTION).fit(vectors)
 
 
 def fit_models(data: TrainingData, regressors: Mapping[str, Estimator]) -> dict[str, FittedModel]:
     """Fit the regressors side by side on the training trips, behind one shared encoder."""
-    encoder = fit_encoder(data.cells)
-    resamples = {name: regressor.hasParam("bootstrap") for name, regressor in regressors.items()}
-    rows = {is_resampled: _training_rows(data, encoder, is_resampled) for is_resampled in set(resamples.values())}
+    encoder = fit_encoder(data.trips)
 
     def fit(name: str) -> FittedModel:
         started = time.perf_counter()
-        columns = {"featuresCol": VECTOR, "labelCol": LABEL, "weightCol": _WEIGHT, "predictionCol": PREDICTION}
-        model = regressors[name].copy().setParams(**columns).fit(rows[resamples[name]])
+        model = fit_regressor(regressors[name], data.training_trips, encoder)
         return FittedModel(PipelineModel([*encoder.stages, model]), time.perf_counter() - started)
 
-    return dict(zip(regressors, run_together(data.cells.sparkSession, *(partial(fit, name) for name in regressors))))
+    return dict(zip(regressors, run_together(data.trips.sparkSession, *(partial(fit, name) for name in regressors))))
 
 
 def predict_with_each(features: DataFrame, models: Mapping[str, FittedModel]) -> DataFrame:
@@ -139,10 +146,9 @@ def predict_with_each(features: DataFrame, models: Mapping[str, FittedModel]) ->
 
 def fit_and_predict(features: DataFrame, regressor: Estimator) -> DataFrame:
     """Fit one regressor on the training trips and predict every measured trip; no rows without any."""
-    labelled = labelled_trips(features)
-    data = TrainingData.of(labelled)
+    data = TrainingData.of(features)
     if data.train_size:
-        scored = fit_models(data, {"only": regressor})["only"].pipeline.transform(labelled)
+        scored = fit_models(data, {"only": regressor})["only"].pipeline.transform(spread(data.trips))
     else:
-        scored = labelled.withColumn(PREDICTION, F.lit(0.0)).where("false")
+        scored = data.trips.withColumn(PREDICTION, F.lit(0.0)).where("false")
     return scored.select("trip_id", "split", LABEL, PREDICTION)

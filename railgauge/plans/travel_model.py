@@ -1,7 +1,7 @@
 """Building features, training the travel-time model and applying it."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.sql import DataFrame
@@ -9,19 +9,14 @@ from pyspark.sql import functions as F
 
 from railgauge.models.encoding import encode_trips, feature_names, fit_vocabulary
 from railgauge.models.evaluation import Comparison
-from railgauge.models.regressors import (
-    PREDICTION,
-    TrainingData,
-    default_regressors,
-    fit_models,
-    labelled_trips,
-    predict_with_each,
-)
+from railgauge.models.regressors import PREDICTION, TrainingData, default_regressors, fit_models, predict_with_each
 from railgauge.models.store import ModelError, ModelStore
+from railgauge.models.tuning import CANDIDATES, FOLDS, Candidate, cross_validate
 from railgauge.operators import trips
 from railgauge.operators.columns import small_table
 from railgauge.runtime import checkpoint, run_together, spread
 from railgauge.sources.inputs import TableSource
+from railgauge.sources.schemas import schema_of, verify_schema
 from railgauge.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -35,6 +30,9 @@ RUN_TABLES = {
     "importances": "model_name string, feature string, importance double",
     "rejected_trips": "trip_id bigint, origin string, destination string, reject_reason string",
 }
+# What a tuning run saves besides, as ``fold_errors``.
+_FOLD_ERRORS = """
+    max_depth int, tree_count int, fold int, validation_size bigint, mae double, cv_mae double, is_best boolean"""
 
 
 def build_features(inputs: TableSource, journeys: DataFrame | None = None) -> DataFrame:
@@ -70,15 +68,44 @@ def train_travel_model(
 
     If either side of the split is empty, nothing is saved and the comparison has no rows.
     """
-    spark = store.folder.spark
-    data = TrainingData.of(labelled_trips(build_features(inputs)))
+    data = TrainingData.of(build_features(inputs))
     if not (data.train_size and data.test_size):
         log.warning("Too few measured trips: %d to train on and %d to test", data.train_size, data.test_size)
-        return small_table(spark, [], RUN_TABLES["comparison"])
+        return small_table(store.folder.spark, [], RUN_TABLES["comparison"])
+    _save_best(inputs, store, data, regressors or default_regressors())
+    return store.table("comparison")
+
+
+def tune_travel_model(
+    inputs: TableSource, store: ModelStore, candidates: Sequence[Candidate] = CANDIDATES, folds: int = FOLDS
+) -> DataFrame:
+    """Cross-validate boosted models, refit the winner on all training trips, test it and save it for scoring.
 
-    models = fit_models(data, regressors or default_regressors())
-    test_trips = labelled_trips(build_features(inputs, spread(inputs.read("trips")))).where("split = 'test'")
-    held_out = checkpoint(predict_with_each(test_trips, models))
+    Returns each candidate's error on each fold, and the winner's ``test_mae``. If a fold or the test side is
+    empty, nothing is saved and there are no rows.
+    """
+    spark, data = store.folder.spark, TrainingData.of(build_features(inputs))
+    outcome = cross_validate(data, candidates, folds) if data.test_size else None
+    if outcome is None:
+        log.warning("Too few measured trips for %d folds and a test", folds)
+        return small_table(spark, [], f"{_FOLD_ERRORS}, test_mae double")
+    notes = {"settings": outcome.best._asdict(), "folds": folds, "cv_mae": outcome.mean_error(outcome.best)}
+    errors = small_table(spark, outcome.rows(), _FOLD_ERRORS)
+    _save_best(inputs, store, data, {"boosted": outcome.best.regressor()}, notes, fold_errors=errors)
+    test_mae = F.when(F.col("is_best"), store.record()["metrics"]["mae"])
+    return store.table("fold_errors").withColumn("test_mae", test_mae)
+
+
+def _save_best(
+    inputs: TableSource,
+    store: ModelStore,
+    data: TrainingData,
+    regressors: Mapping[str, Estimator],
+    notes: dict | None = None,
+    **more_tables: DataFrame,
+) -> None:
+    spark, models = store.folder.spark, fit_models(data, regressors)
+    held_out = checkpoint(predict_with_each(spread(data.test_trips), models))
     comparison = Comparison.of(models, data, held_out)
     best = models[comparison.best].pipeline
     tables = {
@@ -87,13 +114,12 @@ def train_travel_model(
         "importances": small_table(spark, comparison.best_tree_importances(), RUN_TABLES["importances"]),
         "rejected_trips": trips.rejected_trips(inputs.read("trips"), inputs.read("stations")),
     }
-    store.save(best, comparison.record(), tables, lambda reloaded: _verify_same_predictions(best, reloaded, data))
-    return store.table("comparison")
+    record = comparison.record() | (notes or {})
+    store.save(best, record, tables | more_tables, lambda reloaded: _verify_same_predictions(best, reloaded, data))
 
 
 def _verify_same_predictions(fitted: PipelineModel, reloaded: PipelineModel, data: TrainingData) -> None:
-    cells = data.cells.where("split = 'test'")
-    expected = fitted.transform(cells).select(*cells.columns, F.col(PREDICTION).alias("expected"))
+    expected = fitted.transform(data.test_trips).select(*data.trips.columns, F.col(PREDICTION).alias("expected"))
     if not reloaded.transform(expected).where(F.col(PREDICTION) != F.col("expected")).isEmpty():
         raise ModelError("The model predicts other values after being saved and loaded")
 
@@ -122,3 +148,24 @@ def predict_travel_times(inputs: TableSource, store: ModelStore, warehouse: Ware
         lambda: unscorable.replace(trips.rejected_trips(requests, inputs.read("stations"))),
     )
     return predictions.read()
+
+
+def score_journeys(journeys: DataFrame, inputs: TableSource, store: ModelStore, warehouse: Warehouse) -> DataFrame:
+    """Store the saved model's estimate of each of a caller's journeys, or the reason why it has none.
+
+    ``journeys`` needs the columns declared under that name, and no label. Of ``inputs``, only the stations and
+    holidays are read, unless a model has to be trained first.
+    """
+    verify_schema("journeys", journeys.schema)
+    ensure_model(inputs, store)
+    asked = schema_of("journeys").names[1:]
+    requests = spread(journeys.selectExpr("request_id AS trip_id", *asked, f"double(NULL) AS {trips.LABEL}"))
+    scored = store.score(build_features(inputs, requests))
+    refused = trips.resolve_trips(requests, inputs.read("stations")).where("reject_reason IS NOT NULL")
+    estimates, rejected = warehouse.mart("journey_estimates"), warehouse.mart("rejected_journeys")
+    run_together(
+        warehouse.spark,
+        lambda: estimates.replace(scored.selectExpr("trip_id AS request_id", *asked, "distance_km", PREDICTION)),
+        lambda: rejected.replace(refused.selectExpr("trip_id AS request_id", *asked, "reject_reason")),
+    )
+    return estimates.read().unionByName(rejected.read(), allowMissingColumns=True)

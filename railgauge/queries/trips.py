@@ -8,7 +8,7 @@ from railgauge.models.store import ModelStore
 from railgauge.operators import trips
 from railgauge.plans import travel_model
 from railgauge.queries.context import open_run
-from railgauge.runtime import new_workspace, shared_folder, spread
+from railgauge.runtime import new_workspace, shared_folder
 from railgauge.sources.inputs import InputFolder
 from railgauge.streaming import trips as trip_stream
 
@@ -18,9 +18,7 @@ def _features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fit(spark: SparkSession, data_dir: str, model_name: str) -> DataFrame:
-    inputs = InputFolder(spark, data_dir)
-    features = travel_model.build_features(inputs, spread(inputs.read("trips")))
-    return fit_and_predict(features, default_regressors()[model_name])
+    return fit_and_predict(_features(spark, data_dir), default_regressors()[model_name])
 
 
 def _model_store(inputs: InputFolder) -> ModelStore:
@@ -118,6 +116,18 @@ def predict_travel_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return travel_model.predict_travel_times(inputs, _model_store(inputs), warehouse)
 
 
+def score_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved model's estimate of the journey behind every route measurement, or why there is none."""
+    inputs, warehouse = open_run(spark, data_dir)
+    journeys = trips.journeys_of_measurements(inputs.read("travel_times"), inputs.read("stations"))
+    return travel_model.score_journeys(journeys, inputs, _model_store(inputs), warehouse)
+
+
+def tune_travel_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cross-validated errors of four boosted models, and the test error of the best, which is saved."""
+    return travel_model.tune_travel_model(InputFolder(spark, data_dir), ModelStore(spark, new_workspace(spark)))
+
+
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifteen features that matter most to the better tree model of the saved training run."""
     return evaluation.top_features(_training_result(spark, data_dir, "importances"))

@@ -5,6 +5,8 @@ train the real candidates and take a few minutes.
 """
 
 import json
+import subprocess
+import sys
 from pathlib import Path
 
 import numpy as np
@@ -15,11 +17,13 @@ from pyspark.ml.functions import vector_to_array
 from railgauge.models import encoding, evaluation
 from railgauge.models.regressors import default_regressors, fit_and_predict, labelled_trips
 from railgauge.models.store import ModelError, ModelStore
+from railgauge.models.tuning import Candidate
 from railgauge.operators.columns import small_table
 from railgauge.operators.trips import measured
 from railgauge.plans import travel_model
 from railgauge.queries import trips
 from railgauge.sources.inputs import InputFolder
+from railgauge.sources.schemas import SCHEMAS, SchemaError
 from railgauge.streaming.trips import stream_score_trips
 from tests.support import Crash, assert_same_rows, tuples
 
@@ -115,13 +119,14 @@ def test_a_stopped_training_keeps_the_old_model_and_a_wrong_record_is_noticed(sp
 
 
 def test_nothing_is_trained_without_measured_trips(spark, landing):
-    for query in (trips.train_travel_model, trips.fit_forest, trips.feature_importance, trips.residual_histogram):
+    runs = (trips.train_travel_model, trips.tune_travel_model, trips.fit_forest)
+    for query in (*runs, trips.feature_importance, trips.residual_histogram):
         assert tuples(query(spark, landing.path)) == []
     assert tuples(trips.residual_summary(spark, landing.path)) == [(None, 0, None, None, None, None)]
 
 
 def test_a_missing_model_matters_only_when_there_is_a_trip_to_score(spark, landing):
-    for query in (trips.predict_travel_time, trips.stream_score_trips):
+    for query in (trips.predict_travel_time, trips.score_journeys, trips.stream_score_trips):
         assert tuples(query(spark, landing.path)) == []
     landing.add("stations", [{"name_en": "A", "latitude": 1, "longitude": 1}])
     landing.add("trips", [{"trip_date": "2024-01-01", "trip_hour": 8, "origin": "A", "destination": "A"}])
@@ -135,7 +140,64 @@ def test_identical_trips_are_predicted_at_their_mean(landing, name):
     trip = {"trip_date": "2024-01-01", "trip_hour": 8, "origin": "A", "destination": "A"}
     landing.add("trips", [trip | {"travel_time_min": float(minutes)} for minutes in range(20)])
     fitted = fit_and_predict(travel_model.build_features(landing.inputs), short_regressors()[name]).toPandas()
-    assert list(fitted.predicted_min) == pytest.approx([fitted.travel_time_min[fitted.split == "train"].mean()] * 20)
+    labels = fitted.travel_time_min[fitted.split == "train"]
+    # Each of the forest's three trees predicts the mean of its own resample of the trips.
+    slack = 3 * labels.sem() / 3**0.5 if name == "forest" else 1e-5
+    assert list(fitted.predicted_min) == [fitted.predicted_min[0]] * 20
+    assert fitted.predicted_min[0] == pytest.approx(labels.mean(), abs=slack)
+
+
+def forest_predictions(spark, folder: str) -> list[list]:
+    features = travel_model.build_features(InputFolder(spark, folder))
+    return [list(row) for row in tuples(fit_and_predict(features, short_regressors()["forest"]))]
+
+
+def test_the_forest_is_the_same_on_another_number_of_cores(spark, data_dir):
+    script = (
+        "import json; from railgauge.runtime import build_session; from tests import test_travel_model as tests; "
+        "spark = build_session('local[1]', {'spark.sql.shuffle.partitions': '3'}); "
+        f"print(json.dumps(tests.forest_predictions(spark, {data_dir!r})))"
+    )
+    on_one_core = subprocess.check_output([sys.executable, "-c", script], cwd=Path(__file__).parents[1], timeout=600)
+    assert_same_rows(json.loads(on_one_core.splitlines()[-1]), forest_predictions(spark, data_dir))
+
+
+def test_a_callers_journeys_are_scored_like_trips_or_refused_with_a_reason(spark, odd_dir, odd_store, landing, warehouse):
+    inputs = InputFolder(spark, odd_dir)
+    for table in ("stations", "public_holidays"):
+        landing.add(table, pq.read_table(f"{odd_dir}/{table}.parquet"))
+    journeys = inputs.read("trips").withColumnRenamed("trip_id", "request_id").drop("travel_time_min")
+    scored = travel_model.score_journeys(journeys, landing.inputs, odd_store, warehouse)
+
+    estimates = odd_store.score(travel_model.build_features(inputs)).select("trip_id", "distance_km", "predicted_min")
+    reasons = trips.rejected_trips(spark, odd_dir).select("trip_id", "reject_reason")
+    expected = estimates.unionByName(reasons, allowMissingColumns=True)
+    assert_same_rows(scored.select("request_id", *expected.columns[1:]), expected)
+    assert_same_rows(scored.select(journeys.columns), journeys)
+
+    no_journeys = small_table(spark, [], SCHEMAS["journeys"])
+    assert travel_model.score_journeys(no_journeys, landing.inputs, odd_store, warehouse).count() == 0
+    for broken in (journeys.drop("origin"), journeys.withColumn("trip_hour", journeys.trip_hour.cast("string"))):
+        with pytest.raises(SchemaError):
+            travel_model.score_journeys(broken, landing.inputs, odd_store, warehouse)
+
+
+def test_tuning_saves_the_candidate_with_the_lowest_cross_validated_error(spark, small_data_dir, tmp_path):
+    inputs, store = InputFolder(spark, small_data_dir), ModelStore(spark, str(tmp_path))
+    alone = travel_model.tune_travel_model(inputs, store, [Candidate(2, 1)], folds=2)
+    candidates = [Candidate(2, 1), Candidate(5, 1), Candidate(2, 3)]
+    report = travel_model.tune_travel_model(inputs, store, candidates, folds=2)
+    shorter = report.where("tree_count = 2 AND max_depth = 1")
+    assert_same_rows(shorter.select("fold", "mae"), alone.select("fold", "mae"))
+
+    rows, record = report.toPandas(), store.record()
+    by_candidate = rows.groupby(["tree_count", "max_depth"])
+    assert list(by_candidate.validation_size.sum()) == [record["train_size"]] * 3
+    assert list(rows.cv_mae) == pytest.approx(list(by_candidate.mae.transform("mean")))
+    assert list(rows.is_best) == list(rows.cv_mae == rows.cv_mae.min()) == list(rows.test_mae.notna())
+    assert record["settings"] == {"tree_count": 2, "max_depth": 3}
+    tested = store.score(labelled_trips(travel_model.build_features(inputs)).where("split = 'test'"))
+    assert rows.test_mae.max() == pytest.approx(tested.selectExpr("avg(abs(travel_time_min - predicted_min))").first()[0])
 
 
 def test_streamed_estimates_equal_the_batch_ones_across_restarts(spark, odd_dir, odd_store, landing, warehouse):
@@ -173,6 +235,18 @@ def test_the_real_forest_beats_the_mean_within_the_range_of_its_labels(spark, sm
     assert (test.travel_time_min - test.predicted_min).abs().mean() < baseline / 2
 
 
+@pytest.mark.slow
+def test_the_real_boosted_model_beats_the_mean_and_fits_closer_than_the_linear_one(spark, small_data_dir):
+    def training_error(fitted) -> float:
+        return ((fitted.travel_time_min - fitted.predicted_min)[fitted.split == "train"] ** 2).sum()
+
+    fitted = trips.fit_boosted(spark, small_data_dir).toPandas()
+    train, test = fitted[fitted.split == "train"], fitted[fitted.split == "test"]
+    baseline = (test.travel_time_min - train.travel_time_min.mean()).abs().mean()
+    assert (test.travel_time_min - test.predicted_min).abs().mean() <= baseline / 2
+    assert training_error(fitted) < training_error(trips.fit_linear(spark, small_data_dir).toPandas())
+
+
 @pytest.mark.slow
 def test_the_real_candidates_learn_the_sample_trips(spark, small_data_dir):
     comparison = trips.train_travel_model(spark, small_data_dir).toPandas().set_index("model_name")
