@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 
 from railgauge.functions.dates import NETWORK_TIME_ZONE, TIME_SLOTS
 from railgauge.models.store import ModelStore
-from railgauge.plans import capture, ingest, merges, publish, refresh, setup, star, study, travel_model
+from railgauge.models.tuning import CANDIDATES, FOLDS, Candidate
+from railgauge.plans import capture, catalog, ingest, merges, publish, refresh, setup, star, study, travel_model
 from railgauge.runtime import build_session
 from railgauge.sources.inputs import InputFolder
 from railgauge.sources.report_files import read_report_files
@@ -86,6 +87,12 @@ class Jobs:
         """Rebuild one --layer of models or all."""
         return publish.publish_layers(self.warehouse, self.warehouse, self.options.layer)
 
+    def open(self):
+        """Run an --sql query on the warehouse, or list its relations."""
+        spark = self.warehouse.spark
+        relations = catalog.open_warehouse(spark, self.warehouse.root.path)
+        return spark.sql(self.options.sql) if self.options.sql else catalog.describe(spark, relations)
+
     def update_comparison(self):
         """Fold new and late raw rows into the line comparison."""
         return merges.update_line_comparison(self.warehouse, self.warehouse).groupBy("change_type").count()
@@ -98,6 +105,10 @@ class Jobs:
         """Load the star schema's dimensions and both facts."""
         return star.load_star_schema(self.inputs, self.warehouse, self.warehouse, self.options.load_time.date())
 
+    def update_stations(self):
+        """Apply the station changes to the station dimension."""
+        return star.apply_station_changes(self.inputs, self.warehouse, self.options.load_time.date())
+
     def study(self):
         """Run and store the whole ridership analysis."""
         return study.ridership_study(self.inputs, self.warehouse, self.warehouse)
@@ -106,6 +117,15 @@ class Jobs:
         """Fit the travel-time regressors and save the best."""
         return travel_model.train_travel_model(self.inputs, self.model)
 
+    def tune(self):
+        """Cross-validate boosted --candidates and save the best."""
+        return travel_model.tune_travel_model(self.inputs, self.model, self.options.candidates, self.options.folds)
+
+    def score(self):
+        """Estimate the --journeys with the saved model."""
+        journeys = self.inputs.spark.read.parquet(self.options.journeys or self.inputs.path("journeys"))
+        return travel_model.score_journeys(journeys, self.inputs, self.model, self.warehouse)
+
     def predict(self):
         """Estimate the trips that await it with the saved model."""
         return travel_model.predict_travel_times(self.inputs, self.model, self.warehouse)
@@ -142,6 +162,10 @@ COMMANDS: dict[str, Callable[[Jobs], object]] = {
 }
 
 
+def _candidate(text: str) -> Candidate:
+    return Candidate(*map(int, text.split("x")))
+
+
 def _parser() -> argparse.ArgumentParser:
     listing = "\n".join(f"  {name:20}{method.__doc__}" for name, method in COMMANDS.items())
     parser = argparse.ArgumentParser(
@@ -152,7 +176,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     add = parser.add_argument
     add("job", choices=COMMANDS, metavar="JOB")
-    add("--inputs", required=True, help="folder with one <table>.parquet per input table")
+    add("--inputs", default=".", help="folder with one <table>.parquet per input table (default: this one)")
     add("--warehouse", required=True, help="root folder of the warehouse")
     add("--model", help="folder of the travel-time model (default: travel_model in the warehouse)")
     add(
@@ -163,6 +187,10 @@ def _parser() -> argparse.ArgumentParser:
     )
     add("--slot", choices=TIME_SLOTS)
     add("--layer", choices=publish.LAYERS)
+    add("--sql", help="query on the warehouse's tables and views")
+    add("--journeys", help="Parquet table of journeys to estimate (default: journeys.parquet in the inputs)")
+    add("--candidates", type=_candidate, nargs="+", default=CANDIDATES, metavar="TREESxDEPTH", help="such as 200x7")
+    add("--folds", type=int, default=FOLDS)
     add("--reports", help="folder of annual report files")
     add("--decoder", default="railgauge.sources.report_files:decode_pdf", help="module:function that reads a report")
     add("--files-per-batch", type=int, help="largest number of landed files in one batch of a stream")

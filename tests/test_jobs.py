@@ -131,6 +131,23 @@ def test_a_response_is_loaded_once_across_slots_and_runs(inputs, seeded):
     assert len(set(tuples(seeded.read("travel_times"), "id"))) == seeded.raw("travel_times").row_count() == 4
 
 
+def test_a_very_late_delivery_reads_only_the_loads_of_its_own_days(spark, seeded, tmp_path):
+    def deliver(*responses: tuple[int, str]):
+        rows = records("response_id captured_at body", *((*response, answer()) for response in responses))
+        return capture.capture_travel_times(frame(spark, "route_responses", rows), seeded)
+
+    days = ["2024-01-31 23:59", "2024-01-30", "2024-02-01", "2024-07-31", "2025-01-31", "2026-05-04", "2026-05-05"]
+    loads = [deliver(response).load_id for response in enumerate(days)]
+    for load_id in ["initial", *loads[1:-1]]:
+        for file in tmp_path.glob(f"**/travel_times/load={load_id}/[_p]*"):
+            # Spoiled on purpose: reading these rows or their summary would fail.
+            file.write_bytes(b"spoiled")
+    highest = seeded.raw("travel_times").highest_id()
+    report = deliver((0, days[0]), (6, days[6]), (7, days[0]), (8, "2026-05-06"))
+    assert tuples(report.rows(seeded), "response_id") == [(7,), (8,)]
+    assert min(tuples(report.rows(seeded), "id")) > (highest,)
+
+
 def test_requests_for_one_slot(inputs, warehouse):
     requests = capture.write_route_requests(inputs, warehouse, date(1970, 1, 1), "midday")
     ends = ("13.0000000,100.0000000", "13.1000000,100.1000000")
@@ -246,3 +263,5 @@ def test_the_command_line_signals_failed_assertions(landing, inputs, warehouse,
     landing.add("ridership_backfill", records(TYPED, ("2024-03-01", "teal", "1")))
     assert [run(job) for job in ("load-backfill", "test")] == [0, 1]
     assert "accepted_values" in capsys.readouterr().out
+    main(["open", "--warehouse", warehouse.root.path, "--sql", "SELECT max(line_name) FROM ridership_combined"])
+    assert "teal" in capsys.readouterr().out
