@@ -63,8 +63,8 @@ def test_matches_equal_brute_force_however_the_inputs_are_cut(spark, shard_bytes
     generator = random.Random(7)
     texts = {at: " ".join(random_words(generator, generator.randrange(50), 2 + at % 3)) for at in range(60)}
     items = [(at, " ".join(random_words(generator, generator.randrange(16), 2 + at % 4))) for at in range(25)]
-    found = find_contamination(documents(spark, texts.items()), small_table(spark, items, ITEMS), 4, shard_bytes, block_bytes)
-    result = by_id(found)
+    docs, benchmark = documents(spark, texts.items()), small_table(spark, items, ITEMS)
+    result = by_id(find_contamination(docs, benchmark, 4, shard_bytes, block_bytes))
     assert {at: (row.n_words, row.n_hit, row.item_ids) for at, row in result.items()} == by_windows(texts, items, 4)
     assert all(result[at].matches == longest_runs(text, items, 4) for at, text in texts.items())
 

@@ -29,7 +29,8 @@ def estimates(spark, pairs: list[tuple]) -> list[tuple]:
 @pytest.mark.parametrize(("n_words", "tolerance"), [(60, 1e-12), (20_000, 0.15)])
 def test_estimates_are_exact_for_short_texts_and_close_for_long_ones(spark, n_words, tolerance):
     words = random_words(random.Random(3), 3 * n_words)
-    pairs = [(" ".join(words[:n_words]), " ".join(words[at : 2 * n_words])) for at in range(0, n_words + 1, n_words // 4)]
+    shifts = range(0, n_words + 1, n_words // 4)
+    pairs = [(" ".join(words[:n_words]), " ".join(words[shift : 2 * n_words])) for shift in shifts]
     for pair, (resemblance, containment, distinct) in zip(pairs, estimates(spark, pairs)):
         first, second = map(shingles, pair)
         assert resemblance == pytest.approx(len(first & second) / len(first | second), abs=tolerance)

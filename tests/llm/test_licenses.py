@@ -44,7 +44,8 @@ def test_every_template_is_told_from_its_relatives(spark):
 
 
 def test_edits_lower_the_coverage_until_the_match_is_lost(spark):
-    edited = MIT.replace("free of charge, ", "").replace("AUTHORS OR", "MAKERS OF THIS FINE TOOL OR").replace("\n", "\n# ")
+    edited = MIT.replace("free of charge, ", "").replace("AUTHORS OR", "MAKERS OF THIS FINE TOOL OR")
+    edited = edited.replace("\n", "\n# ")
     [[(name, coverage, span)], half] = found(spark, f"# {edited}\nimport os", MIT[: len(MIT) // 2])
     n_words = len(re.findall(r"\w+", MIT))
     assert (name, span, half) == ("MIT", edited, []) and coverage == (n_words - 4) / n_words

@@ -40,7 +40,8 @@ def found(spark, *texts: str) -> list[list[tuple]]:
 
 def test_base_spans_equal_plain_regular_expressions_on_random_texts(spark):
     generator = random.Random(2)
-    pieces = [*"0123456789.. -+()@@_a😀é\n", "4111 1111 1111 1111", "a@b.c", "10.0.0.", "255", "256", "+1 555 010 ", "000"]
+    pieces = [*"0123456789.. -+()@@_a😀é\n", "4111 1111 1111 1111", "a@b.c", "10.0.0."]
+    pieces += ["255", "256", "+1 555 010 ", "000"]
     texts = ["".join(generator.choices(pieces, k=generator.randrange(80))) for _ in range(1_500)]
     texts += ["a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "0000000000001.2.3.4", "999.1.1.1.1", "4111111111111111@1.2.3.4"]
     for text, spans in zip(texts, column(pii.find_pii(documents(spark, texts)), "pii")):

@@ -103,7 +103,8 @@ def test_base_spans_equal_plain_regular_expressions_on_random_and_long_texts(spa
 
 
 def test_further_kinds_of_credentials():
-    text = "db://me:madeup@host ghp_" + "Z" * 36 + " -----BEGIN RSA PRIVATE KEY-----\nZZZZ\n-----END RSA PRIVATE KEY-----"
+    text = "db://me:madeup@host ghp_" + "Z" * 36
+    text += " -----BEGIN RSA PRIVATE KEY-----\nZZZZ\n-----END RSA PRIVATE KEY-----"
     assert [kind for kind, _, _ in findings(text)] == ["url_password", "prefixed_token", "private_key"]
 
 

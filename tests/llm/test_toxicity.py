@@ -16,7 +16,9 @@ LEXICON = toxicity.Lexicon({"idiot": 5.0, "trash": 4.0, "moron*": 5.0, "shut up"
 LABELS = "doc_id long, toxic int"
 
 
-@pytest.mark.parametrize("disguised", ["IDIOT!!", "1d10t", "іdіоt", "ｉｄｉｏｔ", "𝐢𝐝𝐢𝐨𝐭", "id\u200biot", "“idiot”", "idiot$$$"])
+@pytest.mark.parametrize(
+    "disguised", ["IDIOT!!", "1d10t", "іdіоt", "ｉｄｉｏｔ", "𝐢𝐝𝐢𝐨𝐭", "id\u200biot", "“idiot”", "idiot$$$"]
+)
 def test_folding_undoes_disguises(disguised):
     assert toxicity.fold(f"you {disguised}").startswith(" you idiot ")
 
