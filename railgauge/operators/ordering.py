@@ -44,6 +44,11 @@ def rank_within(
     return rows
 
 
+def without_ranks(rows: DataFrame, groups: Sequence[str], ranks: Mapping[str, str]) -> DataFrame:
+    """Stands in for :func:`rank_within` where no rank is read: they are null, and the plan stays lazy."""
+    return rows.withColumns(dict.fromkeys(ranks, F.lit(None).cast("int")))
+
+
 def top_row_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], highest: bool = True) -> DataFrame:
     """The whole row with the highest (or lowest) ``order`` for each key; nulls sort lowest.
 

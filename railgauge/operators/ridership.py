@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from railgauge.functions.arithmetic import growth_of_means, settled
 from railgauge.functions.dates import month_start
 from railgauge.functions.names import REPORT_TOTAL, operator_of_line
-from railgauge.operators.ordering import rank_within
+from railgauge.operators.ordering import rank_within, without_ranks
 from railgauge.operators.staging import STAGED_FISCAL_RIDERSHIP, STAGED_MONTHLY_RIDERSHIP
 
 LINE_MONTH = ("report_month", "line_name")
@@ -87,7 +87,7 @@ def add_line_month_sums(earlier: DataFrame, later: DataFrame) -> DataFrame:
     )
 
 
-def compare_lines(sums: DataFrame, by_calendar: bool = False) -> DataFrame:
+def compare_lines(sums: DataFrame, by_calendar: bool = False, with_ranks: bool = True) -> DataFrame:
     """Growth, market share and rank of every line in every month, from :func:`line_month_sums`.
 
     Growth looks twelve reports back, which is a year only for a line that reports every month; with
@@ -104,7 +104,8 @@ def compare_lines(sums: DataFrame, by_calendar: bool = False) -> DataFrame:
         year_ago = F.first(figures).over(months.rangeBetween(-12, -12))
     else:
         year_ago = F.lag(figures, REPORTS_PER_YEAR).over(line.orderBy("report_month"))
-    ranked = rank_within(means.withColumn("year_ago", year_ago), ["report_month"], {"ridership_rank": "daily_mean"})
+    rank = rank_within if with_ranks else without_ranks
+    ranked = rank(means.withColumn("year_ago", year_ago), ["report_month"], {"ridership_rank": "daily_mean"})
 
     # One row per calendar month, however many lines there are.
     markets = F.broadcast(ranked.groupBy("report_month").agg(F.sum(mean).cast("double").alias("market")))
@@ -125,9 +126,9 @@ def compare_lines(sums: DataFrame, by_calendar: bool = False) -> DataFrame:
     )
 
 
-def line_comparison(monthly: DataFrame, fiscal: DataFrame) -> DataFrame:
+def line_comparison(monthly: DataFrame, fiscal: DataFrame, with_ranks: bool = True) -> DataFrame:
     """The line comparison of the two raw feeds, in no particular order."""
-    return compare_lines(line_month_sums(stack_ridership(monthly, fiscal)))
+    return compare_lines(line_month_sums(stack_ridership(monthly, fiscal)), with_ranks=with_ranks)
 
 
 def newest_month_first(comparison: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from railgauge.functions.arithmetic import rounded_ratio, sample_variance, sum_o
 from railgauge.functions.dates import BASELINE_SLOT, RUSH_SLOTS, in_calendar, is_weekend, month_start
 from railgauge.operators.calendar import flag_holidays
 from railgauge.operators.lookups import lookup_table
-from railgauge.operators.ordering import rank_within, top_row_per_key
+from railgauge.operators.ordering import rank_within, top_row_per_key, without_ranks
 
 ROUTE = ("from_station_code", "to_station_code")
 ROUTE_SLOT = (*ROUTE, "time_slot")
@@ -119,10 +119,11 @@ def _route_timings(travel: DataFrame) -> DataFrame:
     )
 
 
-def peak_analysis(travel: DataFrame, stations: DataFrame) -> DataFrame:
+def peak_analysis(travel: DataFrame, stations: DataFrame, with_ranks: bool = True) -> DataFrame:
     """Duration, variability, speed, ranks and rush-hour penalty of every well-sampled route and slot."""
     ranks = {"slowest_rank": "avg_duration_minutes", "most_variable_rank": "duration_variance"}
-    ranked = rank_within(_route_timings(travel), ["time_slot", "is_weekend"], ranks)
+    rank = rank_within if with_ranks else without_ranks
+    ranked = rank(_route_timings(travel), ["time_slot", "is_weekend"], ranks)
     return attach_stations(ranked, stations).select(*PEAK_COLUMNS)
 
 

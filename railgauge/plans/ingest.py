@@ -72,7 +72,10 @@ def ingest_pages(inputs: TableSource, warehouse: Warehouse, load_time: datetime)
             return figures, warehouse.quarantine("page_figures").append(rejected_rows(figures), load_id)
 
         records, (figures, rejected), quarantined = run_together(
-            warehouse.spark, pages.page_records(parsed).count, screen_figures, lambda: quarantine_pages(parsed, warehouse)
+            warehouse.spark,
+            pages.page_records(parsed).count,
+            screen_figures,
+            lambda: quarantine_pages(parsed, warehouse),
         )
         rows = accepted_rows(figures).drop("period_text", "value_text").withColumnRenamed("fetched_at", "extracted_at")
         return rows, {"records": records, "rejected": rejected, "quarantined_pages": quarantined}

@@ -49,14 +49,17 @@ MODELS = {
 }
 
 
-def build_relation(source: TableSource, name: str) -> DataFrame:
-    """The rows of a raw table or of a model, computed from ``source``."""
+def build_relation(source: TableSource, name: str, with_ranks: bool = True) -> DataFrame:
+    """The rows of a raw table or of a model, computed from ``source``.
+
+    Ranking stores a whole mart. Without ranks, Spark computes only the columns that the caller goes on to read.
+    """
     if name not in MODELS:
         return source.read(name)
     model = MODELS[name]
     raw = [source.read(table) for table in model.raw_tables]
     if callable(model.definition):
-        return model.definition(*raw)
+        return model.definition(*raw, with_ranks)
     return raw[0].sparkSession.sql(model.definition, **dict(zip(model.raw_tables, raw)))
 
 
@@ -113,12 +116,12 @@ class QualityResult:
 def run_assertions(source: TableSource, warehouse: Warehouse) -> QualityResult:
     """Evaluate every assertion, whatever fails, and store the report as ``quality_report``.
 
-    A mart is tested as published; one that has not been published is computed for the test.
+    A mart is tested as published; one that has not been published is computed for the test, up to its ranks.
     """
 
     def check(relation: str) -> list[tuple]:
         mart = warehouse.mart(relation)
-        rows = mart.read() if mart.exists() else build_relation(source, relation)
+        rows = mart.read() if mart.exists() else build_relation(source, relation, with_ranks=False)
         failures = count_failures(rows, ASSERTIONS[relation])
         return [(relation, item.column, item.check, count, count == 0) for item, count in failures.items()]
 

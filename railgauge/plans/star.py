@@ -114,5 +114,6 @@ def read_fact_travel_time(warehouse: Warehouse, between: tuple[date, date] | Non
     facts = warehouse.mart("fact_travel_time").read()
     if between is not None and FACT_MONTH in facts.columns:
         first, last = (int(f"{day:%Y%m%d}") for day in between)
-        facts = facts.where(F.col(FACT_MONTH).between(first // 100, last // 100) & F.col("date_id").between(first, last))
+        in_months = facts.where(F.col(FACT_MONTH).between(first // 100, last // 100))
+        facts = in_months.where(F.col("date_id").between(first, last))
     return facts.drop(FACT_MONTH)

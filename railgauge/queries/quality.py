@@ -12,7 +12,7 @@ from railgauge.sources.inputs import InputFolder
 
 
 def _relations(spark: SparkSession, data_dir: str) -> checks.Relations:
-    return partial(build_relation, InputFolder(spark, data_dir))
+    return partial(build_relation, InputFolder(spark, data_dir), with_ranks=False)
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,7 +75,8 @@ def open_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     relations = catalog.open_warehouse(reader, warehouse.root.path)
     at_open = catalog.row_counts(reader, relations)
     ingest.load_backfill(inputs, Warehouse(spark, warehouse.root.path), LOAD_TIME)
-    sizes = [(*relation, *counts) for relation, *counts in zip(relations, at_open, catalog.row_counts(reader, relations))]
+    after_load = catalog.row_counts(reader, relations)
+    sizes = [(*relation, *counts) for relation, *counts in zip(relations, at_open, after_load)]
     return small_table(spark, sizes, f"{catalog.RELATION_COLUMNS}, rows_at_open bigint, rows_after_load bigint")
 
 

@@ -157,8 +157,8 @@ _TOO_LONG = {
     "travel_times": "greatest(len(from_station_code), len(to_station_code), len(time_slot)) > 20",
 }
 
-_LOADED_TABLES = ", ".join(f"{name} AS (FROM main.{name} WHERE ({rule}) IS NOT TRUE)" for name, rule in _TOO_LONG.items())
-LAYERS_AFTER_SETUP = f"WITH {_LOADED_TABLES} {PUBLISH_LAYERS}"
+_LOADED = ", ".join(f"{name} AS (FROM main.{name} WHERE ({rule}) IS NOT TRUE)" for name, rule in _TOO_LONG.items())
+LAYERS_AFTER_SETUP = f"WITH {_LOADED} {PUBLISH_LAYERS}"
 
 WAREHOUSE_SETUP = " UNION ALL ".join(
     f"""SELECT '{layer}' AS layer, '{table}' AS table_name,

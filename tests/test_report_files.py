@@ -48,7 +48,8 @@ def test_a_failure_stays_within_its_file(spark, tmp_path, warehouse):
 def test_every_report_gets_a_row_whatever_its_name_or_size(spark, tmp_path, warehouse):
     folder, thai = tmp_path / "รายงาน 100%", "รายงานประจำปีระบบขนส่งมวลชนกรุงเทพ.pdf"
     (folder / "folder.pdf").mkdir(parents=True)
-    for name, content in {thai: "a", "_b 5%.pdf": "bb", ".c.pdf": "ccc", "empty.pdf": "", "_huge.pdf": "a" * 100}.items():
+    files = {thai: "a", "_b 5%.pdf": "bb", ".c.pdf": "ccc", "empty.pdf": "", "_huge.pdf": "a" * 100}
+    for name, content in files.items():
         (folder / name).write_text(content)
     assert tuples(scan(spark, folder, warehouse)) == [
         (".c.pdf", 1, 1, 3, None),

@@ -162,7 +162,7 @@ def test_the_forest_is_the_same_on_another_number_of_cores(spark, data_dir):
     assert_same_rows(json.loads(on_one_core.splitlines()[-1]), forest_predictions(spark, data_dir))
 
 
-def test_a_callers_journeys_are_scored_like_trips_or_refused_with_a_reason(spark, odd_dir, odd_store, landing, warehouse):
+def test_journeys_are_scored_like_trips_or_refused_with_a_reason(spark, odd_dir, odd_store, landing, warehouse):
     inputs = InputFolder(spark, odd_dir)
     for table in ("stations", "public_holidays"):
         landing.add(table, pq.read_table(f"{odd_dir}/{table}.parquet"))
@@ -197,7 +197,8 @@ def test_tuning_saves_the_candidate_with_the_lowest_cross_validated_error(spark,
     assert list(rows.is_best) == list(rows.cv_mae == rows.cv_mae.min()) == list(rows.test_mae.notna())
     assert record["settings"] == {"tree_count": 2, "max_depth": 3}
     tested = store.score(labelled_trips(travel_model.build_features(inputs)).where("split = 'test'"))
-    assert rows.test_mae.max() == pytest.approx(tested.selectExpr("avg(abs(travel_time_min - predicted_min))").first()[0])
+    test_mae = tested.selectExpr("avg(abs(travel_time_min - predicted_min))").first()[0]
+    assert rows.test_mae.max() == pytest.approx(test_mae)
 
 
 def test_streamed_estimates_equal_the_batch_ones_across_restarts(spark, odd_dir, odd_store, landing, warehouse):

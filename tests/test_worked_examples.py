@@ -68,7 +68,8 @@ def test_a_missing_column_stops_any_query_that_reads_its_table(spark, landing):
 def test_station_congestion(landing, expect):
     # The means are 200 seconds to B and 50 to C.
     rows = [("A", "B", "midday", MONDAY, 300), ("A", "B", "midday", SATURDAY, 100), ("A", "B", "midday", MONDAY, 0)]
-    rows += [("A", "C", "midday", MONDAY, 50), ("A", "B", "midday", "2024-01-14", 200), ("Z", "A", "x", "2018-01-01", 7)]
+    rows += [("A", "C", "midday", MONDAY, 50), ("A", "B", "midday", "2024-01-14", 200)]
+    rows += [("Z", "A", "x", "2018-01-01", 7)]
     landing.add("travel_times", records(MEASUREMENT, *rows))
     landing.add("public_holidays", [{"holiday_date": "2024-01-14"}] * 2)
     expect(
@@ -82,7 +83,8 @@ def test_station_congestion(landing, expect):
 
 def test_worst_rush_routes(landing, expect):
     seconds = {("A", "B"): (600, 900), ("A", "Z"): (60, 360), ("B", "A"): (600, 540)}
-    rows = [(*route, slot, MONDAY, s) for route in seconds for slot, s in zip(("midday", "morning_rush"), seconds[route])]
+    slots = ("midday", "morning_rush")
+    rows = [(*route, slot, MONDAY, duration) for route in seconds for slot, duration in zip(slots, seconds[route])]
     rows += [("A", "C", "morning_rush", MONDAY, 9_000), ("A", "B", "evening_rush", SATURDAY, 9_000)]
     landing.add("travel_times", records(MEASUREMENT, *rows * 3))
     expect(
@@ -103,7 +105,8 @@ def test_capture_coverage(landing, expect):
 def test_operator_totals(landing, expect):
     rows = [("blue", "2024-01-01", 10, 1), ("Blue", "2024-01-15", 20, None), ("purple", "2024-01-01", 7, 2)]
     landing.add("monthly_ridership", records(f"{MONTHLY} revenue_thb", *rows))
-    landing.add("fiscal_ridership", records("line_name quarter daily_avg_passengers", ("gold", None, 4), ("gold", "Q1", 9)))
+    years = [("gold", None, 4), ("gold", "Q1", 9)]
+    landing.add("fiscal_ridership", records("line_name quarter daily_avg_passengers", *years))
     expect(
         analysis.operator_totals,
         ("BEM", "monthly", date(2024, 1, 1), 22.0, 3.0, 2),
@@ -190,7 +193,8 @@ def test_travel_time_profile_and_condition_effects(landing, expect):
 def test_rule_baseline_metrics(landing, expect):
     # The stations share a place, so at a Monday noon the rule gives 3 minutes with a change of line, else 0.
     rows = [("alpha", "beta", 2.0), ("alpha", "gamma", 4.0), ("beta", "alpha", 3.0), ("beta", "alpha", None)]
-    landing.add("trips", records("trip_date trip_hour origin destination travel_time_min", *((MONDAY, 12, *r) for r in rows)))
+    noon = {"trip_date": MONDAY, "trip_hour": 12}
+    landing.add("trips", [noon | trip for trip in records("origin destination travel_time_min", *rows)])
     expect(
         trips.rule_baseline_metrics,
         ("line", BLUE, 2, 2.5, math.sqrt(17 / 2), 1 - 17 / 2, 1.5, math.sqrt(12.5)),
