@@ -1,10 +1,56 @@
 """Connected components of a graph of any size, by alternating large and small stars (Kiveris et al. 2014)."""
 
+import math
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railgauge.operators.lookups import lookup_table
-from railgauge.runtime import checkpoint
+from railgauge.runtime import checkpoint, checkpoint_and_measure
+
+EDGES_PER_TASK = 100_000
+
+
+def _local_stars(edges: pa.Table) -> pa.Table:
+    """Replace some edges by stars that connect the same nodes, by union-find."""
+    parents: dict[int, int] = {}
+
+    def root(node: int) -> int:
+        while (parent := parents.get(node, node)) != node:
+            parents[node] = node = parents.get(parent, parent)
+        return node
+
+    ends = pa.table({"node": pa.chunked_array([*edges["node"].chunks, *edges["neighbour"].chunks])})
+    fields = ends.flatten()
+    order = pc.sort_indices(fields, [(name, "ascending") for name in fields.column_names], null_placement="at_start")
+    ranks, first_rank = [0] * len(ends), {}
+    for rank, (end, values) in enumerate(zip(order.to_pylist(), zip(*fields.take(order).to_pydict().values()))):
+        ranks[end] = first_rank.setdefault(values, rank)
+    for pair in zip(ranks, ranks[len(edges) :]):
+        low, high = sorted(map(root, pair))
+        if low != high:
+            parents[high] = low
+    nodes = ends["node"].take(order)
+    return pa.table([nodes.take(list(parents)), nodes.take([root(node) for node in list(parents)])], edges.schema)
+
+
+def _contracted(edges: DataFrame, count: int, edges_per_task: int) -> DataFrame:
+    """Settle within each task what needs no shuffle, in pieces of about ``edges_per_task``."""
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        piece = []
+        for batch in batches:
+            piece.append(batch)
+            if sum(map(len, piece)) >= edges_per_task:
+                yield from _local_stars(pa.Table.from_batches(piece)).to_batches()
+                piece = []
+        if piece:
+            yield from _local_stars(pa.Table.from_batches(piece)).to_batches()
+
+    return edges.coalesce(math.ceil(count / edges_per_task) or 1).mapInArrow(contract, edges.schema.toNullable())
 
 
 def _with_lowest_neighbour(arcs: DataFrame) -> DataFrame:
@@ -32,14 +78,15 @@ def _are_stars(edges: DataFrame) -> bool:
     return degrees.where("points = 1 AND degree > 1").count() == 0
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """``node`` and ``root``, the lowest node of its component, for each linked node that is not a root itself.
 
     ``links`` has two columns of nodes. Direction, repeats, loops and links to null do not matter. The number of
     passes grows with the logarithm of the longest path, and each is checkpointed.
     """
     pairs = links.toDF("a", "b").where("a != b")
-    edges = checkpoint(pairs.selectExpr("greatest(a, b) AS node", "least(a, b) AS neighbour").distinct())
+    ordered = pairs.selectExpr("greatest(a, b) AS node", "least(a, b) AS neighbour")
+    edges = checkpoint(_contracted(*checkpoint_and_measure(ordered, "count(*)"), edges_per_task))
     while not _are_stars(edges):
         edges = checkpoint(_small_star(_large_star(edges)).distinct())
     return edges.withColumnRenamed("neighbour", "root")

@@ -25,7 +25,7 @@ from railgauge.llm.components import connected_components
 from railgauge.llm.shards import SHARD_BYTES, shard_count, shard_of, stored, with_corpus_counts
 from railgauge.llm.texts import text_or_empty
 from railgauge.llm.weighted_minhash import VECTORS, Similarity
-from railgauge.operators.lookups import broadcast_if_small, lookup_table
+from railgauge.operators.lookups import broadcast_if_small
 from railgauge.runtime import checkpoint, checkpoint_and_measure
 
 TILE_ENTRIES = 400_000
@@ -114,6 +114,7 @@ def _verify(vectors: DataFrame, homes: DataFrame, visits: DataFrame, similarity:
             yield pa.RecordBatch.from_pylist([link for _, link in links], pa.schema({"a": _NODE, "b": _NODE}))
 
     stays = homes.withColumn("is_visitor", F.lit(False)).unionByName(visits.withColumn("is_visitor", F.lit(True)))
+    stays = stays.groupBy("node", "tile").agg(F.min("is_visitor").alias("is_visitor"))
     placed = vectors.join(stays, "node").select(*Vector._fields)
     return placed.repartition("tile").sortWithinPartitions("tile", "is_visitor", "node").mapInArrow(in_batches, _LINKS)
 
@@ -121,48 +122,53 @@ def _verify(vectors: DataFrame, homes: DataFrame, visits: DataFrame, similarity:
 def _bucket_members(vectors: DataFrame) -> DataFrame:
     """The nodes of each bucket that has several, with its ``pivot``: the one with the least weight of its own."""
     members = vectors.select(F.explode("buckets").alias("bucket"), "node", "entries", "own_weight")
-    first = F.min(F.struct("own_weight", F.col("node").alias("pivot"), "bucket")).alias("first")
+    first = F.min(F.struct(F.struct("own_weight", "node").alias("pivot"), "bucket")).alias("first")
     pivots = members.groupBy("bucket").agg(first, F.count("*").alias("size")).where("size > 1")
-    return members.drop("own_weight").join(pivots.select("first.bucket", "first.pivot"), "bucket")
+    return members.drop("own_weight").join(pivots.select("first.*"), "bucket")
 
 
 def _homes(members: DataFrame, tile_entries: int) -> DataFrame:
-    """Each node's ``tile``. Nodes with the same lowest pivot are a family, which is dealt into enough tiles."""
+    """Each node's ``tile``. Nodes with the same most typical pivot are a family, which is dealt into enough tiles."""
     cost = (F.first("entries") + _NODE_ENTRIES).alias("cost")
-    nodes = members.groupBy("node").agg(F.min(F.xxhash64("pivot")).alias("family"), cost)
+    nodes = checkpoint(members.groupBy("node").agg(F.xxhash64(F.min("pivot")).alias("family"), cost))
     tiles = F.ceil(F.sum("cost") / tile_entries).alias("tiles")
     families = nodes.groupBy(F.col("family").alias("key")).agg(F.first("family").alias("family"), tiles).drop("key")
     tile = F.xxhash64("family", F.pmod(F.xxhash64("node"), F.col("tiles")))
     return nodes.join(families, "family").select("node", tile.alias("tile"))
 
 
-def _outsider_visits(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """Send the nodes outside each bucket's largest class to the bucket's other tiles."""
-    classed = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    sizes = classed.groupBy("bucket", F.col("root").alias("largest")).agg((-F.count("*")).alias("rank"))
-    outsiders = classed.join(lookup_table(sizes, "bucket", "rank", ["largest"]), "bucket")
-    outsiders = outsiders.where("root != largest AND node != pivot").selectExpr("bucket", "node", "tile AS home")
-    visits = outsiders.join(members.select("bucket", "tile").distinct(), "bucket").where("tile != home")
-    return visits.select("node", "tile").distinct()
+def _open_buckets(classed: DataFrame) -> DataFrame:
+    """The buckets with several classes and tiles: their ``largest`` class, and a hash of the tiles they ``reach``."""
+    sizes = classed.groupBy("bucket", "root").count().groupBy("bucket")
+    classes = sizes.agg(F.max(F.struct("count", "root")).root.alias("largest"), F.count("*").alias("classes"))
+    cells = classed.select("bucket", "tile").distinct().groupBy("bucket")
+    tiles = cells.agg(F.bit_xor("tile").alias("reach"), F.count("*").alias("tiles"))
+    return classes.join(tiles, "bucket").where("classes > 1 AND tiles > 1").select("bucket", "largest", "reach")
+
+
+def _outsider_visits(members: DataFrame) -> DataFrame:
+    """Send the nodes outside each open bucket's largest class to its tiles.
+
+    The buckets of a large family reach the same tiles, so a node is paired with each set of tiles only once.
+    """
+    outsiders = members.where("root != largest AND node != pivot").select("node", "reach").distinct()
+    return outsiders.join(members.select("reach", "tile").distinct(), "reach").drop("reach")
 
 
 def _roots(vectors: DataFrame, similarity: Similarity, tile_entries: int) -> DataFrame:
     """``node`` and ``root`` for each node that is linked to a lower one."""
     members = checkpoint(_bucket_members(vectors))
     homes = checkpoint(_homes(members, tile_entries))
-    members = members.join(homes, "node").select("bucket", "node", "pivot", "tile")
-    reach = members.groupBy(F.col("bucket").alias("key")).agg(
-        F.first("bucket").alias("bucket"), (F.min("tile") != F.max("tile")).alias("is_spread")
-    )
-    spread_out = checkpoint(members.join(reach.where("is_spread").select("bucket"), "bucket"))
+    members = checkpoint(members.join(homes, "node").selectExpr("bucket", "node", "pivot.node AS pivot", "tile"))
+    roots = connected_components(_verify(vectors, homes, members.selectExpr("pivot AS node", "tile"), similarity))
 
-    pivot_visits = spread_out.selectExpr("pivot AS node", "tile").distinct()
-    roots = connected_components(_verify(vectors, homes, pivot_visits, similarity))
-    visits, count = checkpoint_and_measure(_outsider_visits(spread_out, roots), "count(*)")
+    classed = checkpoint(members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
+    open_buckets, count = checkpoint_and_measure(_open_buckets(classed), "count(*)")
     if not count:
         return roots
-    visited = homes.join(visits.select("tile").distinct(), "tile", "left_semi")
-    return connected_components(_verify(vectors, visited, visits, similarity).union(roots))
+    unsettled = checkpoint(classed.join(open_buckets, "bucket"))
+    visited = homes.join(unsettled.select("tile"), "tile", "left_semi")
+    return connected_components(_verify(vectors, visited, _outsider_visits(unsettled), similarity).union(roots))
 
 
 def _digest() -> Column:

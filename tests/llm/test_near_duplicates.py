@@ -94,12 +94,14 @@ def test_signatures_agree_as_often_as_the_weighted_jaccard_similarity(spread):
     assert agreement == pytest.approx(np.minimum(first, second).sum() / np.maximum(first, second).sum(), abs=0.02)
 
 
-def test_components_of_paths_hubs_and_random_links(spark):
+@pytest.mark.parametrize("edges_per_task", [1, 10**6])
+def test_components_of_paths_hubs_and_random_links(spark, edges_per_task):
     generator = random.Random(13)
     links = [(at, at + 1) for at in range(40)] + [(999, at) for at in range(100, 300)] + [(5_000, 5_000), (1, 0)]
     links += [(generator.randrange(1_000, 1_300), generator.randrange(1_000, 1_300)) for _ in range(200)]
     expected = lowest_connected({node for link in links for node in link}, links)
-    found = connected_components(small_table(spark, [*links, (None, 7)], "a long, b long"))
+    table = small_table(spark, [*links, (None, 7)], "a long, b long").repartition(8)
+    found = connected_components(table, edges_per_task)
     assert tuples(found) == tuples([(node, root) for node, root in expected.items() if node != root])
 
 
