@@ -37,16 +37,17 @@ class Folder:
     def suffixes(self, prefix: str = "") -> list[str]:
         """What follows ``prefix`` in the names of the entries that start with it."""
         file_system, location = self._locate()
-        entries = file_system.listStatus(location) if file_system.exists(location) else []
-        names = (entry.getPath().getName() for entry in entries)
+        if not file_system.exists(location):
+            return []
+        jvm = self.spark._jvm
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(location))
+        if not len(paths):
+            return []
+        # The listing leaves the JVM as one string, "{path,path}", which spares three calls for each entry.
+        listing = getattr(jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        _, *names = f",{listing[1:-1]}".split(f",{paths[0].toString().rpartition('/')[0]}/")
         return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
 
-    def file_sizes(self, suffix: str) -> dict[str, int]:
-        """The name and size of each file directly in this folder whose name ends in ``suffix``."""
-        file_system, location = self._locate()
-        entries = ((entry.getPath().getName(), entry) for entry in file_system.listStatus(location))
-        return {name: entry.getLen() for name, entry in entries if name.endswith(suffix) and entry.isFile()}
-
     def uri(self) -> str:
         """The path with its file system, as programs outside Hadoop need it."""
         file_system, location = self._locate()

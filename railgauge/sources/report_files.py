@@ -53,32 +53,27 @@ def read_report_files(spark: SparkSession, folder: str, most_bytes: int = _LARGE
 
     # Spark's file sources pass over empty files, and over names that they take for hidden.
     reports = Folder(spark, folder)
-    passed_over = [
-        (file, size <= most_bytes, size)
-        for file, size in reports.file_sizes(REPORT_SUFFIX).items()
-        if file.startswith(("_", ".")) or not 0 < size <= most_bytes
-    ]
-    if not passed_over:
-        return scanned
-    others = small_table(spark, passed_over, "source_file string, fits boolean, size bigint")
-    return scanned.unionByName(_read_directly(others, reports.uri()))
-
-
-def _read_directly(files: DataFrame, folder_uri: str) -> DataFrame:
+    names = [(file,) for file in reports.suffixes() if file.endswith(REPORT_SUFFIX)]
+    others = small_table(spark, names, "source_file string").join(scanned, "source_file", "left_anti")
+    return scanned.unionByName(_read_directly(others, reports.uri(), most_bytes))
+
+
+def _read_directly(files: DataFrame, folder_uri: str, most_bytes: int) -> DataFrame:
     """Read the listed files in the tasks, one to a batch. A file that cannot be opened has null content."""
 
-    def content(name: str) -> bytes | None:
+    def contents(name: str) -> Iterator[bytes | None]:
         try:
             file_system, root = pyarrow.fs.FileSystem.from_uri(folder_uri)
-            with file_system.open_input_file(f"{root}/{name}") as file:
-                return file.read()
+            if file_system.get_file_info(f"{root}/{name}").type != pyarrow.fs.FileType.Directory:
+                with file_system.open_input_file(f"{root}/{name}") as file:
+                    yield file.read() if file.size() <= most_bytes else None
         except (OSError, pa.ArrowInvalid):
-            return None
+            yield None
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for name, fits, size in (row.values() for batch in batches for row in batch.to_pylist()):
-            data = (content(name) if size else b"") if fits else None
-            yield pa.record_batch({"source_file": [name], "content": pa.array([data], pa.binary())})
+        for name in (name for batch in batches for name in batch["source_file"].to_pylist()):
+            for content in contents(name):
+                yield pa.record_batch({"source_file": [name], "content": pa.array([content], pa.binary())})
 
     return files.mapInArrow(read, "source_file string, content binary")
 
