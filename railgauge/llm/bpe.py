@@ -32,6 +32,10 @@ INDEX_BYTES = 8 * 2**20
 
 _NONE = -1
 
+# The letters of the Latin, Greek and Cyrillic blocks.
+_COMMON_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x500))))
+_PUNCTUATION = ".,;:!?"
+
 # First bytes of the UTF-8 characters that cannot be white space.
 _STARTS_WORD = np.array([0x21 <= byte <= 0x7E or byte > 0xC2 and not 0xE1 <= byte <= 0xE3 for byte in range(256)])
 
@@ -181,11 +185,35 @@ def _chunks(texts: Texts) -> tuple[np.ndarray, pa.BinaryArray]:
     return np.searchsorted(cuts, texts.offsets), pack(cuts, data)
 
 
+class WordSplitter:
+    """A vocabulary's normalisation and word splitting, which give words in its byte-level letters.
+
+    Most chunks are a space, letters and perhaps one punctuation mark. Those are spelled by a table that holds
+    what the rules make of each character, provided that the rules agree with it on a probe of all of them.
+    """
+
+    def __init__(self, text_rules: str):
+        rules = Tokenizer.from_str(text_rules)
+        self.normalize = rules.normalizer.normalize_str if rules.normalizer else str
+        self.pre_tokenize = rules.pre_tokenizer.pre_tokenize_str
+        letters = "".join(letter for letter in _COMMON_LETTERS if len(self.by_rules(f"a{letter}a")) == 1)
+        self.table = {ord(character): "".join(self.by_rules(character)) for character in f" {letters}{_PUNCTUATION}"}
+        self.match_plain = re.compile(f"( [{letters}]+)([{_PUNCTUATION}])?").fullmatch
+        if any(self(f" {letters}{mark}") != self.by_rules(f" {letters}{mark}") for mark in _PUNCTUATION):
+            self.match_plain = lambda _: None
+
+    def by_rules(self, text: str) -> list[str]:
+        return [word for word, _ in self.pre_tokenize(self.normalize(text))]
+
+    def __call__(self, text: str) -> list[str]:
+        if plain := self.match_plain(text):
+            return [word.translate(self.table) for word in plain.groups() if word]
+        return self.by_rules(text)
+
+
 def _encode_chunks(vocabulary: Vocabulary, chunks: Texts) -> pa.ListArray:
     """The token ids of each chunk. A special token takes the place of a word of one letter."""
-    rules = Tokenizer.from_str(vocabulary.text_rules)
-    normalize = rules.normalizer.normalize_str if rules.normalizer else str
-    split_words = rules.pre_tokenizer.pre_tokenize_str
+    split_words = WordSplitter(vocabulary.text_rules)
     longest_first = sorted(vocabulary.special_ids, key=len, reverse=True)
     split_specials = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})").split
 
@@ -196,7 +224,7 @@ def _encode_chunks(vocabulary: Vocabulary, chunks: Texts) -> pa.ListArray:
                 specials[len(words)] = vocabulary.special_ids[part]
                 words.append("?")
             else:
-                words.extend(word for word, _ in split_words(normalize(part)))
+                words += split_words(part)
         chunk_offsets.append(len(words))
 
     word_offsets = offsets_of(np.fromiter(map(len, words), np.int64, len(words)))
