@@ -24,8 +24,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from railgauge.llm.arrays import lists, look_up, offsets_of, pack, run_heads, run_offsets, structs
-from railgauge.llm.texts import Texts, with_fields, with_text_results
-from railgauge.runtime import spread
+from railgauge.llm.texts import Texts, for_python, with_fields, with_text_results
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 INDEX_BYTES = 8 * 2**20
@@ -249,7 +248,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, index_bytes: int = INDEX_BYT
         tokens = _encode_chunks(vocabulary, Texts.of(chunks.dictionary)).take(chunks.indices)
         return structs(token_ids=lists(tokens.offsets.to_numpy()[offsets], tokens.values))
 
-    return with_text_results(spread(docs), encode_block, "token_ids array<int>", index_bytes)
+    return with_text_results(for_python(docs), encode_block, "token_ids array<int>", index_bytes)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:

@@ -20,10 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railgauge.llm.arrays import lists, offsets_of, owners, ranges, run_heads, structs
-from railgauge.llm.texts import Texts, Words, blocks, text_bytes, text_or_empty
+from railgauge.llm.texts import Texts, Words, blocks, for_python, text_bytes, text_or_empty
 from railgauge.operators.columns import union_all
 from railgauge.operators.lookups import broadcast_if_small
-from railgauge.runtime import spread
 
 WINDOW_WORDS = 10
 SHARD_BYTES = 2 * 2**20
@@ -153,7 +152,7 @@ def _matches_by_block(
     docs: DataFrame, benchmark: DataFrame, window: int, shard_bytes: int, block_bytes: int
 ) -> DataFrame:
     """One row for each document and block of the benchmark."""
-    texts = spread(docs.select("doc_id", _text_hash(), text_bytes()))
+    texts = for_python(docs.select("doc_id", _text_hash(), text_bytes()))
     schema = f"doc_id {docs.select('doc_id').dtypes[0][1]}, text_hash long, n_words long, matches {_RUNS}"
 
     def against(block: Broadcast) -> DataFrame:

@@ -27,8 +27,8 @@ from railgauge.llm.shards import (
     shard_count,
     shard_of,
 )
-from railgauge.llm.texts import NOT_WHITE_SPACE, Texts, blocks, text_bytes
-from railgauge.runtime import checkpoint_and_measure, spread
+from railgauge.llm.texts import NOT_WHITE_SPACE, Texts, blocks, for_python, text_bytes
+from railgauge.runtime import checkpoint_and_measure
 
 ORDER = 2
 MOST_BROADCAST_BYTES = 192 * 2**20
@@ -135,7 +135,7 @@ def train(docs: DataFrame, order: int = ORDER, shard_bytes: int = SHARD_BYTES) -
             }
         )
 
-    counted = spread(docs.select(text_bytes())).mapInArrow(count_blocks, "bucket int, keys binary, counts binary")
+    counted = for_python(docs.select(text_bytes())).mapInArrow(count_blocks, "bucket int, keys binary, counts binary")
     schema = "bucket int, filter binary, tokens binary, token_counts binary, n_tokens long"
     table, *sizes = checkpoint_and_measure(
         counted.groupBy("bucket").applyInArrow(build_bucket, schema),
@@ -187,7 +187,7 @@ def _score_by_broadcast(texts: DataFrame, model: LanguageModel) -> DataFrame:
                 answers = lookup.answers(grams.keys, bucket_of(grams.keys, buckets))
                 yield from _scores(batch["doc_id"][block], grams, answers, *totals).to_batches()
 
-    return spread(texts).mapInArrow(score_blocks, _SCORES)
+    return for_python(texts).mapInArrow(score_blocks, _SCORES)
 
 
 def _score_by_shuffle(texts: DataFrame, model: LanguageModel, shard_bytes: int) -> DataFrame:

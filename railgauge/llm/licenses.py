@@ -21,8 +21,7 @@ from pyspark.sql.types import DataType
 
 from railgauge.llm.arrays import structs
 from railgauge.llm.license_templates import TEMPLATES
-from railgauge.llm.texts import LETTERS_AND_DIGITS, Texts, Words, with_text_results
-from railgauge.runtime import spread
+from railgauge.llm.texts import LETTERS_AND_DIGITS, Texts, Words, for_python, with_text_results
 
 MIN_COVERAGE = 0.8
 GRAM_WORDS = 3
@@ -181,4 +180,4 @@ def find_licenses(
                 findings[text].append((match.license, match.coverage, start - origin, end - origin))
         return structs(licenses=pa.array(findings, findings_type))
 
-    return with_text_results(spread(docs), scan_block, f"licenses {_FINDINGS}")
+    return with_text_results(for_python(docs), scan_block, f"licenses {_FINDINGS}")

@@ -24,8 +24,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from railgauge.llm.arrays import pack, structs
-from railgauge.llm.texts import Texts, with_text_results
-from railgauge.runtime import spread
+from railgauge.llm.texts import Texts, for_python, with_text_results
 
 DECODE_BUDGET = 32 * 2**20
 UNSCANNED = "unscanned"
@@ -200,4 +199,4 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, decode_budget:
         findings = [scan_text(text, rules, decode_budget) if hit else [] for text, hit in zip(texts, has_any)]
         return structs(secrets=pa.array(findings, findings_type))
 
-    return with_text_results(spread(docs), scan_block, f"secrets {_FINDINGS}")
+    return with_text_results(for_python(docs), scan_block, f"secrets {_FINDINGS}")

@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from railgauge.llm.arrays import ODD_MULTIPLIER, eight_bytes, mix, offsets_of, pack, ranges, unpack
+from railgauge.runtime import spread
 
 BLOCK_BYTES = 2 * 2**20
+BATCH_BYTES = 8 * 2**20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # Which bytes belong to words. Every byte of a character beyond ASCII does.
 LETTERS_AND_DIGITS = bytes(byte > 0x7F or chr(byte).isalnum() for byte in range(256))
@@ -27,6 +30,16 @@ def text_bytes() -> Column:
     return text_or_empty().cast("binary").alias("text")
 
 
+def for_python(docs: DataFrame) -> DataFrame:
+    """Give every core a share of ``docs``, in batches of ``BATCH_BYTES`` unless the session has chosen a size.
+
+    Spark's default batches suit short rows. With documents they take some hundred MB per task outside the heap.
+    """
+    if docs.sparkSession.conf.get(BATCH_SETTING, None) is None:
+        docs.sparkSession.conf.set(BATCH_SETTING, BATCH_BYTES)
+    return spread(docs)
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of some texts: word ``i`` is ``data[starts[i]:ends[i]]``, and ``offsets`` groups them by text."""

@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railgauge.llm.arrays import owners, structs
-from railgauge.llm.texts import Texts, blocks, text_bytes, with_text_results
-from railgauge.runtime import checkpoint, spread
+from railgauge.llm.texts import Texts, blocks, for_python, text_bytes, with_text_results
+from railgauge.runtime import checkpoint
 
 THRESHOLD = 0.7
 MAX_EXAMPLES = 50_000
@@ -144,7 +144,7 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
             toxic_terms=pa.array([sorted(terms[term] for term in found) for found in hits], pa.list_(pa.string())),
         )
 
-    return with_text_results(spread(docs), score_block, "toxicity double, toxic_terms array<string>")
+    return with_text_results(for_python(docs), score_block, "toxicity double, toxic_terms array<string>")
 
 
 def _terms_of(text: str) -> set[str]:
@@ -211,7 +211,7 @@ def learn_lexicon(
     labelled = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
     labelled = labelled.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("label"))
     sample = checkpoint(labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
-    examples = spread(docs.select("doc_id", "text")).join(F.broadcast(sample), "doc_id")
+    examples = for_python(docs.select("doc_id", "text")).join(F.broadcast(sample), "doc_id")
     toxic_share = sample.agg(F.avg("label")).first()[0] or 0
     terms = _candidate_terms(examples, toxic_share, max_terms) if 0 < toxic_share < 1 else []
     if not terms:
