@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from railgauge.llm.arrays import owners, structs
 from railgauge.llm.texts import Texts, blocks, for_python, text_bytes, with_text_results
@@ -154,6 +155,7 @@ def _terms_of(text: str) -> set[str]:
 
 def _candidate_terms(examples: DataFrame, toxic_share: float, max_terms: int) -> list[str]:
     """The words and stems whose examples are most clearly toxic beyond chance, by a likelihood ratio."""
+    schema = pa.schema({"term": pa.string(), "seen": pa.int64(), "toxic": pa.int64()})
 
     def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -162,10 +164,9 @@ def _candidate_terms(examples: DataFrame, toxic_share: float, max_terms: int) ->
                 for terms, label in zip(map(_terms_of, texts), batch["label"][rows].to_pylist()):
                     seen.update(terms)
                     toxic.update(terms if label else ())
-                columns = [list(seen), list(seen.values()), [toxic.get(term, 0) for term in seen]]
-                yield pa.record_batch(columns, pa.schema({"term": pa.string(), "seen": pa.int64(), "toxic": pa.int64()}))
+                yield pa.record_batch([list(seen), list(seen.values()), [toxic.get(term, 0) for term in seen]], schema)
 
-    counts = examples.select(text_bytes(), "label").mapInArrow(count_terms, "term string, seen long, toxic long")
+    counts = examples.select(text_bytes(), "label").mapInArrow(count_terms, from_arrow_schema(schema))
     counts = counts.groupBy("term").agg(F.sum("seen").alias("seen"), F.sum("toxic").alias("toxic"))
     toxic, clean = F.col("toxic"), F.col("seen") - F.col("toxic")
     share = (toxic + toxic_share) / (F.col("seen") + 1)

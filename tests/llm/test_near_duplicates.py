@@ -81,8 +81,8 @@ def test_very_long_texts_are_compared_whole(spark):
 
 
 def test_one_row_of_each_class_stays_despite_null_and_repeated_ids(spark):
-    rows = [(1, "a b"), (1, "a b"), (2, "A, b"), (3, "c"), (3, "d"), (4, "e"), (None, "e"), (5, None), (6, ""), (7, "f")]
-    kept = drop_near_duplicates(documents(spark, [*rows, (None, "F!")]))
+    rows = [(1, "a b"), (1, "a b"), (2, "A, b"), (3, "c"), (3, "d"), (4, "e"), (None, "e"), (5, None), (6, "")]
+    kept = drop_near_duplicates(documents(spark, [*rows, (7, "f"), (None, "F!")]))
     assert tuples(kept) == tuples([(1, "a b"), (3, "c"), (3, "d"), (None, "e"), (5, None), (None, "F!")])
 
 
