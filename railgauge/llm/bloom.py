@@ -3,36 +3,38 @@
 A count ``c`` is quantised to the level ``1 + floor(log2 c)``, and the key is inserted once for each level up to
 that. Probing levels until one is absent gives the level back. It is never too low, and too high by ``d`` levels
 with a probability of about ``0.008 ** d``.
+
+An entry sets one bit in each of the eight words of one block, so a probe reads a single cache line.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 
 from railgauge.llm.arrays import ODD_MULTIPLIER, mix, ranges
 
-BITS_PER_ENTRY = 10
-HASHES = 7
-
+BITS_PER_ENTRY = 11
 
-def _entry_hashes(keys: np.ndarray, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Two hashes of each entry, of which double hashing makes as many as are needed."""
-    hashes = mix(keys + levels.astype(np.uint64) * ODD_MULTIPLIER)
-    return hashes.astype(np.uint32), (hashes >> np.uint64(32)).astype(np.uint32)
+_BLOCK_WORDS = 8
+_BLOCK_BYTES = 4 * _BLOCK_WORDS
 
 
-def _scaled(hashes: np.ndarray, bits: np.ndarray | int) -> np.ndarray:
-    return hashes.astype(np.int64) * bits >> 32
+def _entries(keys: np.ndarray, levels: np.ndarray, n_blocks: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
+    """The block of each key and level, and the bits that it has there."""
+    hashes = mix(keys + levels.astype(np.uint64) * ODD_MULTIPLIER)
+    bits = np.uint32(1) << (mix(hashes).view(np.uint8) & 31)
+    return (hashes >> np.uint64(32)).view(np.int64) * n_blocks >> 32, bits.reshape(-1, _BLOCK_WORDS)
 
 
 def build_filter(keys: np.ndarray, counts: np.ndarray) -> bytes:
     """A filter for distinct 64-bit keys with counts of one or more, sized to what it holds."""
     levels = np.frexp(counts)[1]
-    first, step = _entry_hashes(np.repeat(keys, levels), ranges(np.ones_like(levels), levels))
-    bits = np.zeros(max(len(first) * BITS_PER_ENTRY // 8, 64) * 8, bool)
-    for number in range(HASHES):
-        bits[_scaled(first + np.uint32(number) * step, len(bits))] = True
-    return np.packbits(bits, bitorder="little").tobytes()
+    blocks = np.zeros((levels.sum() * BITS_PER_ENTRY // (8 * _BLOCK_BYTES) + 2, _BLOCK_WORDS), np.uint32)
+    block, bits = _entries(np.repeat(keys, levels), ranges(np.ones_like(levels), levels), len(blocks))
+    for words, word_bits in zip(blocks.view(np.uint64).T, bits.view(np.uint64).T):
+        np.bitwise_or.at(words, block, word_bits)
+    return blocks.tobytes()
 
 
 def expected_counts(levels: np.ndarray) -> np.ndarray:
@@ -50,15 +52,13 @@ class Filters:
 
     def levels(self, keys: np.ndarray, filters: np.ndarray) -> np.ndarray:
         """The level of each key in the filter of the given number, by repeated membership probes."""
-        levels = np.zeros(len(keys), np.uint8)
-        starts, sizes = 8 * self.offsets[filters], 8 * np.diff(self.offsets)[filters]
-        present = np.flatnonzero(sizes)
+        blocks, offsets = self.data.view(np.uint32).reshape(-1, _BLOCK_WORDS), self.offsets // _BLOCK_BYTES
+        starts, sizes = offsets[filters], np.diff(offsets)[filters]
+        levels, present = np.zeros(len(keys), np.uint8), np.flatnonzero(sizes)
         for level in range(1, 64):
-            first, step = _entry_hashes(keys[present], np.array([level]))
-            for _ in range(HASHES):
-                bit = starts[present] + _scaled(first, sizes[present])
-                is_set = np.flatnonzero(self.data[bit >> 3] >> (bit & 7).astype(np.uint8) & 1)
-                present, first, step = present[is_set], (first + step)[is_set], step[is_set]
+            block, bits = _entries(keys[present], np.array([level]), sizes[present])
+            unset = (bits & ~blocks.take(starts[present] + block, axis=0)).view(np.uint64)
+            present = present[reduce(np.bitwise_or, unset.T) == 0]
             if not len(present):
                 break
             levels[present] = level
