@@ -31,6 +31,10 @@ INDEX_BYTES = 8 * 2**20
 
 _NONE = -1
 
+# These bound the temporary arrays of a task.
+_INDEXED_AT_ONCE = 2**18
+_DECODED_ROWS = 128
+
 # The letters of the Latin, Greek and Cyrillic blocks.
 _COMMON_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x500))))
 _PUNCTUATION = ".,;:!?"
@@ -82,7 +86,8 @@ class PairIndex:
         self.before[word_offsets] = self.after[word_offsets - 1] = _NONE
         self.occurrences: dict[int, list[np.ndarray]] = {}
         self.active_ranks: list[int] = []
-        self._index(positions)
+        for start in range(0, len(positions), _INDEXED_AT_ONCE):
+            self._index(positions[start : start + _INDEXED_AT_ONCE])
 
     def _index(self, positions: np.ndarray) -> None:
         """Add the pairs that start at ``positions`` to the lists of their ranks."""
@@ -235,6 +240,28 @@ def _encode_chunks(vocabulary: Vocabulary, chunks: Texts) -> pa.ListArray:
     return lists(np.searchsorted(positions, word_offsets[chunk_offsets]), tokens)
 
 
+def _encode_block(vocabulary: Vocabulary, texts: Texts) -> pa.ListArray:
+    offsets, chunks = _chunks(texts)
+    chunks = chunks.dictionary_encode()
+    tokens = _encode_chunks(vocabulary, Texts.of(chunks.dictionary)).take(chunks.indices)
+    return lists(tokens.offsets.to_numpy()[offsets], tokens.values)
+
+
+def _decode_block(vocabulary: Vocabulary, token_ids: pa.ListArray) -> pa.StringArray:
+    spellings = vocabulary.spellings
+    is_known = np.append(spellings.is_valid().to_numpy(zero_copy_only=False), False)
+
+    def spell(rows: pa.ListArray) -> pa.StringArray:
+        ids = np.clip(rows.flatten().fill_null(_NONE).to_numpy(), _NONE, len(spellings))
+        kept = np.flatnonzero(is_known[ids])
+        offsets = np.searchsorted(kept, offsets_of(rows.value_lengths().fill_null(0).to_numpy()))
+        joined = pc.binary_join(lists(offsets, spellings.take(ids[kept])), vocabulary.separator)
+        return pa.array(list(Texts.of(joined)), pa.string())
+
+    starts = range(0, len(token_ids) + 1, _DECODED_ROWS)
+    return pa.concat_arrays([spell(token_ids[start : start + _DECODED_ROWS]) for start in starts])
+
+
 def encode(docs: DataFrame, vocabulary: Vocabulary, index_bytes: int = INDEX_BYTES) -> DataFrame:
     """Add ``token_ids``, the ids of the whole ``text`` without padding, truncation or added special tokens.
 
@@ -242,13 +269,10 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, index_bytes: int = INDEX_BYT
     with its other columns; an existing ``token_ids`` is replaced. One index covers ``index_bytes`` of text.
     """
 
-    def encode_block(texts: Texts) -> pa.StructArray:
-        offsets, chunks = _chunks(texts)
-        chunks = chunks.dictionary_encode()
-        tokens = _encode_chunks(vocabulary, Texts.of(chunks.dictionary)).take(chunks.indices)
-        return structs(token_ids=lists(tokens.offsets.to_numpy()[offsets], tokens.values))
+    def encoded(texts: Texts) -> pa.StructArray:
+        return structs(token_ids=_encode_block(vocabulary, texts))
 
-    return with_text_results(for_python(docs), encode_block, "token_ids array<int>", index_bytes)
+    return with_text_results(for_python(docs), encoded, "token_ids array<int>", index_bytes)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -257,18 +281,19 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Without a decoder, that is the tokens as spelled in the vocabulary, joined by spaces. Null and unknown ids
     are skipped, a null list gives an empty text and broken UTF-8 gives U+FFFD. An existing ``decoded`` is replaced.
     """
-    spellings, separator = vocabulary.spellings, vocabulary.separator
-    is_known = np.append(spellings.is_valid().to_numpy(zero_copy_only=False), False)
 
-    def spell(rows: pa.ListArray) -> pa.BinaryArray:
-        ids = np.clip(rows.flatten().fill_null(_NONE).to_numpy(), _NONE, len(spellings))
-        kept = np.flatnonzero(is_known[ids])
-        offsets = np.searchsorted(kept, offsets_of(rows.value_lengths().fill_null(0).to_numpy()))
-        return pc.binary_join(lists(offsets, spellings.take(ids[kept])), separator)
+    @F.arrow_udf("string")
+    def decoded(token_ids: pa.Array) -> pa.Array:
+        return _decode_block(vocabulary, token_ids)
+
+    return with_fields(encoded, F.struct(decoded("token_ids").alias("decoded")), ["decoded"])
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, index_bytes: int = INDEX_BYTES) -> DataFrame:
+    """:func:`encode` and then :func:`decode`, with one Python worker for each task instead of two."""
 
-    @F.arrow_udf("binary")
-    def spelled(batch: pa.Array) -> pa.Array:
-        return pa.concat_arrays([spell(batch[start : start + 256]) for start in range(0, len(batch) + 1, 256)])
+    def both(texts: Texts) -> pa.StructArray:
+        token_ids = _encode_block(vocabulary, texts)
+        return structs(token_ids=token_ids, decoded=_decode_block(vocabulary, token_ids))
 
-    text = F.make_valid_utf8(spelled("token_ids").cast("string"))
-    return with_fields(encoded, F.struct(text.alias("decoded")), ["decoded"])
+    return with_text_results(for_python(docs), both, "token_ids array<int>, decoded string", index_bytes)

@@ -51,9 +51,7 @@ def round_trip_columns() -> list[Column]:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text encoded with the default vocabulary and decoded again."""
-    vocabulary = bpe.Vocabulary.load()
-    encoded = bpe.encode(read_texts(spark, data_dir), vocabulary)
-    return bpe.decode(encoded, vocabulary).select("doc_id", *round_trip_columns())
+    return bpe.round_trip(read_texts(spark, data_dir), bpe.Vocabulary.load()).select("doc_id", *round_trip_columns())
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

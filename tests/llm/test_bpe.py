@@ -38,6 +38,7 @@ def test_ids_and_decoded_texts_equal_those_of_the_tokenizers_library(spark, file
     path = str(Path(os.environ["TOKENIZER_DIR"], file))
     texts, vocabulary, library = ODD_TEXTS + random_texts(), bpe.Vocabulary.load(path), Tokenizer.from_file(path)
     result = by_id(bpe.decode(bpe.encode(documents(spark, texts), vocabulary, index_bytes=2_000), vocabulary))
+    assert by_id(bpe.round_trip(documents(spark, texts), vocabulary)) == result
     for doc_id, text in enumerate(texts):
         ids = library.encode(text or "", add_special_tokens=False).ids
         assert result[doc_id].token_ids == ids
