@@ -48,8 +48,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's ``text`` and ``token_ids``, with digests of the ids and of the text that they decode to."""
-    vocabulary = bpe.Vocabulary.load()
-    decoded = bpe.decode(bpe.encode(docs.select("doc_id", "text"), vocabulary), vocabulary)
+    decoded = bpe.round_trip(docs.select("doc_id", "text"), bpe.Vocabulary.load())
     return decoded.select("doc_id", *round_trip_columns(), "text", "token_ids")
 
 
