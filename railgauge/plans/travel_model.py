@@ -90,7 +90,7 @@ def tune_travel_model(
         log.warning("Too few measured trips for %d folds and a test", folds)
         return small_table(spark, [], f"{_FOLD_ERRORS}, test_mae double")
     notes = {"settings": outcome.best._asdict(), "folds": folds, "cv_mae": outcome.mean_error(outcome.best)}
-    errors = small_table(spark, outcome.rows(), _FOLD_ERRORS)
+    errors = small_table(spark, outcome.rows(), _FOLD_ERRORS).coalesce(1)
     _save_best(inputs, store, data, {"boosted": outcome.best.regressor()}, notes, fold_errors=errors)
     test_mae = F.when(F.col("is_best"), store.record()["metrics"]["mae"])
     return store.table("fold_errors").withColumn("test_mae", test_mae)
