@@ -8,7 +8,7 @@ with the corpus and no task builds more than a bucket. A model of measured, boun
 scoring needs no shuffle. A larger one stays where it is and the probes travel to it, with equal results.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -37,6 +37,7 @@ MOST_BROADCAST_BYTES = 192 * 2**20
 CONTEXT_SHARE = 0.4
 CONTEXT_HALF_COUNT = 20
 
+_FETCHED_BYTES = 32 * 2**20
 _END = np.uint64(0x9FB21C651E98DF25)
 _ONE = np.uint64(1)
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
@@ -83,12 +84,15 @@ class Lookup:
         return answers
 
 
-def _lookup_parts(rows: pa.Table, numbers: np.ndarray, buckets: int) -> tuple[np.ndarray, ...]:
-    """The plain arrays of a :class:`Lookup` over ``buckets``, from the rows of those with these ``numbers``."""
-    offsets, data = unpack(rows["filter"], np.uint8)
-    sizes = np.zeros(buckets, np.int64)
-    sizes[numbers] = np.diff(offsets)
-    return offsets_of(sizes), data, unpack(rows["tokens"], np.uint64)[1], unpack(rows["token_counts"], np.int64)[1]
+def _lookup_parts(rows: Iterable[dict], buckets: int) -> tuple[np.ndarray, ...]:
+    """The plain arrays of a :class:`Lookup`, from the ascending rows of all ``buckets`` or of a single one."""
+    dtypes = {"filter": np.uint8, "tokens": np.uint64, "token_counts": np.int64}
+    sizes, joined = np.zeros(buckets, np.int64), {name: bytearray() for name in dtypes}
+    for row in rows:
+        sizes[row["bucket"] % buckets] = len(row["filter"])
+        for name in dtypes:
+            joined[name] += row[name]
+    return offsets_of(sizes), *(np.frombuffer(joined[name], dtype) for name, dtype in dtypes.items())
 
 
 def _lookup(parts: tuple[np.ndarray, ...]) -> Lookup:
@@ -106,6 +110,14 @@ class LanguageModel:
     n_distinct: int
     n_bytes: int
 
+    def rows(self) -> Iterator[dict]:
+        """The buckets in ascending order, fetched in pieces so that the model is never held twice."""
+        step = max(self.buckets * _FETCHED_BYTES // max(self.n_bytes, _FETCHED_BYTES), 1)
+        for first in range(0, self.buckets, step):
+            piece = self.table.where(F.col("bucket").between(first, first + step - 1)).toArrow()
+            for row in np.argsort(piece["bucket"].to_numpy()):
+                yield from piece.slice(row, 1).to_pylist()
+
 
 def train(docs: DataFrame, order: int = ORDER, shard_bytes: int = SHARD_BYTES) -> LanguageModel:
     """Count all n-grams of up to ``order`` tokens in the ``text`` of every row, repeats included.
@@ -176,8 +188,7 @@ def _scores(doc_ids: pa.Array, grams: NGrams, answers: np.ndarray, n_tokens: int
 
 def _score_by_broadcast(texts: DataFrame, model: LanguageModel) -> DataFrame:
     order, buckets, totals = model.order, model.buckets, (model.n_tokens, model.n_distinct)
-    rows = model.table.toArrow().sort_by("bucket")
-    parts = texts.sparkSession.sparkContext.broadcast(_lookup_parts(rows, rows["bucket"].to_numpy(), buckets))
+    parts = texts.sparkSession.sparkContext.broadcast(_lookup_parts(model.rows(), buckets))
 
     def score_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lookup = _lookup(parts.value)
@@ -199,7 +210,7 @@ def _score_by_shuffle(texts: DataFrame, model: LanguageModel, shard_bytes: int)
 
     def answer(requests: pa.Table, bucket: pa.Table) -> pa.Table:
         offsets, keys = unpack(requests["keys"], np.uint64)
-        lookup = _lookup(_lookup_parts(bucket, np.arange(len(bucket)), 1))
+        lookup = _lookup(_lookup_parts(bucket.to_pylist(), 1))
         answers = lookup.answers(keys, np.zeros(len(keys), np.int64))
         return requests.select(["shard", "bucket"]).append_column("answers", pack(offsets, answers))
 
