@@ -1,11 +1,24 @@
 """NumPy and Arrow idioms for ragged data: many short runs stored back to back, with offsets."""
 
+import ctypes
+import sys
+
 import numpy as np
 import pyarrow as pa
 
 ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
+def release_memory() -> None:
+    """Give freed arrays back to the system.
+
+    Arrow and NumPy each keep their own, so a worker that Spark reuses would hold the peaks of both for good.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers one to one (the SplitMix64 finaliser)."""
     mixed = values ^ (values >> np.uint64(30))

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from railgauge.llm.arrays import lists, look_up, offsets_of, pack, run_heads, run_offsets, structs
+from railgauge.llm.arrays import lists, look_up, offsets_of, pack, release_memory, run_heads, run_offsets, structs
 from railgauge.llm.texts import Texts, for_python, with_fields, with_text_results
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
@@ -215,8 +215,8 @@ class WordSplitter:
         return self.by_rules(text)
 
 
-def _encode_chunks(vocabulary: Vocabulary, chunks: Texts) -> pa.ListArray:
-    """The token ids of each chunk. A special token takes the place of a word of one letter."""
+def _letters(vocabulary: Vocabulary, chunks: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ids of the chunks' letters, and their offsets by word and by chunk. A special token is one letter."""
     split_words = WordSplitter(vocabulary.text_rules)
     longest_first = sorted(vocabulary.special_ids, key=len, reverse=True)
     split_specials = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})").split
@@ -236,15 +236,18 @@ def _encode_chunks(vocabulary: Vocabulary, chunks: Texts) -> pa.ListArray:
     letters, last = vocabulary.inner_letter_ids[characters], word_offsets[1:] - 1
     letters[last] = vocabulary.last_letter_ids[characters[last]]
     letters[word_offsets[list(specials)]] = list(specials.values())
-    positions, tokens = PairIndex(vocabulary.merges, letters, word_offsets).merge_all()
-    return lists(np.searchsorted(positions, word_offsets[chunk_offsets]), tokens)
+    return letters, word_offsets, word_offsets[chunk_offsets]
 
 
 def _encode_block(vocabulary: Vocabulary, texts: Texts) -> pa.ListArray:
     offsets, chunks = _chunks(texts)
     chunks = chunks.dictionary_encode()
-    tokens = _encode_chunks(vocabulary, Texts.of(chunks.dictionary)).take(chunks.indices)
-    return lists(tokens.offsets.to_numpy()[offsets], tokens.values)
+    release_memory()
+    letters, word_offsets, chunk_offsets = _letters(vocabulary, Texts.of(chunks.dictionary))
+    positions, tokens = PairIndex(vocabulary.merges, letters, word_offsets).merge_all()
+    release_memory()
+    by_chunk = lists(np.searchsorted(positions, chunk_offsets), tokens).take(chunks.indices)
+    return lists(by_chunk.offsets.to_numpy()[offsets], by_chunk.values)
 
 
 def _decode_block(vocabulary: Vocabulary, token_ids: pa.ListArray) -> pa.StringArray:

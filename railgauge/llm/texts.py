@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from railgauge.llm.arrays import ODD_MULTIPLIER, eight_bytes, mix, offsets_of, pack, ranges, unpack
+from railgauge.llm.arrays import ODD_MULTIPLIER, eight_bytes, mix, offsets_of, pack, ranges, release_memory, unpack
 from railgauge.runtime import spread
 
 BLOCK_BYTES = 2 * 2**20
@@ -119,6 +119,7 @@ def blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[s
     cuts = np.flatnonzero(np.diff(offsets[:-1] // block_bytes, prepend=-1))
     for start, end in pairwise([*cuts.tolist(), len(column)]):
         yield slice(start, end), Texts.of(column[start:end])
+    release_memory()
 
 
 def with_fields(rows: DataFrame, result: Column, names: list[str]) -> DataFrame:
