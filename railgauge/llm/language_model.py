@@ -1,7 +1,8 @@
 """Score texts with an n-gram language model that is held in a log-frequency Bloom filter.
 
 Tokens are the runs of characters other than ASCII white space, with A to Z in lower case, and then one end
-token, which is also the context of a text's first word. Tokens and n-grams are known by 64-bit hashes.
+token, which is also the context of a text's first word. Tokens are known by 64-bit hashes, and longer n-grams
+by their bucket and a 32-bit hash, which confuses them far less often than the filter itself does.
 
 Training counts every n-gram of every text and builds one filter for each bucket of hashes, so the model grows
 with the corpus and no task builds more than a bucket. A model of measured, bounded size is broadcast and
@@ -40,8 +41,36 @@ CONTEXT_HALF_COUNT = 20
 _FETCHED_BYTES = 32 * 2**20
 _END = np.uint64(0x9FB21C651E98DF25)
 _ONE = np.uint64(1)
+_HALF = np.uint64(32)
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
+# The level of each of some keys, and the exact count of each single token among them.
+Answers = tuple[np.ndarray, np.ndarray]
+
+
+def _is_token(keys: np.ndarray) -> np.ndarray:
+    return (keys & _ONE).astype(bool)
+
+
+def _halves(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All that a bucket needs of some keys: the low half of each, and the high half of each single token."""
+    return keys.astype(np.uint32), (keys[_is_token(keys)] >> _HALF).astype(np.uint32)
+
+
+def _bucket_keys(low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """The keys by which a bucket knows these halves. A longer n-gram has its low half twice."""
+    upper = low.astype(np.uint64)
+    upper[_is_token(upper)] = high
+    return upper << _HALF | low
+
+
+def _key_rows(keys: np.ndarray, buckets: int, **columns: np.ndarray) -> pa.Table:
+    """One row for each bucket of some ascending keys: its part of each column, then ``low`` and ``high``."""
+    low, high = _halves(keys)
+    rows = rows_by_bucket(keys, buckets, **columns, low=low)
+    offsets = np.searchsorted(bucket_of(keys[_is_token(keys)], buckets), np.append(rows["bucket"], buckets))
+    return rows.append_column("high", pack(offsets, high))
+
 
 @dataclass(frozen=True)
 class NGrams:
@@ -76,12 +105,9 @@ class Lookup:
     tokens: np.ndarray
     token_counts: np.ndarray
 
-    def answers(self, keys: np.ndarray, buckets: np.ndarray) -> np.ndarray:
-        """For each key, its level in the lowest byte and, for a single token, its exact count above that."""
-        answers = self.filters.levels(keys, buckets).astype(np.int64)
-        is_token = (keys & _ONE).astype(bool)
-        answers[is_token] |= look_up(self.tokens, self.token_counts, keys[is_token]) << 8
-        return answers
+    def answers(self, low: np.ndarray, high: np.ndarray, buckets: np.ndarray) -> Answers:
+        keys = _bucket_keys(low, high)
+        return self.filters.levels(keys, buckets), look_up(self.tokens, self.token_counts, keys[_is_token(keys)])
 
 
 def _lookup_parts(rows: Iterable[dict], buckets: int) -> tuple[np.ndarray, ...]:
@@ -131,12 +157,12 @@ def train(docs: DataFrame, order: int = ORDER, shard_bytes: int = SHARD_BYTES) -
             for _, texts in blocks(batch["text"], shard_bytes):
                 grams = NGrams.of(texts, order)
                 counts = np.bincount(grams.places[grams.places >= 0]).astype(np.uint32)
-                yield from rows_by_bucket(grams.keys, buckets, keys=grams.keys, counts=counts).to_batches()
+                yield from _key_rows(grams.keys, buckets, counts=counts).to_batches()
 
     def build_bucket(rows: pa.Table) -> pa.Table:
-        keys, places = distinct_hashes(unpack(rows["keys"], np.uint64)[1])
-        counts = np.bincount(places, unpack(rows["counts"], np.uint32)[1]).astype(np.int64)
-        is_token = (keys & _ONE).astype(bool)
+        counts, low, high = (unpack(rows[name], np.uint32)[1] for name in ("counts", "low", "high"))
+        keys, places = distinct_hashes(_bucket_keys(low, high))
+        counts, is_token = np.bincount(places, counts).astype(np.int64), _is_token(keys)
         return pa.table(
             {
                 "bucket": rows["bucket"][:1],
@@ -147,7 +173,8 @@ def train(docs: DataFrame, order: int = ORDER, shard_bytes: int = SHARD_BYTES) -
             }
         )
 
-    counted = for_python(docs.select(text_bytes())).mapInArrow(count_blocks, "bucket int, keys binary, counts binary")
+    texts = for_python(docs.select(text_bytes()))
+    counted = texts.mapInArrow(count_blocks, "bucket int, counts binary, low binary, high binary")
     schema = "bucket int, filter binary, tokens binary, token_counts binary, n_tokens long"
     table, *sizes = checkpoint_and_measure(
         counted.groupBy("bucket").applyInArrow(build_bucket, schema),
@@ -158,11 +185,12 @@ def train(docs: DataFrame, order: int = ORDER, shard_bytes: int = SHARD_BYTES) -
     return LanguageModel(table, buckets, order, *sizes)
 
 
-def _scores(doc_ids: pa.Array, grams: NGrams, answers: np.ndarray, n_tokens: int, n_distinct: int) -> pa.Table:
+def _scores(doc_ids: pa.Array, grams: NGrams, answers: Answers, n_tokens: int, n_distinct: int) -> pa.Table:
     """Turn the model's answers for the keys of a block into the scores of its texts."""
-    answers = np.append(answers, 0)
-    exact, total = answers[grams.places[0]] >> 8, n_tokens + n_distinct + 1
-    levels = answers.astype(np.uint8)[grams.places]
+    key_levels, token_counts = answers
+    token_number = np.cumsum(_is_token(grams.keys)) - 1
+    exact, total = token_counts[token_number[grams.places[0]]], n_tokens + n_distinct + 1
+    levels = np.append(key_levels, np.uint8(0))[grams.places]
     probability = (expected_counts(levels[0]) + 1) / total
     for shorter, longer, places in zip(levels, levels[1:], grams.places[1:]):
         # An n-gram is no more frequent than either of its parts, which corrects most false positives.
@@ -195,7 +223,7 @@ def _score_by_broadcast(texts: DataFrame, model: LanguageModel) -> DataFrame:
         for batch in batches:
             for block, block_texts in blocks(batch["text"]):
                 grams = NGrams.of(block_texts, order)
-                answers = lookup.answers(grams.keys, bucket_of(grams.keys, buckets))
+                answers = lookup.answers(*_halves(grams.keys), bucket_of(grams.keys, buckets))
                 yield from _scores(batch["doc_id"][block], grams, answers, *totals).to_batches()
 
     return for_python(texts).mapInArrow(score_blocks, _SCORES)
@@ -205,24 +233,23 @@ def _score_by_shuffle(texts: DataFrame, model: LanguageModel, shard_bytes: int)
     order, buckets, totals = model.order, model.buckets, (model.n_tokens, model.n_distinct)
 
     def ask(shard: pa.Table) -> pa.Table:
-        keys = NGrams.of(Texts.of(shard["text"]), order).keys
-        return from_shard(shard, rows_by_bucket(keys, buckets, keys=keys))
+        return from_shard(shard, _key_rows(NGrams.of(Texts.of(shard["text"]), order).keys, buckets))
 
     def answer(requests: pa.Table, bucket: pa.Table) -> pa.Table:
-        offsets, keys = unpack(requests["keys"], np.uint64)
-        lookup = _lookup(_lookup_parts(bucket.to_pylist(), 1))
-        answers = lookup.answers(keys, np.zeros(len(keys), np.int64))
-        return requests.select(["shard", "bucket"]).append_column("answers", pack(offsets, answers))
+        (key_offsets, low), (token_offsets, high) = (unpack(requests[name], np.uint32) for name in ("low", "high"))
+        levels, counts = _lookup(_lookup_parts(bucket.to_pylist(), 1)).answers(low, high, np.zeros(len(low), np.int64))
+        replies = requests.select(["shard", "bucket"]).append_column("levels", pack(key_offsets, levels))
+        return replies.append_column("counts", pack(token_offsets, counts))
 
     def receive(shard: pa.Table, replies: pa.Table) -> pa.Table:
-        grams = NGrams.of(Texts.of(shard["text"]), order)
-        return _scores(shard["doc_id"], grams, in_key_order(replies, "answers", np.int64), *totals)
+        answers = in_key_order(replies, "levels", np.uint8), in_key_order(replies, "counts", np.int64)
+        return _scores(shard["doc_id"], NGrams.of(Texts.of(shard["text"]), order), answers, *totals)
 
     count = shard_count(texts.select(F.col("text").cast("string")), shard_bytes)
     shards = texts.select(shard_of(count, "doc_id", "text"), "*").groupBy("shard")
-    requests = shards.applyInArrow(ask, "bucket int, keys binary, shard int").groupBy("bucket")
+    requests = shards.applyInArrow(ask, "bucket int, low binary, high binary, shard int").groupBy("bucket")
     asked = requests.cogroup(model.table.groupBy("bucket"))
-    replies = asked.applyInArrow(answer, "shard int, bucket int, answers binary")
+    replies = asked.applyInArrow(answer, "shard int, bucket int, levels binary, counts binary")
     return shards.cogroup(replies.groupBy("shard")).applyInArrow(receive, _SCORES)
 
 

@@ -72,6 +72,14 @@ def test_scores_follow_a_dictionary_model_and_do_not_depend_on_broadcasting(spar
         assert result[doc_id].score == pytest.approx(score, rel=0.01, abs=0.35)
 
 
+def test_buckets_without_a_token_or_without_any_key_answer_like_the_broadcast(spark):
+    texts = ["a b", "b a b", None, "c"]
+    model, docs = language_model.train(documents(spark, texts[:3]), 3, shard_bytes=40), documents(spark, texts)
+    result = by_id(language_model.score(docs, model, most_broadcast_bytes=0))
+    assert model.buckets > 30 and result == by_id(language_model.score(docs, model))
+    assert [result[doc_id].n_known for doc_id in range(4)] == [3, 4, 1, 1]
+
+
 def test_word_order_matters_to_the_model_but_not_to_the_baseline(spark):
     model = language_model.train(documents(spark, ["the train leaves at noon"] * 500))
     fluent, jumbled = language_model.score(
