@@ -11,6 +11,7 @@ import unicodedata
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -44,16 +45,20 @@ EXCEPTIONS = (
     "trash can",
 )
 
-# Cyrillic and Greek letters that look like Latin ones, and characters that are not shown at all.
+# Cyrillic, Greek and phonetic letters that look like plain Latin ones, characters that are not shown at all,
+# and marks that strike letters through or underline them.
 _LOOK_ALIKES = {
     **str.maketrans("АВЕКМНОРСТУХЅІЈ", "ABEKMHOPCTYXSIJ"),
-    **str.maketrans("авекмнорстухѕіјԁ", "abekmhopctyxsijd"),
+    **str.maketrans("авекмнорстухѕіјԁһӏԛԝ", "abekmhopctyxsijdhlqw"),
     **str.maketrans("ΑΒΕΖΗΙΚΜΝΟΡΤΥΧ", "ABEZHIKMNOPTYX"),
     **str.maketrans("αβεζηικμνορτυχ", "abezhikmnoptyx"),
+    **str.maketrans("ᴀʙᴄᴅᴇꜰɢʜɪᴊᴋʟᴍɴᴏᴘʀꜱᴛᴜᴠᴡʏᴢɑɡı", "abcdefghijklmnoprstuvwyzagi"),
     **str.maketrans("", "", "\u00ad\u200b\u200c\u200d\u2060\ufeff"),
+    **str.maketrans("", "", "\u0332\u0333\u0334\u0335\u0336\u0337\u0338"),
 }
-# Digits and signs that stand in for letters.
-_SUBSTITUTES = bytes.maketrans(b"013457@$", b"oieastas")
+# Digits and signs that stand in for letters. A 1 may also be an l.
+_SUBSTITUTES = bytes.maketrans(b"01345789@$", b"oieastbgas")
+_OTHER_SUBSTITUTES = bytes.maketrans(b"01345789@$", b"oleastbgas")
 
 _HAS_LOOK_ALIKE = re.compile(f"[{''.join(map(chr, _LOOK_ALIKES))}]")
 _OTHER_PUNCTUATION = re.compile(r"[\xa1-\xac\xae-\xbf\u2010-\u205f\u2190-\u2bff\u3001-\u3003\U0001f000-\U0001faff]")
@@ -69,20 +74,30 @@ _STEM_LETTERS = 5
 _L1_PENALTY, _L2_PENALTY, _BIAS_PENALTY = 0.02, 0.002, 10.0
 
 
-def fold(text: str) -> str:
+def readings(text: str) -> list[str]:
     """The text as lower-case words and sentence ends (``.``), each with one space before and after it.
 
     Styled, wide and look-alike letters become plain ones. Digits and signs become the letters that they stand
-    in for, but only in words that have a letter, so numbers stay numbers.
+    in for, but only in words that have a letter, so numbers stay numbers. Where such a word has a 1, there are
+    two readings of equal length: with i for it, and with l.
     """
     if not text.isascii():
         text = _OTHER_PUNCTUATION.sub(" ", unicodedata.normalize("NFKC", text))
         text = text.translate(_LOOK_ALIKES) if _HAS_LOOK_ALIKE.search(text) else text
     spaced = text.lower().encode().translate(_ASCII_PUNCTUATION).replace(b".", b" . ")
     words = spaced.split()
+    spellings = [words]
     if 1 in spaced.translate(_MARK_SUBSTITUTES):
-        words = [word.rstrip(b"@$").translate(_SUBSTITUTES) if word.islower() else word for word in words]
-    return b" ".join([b"", *words, b""]).decode()
+        spellings = [
+            [word.rstrip(b"@$").translate(letters) if word.islower() else word for word in words]
+            for letters in ((_SUBSTITUTES, _OTHER_SUBSTITUTES) if b"1" in spaced else (_SUBSTITUTES,))
+        ]
+    return list(dict.fromkeys(b" ".join([b"", *spelling, b""]).decode() for spelling in spellings))
+
+
+def fold(text: str) -> str:
+    """The first of a text's :func:`readings`."""
+    return readings(text)[0]
 
 
 def _length_norm(n_words: np.ndarray) -> np.ndarray:
@@ -118,15 +133,16 @@ class Matcher:
 
     def count(self, text: str) -> tuple[int, Counter]:
         """The number of words, and how often each term, by number, occurs outside an exception."""
-        folded, hits, excepted_from = fold(text), Counter(), math.inf
-        matches = self.automaton.iter(folded) if len(self.automaton) else ()
+        folded, hits, excepted_from = readings(text), Counter(), math.inf
+        # What both readings have in the same place counts once.
+        matches = dict.fromkeys(chain.from_iterable(map(self.automaton.iter, folded))) if len(self.automaton) else ()
         # From the right, an exception comes before all the terms that it contains.
         for end, (length, number) in sorted(matches, key=lambda match: (match[0], match[1][0]), reverse=True):
             if number is None:
                 excepted_from = min(excepted_from, end - length)
             elif end - length < excepted_from:
                 hits[number] += 1
-        return folded.count(" ") - folded.count(".") - 1, hits
+        return folded[0].count(" ") - folded[0].count(".") - 1, hits
 
 
 def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:

@@ -23,6 +23,21 @@ def test_folding_undoes_disguises(disguised):
     assert toxicity.fold(f"you {disguised}").startswith(" you idiot ")
 
 
+@pytest.mark.parametrize(
+    "text, counts",
+    [
+        ("1oser", [1, 0, 0]),
+        ("loser, 1053r and 1d10t", [2, 1, 0]),
+        ("ʟᴏꜱᴇʀ i\u0336d\u0336i\u0336o\u0336t\u0336", [1, 1, 0]),
+        ("9ar8age", [0, 0, 1]),
+        ("garbage co11ection, 1053", [0, 0, 0]),
+    ],
+)
+def test_each_disguised_term_counts_once_however_its_digits_are_read(text, counts):
+    _, hits = toxicity.Matcher(["loser", "idiot", "garbage"], toxicity.EXCEPTIONS).count(text)
+    assert [hits[number] for number in range(3)] == counts
+
+
 def test_terms_match_whole_words_outside_exceptions(spark):
     expected = {
         "a classic idiotic passage": [],
