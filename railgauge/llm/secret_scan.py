@@ -1,8 +1,8 @@
 """Find credentials in texts, also under nested encodings.
 
-Each text goes on a worklist. A layer taken from it is scanned, and whatever in it decodes (URL and Unicode
-escapes, base64, gzip, zlib, bzip2, xz) goes back on the list, until nothing new appears. Every character of a
-layer remembers the span of the original text that it came from, so findings point into that text.
+Each text goes on a worklist. A layer taken from it is scanned, and whatever in it decodes (URL, Unicode and
+string escapes, UTF-16, base64, gzip, zlib, bzip2, xz, zip) goes back on the list, until nothing new appears. Every
+character of a layer remembers the span of the original text that it came from, so findings point into that text.
 """
 
 import base64
@@ -60,15 +60,33 @@ RULES = (
 _ESCAPE = (
     r"%[0-9A-Fa-f]{2}|\\x[0-9A-Fa-f]{2}|[\\%]u[0-9A-Fa-f]{4}|\\U000[0-9A-Fa-f]{5}"
     r"|&#[0-9]{1,7};|&#[xX][0-9A-Fa-f]{1,6};|&(?:amp|apos|colon|equals|quot);"
+    r"""|\\["'/\\nrt]"""
 )
+_CONTROL_ESCAPES = str.maketrans("nrt", "\n\r\t")
+_UTF16 = r"(?:[\t-~]\x00){7,}[\t-~]?"
 _BASE64 = r"(?:[A-Za-z0-9+/]{64}\r?\n|[A-Za-z0-9+/]{76}\r?\n)+[A-Za-z0-9+/]*={0,2}|[A-Za-z0-9+/_-]{16,}={0,2}"
 
+
+class _ZipMember:
+    """Opens a deflated member of a zip archive from its local header on, so the archive's directory is not needed."""
+
+    unused_data = b""
+
+    def decompress(self, data: memoryview, most_bytes: int) -> bytes:
+        name_and_extra = int.from_bytes(data[26:28], "little") + int.from_bytes(data[28:30], "little")
+        stream = zlib.decompressobj(wbits=-15)
+        content = stream.decompress(data[30 + name_and_extra :], most_bytes)
+        self.unused_data = stream.unused_data
+        return content
+
+
 # What a compressed stream starts with, and how to open it.
 _COMPRESSIONS = (
-    ("gzip", ("\x1f\x8b\x08",), lambda: zlib.decompressobj(wbits=31)),
-    ("zlib", ("x\x01", "x^", "x\x9c", "x\xda"), lambda: zlib.decompressobj()),
-    ("bzip2", ("BZh",), lambda: bz2.BZ2Decompressor()),
-    ("xz", ("\xfd7zXZ\x00",), lambda: lzma.LZMADecompressor(memlimit=2**27)),
+    ("gzip", r"\x1f\x8b\x08", lambda: zlib.decompressobj(wbits=31)),
+    ("zlib", r"x[\x01^\x9c\xda]", lambda: zlib.decompressobj()),
+    ("bzip2", r"BZh", lambda: bz2.BZ2Decompressor()),
+    ("xz", r"\xfd7zXZ\x00", lambda: lzma.LZMADecompressor(memlimit=2**27)),
+    ("zip", r"(?s)PK\x03\x04.{4}\x08\x00", _ZipMember),
 )
 
 _FINDINGS = "array<struct<kind:string,start:int,end:int,layers:array<string>>>"
@@ -101,6 +119,9 @@ def _unescape(layer: Layer) -> Iterator[Decoded]:
     def character(match: re.Match) -> str:
         escape = match[0]
         is_first[match.start() + 1 : match.end()] = False
+        if len(escape) == 2:
+            encodings.add("string")
+            return escape[1].translate(_CONTROL_ESCAPES)
         encodings.add("url" if escape[0] == "%" else "unicode")
         return (html.unescape(escape) or "\ufffd") if escape[0] == "&" else chr(int(escape.lstrip("%\\xuU"), 16))
 
@@ -123,13 +144,20 @@ def _decode_base64(layer: Layer) -> Iterator[Decoded]:
             yield "base64", text, starts, ends
 
 
+def _decode_utf16(layer: Layer) -> Iterator[Decoded]:
+    """Each run of ASCII characters with a zero byte between them, which is UTF-16 in either byte order."""
+    for match in re.finditer(_UTF16, layer.text):
+        used = slice(*match.span(), 2)
+        yield "utf16", layer.text[used], layer.starts[used], layer.ends[used]
+
+
 def _decompress(layer: Layer, most_bytes: int) -> Iterator[Decoded]:
     """The compressed streams in a decoded layer. All that a stream holds maps to the whole stream."""
     if not layer.encodings:
         return
     data = memoryview(layer.text.encode("latin-1", "replace"))
-    for name, signatures, new_decompressor in _COMPRESSIONS:
-        for match in re.finditer("|".join(map(re.escape, signatures)), layer.text):
+    for name, signature, new_decompressor in _COMPRESSIONS:
+        for match in re.finditer(signature, layer.text):
             decompressor = new_decompressor()
             try:
                 content = decompressor.decompress(data[match.start() :], most_bytes + 1)
@@ -159,7 +187,8 @@ def scan_text(text: str, rules: Sequence[Rule] = RULES, decode_budget: int = DEC
                     start, end = layer.origin(*match.span())
                     found.setdefault((start, place, end, rule.kind), layer.encodings)
 
-        for decoder in (_unescape(layer), _decode_base64(layer), _decompress(layer, budget // 2)):
+        decoders = (_unescape(layer), _decode_utf16(layer), _decode_base64(layer), _decompress(layer, budget // 2))
+        for decoder in decoders:
             for encoding, inner, starts, ends in decoder:
                 encodings = (*layer.encodings, encoding)
                 # No layer may take more than half of what is left, so a bomb cannot starve its neighbours.
@@ -189,7 +218,7 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, decode_budget:
 
     Null and empty texts have no findings. All rows and other columns are kept; an existing ``secrets`` is replaced.
     """
-    anything = "|".join(f"(?:{pattern})" for pattern in (*(rule.pattern for rule in rules), _ESCAPE, _BASE64))
+    anything = "|".join(f"(?:{pattern})" for pattern in (*(rule.pattern for rule in rules), _ESCAPE, _UTF16, _BASE64))
     findings_type = to_arrow_type(DataType.fromDDL(_FINDINGS))
 
     def scan_block(texts: Texts) -> pa.StructArray:

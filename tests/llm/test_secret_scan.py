@@ -3,9 +3,12 @@
 import base64
 import bz2
 import gzip
+import io
+import json
 import lzma
 import random
 import re
+import zipfile
 import zlib
 from urllib.parse import quote
 
@@ -74,6 +77,33 @@ def test_base64_may_be_wrapped_in_lines_and_nested_deeply():
     assert findings(nested.decode()) == [("assign", nested.decode(), ["base64"] * 15)]
 
 
+def test_json_within_json_strings_is_unescaped_level_by_level():
+    text = json.dumps({"body": json.dumps({"config": json.dumps({"password": "made-up-value"})})})
+    assert findings(text) == [("assign", r'password\\\": \\\"made-up-value', ["string"] * 2)]
+    wrapped = json.dumps(base64.encodebytes(b"x " * 24 + SECRET).decode())
+    assert [layers for _, _, layers in findings(wrapped)] == [["string", "base64"]]
+
+
+@pytest.mark.parametrize("encoding", ["utf-16", "utf-16-le", "utf-16-be"])
+def test_wide_characters_are_read_in_either_byte_order(spark, encoding):
+    wide = SECRET.decode().encode(encoding)
+    found = column(secret_scan.find_secrets(documents(spark, [wide.decode("latin-1"), b64(wide)])), "secrets")
+    start = wide.index(b"p")
+    assert found[0] == [("assign", start, start + 2 * len(SECRET) - 1, ["utf16"])]
+    assert [span.layers for span in found[1]] == [["base64", "utf16"]]
+
+
+def test_each_member_of_a_zip_archive_is_scanned_even_if_the_archive_is_cut_off():
+    file = io.BytesIO()
+    with zipfile.ZipFile(file, "w", zipfile.ZIP_DEFLATED) as archive:
+        for name, content in (("a.env", SECRET), ("notes.txt", b"nothing"), ("b.env", SECRET)):
+            archive.writestr(name, b"x " * 50 + content)
+    whole = file.getvalue()
+    assert [layers for _, _, layers in findings(b64(whole))] == [["base64", "zip"]] * 2
+    counts = [len(findings(b64(whole[:length]))) for length in range(whole.index(b"PK\x01\x02") + 1)]
+    assert counts == sorted(counts) and counts[-1] == 2
+
+
 def test_a_plain_secret_is_reported_once_and_each_encoded_copy_is_reported():
     text = f"a%20b {SECRET.decode()} {b64(SECRET)} {b64(SECRET)}"
     assert [layers for _, _, layers in findings(text)] == [[], ["base64"], ["base64"]]
@@ -97,7 +127,7 @@ def test_base_spans_equal_plain_regular_expressions_on_random_and_long_texts(spa
     generator = random.Random(5)
     pieces = [*" :=\"'é😀\n", "Token", "ſecret", "api_KEY", "to\u212aen", "AKIA", "0A1B2C3D", "abcdef012345", "%3d", "x"]
     texts = ["".join(generator.choices(pieces, k=40)) for _ in range(1_000)]
-    texts += ["f" * 300_000, "%" + "25" * 20_000, "token=abcdef " * 20_000]
+    texts += ["f" * 300_000, "%" + "25" * 20_000, "token=abcdef " * 20_000, "\\" * 100_000, "a\0" * 100_000]
     for text, spans in zip(texts, column(secret_scan.find_secrets(documents(spark, texts)), "secrets")):
         assert [span[:3] for span in spans if span.kind in PLAIN_RULES and not span.layers] == base_spans(text)
 
