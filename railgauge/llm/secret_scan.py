@@ -60,8 +60,8 @@ RULES = (
 _ESCAPE = (
     r"%[0-9A-Fa-f]{2}|\\x[0-9A-Fa-f]{2}|[\\%]u[0-9A-Fa-f]{4}|\\U000[0-9A-Fa-f]{5}"
     r"|&#[0-9]{1,7};|&#[xX][0-9A-Fa-f]{1,6};|&(?:amp|apos|colon|equals|quot);"
-    r"""|\\["'/\\nrt]"""
 )
+_STRING_ESCAPE = r"""\\["'/\\nrt]"""
 _CONTROL_ESCAPES = str.maketrans("nrt", "\n\r\t")
 _UTF16 = r"(?:[\t-~]\x00){7,}[\t-~]?"
 _BASE64 = r"(?:[A-Za-z0-9+/]{64}\r?\n|[A-Za-z0-9+/]{76}\r?\n)+[A-Za-z0-9+/]*={0,2}|[A-Za-z0-9+/_-]{16,}={0,2}"
@@ -112,8 +112,7 @@ class Layer:
 Decoded = tuple[str, str, np.ndarray, np.ndarray]
 
 
-def _unescape(layer: Layer) -> Iterator[Decoded]:
-    """The whole layer with one level of escapes undone, so that a key and its escaped value stay together."""
+def _without_escapes(layer: Layer, pattern: str) -> Iterator[Decoded]:
     is_first, encodings = np.ones(len(layer.text), bool), set()
 
     def character(match: re.Match) -> str:
@@ -125,11 +124,20 @@ def _unescape(layer: Layer) -> Iterator[Decoded]:
         encodings.add("url" if escape[0] == "%" else "unicode")
         return (html.unescape(escape) or "\ufffd") if escape[0] == "&" else chr(int(escape.lstrip("%\\xuU"), 16))
 
-    text = re.sub(_ESCAPE, character, layer.text)
+    text = re.sub(pattern, character, layer.text)
     if encodings:
         yield "+".join(sorted(encodings)), text, layer.starts[is_first], layer.ends[np.roll(is_first, -1)]
 
 
+def _unescape(layer: Layer) -> Iterator[Decoded]:
+    """The whole layer with one level of escapes undone, so that a key and its escaped value stay together.
+
+    String escapes make a layer of their own, because a backslash may just as well be part of a path.
+    """
+    for pattern in (_ESCAPE, _STRING_ESCAPE):
+        yield from _without_escapes(layer, pattern)
+
+
 def _decode_base64(layer: Layer) -> Iterator[Decoded]:
     """Each run of base64 letters, read from each of its first four, as other text may be glued to its start."""
     for match in re.finditer(_BASE64, layer.text):
@@ -218,7 +226,8 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, decode_budget:
 
     Null and empty texts have no findings. All rows and other columns are kept; an existing ``secrets`` is replaced.
     """
-    anything = "|".join(f"(?:{pattern})" for pattern in (*(rule.pattern for rule in rules), _ESCAPE, _UTF16, _BASE64))
+    patterns = (*(rule.pattern for rule in rules), _ESCAPE, _STRING_ESCAPE, _UTF16, _BASE64)
+    anything = "|".join(f"(?:{pattern})" for pattern in patterns)
     findings_type = to_arrow_type(DataType.fromDDL(_FINDINGS))
 
     def scan_block(texts: Texts) -> pa.StructArray:

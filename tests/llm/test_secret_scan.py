@@ -84,6 +84,10 @@ def test_json_within_json_strings_is_unescaped_level_by_level():
     assert [layers for _, _, layers in findings(wrapped)] == [["string", "base64"]]
 
 
+def test_a_backslash_in_a_path_does_not_hide_an_escaped_secret():
+    assert findings(r"C:\token%3Dmade-up-value") == [("assign", "token%3Dmade-up-value", ["url"])]
+
+
 @pytest.mark.parametrize("encoding", ["utf-16", "utf-16-le", "utf-16-be"])
 def test_wide_characters_are_read_in_either_byte_order(spark, encoding):
     wide = SECRET.decode().encode(encoding)
