@@ -21,12 +21,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from railgauge.llm.arrays import owners, structs
-from railgauge.llm.texts import Texts, blocks, for_python, text_bytes, with_text_results
+from railgauge.llm.texts import Texts, blocks, for_python, text_bytes, text_or_empty, with_text_results
 from railgauge.runtime import checkpoint
 
 THRESHOLD = 0.7
 MAX_EXAMPLES = 50_000
-MAX_TERMS = 2_000
 
 # Harmless phrases that contain a common insult.
 EXCEPTIONS = (
@@ -169,8 +168,15 @@ def _terms_of(text: str) -> set[str]:
     return words | {word[:_STEM_LETTERS] + "*" for word in words if len(word) >= _STEM_LETTERS}
 
 
-def _candidate_terms(examples: DataFrame, toxic_share: float, max_terms: int) -> list[str]:
-    """The words and stems whose examples are most clearly toxic beyond chance, by a likelihood ratio."""
+def _distinct_examples(docs: DataFrame, sample: DataFrame) -> DataFrame:
+    """Each labelled text once, with its lowest id and the label of most of its copies."""
+    copies = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(sample), "doc_id")
+    label = (F.avg("label") >= 0.5).cast("int")
+    return copies.groupBy("text").agg(F.min("doc_id").alias("doc_id"), label.alias("label"))
+
+
+def _candidate_terms(examples: DataFrame, toxic_share: float) -> list[str]:
+    """All the words and stems whose examples are toxic well beyond chance, sorted."""
     schema = pa.schema({"term": pa.string(), "seen": pa.int64(), "toxic": pa.int64()})
 
     def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,11 +190,10 @@ def _candidate_terms(examples: DataFrame, toxic_share: float, max_terms: int) ->
 
     counts = examples.select(text_bytes(), "label").mapInArrow(count_terms, from_arrow_schema(schema))
     counts = counts.groupBy("term").agg(F.sum("seen").alias("seen"), F.sum("toxic").alias("toxic"))
-    toxic, clean = F.col("toxic"), F.col("seen") - F.col("toxic")
+    toxic = F.col("toxic")
     share = (toxic + toxic_share) / (F.col("seen") + 1)
-    evidence = toxic * F.log(share / toxic_share) + clean * F.log((1 - share) / (1 - toxic_share))
     telling = counts.where((toxic >= 2) & (share >= (1 + toxic_share) / 2))
-    return [row.term for row in telling.orderBy(evidence.desc(), "term").limit(max_terms).collect()]
+    return sorted(telling.select("term").toArrow()["term"].to_pylist())
 
 
 def _fit_weights(hits: pa.Table, n_terms: int, steps: int = 600) -> tuple[np.ndarray, float]:
@@ -217,20 +222,22 @@ def learn_lexicon(
     labels: DataFrame,
     exceptions: Sequence[str] = EXCEPTIONS,
     max_examples: int = MAX_EXAMPLES,
-    max_terms: int = MAX_TERMS,
 ) -> Lexicon:
-    """Learn at most ``max_terms`` weighted terms from ``labels`` (``doc_id``, ``toxic``: 0 or 1) and their texts.
+    """Learn weighted terms from ``labels`` (``doc_id``, ``toxic``: 0 or 1) and their texts.
 
     The classifier is fitted on a sample of at most ``max_examples`` labels, chosen by a hash of the id. Null
     labels and ids are ignored, and an id that is labelled both ways counts as toxic. Unless there are examples
     of both classes, the lexicon is empty and calls nothing toxic.
+
+    Copies of a text are one example, which is toxic if at least half of them are. Every telling term of the
+    sample is fitted, and the penalty alone decides which of them stay.
     """
     labelled = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
     labelled = labelled.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("label"))
     sample = checkpoint(labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
-    examples = for_python(docs.select("doc_id", "text")).join(F.broadcast(sample), "doc_id")
-    toxic_share = sample.agg(F.avg("label")).first()[0] or 0
-    terms = _candidate_terms(examples, toxic_share, max_terms) if 0 < toxic_share < 1 else []
+    examples = for_python(checkpoint(_distinct_examples(docs, sample)))
+    toxic_share = examples.agg(F.avg("label")).first()[0] or 0
+    terms = _candidate_terms(examples, toxic_share) if 0 < toxic_share < 1 else []
     if not terms:
         return Lexicon({}, exceptions=exceptions)
 

@@ -73,6 +73,37 @@ def test_learning_finds_the_planted_words_and_not_those_of_a_much_copied_text(sp
     assert clean < toxicity.THRESHOLD < toxic
 
 
+def made_up_words(generator: random.Random, letters: str, count: int) -> list[str]:
+    return ["".join(generator.choices(letters, k=8)) for _ in range(count)]
+
+
+def learn(spark, examples: list[tuple[list[str], int]]) -> toxicity.Lexicon:
+    labels = small_table(spark, [(at, label) for at, (_, label) in enumerate(examples)], LABELS)
+    return toxicity.learn_lexicon(documents(spark, [" ".join(words) for words, _ in examples]), labels)
+
+
+def test_hundreds_of_exact_and_near_copies_of_a_long_text_do_not_crowd_out_the_insults(spark):
+    generator, insults = random.Random(7), ["grob", "snik", "vlurp", "zank"]
+    common, rare = made_up_words(generator, "abcdefgh", 500), made_up_words(generator, "mnopqrstu", 2_500)
+    examples = [(generator.choices(common, k=40), 0) for _ in range(800)]
+    examples += [(generator.choices(common, k=40) + generator.sample(insults, 2), 1) for _ in range(120)]
+    long = rare + insults[:2] * 15
+    examples += [(long, 1)] * 200 + [(long[:at] + long[at + 1 :], 1) for at in range(200)]
+    lexicon = learn(spark, examples)
+
+    unseen = [" ".join(rare[:300]), " ".join(rare), " ".join(common[:40] + insults[2:])]
+    *clean, toxic = column(toxicity.score_toxicity(documents(spark, unseen), lexicon), "toxicity")
+    assert max(clean) < toxicity.THRESHOLD < toxic
+
+
+def test_copies_of_a_text_are_one_example_with_the_label_of_most(spark):
+    words = made_up_words(random.Random(8), "abcdefgh", 40)
+    examples = [([word, "grob"], 1) for word in words[:10]] + [([word], 0) for word in words[10:]]
+    copies = [examples[0], examples[-1]] * 100 + [(examples[-1][0], 1)]
+    lexicon = learn(spark, examples)
+    assert list(lexicon.weights) == ["grob"] and learn(spark, examples + copies) == lexicon
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 1), (1, 1)], [(0, 0)], [(7, 1), (8, 0)]])
 def test_without_examples_of_both_classes_nothing_is_toxic(spark, labels):
     docs = documents(spark, ["idiot", "idiot"])
