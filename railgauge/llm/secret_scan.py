@@ -3,6 +3,7 @@
 Each text goes on a worklist. A layer taken from it is scanned, and whatever in it decodes (URL, Unicode and
 string escapes, UTF-16, base64, gzip, zlib, bzip2, xz, zip) goes back on the list, until nothing new appears. Every
 character of a layer remembers the span of the original text that it came from, so findings point into that text.
+A large compressed stream is scanned in overlapping chunks, so it never has to fit into memory.
 """
 
 import base64
@@ -13,8 +14,9 @@ import lzma
 import re
 import zlib
 from collections import deque
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +31,9 @@ from railgauge.llm.texts import Texts, for_python, with_text_results
 DECODE_BUDGET = 32 * 2**20
 UNSCANNED = "unscanned"
 
+# A text earns the budget again for each so many characters. By default that is more than deflate can expand to.
+_CHARS_PER_BUDGET = 2**15
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -70,14 +75,17 @@ _BASE64 = r"(?:[A-Za-z0-9+/]{64}\r?\n|[A-Za-z0-9+/]{76}\r?\n)+[A-Za-z0-9+/]*={0,
 class _ZipMember:
     """Opens a deflated member of a zip archive from its local header on, so the archive's directory is not needed."""
 
-    unused_data = b""
+    def __init__(self):
+        self.stream, self.at_header = zlib.decompressobj(wbits=-15), True
+
+    def __getattr__(self, name: str):
+        return getattr(self.stream, name)
 
     def decompress(self, data: memoryview, most_bytes: int) -> bytes:
-        name_and_extra = int.from_bytes(data[26:28], "little") + int.from_bytes(data[28:30], "little")
-        stream = zlib.decompressobj(wbits=-15)
-        content = stream.decompress(data[30 + name_and_extra :], most_bytes)
-        self.unused_data = stream.unused_data
-        return content
+        if self.at_header:
+            name_and_extra = int.from_bytes(data[26:28], "little") + int.from_bytes(data[28:30], "little")
+            data, self.at_header = data[30 + name_and_extra :], False
+        return self.stream.decompress(data, most_bytes)
 
 
 # What a compressed stream starts with, and how to open it.
@@ -97,6 +105,7 @@ class Layer:
     """A decoded view of part of a text, whose character ``i`` came from ``starts[i]`` to ``ends[i]`` of that text.
 
     Decoded bytes are held as the characters 0 to 255. ``ancestors`` are the digests of the layers around it.
+    ``is_cut`` says that it comes from a chunk whose stream goes on.
     """
 
     text: str
@@ -104,10 +113,31 @@ class Layer:
     ends: np.ndarray
     encodings: tuple[str, ...] = ()
     ancestors: tuple[bytes, ...] = ()
+    in_stream: bool = False
+    is_cut: bool = False
+
+    @cached_property
+    def digest(self) -> bytes:
+        return hashlib.blake2b(self.text.encode(errors="surrogatepass"), digest_size=16).digest()
+
+    @property
+    def n_bytes(self) -> int:
+        return len(self.text) + (0 if self.in_stream else self.starts.nbytes + self.ends.nbytes)
 
     def origin(self, start: int, end: int) -> tuple[int, int]:
         return int(self.starts[start]), int(self.ends[end - 1])
 
+    def decoded(self, encoding: str, text: str, starts: np.ndarray, ends: np.ndarray) -> "Layer":
+        if self.in_stream:
+            return self.inflated(encoding, text, self.origin(0, 1), False)
+        return Layer(text, starts, ends, (*self.encodings, encoding), (*self.ancestors, self.digest))
+
+    def inflated(self, encoding: str, text: str, origin: tuple[int, int], is_cut: bool) -> "Layer":
+        """All that a compressed stream holds maps to the whole stream, so its positions take no memory."""
+        starts, ends = (np.broadcast_to(np.int32(at), len(text)) for at in origin)
+        encodings, ancestors = (*self.encodings, encoding), (*self.ancestors, self.digest)
+        return Layer(text, starts, ends, encodings, ancestors, True, self.is_cut or is_cut)
+
 
 Decoded = tuple[str, str, np.ndarray, np.ndarray]
 
@@ -159,58 +189,99 @@ def _decode_utf16(layer: Layer) -> Iterator[Decoded]:
         yield "utf16", layer.text[used], layer.starts[used], layer.ends[used]
 
 
-def _decompress(layer: Layer, most_bytes: int) -> Iterator[Decoded]:
-    """The compressed streams in a decoded layer. All that a stream holds maps to the whole stream."""
-    if not layer.encodings:
-        return
-    data = memoryview(layer.text.encode("latin-1", "replace"))
-    for name, signature, new_decompressor in _COMPRESSIONS:
-        for match in re.finditer(signature, layer.text):
-            decompressor = new_decompressor()
-            try:
-                content = decompressor.decompress(data[match.start() :], most_bytes + 1)
-            except (zlib.error, lzma.LZMAError, OSError):
-                continue
-            origin = layer.origin(match.start(), len(data) - len(decompressor.unused_data))
-            yield name, content.decode("latin-1"), *(np.broadcast_to(np.int32(at), len(content)) for at in origin)
+def _inflate(decompressor, data: memoryview, piece_bytes: int, most_bytes: int) -> Iterator[bytes]:
+    """The first ``most_bytes`` of a stream, piece by piece."""
+    while most_bytes and not decompressor.eof:
+        piece = decompressor.decompress(data, min(piece_bytes, most_bytes))
+        if not piece:
+            return
+        yield piece
+        data, most_bytes = getattr(decompressor, "unconsumed_tail", b""), most_bytes - len(piece)
+
+
+class _Scan:
+    """The findings of one text so far, and what is left of the limits that stop a bomb."""
+
+    def __init__(self, n_chars: int, rules: Sequence[Rule], decode_budget: int):
+        self.rules, self.found, self.seen = rules, {}, set()
+        self.decodable = decode_budget + decode_budget * n_chars // _CHARS_PER_BUDGET
+        self.inflatable = 2 * self.decodable
+        self.free_bytes = 9 * (decode_budget + 16 * n_chars)
+        # A stream within a stream hardly shrinks again, so it is no longer than this and lies whole in a chunk.
+        self.overlap = decode_budget // 32 + 2 * n_chars
+
+    def give_up(self, origin: tuple[int, int], encodings: tuple[str, ...]) -> None:
+        self.found.setdefault((origin[0], len(self.rules), origin[1], UNSCANNED), encodings)
+
+    def admit(self, layer: Layer) -> bool:
+        """Whether a layer is to be scanned. Only one that is new counts against the limits."""
+        if not layer.text:
+            return False
+        origin = layer.origin(0, len(layer.text))
+        if (layer.digest, origin) in self.seen or layer.digest in layer.ancestors:
+            return False
+        # No layer may take more than half of what is left, so a bomb cannot starve its neighbours.
+        if len(layer.text) > self.decodable // 2 or layer.n_bytes > self.free_bytes // 2:
+            self.give_up(origin, layer.encodings)
+            return False
+        self.seen.add((layer.digest, origin))
+        self.decodable -= len(layer.text)
+        self.free_bytes -= layer.n_bytes
+        return True
+
+    def search(self, outermost: Layer) -> Iterator[Layer]:
+        """Scan a layer and all that it decodes to. Chunks of compressed streams are yielded, to be searched next."""
+        self.decodable += 16 * len(outermost.text)
+        worklist = deque(filter(self.admit, [outermost]))
+        while worklist:
+            layer = worklist.popleft()
+            for place, rule in enumerate(self.rules):
+                for match in re.finditer(rule.pattern, layer.text, re.ASCII):
+                    if len(match[rule.group]) >= rule.fewest_chars:
+                        start, end = layer.origin(*match.span())
+                        self.found.setdefault((start, place, end, rule.kind), layer.encodings)
+            for decode in (_unescape, _decode_utf16, _decode_base64):
+                worklist.extend(filter(self.admit, (layer.decoded(*decoded) for decoded in decode(layer))))
+            if layer.encodings:
+                data = memoryview(layer.text.encode("latin-1", "replace"))
+                for name, signature, new_decompressor in _COMPRESSIONS:
+                    for match in re.finditer(signature, layer.text):
+                        yield from self.chunks(layer, data[match.start() :], name, new_decompressor)
+            self.free_bytes += layer.n_bytes
+
+    def chunks(self, layer: Layer, tail: memoryview, name: str, new_decompressor: Callable) -> Iterator[Layer]:
+        """The overlapping chunks of the stream that a layer's ``tail`` starts with. A first pass finds its end."""
+        decompressor, step, most_bytes, size = new_decompressor(), 3 * self.overlap, self.inflatable // 2, 0
+        try:
+            for piece in _inflate(decompressor, tail, step, most_bytes + 1):
+                size += len(piece)
+        except (zlib.error, lzma.LZMAError, OSError):
+            return
+        finally:
+            self.inflatable -= min(size, most_bytes)
+        origin = layer.origin(len(layer.text) - len(tail), len(layer.text) - len(decompressor.unused_data))
+        may_outrun_overlap = layer.is_cut and not decompressor.eof and len(tail) > self.overlap // 4
+        if size > most_bytes or may_outrun_overlap:
+            self.give_up(origin, (*layer.encodings, name))
+        chunk = ""
+        for piece in _inflate(new_decompressor(), tail, step, size):
+            chunk, size = chunk[-self.overlap :] + piece.decode("latin-1"), size - len(piece)
+            yield layer.inflated(name, chunk, origin, size > 0)
 
 
 def scan_text(text: str, rules: Sequence[Rule] = RULES, decode_budget: int = DECODE_BUDGET) -> list[dict]:
     """The findings in one text and in all that it decodes to; see :func:`find_secrets`."""
     positions = np.arange(len(text) + 1, dtype=np.int32)
-    worklist = deque([Layer(text, positions[:-1], positions[1:])] if text else [])
-    budget = decode_budget + 16 * len(text)
-    found, seen = {}, set()
-    while worklist:
-        layer = worklist.popleft()
-        digest = hashlib.blake2b(layer.text.encode(errors="surrogatepass"), digest_size=16).digest()
-        identity = (digest, layer.origin(0, len(layer.text)))
-        if digest in layer.ancestors or identity in seen:
-            continue
-        seen.add(identity)
-
-        for place, rule in enumerate(rules):
-            for match in re.finditer(rule.pattern, layer.text, re.ASCII):
-                if len(match[rule.group]) >= rule.fewest_chars:
-                    start, end = layer.origin(*match.span())
-                    found.setdefault((start, place, end, rule.kind), layer.encodings)
-
-        decoders = (_unescape(layer), _decode_utf16(layer), _decode_base64(layer), _decompress(layer, budget // 2))
-        for decoder in decoders:
-            for encoding, inner, starts, ends in decoder:
-                encodings = (*layer.encodings, encoding)
-                # No layer may take more than half of what is left, so a bomb cannot starve its neighbours.
-                if len(inner) > budget // 2:
-                    start, end = layer.origin(0, len(layer.text))
-                    found.setdefault((start, len(rules), end, UNSCANNED), encodings)
-                    budget //= 2
-                    break
-                budget -= len(inner)
-                if inner:
-                    worklist.append(Layer(inner, starts, ends, encodings, (*layer.ancestors, digest)))
+    scan = _Scan(len(text), rules, decode_budget)
+    searches = [scan.search(Layer(text, positions[:-1], positions[1:]))]
+    while searches:
+        if chunk := next(searches[-1], None):
+            searches.append(scan.search(chunk))
+        else:
+            searches.pop()
     return [
         {"kind": kind, "start": start, "end": end, "layers": layers}
-        for (start, _, end, kind), layers in sorted(found.items())
+        for (start, _, end, kind), layers in sorted(scan.found.items())
     ]
 
 
@@ -221,8 +292,10 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, decode_budget:
     undone, outermost first, and is empty for a secret in plain sight. Findings are ordered by start, then as
     the rules are; within a layer those of one kind are leftmost and never overlap.
 
-    All layers of a text may hold 16 times its length plus ``decode_budget`` characters. Where that runs short,
-    as in a decompression bomb, the span left undecoded is itself reported, with the kind ``unscanned``.
+    Decoding goes on until nothing new appears, unless the text is a bomb: one that expands by more than
+    ``decode_budget`` characters, and as much again for every 32,768 of its own (by default 1,024-fold), or whose
+    layers hold 16 times its length plus ``decode_budget`` at one time. A bomb is scanned up to there, and its
+    span is also reported with the kind ``unscanned``. So is a stream within a stream that may fit no one chunk.
 
     Null and empty texts have no findings. All rows and other columns are kept; an existing ``secrets`` is replaced.
     """

@@ -127,6 +127,38 @@ def test_a_decompression_bomb_is_reported_and_does_not_hide_its_neighbours():
     assert found == [("unscanned", bomb, ["base64", "gzip"]), ("assign", b64(b64(SECRET).encode()), ["base64"] * 2)]
 
 
+def zipped(content: bytes) -> bytes:
+    file = io.BytesIO()
+    with zipfile.ZipFile(file, "w", zipfile.ZIP_DEFLATED) as archive:
+        archive.writestr("log.txt", content)
+    return file.getvalue()
+
+
+def test_a_stream_larger_than_the_budget_is_scanned_to_its_end():
+    text = b64(gzip.compress(b"AKIA" + b"Z" * 16 + b" a line of a log\n" * 2_200_000 + SECRET, mtime=0))
+    assert findings(text) == [(kind, text, ["base64", "gzip"]) for kind in ("assign", "access")]
+
+
+@pytest.mark.parametrize("compress", [gzip.compress, zlib.compress, bz2.compress, lzma.compress, zipped])
+@pytest.mark.parametrize("inner", [SECRET, base64.b64encode(zlib.compress(b"x " * 50 + SECRET))])
+def test_a_secret_is_found_wherever_the_chunks_are_cut(compress, inner):
+    for before in range(0, 4_000, 19):
+        text = b64(compress(b" " * before + inner + b" " * (12_000 - before)))
+        assert [kind for kind, _, _ in findings(text, decode_budget=16_000)][:1] == ["assign"]
+
+
+def test_the_inflated_part_of_a_bomb_is_scanned():
+    bomb = b64(gzip.compress(SECRET + bytes(5_000_000), mtime=0))
+    assert [kind for kind, _, _ in findings(bomb, decode_budget=100_000)] == ["assign", "unscanned"]
+
+
+@pytest.mark.parametrize("levels, budget", [(3, 100_000), (6, 1_000_000)])
+def test_mixed_escapes_in_a_long_text_are_all_undone(levels, budget):
+    secret = "password" + "\\" * (2**levels - 1) + '"%' + "25" * (levels - 1) + "3Dmade-up-value"
+    found = findings("some words " * 10_000 + secret, decode_budget=budget)
+    assert [(kind, span) for kind, span, _ in found] == [("assign", secret)]
+
+
 def test_base_spans_equal_plain_regular_expressions_on_random_and_long_texts(spark):
     generator = random.Random(5)
     pieces = [*" :=\"'é😀\n", "Token", "ſecret", "api_KEY", "to\u212aen", "AKIA", "0A1B2C3D", "abcdef012345", "%3d", "x"]
