@@ -24,11 +24,13 @@ from railgauge.llm.license_templates import TEMPLATES
 from railgauge.llm.texts import LETTERS_AND_DIGITS, Texts, Words, for_python, with_text_results
 
 MIN_COVERAGE = 0.8
+EXCERPT_WORDS = 25
 GRAM_WORDS = 3
 WINNOW_GRAMS = 4
 BAND_WORDS = 32
 
 _MATCH, _PENALTY = 2, 1
+_CLOSE_WORDING = 0.8
 _ASCII_WORD_BYTES = LETTERS_AND_DIGITS[:128] + bytes(128)
 _SIEVE_MASK = np.uint64(2**20 - 1)
 _FINDINGS = "array<struct<license:string,coverage:double,start:int,end:int>>"
@@ -73,6 +75,7 @@ class Match(NamedTuple):
     license: str
     first_word: int
     last_word: int
+    is_excerpt: bool
 
 
 @dataclass(frozen=True)
@@ -106,7 +109,10 @@ class Template:
         first, last = min(aligned.values()), max(aligned.values())
         unmatched = last - first + 1 + len(self.words) - 2 * len(aligned)
         score = _MATCH * len(aligned) - _PENALTY * unmatched
-        return Match(score, len(aligned) / len(self.words), self.license, first, last)
+        # Disclaimers are much alike, so without a required phrase only close wording tells whose excerpt it is.
+        is_own = bool(self.required) or len(aligned) >= _CLOSE_WORDING * (max(aligned) - min(aligned) + 1)
+        is_excerpt = is_own and len(aligned) >= EXCERPT_WORDS
+        return Match(score, len(aligned) / len(self.words), self.license, first, last, is_excerpt)
 
 
 class TemplateIndex:
@@ -142,10 +148,10 @@ class TemplateIndex:
                     yield match
 
 
-def _best_apart(matches: list[Match], n_words: int) -> list[Match]:
-    """Where matches overlap, the one with the best score wins."""
+def _best_apart(matches: list[Match], n_words: int, min_coverage: float) -> list[Match]:
+    """Where matches overlap, a whole licence or notice wins over an excerpt, and then the best score."""
     is_taken, chosen = np.zeros(n_words, bool), []
-    for match in sorted(matches, key=lambda match: (-match.score, match.license, match.first_word)):
+    for match in sorted(matches, key=lambda m: (m.coverage < min_coverage, -m.score, m.license, m.first_word)):
         span = is_taken[match.first_word : match.last_word + 1]
         if not span.any():
             span[:] = True
@@ -162,6 +168,9 @@ def find_licenses(
     ``coverage`` is the share of a template's words that were found. Offsets count code points and the end is
     exclusive. Matches do not overlap, and a tie goes to the first name. Nothing is shuffled.
 
+    A match covers ``min_coverage`` of its template or is an excerpt with at least 25 of its words, such as a
+    grant without the disclaimer.
+
     Null and empty texts have no matches. All rows and other columns are kept; an existing ``licenses`` is replaced.
     """
     index = TemplateIndex(templates)
@@ -173,8 +182,9 @@ def find_licenses(
         continuation_bytes = np.flatnonzero(np.frombuffer(texts.data, np.uint8) >> 6 == 2)
         for text, candidates in groupby(index.candidates(words), key=lambda candidate: candidate[0]):
             own = slice(words.offsets[text], words.offsets[text + 1])
-            matches = [match for match in index.matches(hashes[own], candidates) if match.coverage >= min_coverage]
-            for match in _best_apart(matches, own.stop - own.start):
+            matches = index.matches(hashes[own], candidates)
+            matches = [match for match in matches if match.coverage >= min_coverage or match.is_excerpt]
+            for match in _best_apart(matches, own.stop - own.start, min_coverage):
                 at = [texts.offsets[text], words.starts[own][match.first_word], words.ends[own][match.last_word]]
                 origin, start, end = (at - np.searchsorted(continuation_bytes, at)).tolist()
                 findings[text].append((match.license, match.coverage, start - origin, end - origin))

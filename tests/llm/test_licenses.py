@@ -43,12 +43,27 @@ def test_every_template_is_told_from_its_relatives(spark):
     assert found(spark, *texts) == [[(name, 1.0, wording.upper())] for name, wording in WORDINGS]
 
 
-def test_edits_lower_the_coverage_until_the_match_is_lost(spark):
+def test_edits_and_cuts_lower_the_coverage(spark):
     edited = MIT.replace("free of charge, ", "").replace("AUTHORS OR", "MAKERS OF THIS FINE TOOL OR")
     edited = edited.replace("\n", "\n# ")
-    [[(name, coverage, span)], half] = found(spark, f"# {edited}\nimport os", MIT[: len(MIT) // 2])
+    first_half = MIT[: len(MIT) // 2].rpartition(" ")[0]
+    [[(name, coverage, span)], half] = found(spark, f"# {edited}\nimport os", first_half)
     n_words = len(re.findall(r"\w+", MIT))
-    assert (name, span, half) == ("MIT", edited, []) and coverage == (n_words - 4) / n_words
+    assert (name, span) == ("MIT", edited) and coverage == (n_words - 4) / n_words
+    assert half == [("MIT", len(re.findall(r"\w+", first_half)) / n_words, first_half)]
+
+
+@pytest.mark.parametrize("name", ["MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause"])
+def test_a_licence_without_its_disclaimer_is_found_with_its_real_coverage(spark, name):
+    whole = next(wording for license, wording in WORDINGS if license == name)
+    grant = re.split(r"\.\s+TH\w+ SOFTWARE IS PROVIDED", whole)[0]
+    coverage = len(re.findall(r"\w+", grant)) / len(re.findall(r"\w+", whole))
+    assert found(spark, f"Read me\n{grant}.\nimport os") == [[(name, coverage, grant)]]
+
+
+def test_a_few_words_or_a_similar_disclaimer_are_no_excerpt(spark):
+    disclaimers = [wording[wording.index("THE SOFTWARE IS") :] for wording in (MIT, WORDINGS[2][1])]
+    assert found(spark, "to deal in the Software without restriction", *disclaimers) == [[], [], []]
 
 
 def test_notices_of_unknown_licences_and_versions_do_not_match(spark):
