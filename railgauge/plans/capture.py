@@ -52,10 +52,11 @@ def capture_days(responses: DataFrame) -> list[date]:
 def unseen_responses(responses: DataFrame, table: AppendTable) -> DataFrame:
     """The responses that no earlier load of ``table`` holds.
 
-    A repeat has the capture time of its original, so only the loads that hold one of the batch's days are read.
+    A repeat has the capture time of its original, so only the loads that may hold one of the batch's days are read.
     A very late delivery adds its own day, and not those in between.
     """
     if not any(load_id.startswith(RESPONSE_LOADS) for load_id in table.load_ids()):
         return responses
-    seen = table.read_days(capture_days(responses), CAPTURE_TIME, responses.select("response_id", CAPTURE_TIME).schema)
+    schema = responses.select("response_id", CAPTURE_TIME).schema
+    seen = table.read_days(RESPONSE_LOADS, capture_days(responses), CAPTURE_TIME, schema)
     return responses.join(seen.select("response_id"), "response_id", "left_anti")

@@ -137,10 +137,19 @@ class AppendTable:
         ids += [self._load(load_id).read_json(_SUMMARY)["highest_id"] for load_id in loads.difference(dict(tagged))]
         return max((highest for highest in ids if highest is not None), default=0)
 
-    def read_days(self, days: Sequence[date], dated_by: str, schema: StructType) -> DataFrame:
-        """The given columns of the dated rows of some days. Loads without any of these days are not even listed."""
-        loads = {load for name, mask in _day_masks(days).items() for load, held in self._tags(name) if held & mask}
-        paths = [self._load(load_id).path for load_id in sorted(loads) if self.has_load(load_id)]
+    def read_days(self, id_prefix: str, days: Sequence[date], dated_by: str, schema: StructType) -> DataFrame:
+        """The given columns of some days' rows, from the loads whose id starts with ``id_prefix``.
+
+        A load is skipped only if its tags show that it has none of these days. One without day tags is read.
+        """
+        wanted, tagged, matching = _day_masks(days), set(), set()
+        for month in (self.folder / "_tags").suffixes("days-"):
+            for load_id, held in self._tags(f"days-{month}"):
+                tagged.add(load_id)
+                if held & wanted[f"days-{month}"]:
+                    matching.add(load_id)
+        loads = set(self.load_ids()) - (tagged - matching)
+        paths = [self._load(load_id).path for load_id in sorted(loads) if load_id.startswith(id_prefix)]
         rows = self.folder.spark.read.schema(schema).parquet(*paths)
         listed = ", ".join(f"DATE '{day}'" for day in days)
         return rows.where(f"to_date({dated_by}) IN ({listed or 'NULL'})")

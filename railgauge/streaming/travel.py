@@ -34,7 +34,8 @@ def stream_capture_health(inputs: InputFolder, warehouse: Warehouse, files_per_b
         outcomes.append(unseen_responses(responses, outcomes), new_load_id(RESPONSE_LOADS), dated_by=CAPTURE_TIME)
         if days := capture_days(responses):
             # Recounting the windows of the batch's days, rather than adding to them, makes a repeated batch harmless.
-            health.upsert(poll_health(outcomes.read_days(days, CAPTURE_TIME, responses.schema)), ["window_start"])
+            of_days = outcomes.read_days(RESPONSE_LOADS, days, CAPTURE_TIME, responses.schema)
+            health.upsert(poll_health(of_days), ["window_start"])
 
     deliveries = inputs.stream("route_responses", files_per_batch)
     for_each_batch(deliveries, health.folder, handle)

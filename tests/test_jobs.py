@@ -148,6 +148,14 @@ def test_a_very_late_delivery_reads_only_the_loads_of_its_own_days(spark, seeded
     assert min(tuples(report.rows(seeded), "id")) > (highest,)
 
 
+def test_a_response_in_a_load_without_day_tags_is_not_loaded_again(spark, seeded):
+    rows = records("response_id captured_at body", (1, "2024-01-30", answer()), (2, "2024-01-30", answer()))
+    deliveries = frame(spark, "route_responses", rows)
+    earlier = deliveries.where("response_id = 1").select("response_id", "captured_at")
+    seeded.load("travel_times", earlier, f"{capture.RESPONSE_LOADS}-untagged")
+    assert tuples(capture.capture_travel_times(deliveries, seeded).rows(seeded), "response_id") == [(2,)]
+
+
 def test_requests_for_one_slot(inputs, warehouse):
     requests = capture.write_route_requests(inputs, warehouse, date(1970, 1, 1), "midday")
     ends = ("13.0000000,100.0000000", "13.1000000,100.1000000")

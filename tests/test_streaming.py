@@ -6,9 +6,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from railgauge.operators.responses import parse_responses
 from railgauge.queries import ingestion, travel_sql
+from railgauge.sources.schemas import schema_of
 from railgauge.streaming import pages, travel
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, run_sql, tuples
 
 
 def shuffled_parts(folder, table, count=3):
@@ -31,6 +33,19 @@ def run_with_a_crash(job, table, output, source, landing, warehouse, crash, afte
     return job(landing.inputs, warehouse)
 
 
+def test_health_counts_the_responses_of_loads_without_day_tags(odd_dir, landing, warehouse):
+    first, *rest = shuffled_parts(odd_dir, "route_responses")
+    earlier = parse_responses(warehouse.spark.createDataFrame(first, schema_of("route_responses")))
+    outcomes = earlier.select("response_id", "captured_at", "outcome")
+    warehouse.side_table("response_outcomes").append(outcomes, "responses-untagged")
+    for part in rest:
+        landing.add("route_responses", part)
+    result = travel.stream_capture_health(landing.inputs, warehouse)
+    expected = run_sql(travel_sql.CAPTURE_HEALTH, odd_dir).to_pydict()
+    counts = set(tuples(result, "window_start", "response_count"))
+    assert counts and counts <= set(zip(expected["window_start"], expected["response_count"]))
+
+
 either_side_of_publishing = pytest.mark.parametrize("after_publishing", [False, True])
 
 
