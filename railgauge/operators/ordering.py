@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from railgauge.runtime import checkpoint, checkpoint_and_measure
 
 MOST_WINDOW_ROWS = 1_000_000
+RANGE_ROWS = 2_048
+MOST_BOUNDS = 2**16 - 1
 
 # An increasing id holds the partition above this many bits, and the row's position in it below.
 _POSITION_BITS = 33
@@ -26,6 +28,35 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, first
     return _sorted_and_numbered(rows, order).select(*rows.columns, (F.col("_number") + first).alias(name))
 
 
+def numbered_sql(
+    rows: str, order: Sequence[str], name: str, range_rows: int = RANGE_ROWS, most_bounds: int = MOST_BOUNDS
+) -> str:
+    """SQL that adds to the query ``rows`` what :func:`number_rows` would. It stores nothing, so a view can use it.
+
+    It is a sample sort within one plan. About one row in ``range_rows``, picked by hash and ``most_bounds`` at
+    most, cuts the order into ranges. Each row finds its range by binary search and is numbered within it, after the
+    sizes of the earlier ranges. The bounds follow the data, so a frequent value is split if ``order`` ends with a
+    unique column. The rows are shuffled once; only the bounds and their counts meet in one task or are broadcast.
+    """
+    steps = ", ".join(str(1 << bit) for bit in reversed(range(most_bounds.bit_length())))
+    key = f"struct({', '.join(order)})"
+    # The key comes out of a generator, above which Spark folds the bounds into the search instead of into each row.
+    return f"""
+    WITH unnumbered AS ({rows}),
+    picked AS (
+        SELECT min(struct(hash, key)).key AS bound FROM (SELECT {key} AS key, xxhash64({key}) AS hash FROM unnumbered)
+        WHERE pmod(hash, {range_rows}) = 0 GROUP BY pmod(hash DIV {range_rows}, {most_bounds})),
+    keyed AS (SELECT *, explode_outer(array({key})) AS _key FROM unnumbered),
+    ranged AS (
+        SELECT * EXCEPT (_key, _bounds),
+               aggregate(array({steps}), 0, (at, by) -> IF(get(_bounds, at + by - 1) <= _key, at + by, at)) AS _range
+        FROM (SELECT *, (SELECT sort_array(collect_list(bound)) FROM picked) AS _bounds FROM keyed)),
+    offsets AS (SELECT _range, sum(count(*)) OVER (ORDER BY _range) - count(*) AS _before FROM ranged GROUP BY _range),
+    placed AS (SELECT *, row_number() OVER (PARTITION BY _range ORDER BY {", ".join(order)}) AS _place FROM ranged)
+    SELECT /*+ BROADCAST(offsets) */ _before + _place AS {name}, * EXCEPT (_range, _place, _before)
+    FROM placed LEFT JOIN offsets USING (_range)"""
+
+
 def rank_within(
     rows: DataFrame, groups: Sequence[str], ranks: Mapping[str, str], most_window_rows: int = MOST_WINDOW_ROWS
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from railgauge.functions.arithmetic import growth_of_means, settled
 from railgauge.functions.dates import month_start
 from railgauge.functions.names import REPORT_TOTAL, operator_of_line
-from railgauge.operators.ordering import rank_within, without_ranks
+from railgauge.operators.ordering import numbered_sql, rank_within, without_ranks
 from railgauge.operators.staging import STAGED_FISCAL_RIDERSHIP, STAGED_MONTHLY_RIDERSHIP
 
 LINE_MONTH = ("report_month", "line_name")
@@ -26,22 +26,12 @@ STACKED_RIDERSHIP = f"""
         FROM ({STAGED_FISCAL_RIDERSHIP})
         WHERE line_name != '{REPORT_TOTAL}')"""
 
-# The stacked rows, numbered from 1 by date and line. Rows are numbered within blocks of at most 65,536 ids, and
-# the offsets of the blocks come from counts in the same plan, so it holds at any size that the feeds grow to.
-# Numbering costs a shuffle; anything that does not need ``ridership_id`` reads the stacked rows.
+# The stacked rows, numbered from 1 by date and line. The numbering adapts to whatever size the feeds grow to.
+# It costs a shuffle; anything that does not need ``ridership_id`` reads the stacked rows.
 COMBINED_RIDERSHIP = f"""
-    WITH stacked AS (
-        SELECT *, struct(period_date, line_name, data_source, shiftright(id, 16) AS ids) AS block
-        FROM ({STACKED_RIDERSHIP})),
-    blocks AS (SELECT block, block.period_date AS day, count(*) AS size FROM stacked GROUP BY block),
-    days AS (SELECT day, sum(sum(size)) OVER (ORDER BY day) - sum(size) AS before_day FROM blocks GROUP BY day),
-    offsets AS (
-        SELECT /*+ BROADCAST(days) */
-               block, before_day + sum(size) OVER (PARTITION BY blocks.day ORDER BY block) - size AS before_block
-        FROM blocks JOIN days ON blocks.day <=> days.day)
-    SELECT before_block + row_number() OVER (PARTITION BY block ORDER BY id) AS ridership_id, period_date,
-           line_name, operator, daily_avg_passengers, total_passengers, revenue_thb, data_source, grain
-    FROM stacked LEFT JOIN offsets USING (block)"""
+    SELECT ridership_id, period_date, line_name, operator, daily_avg_passengers, total_passengers, revenue_thb,
+           data_source, grain
+    FROM ({numbered_sql(STACKED_RIDERSHIP, ["period_date", "line_name", "data_source", "id"], "ridership_id")})"""
 
 
 def stack_ridership(monthly: DataFrame, fiscal: DataFrame) -> DataFrame:

@@ -21,23 +21,28 @@ def test_views_see_a_file_that_lands_in_the_input_folder(spark, landing, warehou
         assert [spark.table(name).count() for name in ("stage_monthly_ridership", "ridership_combined")] == [count] * 2
 
 
-def test_a_view_of_a_tiny_table_numbers_it_in_many_tasks_once_it_has_grown(spark, landing, warehouse, settings):
+@pytest.mark.parametrize("line", ["'blue'", "concat('Regional Line ', id % 150001)"], ids=["one line", "many lines"])
+def test_a_view_of_a_tiny_table_numbers_it_in_many_tasks_once_it_has_grown(spark, landing, warehouse, settings, line):
     landing.add("monthly_ridership", [REPORT])
     warehouse.seed(landing.inputs, "monthly_ridership", "fiscal_ridership")
     publish.publish_model(warehouse, warehouse, "ridership_combined")
     one_month = spark.range(400_000).selectExpr(
-        "DATE '2024-01-01' AS report_month", "'blue' AS line_name", "1::decimal(18,2) AS daily_avg_passengers"
+        "DATE '2024-01-01' AS report_month", f"{line} AS line_name", "1::decimal(18,2) AS daily_avg_passengers"
     )
     Warehouse(spark, warehouse.root.path).load("monthly_ridership", one_month, "by-another-writer")
 
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     view = spark.table("ridership_combined")
-    ids = view.selectExpr("ridership_id", "spark_partition_id() AS task").toPandas()
-    assert sorted(ids.ridership_id) == list(range(1, 400_002)) and ids.task.value_counts().max() < 250_000
-    # The one thing that meets in a single task is a count for each day.
+    rows = view.selectExpr("ridership_id", "line_name", "spark_partition_id() AS task").toArrow().to_pandas()
+    rows = rows.sort_values("ridership_id")
+    assert list(rows.ridership_id) == list(range(1, 400_002)) and rows.line_name.is_monotonic_increasing
+    assert rows.task.nunique() == 8 and rows.task.value_counts().max() < 120_000
+    # No window holds a whole date, and only the ranges' bounds and counts meet in a single task.
     plan = view._jdf.queryExecution().executedPlan().toString()
-    assert re.findall(r"SinglePartition.*\n\W+(\w+\(keys=\[\w+)", plan) == ["HashAggregate(keys=[day"]
-    assert plan.count("SinglePartition") == 1
+    assert set(re.findall(r"windowspecdefinition\((\w+)", plan)) == {"_range"}
+    gathered = re.findall(r"SinglePartition.*\n\W+(\w+)\(keys=\[(\w*)", plan)
+    assert set(gathered) == {("HashAggregate", "_range"), ("ObjectHashAggregate", "")}
+    assert len(gathered) == plan.count("SinglePartition") and "_bounds" not in plan
 
 
 def test_a_later_session_sees_finished_loads_and_current_versions_only(spark, landing, warehouse, crash, tmp_path):

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from railgauge.operators.ordering import number_rows, rank_within, top_row_per_key
+from railgauge.operators.ordering import number_rows, numbered_sql, rank_within, top_row_per_key
 from tests.support import assert_same_rows, tuples
 
 
@@ -29,6 +29,21 @@ def test_numbers_have_no_gaps_even_if_the_order_has_ties(skewed):
     assert tuples(number_rows(skewed, ["line"], "n"), "n") == [(n,) for n in range(1, 20_001)]
 
 
+@pytest.mark.parametrize(("range_rows", "most_bounds"), [(1, 1), (1, 1_000), (50, 2**16 - 1), (10**9, 7)])
+def test_sql_numbers_equal_those_of_a_global_sort_whatever_the_ranges(skewed, range_rows, most_bounds):
+    order = ["day", "line", "score", "id"]
+    expected = skewed.select(F.row_number().over(Window.orderBy(*order)).cast("long"), "*")
+    query = numbered_sql("SELECT * FROM {rows}", order, "n", range_rows, most_bounds)
+    assert_same_rows(skewed.sparkSession.sql(query, rows=skewed), expected)
+
+
+@pytest.mark.parametrize("size", [0, 1, 20_000])
+def test_sql_numbers_have_no_gaps_even_if_the_order_has_ties(skewed, size):
+    query = numbered_sql("SELECT * FROM {rows}", ["line"], "n", range_rows=1)
+    numbered = skewed.sparkSession.sql(query, rows=skewed.where(F.col("id") < size))
+    assert tuples(numbered, "n") == [(n,) for n in range(1, size + 1)]
+
+
 def test_a_frequent_value_is_numbered_by_several_tasks(skewed, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     numbered = number_rows(skewed, ["line", "id"], "n").withColumn("task", F.spark_partition_id())
