@@ -1,23 +1,64 @@
 """Measuring travel times: requests go out to a collector, and the responses it lands are loaded."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from railgauge.functions.dates import chosen_slots, time_slot
 from railgauge.operators.capture_plan import route_requests
 from railgauge.operators.responses import measurements, parse_responses
 from railgauge.plans.ingest import Counts, LoadReport, load_once
-from railgauge.runtime import checkpoint_and_measure, spread
+from railgauge.runtime import checkpoint, spread
 from railgauge.sources.inputs import TableSource
-from railgauge.sources.tables import AppendTable, new_load_id
+from railgauge.sources.tables import AppendTable, by_period, new_load_id
 from railgauge.sources.warehouse import Warehouse
 
 RESPONSE_LOADS = "responses"
 CAPTURE_TIME = "captured_at"
 
 
+@dataclass(frozen=True)
+class ResponseBatch:
+    """Parsed responses, stored once, with what was counted on the way. The calendar bounds their ``days``."""
+
+    rows: DataFrame
+    size: int
+    unusable: int
+    days: Sequence[date]
+
+    @classmethod
+    def of(cls, deliveries: DataFrame) -> "ResponseBatch":
+        counted = Observation()
+        figures = (
+            F.count("*").alias("size"),
+            F.expr("count_if(outcome != 'ok') AS unusable"),
+            F.expr(f"array_join(collect_set(string(to_date({CAPTURE_TIME}))), ' ') AS days"),
+        )
+        rows = checkpoint(parse_responses(spread(deliveries)).observe(counted, *figures))
+        size, unusable, days = (counted.get[name] for name in ("size", "unusable", "days"))
+        return cls(rows, size, unusable, sorted(map(date.fromisoformat, days.split())))
+
+    def stored_in(self, table: AppendTable, *columns: str) -> DataFrame:
+        """Some columns of the responses that ``table`` holds for the batch's days.
+
+        A very late delivery adds the files of its own day, and not those of the days in between.
+        """
+        schema = self.rows.withColumn("captured_date", F.to_date(CAPTURE_TIME)).select(*columns, table.dated_by).schema
+        return table.read_loads(RESPONSE_LOADS, schema, self.days)
+
+    def new_rows(self, rows: DataFrame, table: AppendTable) -> DataFrame:
+        """Those of some ``rows`` of the batch whose response is not in ``table`` yet, divided for a load of it.
+
+        A repeat has the capture time of its original, so only the batch's own days are searched.
+        """
+        if any(load_id.startswith(RESPONSE_LOADS) for load_id in table.load_ids()):
+            rows = rows.join(self.stored_in(table, "response_id"), "response_id", "left_anti")
+        return by_period(rows, table.dated_by, self.size, len(self.days))
+
+
 def write_route_requests(
     source: TableSource, warehouse: Warehouse, service_date: date, slot: str | None = None
 ) -> DataFrame:
@@ -37,26 +78,7 @@ def capture_travel_times(deliveries: DataFrame, warehouse: Warehouse, slot: str
         deliveries = deliveries.where(time_slot("captured_at").isin(chosen_slots(slot)))
 
     def prepare() -> tuple[DataFrame, Counts]:
-        responses, dropped = checkpoint_and_measure(parse_responses(spread(deliveries)), "count_if(outcome != 'ok')")
-        new = unseen_responses(responses, warehouse.raw("travel_times"))
-        return measurements(new), {"dropped": dropped}
-
-    return load_once(warehouse, "travel_times", new_load_id(RESPONSE_LOADS), prepare, dated_by=CAPTURE_TIME)
-
-
-def capture_days(responses: DataFrame) -> list[date]:
-    """The distinct days of a batch, whose number the calendar bounds."""
-    return responses.agg(F.collect_set(F.to_date(CAPTURE_TIME))).first()[0]
+        batch = ResponseBatch.of(deliveries)
+        return batch.new_rows(measurements(batch.rows), warehouse.raw("travel_times")), {"dropped": batch.unusable}
 
-
-def unseen_responses(responses: DataFrame, table: AppendTable) -> DataFrame:
-    """The responses that no earlier load of ``table`` holds.
-
-    A repeat has the capture time of its original, so only the loads that may hold one of the batch's days are read.
-    A very late delivery adds its own day, and not those in between.
-    """
-    if not any(load_id.startswith(RESPONSE_LOADS) for load_id in table.load_ids()):
-        return responses
-    schema = responses.select("response_id", CAPTURE_TIME).schema
-    seen = table.read_days(RESPONSE_LOADS, capture_days(responses), CAPTURE_TIME, schema)
-    return responses.join(seen.select("response_id"), "response_id", "left_anti")
+    return load_once(warehouse, "travel_times", new_load_id(RESPONSE_LOADS), prepare)

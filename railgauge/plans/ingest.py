@@ -40,17 +40,14 @@ class LoadReport:
 
 
 def load_once(
-    warehouse: Warehouse,
-    table: str,
-    load_id: str,
-    prepare: Callable[[], tuple[DataFrame, Counts]],
-    dated_by: str | None = None,
+    warehouse: Warehouse, table: str, load_id: str, prepare: Callable[[], tuple[DataFrame, Counts]]
 ) -> LoadReport:
     """Append the rows that ``prepare`` gives, or repeat the earlier report if this load is already there."""
     raw = warehouse.raw(table)
-    if not raw.has_load(load_id):
+    earlier = raw.load_ids()
+    if load_id not in earlier:
         rows, counts = prepare()
-        warehouse.load(table, rows, load_id, counts, dated_by)
+        warehouse.load(table, rows, load_id, counts, follows=earlier)
     report = LoadReport(table, load_id, raw.load_size(load_id), raw.load_notes(load_id))
     log.info("%s", report)
     return report

@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from railgauge.functions.dates import TIME_SLOTS
 from railgauge.operators import capture_plan, routes
 from railgauge.operators.responses import MEASUREMENT_COLUMNS, parse_responses
 from railgauge.plans import capture
+from railgauge.plans.history import load_history
 from railgauge.queries.context import LOAD_DATE, open_run
 from railgauge.runtime import spread
 from railgauge.sources.inputs import InputFolder
@@ -34,6 +36,14 @@ def capture_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return appended.select("id", *MEASUREMENT_COLUMNS)
 
 
+def capture_load_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Capture slot by slot, catch up on all slots, and audit the loads that this leaves in the raw travel times."""
+    inputs, warehouse = open_run(spark, data_dir, "travel_times")
+    for slot in (*TIME_SLOTS, None):
+        capture.capture_travel_times(inputs.read("route_responses"), warehouse, slot)
+    return load_history(warehouse, "travel_times").drop("load_id", "lowest_id", "highest_id")
+
+
 def capture_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many planned routes were measured and missed in each slot of each day."""
     inputs = InputFolder(spark, data_dir)

@@ -65,6 +65,18 @@ SELECT DISTINCT response_id, from_station_code, to_station_code,
 FROM ({PARSE_ROUTE_RESPONSES}) JOIN route_responses USING (response_id) WHERE outcome = 'ok'
 """
 
+CAPTURE_LOAD_HISTORY = f"""
+WITH loaded AS (
+    SELECT 1 AS load_number, captured_date FROM travel_times
+    UNION ALL
+    SELECT 1 + list_position(['morning_rush', 'midday', 'evening_rush', 'late_night'], time_slot), captured_date
+    FROM ({CAPTURED_MEASUREMENTS}))
+SELECT load_number::INT AS load_number, IF(load_number = 1, 'initial', 'responses') AS source,
+       count(captured_date) AS row_count, nullif(count(DISTINCT captured_date), 0) AS day_count,
+       min(captured_date) AS first_day, max(captured_date) AS last_day, true AS ids_are_new
+FROM generate_series(1, 6) AS loads(load_number) LEFT JOIN loaded USING (load_number) GROUP BY load_number
+"""
+
 TRAVEL_REFRESH = f"""
 WITH travel_times AS (FROM main.travel_times UNION ALL BY NAME FROM ({CAPTURED_MEASUREMENTS}))
 FROM ({PEAK_ANALYSIS})

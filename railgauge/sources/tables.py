@@ -1,19 +1,17 @@
 """Parquet tables that readers never see half-written.
 
-An :class:`AppendTable` is a folder of ``load=<id>`` sub-folders and a :class:`SnapshotTable` one of
+An :class:`AppendTable` is a folder of ``load=<id>@<n>`` sub-folders and a :class:`SnapshotTable` one of
 ``version=<n>`` sub-folders. Each sub-folder holds plain Parquet and a small JSON summary.
 
-Before a load is published, its highest id and its days are noted in the names of empty folders under ``_tags``.
-A listing then answers what would otherwise take a read of every earlier load.
+The loads of a dated table are partitioned by ``period``, so Spark's partition pruning finds the files of a day.
 """
 
-import json
 import re
 import uuid
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -21,11 +19,21 @@ from pyspark.sql.types import StructType
 
 from railgauge.sources.folders import Folder
 
+PERIOD = "period"
+# A load is divided by day unless that would make more than so many files, with fewer than so many rows on average.
+MOST_SMALL_FILES = 200
+SMALL_FILE_ROWS = 50_000
+
 _SUMMARY = "_summary.json"
 _LOAD = "load="
+_ANY_PERIOD = "any"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+class WriteConflict(OSError):
+    """Another job added a load meanwhile. Nothing was published, and the job can be run again."""
+
+
 def write_rows(
     folder: Folder, rows: DataFrame, partition_by: Sequence[str] = (), notes: dict | None = None, **figures: Column
 ) -> dict:
@@ -38,6 +46,12 @@ def write_rows(
     return summary
 
 
+def _write_no_rows(folder: Folder, rows: DataFrame, partition_by: Sequence[str]) -> None:
+    """Spark writes no file for an empty partitioned table, but a view needs one to find the table and its columns."""
+    partition = folder / "/".join(f"{name}={_NULL_PARTITION}" for name in partition_by)
+    rows.drop(*partition_by).limit(0).write.parquet(partition.path)
+
+
 def _files(file_format: str, path: str) -> str:
     return f"{file_format}.`{path.replace('`', '``')}`"
 
@@ -48,14 +62,6 @@ def select_files(path: str, schema: StructType) -> str:
     return f"SELECT {', '.join(columns)} FROM {_files('parquet', path)}"
 
 
-def _day_masks(days: Iterable[date]) -> dict[str, int]:
-    """One tag for each month, with a bit for each of its days."""
-    masks = defaultdict(int)
-    for day in days:
-        masks[f"days-{day:%Y-%m}"] |= 1 << day.day
-    return masks
-
-
 def read_rows(folder: Folder) -> DataFrame:
     """Read back what :func:`write_rows` wrote, with its columns in their order even if it is empty."""
     return _read(folder, _stored_schema(folder))
@@ -65,25 +71,52 @@ def _stored_schema(folder: Folder) -> StructType:
     return StructType.fromJson(folder.read_json(_SUMMARY)["schema"])
 
 
-def _read(folder: Folder, schema: StructType) -> DataFrame:
-    return folder.spark.read.schema(schema).parquet(folder.path).select(*schema.names)
+def _read(folder: Folder, schema: StructType, **options: bool) -> DataFrame:
+    return folder.spark.read.schema(schema).parquet(folder.path, **options).select(*schema.names)
+
+
+def by_period(rows: DataFrame, dated_by: str, n_rows: int, n_days: int) -> DataFrame:
+    """Divide about ``n_rows`` of ``n_days`` for a dated table: by day or, for a thin backlog, by month.
+
+    A period gets one file, or several of even size if it is busy.
+    """
+    is_thin_backlog = n_days > MOST_SMALL_FILES and n_rows < n_days * SMALL_FILE_ROWS
+    period = F.substring(F.to_date(dated_by).cast("string"), 1, len("yyyy-mm" if is_thin_backlog else "yyyy-mm-dd"))
+    return rows.withColumn(PERIOD, period).hint("rebalance", PERIOD).sortWithinPartitions(PERIOD, dated_by)
+
+
+class Load(NamedTuple):
+    """A published load. Those that version 0.1 wrote have no number, here 0, and no periods."""
+
+    number: int
+    load_id: str
+    folder: Folder
+
+    def summary(self) -> dict:
+        return self.folder.read_json(_SUMMARY)
 
 
 @dataclass(frozen=True)
 class AppendTable:
-    """A table that grows by whole loads. Without a declared schema it has that of its loads."""
+    """A table that grows by whole loads. Without a declared schema it has that of its loads.
+
+    A table is dated if ``dated_by`` names the column that gives each row its day.
+    """
 
     folder: Folder
     schema: StructType | None = None
+    dated_by: str | None = None
 
-    def _load(self, load_id: str) -> Folder:
-        return self.folder / f"{_LOAD}{load_id}"
+    def loads(self) -> list[Load]:
+        """The published loads, oldest first."""
+        names = ((name, *name.partition("@")) for name in self.folder.suffixes(_LOAD))
+        return sorted(Load(int(at or 0), load_id, self.folder / f"{_LOAD}{name}") for name, load_id, _, at in names)
 
     def load_ids(self) -> list[str]:
-        return self.folder.suffixes(_LOAD)
+        return [load.load_id for load in self.loads()]
 
-    def has_load(self, load_id: str) -> bool:
-        return self._load(load_id).exists()
+    def _load(self, load_id: str) -> Load:
+        return {load.load_id: load for load in self.loads()}[load_id]
 
     def append(
         self,
@@ -91,87 +124,92 @@ class AppendTable:
         load_id: str | None = None,
         partition_by: Sequence[str] = (),
         notes: dict | None = None,
-        dated_by: str | None = None,
+        follows: Sequence[str] | None = None,
     ) -> int:
         """Add all of ``rows`` or none, and return the size of the load.
 
         A load whose id is already there is not written again, which makes retries safe. Columns beyond
         the declared schema are stored too; they say where a row came from and :meth:`read_load` shows them.
-        :meth:`read_days` finds the load by the days in column ``dated_by``.
+        Rows for a dated table that did not pass through :func:`by_period` are stored undivided, without a shuffle.
+
+        If the rows were derived from the table, ``follows`` is its :meth:`load_ids` of that time. Any other load
+        that has appeared since raises :class:`WriteConflict`, as the two might share ids or rows.
         """
-        load_id = load_id or new_load_id()
+        load_id, earlier = load_id or new_load_id(), self.loads()
         if not re.fullmatch(r"[\w.-]+", load_id, re.ASCII):
             raise ValueError(f"A load id may hold letters, digits, '_', '.' and '-' only: {load_id!r}")
-        if self.has_load(load_id):
+        earlier_ids = [load.load_id for load in earlier]
+        if load_id in earlier_ids:
             return self.load_size(load_id)
-        figures = {"highest_id": F.max("id")} if "id" in rows.columns else {}
-        if dated_by:
-            figures["days"] = F.collect_set(F.to_date(dated_by).cast("string"))
-        with self.folder.publishing(f"{_LOAD}{load_id}") as draft:
-            summary = write_rows(draft, rows, partition_by, notes, **figures)
-            tags = _day_masks(map(date.fromisoformat, summary.get("days", ())))
-            if "highest_id" in summary:
-                tags["highest_id"] = summary["highest_id"]
-            for name, value in tags.items():
-                (self.folder / "_tags" / name / f"{load_id}={json.dumps(value)}").create()
-        return summary["rows"]
-
-    def _tags(self, name: str) -> list[tuple[str, int | None]]:
-        """The loads with this tag, and its values. A load may be listed whose writer stopped before publishing it."""
-        entries = (entry.partition("=") for entry in (self.folder / "_tags" / name).suffixes())
-        return [(load_id, json.loads(value)) for load_id, _, value in entries]
+        if self.dated_by:
+            rows = rows if PERIOD in rows.columns else rows.withColumn(PERIOD, F.lit(_ANY_PERIOD))
+            partition_by = [PERIOD]
+        figures = {"highest_id": F.greatest(F.max("id"), F.lit(_highest_id(earlier)))} if "id" in rows.columns else {}
+        with self.folder.publishing(f"{_LOAD}{load_id}@{earlier[-1].number + 1 if earlier else 1}") as draft:
+            count = write_rows(draft, rows, partition_by, notes, **figures)["rows"]
+            if self.dated_by and not (count or earlier):
+                _write_no_rows(draft, rows, partition_by)
+            if self.load_ids() != (earlier_ids if follows is None else list(follows)):
+                raise WriteConflict(f"Another job has loaded into {self.folder.path} meanwhile")
+        return count
 
     def load_size(self, load_id: str) -> int:
-        return self._load(load_id).read_json(_SUMMARY)["rows"]
+        return self._load(load_id).summary()["rows"]
 
     def load_notes(self, load_id: str) -> dict:
-        return self._load(load_id).read_json(_SUMMARY)["notes"]
+        return self._load(load_id).summary()["notes"]
 
     def row_count(self) -> int:
-        return sum(map(self.load_size, self.load_ids()))
+        return sum(load.summary()["rows"] for load in self.loads())
 
     def highest_id(self) -> int:
-        """The highest ``id``, or 0 without rows. It takes two listings, however many loads there are."""
-        loads, tagged = set(self.load_ids()), self._tags("highest_id")
-        ids = [highest for load_id, highest in tagged if load_id in loads]
-        ids += [self._load(load_id).read_json(_SUMMARY)["highest_id"] for load_id in loads.difference(dict(tagged))]
-        return max((highest for highest in ids if highest is not None), default=0)
-
-    def read_days(self, id_prefix: str, days: Sequence[date], dated_by: str, schema: StructType) -> DataFrame:
-        """The given columns of some days' rows, from the loads whose id starts with ``id_prefix``.
-
-        A load is skipped only if its tags show that it has none of these days. One without day tags is read.
-        """
-        wanted, tagged, matching = _day_masks(days), set(), set()
-        for month in (self.folder / "_tags").suffixes("days-"):
-            for load_id, held in self._tags(f"days-{month}"):
-                tagged.add(load_id)
-                if held & wanted[f"days-{month}"]:
-                    matching.add(load_id)
-        loads = set(self.load_ids()) - (tagged - matching)
-        paths = [self._load(load_id).path for load_id in sorted(loads) if load_id.startswith(id_prefix)]
-        rows = self.folder.spark.read.schema(schema).parquet(*paths)
-        listed = ", ".join(f"DATE '{day}'" for day in days)
-        return rows.where(f"to_date({dated_by}) IN ({listed or 'NULL'})")
+        """The highest ``id``, or 0 without rows. Each load carries it forward, so only the last one is asked."""
+        return _highest_id(self.loads()) or 0
 
     def read_load(self, load_id: str) -> DataFrame:
         """The rows of one load, with all the columns that were stored."""
-        return read_rows(self._load(load_id))
+        return self._without_period(read_rows(self._load(load_id).folder))
 
     def read(self) -> DataFrame:
         """The rows of all loads."""
-        if self.schema is not None:
-            return _read(self.folder, self.schema)
-        loads = self.load_ids()
-        if not loads:
-            raise FileNotFoundError(f"Nothing has been loaded into {self.folder.path}")
-        return _read(self.folder, _stored_schema(self._load(loads[-1])))
+        schema = self.schema
+        if schema is None:
+            if not (loads := self.loads()):
+                raise FileNotFoundError(f"Nothing has been loaded into {self.folder.path}")
+            schema = _stored_schema(loads[-1].folder)
+        return self._without_period(_read(self.folder, schema, recursiveFileLookup=bool(self.dated_by)))
+
+    def live_sql(self) -> str:
+        """A query for the declared columns that sees every finished load, whoever makes it and whenever."""
+        return f"{select_files(self.folder.path, self.schema)} WITH (recursiveFileLookup = true)"
+
+    def read_loads(self, id_prefix: str, schema: StructType, days: Collection[date] | None = None) -> DataFrame:
+        """The given columns of a dated table's loads whose id starts with ``id_prefix``, perhaps of some ``days``.
+
+        Spark prunes the other loads and periods, so their files are not opened.
+        """
+        loads = [load for load in self.loads() if load.load_id.startswith(id_prefix)]
+        spark, path = self.folder.spark, self.folder.path
+        rows = spark.read.schema(schema).parquet(*(load.folder.path for load in loads if not load.number))
+        if any(load.number for load in loads):
+            reader = spark.read.schema(StructType(list(schema)).add(PERIOD, "string")).option("basePath", path)
+            divided = reader.parquet(f"{path}/{_LOAD}{id_prefix}*@*")
+            if days is not None:
+                periods = {_ANY_PERIOD, *map(str, days), *(str(day)[: len("yyyy-mm")] for day in days)}
+                divided = divided.where(f"{PERIOD} IN ({', '.join(map(repr, sorted(periods)))})")
+            rows = rows.union(divided.select(*schema.names))
+        if days is None:
+            return rows
+        listed = ", ".join(f"DATE '{day}'" for day in days)
+        return rows.where(f"to_date({self.dated_by}) IN ({listed or 'NULL'})")
+
+    def _without_period(self, rows: DataFrame) -> DataFrame:
+        return rows.drop(PERIOD) if self.dated_by else rows
+
 
-    def read_loads(self, id_prefix: str, schema: StructType) -> DataFrame:
-        """The given columns of the loads whose id starts with ``id_prefix``; other loads are not opened."""
-        with_load = StructType(list(schema)).add("load", "string")
-        rows = _read(self.folder, with_load)
-        return rows.where(F.col("load").startswith(id_prefix)).drop("load")
+def _highest_id(loads: Sequence[Load]) -> int | None:
+    asked = loads[-1:] if loads and loads[-1].number else loads
+    return max((known for load in asked if (known := load.summary().get("highest_id")) is not None), default=None)
 
 
 def new_load_id(prefix: str = "run") -> str:
@@ -223,9 +261,7 @@ class SnapshotTable:
         with self.folder.publishing_version() as draft:
             count = write_rows(draft, rows, partition_by, notes)["rows"]
             if partition_by and not count:
-                # Spark writes no file then, and a view finds the current version by its files.
-                partition = draft / "/".join(f"{name}={_NULL_PARTITION}" for name in partition_by)
-                rows.drop(*partition_by).limit(0).write.parquet(partition.path)
+                _write_no_rows(draft, rows, partition_by)
             if verify:
                 verify(read_rows(draft))
         return count

@@ -1,5 +1,6 @@
 """The layout of a warehouse folder."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,11 +10,14 @@ from railgauge.runtime import run_together
 from railgauge.sources.folders import Folder
 from railgauge.sources.inputs import InputFolder
 from railgauge.sources.schemas import schema_of
-from railgauge.sources.tables import AppendTable, SnapshotTable, select_files
+from railgauge.sources.tables import AppendTable, SnapshotTable
 
 RAW_TABLES = ("monthly_ridership", "fiscal_ridership", "stations", "travel_times")
 INITIAL_LOAD = "initial"
 
+# The raw tables that are loaded many times a day and read by day, and the column that dates their rows.
+_DATED_BY = {"travel_times": "captured_date"}
+
 
 class Warehouse:
     """Raw tables, marts and their side tables under one root folder."""
@@ -24,7 +28,7 @@ class Warehouse:
 
     def raw(self, table: str) -> AppendTable:
         """Data as it was delivered, under its declared schema."""
-        return AppendTable(self.root / "raw" / table, schema_of(table))
+        return AppendTable(self.root / "raw" / table, schema_of(table), _DATED_BY.get(table))
 
     def mart(self, table: str) -> SnapshotTable:
         """A derived table that jobs rebuild or update."""
@@ -38,9 +42,9 @@ class Warehouse:
         """Input that could not be used, kept for inspection."""
         return AppendTable(self.root / "quarantine" / table)
 
-    def side_table(self, table: str) -> AppendTable:
+    def side_table(self, table: str, dated_by: str | None = None) -> AppendTable:
         """By-products of a load that no model reads."""
-        return AppendTable(self.root / "side" / table)
+        return AppendTable(self.root / "side" / table, dated_by=dated_by)
 
     def read(self, table: str) -> DataFrame:
         """The rows of a raw table."""
@@ -48,7 +52,7 @@ class Warehouse:
 
     def live_sql(self, table: str) -> str:
         """A query for a raw table that sees every finished load, whoever makes it and whenever."""
-        return select_files(self.raw(table).folder.path, schema_of(table))
+        return self.raw(table).live_sql()
 
     def needs_starting_data(self, table: str) -> bool:
         """Whether a raw table is still without loads. Its starting data must come first."""
@@ -67,14 +71,16 @@ class Warehouse:
         run_together(self.spark, *(partial(copy, table) for table in tables))
 
     def load(
-        self, table: str, rows: DataFrame, load_id: str, notes: dict | None = None, dated_by: str | None = None
+        self, table: str, rows: DataFrame, load_id: str, notes: dict | None = None, follows: Sequence[str] | None = None
     ) -> int:
         """Append ``rows`` to a raw table as one load and return their number.
 
         Columns that the rows lack become null. Rows without an ``id`` get a positive one above all existing
-        ids; these have gaps, because numbering without gaps would cost a shuffle.
+        ids; these have gaps, because numbering without gaps would cost a shuffle. They are given by the tasks that
+        write the rows, so they stay unique whichever tasks are run again. See :meth:`AppendTable.append` for the rest.
         """
         raw = self.raw(table)
+        follows = raw.load_ids() if follows is None else follows
         if "id" not in rows.columns:
             rows = rows.withColumn("id", F.monotonically_increasing_id() + (max(raw.highest_id(), 0) + 1))
         given = rows.columns
@@ -83,4 +89,4 @@ class Warehouse:
             for field in raw.schema
         ]
         origin = [name for name in given if name not in raw.schema.names]
-        return raw.append(rows.select(*declared, *origin), load_id, notes=notes, dated_by=dated_by)
+        return raw.append(rows.select(*declared, *origin), load_id, notes=notes, follows=follows)

@@ -1,15 +1,15 @@
 """Streams of routing responses and travel-time measurements.
 
 A response may be delivered again at any later time. Remembering every id in streaming state would grow
-without bound, so repeats are found by looking them up in the table that is being written anyway.
+without bound, so repeats are found by looking them up in their own days' partitions of the table that is
+being written anyway.
 """
 
 from pyspark.sql import DataFrame
 
 from railgauge.operators import routes
 from railgauge.operators.responses import parse_responses, poll_health
-from railgauge.plans.capture import CAPTURE_TIME, RESPONSE_LOADS, capture_days, capture_travel_times, unseen_responses
-from railgauge.runtime import checkpoint, spread
+from railgauge.plans.capture import CAPTURE_TIME, RESPONSE_LOADS, ResponseBatch, capture_travel_times
 from railgauge.sources.inputs import InputFolder
 from railgauge.sources.schemas import schema_of
 from railgauge.sources.tables import new_load_id
@@ -27,15 +27,15 @@ def stream_travel_capture(inputs: InputFolder, warehouse: Warehouse, files_per_b
 
 def stream_capture_health(inputs: InputFolder, warehouse: Warehouse, files_per_batch: int | None = None) -> DataFrame:
     """Keep ``capture_health`` current: the responses of each poll and the share that was unusable."""
-    outcomes, health = warehouse.side_table("response_outcomes"), warehouse.mart("capture_health")
+    outcomes, health = warehouse.side_table("response_outcomes", CAPTURE_TIME), warehouse.mart("capture_health")
 
-    def handle(batch: DataFrame, _: int) -> None:
-        responses = checkpoint(parse_responses(spread(batch)).select("response_id", "captured_at", "outcome"))
-        outcomes.append(unseen_responses(responses, outcomes), new_load_id(RESPONSE_LOADS), dated_by=CAPTURE_TIME)
-        if days := capture_days(responses):
+    def handle(landed: DataFrame, _: int) -> None:
+        earlier, batch = outcomes.load_ids(), ResponseBatch.of(landed)
+        if batch.size:
+            new = batch.new_rows(batch.rows.select("response_id", CAPTURE_TIME, "outcome"), outcomes)
+            outcomes.append(new, new_load_id(RESPONSE_LOADS), follows=earlier)
             # Recounting the windows of the batch's days, rather than adding to them, makes a repeated batch harmless.
-            of_days = outcomes.read_days(RESPONSE_LOADS, days, CAPTURE_TIME, responses.schema)
-            health.upsert(poll_health(of_days), ["window_start"])
+            health.upsert(poll_health(batch.stored_in(outcomes, "outcome")), ["window_start"])
 
     deliveries = inputs.stream("route_responses", files_per_batch)
     for_each_batch(deliveries, health.folder, handle)

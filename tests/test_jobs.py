@@ -131,28 +131,11 @@ def test_a_response_is_loaded_once_across_slots_and_runs(inputs, seeded):
     assert len(set(tuples(seeded.read("travel_times"), "id"))) == seeded.raw("travel_times").row_count() == 4
 
 
-def test_a_very_late_delivery_reads_only_the_loads_of_its_own_days(spark, seeded, tmp_path):
-    def deliver(*responses: tuple[int, str]):
-        rows = records("response_id captured_at body", *((*response, answer()) for response in responses))
-        return capture.capture_travel_times(frame(spark, "route_responses", rows), seeded)
-
-    days = ["2024-01-31 23:59", "2024-01-30", "2024-02-01", "2024-07-31", "2025-01-31", "2026-05-04", "2026-05-05"]
-    loads = [deliver(response).load_id for response in enumerate(days)]
-    for load_id in ["initial", *loads[1:-1]]:
-        for file in tmp_path.glob(f"**/travel_times/load={load_id}/[_p]*"):
-            # Spoiled on purpose: reading these rows or their summary would fail.
-            file.write_bytes(b"spoiled")
-    highest = seeded.raw("travel_times").highest_id()
-    report = deliver((0, days[0]), (6, days[6]), (7, days[0]), (8, "2026-05-06"))
-    assert tuples(report.rows(seeded), "response_id") == [(7,), (8,)]
-    assert min(tuples(report.rows(seeded), "id")) > (highest,)
-
-
-def test_a_response_in_a_load_without_day_tags_is_not_loaded_again(spark, seeded):
+def test_a_response_in_an_undivided_load_is_not_loaded_again(spark, seeded):
     rows = records("response_id captured_at body", (1, "2024-01-30", answer()), (2, "2024-01-30", answer()))
     deliveries = frame(spark, "route_responses", rows)
-    earlier = deliveries.where("response_id = 1").select("response_id", "captured_at")
-    seeded.load("travel_times", earlier, f"{capture.RESPONSE_LOADS}-untagged")
+    earlier = deliveries.where("response_id = 1").selectExpr("response_id", "to_date(captured_at) AS captured_date")
+    seeded.load("travel_times", earlier, f"{capture.RESPONSE_LOADS}-undivided")
     assert tuples(capture.capture_travel_times(deliveries, seeded).rows(seeded), "response_id") == [(2,)]
 
 

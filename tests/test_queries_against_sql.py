@@ -49,6 +49,7 @@ SQL = {
     travel.route_requests: travel_sql.ROUTE_REQUESTS,
     travel.parse_route_responses: travel_sql.PARSE_ROUTE_RESPONSES,
     travel.capture_travel_times: travel_sql.CAPTURED_MEASUREMENTS,
+    travel.capture_load_history: travel_sql.CAPTURE_LOAD_HISTORY,
     travel.capture_coverage: travel_sql.CAPTURE_COVERAGE,
     travel.route_stats: travel_sql.ROUTE_STATS,
     travel.worst_rush_routes: travel_sql.WORST_RUSH_ROUTES,

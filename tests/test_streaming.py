@@ -33,11 +33,11 @@ def run_with_a_crash(job, table, output, source, landing, warehouse, crash, afte
     return job(landing.inputs, warehouse)
 
 
-def test_health_counts_the_responses_of_loads_without_day_tags(odd_dir, landing, warehouse):
+def test_health_counts_the_responses_of_undivided_loads(odd_dir, landing, warehouse):
     first, *rest = shuffled_parts(odd_dir, "route_responses")
     earlier = parse_responses(warehouse.spark.createDataFrame(first, schema_of("route_responses")))
     outcomes = earlier.select("response_id", "captured_at", "outcome")
-    warehouse.side_table("response_outcomes").append(outcomes, "responses-untagged")
+    warehouse.side_table("response_outcomes", "captured_at").append(outcomes, "responses-undivided")
     for part in rest:
         landing.add("route_responses", part)
     result = travel.stream_capture_health(landing.inputs, warehouse)
