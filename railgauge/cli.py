@@ -6,7 +6,7 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 
@@ -14,13 +14,16 @@ from railgauge.functions.dates import NETWORK_TIME_ZONE, TIME_SLOTS
 from railgauge.models.store import ModelStore
 from railgauge.models.tuning import CANDIDATES, FOLDS, Candidate
 from railgauge.plans import capture, catalog, ingest, merges, publish, refresh, setup, star, study, travel_model
+from railgauge.plans.history import load_history
+from railgauge.plans.model_upkeep import refresh_travel_model
 from railgauge.runtime import build_session
 from railgauge.sources.inputs import InputFolder
 from railgauge.sources.report_files import read_report_files
-from railgauge.sources.warehouse import Warehouse
+from railgauge.sources.warehouse import RAW_TABLES, Warehouse
 from railgauge.streaming import pages, travel, trips
 
 _PREVIEW_ROWS = 40
+_TEST_PERIOD = timedelta(days=180)
 
 
 @dataclass(frozen=True)
@@ -83,6 +86,10 @@ class Jobs:
         """Load the routing responses of one --slot or of all."""
         return capture.capture_travel_times(self.inputs.read("route_responses"), self.warehouse, self.options.slot)
 
+    def history(self):
+        """List and audit the loads of a raw --table, newest first."""
+        return load_history(self.warehouse, self.options.table).orderBy("load_number", ascending=False)
+
     def publish(self):
         """Rebuild one --layer of models or all."""
         return publish.publish_layers(self.warehouse, self.warehouse, self.options.layer)
@@ -121,6 +128,11 @@ class Jobs:
         """Cross-validate boosted --candidates and save the best."""
         return travel_model.tune_travel_model(self.inputs, self.model, self.options.candidates, self.options.folds)
 
+    def refresh_model(self):
+        """Replace the saved model if one fitted on the captured measurements does better."""
+        first_test_date = self.options.first_test_date or self.options.load_time.date() - _TEST_PERIOD
+        return refresh_travel_model(self.inputs, self.model, first_test_date, self.warehouse)
+
     def score(self):
         """Estimate the --journeys with the saved model."""
         journeys = self.inputs.spark.read.parquet(self.options.journeys or self.inputs.path("journeys"))
@@ -186,11 +198,13 @@ def _parser() -> argparse.ArgumentParser:
         help="local time that identifies the run; repeat it to resume a stopped load (default: now)",
     )
     add("--slot", choices=TIME_SLOTS)
+    add("--table", choices=RAW_TABLES, default="travel_times")
     add("--layer", choices=publish.LAYERS)
     add("--sql", help="query on the warehouse's tables and views")
     add("--journeys", help="Parquet table of journeys to estimate (default: journeys.parquet in the inputs)")
     add("--candidates", type=_candidate, nargs="+", default=CANDIDATES, metavar="TREESxDEPTH", help="such as 200x7")
     add("--folds", type=int, default=FOLDS)
+    add("--first-test-date", type=date.fromisoformat, help="default: 180 days before the load time")
     add("--reports", help="folder of annual report files")
     add("--decoder", default="railgauge.sources.report_files:decode_pdf", help="module:function that reads a report")
     add("--files-per-batch", type=int, help="largest number of landed files in one batch of a stream")

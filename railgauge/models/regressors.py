@@ -4,10 +4,18 @@ import math
 import time
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 
 from pyspark.ml import Estimator, Model, PipelineModel
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import (
+    GBTRegressionModel,
+    GBTRegressor,
+    LinearRegression,
+    LinearRegressionModel,
+    RandomForestRegressionModel,
+    RandomForestRegressor,
+)
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +42,12 @@ _HISTOGRAM_MEGABYTES = 24
 _ROWS_PER_HISTOGRAM = 1_500
 _MOST_ROWS_PER_PARTITION = 1_000_000
 
+_FITTED_BY = {
+    LinearRegressionModel: LinearRegression,
+    RandomForestRegressionModel: RandomForestRegressor,
+    GBTRegressionModel: GBTRegressor,
+}
+
 
 def default_regressors() -> dict[str, Estimator]:
     """The candidates, in the order that breaks ties between them."""
@@ -55,6 +69,15 @@ def default_regressors() -> dict[str, Estimator]:
     }
 
 
+def regressor_like(model: Model) -> Estimator:
+    """An unfitted regressor of the kind of ``model``, with the settings that were saved with it."""
+    if type(model) not in _FITTED_BY:
+        raise TypeError(f"Only linear, forest and boosted models can be fitted again, not {type(model).__name__}")
+    regressor = _FITTED_BY[type(model)]()
+    settings = {param.name: value for param, value in model.extractParamMap().items()}
+    return regressor.setParams(**{name: value for name, value in settings.items() if regressor.hasParam(name)})
+
+
 @dataclass(frozen=True)
 class FittedModel:
     """A regressor behind its encoder: ``pipeline`` adds the prediction to a table of trip features."""
@@ -83,8 +106,18 @@ class TrainingData:
 
     @classmethod
     def of(cls, features: DataFrame) -> "TrainingData":
+        return cls._stored(labelled_trips(features))
+
+    @classmethod
+    def split_at(cls, features: DataFrame, first_test_date: date) -> "TrainingData":
+        """Split by time instead of at random: the trips before that date are for training."""
+        side = F.expr(f"IF(trip_date < DATE '{first_test_date}', 'train', 'test')")
+        return cls._stored(measured(features).withColumn("split", side))
+
+    @classmethod
+    def _stored(cls, trips: DataFrame) -> "TrainingData":
         sides = (f"count_if(split = '{side}')" for side in ("train", "test"))
-        return cls(*checkpoint_and_measure(labelled_trips(features), *sides))
+        return cls(*checkpoint_and_measure(trips, *sides))
 
     @property
     def training_trips(self) -> DataFrame:

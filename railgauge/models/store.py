@@ -11,7 +11,7 @@ from railgauge.models.encoding import feature_names
 from railgauge.models.regressors import PREDICTION
 from railgauge.runtime import run_together
 from railgauge.sources.folders import Folder
-from railgauge.sources.tables import read_rows, write_rows
+from railgauge.sources.tables import SnapshotTable, read_rows, write_rows
 
 _MODEL = "model"
 _RECORD = "record.json"
@@ -62,6 +62,15 @@ class ModelStore:
         """A table that was saved with the model in use."""
         return read_rows(self._current() / name)
 
+    def report(self, name: str) -> SnapshotTable:
+        """A table about the models of this folder that belongs to no single one of them."""
+        return SnapshotTable(self.folder / "reports" / name)
+
+    def adopt(self, other: "ModelStore") -> None:
+        """Put a copy of the other store's model in use, so that replacing it here leaves the other as it is."""
+        with self.folder.publishing_version() as draft:
+            other._current().copy_to(draft)
+
     def _current(self) -> Folder:
         current = self.folder.latest_version()
         if current is None:

@@ -74,7 +74,7 @@ def trip_features(trips: DataFrame, stations: DataFrame, holidays: DataFrame) ->
     )
 
 
-def journeys_of_measurements(travel: DataFrame, stations: DataFrame) -> DataFrame:
+def journeys_of_measurements(travel: DataFrame, stations: DataFrame, *further: str) -> DataFrame:
     """Route measurements as journeys to estimate, between the names of their stations; null for an unknown code."""
     return attach_stations(travel, stations).selectExpr(
         "id AS request_id",
@@ -82,9 +82,23 @@ def journeys_of_measurements(travel: DataFrame, stations: DataFrame) -> DataFram
         "to_station_name AS destination",
         "captured_date AS trip_date",
         "hour(captured_at) AS trip_hour",
+        *further,
     )
 
 
+def trips_of_measurements(travel: DataFrame, stations: DataFrame) -> DataFrame:
+    """Route measurements as trips, labelled with their duration in minutes."""
+    journeys = journeys_of_measurements(travel, stations, f"duration_seconds / 60 AS {LABEL}")
+    return journeys.withColumnRenamed("request_id", "trip_id")
+
+
+def unusable_measurements(trips: DataFrame, stations: DataFrame) -> DataFrame:
+    """Like :func:`rejected_trips`, and also the trips whose duration is not positive, as it says nothing."""
+    duration = F.when(F.isnull(LABEL), "missing_duration").when(F.col(LABEL) <= 0, "invalid_duration")
+    judged = resolve_trips(trips, stations).withColumn("reject_reason", F.coalesce("reject_reason", duration))
+    return judged.where("reject_reason IS NOT NULL").select("trip_id", "origin", "destination", "reject_reason")
+
+
 def measured(trips: DataFrame) -> DataFrame:
     """Trips or trip features that have a finite travel time."""
     return trips.where(is_finite(LABEL))

@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from railgauge.models.encoding import encode_trips, feature_names, fit_vocabulary
 from railgauge.models.evaluation import Comparison
-from railgauge.models.regressors import PREDICTION, TrainingData, default_regressors, fit_models, predict_with_each
+from railgauge.models.regressors import (
+    PREDICTION,
+    FittedModel,
+    TrainingData,
+    default_regressors,
+    fit_models,
+    predict_with_each,
+)
 from railgauge.models.store import ModelError, ModelStore
 from railgauge.models.tuning import CANDIDATES, FOLDS, Candidate, cross_validate
 from railgauge.operators import trips
@@ -47,7 +54,7 @@ def write_trip_features(inputs: TableSource, warehouse: Warehouse) -> DataFrame:
     run_together(
         warehouse.spark,
         lambda: features.replace(build_features(inputs)),
-        lambda: rejected.replace(trips.rejected_trips(inputs.read("trips"), inputs.read("stations"))),
+        lambda: rejected.replace(_rejected_trips(inputs)),
     )
     return features.read()
 
@@ -72,7 +79,7 @@ def train_travel_model(
     if not (data.train_size and data.test_size):
         log.warning("Too few measured trips: %d to train on and %d to test", data.train_size, data.test_size)
         return small_table(store.folder.spark, [], RUN_TABLES["comparison"])
-    _save_best(inputs, store, data, regressors or default_regressors())
+    save_best(store, data, fit_models(data, regressors or default_regressors()), _rejected_trips(inputs))
     return store.table("comparison")
 
 
@@ -91,20 +98,26 @@ def tune_travel_model(
         return small_table(spark, [], f"{_FOLD_ERRORS}, test_mae double")
     notes = {"settings": outcome.best._asdict(), "folds": folds, "cv_mae": outcome.mean_error(outcome.best)}
     errors = small_table(spark, outcome.rows(), _FOLD_ERRORS).coalesce(1)
-    _save_best(inputs, store, data, {"boosted": outcome.best.regressor()}, notes, fold_errors=errors)
+    refitted = fit_models(data, {"boosted": outcome.best.regressor()})
+    save_best(store, data, refitted, _rejected_trips(inputs), notes, fold_errors=errors)
     test_mae = F.when(F.col("is_best"), store.record()["metrics"]["mae"])
     return store.table("fold_errors").withColumn("test_mae", test_mae)
 
 
-def _save_best(
-    inputs: TableSource,
+def _rejected_trips(inputs: TableSource) -> DataFrame:
+    return trips.rejected_trips(inputs.read("trips"), inputs.read("stations"))
+
+
+def save_best(
     store: ModelStore,
     data: TrainingData,
-    regressors: Mapping[str, Estimator],
+    models: Mapping[str, FittedModel],
+    rejected: DataFrame,
     notes: dict | None = None,
     **more_tables: DataFrame,
 ) -> None:
-    spark, models = store.folder.spark, fit_models(data, regressors)
+    """Put the model with the lowest test error in use, with its record and the :data:`RUN_TABLES`."""
+    spark = store.folder.spark
     held_out = checkpoint(predict_with_each(spread(data.test_trips), models))
     comparison = Comparison.of(models, data, held_out)
     best = models[comparison.best].pipeline
@@ -112,7 +125,7 @@ def _save_best(
         "comparison": small_table(spark, comparison.rows(), RUN_TABLES["comparison"]),
         "held_out": held_out.where(F.col("model_name") == comparison.best),
         "importances": small_table(spark, comparison.best_tree_importances(), RUN_TABLES["importances"]),
-        "rejected_trips": trips.rejected_trips(inputs.read("trips"), inputs.read("stations")),
+        "rejected_trips": rejected,
     }
     record = comparison.record() | (notes or {})
     store.save(best, record, tables | more_tables, lambda reloaded: _verify_same_predictions(best, reloaded, data))

@@ -1,17 +1,21 @@
 """Journeys: their features, what they show, and models of how long they take."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from railgauge.models import evaluation
 from railgauge.models.regressors import default_regressors, fit_and_predict, labelled_trips
 from railgauge.models.store import ModelStore
 from railgauge.operators import trips
-from railgauge.plans import travel_model
+from railgauge.plans import model_upkeep, travel_model
 from railgauge.queries.context import open_run
 from railgauge.runtime import new_workspace, shared_folder
 from railgauge.sources.inputs import InputFolder
 from railgauge.streaming import trips as trip_stream
 
+FIRST_TEST_DATE = date(2026, 7, 1)
+
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
     return travel_model.build_features(InputFolder(spark, data_dir))
@@ -128,6 +132,19 @@ def tune_travel_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return travel_model.tune_travel_model(InputFolder(spark, data_dir), ModelStore(spark, new_workspace(spark)))
 
 
+def refresh_travel_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The errors of the saved model, a successor and the mean on recent measurements, and which model is now in use.
+
+    The run has its own copy of the saved model, so the other queries keep the one that was trained on trips.
+    """
+    inputs = InputFolder(spark, data_dir)
+    trained, own = _model_store(inputs), ModelStore(spark, new_workspace(spark))
+    travel_model.ensure_model(inputs, trained)
+    if trained.exists():
+        own.adopt(trained)
+    return model_upkeep.refresh_travel_model(inputs, own, FIRST_TEST_DATE)
+
+
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifteen features that matter most to the better tree model of the saved training run."""
     return evaluation.top_features(_training_result(spark, data_dir, "importances"))

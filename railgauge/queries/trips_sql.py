@@ -102,3 +102,29 @@ SELECT trip_id,
        ifnull(hot_positions, []) AS hot_positions, (SELECT 9 + count(*) FROM positions)::INT AS n_features
 FROM features LEFT JOIN hot USING (trip_id)
 """
+
+_MEASUREMENTS_AS_TRIPS = f"""
+WITH coded AS (SELECT DISTINCT ON (station_code) station_code, name_en FROM stations ORDER BY id),
+trips AS (
+    SELECT id AS trip_id, a.name_en AS origin, b.name_en AS destination, captured_date AS trip_date,
+           hour(captured_at) AS trip_hour, duration_seconds / 60 AS travel_time_min
+    FROM travel_times LEFT JOIN coded a ON a.station_code = from_station_code
+                      LEFT JOIN coded b ON b.station_code = to_station_code),
+judged AS (
+    SELECT * REPLACE (CASE WHEN reject_reason IS NOT NULL THEN reject_reason
+                           WHEN travel_time_min IS NULL THEN 'missing_duration'
+                           WHEN travel_time_min <= 0 THEN 'invalid_duration' END AS reject_reason)
+    FROM ({_RESOLVED_TRIPS}))
+"""
+
+UNUSABLE_MEASUREMENTS = f"""{_MEASUREMENTS_AS_TRIPS}
+SELECT trip_id, origin, destination, reject_reason FROM judged WHERE reject_reason IS NOT NULL
+"""
+
+MEAN_TRAVEL_TIME_ERRORS = f"""{_MEASUREMENTS_AS_TRIPS},
+usable AS (SELECT travel_time_min, trip_date >= '2026-07-01' AS is_test FROM judged WHERE reject_reason IS NULL),
+training AS (SELECT count(*) AS train_size, avg(travel_time_min) AS mean FROM usable WHERE NOT is_test)
+SELECT 'mean' AS model_name, train_size, count(*) AS test_size, avg(abs(travel_time_min - mean)) AS mae,
+       sqrt(avg((travel_time_min - mean) ** 2)) AS rmse, false AS is_active
+FROM usable, training WHERE is_test AND train_size > 0 GROUP BY train_size
+"""

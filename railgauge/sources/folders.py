@@ -53,9 +53,11 @@ class Folder:
         file_system, location = self._locate()
         return file_system.makeQualified(location).toUri().toASCIIString()
 
-    def create(self) -> None:
-        file_system, location = self._locate()
-        file_system.mkdirs(location)
+    def copy_to(self, target: "Folder") -> None:
+        """Copy this folder's files to a path that does not exist yet."""
+        files = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil")
+        if not files.copy(*self._locate(), *target._locate(), False, False, self.spark._jsc.hadoopConfiguration()):
+            raise OSError(f"Could not copy {self.path} to {target.path}")
 
     def write_json(self, name: str, content: dict) -> None:
         file_system, location = (self / name)._locate()
