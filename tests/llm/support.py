@@ -13,6 +13,7 @@ from railgauge.operators.columns import small_table
 CLASHING_NAMES = (
     "bucket", "class_id", "decoded", "digest", "document", "kept", "label", "licenses", "matches", "n_words", "node",
     "PII", "rows", "score", "secrets", "shard", "sketch", "text_hash", "token_ids", "toxic", "toxicity", "odd.name",
+    "a_ids", "groups", "language", "length", "part", "prefix", "row", "size", "source",
 )
 
 
