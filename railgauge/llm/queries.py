@@ -1,7 +1,8 @@
 """Ready-made corpus queries. Each takes a session and a folder of tables, and covers every whole document.
 
-The folder holds ``documents`` (doc_id, text), ``labels`` (doc_id, toxic) and ``benchmark`` (item_id, text) as
-Parquet. The queries report counts and SHA-256 digests, by which two runs can be compared without their texts.
+The folder holds ``documents`` (doc_id, text, lang), ``labels`` (doc_id, toxic), ``benchmark`` (item_id, text) and
+``conversations`` (conv_id, turn, role, text) as Parquet. The queries report counts and SHA-256 digests, by which
+two runs can be compared without their texts.
 """
 
 from collections.abc import Sequence
@@ -11,9 +12,14 @@ from pyspark.sql import functions as F
 
 from railgauge.llm import bpe, language_model, pii, secret_scan, toxicity
 from railgauge.llm.decontamination import find_contamination
+from railgauge.llm.digests import digest_ids
+from railgauge.llm.language_id import identify_language, learn_languages
 from railgauge.llm.licenses import find_licenses
 from railgauge.llm.near_duplicates import near_duplicate_classes
+from railgauge.llm.prefix_trie import Trie, build_trie
 from railgauge.llm.repeats import remove_repeats
+from railgauge.llm.token_alignment import align_corpus
+from railgauge.llm.tokenizer_pair import TokenizerPair
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -139,3 +145,42 @@ def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.array_max("licenses.coverage"), F.lit(0.0)).alias("best_coverage"),
         F.array_join(spans, ",").alias("spans"),
     )
+
+
+def trie_report(trie: Trie) -> DataFrame:
+    """Each node's figures, with a byte as a token, and a digest of the conversations that end there."""
+    node = ["conv_id", "depth"]
+    return trie.nodes.join(digest_ids(trie.ends, node, "member", "ends_sha256"), node, "left").select(
+        *node,
+        "parent_conv_id",
+        "n_convs",
+        "n_children",
+        "n_leaves",
+        F.col("saved_bytes").alias("saved_tokens"),
+        F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    )
+
+
+def conversation_trie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct prefix of the conversations as they are stored, and what sharing it would save."""
+    return trie_report(build_trie(read_table(spark, data_dir, "conversations")))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, as learned from all documents but a held-out third."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(1, folds=3)
+    return identify_language(docs.select("doc_id", "text"), learn_languages(docs.where(~held_out))).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("language").alias("lang_pred"),
+        F.col("language_score").alias("score"),
+        F.col("language_margin").alias("margin"),
+        "is_rejected",
+    )
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the two default tokenizers line up on each document, and how usual its links are in the corpus."""
+    report = align_corpus(read_texts(spark, data_dir), TokenizerPair.load()).report()
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    return report.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest)

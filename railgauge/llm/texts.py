@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,8 @@ from pyspark.sql.types import StructType
 from railgauge.llm.arrays import ODD_MULTIPLIER, eight_bytes, mix, offsets_of, pack, ranges, release_memory, unpack
 from railgauge.runtime import spread
 
+T = TypeVar("T")
+
 BLOCK_BYTES = 2 * 2**20
 BATCH_BYTES = 8 * 2**20
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -131,16 +134,31 @@ def with_fields(rows: DataFrame, result: Column, names: list[str]) -> DataFrame:
     return rows.select(*(F.col("`" + name.replace("`", "``") + "`") for name in kept), F.inline_outer(F.array(result)))
 
 
-def with_text_results(
-    docs: DataFrame, compute: Callable[[Texts], pa.StructArray], schema: str, block_bytes: int = BLOCK_BYTES
+def with_task_results(
+    docs: DataFrame,
+    prepare: Callable[[], T],
+    compute: Callable[[T, Texts], pa.StructArray],
+    schema: str,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """Add the columns of ``schema``, computed block by block from ``text``. Only the text leaves the JVM."""
+    """Add the columns of ``schema``, computed block by block from ``text``. Only the text leaves the JVM.
+
+    ``prepare`` runs once in each task, and ``compute`` gets what it made with every block.
+    """
     fields = StructType.fromDDL(schema)
 
     @F.arrow_udf(fields)
     def results(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        prepared = prepare()
         for batch in batches:
             for _, texts in blocks(batch, block_bytes):
-                yield compute(texts)
+                yield compute(prepared, texts)
 
     return with_fields(docs, results(text_bytes()), fields.names)
+
+
+def with_text_results(
+    docs: DataFrame, compute: Callable[[Texts], pa.StructArray], schema: str, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
+    """Like :func:`with_task_results`, where a task has nothing to prepare."""
+    return with_task_results(docs, lambda: None, lambda _, texts: compute(texts), schema, block_bytes)

@@ -4,10 +4,13 @@ import pytest
 
 from railgauge.llm import bpe, fingerprints, language_model, pii, toxicity
 from railgauge.llm.decontamination import drop_contaminated, find_contamination
+from railgauge.llm.language_id import identify_language, learn_languages
 from railgauge.llm.licenses import find_licenses
 from railgauge.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from railgauge.llm.repeats import remove_repeats
 from railgauge.llm.secret_scan import find_secrets
+from railgauge.llm.token_alignment import align_corpus, align_tokens
+from railgauge.llm.tokenizer_pair import TokenizerPair
 from railgauge.operators.columns import small_table
 from tests.llm.support import documents, with_clashing_columns
 
@@ -37,6 +40,9 @@ OPERATORS = {
     "repeats": (remove_repeats, 7, False),
     "language_model": (lambda docs: language_model.score(docs, language_model.train(docs)), 7, False),
     "licenses": (find_licenses, 7, True),
+    "languages": (lambda docs: identify_language(docs, learn_languages(docs.withColumn("lang", docs.doc_id))), 7, True),
+    "align_tokens": (lambda docs: align_tokens(docs, TokenizerPair.load()), 7, True),
+    "align_corpus": (lambda docs: align_corpus(docs, TokenizerPair.load()).report(), 7, False),
 }
 
 
