@@ -3,7 +3,8 @@
 Each text goes on a worklist. A layer taken from it is scanned, and whatever in it decodes (URL, Unicode and
 string escapes, UTF-16, base64, gzip, zlib, bzip2, xz, zip) goes back on the list, until nothing new appears. Every
 character of a layer remembers the span of the original text that it came from, so findings point into that text.
-A large compressed stream is scanned in overlapping chunks, so it never has to fit into memory.
+A large compressed stream is scanned in overlapping chunks, so it never has to fit into memory, and a damaged one
+as far as it can be read.
 """
 
 import base64
@@ -11,12 +12,15 @@ import bz2
 import hashlib
 import html
 import lzma
+import math
 import re
 import zlib
 from collections import deque
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,10 +33,14 @@ from railgauge.llm.arrays import pack, structs
 from railgauge.llm.texts import Texts, for_python, with_text_results
 
 DECODE_BUDGET = 32 * 2**20
+MEMORY_BUDGET = 32 * 2**20
 UNSCANNED = "unscanned"
 
 # A text earns the budget again for each so many characters. By default that is more than deflate can expand to.
 _CHARS_PER_BUDGET = 2**15
+_STEP_BYTES = 2**12
+_LARGE_LAYER_CHARS = 2**18
+_MOST_REMEMBERED_LAYERS = 200_000
 
 
 @dataclass(frozen=True)
@@ -56,7 +64,8 @@ BASE_RULES = (
 RULES = (
     *BASE_RULES,
     Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]*(?:-----END [A-Z ]{0,32}-----)?"),
-    Rule("jwt", r"\beyJ[A-Za-z0-9_-]{8,512}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]*"),
+    # A header matches even without the rest, and is then dropped, so that no run is searched from many starts.
+    Rule("jwt", r"\beyJ[A-Za-z0-9_-]{8,}(\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]*|)", 1, 1),
     Rule("prefixed_token", r"\b(?:gh[opsru]_|glpat-|xox[abprs]-|[rs]k_live_|AIza)[A-Za-z0-9_-]{20,}"),
     Rule("bearer", r"\b[Bb]earer [A-Za-z0-9._~+/-]{20,}=*"),
     Rule("url_password", r"://[^\s/:@]+:[^\s/@]{3,}@"),
@@ -69,32 +78,36 @@ _ESCAPE = (
 _STRING_ESCAPE = r"""\\["'/\\nrt]"""
 _CONTROL_ESCAPES = str.maketrans("nrt", "\n\r\t")
 _UTF16 = r"(?:[\t-~]\x00){7,}[\t-~]?"
-_BASE64 = r"(?:[A-Za-z0-9+/]{64}\r?\n|[A-Za-z0-9+/]{76}\r?\n)+[A-Za-z0-9+/]*={0,2}|[A-Za-z0-9+/_-]{16,}={0,2}"
+_LETTER = r"[A-Za-z0-9+/_-]"
+# A line may be indented, quoted or commented out.
+_LINE_BREAK = r"[ \t]*\r?\n[ \t>#]*"
+_BASE64_START = rf"(?:{_LETTER}(?:{_LINE_BREAK})?){{16}}"
+_BASE64 = rf"(?<!{_LETTER})(?={_LETTER}{{16}}|{_LETTER}++{_LINE_BREAK}){_LETTER}++(?:{_LINE_BREAK}{_LETTER}++)*+={{0,2}}"
+_BASE64_LINE = re.compile(rf"{_LETTER}+=*")
 
 
-class _ZipMember:
-    """Opens a deflated member of a zip archive from its local header on, so the archive's directory is not needed."""
+class Compression(NamedTuple):
+    """What a stream starts with and how to open it. Short of ``credible_bytes`` of content, it may be mere chance."""
 
-    def __init__(self):
-        self.stream, self.at_header = zlib.decompressobj(wbits=-15), True
+    name: str
+    signature: str
+    decompressor: Callable
+    credible_bytes: int = 1
+    header_bytes: Callable[[memoryview], int] = lambda data: 0
 
-    def __getattr__(self, name: str):
-        return getattr(self.stream, name)
 
-    def decompress(self, data: memoryview, most_bytes: int) -> bytes:
-        if self.at_header:
-            name_and_extra = int.from_bytes(data[26:28], "little") + int.from_bytes(data[28:30], "little")
-            data, self.at_header = data[30 + name_and_extra :], False
-        return self.stream.decompress(data, most_bytes)
+def _zip_header_bytes(data: memoryview) -> int:
+    """A deflated member is opened from its local header on, so the archive's directory is not needed."""
+    return 30 + int.from_bytes(data[26:28], "little") + int.from_bytes(data[28:30], "little")
 
 
-# What a compressed stream starts with, and how to open it.
 _COMPRESSIONS = (
-    ("gzip", r"\x1f\x8b\x08", lambda: zlib.decompressobj(wbits=31)),
-    ("zlib", r"x[\x01^\x9c\xda]", lambda: zlib.decompressobj()),
-    ("bzip2", r"BZh", lambda: bz2.BZ2Decompressor()),
-    ("xz", r"\xfd7zXZ\x00", lambda: lzma.LZMADecompressor(memlimit=2**27)),
-    ("zip", r"(?s)PK\x03\x04.{4}\x08\x00", _ZipMember),
+    Compression("gzip", r"\x1f\x8b\x08", lambda: zlib.decompressobj(wbits=31)),
+    Compression("zlib", r"x[\x01^\x9c\xda]", lambda: zlib.decompressobj(), credible_bytes=4_096),
+    Compression("bzip2", r"BZh", lambda: bz2.BZ2Decompressor()),
+    # However large a dictionary is declared, only as much of it as there is content takes up memory.
+    Compression("xz", r"\xfd7zXZ\x00", lambda: lzma.LZMADecompressor(), credible_bytes=0),
+    Compression("zip", r"(?s)PK\x03\x04.{4}\x08\x00", lambda: zlib.decompressobj(wbits=-15), 1, _zip_header_bytes),
 )
 
 _FINDINGS = "array<struct<kind:string,start:int,end:int,layers:array<string>>>"
@@ -168,17 +181,33 @@ def _unescape(layer: Layer) -> Iterator[Decoded]:
         yield from _without_escapes(layer, pattern)
 
 
+def _base64_values(text: str) -> Iterator[tuple[int, int]]:
+    """The span of each value: a run of base64 letters, or lines of them of any equal width and a shorter last one.
+
+    A value may also begin on a shorter line, behind its key, so it is then read both with that line and without.
+    """
+    for run in re.finditer(_BASE64, text):
+        lines = [line.span() for line in _BASE64_LINE.finditer(text, *run.span())]
+        widths, first = [end - start for start, end in lines], 0
+        for last, width in enumerate(widths):
+            if last + 1 == len(lines) or width < widths[first] or widths[last + 1] > width:
+                yield lines[first][0], lines[last][1]
+                if first == 1:
+                    yield lines[0][0], lines[last][1]
+                first = last + 1
+
+
 def _decode_base64(layer: Layer) -> Iterator[Decoded]:
-    """Each run of base64 letters, read from each of its first four, as other text may be glued to its start."""
-    for match in re.finditer(_BASE64, layer.text):
-        run = np.frombuffer(match[0].rstrip("=").encode(), np.uint8)
-        letters = np.flatnonzero(run > ord(" "))
-        for skipped in range(4):
+    """Each value, read from each of its first four letters, as other text may be glued to its start."""
+    for start, end in _base64_values(layer.text):
+        run = np.frombuffer(layer.text[start:end].encode(), np.uint8)
+        letters = np.flatnonzero((run > ord("#")) & (run != ord(">")) & (run != ord("=")))
+        for skipped in range(4 if len(letters) >= 16 else 0):
             used = letters[skipped : len(letters) - ((len(letters) - skipped) % 4 == 1)]
             text = base64.urlsafe_b64decode(run[used].tobytes() + b"==").decode("latin-1")
             first = np.arange(len(text)) * 4 // 3
-            starts, ends = layer.starts[match.start() + used[first]], layer.ends[match.start() + used[first + 1]]
-            ends[-1] = layer.ends[match.end() - 1]
+            starts, ends = layer.starts[start + used[first]], layer.ends[start + used[first + 1]]
+            ends[-1] = layer.ends[end - 1]
             yield "base64", text, starts, ends
 
 
@@ -189,26 +218,50 @@ def _decode_utf16(layer: Layer) -> Iterator[Decoded]:
         yield "utf16", layer.text[used], layer.starts[used], layer.ends[used]
 
 
-def _inflate(decompressor, data: memoryview, piece_bytes: int, most_bytes: int) -> Iterator[bytes]:
-    """The first ``most_bytes`` of a stream, piece by piece."""
-    while most_bytes and not decompressor.eof:
-        piece = decompressor.decompress(data, min(piece_bytes, most_bytes))
-        if not piece:
-            return
-        yield piece
-        data, most_bytes = getattr(decompressor, "unconsumed_tail", b""), most_bytes - len(piece)
+class _Stream:
+    """Iterates over the content of the stream that ``data`` starts with, and notes its ``end`` or ``failed_step``.
+
+    A decompressor keeps back the output of the step in which it fails. A second reading therefore takes that step
+    byte by byte, and so gets all that lies before the damage.
+    """
+
+    def __init__(self, compression: Compression, data: memoryview):
+        self.compression, self.data, self.end, self.failed_step = compression, data, None, math.inf
+
+    def __iter__(self) -> Iterator[bytes]:
+        decompressor, at = self.compression.decompressor(), self.compression.header_bytes(self.data)
+        for step in count():
+            size, needs_input = _STEP_BYTES if step < self.failed_step else 1, getattr(decompressor, "needs_input", True)
+            given = self.data[at : at + size * needs_input]
+            try:
+                piece = decompressor.decompress(given, size)
+            except (zlib.error, lzma.LZMAError, OSError, MemoryError):
+                self.failed_step = min(self.failed_step, step)
+                return
+            yield piece
+            if decompressor.eof:
+                self.end = at + len(given) - len(decompressor.unused_data)
+            if decompressor.eof or (needs_input and not given and not piece):
+                return
+            at += len(given) - len(getattr(decompressor, "unconsumed_tail", b""))
+
+
+def _anything(rules: Sequence[Rule]) -> str:
+    """One pattern, for an automaton, of all that could be found or decoded in plain text."""
+    patterns = (*(rule.pattern for rule in rules), _ESCAPE, _STRING_ESCAPE, _UTF16, _BASE64_START)
+    return "|".join(f"(?:{pattern})" for pattern in patterns)
 
 
 class _Scan:
-    """The findings of one text so far, and what is left of the limits that stop a bomb."""
+    """The findings of one text so far, and what is left of the limits on work and on memory."""
 
-    def __init__(self, n_chars: int, rules: Sequence[Rule], decode_budget: int):
+    def __init__(self, n_chars: int, rules: Sequence[Rule], decode_budget: int | None, memory_budget: int):
         self.rules, self.found, self.seen = rules, {}, set()
-        self.decodable = decode_budget + decode_budget * n_chars // _CHARS_PER_BUDGET
-        self.inflatable = 2 * self.decodable
-        self.free_bytes = 9 * (decode_budget + 16 * n_chars)
+        self.decodable = math.inf if decode_budget is None else decode_budget * (1 + n_chars / _CHARS_PER_BUDGET)
+        self.inflatable = 16 * self.decodable
+        self.free_bytes = 9 * (memory_budget + 16 * n_chars)
         # A stream within a stream hardly shrinks again, so it is no longer than this and lies whole in a chunk.
-        self.overlap = decode_budget // 32 + 2 * n_chars
+        self.overlap = memory_budget // 32 + 2 * n_chars
 
     def give_up(self, origin: tuple[int, int], encodings: tuple[str, ...]) -> None:
         self.found.setdefault((origin[0], len(self.rules), origin[1], UNSCANNED), encodings)
@@ -221,14 +274,22 @@ class _Scan:
         if (layer.digest, origin) in self.seen or layer.digest in layer.ancestors:
             return False
         # No layer may take more than half of what is left, so a bomb cannot starve its neighbours.
-        if len(layer.text) > self.decodable // 2 or layer.n_bytes > self.free_bytes // 2:
+        if len(layer.text) > self.decodable / 2 or layer.n_bytes > self.free_bytes / 2:
             self.give_up(origin, layer.encodings)
             return False
+        if len(self.seen) == _MOST_REMEMBERED_LAYERS:
+            # Forgetting only costs repeated work, as the ancestors still end every cycle.
+            self.seen.clear()
         self.seen.add((layer.digest, origin))
         self.decodable -= len(layer.text)
         self.free_bytes -= layer.n_bytes
         return True
 
+    def is_inert(self, chunk: str) -> bool:
+        """Whether one automaton pass shows that a large chunk has nothing to find, decode or inflate."""
+        pattern = "|".join([_anything(self.rules), *(f"(?:{each.signature})" for each in _COMPRESSIONS)])
+        return len(chunk) > _LARGE_LAYER_CHARS and not pc.match_substring_regex(pa.scalar(chunk), pattern).as_py()
+
     def search(self, outermost: Layer) -> Iterator[Layer]:
         """Scan a layer and all that it decodes to. Chunks of compressed streams are yielded, to be searched next."""
         self.decodable += 16 * len(outermost.text)
@@ -244,35 +305,47 @@ class _Scan:
                 worklist.extend(filter(self.admit, (layer.decoded(*decoded) for decoded in decode(layer))))
             if layer.encodings:
                 data = memoryview(layer.text.encode("latin-1", "replace"))
-                for name, signature, new_decompressor in _COMPRESSIONS:
-                    for match in re.finditer(signature, layer.text):
-                        yield from self.chunks(layer, data[match.start() :], name, new_decompressor)
+                for compression in _COMPRESSIONS:
+                    for match in re.finditer(compression.signature, layer.text):
+                        yield from self.chunks(layer, _Stream(compression, data[match.start() :]))
             self.free_bytes += layer.n_bytes
 
-    def chunks(self, layer: Layer, tail: memoryview, name: str, new_decompressor: Callable) -> Iterator[Layer]:
-        """The overlapping chunks of the stream that a layer's ``tail`` starts with. A first pass finds its end."""
-        decompressor, step, most_bytes, size = new_decompressor(), 3 * self.overlap, self.inflatable // 2, 0
-        try:
-            for piece in _inflate(decompressor, tail, step, most_bytes + 1):
-                size += len(piece)
-        except (zlib.error, lzma.LZMAError, OSError):
-            return
-        finally:
-            self.inflatable -= min(size, most_bytes)
-        origin = layer.origin(len(layer.text) - len(tail), len(layer.text) - len(decompressor.unused_data))
-        may_outrun_overlap = layer.is_cut and not decompressor.eof and len(tail) > self.overlap // 4
-        if size > most_bytes or may_outrun_overlap:
+    def chunks(self, layer: Layer, stream: _Stream) -> Iterator[Layer]:
+        """The overlapping chunks of a stream that starts within a layer. A first reading finds its end."""
+        name, most_bytes, size = stream.compression.name, self.inflatable / 2, 0
+        for piece in stream:
+            if (size := size + len(piece)) > most_bytes:
+                break
+        self.inflatable -= min(size, most_bytes)
+        start = len(layer.text) - len(stream.data)
+        origin = layer.origin(start, start + (stream.end or len(stream.data)))
+
+        chunk, size = bytearray(), 0
+        for piece in stream:
+            chunk += piece
+            while len(chunk) > 4 * self.overlap:
+                if not self.is_inert(text := chunk[: 4 * self.overlap].decode("latin-1")):
+                    yield layer.inflated(name, text, origin, is_cut=True)
+                del chunk[: 3 * self.overlap]
+            if (size := size + len(piece)) > most_bytes:
+                break
+        yield layer.inflated(name, chunk.decode("latin-1"), origin, is_cut=False)
+
+        is_damaged = stream.failed_step < math.inf and size >= stream.compression.credible_bytes
+        may_outrun_overlap = layer.is_cut and stream.failed_step == math.inf and len(stream.data) > self.overlap // 4
+        if size > most_bytes or is_damaged or (may_outrun_overlap and not stream.end):
             self.give_up(origin, (*layer.encodings, name))
-        chunk = ""
-        for piece in _inflate(new_decompressor(), tail, step, size):
-            chunk, size = chunk[-self.overlap :] + piece.decode("latin-1"), size - len(piece)
-            yield layer.inflated(name, chunk, origin, size > 0)
 
 
-def scan_text(text: str, rules: Sequence[Rule] = RULES, decode_budget: int = DECODE_BUDGET) -> list[dict]:
+def scan_text(
+    text: str,
+    rules: Sequence[Rule] = RULES,
+    decode_budget: int | None = DECODE_BUDGET,
+    memory_budget: int = MEMORY_BUDGET,
+) -> list[dict]:
     """The findings in one text and in all that it decodes to; see :func:`find_secrets`."""
     positions = np.arange(len(text) + 1, dtype=np.int32)
-    scan = _Scan(len(text), rules, decode_budget)
+    scan = _Scan(len(text), rules, decode_budget, memory_budget)
     searches = [scan.search(Layer(text, positions[:-1], positions[1:]))]
     while searches:
         if chunk := next(searches[-1], None):
@@ -285,29 +358,36 @@ def scan_text(text: str, rules: Sequence[Rule] = RULES, decode_budget: int = DEC
     ]
 
 
-def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, decode_budget: int = DECODE_BUDGET) -> DataFrame:
+def find_secrets(
+    docs: DataFrame,
+    rules: Sequence[Rule] = RULES,
+    decode_budget: int | None = DECODE_BUDGET,
+    memory_budget: int = MEMORY_BUDGET,
+) -> DataFrame:
     """Add ``secrets``: the kind, start, end and layers of each finding in the whole ``text``. Nothing is shuffled.
 
     Offsets count code points of the text and the end is exclusive. ``layers`` names the encodings that were
     undone, outermost first, and is empty for a secret in plain sight. Findings are ordered by start, then as
     the rules are; within a layer those of one kind are leftmost and never overlap.
 
-    Decoding goes on until nothing new appears, unless the text is a bomb: one that expands by more than
-    ``decode_budget`` characters, and as much again for every 32,768 of its own (by default 1,024-fold), or whose
-    layers hold 16 times its length plus ``decode_budget`` at one time. A bomb is scanned up to there, and its
-    span is also reported with the kind ``unscanned``. So is a stream within a stream that may fit no one chunk.
+    Decoding goes on until nothing new appears. What cannot be finished is scanned as far as it goes, and its span
+    is also reported with the kind ``unscanned``:
+
+    * a damaged stream (for zlib, whose signature often occurs by chance, only after 4 KB of content);
+    * a bomb. A text may decode to ``decode_budget`` characters, as much again for every 32,768 of its own, and
+      eight times that in a compressed stream. To scan such rows to their end, in no more memory, pass ``None``;
+    * layers that hold 16 times the text plus ``memory_budget`` characters at one time, or a stream within a stream
+      that may fit no one chunk.
 
     Null and empty texts have no findings. All rows and other columns are kept; an existing ``secrets`` is replaced.
     """
-    patterns = (*(rule.pattern for rule in rules), _ESCAPE, _STRING_ESCAPE, _UTF16, _BASE64)
-    anything = "|".join(f"(?:{pattern})" for pattern in patterns)
-    findings_type = to_arrow_type(DataType.fromDDL(_FINDINGS))
+    anything, findings_type = _anything(rules), to_arrow_type(DataType.fromDDL(_FINDINGS))
 
     def scan_block(texts: Texts) -> pa.StructArray:
         # One automaton pass tells which texts have nothing to find and nothing to decode.
         raw = pack(texts.offsets, np.frombuffer(texts.data, np.uint8))
-        has_any = pc.match_substring_regex(raw, anything).to_pylist()
-        findings = [scan_text(text, rules, decode_budget) if hit else [] for text, hit in zip(texts, has_any)]
+        marked = zip(texts, pc.match_substring_regex(raw, anything).to_pylist())
+        findings = [scan_text(text, rules, decode_budget, memory_budget) if hit else [] for text, hit in marked]
         return structs(secrets=pa.array(findings, findings_type))
 
     return with_text_results(for_python(docs), scan_block, f"secrets {_FINDINGS}")

@@ -8,9 +8,11 @@ import json
 import lzma
 import random
 import re
+import textwrap
+import tracemalloc
 import zipfile
 import zlib
-from urllib.parse import quote
+from urllib.parse import quote, unquote_to_bytes
 
 import pytest
 
@@ -144,7 +146,7 @@ def test_a_stream_larger_than_the_budget_is_scanned_to_its_end():
 def test_a_secret_is_found_wherever_the_chunks_are_cut(compress, inner):
     for before in range(0, 4_000, 19):
         text = b64(compress(b" " * before + inner + b" " * (12_000 - before)))
-        assert [kind for kind, _, _ in findings(text, decode_budget=16_000)][:1] == ["assign"]
+        assert [kind for kind, _, _ in findings(text, decode_budget=16_000, memory_budget=16_000)][:1] == ["assign"]
 
 
 def test_the_inflated_part_of_a_bomb_is_scanned():
@@ -155,7 +157,7 @@ def test_the_inflated_part_of_a_bomb_is_scanned():
 @pytest.mark.parametrize("levels, budget", [(3, 100_000), (6, 1_000_000)])
 def test_mixed_escapes_in_a_long_text_are_all_undone(levels, budget):
     secret = "password" + "\\" * (2**levels - 1) + '"%' + "25" * (levels - 1) + "3Dmade-up-value"
-    found = findings("some words " * 10_000 + secret, decode_budget=budget)
+    found = findings("some words " * 10_000 + secret, decode_budget=budget, memory_budget=budget)
     assert [(kind, span) for kind, span, _ in found] == [("assign", secret)]
 
 
@@ -168,6 +170,80 @@ def test_base_spans_equal_plain_regular_expressions_on_random_and_long_texts(spa
         assert [span[:3] for span in spans if span.kind in PLAIN_RULES and not span.layers] == base_spans(text)
 
 
+def kinds(text: str, **options) -> list[str]:
+    return [kind for kind, _, _ in findings(text, **options)]
+
+
+def test_an_xz_stream_may_declare_a_huge_dictionary():
+    stream = bytearray(lzma.compress(b"x " * 50 + SECRET))
+    # The block header is made to declare 1 GB, and gets a new checksum.
+    stream[16] = 36
+    stream[20:24] = zlib.crc32(stream[12:20]).to_bytes(4, "little")
+    assert findings(b64(stream)) == [("assign", b64(stream), ["base64", "xz"])]
+
+
+@pytest.mark.parametrize("width", [8, 33, 60, 64, 70, 72, 76])
+@pytest.mark.parametrize(("key", "indent"), [("", ""), ("    ", "    "), ("k: ", " "), ("> ", "> ")])
+def test_base64_lines_of_any_width_are_joined_at_every_offset(width, key, indent):
+    for offset in range(60):
+        encoded = b64(b"." * offset + b"AKIA" + b"Z" * 16 + b"." * 150)
+        text = textwrap.fill(encoded, width + len(indent), initial_indent=key, subsequent_indent=indent)
+        assert kinds(f"data: |\n{text}\nnext: line") == ["access"]
+
+
+def test_a_token_may_have_a_long_header_and_headers_alone_take_linear_time():
+    parts = ({"x5c": "Q" * 5_000}, {"sub": "made-up"})
+    token = ".".join(base64.urlsafe_b64encode(json.dumps(part).encode()).decode().rstrip("=") for part in parts) + ".zz"
+    assert findings(f"see {token} and " + "eyJ-" * 100_000) == [("jwt", token, [])]
+
+
+@pytest.mark.parametrize("filler", [50, 30_000])
+def test_a_damaged_stream_is_scanned_up_to_the_damage_and_flagged(filler):
+    whole = gzip.compress(b"x " * filler + b"token=abcdef", mtime=0)
+    for damaged in (whole[:-8] + bytes([whole[-8] ^ 1]) + whole[-7:], whole[:-8] + b"other text here"):
+        assert kinds(b64(damaged)) == ["assign", "unscanned"]
+    for compress in (bz2.compress, lzma.compress):
+        assert kinds(b64(compress(b"x " * filler + SECRET)[:-4] + b"other text here")) == ["assign", "unscanned"]
+
+
+def test_random_bytes_are_not_taken_for_damaged_streams():
+    assert "unscanned" not in kinds(b64(random.Random(9).randbytes(300_000)))
+
+
+def test_a_flagged_bomb_can_be_scanned_to_its_end_in_little_memory():
+    bomb = b64(bz2.compress(bytes(40_000_000) + SECRET))
+    assert (kinds(bomb, decode_budget=100_000), kinds(bomb)) == (["unscanned"], ["assign"])
+    tracemalloc.start()
+    found = kinds(bomb, decode_budget=None, memory_budget=3_000_000)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found == ["assign"] and peak < 5_000_000
+
+
+def by_recursion(data: bytes) -> set[str]:
+    """The kinds of secret in some bytes and in whatever all of them decode to."""
+    found = {kind for kind, _, _ in base_spans(data.decode("latin-1"))}
+    decoders = (gzip.decompress, zlib.decompress, bz2.decompress, lzma.decompress, unquote_to_bytes)
+    for decode in (*decoders, lambda value: base64.b64decode(value.replace(b"\n", b""), validate=True)):
+        try:
+            inner = decode(data)
+        except (ValueError, OSError, EOFError, zlib.error, lzma.LZMAError):
+            continue
+        found |= by_recursion(inner) if inner != data else set()
+    return found
+
+
+def test_random_nestings_equal_a_plain_recursive_decoder():
+    generator, secrets = random.Random(10), [b"nothing here", SECRET, b"AKIA" + b"Q" * 16, b"0f" * 12]
+    as_text = [base64.b64encode, base64.encodebytes, lambda data: quote(data, safe="").encode()]
+    for _ in range(150):
+        data = b", ".join(generator.choices(secrets, k=2) * 3)
+        for _ in range(generator.randint(1, 3)):
+            data = generator.choice([bytes, bytes, gzip.compress, zlib.compress, bz2.compress, lzma.compress])(data)
+            data = generator.choice(as_text)(data)
+        assert set(kinds(data.decode())) - {"unscanned"} == by_recursion(data)
+
+
 def test_further_kinds_of_credentials():
     text = "db://me:madeup@host ghp_" + "Z" * 36
     text += " -----BEGIN RSA PRIVATE KEY-----\nZZZZ\n-----END RSA PRIVATE KEY-----"
