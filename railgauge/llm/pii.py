@@ -23,6 +23,28 @@ DOUBT_PENALTY = 0.25
 # Words that suggest that a number identifies a thing and not a person.
 DOUBT_WORDS = ("build", "dummy", "invoice", "isbn", "order", "release", "sample", "serial", "sku", "version")
 
+# The countries whose IBANs have each length (ISO 13616).
+IBAN_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+
 _SPANS = "array<struct<start:int,place:int,end:int,kind:string,score:double>>"
 
 
@@ -56,6 +78,13 @@ def passes_mod_97(value: Column) -> Column:
     return F.aggregate(F.regexp_extract_all(rotated, F.lit("[A-Z0-9]"), 0), F.lit(0), append) == 1
 
 
+def _iban_pattern() -> str:
+    """An IBAN ends at its country's length, so a word such as BIC after it is not taken for a last group."""
+    known = (f"(?<=(?:{'|'.join(codes.split())})..)(?: ?[A-Z0-9]){{{n - 4}}}" for n, codes in IBAN_LENGTHS.items())
+    of_any_length = "[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?"
+    return rf"[A-Z]{{2}}[0-9]{{2}}(?<!\w{{5}})(?:{'|'.join(known)}|{of_any_length})(?!\w)"
+
+
 def _is_card(value: Column) -> Column:
     return _has_digits(value, 14, 19) & passes_luhn(value)
 
@@ -119,7 +148,7 @@ RECOGNIZERS = (
     ),
     Recognizer(
         "iban",
-        r"[A-Z]{2}[0-9]{2}(?<!\w{5})(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)(?!\w)",
+        _iban_pattern(),
         0.8,
         ("account", "bank", "compte", "cuenta", "iban", "konto", "transfer"),
         passes_mod_97,

@@ -65,6 +65,20 @@ def test_checksums_confirm_or_drop_a_proposal(spark):
     ]
 
 
+def test_an_iban_ends_at_its_countrys_length_whatever_follows(spark):
+    def made_up(country: str, length: int) -> str:
+        account = "1234567890123456789012345678901"[: length - 4]
+        check = 98 - int("".join(str(int(character, 36)) for character in f"{account}{country}00")) % 97
+        return " ".join(re.findall(".{1,4}", f"{country}{check:02}{account}"))
+
+    ibans = [made_up(codes[:2], length) for length, codes in pii.IBAN_LENGTHS.items()]
+    endings = [" BIC GKCCBEBB", " BIC: X", " EUR", " BANK", " thanks", ""]
+    texts = [f"IBAN {iban}{ending}" for iban in ibans for ending in endings]
+    result = pii.redact_pii(documents(spark, texts))
+    assert column(result, "text") == [f"IBAN <IBAN>{ending}" for ending in endings] * len(ibans)
+    assert not runs_python(result)
+
+
 def test_nearby_words_move_the_score_but_never_drop_a_base_span(spark):
     assert found(
         spark,
