@@ -27,9 +27,13 @@ def _entries(keys: np.ndarray, levels: np.ndarray, n_blocks: np.ndarray | int) -
     return (hashes >> np.uint64(32)).view(np.int64) * n_blocks >> 32, bits.reshape(-1, _BLOCK_WORDS)
 
 
+def levels_of(counts: np.ndarray) -> np.ndarray:
+    return np.frexp(counts)[1]
+
+
 def build_filter(keys: np.ndarray, counts: np.ndarray) -> bytes:
     """A filter for distinct 64-bit keys with counts of one or more, sized to what it holds."""
-    levels = np.frexp(counts)[1]
+    levels = levels_of(counts)
     blocks = np.zeros((levels.sum() * BITS_PER_ENTRY // (8 * _BLOCK_BYTES) + 2, _BLOCK_WORDS), np.uint32)
     block, bits = _entries(np.repeat(keys, levels), ranges(np.ones_like(levels), levels), len(blocks))
     for words, word_bits in zip(blocks.view(np.uint64).T, bits.view(np.uint64).T):

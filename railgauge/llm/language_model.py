@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railgauge.llm.arrays import ODD_MULTIPLIER, distinct_hashes, look_up, mix, offsets_of, owners, pack, unpack
-from railgauge.llm.bloom import Filters, build_filter, expected_counts
+from railgauge.llm.bloom import Filters, build_filter, expected_counts, levels_of
 from railgauge.llm.shards import (
     SHARD_BYTES,
     bucket_of,
@@ -127,7 +127,10 @@ def _lookup(parts: tuple[np.ndarray, ...]) -> Lookup:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained model. ``table`` has one row per bucket; ``n_tokens`` and ``n_distinct`` describe the training."""
+    """A trained model. ``table`` has one row per bucket; ``n_tokens`` and ``n_distinct`` describe the training.
+
+    ``n_quantised`` is the number of tokens by their quantised counts, which the model's probabilities are shares of.
+    """
 
     table: DataFrame
     buckets: int
@@ -135,6 +138,12 @@ class LanguageModel:
     n_tokens: int
     n_distinct: int
     n_bytes: int
+    n_quantised: float
+
+    @property
+    def totals(self) -> tuple[float, float]:
+        """The sums of the exact and of the quantised counts, with one more for each token and for an unknown one."""
+        return self.n_tokens + self.n_distinct + 1, self.n_quantised + self.n_distinct + 1
 
     def rows(self) -> Iterator[dict]:
         """The buckets in ascending order, fetched in pieces so that the model is never held twice."""
@@ -146,7 +155,7 @@ class LanguageModel:
 
 
 def train(docs: DataFrame, order: int = ORDER, shard_bytes: int = SHARD_BYTES) -> LanguageModel:
-    """Count all n-grams of up to ``order`` tokens in the ``text`` of every row, repeats included.
+    """Count all n-grams of up to ``order`` tokens in the ``text`` of every row, however long or often repeated.
 
     A null or empty text has just the end token. Without rows the model is empty and gives every text a score of 0.
     """
@@ -170,28 +179,30 @@ def train(docs: DataFrame, order: int = ORDER, shard_bytes: int = SHARD_BYTES) -
                 "tokens": [keys[is_token].tobytes()],
                 "token_counts": [counts[is_token].tobytes()],
                 "n_tokens": [counts[is_token].sum()],
+                "n_quantised": [expected_counts(levels_of(counts[is_token])).sum()],
             }
         )
 
     texts = for_python(docs.select(text_bytes()))
     counted = texts.mapInArrow(count_blocks, "bucket int, counts binary, low binary, high binary")
-    schema = "bucket int, filter binary, tokens binary, token_counts binary, n_tokens long"
+    schema = "bucket int, filter binary, tokens binary, token_counts binary, n_tokens long, n_quantised double"
     table, *sizes = checkpoint_and_measure(
         counted.groupBy("bucket").applyInArrow(build_bucket, schema),
         "sum(n_tokens)",
         "sum(length(tokens) DIV 8)",
         "sum(length(filter) + length(tokens) + length(token_counts) + 8)",
+        "sum(n_quantised)",
     )
     return LanguageModel(table, buckets, order, *sizes)
 
 
-def _scores(doc_ids: pa.Array, grams: NGrams, answers: Answers, n_tokens: int, n_distinct: int) -> pa.Table:
+def _scores(doc_ids: pa.Array, grams: NGrams, answers: Answers, total: float, quantised_total: float) -> pa.Table:
     """Turn the model's answers for the keys of a block into the scores of its texts."""
     key_levels, token_counts = answers
     token_number = np.cumsum(_is_token(grams.keys)) - 1
-    exact, total = token_counts[token_number[grams.places[0]]], n_tokens + n_distinct + 1
+    exact = token_counts[token_number[grams.places[0]]]
     levels = np.append(key_levels, np.uint8(0))[grams.places]
-    probability = (expected_counts(levels[0]) + 1) / total
+    probability = (expected_counts(levels[0]) + 1) / quantised_total
     for shorter, longer, places in zip(levels, levels[1:], grams.places[1:]):
         # An n-gram is no more frequent than either of its parts, which corrects most false positives.
         context_level = np.roll(shorter, 1) * (places >= 0)
@@ -215,7 +226,7 @@ def _scores(doc_ids: pa.Array, grams: NGrams, answers: Answers, n_tokens: int, n
 
 
 def _score_by_broadcast(texts: DataFrame, model: LanguageModel) -> DataFrame:
-    order, buckets, totals = model.order, model.buckets, (model.n_tokens, model.n_distinct)
+    order, buckets, totals = model.order, model.buckets, model.totals
     parts = texts.sparkSession.sparkContext.broadcast(_lookup_parts(model.rows(), buckets))
 
     def score_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -230,7 +241,7 @@ def _score_by_broadcast(texts: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _score_by_shuffle(texts: DataFrame, model: LanguageModel, shard_bytes: int) -> DataFrame:
-    order, buckets, totals = model.order, model.buckets, (model.n_tokens, model.n_distinct)
+    order, buckets, totals = model.order, model.buckets, model.totals
 
     def ask(shard: pa.Table) -> pa.Table:
         return from_shard(shard, _key_rows(NGrams.of(Texts.of(shard["text"]), order).keys, buckets))
@@ -266,7 +277,7 @@ def score(
     * ``score``: the log10 probability under the filter's counts. Each order is interpolated with the one
       below, and counts for more the more often its context was seen; the lowest has add-one smoothing.
 
-    A null text is empty and has just the end token. Other columns are ignored.
+    A null text is empty and has just the end token; a very long one is scored whole. Other columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_bytes())
     if model.n_bytes + 8 * model.buckets <= most_broadcast_bytes:

@@ -31,8 +31,10 @@ def by_dictionary(training: list, texts: dict, order: int) -> dict[int, tuple]:
     def quantised(gram: tuple) -> float:
         return (3 * 2 ** (counts[gram].bit_length() - 1) - 1) / 2 if counts[gram] else 0
 
+    quantised_total = sum(quantised(gram) + 1 for gram in counts if len(gram) == 1) + 1
+
     def probability(grams: list[tuple]) -> float:
-        value = (quantised(grams[0]) + 1) / total
+        value = (quantised(grams[0]) + 1) / quantised_total
         for gram in grams[1:]:
             if context := quantised(gram[:-1]):
                 share = language_model.CONTEXT_SHARE * context / (context + language_model.CONTEXT_HALF_COUNT)
@@ -80,6 +82,14 @@ def test_buckets_without_a_token_or_without_any_key_answer_like_the_broadcast(sp
     assert [result[doc_id].n_known for doc_id in range(4)] == [3, 4, 1, 1]
 
 
+def test_the_probabilities_of_all_tokens_sum_to_one(spark):
+    # Every count is at the low end of its level, where quantising inflates it most.
+    words = [f"w{number}" for number in range(300)]
+    model = language_model.train(documents(spark, [" ".join(words)] * 64), order=1)
+    of_end, *with_end = column(language_model.score(documents(spark, ["", *words, "unknown"]), model), "score")
+    assert 10**of_end + sum(10 ** (score - of_end) for score in with_end) == pytest.approx(1, abs=0.02)
+
+
 def test_word_order_matters_to_the_model_but_not_to_the_baseline(spark):
     model = language_model.train(documents(spark, ["the train leaves at noon"] * 500))
     fluent, jumbled = language_model.score(
