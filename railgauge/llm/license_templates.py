@@ -1,11 +1,38 @@
 """The wording of common licences and licence notices, under their SPDX identifiers.
 
-Words in braces tell a licence from its relatives, so a match must have them. Case and punctuation are ignored.
+A notice differs from its relatives only by a name or version. That stands in braces, and a match must have it.
+Case and punctuation are ignored. The long licences are in ``license_texts``, as published but without appendices.
 """
 
+from importlib.resources import files
+
+_FULL_TEXTS = {
+    file.name.removesuffix(".txt"): file.read_text("utf-8").strip()
+    for file in sorted((files(__package__) / "license_texts").iterdir(), key=lambda file: file.name)
+}
+
+# The Affero licence is the GPL, version 3, with a shorter preamble and this addition to section 13.
+_NETWORK_CLAUSE = """
+13. Remote Network Interaction; Use with the GNU General Public License.
+Notwithstanding any other provision of this License, if you modify the Program, your modified version must
+prominently offer all users interacting with it remotely through a computer network (if your version supports such
+interaction) an opportunity to receive the Corresponding Source of your version by providing access to the
+Corresponding Source from a network server at no charge, through some standard or customary means of facilitating
+copying of software. This Corresponding Source shall include the Corresponding Source for any work covered by
+version 3 of the GNU General Public License that is incorporated pursuant to the following paragraph.
+"""
+
+
+def _affero(gpl: str) -> str:
+    shared = gpl[: gpl.index("To protect your rights")] + gpl[gpl.index("The precise terms and conditions") :]
+    renamed = shared.replace("GNU General", "GNU Affero General").replace("GNU GENERAL", "GNU AFFERO GENERAL")
+    dated = renamed.replace("29 June 2007", "19 November 2007")
+    return dated.replace("13. Use with the GNU Affero General Public License.", _NETWORK_CLAUSE)
+
+
 _MIT = """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
-documentation files (the "Software"), to deal in the Software {without restriction}, including without limitation
+documentation files (the "Software"), to deal in the Software without restriction, including without limitation
 the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and
 to permit persons to whom the Software is furnished to do so, subject to the following conditions:
 The above copyright notice and this permission notice shall be included in all copies or substantial portions of
@@ -18,8 +45,8 @@ IN THE SOFTWARE.
 """
 
 _ISC = """
-Permission to use, copy, modify, and/or distribute this software for any purpose {with or without fee} is hereby
-granted, provided that the above {copyright notice} and this permission notice appear in all copies.
+Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
+granted, provided that the above copyright notice and this permission notice appear in all copies.
 THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING
 ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL,
 DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS,
@@ -27,6 +54,10 @@ WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING O
 USE OR PERFORMANCE OF THIS SOFTWARE.
 """
 
+# The same grants without their one condition.
+_MIT_0 = _MIT[: _MIT.index(", subject to")] + ".\n" + _MIT[_MIT.index("THE SOFTWARE IS") :]
+_ZERO_CLAUSE_BSD = _ISC[: _ISC.index(", provided that")] + ".\n" + _ISC[_ISC.index("THE SOFTWARE IS") :]
+
 _BSD_CONDITIONS = """
 Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
 following conditions are met:
@@ -37,7 +68,7 @@ following disclaimer in the documentation and/or other materials provided with t
 """
 
 _BSD_NO_ENDORSEMENT = """
-3. Neither the name of the copyright holder nor the names of its contributors may be used to {endorse or promote}
+3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote
 products derived from this software without specific prior written permission.
 """
 
@@ -52,7 +83,7 @@ IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY O
 """
 
 _UNLICENSE = """
-This is free and {unencumbered} software released into the {public domain}.
+This is free and unencumbered software released into the public domain.
 Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code
 form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means.
 """
@@ -70,6 +101,12 @@ This Source Code Form is subject to the terms of the {Mozilla} Public License, v
 not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.
 """
 
+_MOZILLA_EXHIBIT = """
+If it is not possible or desirable to put the notice in a particular file, then You may include the notice in a
+location (such as a LICENSE file in a relevant directory) where a recipient would be likely to look for such a
+notice.
+"""
+
 _GNU_HEADER = """
 This program is free software: you can redistribute it and/or modify it under the terms of the {%s} Public License
 as published by the Free Software Foundation, either {version %s of} the License, or (at your option) any later
@@ -79,6 +116,7 @@ version.
 _GNU = {
     "GPL-2.0": ("GNU General", "2"),
     "GPL-3.0": ("GNU General", "3"),
+    "LGPL-2.0": ("GNU Library General", "2"),
     "LGPL-2.1": ("GNU Lesser General", "2.1"),
     "LGPL-3.0": ("GNU Lesser General", "3"),
     "AGPL-3.0": ("GNU Affero General", "3"),
@@ -93,19 +131,22 @@ _CREATIVE_COMMONS = {
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
 
-_WORDINGS = (
+TEMPLATES = (
     ("MIT", _MIT),
     ("MIT", "under the {MIT License}"),
     ("ISC", _ISC),
     ("ISC", "under the {ISC License}"),
+    ("MIT-0", _MIT_0),
+    ("0BSD", _ZERO_CLAUSE_BSD),
     ("BSD-2-Clause", _BSD_CONDITIONS + _BSD_DISCLAIMER),
-    ("BSD-2-Clause", "under the {BSD 2-Clause} License"),
+    ("BSD-2-Clause", "under the {BSD 2-Clause License}"),
     ("BSD-3-Clause", _BSD_CONDITIONS + _BSD_NO_ENDORSEMENT + _BSD_DISCLAIMER),
-    ("BSD-3-Clause", "under the {BSD 3-Clause} License"),
+    ("BSD-3-Clause", "under the {BSD 3-Clause License}"),
     ("Unlicense", _UNLICENSE),
     ("Apache-2.0", _APACHE_HEADER),
     ("Apache-2.0", "Licensed under the {Apache} License, Version {2.0}"),
     ("MPL-2.0", _MOZILLA_HEADER),
+    ("MPL-2.0", _MOZILLA_HEADER + _MOZILLA_EXHIBIT),
     *((name, _GNU_HEADER % parts) for name, parts in _GNU.items()),
     *((name, "licensed under the {%s} Public License, {version %s}" % parts) for name, parts in _GNU.items()),
     ("CC0-1.0", "{CC0 1.0} Universal"),
@@ -115,10 +156,7 @@ _WORDINGS = (
         for version in ("3.0", "4.0")
         for name in (f"CC {short}", f"Creative Commons {long}")
     ),
-)
-
-TEMPLATES = (
-    *_WORDINGS,
-    *((name, "SPDX-License-{Identifier: %s}" % name) for name in dict(_WORDINGS)),
     ("LicenseRef-All-Rights-Reserved", "{All rights reserved}"),
+    *_FULL_TEXTS.items(),
+    ("AGPL-3.0", _affero(_FULL_TEXTS["GPL-3.0"])),
 )

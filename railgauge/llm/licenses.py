@@ -1,14 +1,13 @@
 """Find licence texts and notices in documents.
 
-Templates are winnowed (Schleimer et al. 2003) into an inverted index of word trigrams. A document that holds a
-fingerprint is a candidate for that template, at a known diagonal. A local alignment in a band around that
-diagonal then tells how much of the template is there, and where, despite changed, added and missing words.
+Templates are winnowed (Schleimer et al. 2003) into an inverted index of word trigrams. Where a document holds
+fingerprints of a template, it is a candidate at a known diagonal. Local alignments in a band around such diagonals
+are chained, and tell how much of the template is there, and where, despite changed, added and missing words.
 """
 
 import re
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import groupby, pairwise
 from typing import NamedTuple
 
@@ -19,20 +18,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from railgauge.llm.arrays import structs
+from railgauge.llm.arrays import ranges, run_heads, structs
 from railgauge.llm.license_templates import TEMPLATES
+from railgauge.llm.sequence_alignment import MATCH, Block, banded_alignment, chains
 from railgauge.llm.texts import LETTERS_AND_DIGITS, Texts, Words, for_python, with_text_results
 
 MIN_COVERAGE = 0.8
 EXCERPT_WORDS = 25
+EXCERPT_OWN_GRAMS = 8
 GRAM_WORDS = 3
 WINNOW_GRAMS = 4
 BAND_WORDS = 32
 
-_MATCH, _PENALTY = 2, 1
-_CLOSE_WORDING = 0.8
+_DERIVED_FROM = {"AGPL": "GPL", "LGPL": "GPL", "0BSD": "ISC"}
+_TAG = "SPDX-License-Identifier"
+_IDENTIFIER = r"([a-z0-9](?:[a-z0-9.+-]*[a-z0-9+])?)"
+_FIRST_IDENTIFIER = re.compile(rf"[ \t]*:[ \t(]*{_IDENTIFIER}".encode(), re.IGNORECASE)
+_NEXT_IDENTIFIER = re.compile(rf"[ \t)]+(?-i:AND|OR|WITH)[ \t(]+{_IDENTIFIER}".encode(), re.IGNORECASE)
 _ASCII_WORD_BYTES = LETTERS_AND_DIGITS[:128] + bytes(128)
-_SIEVE_MASK = np.uint64(2**20 - 1)
+_SIEVE_MASK = np.uint64(2**21 - 1)
 _FINDINGS = "array<struct<license:string,coverage:double,start:int,end:int>>"
 
 
@@ -42,121 +46,161 @@ def winnow(grams: np.ndarray, window: int = WINNOW_GRAMS) -> np.ndarray:
     return np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
 
 
-def banded_alignment(template: np.ndarray, text: np.ndarray, diagonal: int, band: int) -> dict[int, int]:
-    """The equal words of the best local alignment, from template position to text position.
-
-    Template word ``i`` is only aligned with the text within ``band`` words of ``i + diagonal``.
-    """
-    columns = np.arange(len(template))[:, None] + np.arange(diagonal - band, diagonal + band + 1)
-    is_equal = (text.take(columns, mode="clip") == template[:, None]) & (columns >= 0) & (columns < len(text))
-    gains, gaps = np.where(is_equal, _MATCH, -_PENALTY), _PENALTY * np.arange(2 * band + 1)
-    scores = np.zeros((len(template) + 1, 2 * band + 2), np.int64)
-    for above, row, gain in zip(scores, scores[1:], gains):
-        entering = np.maximum(np.maximum(above[:-1] + gain, above[1:] - _PENALTY), 0)
-        row[:-1] = np.maximum.accumulate(entering + gaps) - gaps
-
-    aligned = {}
-    row, lane = map(int, np.unravel_index(scores.argmax(), scores.shape))
-    while scores[row, lane] > 0:
-        if scores[row, lane] == scores[row - 1, lane] + gains[row - 1, lane]:
-            row -= 1
-            if is_equal[row, lane]:
-                aligned[row] = int(columns[row, lane])
-        elif scores[row, lane] == scores[row - 1, lane + 1] - _PENALTY:
-            row, lane = row - 1, lane + 1
-        else:
-            lane -= 1
-    return aligned
-
-
 class Match(NamedTuple):
-    score: int
+    """``start`` and ``end`` are byte offsets in a block."""
+
+    score: float
     coverage: float
     license: str
-    first_word: int
-    last_word: int
-    is_excerpt: bool
+    start: int
+    end: int
 
 
 @dataclass(frozen=True)
 class Template:
+    """``is_own`` marks the trigrams that are special to its licence."""
+
     license: str
     words: np.ndarray
     grams: np.ndarray
+    is_own: np.ndarray
     required: list[range]
 
     @classmethod
     def parse(cls, license: str, wording: str) -> "Template":
-        parts = Texts.of(pa.array(re.split("[{}]", wording), pa.binary())).words(_ASCII_WORD_BYTES)
+        source = Texts.of(pa.array(re.split("[{}]", wording), pa.binary()))
+        parts = source.words(_ASCII_WORD_BYTES)
         whole = Words(parts.data, parts.starts, parts.ends, parts.offsets[[0, -1]])
         if len(whole.starts) < GRAM_WORDS:
             raise ValueError(f"A template of {license} has fewer than {GRAM_WORDS} words")
+        # Disclaimers, which are set in capitals, are much alike in all licences, known or not.
+        is_plain = [word != word.upper() for word in replace(whole, data=source.data).strings().to_pylist()]
+        is_own = sliding_window_view(is_plain, GRAM_WORDS).any(axis=1)
         required = [range(*bounds) for bounds in pairwise(parts.offsets)][1::2]
-        return cls(license, whole.hashes(), whole.shingles(GRAM_WORDS)[1], required)
+        return cls(license, whole.hashes(), whole.shingles(GRAM_WORDS)[1], is_own, required)
 
     @property
-    def band(self) -> int:
-        return min(BAND_WORDS, len(self.words) // 3)
-
-    def match(self, text: np.ndarray, diagonal: int) -> Match | None:
-        """The alignment near a diagonal, if it has every required phrase unbroken."""
-        aligned = banded_alignment(self.words, text, diagonal, self.band)
-        for phrase in self.required:
-            if any(word not in aligned or aligned[word] - word != aligned[phrase[0]] - phrase[0] for word in phrase):
-                return None
-        if not aligned:
-            return None
-        first, last = min(aligned.values()), max(aligned.values())
-        unmatched = last - first + 1 + len(self.words) - 2 * len(aligned)
-        score = _MATCH * len(aligned) - _PENALTY * unmatched
-        # Disclaimers are much alike, so without a required phrase only close wording tells whose excerpt it is.
-        is_own = bool(self.required) or len(aligned) >= _CLOSE_WORDING * (max(aligned) - min(aligned) + 1)
-        is_excerpt = is_own and len(aligned) >= EXCERPT_WORDS
-        return Match(score, len(aligned) / len(self.words), self.license, first, last, is_excerpt)
+    def family(self) -> str:
+        stem = self.license.partition("-")[0]
+        return _DERIVED_FROM.get(stem, stem)
+
+    def align(self, text: np.ndarray, seeds: Sequence[tuple[int, int]]) -> set[tuple[int, int]]:
+        """The (template, text) positions of the equal words in the alignments around some fingerprints.
+
+        Only the stretch around a seed is aligned at first. It is widened for as long as the seed's alignment fills it.
+        """
+        band, pairs = min(BAND_WORDS, len(self.words) // 3), set()
+        for own, at in seeds:
+            reach = BAND_WORDS // 2
+            while (own, at) not in pairs:
+                first, end = max(own - reach, 0), min(own + reach, len(self.words))
+                aligned = banded_alignment(self.words[first:end], text, at - own + first, band)
+                is_open = first > 0 and min(aligned) < band // 2
+                is_open |= end < len(self.words) and max(aligned) >= end - first - band // 2
+                if is_open and aligned.get(own - first) == at:
+                    reach *= 4
+                else:
+                    pairs.update(((first + row, column) for row, column in aligned.items()), self._run(text, own, at))
+        return pairs
+
+    def _run(self, text: np.ndarray, own: int, at: int) -> Iterator[tuple[int, int]]:
+        """A seed and the equal words on both sides of it, which a stronger alignment in its band would hide."""
+        yield own, at
+        for shifts in (range(1, min(len(self.words) - own, len(text) - at)), range(-1, -min(own, at) - 1, -1)):
+            for shift in shifts:
+                if self.words[own + shift] != text[at + shift]:
+                    break
+                yield own + shift, at + shift
+
+    def has_required(self, chain: list[Block]) -> bool:
+        return all(any(own <= part.start and part.stop <= own + n for own, _, n in chain) for part in self.required)
+
+    def is_excerpt(self, chain: list[Block]) -> bool:
+        """Whether a stretch without a long gap has enough words, and enough that no other family's licence has."""
+        words = own_grams = end = 0
+        for own, at, length in chain:
+            if at - end > BAND_WORDS // 4:
+                words = own_grams = 0
+            words, end = words + length, at + length
+            own_grams += self.is_own[own : own + max(length - GRAM_WORDS + 1, 0)].sum()
+            if words >= EXCERPT_WORDS and own_grams >= EXCERPT_OWN_GRAMS:
+                return True
+        return False
 
 
 class TemplateIndex:
     """Templates by fingerprint, behind a sieve of low bits that rejects nearly all of a block's trigrams at once."""
 
     def __init__(self, templates: Sequence[tuple[str, str]]):
-        self.templates = [Template.parse(*template) for template in templates]
-        self.postings = defaultdict(list)
-        for number, template in enumerate(self.templates):
-            for position in winnow(template.grams).tolist():
-                self.postings[int(template.grams[position])].append((number, position))
-
-    def candidates(self, words: Words) -> list[tuple[int, int, int]]:
-        """The distinct (text, template, diagonal) of all fingerprints in a block, in order."""
+        self.templates = [Template.parse(*template) for template in (*templates, (_TAG, _TAG))]
+        self.names = {template.license.lower(): template.license for template in self.templates}
+        for family in {template.family for template in self.templates}:
+            foreign = {gram for other in self.templates if other.family != family for gram in other.grams.tolist()}
+            for template in (each for each in self.templates if each.family == family):
+                template.is_own[[gram in foreign for gram in template.grams.tolist()]] = False
+        positions = [winnow(template.grams) for template in self.templates]
+        fingerprints = np.concatenate([template.grams[own] for template, own in zip(self.templates, positions)])
+        numbers, order = np.repeat(np.arange(len(positions)), list(map(len, positions))), np.argsort(fingerprints)
+        self.fingerprints, self.postings = fingerprints[order], np.stack((numbers, np.concatenate(positions)))[:, order]
+        self.is_short = np.array([len(template.words) < EXCERPT_WORDS for template in self.templates])
+
+    def seeds(self, words: Words) -> list[list[int]]:
+        """Text, template, and the positions in both of the fingerprints worth aligning, in order.
+
+        One common phrase says little of a longer template, so it needs another not far along the same diagonal.
+        """
         sieve = np.zeros(_SIEVE_MASK + 1, bool)
-        sieve[np.array(list(self.postings), np.uint64) & _SIEVE_MASK] = True
+        sieve[self.fingerprints & _SIEVE_MASK] = True
         offsets, grams = words.shingles(GRAM_WORDS)
         at = np.flatnonzero(sieve[grams & _SIEVE_MASK])
-        texts = np.searchsorted(offsets, at, "right") - 1
-        hits = zip(texts.tolist(), (at - offsets[texts]).tolist(), grams[at].tolist())
-        return sorted(
-            {(text, number, word - own) for text, word, gram in hits for number, own in self.postings.get(gram, ())}
-        )
-
-    def matches(self, text: np.ndarray, candidates: Iterator[tuple[int, int, int]]) -> Iterator[Match]:
-        """Align each candidate, except on diagonals that an earlier band has at its centre."""
-        covered = (-1, 0)
-        for _, number, diagonal in candidates:
-            if (number, diagonal) > covered:
+        low, high = (np.searchsorted(self.fingerprints, grams[at], side) for side in ("left", "right"))
+        at, (number, own) = np.repeat(at, high - low), self.postings[:, ranges(low, high - low)]
+        text = np.searchsorted(offsets, at, "right") - 1
+        hits = np.stack((text, number, own, at - offsets[text]))[:, np.lexsort((own, at - own, number, text))]
+        text, number, own, at = hits
+        line, is_seed = np.cumsum(run_heads(text, number, at - own)), self.is_short[number]
+        for ahead in (1, 2):
+            apart = own[ahead:] - own[:-ahead]
+            is_seed[:-ahead] |= (line[ahead:] == line[:-ahead]) & (apart > 1) & (apart <= BAND_WORDS)
+        return hits[:, is_seed].T.tolist()
+
+    def matches(self, texts: Texts, min_coverage: float) -> Iterator[tuple[int, list[Match]]]:
+        """Each candidate text of a block with all its matches, which may overlap."""
+        words = texts.words(_ASCII_WORD_BYTES)
+        hashes = words.hashes()
+        for text, of_text in groupby(self.seeds(words), key=lambda seed: seed[0]):
+            own, found = slice(words.offsets[text], words.offsets[text + 1]), []
+            for number, seeds in groupby(of_text, key=lambda seed: seed[1]):
                 template = self.templates[number]
-                covered = (number, diagonal + template.band // 4)
-                if match := template.match(text, diagonal):
-                    yield match
-
-
-def _best_apart(matches: list[Match], n_words: int, min_coverage: float) -> list[Match]:
-    """Where matches overlap, a whole licence or notice wins over an excerpt, and then the best score."""
-    is_taken, chosen = np.zeros(n_words, bool), []
-    for match in sorted(matches, key=lambda m: (m.coverage < min_coverage, -m.score, m.license, m.first_word)):
-        span = is_taken[match.first_word : match.last_word + 1]
+                for score, chain in chains(template.align(hashes[own], [tuple(seed[2:]) for seed in seeds])):
+                    coverage = sum(block.length for block in chain) / len(template.words)
+                    start = int(words.starts[own][chain[0].in_text])
+                    end = int(words.ends[own][chain[-1].in_text + chain[-1].length - 1])
+                    if template.license == _TAG:
+                        found += self._tagged(texts.data, start, end, texts.offsets[text + 1]) if coverage == 1 else []
+                    elif template.has_required(chain) and (coverage >= min_coverage or template.is_excerpt(chain)):
+                        found.append(Match(score, coverage, template.license, start, end))
+            yield text, found
+
+    def _tagged(self, data: bytes, start: int, end: int, text_end: int) -> Iterator[Match]:
+        """Each identifier after an SPDX tag, read to its end, whether or not it has a template."""
+        listed = _FIRST_IDENTIFIER.match(data, end, text_end)
+        while listed:
+            name = listed[1].decode()
+            yield Match(MATCH * EXCERPT_WORDS, 1.0, self.names.get(name.lower(), name), start, listed.end())
+            if listed := _NEXT_IDENTIFIER.match(data, listed.end(), text_end):
+                start = listed.start(1)
+
+
+def _best_apart(matches: list[Match], first_byte: int, n_bytes: int, min_coverage: float) -> list[Match]:
+    """Where matches overlap, the best score wins, which tells a licence from its relatives; then a whole one."""
+    is_taken, chosen = np.zeros(n_bytes, bool), []
+    for match in sorted(matches, key=lambda match: (-match.score, match.coverage < min_coverage)):
+        span = is_taken[match.start - first_byte : match.end - first_byte]
         if not span.any():
             span[:] = True
             chosen.append(match)
-    return sorted(chosen, key=lambda match: match.first_word)
+    return sorted(chosen, key=lambda match: match.start)
 
 
 def find_licenses(
@@ -166,10 +210,10 @@ def find_licenses(
 
     ``templates`` pairs a licence's name with a wording in ASCII; braces mark phrases that a match must have.
     ``coverage`` is the share of a template's words that were found. Offsets count code points and the end is
-    exclusive. Matches do not overlap, and a tie goes to the first name. Nothing is shuffled.
+    exclusive. Matches do not overlap, and a tie goes to the first template. Nothing is shuffled.
 
-    A match covers ``min_coverage`` of its template or is an excerpt with at least 25 of its words, such as a
-    grant without the disclaimer.
+    A match covers ``min_coverage`` of its template or is an excerpt, such as a grant without the disclaimer: at
+    least 25 words, with wording that is special to the licence. An SPDX tag names its licences itself.
 
     Null and empty texts have no matches. All rows and other columns are kept; an existing ``licenses`` is replaced.
     """
@@ -177,15 +221,12 @@ def find_licenses(
     findings_type = to_arrow_type(DataType.fromDDL(_FINDINGS))
 
     def scan_block(texts: Texts) -> pa.StructArray:
-        words = texts.words(_ASCII_WORD_BYTES)
-        hashes, findings = words.hashes(), [[] for _ in range(len(texts))]
+        findings = [[] for _ in range(len(texts))]
         continuation_bytes = np.flatnonzero(np.frombuffer(texts.data, np.uint8) >> 6 == 2)
-        for text, candidates in groupby(index.candidates(words), key=lambda candidate: candidate[0]):
-            own = slice(words.offsets[text], words.offsets[text + 1])
-            matches = index.matches(hashes[own], candidates)
-            matches = [match for match in matches if match.coverage >= min_coverage or match.is_excerpt]
-            for match in _best_apart(matches, own.stop - own.start, min_coverage):
-                at = [texts.offsets[text], words.starts[own][match.first_word], words.ends[own][match.last_word]]
+        for text, matches in index.matches(texts, min_coverage):
+            first_byte, end_byte = texts.offsets[text : text + 2]
+            for match in _best_apart(matches, first_byte, end_byte - first_byte, min_coverage):
+                at = [first_byte, match.start, match.end]
                 origin, start, end = (at - np.searchsorted(continuation_bytes, at)).tolist()
                 findings[text].append((match.license, match.coverage, start - origin, end - origin))
         return structs(licenses=pa.array(findings, findings_type))

@@ -8,11 +8,14 @@ from hypothesis import strategies as st
 
 from railgauge.llm import queries
 from railgauge.llm.license_templates import TEMPLATES
-from railgauge.llm.licenses import WINNOW_GRAMS, banded_alignment, find_licenses, winnow
+from railgauge.llm.licenses import WINNOW_GRAMS, find_licenses, winnow
+from railgauge.llm.sequence_alignment import banded_alignment
 from tests.llm.support import by_id, column, documents, random_words
 
 WORDINGS = [(name, re.sub("[{}]", "", wording).strip(" \n./")) for name, wording in TEMPLATES]
-MIT = WORDINGS[0][1]
+WORDINGS += [(name, f"SPDX-License-Identifier: {name}") for name in dict(WORDINGS)]
+FULL_TEXTS = dict(sorted(WORDINGS, key=lambda pair: len(pair[1])))
+MIT = FULL_TEXTS["MIT"]
 
 sequences = st.lists(st.integers(0, 3), min_size=1, max_size=14)
 
@@ -77,6 +80,62 @@ def test_all_matches_of_a_very_long_text_are_found(spark):
     assert [match[0] for match in matches] == ["MIT", "CC-BY-NC-4.0", *["LicenseRef-All-Rights-Reserved"] * 500, "MIT"]
 
 
+def test_one_changed_word_does_not_change_the_name(spark):
+    edits = [
+        ("MIT", "without restriction", "without restrictions"),
+        ("MIT", "without restriction", "without any restriction"),
+        ("ISC", "with or without fee", "with or without a fee"),
+        ("BSD-3-Clause", "endorse or promote", "endorse and/or promote"),
+    ]
+    results = found(spark, *(FULL_TEXTS[name].replace(old, new) for name, old, new in edits))
+    assert [[(name, coverage > 0.99) for name, coverage, _ in row] for row in results] == [[(e[0], True)] for e in edits]
+
+
+def test_parts_of_copyleft_licences_are_never_taken_for_permissive_ones(spark):
+    gpl, mozilla = FULL_TEXTS["GPL-3.0"], FULL_TEXTS["MPL-2.0"]
+    parts = [gpl[9_000:12_000], mozilla[:3_500], gpl[gpl.index("THERE IS NO WARRANTY") : gpl.index("16. Limitation")]]
+    assert [[match[0] for match in row] for row in found(spark, *parts)] == [["GPL-3.0"], ["MPL-2.0"], []]
+
+
+def test_identifiers_are_read_to_their_end(spark):
+    tags = ["MIT-0.", "BSD-3-Clause-Clear */", "(mit OR GPL-2.0+) AND Zlib or later", "\nMIT"]
+    names = [[match[0] for match in row] for row in found(spark, *(f"// SPDX-License-Identifier: {t}" for t in tags))]
+    assert names == [["MIT-0"], ["BSD-3-Clause-Clear"], ["MIT", "GPL-2.0+", "Zlib"], []]
+
+
+def test_insertions_beyond_the_band_are_bridged_but_neighbours_stay_apart(spark):
+    fillers = (" ".join(random_words(random.Random(17), count)) for count in (40, 600))
+    texts = [MIT.replace("THE SOFTWARE IS", f"{filler} THE SOFTWARE IS") for filler in fillers]
+    names = ["BSD-2-Clause", "BSD-3-Clause", "BSD-2-Clause", "MIT", "MIT", "LGPL-3.0", "GPL-3.0"]
+    *bridged, listed = found(spark, *texts, "\n\n".join(map(FULL_TEXTS.get, names)))
+    assert bridged == [[("MIT", 1.0, text)] for text in texts]
+    assert listed == [(name, 1.0, FULL_TEXTS[name]) for name in names]
+
+
+def best_of_all_pairs(name: str, text: str) -> tuple:
+    """Score, name, coverage and span of the best chain of any equal words, without an index or a band."""
+    template, words = re.findall("[a-z0-9]+", FULL_TEXTS[name].lower()), list(re.finditer("[a-z0-9]+", text.lower()))
+    own, at = np.nonzero(np.array(template)[:, None] == [word[0] for word in words])
+    scores, counts, firsts = np.full(len(own), 2.0), np.ones(len(own), int), at.copy()
+    for pair in range(1, len(own)):
+        gap = np.maximum(own[pair] - own, at[pair] - at) - 1
+        joined = np.where((own < own[pair]) & (at < at[pair]), scores + 2 - np.minimum(gap, 10 + gap / 16), 0)
+        if joined[best := joined.argmax()] > 2:
+            scores[pair], counts[pair], firsts[pair] = joined[best], counts[best] + 1, firsts[best]
+    last = scores.argmax()
+    return scores[last], name, counts[last] / len(template), text[words[firsts[last]].start() : words[at[last]].end()]
+
+
+def test_edited_texts_equal_an_unindexed_and_unbanded_search(spark):
+    generator, names, texts = random.Random(18), ["MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause"], []
+    for name in names * 10:
+        words = FULL_TEXTS[name].split()
+        for at in range(len(words) - 15, 10, -generator.randint(18, 40)):
+            words[at : at + generator.randrange(3)] = random_words(generator, generator.choice([0, 1, 2, 5, 45]))
+        texts.append(" ".join(random_words(generator, 20) + words + random_words(generator, 20)))
+    assert found(spark, *texts) == [[max(best_of_all_pairs(name, text) for name in names)[1:]] for text in texts]
+
+
 def test_a_template_needs_three_words(spark):
     with pytest.raises(ValueError, match="fewer than 3"):
         find_licenses(documents(spark, []), [("Mine", "my licence")])
