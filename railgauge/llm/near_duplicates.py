@@ -7,8 +7,8 @@ frequencies. Nodes that share a band bucket are candidates, and are verified wit
    verifies the candidates within a tile, skips those already connected, and returns a spanning forest.
 2. Where a bucket reaches several tiles, its most typical node visits them all. That joins a large group of near
    copies in linear time.
-3. Where such a bucket still holds several classes, each node outside its largest class visits them all, so no
-   candidate that could join two classes goes unverified.
+3. Where such a bucket still holds several classes, each node outside its largest class visits every tile that an
+   exact bound cannot rule out, so no candidate that could join two classes goes unverified.
 """
 
 from collections.abc import Iterator
@@ -33,6 +33,7 @@ TILE_ENTRIES = 400_000
 # What a node costs a tile besides its shingles, which bounds the number of tiny texts in one.
 _NODE_ENTRIES = 1_000
 _NODE = pa.struct({"doc_id": pa.int64(), "digest": pa.binary()})
+_BOUNDS = ("weight", "heaviest", "first_class", "last_class")
 _LINKS = "a struct<doc_id:long,digest:binary>, b struct<doc_id:long,digest:binary>"
 
 
@@ -138,21 +139,45 @@ def _homes(members: DataFrame, tile_entries: int) -> DataFrame:
 
 
 def _open_buckets(classed: DataFrame) -> DataFrame:
-    """The buckets with several classes and tiles: their ``largest`` class, and a hash of the tiles they ``reach``."""
-    sizes = classed.groupBy("bucket", "root").count().groupBy("bucket")
-    classes = sizes.agg(F.max(F.struct("count", "root")).root.alias("largest"), F.count("*").alias("classes"))
-    cells = classed.select("bucket", "tile").distinct().groupBy("bucket")
-    tiles = cells.agg(F.bit_xor("tile").alias("reach"), F.count("*").alias("tiles"))
-    return classes.join(tiles, "bucket").where("classes > 1 AND tiles > 1").select("bucket", "largest", "reach")
+    """The buckets with several classes and tiles, and their ``largest`` class."""
+    sizes = classed.groupBy("bucket", "root").agg(F.count("*").alias("size"), F.min("tile"), F.max("tile"))
+    is_open = (F.count("*") > 1) & (F.min("min(tile)") < F.max("max(tile)"))
+    buckets = sizes.groupBy("bucket").agg(F.max(F.struct("size", "root")).root.alias("largest"), is_open.alias("open"))
+    return buckets.where("open").select("bucket", "largest")
 
 
-def _outsider_visits(members: DataFrame) -> DataFrame:
-    """Send the nodes outside each open bucket's largest class to its tiles.
+def _offers(openings: DataFrame, *keys: str, **further: Column) -> DataFrame:
+    """Sum up openings or offers: the most that any of their nodes allows, and the range of their classes."""
+    bounds = (F.min("weight"), F.max("heaviest"), F.min("first_class"), F.max("last_class"), *further.values())
+    return openings.groupBy(*keys).agg(*bounds).toDF(*keys, *_BOUNDS, *further)
 
-    The buckets of a large family reach the same tiles, so a node is paired with each set of tiles only once.
+
+def _possible(openings: DataFrame, offers: DataFrame, key: str, *further: str) -> DataFrame:
+    """The openings that some node of another class behind an offer could meet, with further columns of the offer."""
+    offered = offers.select(key, *further, F.struct(*_BOUNDS).alias("offer"))
+    is_other_class = "(offer.first_class != first_class OR offer.last_class != last_class)"
+    is_possible = f"offer.weight <= heaviest AND weight <= offer.heaviest AND {is_other_class}"
+    return openings.join(offered, key).where(is_possible).drop("offer")
+
+
+def _outsider_visits(vectors: DataFrame, members: DataFrame) -> DataFrame:
+    """Send the nodes outside each open bucket's largest class to the tiles that may hold a near copy of theirs.
+
+    Near copies have an opening in common at which each is light enough for the other. That is tested against all
+    holders of a shingle at once, which stops pages that share only a template, and then against each tile. The
+    shingles of a large family ``reach`` the same tiles, so a node is paired with each set of tiles only once.
     """
-    outsiders = members.where("root != largest AND node != pivot").select("node", "reach").distinct()
-    return outsiders.join(members.select("reach", "tile").distinct(), "reach").drop("reach")
+    is_outsider = F.expr("bool_or(root != largest AND node != pivot) AS is_outsider")
+    nodes = members.groupBy("node", "tile", F.xxhash64("root").alias("first_class")).agg(is_outsider)
+    weighed = vectors.selectExpr("node", "shared_weight + own_weight AS weight", "openings").join(nodes, "node")
+    weighed = stored(weighed.repartition("tile"))
+    openings = weighed.selectExpr("* EXCEPT (openings)", "first_class AS last_class", "inline(openings)")
+    by_tile = stored(_offers(openings, "shingle", "tile"))
+    by_shingle = _offers(by_tile, "shingle", reach=F.bit_xor("tile"), tiles=F.count("*"))
+    by_shingle = stored(by_shingle.where("tiles > 1 AND first_class < last_class AND weight <= heaviest"))
+    hopeful = _offers(_possible(openings.where("is_outsider"), by_shingle, "shingle", "reach"), "node", "reach")
+    reached = stored(_offers(by_tile.join(by_shingle.select("shingle", "reach"), "shingle"), "reach", "tile"))
+    return _possible(hopeful, reached, "reach", "tile").select("node", "tile")
 
 
 def _roots(vectors: DataFrame, similarity: Similarity, tile_entries: int) -> DataFrame:
@@ -168,7 +193,8 @@ def _roots(vectors: DataFrame, similarity: Similarity, tile_entries: int) -> Dat
         return roots
     unsettled = checkpoint(classed.join(open_buckets, "bucket"))
     visited = homes.join(unsettled.select("tile"), "tile", "left_semi")
-    return connected_components(_verify(vectors, visited, _outsider_visits(unsettled), similarity).union(roots))
+    links = _verify(vectors, visited, _outsider_visits(vectors, unsettled), similarity)
+    return connected_components(links.union(roots))
 
 
 def _digest() -> Column:
@@ -218,7 +244,8 @@ def near_duplicate_classes(
 
     A class holds the documents that are connected by equal texts or by a weighted Jaccard similarity of at
     least the threshold. Its representative has its lowest id, which is also the ``class_id``. Words are runs
-    of letters, digits and characters beyond ASCII, in lower case; fewer than a shingle has make one shingle.
+    of letters, digits and characters beyond ASCII, in lower case, or single characters of scripts without spaces;
+    fewer than a shingle has make one shingle. Texts of any length are compared whole.
 
     A null text is empty, and a text without words is like nothing but its exact copies. A null id is the
     lowest; among equal ids the text's digest decides. Rows that repeat both id and text are one document.

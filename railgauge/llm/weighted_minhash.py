@@ -7,16 +7,20 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from railgauge.llm.arrays import ODD_MULTIPLIER, distinct_hashes, lists, mix, offsets_of, owners, pack
+from railgauge.llm.arrays import ODD_MULTIPLIER, distinct_hashes, lists, mix, offsets_of, owners, pack, structs
 from railgauge.llm.texts import Texts
 
 VECTORS = (
     "node struct<doc_id:long,digest:binary>, shared_weight double, own_weight double, entries int,"
-    " buckets array<long>, shingles binary, weights binary"
+    " buckets array<long>, shingles binary, weights binary, openings array<struct<shingle:long,heaviest:float>>"
 )
 
 _STREAMS = 5
 _ROWS_AT_ONCE = 256
+# Scripts that are written without spaces. Each of their characters counts as a word.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}]"
+# Bounds are widened by this factor, so that no rounding can exclude a pair.
+_ROUNDING = 1 + 1e-5
 
 
 def sample_signature(elements: np.ndarray, weights: np.ndarray, samples: int) -> np.ndarray:
@@ -46,12 +50,16 @@ class Similarity:
     """What counts as a near duplicate, and how candidates are found.
 
     With the default 32 bands of 5 draws, a pair right at 0.8 shares no band 3 times in a million.
+
+    Shingles in fewer than ``rare_share`` of the texts all have the same IDF. Boilerplate still counts for less, but
+    the new shingles that an edit makes, which no other text has, do not outweigh those that the copies share.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
     bands: int = 32
     rows_per_band: int = 5
+    rare_share: float = 0.05
 
     def __post_init__(self) -> None:
         if not 0 < self.threshold <= 1:
@@ -63,7 +71,7 @@ class Similarity:
 
     def _term_frequencies(self, shard: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """The shard's distinct shingles, then row, shingle number and count for each shingle of each row."""
-        lower = pc.utf8_lower(shard["text"]).cast(pa.binary())
+        lower = pc.replace_substring_regex(pc.utf8_lower(shard["text"]), _UNSPACED, r" \0 ").cast(pa.binary())
         offsets, hashes = Texts.of(lower).words().shingles(self.shingle_words)
         shingles, places = distinct_hashes(hashes)
         cells, counts = np.unique(owners(offsets) << 32 | places, return_counts=True)
@@ -73,16 +81,32 @@ class Similarity:
         shingles, _, shingle, _ = self._term_frequencies(shard)
         return shingles, np.bincount(shingle, minlength=len(shingles))
 
+    def _openings(
+        self, offsets: np.ndarray, shingles: np.ndarray, frequency: np.ndarray, weights: np.ndarray, totals: np.ndarray
+    ) -> pa.ListArray:
+        """The shingles that can be the rarest one a text shares with a near copy (Xiao et al. 2008).
+
+        Their overlap is at most the weight from that shingle on, which gives the ``heaviest`` that the copy can be.
+        """
+        row = owners(offsets)
+        rarest_first = np.argsort(row << 40 | frequency, kind="stable")
+        passed = np.append(0, np.cumsum(weights[rarest_first]))
+        left = (passed[offsets[row + 1]] - passed[:-1]) * _ROUNDING
+        opens = self.is_reached(left, totals[row])
+        heaviest = (left * (1 + 1 / self.threshold) - totals[row])[opens].astype(np.float32)
+        openings = structs(shingle=shingles[rarest_first[opens]].view(np.int64), heaviest=heaviest)
+        return lists(offsets_of(opens)[offsets], openings)
+
     def vectors(self, shard: pa.Table, frequencies: np.ndarray, n_texts: int) -> pa.Table:
         """The vector and band buckets of each text that could be near another.
 
-        A shingle weighs ``tf * (1 + ln((1 + N) / (1 + df)))``. Shingles that no other text has never add to an
-        overlap, so they are kept as a single element, ``own_weight``. That leaves every similarity as it is,
-        and a text that is mostly its own cannot reach the threshold with any other.
+        A shingle weighs ``tf * (1 + ln((1 + N) / (1 + max(df, rare_share * N))))``. Shingles that no other text has
+        never add to an overlap, so they are kept as a single element, ``own_weight``. That leaves every similarity
+        as it is, and a text that is mostly its own cannot reach the threshold with any other.
         """
         shingles, row, shingle, counts = self._term_frequencies(shard)
         frequency = frequencies[shingle]
-        weights = counts * (1 + np.log((1 + n_texts) / (1 + frequency)))
+        weights = counts * (1 + np.log((1 + n_texts) / (1 + np.maximum(frequency, self.rare_share * n_texts))))
         shared = np.bincount(row, weights * (frequency > 1), len(shard)).astype(float)
         own = np.bincount(row, weights * (frequency == 1), len(shard)).astype(float)
         is_candidate = (shared > 0) & self.is_reached(shared, shared + own)
@@ -106,5 +130,6 @@ class Similarity:
                 "buckets": lists(np.arange(len(nodes) + 1) * self.bands, buckets.view(np.int64).ravel()),
                 "shingles": pack(offsets, shingles),
                 "weights": pack(offsets, weights),
+                "openings": self._openings(offsets, shingles, frequency[is_entry], weights, shared[is_candidate] + own),
             }
         )

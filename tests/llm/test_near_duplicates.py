@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from railgauge.llm import queries
+from railgauge.llm import near_duplicates, queries
 from railgauge.llm.arrays import mix
 from railgauge.llm.components import connected_components
 from railgauge.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
@@ -40,7 +40,7 @@ def by_all_pairs(texts: dict[int, str]) -> dict[int, int]:
             holders[shingle or doc_id].append((doc_id, count))
     totals, overlaps = Counter(), Counter()
     for held in holders.values():
-        weight = 1 + math.log((1 + len(first_ids)) / (1 + len(held)))
+        weight = 1 + math.log((1 + len(first_ids)) / (1 + max(len(held), len(first_ids) / 20)))
         totals.update({doc_id: count * weight for doc_id, count in held})
         overlaps.update({(a, b): min(in_a, in_b) * weight for (a, in_a), (b, in_b) in combinations(held, 2)})
     links = [(a, b) for (a, b), overlap in overlaps.items() if overlap >= 0.8 * (totals[a] + totals[b] - overlap)]
@@ -73,6 +73,33 @@ def test_classes_equal_brute_force_however_the_work_is_split(spark, limits):
     }
 
 
+def test_copies_that_share_four_fifths_of_their_plain_shingles_are_one_class(spark):
+    generator, texts = random.Random(14), []
+    for _ in range(60):
+        words = random_words(generator, 300)
+        texts += [" ".join(words), " ".join(f"x{word}" if at % 50 == 25 else word for at, word in enumerate(words))]
+    chinese = "".join(chr(generator.randrange(0x4E00, 0x5E00)) for _ in range(3_000))
+    texts += [chinese, f"{chinese[:1_500]}的{chinese[1_501:]}", chinese[::-1]]
+    assert column(near_duplicate_classes(documents(spark, texts)), "class_id") == [at - at % 2 for at in range(123)]
+
+
+def test_pages_that_share_only_a_template_visit_no_tiles_but_their_copies(spark, monkeypatch):
+    generator, visits, outsider_visits = random.Random(15), [], near_duplicates._outsider_visits
+
+    def recording(*tables):
+        visits.append(outsider_visits(*tables))
+        return visits[0]
+
+    monkeypatch.setattr(near_duplicates, "_outsider_visits", recording)
+    template, fills = random_words(generator, 200), [random_words(generator, 10) for _ in range(600)]
+    texts = [template + fill for fill in fills] + [template + fill + ["more"] for fill in fills[:40]]
+    # Another text quotes every fill, so that none of them is a page's own.
+    texts = dict(enumerate(map(" ".join, [*texts, sum(fills, [])])))
+    result = near_duplicate_classes(documents(spark, texts.items()), tile_entries=20_000)
+    assert column(result, "class_id") == [*range(600), *range(40), 640]
+    assert visits[0].count() <= 4 * 40
+
+
 def test_very_long_texts_are_compared_whole(spark):
     generator = random.Random(11)
     words = random_words(generator, 40_000)
