@@ -1,8 +1,9 @@
 """Find and remove training documents that quote benchmark items, with suffix arrays of the training text.
 
 Each task builds a word-level suffix array for every shard of the documents that it reads, and binary-searches
-every suffix of every item in it. The training text is never shuffled; the benchmark travels to it in blocks of
-bounded size, with one pass over the documents for each block.
+every suffix of every item in it. The training text is never shuffled; the benchmark streams past each suffix array
+in blocks. Items that share a phrase share its range of suffixes, which is read once, so a prompt that thousands of
+items repeat costs no more than one item. Up to ``PASS_BYTES`` of the benchmark are broadcast at a time.
 
 Words are runs of letters, digits and characters beyond ASCII, with A to Z in lower case. A *window* is
 ``window`` consecutive words of an item; an item with fewer, but not none, is one window.
@@ -15,18 +16,20 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railgauge.llm.arrays import lists, offsets_of, owners, ranges, run_heads, structs
+from railgauge.llm.expressions import let, running
+from railgauge.llm.shards import stored
 from railgauge.llm.texts import Texts, Words, blocks, for_python, text_bytes, text_or_empty
 from railgauge.operators.columns import union_all
 from railgauge.operators.lookups import broadcast_if_small
 
 WINDOW_WORDS = 10
 SHARD_BYTES = 2 * 2**20
-BENCHMARK_BLOCK_BYTES = 8 * 2**20
+BENCHMARK_BLOCK_BYTES = 4 * 2**20
+PASS_BYTES = 64 * 2**20
 
 _ITEM_BYTES = 32
 _END_OF_TEXT, _UNKNOWN_WORD = 0, -1
@@ -66,107 +69,172 @@ def _lower_bounds(
 
 @dataclass(frozen=True)
 class Items:
-    """A block of the benchmark, with one entry in ``item``, ``words_left`` and ``window`` for each of its words."""
+    """A block of the benchmark: its ``words`` and the hashes of its ``windows``, each with offsets by item."""
 
-    ids: pa.Array
+    first_item: int
     words: pa.DictionaryArray
-    item: np.ndarray
-    words_left: np.ndarray
-    window: np.ndarray
+    word_offsets: np.ndarray
+    window_offsets: np.ndarray
+    windows: np.ndarray
 
     @classmethod
-    def of(cls, block: pa.Table, window: int) -> "Items":
-        words = Texts.of(block["text"]).words()
-        item = owners(words.offsets)
-        words_left = words.offsets[item + 1] - np.arange(len(item))
-        windows = np.minimum(np.diff(words.offsets), window)[item]
-        return cls(block["item_id"].combine_chunks(), words.strings().dictionary_encode(), item, words_left, windows)
-
-
-def _search(items: Items, query: np.ndarray, tokens: np.ndarray, suffixes: np.ndarray) -> Iterator[np.ndarray]:
-    """Narrow the range of every item suffix word by word, for as long as it occurs.
-
-    Yields, for each depth, the distinct rows of (item, low, high, depth) that have reached their window.
-    """
-    active = np.flatnonzero(items.words_left >= items.window)
-    word_offsets = offsets_of(np.bincount(tokens))
-    low, high, depth = word_offsets[query[active]], word_offsets[query[active] + 1], 1
-    while len(active):
-        has_window = (low < high) & (depth >= items.window[active])
-        reached = np.column_stack((items.item[active], low, high, np.full(len(active), depth)))[has_window]
-        yield np.unique(reached, axis=0)
-
-        occurrences = high - low
-        wanted = np.where(depth < items.words_left[active], query.take(active + depth, mode="clip"), _UNKNOWN_WORD)
-        low = _lower_bounds(tokens, suffixes, low, high, depth, wanted)
-        high = _lower_bounds(tokens, suffixes, low, high, depth, wanted + 1)
-        goes_on = low < high
-        # A suffix that occurs only where the suffix before it does adds nothing to that one's longer match.
-        goes_on[1:] &= ~(has_window[1:] & (np.diff(active) == 1) & (occurrences[1:] == (high - low)[:-1]))
-        active, low, high, depth = active[goes_on], low[goes_on], high[goes_on], depth + 1
-
-
-def _longest_matches(items: Items, shard: Words) -> pa.ListArray:
-    """For each text of a shard, the runs of words that it shares with an item and that lie in no longer such run."""
-    vocabulary = shard.strings().dictionary_encode()
-    tokens = np.insert(vocabulary.indices.to_numpy() + 1, shard.offsets[1:], _END_OF_TEXT)
-    text_starts = shard.offsets + np.arange(len(shard.offsets))
-    known = pc.add(pc.index_in(items.words.dictionary, vocabulary.dictionary), 1).fill_null(_UNKNOWN_WORD)
-    query, suffixes = known.to_numpy()[items.words.indices.to_numpy()], suffix_array(tokens)
-    item, low, high, depth = np.vstack([np.empty((0, 4), np.int64), *_search(items, query, tokens, suffixes)]).T
-
-    # An item's ranges nest, one level for each word beyond the window, so counting levels gives the length.
-    first_word = np.searchsorted(items.item, item)
-    is_window, low, high = depth == items.window[first_word], item << 32 | low, item << 32 | high
-    slots = ranges(low[is_window], (high - low)[is_window])
-    levels = np.searchsorted(np.sort(low), slots, "right") - np.searchsorted(np.sort(high), slots, "right")
-    lengths = np.repeat(depth[is_window], (high - low)[is_window]) + levels - 1
-
-    item, starts = slots >> 32, suffixes[slots & 0xFFFFFFFF]
-    order = np.lexsort((starts, item))
-    order = order[run_heads(np.maximum.accumulate((item << 32 | starts + lengths)[order]))]
-    order = order[np.argsort(starts[order])]
-    offsets = np.searchsorted(starts[order], text_starts)
-    runs = structs(
-        start=(starts[order] - text_starts[owners(offsets)]).astype(np.int32),
-        length=lengths[order].astype(np.int32),
-        item_id=items.ids.take(item[order]),
-    )
-    return lists(offsets, runs)
-
-
-def _benchmark_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[Broadcast]:
-    """The distinct items, dealt by hash into blocks of about ``block_bytes`` that are fetched one at a time."""
-    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), text_bytes()).distinct()
-    count = math.ceil((items.agg(F.sum(F.length("text") + _ITEM_BYTES)).first()[0] or 1) / block_bytes)
-    for number in range(count):
-        block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == number)
-        yield benchmark.sparkSession.sparkContext.broadcast(block.toArrow())
+    def of(cls, first_item: int, words: Words, window: int) -> "Items":
+        return cls(first_item, words.strings().dictionary_encode(), words.offsets, *words.shingles(window))
+
+
+class Shard:
+    """The suffix array of some texts, and what the blocks of the benchmark have been found to share with them."""
+
+    def __init__(self, words: Words, window: int):
+        self.window, self.vocabulary = window, words.strings().dictionary_encode()
+        self.tokens = np.insert(self.vocabulary.indices.to_numpy() + 1, words.offsets[1:], _END_OF_TEXT)
+        self.text_starts = words.offsets + np.arange(len(words.offsets))
+        self.suffixes, self.word_offsets = suffix_array(self.tokens), offsets_of(np.bincount(self.tokens))
+        # For each position, the longest match that starts there and its item.
+        self.lengths, self.items = np.zeros((2, len(self.tokens)), np.int32)
+        self.found_windows = [np.empty((0, 2), np.int64)]
+
+    def _ranges(self, items: Items) -> Iterator[tuple[int, np.ndarray]]:
+        """Narrow the range of every item suffix word by word, for as long as it occurs.
+
+        Yields each depth with the columns (low, high, window size, item, word) of those that have reached their window.
+        """
+        known = pc.add(pc.index_in(items.words.dictionary, self.vocabulary.dictionary), 1).fill_null(_UNKNOWN_WORD)
+        query, item = known.to_numpy()[items.words.indices.to_numpy()], owners(items.word_offsets)
+        words_left = items.word_offsets[item + 1] - np.arange(len(item))
+        window = np.minimum(np.diff(items.word_offsets), self.window)[item]
+        active = np.flatnonzero(words_left >= window)
+        low, high, depth = self.word_offsets[query[active]], self.word_offsets[query[active] + 1], 1
+        while len(active):
+            has_window = (low < high) & (depth >= window[active])
+            word = active[has_window]
+            yield depth, np.stack((low[has_window], high[has_window], window[word], item[word], word))
+
+            occurrences = high - low
+            wanted = np.where(depth < words_left[active], query.take(active + depth, mode="clip"), _UNKNOWN_WORD)
+            low = _lower_bounds(self.tokens, self.suffixes, low, high, depth, wanted)
+            high = _lower_bounds(self.tokens, self.suffixes, low, high, depth, wanted + 1)
+            goes_on = low < high
+            # A suffix that occurs only where the suffix before it does adds nothing to that one's longer match.
+            goes_on[1:] &= ~(has_window[1:] & (np.diff(active) == 1) & (occurrences[1:] == (high - low)[:-1]))
+            active, low, high, depth = active[goes_on], low[goes_on], high[goes_on], depth + 1
+
+    def search(self, items: Items) -> None:
+        """Note the windows of a block that occur, and its matches where they are longer than those of earlier ones."""
+        lengths, reached = np.zeros(len(self.tokens), np.int64), [np.empty((4, 0), np.int64)]
+        for depth, columns in self._ranges(items):
+            if depth <= self.window:
+                low, high, _, item, word = _one_per_range(columns[:, columns[2] == depth])
+                slots = ranges(low, high - low)
+                lengths[slots] = depth
+                ids = items.windows[items.window_offsets[item] + word - items.word_offsets[item]].view(np.int64)
+                texts = np.searchsorted(self.text_starts, self.suffixes[slots], "right") - 1
+                self.found_windows.append(np.column_stack((texts, np.repeat(ids, high - low))))
+            low, high, _, item, _ = _one_per_range(columns)
+            reached.append(np.stack((np.full(len(low), depth), low, high, item)))
+
+        # Ranges nest, one level for each word beyond the window, so counting levels gives the length.
+        depth, low, high, item = np.hstack(reached)
+        slots, is_level = np.flatnonzero(lengths), depth > self.window
+        opened, closed = (np.searchsorted(np.sort(bound[is_level]), slots, "right") for bound in (low, high))
+        lengths, starts = lengths[slots] + opened - closed, self.suffixes[slots]
+        deepest = np.searchsorted(depth << 32 | low, lengths << 32 | slots, "right") - 1
+        is_longer = lengths > self.lengths[starts]
+        self.lengths[starts[is_longer]] = lengths[is_longer]
+        self.items[starts[is_longer]] = items.first_item + item[deepest[is_longer]]
+        self.found_windows = [np.unique(np.vstack(self.found_windows), axis=0)]
+
+    def matches(self, item_ids: pa.Array) -> pa.ListArray:
+        """For each text, the matches that lie in no longer one."""
+        starts = np.flatnonzero(self.lengths)
+        starts = starts[run_heads(np.maximum.accumulate(starts + self.lengths[starts]))]
+        offsets = np.searchsorted(starts, self.text_starts)
+        in_text = (starts - self.text_starts[owners(offsets)]).astype(np.int32)
+        runs = structs(start=in_text, length=self.lengths[starts], item_id=item_ids.take(self.items[starts]))
+        return lists(offsets, runs)
+
+    def windows(self) -> pa.ListArray:
+        """For each text, the distinct hashes of the windows that occur in it, in ascending order."""
+        texts, ids = self.found_windows[0].T
+        return lists(np.searchsorted(texts, np.arange(len(self.text_starts))), ids)
+
+
+def _one_per_range(columns: np.ndarray) -> np.ndarray:
+    """Ranges of one depth are equal or disjoint. Each is kept once, with its first item, in ascending order."""
+    return columns[:, np.unique(columns[0], return_index=True)[1]]
 
 
 def _text_hash() -> Column:
     return F.xxhash64(text_or_empty()).alias("text_hash")
 
 
-def _matches_by_block(
-    docs: DataFrame, benchmark: DataFrame, window: int, shard_bytes: int, block_bytes: int
-) -> DataFrame:
-    """One row for each document and block of the benchmark."""
+def _distinct_items(benchmark: DataFrame) -> DataFrame:
+    return stored(benchmark.select(F.col("item_id").cast("string").alias("item_id"), text_bytes()).distinct())
+
+
+def _searched(docs: DataFrame, items: DataFrame, window: int, limits: tuple[int, int, int]) -> DataFrame:
+    """The stored ``matches`` and ``windows`` of each document, with a row for each pass."""
+    shard_bytes, block_bytes, pass_bytes = limits
     texts = for_python(docs.select("doc_id", _text_hash(), text_bytes()))
-    schema = f"doc_id {docs.select('doc_id').dtypes[0][1]}, text_hash long, n_words long, matches {_RUNS}"
+    schema = f"doc_id {texts.dtypes[0][1]}, text_hash long, n_words long, matches {_RUNS}, windows array<long>"
+    passes = math.ceil((items.agg(F.sum(F.length("text") + _ITEM_BYTES)).first()[0] or 1) / pass_bytes)
+
+    def one_pass(number: int) -> DataFrame:
+        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number).toArrow()
+        shared = docs.sparkSession.sparkContext.broadcast(part.sort_by("item_id", null_placement="at_start"))
 
-    def against(block: Broadcast) -> DataFrame:
         def search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            items = Items.of(block.value, window)
+            item_ids, item_texts = (column.combine_chunks() for column in shared.value.columns)
+            benchmark = [Items.of(rows.start, block.words(), window) for rows, block in blocks(item_texts, block_bytes)]
             for batch in batches:
-                for rows, shard in blocks(batch["text"], shard_bytes):
-                    words = shard.words()
-                    found = batch[rows].drop_columns("text").append_column("n_words", np.diff(words.offsets))
-                    yield found.append_column("matches", _longest_matches(items, words))
+                for rows, some in blocks(batch["text"], shard_bytes):
+                    shard = Shard(some.words(), window)
+                    for block in benchmark:
+                        shard.search(block)
+                    found = batch[rows].drop_columns("text").append_column("n_words", np.diff(shard.text_starts) - 1)
+                    found = found.append_column("matches", shard.matches(item_ids))
+                    yield found.append_column("windows", shard.windows())
+
+        result = stored(texts.mapInArrow(search_shards, schema))
+        shared.destroy()
+        return result
+
+    return union_all(map(one_pass, range(passes)))
 
-        return texts.mapInArrow(search_shards, schema)
 
-    return union_all(map(against, _benchmark_blocks(benchmark, block_bytes)))
+def _items_of_window_sets(window_sets: DataFrame, items: DataFrame, window: int) -> DataFrame:
+    """The items behind each distinct set of windows. Windows with the same items, as in a prompt, are joined as one."""
+
+    def list_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, block in blocks(batch["text"]):
+                offsets, hashes = block.words().shingles(window)
+                item_ids = batch["item_id"][rows].take(owners(offsets))
+                yield pa.record_batch({"item_id": item_ids, "window": hashes.view(np.int64)})
+
+    holders = items.where("item_id IS NOT NULL").mapInArrow(list_windows, "item_id string, window long")
+    occurring = window_sets.select("window_set", F.explode("windows").alias("window"))
+    holders = stored(holders.join(occurring.select("window").distinct(), "window", "left_semi").distinct())
+    kinds = stored(holders.groupBy("window").agg(F.bit_xor(F.xxhash64("item_id")).alias("kind")))
+    members = holders.join(kinds, "window").select("kind", "item_id").distinct()
+    held = occurring.join(kinds, "window").select("window_set", "kind").distinct().join(members, "kind")
+    listed = held.groupBy("window_set").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    return stored(listed.select("*", *_item_figures(F.col("item_ids"))))
+
+
+def _item_figures(item_ids: Column) -> tuple[Column, Column]:
+    return F.size(item_ids).alias("n_items"), F.sha2(F.array_join(item_ids, ","), 256).alias("items_sha256")
+
+
+def _outermost(runs: Column) -> Column:
+    """The runs of several passes that lie in no other, in order."""
+    keyed = F.transform(runs, lambda run: F.struct(run.start, -run.length, run.alias("run")))
+
+    def reaching_further(ordered: Column) -> Column:
+        reach = running(F.transform(ordered, lambda run: run.start + run.length), F.greatest)
+        return let(reach, lambda ends: F.filter(ordered, lambda _, at: ~ends[at].eqNullSafe(F.get(ends, at - 1))))
+
+    return let(F.sort_array(keyed).run, reaching_further)
 
 
 def find_contamination(
@@ -175,31 +243,41 @@ def find_contamination(
     window: int = WINDOW_WORDS,
     shard_bytes: int = SHARD_BYTES,
     block_bytes: int = BENCHMARK_BLOCK_BYTES,
+    pass_bytes: int = PASS_BYTES,
 ) -> DataFrame:
     """Compare ``docs`` (``doc_id``, ``text``) with ``benchmark`` (``item_id``, ``text``). Returns, per document:
 
     * ``doc_id`` and ``n_words``;
-    * ``matches``: the longest verbatim runs that are a window or more, as ``start`` (in words), ``length`` and
-      ``item_id`` (as a string), in that order;
+    * ``matches``: the verbatim runs of a window or more that lie in no longer one, as ``start`` (in words),
+      ``length`` and the first ``item_id`` (as a string) that has the run, in that order;
     * ``n_hit``: how many words lie in any match;
-    * ``item_ids``: the distinct ids of the matches, sorted as strings.
+    * ``item_ids``: the distinct ids of all items with a window in it, sorted as strings; their number, ``n_items``;
+      and ``items_sha256``, the digest of that list, which is cheaper to carry where it is long.
 
-    Null texts have no words. An item without an id is matched, but not listed in ``item_ids``. Rows that repeat
-    both id and text, null or not, are one document or item. Other columns are ignored.
+    Null texts have no words, and very long ones are searched whole. An item without an id is matched, but not listed
+    in ``item_ids``. Rows that repeat both id and text, null or not, are one document or item. Other columns are
+    ignored. The sizes bound memory and never change results.
     """
-    found = _matches_by_block(docs, benchmark, window, shard_bytes, block_bytes)
-    matches = F.sort_array(F.flatten(F.collect_set("matches"))).alias("matches")
-    documents = found.groupBy("doc_id", "text_hash", "n_words").agg(matches)
+    items = _distinct_items(benchmark)
+    found = _searched(docs, items, window, (shard_bytes, block_bytes, pass_bytes))
+    documents = found.groupBy("doc_id", "text_hash", "n_words").agg(
+        _outermost(F.flatten(F.collect_set("matches"))).alias("matches"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_set("windows")))).alias("windows"),
+    )
+    documents = stored(documents.withColumn("window_set", F.when(F.size("windows") > 0, F.xxhash64("windows"))))
+    quoting, no_items = documents.where("window_set IS NOT NULL"), F.array().cast("array<string>")
+    listed = _items_of_window_sets(quoting.select("window_set", "windows").distinct(), items, window)
+    clean = documents.where("window_set IS NULL")
+    documents = quoting.join(listed, "window_set", "left").unionByName(clean, allowMissingColumns=True)
 
     def cover(state: Column, run: Column) -> Column:
-        end = F.greatest(state.end, run.start + run.length)
+        end = run.start + run.length
         return F.struct((state.hit + end - F.greatest(state.end, run.start)).alias("hit"), end.alias("end"))
 
     n_hit = F.aggregate("matches", F.struct(F.lit(0).alias("hit"), F.lit(0).alias("end")), cover).hit
-    item_ids = F.sort_array(F.array_distinct(F.array_compact("matches.item_id")))
-    return documents.select(
-        "doc_id", "n_words", "matches", n_hit.cast("long").alias("n_hit"), item_ids.alias("item_ids")
-    )
+    defaults = zip(("item_ids", "n_items", "items_sha256"), (no_items, *_item_figures(no_items)))
+    about_items = (F.coalesce(name, default).alias(name) for name, default in defaults)
+    return documents.select("doc_id", "n_words", "matches", n_hit.cast("long").alias("n_hit"), *about_items)
 
 
 def drop_contaminated(
@@ -208,9 +286,13 @@ def drop_contaminated(
     window: int = WINDOW_WORDS,
     shard_bytes: int = SHARD_BYTES,
     block_bytes: int = BENCHMARK_BLOCK_BYTES,
+    pass_bytes: int = PASS_BYTES,
 ) -> DataFrame:
-    """The rows of ``docs`` in which no window occurs, repeats included and with all their columns."""
-    found = _matches_by_block(docs, benchmark, window, shard_bytes, block_bytes)
+    """The rows of ``docs`` in whose whole text no window occurs, repeats included and with all their columns.
+
+    Null and empty texts stay. Rows with a null or repeated id are judged each by its own text.
+    """
+    found = _searched(docs, _distinct_items(benchmark), window, (shard_bytes, block_bytes, pass_bytes))
     affected = broadcast_if_small(found.where(F.size("matches") > 0).select("doc_id", "text_hash").distinct())
     same_id = F.col("docs.doc_id").eqNullSafe(F.col("affected.doc_id"))
     same_text = _text_hash() == F.col("affected.text_hash")

@@ -78,8 +78,8 @@ def contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id",
         "n_words",
         "n_hit",
-        F.size("item_ids").cast("long").alias("n_items"),
-        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        F.col("n_items").cast("long"),
+        "items_sha256",
         (F.col("n_hit") > 0).alias("contaminated"),
         F.coalesce(F.array_max("matches.length"), F.lit(0)).cast("long").alias("longest_match"),
     )

@@ -1,20 +1,25 @@
 import random
 import re
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from railgauge.llm import queries
-from railgauge.llm.decontamination import drop_contaminated, find_contamination, suffix_array
+from railgauge.llm.decontamination import Items, Shard, drop_contaminated, find_contamination, suffix_array
+from railgauge.llm.texts import Texts
 from railgauge.operators.columns import small_table
 from tests.llm.support import by_id, column, documents, random_words, sha256
 from tests.support import tuples
 
 ITEMS = "item_id long, text string"
+PROMPT = "Answer the following question by choosing exactly one of the options:"
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -50,7 +55,9 @@ def longest_runs(text: str, items: list[tuple], window: int) -> list[tuple]:
             if end - start >= min(window, len(own)) and end > reach:
                 runs.append((start, end - start, str(item_id)))
                 reach = end
-    return sorted(runs)
+    spans = {(start, start + length) for start, length, _ in runs}
+    outermost = [(a, b) for a, b in sorted(spans) if not any(c <= a and b <= d for c, d in spans - {(a, b)})]
+    return [min(run for run in runs if run[:2] == (start, end - start)) for start, end in outermost]
 
 
 @given(st.lists(st.integers(0, 3), max_size=60))
@@ -58,13 +65,13 @@ def test_the_suffix_array_is_sorted(tokens):
     assert suffix_array(np.array(tokens, np.int32)).tolist() == sorted(range(len(tokens)), key=lambda at: tokens[at:])
 
 
-@pytest.mark.parametrize(("shard_bytes", "block_bytes"), [(10**6, 10**6), (150, 500)])
-def test_matches_equal_brute_force_however_the_inputs_are_cut(spark, shard_bytes, block_bytes):
+@pytest.mark.parametrize("sizes", [(10**6, 10**6), (150, 100, 700)])
+def test_matches_equal_brute_force_however_the_inputs_are_cut(spark, sizes):
     generator = random.Random(7)
     texts = {at: " ".join(random_words(generator, generator.randrange(50), 2 + at % 3)) for at in range(60)}
     items = [(at, " ".join(random_words(generator, generator.randrange(16), 2 + at % 4))) for at in range(25)]
     docs, benchmark = documents(spark, texts.items()), small_table(spark, items, ITEMS)
-    result = by_id(find_contamination(docs, benchmark, 4, shard_bytes, block_bytes))
+    result = by_id(find_contamination(docs, benchmark, 4, *sizes))
     assert {at: (row.n_words, row.n_hit, row.item_ids) for at, row in result.items()} == by_windows(texts, items, 4)
     assert all(result[at].matches == longest_runs(text, items, 4) for at, text in texts.items())
 
@@ -84,6 +91,29 @@ def test_long_and_repetitive_items_and_texts(spark):
     assert result[0].matches == [(197_000, 3_000, "1")] and result[1].n_hit == 20_000
 
 
+def test_a_prompt_of_thousands_of_items_costs_a_full_shard_one_match_for_each_quote():
+    def words(texts):
+        return Texts.of(pa.array(texts, pa.binary())).words()
+
+    items = Items.of(0, words(f"{PROMPT} q{at}" for at in range(4_000)), 10)
+    tracemalloc.start()
+    shard = Shard(words(f"d{at} {PROMPT}" for at in range(28_000)), 10)
+    shard.search(items)
+    matches, (_, peak) = shard.matches(pa.array(range(4_000))), tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert matches.to_pylist() == [[{"start": 1, "length": 11, "item_id": 0}]] * 28_000 and peak < 60 * 2**20
+
+
+def test_all_items_of_a_shared_prompt_are_listed_after_one_reading_of_the_corpus(spark):
+    items = small_table(spark, [(at, f"{PROMPT} q{at}") for at in range(4_000)], ITEMS)
+    read = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda text: read.add(1) or text).asNondeterministic()
+    docs = spark.range(2_000, numPartitions=8).select(F.col("id").alias("doc_id"), counted(F.lit(PROMPT)).alias("text"))
+    found = find_contamination(docs, items, block_bytes=50_000).groupBy("n_hit", "n_items", "items_sha256").count()
+    assert tuples(found) == [(11, 4_000, sha256(",".join(sorted(map(str, range(4_000))))), 2_000)]
+    assert read.value == 2_000
+
+
 def test_removal_keeps_exactly_the_clean_rows(spark):
     docs = documents(spark, [(1, "a leak"), (1, "clean"), (None, "leak"), (None, "ok"), (2, None), (2, None)])
     kept = drop_contaminated(docs, small_table(spark, [(1, "leak")], ITEMS))
