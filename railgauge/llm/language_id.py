@@ -7,7 +7,7 @@ than the language's own examples of its length do.
 """
 
 import unicodedata
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
 from itertools import pairwise
 from typing import NamedTuple
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from railgauge.llm.arrays import offsets_of, owners, pack, run_offsets, structs, unpack
-from railgauge.llm.shards import stored
+from railgauge.llm.shards import stored, summed
 from railgauge.llm.texts import Texts, blocks, for_python, text_bytes, with_text_results
 from railgauge.operators.columns import small_table
 
@@ -129,21 +129,6 @@ class LanguageProfiles:
         return expected
 
 
-def _summed(rows: DataFrame, add: Callable[[np.ndarray, pa.RecordBatch], None], size: int) -> np.ndarray:
-    """An array of ``size`` integers that each batch adds to. Tasks sum their own, and Spark sums the tasks'."""
-
-    def sum_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = np.zeros(size, np.int64)
-        for batch in batches:
-            add(own, batch)
-        yield pa.record_batch({"cell": np.flatnonzero(own), "total": own[own != 0]})
-
-    cells = rows.mapInArrow(sum_task, "cell long, total long").groupBy("cell").sum("total").toArrow()
-    totals = np.zeros(size, np.int64)
-    totals[cells[0].to_numpy()] = cells[1].to_numpy()
-    return totals
-
-
 def _inverse_frequencies(labelled: DataFrame, features: Features) -> np.ndarray:
     """``1 + ln((1 + N) / (1 + df))`` over all labelled documents. The last cell counts the documents."""
 
@@ -152,7 +137,7 @@ def _inverse_frequencies(labelled: DataFrame, features: Features) -> np.ndarray:
         for _, texts in blocks(batch["text"], _BLOCK_BYTES):
             totals[:-1] += np.bincount(features.of(texts).features.astype(np.int64), minlength=len(features))
 
-    totals = _summed(for_python(labelled.select(text_bytes())), count, len(features) + 1)
+    totals = summed(for_python(labelled.select(text_bytes())), count, len(features) + 1)
     return (1 + np.log((1 + totals[-1]) / (1 + totals[:-1]))).astype(np.float32)
 
 
@@ -180,7 +165,7 @@ def _recentred(profiles: LanguageProfiles, examples: DataFrame, is_first: bool)
         cells = nearest[owners(grams.offsets)] * size + grams.features
         np.add.at(totals, cells, (known.weights(grams) * _FIXED_POINT).astype(np.int64))
 
-    sums = _summed(examples, add_vectors, len(profiles.language_of) * size).reshape(-1, size).astype(np.float32)
+    sums = summed(examples, add_vectors, len(profiles.language_of) * size).reshape(-1, size).astype(np.float32)
     shared.unpersist()
     lengths = np.linalg.norm(sums, axis=1)
     centroids = np.ascontiguousarray(sums[lengths > 0].T / lengths[lengths > 0])

@@ -7,7 +7,7 @@ sees the list of its documents.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +37,21 @@ def stored(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def summed(rows: DataFrame, add: Callable[[np.ndarray, pa.RecordBatch], object], size: int) -> np.ndarray:
+    """An array of ``size`` integers that each batch adds to. Tasks sum their own, and Spark sums the tasks'."""
+
+    def sum_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = np.zeros(size, np.int64)
+        for batch in batches:
+            add(own, batch)
+        yield pa.record_batch({"cell": np.flatnonzero(own), "total": own[own != 0]})
+
+    cells = rows.mapInArrow(sum_task, "cell long, total long").groupBy("cell").sum("total").toArrow()
+    totals = np.zeros(size, np.int64)
+    totals[cells[0].to_numpy()] = cells[1].to_numpy()
+    return totals
+
+
 def shard_count(docs: DataFrame, shard_bytes: int) -> int:
     total = docs.agg(F.sum(F.octet_length(text_or_empty()).cast("long") + _ROW_BYTES)).first()[0]
     return math.ceil((total or 1) / shard_bytes)

@@ -8,20 +8,24 @@ normalised by the text's length and turned into a probability. The lexicon is gi
 import math
 import re
 import unicodedata
+import zlib
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import chain
+from itertools import accumulate
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
+from pyspark.sql.types import DataType
 
-from railgauge.llm.arrays import owners, structs
-from railgauge.llm.texts import Texts, blocks, for_python, text_bytes, text_or_empty, with_text_results
+from railgauge.llm.arrays import structs
+from railgauge.llm.logistic import EXAMPLES, fit_weights, probability
+from railgauge.llm.texts import Texts, blocks, for_python, text_bytes, text_or_empty, with_task_results
 from railgauge.runtime import checkpoint
 
 THRESHOLD = 0.7
@@ -55,58 +59,74 @@ _LOOK_ALIKES = {
     **str.maketrans("", "", "\u00ad\u200b\u200c\u200d\u2060\ufeff"),
     **str.maketrans("", "", "\u0332\u0333\u0334\u0335\u0336\u0337\u0338"),
 }
-# Digits and signs that stand in for letters. A 1 may also be an l.
-_SUBSTITUTES = bytes.maketrans(b"01345789@$", b"oieastbgas")
-_OTHER_SUBSTITUTES = bytes.maketrans(b"01345789@$", b"oleastbgas")
+# Digits and signs that stand in for letters. A 1 or ! may also be an l.
+_SUBSTITUTES = bytes.maketrans(b"01345789@$!", b"oieastbgasi")
+_OTHER_SUBSTITUTES = bytes.maketrans(b"01345789@$!", b"oleastbgasl")
 
 _HAS_LOOK_ALIKE = re.compile(f"[{''.join(map(chr, _LOOK_ALIKES))}]")
+_ACCENTS = re.compile(r"[\u0300-\u036f]")
+_OUTER_EXCLAMATION = re.compile(rb"!(?:(?<![a-z0-9]!)|(?![a-z0-9]))")
 _OTHER_PUNCTUATION = re.compile(r"[\xa1-\xac\xae-\xbf\u2010-\u205f\u2190-\u2bff\u3001-\u3003\U0001f000-\U0001faff]")
 _ASCII_PUNCTUATION = bytes(
-    byte if byte > 0x7F or chr(byte).isalnum() or byte in b"@$" else ord("." if byte in b".!?;\n" else " ")
+    byte if byte > 0x7F or chr(byte).isalnum() or byte in b"@$!" else ord("." if byte in b".?;\n" else " ")
     for byte in range(256)
 )
-_MARK_SUBSTITUTES = bytes(byte != _SUBSTITUTES[byte] for byte in range(256))
+_DIGITS_AND_SIGNS = b"0123456789@$"
+_MARK_DISGUISES = bytes(byte in _DIGITS_AND_SIGNS + b"!" for byte in range(256))
 
 # A text counts as this many words longer, so that one word does not make a short text extreme.
 _LENGTH_PRIOR = 100
 _STEM_LETTERS = 5
-_L1_PENALTY, _L2_PENALTY, _BIAS_PENALTY = 0.02, 0.002, 10.0
+# Each example is fitted so many times, with about this share of its hits.
+_DRAWS, _KEPT_SHARE = 4, 0.5
 
 
-def readings(text: str) -> list[str]:
-    """The text as lower-case words and sentence ends (``.``), each with one space before and after it.
+def _spellings(word: bytes) -> tuple[bytes, ...]:
+    """A word with its digits and signs as letters, in both ways, and then with those at its edges left off."""
+    whole, parts = word.rstrip(b"@$"), word.split(b"!")
+    unsigned = (part.lstrip(b"@$").rstrip(_DIGITS_AND_SIGNS) for part in parts)
+    bare = word.strip(_DIGITS_AND_SIGNS).translate(_SUBSTITUTES), b" . ".join(unsigned).translate(_SUBSTITUTES)
+    return whole.translate(_SUBSTITUTES), whole.translate(_OTHER_SUBSTITUTES), *bare
 
-    Styled, wide and look-alike letters become plain ones. Digits and signs become the letters that they stand
-    in for, but only in words that have a letter, so numbers stay numbers. Where such a word has a 1, there are
-    two readings of equal length: with i for it, and with l.
+
+def _without_accents(words: list[bytes]) -> list[bytes]:
+    return _ACCENTS.sub("", unicodedata.normalize("NFD", b"\n".join(words).decode())).encode().split(b"\n")
+
+
+def readings(text: str) -> list[list[bytes]]:
+    """The ways to read a text, as equally long lists of lower-case words and sentence ends (``.``).
+
+    Styled, wide and look-alike letters become plain ones. Digits and signs become the letters that they stand in
+    for, but only in words that have a letter, so numbers stay numbers. Further readings take a 1 for an l, an inner !
+    for the end of a sentence, and accents and what is at a word's edges for mere decoration.
     """
     if not text.isascii():
         text = _OTHER_PUNCTUATION.sub(" ", unicodedata.normalize("NFKC", text))
         text = text.translate(_LOOK_ALIKES) if _HAS_LOOK_ALIKE.search(text) else text
-    spaced = text.lower().encode().translate(_ASCII_PUNCTUATION).replace(b".", b" . ")
+    spaced = _OUTER_EXCLAMATION.sub(b".", text.lower().encode().translate(_ASCII_PUNCTUATION)).replace(b".", b" . ")
     words = spaced.split()
-    spellings = [words]
-    if 1 in spaced.translate(_MARK_SUBSTITUTES):
-        spellings = [
-            [word.rstrip(b"@$").translate(letters) if word.islower() else word for word in words]
-            for letters in ((_SUBSTITUTES, _OTHER_SUBSTITUTES) if b"1" in spaced else (_SUBSTITUTES,))
-        ]
-    return list(dict.fromkeys(b" ".join([b"", *spelling, b""]).decode() for spelling in spellings))
+    found = [words]
+    if 1 in spaced.translate(_MARK_DISGUISES):
+        disguised = [word for word in set(words) if word.islower() and 1 in word.translate(_MARK_DISGUISES)]
+        choices = (dict(zip(disguised, choice)) for choice in dict.fromkeys(zip(*map(_spellings, disguised))))
+        found = [list(map(choice.get, words, words)) for choice in choices] or found
+    return found if spaced.isascii() else found + [_without_accents(reading) for reading in found]
+
+
+def _spaced(words: list[bytes]) -> str:
+    """The words with one space before and after each, and a character for each byte."""
+    return b" ".join([b"", *words, b""]).decode("latin-1")
 
 
 def fold(text: str) -> str:
-    """The first of a text's :func:`readings`."""
-    return readings(text)[0]
+    """The first of a text's :func:`readings`, with one space before and after each word."""
+    return _spaced(readings(text)[0]).encode("latin-1").decode()
 
 
 def _length_norm(n_words: np.ndarray) -> np.ndarray:
     return np.sqrt(1 + n_words / _LENGTH_PRIOR)
 
 
-def _probability(logit: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(logit / 2)
-
-
 @dataclass(frozen=True)
 class Lexicon:
     """Weighted words and phrases. A term that ends in ``*`` matches every word that starts with it.
@@ -123,44 +143,54 @@ class Matcher:
     """One automaton over all folded terms and exception phrases."""
 
     def __init__(self, terms: Iterable[str], exceptions: Iterable[str]):
-        patterns = {fold(term)[: -1 if term.endswith("*") else None]: number for number, term in enumerate(terms)}
+        def pattern(term: str) -> str:
+            return _spaced(readings(term)[0])[: -1 if term.endswith("*") else None]
+
+        numbered = {pattern(term): number for number, term in enumerate(terms)}
         self.automaton = ahocorasick.Automaton()
-        for pattern, number in (patterns | dict.fromkeys(map(fold, exceptions))).items():
-            if pattern.strip():
-                self.automaton.add_word(pattern, (len(pattern), number))
+        for folded, number in (numbered | dict.fromkeys(map(pattern, exceptions))).items():
+            if folded.strip(" "):
+                self.automaton.add_word(folded, (len(folded), number))
         self.automaton.make_automaton()
 
+    def _matches(self, words: list[bytes]) -> list[tuple[int, int, int | None]]:
+        """The first and last word and the number of each term in one reading. An exception has no number."""
+        found = list(self.automaton.iter(_spaced(words))) if len(self.automaton) else []
+        ends = list(accumulate(len(word) + 1 for word in words)) if found else []
+        return [(bisect_right(ends, at + 1 - size), bisect_right(ends, at - 1), number) for at, (size, number) in found]
+
     def count(self, text: str) -> tuple[int, Counter]:
         """The number of words, and how often each term, by number, occurs outside an exception."""
-        folded, hits, excepted_from = readings(text), Counter(), math.inf
-        # What both readings have in the same place counts once.
-        matches = dict.fromkeys(chain.from_iterable(map(self.automaton.iter, folded))) if len(self.automaton) else ()
-        # From the right, an exception comes before all the terms that it contains.
-        for end, (length, number) in sorted(matches, key=lambda match: (match[0], match[1][0]), reverse=True):
+        folded, hits, excepted_to = readings(text), Counter(), -1
+        # What several readings have in the same place counts once.
+        matches = {match for words in folded for match in self._matches(words)}
+        # In this order, an exception comes before all the terms that it contains.
+        for _, last, number in sorted(matches, key=lambda match: (match[0], match[2] is not None)):
             if number is None:
-                excepted_from = min(excepted_from, end - length)
-            elif end - length < excepted_from:
+                excepted_to = max(excepted_to, last)
+            elif last > excepted_to:
                 hits[number] += 1
-        return folded[0].count(" ") - folded[0].count(".") - 1, hits
+        return len(folded[0]) - folded[0].count(b"."), hits
 
 
 def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Add ``toxicity``, from 0 to 1, and the sorted ``toxic_terms`` behind it. Only ``text`` is looked at.
 
-    Null and empty texts score like any text without a term. Nothing is shuffled. All rows and other columns
-    are kept; existing columns of those two names are replaced.
+    Null and empty texts score like any text without a term, and very long ones are matched whole. Nothing is
+    shuffled. All rows and other columns are kept; existing columns of those two names are replaced.
     """
     terms, weights = list(lexicon.weights), list(lexicon.weights.values())
 
-    def score_block(texts: Texts) -> pa.StructArray:
-        n_words, hits = zip(*map(Matcher(terms, lexicon.exceptions).count, texts))
+    def score_block(matcher: Matcher, texts: Texts) -> pa.StructArray:
+        n_words, hits = zip(*map(matcher.count, texts))
         totals = [math.fsum(weights[term] * count for term, count in found.items()) for found in hits]
         return structs(
-            toxicity=_probability(lexicon.bias + np.array(totals) / _length_norm(np.array(n_words))),
+            toxicity=probability(lexicon.bias + np.array(totals) / _length_norm(np.array(n_words))),
             toxic_terms=pa.array([sorted(terms[term] for term in found) for found in hits], pa.list_(pa.string())),
         )
 
-    return with_text_results(for_python(docs), score_block, "toxicity double, toxic_terms array<string>")
+    schema = "toxicity double, toxic_terms array<string>"
+    return with_task_results(for_python(docs), lambda: Matcher(terms, lexicon.exceptions), score_block, schema)
 
 
 def _terms_of(text: str) -> set[str]:
@@ -196,25 +226,15 @@ def _candidate_terms(examples: DataFrame, toxic_share: float) -> list[str]:
     return sorted(telling.select("term").toArrow()["term"].to_pylist())
 
 
-def _fit_weights(hits: pa.Table, n_terms: int, steps: int = 600) -> tuple[np.ndarray, float]:
-    """Logistic regression with weights of zero or more, by projected Adam steps.
+def _thinned_hits(matcher: Matcher, text: str) -> list[dict]:
+    """Random parts of a text's hits, which depend on the text alone (dropout).
 
-    A term that only ever occurs beside stronger ones, as the rare words of a much-copied toxic text do, gains
-    nothing against the penalty and ends at zero.
+    An insult that has only been seen beside others would otherwise never have to earn a weight of its own.
     """
-    terms, counts = (hits[name].combine_chunks() for name in ("terms", "counts"))
-    row, term, labels = owners(terms.offsets.to_numpy()), terms.values.to_numpy(), hits["label"].to_numpy()
-    value = counts.values.to_numpy() / _length_norm(hits["n_words"].to_numpy())[row]
-    fitted, mean, square = np.zeros((3, n_terms + 1))
-    for step in range(steps):
-        weights, bias = fitted[:-1], fitted[-1]
-        errors = _probability(bias + np.bincount(row, value * weights[term], len(labels))) - labels
-        slopes = np.bincount(term, value * errors[row], n_terms) + _L1_PENALTY + _L2_PENALTY * weights
-        gradient = np.append(slopes, errors.sum() + _BIAS_PENALTY * bias)
-        mean, square = 0.9 * mean + 0.1 * gradient, 0.9 * square + 0.1 * gradient**2
-        fitted -= 0.2 * (1 - step / steps) * mean / (np.sqrt(square) + 1e-9)
-        np.maximum(weights, 0, out=weights)
-    return fitted[:-1], float(fitted[-1])
+    n_words, hits = matcher.count(text)
+    terms, counts = np.array(sorted(hits.items()), np.int32).reshape(-1, 2).T
+    draws = np.random.default_rng(zlib.crc32(text.encode())).binomial(counts, _KEPT_SHARE, (_DRAWS, len(counts)))
+    return [{"features": terms[kept > 0], "values": kept[kept > 0] / _length_norm(n_words)} for kept in draws]
 
 
 def learn_lexicon(
@@ -229,8 +249,9 @@ def learn_lexicon(
     labels and ids are ignored, and an id that is labelled both ways counts as toxic. Unless there are examples
     of both classes, the lexicon is empty and calls nothing toxic.
 
-    Copies of a text are one example, which is toxic if at least half of them are. Every telling term of the
-    sample is fitted, and the penalty alone decides which of them stay.
+    Copies of a text are one example, which is toxic if at least half of them are. A null text is empty, a very
+    long one is read whole, and other columns are ignored. Every telling term of the sample is fitted, on the
+    executors, and the penalty alone decides which of them stay.
     """
     labelled = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
     labelled = labelled.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("label"))
@@ -241,15 +262,14 @@ def learn_lexicon(
     if not terms:
         return Lexicon({}, exceptions=exceptions)
 
-    def count_block(texts: Texts) -> pa.StructArray:
-        n_words, hits = zip(*map(Matcher(terms, exceptions).count, texts))
-        return structs(
-            n_words=pa.array(n_words, pa.int32()),
-            terms=pa.array([list(found) for found in hits], pa.list_(pa.int32())),
-            counts=pa.array([list(found.values()) for found in hits], pa.list_(pa.int32())),
-        )
+    draws = f"array<struct<{EXAMPLES}>>"
+    draws_type = to_arrow_type(DataType.fromDDL(draws))
+
+    def draw_block(matcher: Matcher, texts: Texts) -> pa.StructArray:
+        return structs(draws=pa.array([_thinned_hits(matcher, text) for text in texts], draws_type))
 
-    hits = with_text_results(examples, count_block, "n_words int, terms array<int>, counts array<int>")
-    one_per_id = hits.groupBy("doc_id").agg(F.max(F.struct("label", "n_words", "terms", "counts")).alias("example"))
-    weights, bias = _fit_weights(one_per_id.select("doc_id", "example.*").toArrow().sort_by("doc_id"), len(terms))
+    hits = with_task_results(examples, lambda: Matcher(terms, exceptions), draw_block, f"draws {draws}")
+    one_per_id = hits.groupBy("doc_id").agg(F.max(F.struct("label", "draws")).alias("example"))
+    drawn = one_per_id.select("example.label", F.inline("example.draws"), F.lit(1 / _DRAWS).alias("weight"))
+    weights, bias = fit_weights(drawn, len(terms))
     return Lexicon({term: weight for term, weight in zip(terms, weights.tolist()) if weight > 0}, bias, exceptions)

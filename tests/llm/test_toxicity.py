@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 import zlib
 
 import pyarrow.parquet as pq
@@ -9,8 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from railgauge.llm import queries, toxicity
+from railgauge.llm.logistic import EXAMPLES, fit_weights
 from railgauge.operators.columns import small_table
-from tests.llm.support import by_id, column, documents
+from tests.llm.support import by_id, column, documents, with_clashing_columns
 
 LEXICON = toxicity.Lexicon({"idiot": 5.0, "trash": 4.0, "moron*": 5.0, "shut up": 2.0, "ass": 5.0}, bias=-3.0)
 LABELS = "doc_id long, toxic int"
@@ -30,6 +32,8 @@ def test_folding_undoes_disguises(disguised):
         ("loser, 1053r and 1d10t", [2, 1, 0]),
         ("ʟᴏꜱᴇʀ i\u0336d\u0336i\u0336o\u0336t\u0336", [1, 1, 0]),
         ("9ar8age", [0, 0, 1]),
+        ("@idiot idiot1 id!ot ídiot", [0, 4, 0]),
+        ("@1diot 2loser99 idiot!loser", [2, 2, 0]),
         ("garbage co11ection, 1053", [0, 0, 0]),
     ],
 )
@@ -59,6 +63,45 @@ def test_the_score_sums_weights_and_is_normalised_by_length(spark):
     assert scores == pytest.approx([1 / (1 + math.exp(-logit)) for logit in logits])
 
 
+def by_plain_scan(text: str, lexicon: toxicity.Lexicon) -> float:
+    """The score from comparing every term and exception with every place of every reading."""
+
+    def places(phrase: str) -> set[tuple[int, int]]:
+        size, pattern = len(phrase.split()), re.compile(phrase.replace("*", ".*").encode())
+        every = ((words, at) for words in toxicity.readings(text) for at in range(len(words)))
+        return {(at, at + size) for words, at in every if pattern.fullmatch(b" ".join(words[at : at + size]))}
+
+    excepted = [place for phrase in lexicon.exceptions for place in places(phrase)]
+    found = [(weight, *place) for term, weight in lexicon.weights.items() for place in places(term)]
+    total = sum(weight for weight, start, end in found if not any(a <= start and end <= b for a, b in excepted))
+    n_words = sum(word != b"." for word in toxicity.readings(text)[0])
+    return 1 / (1 + math.exp(-lexicon.bias - total / math.sqrt(1 + n_words / 100)))
+
+
+def test_scores_equal_a_plain_scan_without_the_automaton(spark):
+    generator = random.Random(9)
+    words = "idiot 1d10t @idiot id!ot proof trash tr4sh7 can b1n take out the moronic shut up ass class été 42 . !".split()
+    texts = [" ".join(generator.choices([*words, "take out the"], k=generator.randrange(25))) for _ in range(600)]
+    lexicon = toxicity.Lexicon({term: weight / 10 for term, weight in LEXICON.weights.items()})
+    scores = column(toxicity.score_toxicity(documents(spark, texts), lexicon), "toxicity")
+    assert scores == pytest.approx([by_plain_scan(text, lexicon) for text in texts])
+
+
+def test_the_fit_is_the_same_in_one_task_and_in_many(spark):
+    generator = random.Random(10)
+    rows = [(at % 2, [at % 2, 2 + at % 7], [generator.random(), 1.0]) for at in range(200)] + [(0, [], [])] * 50
+    examples = small_table(spark, rows, f"label int, {EXAMPLES}").withColumn("weight", F.lit(1.0))
+    (weights, bias), (split_weights, split_bias) = (fit_weights(examples, 9, 6, entries) for entries in (10**6, 200))
+    assert (list(weights), bias) == (list(split_weights), split_bias) and weights[1] > weights[0] == 0
+
+
+def test_learning_takes_null_and_very_long_texts_and_clashing_columns(spark):
+    texts = [None, "", "fine", "fine too", "grob", "grob fine", "fine " * 200_000 + "grob", None]
+    labels = small_table(spark, [(at, int(at >= 4)) for at in range(8)], LABELS)
+    tables = with_clashing_columns(documents(spark, texts)), labels.withColumns({"label": F.lit(0), "text": F.lit("")})
+    assert list(toxicity.learn_lexicon(*tables).weights) == ["grob"]
+
+
 def test_learning_finds_the_planted_words_and_not_those_of_a_much_copied_text(spark):
     generator, insults = random.Random(6), ["grob", "snik", "vlurp"]
     vocabulary = ["".join(generator.choices("abcdefgh", k=4)) for _ in range(2_000)]
@@ -118,7 +161,7 @@ def test_held_out_accuracy(spark, data_root):
     pairs = [(row["toxic"], result[row["doc_id"]].predicted) for row in labels if result[row["doc_id"]].held_out]
     caught = pairs.count((1, 1))
     assert caught / (caught + pairs.count((0, 1))) >= 0.95
-    assert caught / (caught + pairs.count((1, 0))) >= 0.85
+    assert caught / (caught + pairs.count((1, 0))) >= 0.9
 
 
 def test_held_out_labels_do_not_reach_the_lexicon(spark, small_data_dir, tmp_path):
