@@ -2,7 +2,7 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of input tables.
 All but the last return the columns that they were given. What a stage does with nulls, empty texts and repeated
-rows is stated by its operator; an empty table stays empty.
+rows is stated by its operator. Every stage reads very long texts to their end, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
