@@ -133,14 +133,22 @@ def _paths(prefixes: DataFrame, splices: DataFrame, monoid: Monoid, block_turns:
     return stored(steps.unionByName(roots, allowMissingColumns=True))
 
 
-def _shared_nodes(paths: DataFrame) -> DataFrame:
-    nodes = paths.groupBy("node").agg(
+def _shared_members(paths: DataFrame, splices: DataFrame) -> DataFrame:
+    """The steps to nodes with several members, each with its node's ``owner`` and what else is known of the node.
+
+    Spark splits a busy node in the join. The root, which all conversations share, is known without one.
+    """
+    steps = paths.where("node.turns > 0")
+    nodes = steps.groupBy("node").agg(
         F.min("conv_id").alias("owner"),
         F.count("*").alias("members"),
         F.expr("bool_or(node.turns < length) AS has_children"),
         F.expr("min(source) < max(source) OR min(position) < max(position) AS has_several_turns"),
     )
-    return stored(nodes.where("members > 1").drop("members"))
+    owner, has_children = splices.selectExpr("min(conv_id)", "max(length) > 0").first()
+    root = {"owner": F.lit(owner), "has_children": F.lit(has_children), "has_several_turns": F.lit(False)}
+    shared = steps.join(stored(nodes.where("members > 1").drop("members")), "node")
+    return shared.unionByName(paths.where("node.turns = 0").withColumns(root))
 
 
 def _collisions(members: DataFrame, turns: DataFrame) -> int:
@@ -208,7 +216,7 @@ def build_trie(
     prefixes = _stored_prefixes(plain, monoid)
     splices = _splices(prefixes, forks, monoid)
     paths = _paths(prefixes, splices, monoid, block_turns)
-    members = paths.join(_shared_nodes(paths), "node")
+    members = _shared_members(paths, splices)
     if collisions := _collisions(members, plain):
         log.warning("%d fingerprints of %d lanes stand for several prefixes; widening them", collisions, monoid.lanes)
         return build_trie(turns, forks, monoid.wider(), block_turns)
