@@ -82,7 +82,8 @@ _LETTER = r"[A-Za-z0-9+/_-]"
 # A line may be indented, quoted or commented out.
 _LINE_BREAK = r"[ \t]*\r?\n[ \t>#]*"
 _BASE64_START = rf"(?:{_LETTER}(?:{_LINE_BREAK})?){{16}}"
-_BASE64 = rf"(?<!{_LETTER})(?={_LETTER}{{16}}|{_LETTER}++{_LINE_BREAK}){_LETTER}++(?:{_LINE_BREAK}{_LETTER}++)*+={{0,2}}"
+_LONG_OR_WRAPPED = rf"(?<!{_LETTER})(?={_LETTER}{{16}}|{_LETTER}++{_LINE_BREAK})"
+_BASE64 = rf"{_LONG_OR_WRAPPED}{_LETTER}++(?:{_LINE_BREAK}{_LETTER}++)*+={{0,2}}"
 _BASE64_LINE = re.compile(rf"{_LETTER}+=*")
 
 
@@ -194,7 +195,8 @@ def _base64_values(text: str) -> Iterator[tuple[int, int]]:
                 yield lines[first][0], lines[last][1]
                 if first == 1:
                     yield lines[0][0], lines[last][1]
-                first = last + 1
+                # What looked like a short last line may be the first line of a narrower value.
+                first = last if width < widths[first] and widths[last + 1 : last + 2] == [width] else last + 1
 
 
 def _decode_base64(layer: Layer) -> Iterator[Decoded]:
@@ -231,7 +233,8 @@ class _Stream:
     def __iter__(self) -> Iterator[bytes]:
         decompressor, at = self.compression.decompressor(), self.compression.header_bytes(self.data)
         for step in count():
-            size, needs_input = _STEP_BYTES if step < self.failed_step else 1, getattr(decompressor, "needs_input", True)
+            size = _STEP_BYTES if step < self.failed_step else 1
+            needs_input = getattr(decompressor, "needs_input", True)
             given = self.data[at : at + size * needs_input]
             try:
                 piece = decompressor.decompress(given, size)

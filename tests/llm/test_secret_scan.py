@@ -191,6 +191,12 @@ def test_base64_lines_of_any_width_are_joined_at_every_offset(width, key, indent
         assert kinds(f"data: |\n{text}\nnext: line") == ["access"]
 
 
+def test_a_wider_line_before_wrapped_base64_hides_nothing():
+    for offset in range(100):
+        wrapped = textwrap.fill(b64(b"." * offset + b"AKIA" + b"Z" * 16 + b"." * 150), 40)
+        assert kinds(f"{'Q' * 90}\n{wrapped}") == ["access"]
+
+
 def test_a_token_may_have_a_long_header_and_headers_alone_take_linear_time():
     parts = ({"x5c": "Q" * 5_000}, {"sub": "made-up"})
     token = ".".join(base64.urlsafe_b64encode(json.dumps(part).encode()).decode().rstrip("=") for part in parts) + ".zz"
