@@ -24,6 +24,7 @@ _CACHE_BYTES = 96 * 2**20
 _CACHE_ENTRY_BYTES = 240
 # The first bytes of the characters beyond ASCII that are, or stand for, white space: by their length in UTF-8.
 _SPACE_LEADS = {2: b"\xc2", 3: b"\xe1\xe2\xe3\xef"}
+_WORD_END = re.compile(rb"(?s)(?<![%b])(?<![%b].)[^\0- ] " % (_SPACE_LEADS[2], _SPACE_LEADS[3]))
 
 
 class Tokens(NamedTuple):
@@ -69,7 +70,7 @@ class TokenizerPair:
             _byte_level_spellings(Tokenizer.from_str(byte_level)),
             _piece_spellings(SentencePieceProcessor(model_proto=pieces)),
         )
-        keeps_to_words = not any(re.search(rb"[!-~] ", token) for token in chain(*spellings))
+        keeps_to_words = not any(map(_WORD_END.search, chain(*spellings)))
         return cls(byte_level, pieces, tuple(pa.array(side, pa.binary()) for side in spellings), keeps_to_words)
 
     @property
