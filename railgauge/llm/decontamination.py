@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from railgauge.llm.arrays import lists, offsets_of, owners, ranges, run_heads, structs
 from railgauge.llm.expressions import let, running
 from railgauge.llm.shards import stored
-from railgauge.llm.texts import Texts, Words, blocks, for_python, text_bytes, text_or_empty
+from railgauge.llm.texts import Words, blocks, for_python, text_bytes, text_or_empty
 from railgauge.operators.columns import union_all
 from railgauge.operators.lookups import broadcast_if_small
 

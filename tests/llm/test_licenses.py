@@ -88,7 +88,8 @@ def test_one_changed_word_does_not_change_the_name(spark):
         ("BSD-3-Clause", "endorse or promote", "endorse and/or promote"),
     ]
     results = found(spark, *(FULL_TEXTS[name].replace(old, new) for name, old, new in edits))
-    assert [[(name, coverage > 0.99) for name, coverage, _ in row] for row in results] == [[(e[0], True)] for e in edits]
+    for (name, _, _), [(found_name, coverage, _)] in zip(edits, results):
+        assert found_name == name and coverage > 0.99
 
 
 def test_parts_of_copyleft_licences_are_never_taken_for_permissive_ones(spark):

@@ -75,7 +75,8 @@ def by_sets(rows: list[tuple], tokenize) -> list[tuple]:
 
 def random_texts() -> list[str]:
     generator = random.Random(31)
-    parts = ["the", "ing", "'s", "Über", "ж", "中", "😀", "42", ".", *" " * 6, *"\n\t\x1c\x85\xa0\u1680\u2003\u2028\u3000«"]
+    parts = ["the", "ing", "'s", "Über", "ж", "中", "😀", "42", "."]
+    parts += [*" " * 6, *"\n\t\x1c\x85\xa0\u1680\u2003\u2028\u3000«"]
     return ["".join(generator.choices(parts, k=generator.randrange(60))) for _ in range(400)]
 
 
@@ -96,7 +97,8 @@ def test_tokens_cuts_and_overlaps_equal_those_of_the_libraries(spark, pair, toke
         assert (row.a_ids, row.b_ids) == (a, b)
         common = sorted(set(a_ends) & set(b_ends))
         assert [a_ends[cut - 1] for cut in row.a_cuts] == [b_ends[cut - 1] for cut in row.b_cuts] == common
-        for (start, end), first, after in zip(pairwise([0, *a_ends]), row.overlap_starts, row.overlap_ends, strict=True):
+        overlaps = zip(pairwise([0, *a_ends]), row.overlap_starts, row.overlap_ends, strict=True)
+        for (start, end), first, after in overlaps:
             sharing = [at for at, (low, high) in enumerate(pairwise([0, *b_ends])) if low < end and start < high]
             assert sharing == list(range(first, after))
 

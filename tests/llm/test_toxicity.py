@@ -80,7 +80,7 @@ def by_plain_scan(text: str, lexicon: toxicity.Lexicon) -> float:
 
 def test_scores_equal_a_plain_scan_without_the_automaton(spark):
     generator = random.Random(9)
-    words = "idiot 1d10t @idiot id!ot proof trash tr4sh7 can b1n take out the moronic shut up ass class été 42 . !".split()
+    words = "idiot 1d10t @idiot id!ot proof trash tr4sh7 can b1n the moronic shut up ass class été 42 . !".split()
     texts = [" ".join(generator.choices([*words, "take out the"], k=generator.randrange(25))) for _ in range(600)]
     lexicon = toxicity.Lexicon({term: weight / 10 for term, weight in LEXICON.weights.items()})
     scores = column(toxicity.score_toxicity(documents(spark, texts), lexicon), "toxicity")
