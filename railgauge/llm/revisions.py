@@ -15,7 +15,7 @@ from railgauge.llm.texts import text_or_empty
 TASK_BYTES = 24 * 2**20
 MOST_RANGES = 1_000_000
 
-_RANGES_PER_TASK = 16
+_RANGES_PER_TASK = 128
 _ROW_BYTES = 256
 
 
