@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from railgauge.runtime import checkpoint_and_measure
 
 MOST_BROADCAST_BYTES = 64 * 2**20
+MOST_BUSY_KEYS = 1_000
 
 
 def lookup_table(rows: DataFrame, key: str, row_id: str, values: Sequence[str]) -> DataFrame:
@@ -29,3 +30,22 @@ def broadcast_if_small(rows: DataFrame, most_bytes: int = MOST_BROADCAST_BYTES)
     """
     rows, size = checkpoint_and_measure(rows, f"sum(octet_length(to_json(struct({', '.join(rows.columns)}))))")
     return F.broadcast(rows) if size <= most_bytes else rows
+
+
+def join_busy_keys_apart(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], most_busy_keys: int = MOST_BUSY_KEYS
+) -> DataFrame:
+    """An inner join in which the ``rows`` of a frequent key stay in their tasks, instead of meeting in one.
+
+    A pass of frequent-item counting names at most ``most_busy_keys`` keys, among them those that hold more than one
+    in so many rows. Their part of ``table`` is broadcast, so it must have a bounded number of small rows for each
+    key. Only the other keys are shuffled. Both sides are read more than once, and should be stored tables.
+    """
+    types = dict(rows.dtypes)
+    key_hash = f"xxhash64({', '.join(f'CAST(`{key}` AS {types[key]})' for key in keys)})"
+    busy = rows.selectExpr(f"{key_hash} AS key").freqItems(["key"], 1 / most_busy_keys).first()[0]
+    if not busy:
+        return rows.join(table, list(keys))
+    is_busy = F.expr(f"{key_hash} IN ({', '.join(f'{each}L' for each in busy)})")
+    in_place = rows.where(is_busy).join(F.broadcast(table.where(is_busy)), list(keys))
+    return in_place.unionByName(rows.where(~is_busy).join(table.where(~is_busy), list(keys)))
