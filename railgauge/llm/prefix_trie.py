@@ -21,7 +21,7 @@ from railgauge.llm.shards import stored
 from railgauge.llm.texts import text_or_empty
 from railgauge.llm.turn_products import PRODUCT, Monoid
 from railgauge.operators.columns import small_table
-from railgauge.operators.lookups import broadcast_if_small
+from railgauge.operators.lookups import broadcast_if_small, join_busy_keys_apart
 from railgauge.operators.ordering import top_row_per_key
 
 log = logging.getLogger(__name__)
@@ -126,7 +126,8 @@ def _paths(prefixes: DataFrame, splices: DataFrame, monoid: Monoid, block_turns:
     blocks = F.expr(f"explode(sequence(skipped DIV {block_turns}, (through - 1) DIV {block_turns}))")
     segments = segments.where("skipped < through").withColumn("block", blocks)
     placed = prefixes.selectExpr("*", "prefix.turns AS position", f"(prefix.turns - 1) DIV {block_turns} AS block")
-    steps = segments.join(placed, ["source", "block"]).where("position > skipped AND position <= through")
+    steps = join_busy_keys_apart(segments, placed, ["source", "block"])
+    steps = steps.where("position > skipped AND position <= through")
     node = monoid.joined("shift", "prefix").alias("node")
     steps = steps.select("conv_id", "length", node, "size", "source", "position", "digest")
     roots = splices.select("conv_id", "length", monoid.empty().alias("node"), F.lit(0).alias("size"))
@@ -136,7 +137,7 @@ def _paths(prefixes: DataFrame, splices: DataFrame, monoid: Monoid, block_turns:
 def _shared_members(paths: DataFrame, splices: DataFrame) -> DataFrame:
     """The steps to nodes with several members, each with its node's ``owner`` and what else is known of the node.
 
-    Spark splits a busy node in the join. The root, which all conversations share, is known without one.
+    The members of a busy node are not shuffled. The root, which all conversations share, is known without a join.
     """
     steps = paths.where("node.turns > 0")
     nodes = steps.groupBy("node").agg(
@@ -147,7 +148,7 @@ def _shared_members(paths: DataFrame, splices: DataFrame) -> DataFrame:
     )
     owner, has_children = splices.selectExpr("min(conv_id)", "max(length) > 0").first()
     root = {"owner": F.lit(owner), "has_children": F.lit(has_children), "has_several_turns": F.lit(False)}
-    shared = steps.join(stored(nodes.where("members > 1").drop("members")), "node")
+    shared = join_busy_keys_apart(steps, stored(nodes.where("members > 1").drop("members")), ["node"])
     return shared.unionByName(paths.where("node.turns = 0").withColumns(root))
 
 

@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from functools import partial
 
 import duckdb
 import hypothesis
@@ -15,6 +16,7 @@ from railgauge.llm.digests import digest_ids
 from railgauge.llm.prefix_trie import FORKS, build_trie
 from railgauge.llm.turn_products import Monoid, Products
 from railgauge.operators.columns import small_table
+from railgauge.operators.lookups import join_busy_keys_apart
 from tests.llm.support import sha256, with_clashing_columns
 from tests.support import assert_same_rows, tuples
 
@@ -123,6 +125,14 @@ def test_a_very_long_conversation_and_a_large_group_of_copies(spark, settings, m
     assert max(size for _, size in tables[0].where("source = 7").groupBy("part").count().collect()) < 8_000
 
 
+def test_a_base_and_a_first_turn_that_a_third_of_the_conversations_share(spark, settings, monkeypatch):
+    settings(MANY_TASKS | {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(prefix_trie, "join_busy_keys_apart", partial(join_busy_keys_apart, most_busy_keys=12))
+    turns = [(c, turn, "u", f"{c % 50}" if turn or c % 3 else "hello") for c in range(900) for turn in range(4)]
+    forks = [(c, 2, 1 + c % 4) for c in range(1, 900, 3)]
+    assert_same_rows(report(spark, turns, forks), by_nested_dictionaries(written_out(turns, forks)))
+
+
 def test_odd_turns_and_forks(spark):
     long = "x" * 100
     turns = [(None, 0, "u", "a"), (1, None, None, None), (1, 0, "ab", "c"), (2, 0, "", ""), (2, 5, "a", "bc")]
