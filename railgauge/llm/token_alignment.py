@@ -29,6 +29,7 @@ _BLOCK_BYTES = 2**20
 _BLOCK_TOKENS = 2**18
 _LARGE_GROUP = 16
 _PACKED = ("a_ids", "a_closes", "b_ids", "b_closes")
+_SUPPORT = ("n_best", "count_sum")
 
 
 class Side(NamedTuple):
@@ -158,6 +159,27 @@ def _unpacked(batches: Iterator[pa.RecordBatch], id_type: np.dtype) -> Iterator[
         release_memory()
 
 
+class PairCounts(NamedTuple):
+    """Some link counts by ascending ``pairs``. A last entry of zeros stands for every pair that is not among them."""
+
+    pairs: np.ndarray
+    is_best: np.ndarray
+    documents: np.ndarray
+
+    @classmethod
+    def of(cls, link_counts: DataFrame) -> "PairCounts":
+        counts = link_counts.selectExpr("shiftleft(bigint(a_id), 32) + b_id AS pair", "is_best", "documents")
+        columns = zip(counts.toArrow().sort_by("pair").columns, (np.iinfo(np.int64).max, False, 0))
+        return cls(*(np.append(column.to_numpy(), last) for column, last in columns))
+
+    def look_up(self, links: Links) -> tuple[np.ndarray, np.ndarray]:
+        """``is_best`` and ``documents`` for each entry of ``links``."""
+        pairs, places = links.distinct()
+        found = np.searchsorted(self.pairs, pairs)
+        found[self.pairs[found] != pairs] = -1
+        return self.is_best[found][places], self.documents[found][places]
+
+
 @dataclass(frozen=True)
 class AlignedCorpus:
     """The groups of every document, stored in packed form, and the corpus-wide ``link_counts``.
@@ -172,27 +194,19 @@ class AlignedCorpus:
 
     def links(self) -> DataFrame:
         """``row``, ``doc_id``, ``a_id``, ``b_id`` and the number of their ``links`` in that document."""
-        id_type = self.id_type
-
-        def list_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for rows, groups in _unpacked(batches, id_type):
-                links = groups.links()
-                entries = pa.table({"text": owners(links.offsets), "pair": links.pairs, "times": links.times})
-                cells = entries.group_by(["text", "pair"], use_threads=False).aggregate([("times", "sum")])
-                found = pa.table(rows).take(cells["text"]).append_column("pair", cells["pair"])
-                yield from found.append_column("links", cells["times_sum"]).to_batches()
-
-        listed = self.packed.mapInArrow(list_links, f"{self._identity()}, pair long, links long")
-        return listed.select("row", "doc_id", *_ids_of_pair(), "links")
+        return self._links_except(None)
 
     def report(self, most_broadcast_pairs: int = MOST_BROADCAST_PAIRS) -> DataFrame:
         """For each document ``doc_id``, ``n_a``, ``n_b``, ``n_groups``, ``n_links`` and its ``groups`` written out.
 
-        ``n_best`` counts its links whose pair is best, and ``count_sum`` adds up their pairs' ``documents``. Up to
-        ``most_broadcast_pairs`` counts are broadcast; more are joined, with the same result.
+        ``n_best`` counts its links whose pair is best, and ``count_sum`` adds up their pairs' ``documents``.
+
+        The counts of the commonest pairs, at most ``most_broadcast_pairs``, are broadcast. If there are more pairs,
+        only the links of those rarer ones are joined, so a pair that most documents hold is never a shuffle key.
         """
-        fits = self.link_counts.count() <= most_broadcast_pairs
-        shared, id_type, n_ids = self._broadcast_counts() if fits else None, self.id_type, self.n_ids
+        fewest_documents = self._fewest_documents(most_broadcast_pairs)
+        common = PairCounts.of(self.link_counts.where(F.col("documents") >= fewest_documents))
+        shared, id_type, n_ids = self.packed.sparkSession.sparkContext.broadcast(common), self.id_type, self.n_ids
 
         def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ids, marks = pa.array(np.arange(4 * n_ids) // 4).cast(pa.string()), pa.array([",", "|", ";", ""] * n_ids)
@@ -200,28 +214,47 @@ class AlignedCorpus:
             for rows, groups in _unpacked(batches, id_type):
                 links = groups.links()
                 sizes = map(np.diff, (groups.a.offsets, groups.b.offsets, groups.offsets()))
-                columns = [*rows.columns, *sizes, links.sums(), groups.written(numerals)]
-                if shared:
-                    (pairs, places), (known, documents, is_best) = links.distinct(), shared.value
-                    found = np.searchsorted(known, pairs)
-                    columns += [links.sums(is_best[found][places]), links.sums(documents[found][places])]
+                of_common = map(links.sums, shared.value.look_up(links))
+                support = (rows[name].to_numpy() + more for name, more in zip(_SUPPORT, of_common))
+                columns = [rows["doc_id"], *sizes, links.sums(), groups.written(numerals), *support]
                 yield pa.record_batch(columns, names=[str(at) for at in range(len(columns))])
 
-        schema = f"{self._identity()}, n_a long, n_b long, n_groups long, n_links long, groups string"
-        if fits:
-            return self.packed.mapInArrow(describe, f"{schema}, n_best long, count_sum long").drop("row")
-        support = self.links().join(self.link_counts, ["a_id", "b_id"]).groupBy("row")
-        support = support.agg(F.expr("sum(links * int(is_best)) AS n_best"), F.expr("sum(links * documents) count_sum"))
-        described = self.packed.mapInArrow(describe, schema).join(support, "row", "left")
-        return described.fillna(0, ["n_best", "count_sum"]).drop("row")
-
-    def _identity(self) -> str:
-        return f"row long, doc_id {dict(self.packed.dtypes)['doc_id']}"
-
-    def _broadcast_counts(self) -> Broadcast:
-        counts = self.link_counts.selectExpr("shiftleft(bigint(a_id), 32) + b_id AS pair", "documents", "is_best")
-        columns = counts.toArrow().sort_by("pair").columns
-        return self.packed.sparkSession.sparkContext.broadcast([column.to_numpy() for column in columns])
+        if fewest_documents > 1:
+            rare = self._links_except(shared).join(self.link_counts, ["a_id", "b_id"]).groupBy("row")
+            rare = rare.agg(F.expr("sum(links * int(is_best)) AS n_best"), F.expr("sum(links * documents) count_sum"))
+            packed = self.packed.join(rare, "row", "left").fillna(0, list(_SUPPORT))
+        else:
+            packed = self.packed.withColumns(dict.fromkeys(_SUPPORT, F.lit(0)))
+        figures = "n_a long, n_b long, n_groups long, n_links long, groups string, n_best long, count_sum long"
+        return packed.drop("row").mapInArrow(describe, f"{self._doc_id()}, {figures}")
+
+    def _doc_id(self) -> str:
+        return f"doc_id {dict(self.packed.dtypes)['doc_id']}"
+
+    def _fewest_documents(self, most_pairs: int) -> int:
+        """A power of two that the ``documents`` of at most ``most_pairs`` pairs reach; 1 if that is all pairs."""
+        doublings = self.link_counts.groupBy(F.length(F.bin("documents"))).count().collect()
+        for bits, pairs in sorted(doublings, reverse=True):
+            if (most_pairs := most_pairs - pairs) < 0:
+                return 2**bits
+        return 1
+
+    def _links_except(self, known: Broadcast | None) -> DataFrame:
+        id_type = self.id_type
+
+        def list_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows, groups in _unpacked(batches, id_type):
+                links = groups.links()
+                entries = pa.table({"text": owners(links.offsets), "pair": links.pairs, "times": links.times})
+                if known:
+                    _, documents = known.value.look_up(links)
+                    entries = entries.filter(documents == 0)
+                cells = entries.group_by(["text", "pair"], use_threads=False).aggregate([("times", "sum")])
+                found = pa.table(rows).take(cells["text"]).append_column("pair", cells["pair"])
+                yield from found.append_column("links", cells["times_sum"]).to_batches()
+
+        listed = self.packed.mapInArrow(list_links, f"row long, {self._doc_id()}, pair long, links long")
+        return listed.select("row", "doc_id", *_ids_of_pair(), "links")
 
 
 def _ids_of_pair() -> list:

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from railgauge.llm import queries
 from railgauge.llm.arrays import offsets_of
 from railgauge.llm.galloping import mutual_ranks
-from railgauge.llm.token_alignment import align_corpus, align_tokens
+from railgauge.llm.token_alignment import PairCounts, align_corpus, align_tokens
 from railgauge.llm.tokenizer_pair import TokenizerPair
 from tests.llm.support import by_id, documents, sha256
 from tests.support import assert_same_rows
@@ -109,6 +109,19 @@ def test_the_report_equals_brute_force_with_and_without_a_broadcast(spark, pair,
     assert pair.keeps_to_words
     assert_same_rows(corpus.report(), expected)
     assert_same_rows(corpus.report(most_broadcast_pairs=0), expected)
+    assert_same_rows(corpus.report(most_broadcast_pairs=corpus.link_counts.count() // 2), expected)
+
+
+def test_the_commonest_pairs_are_broadcast_within_the_bound(spark, pair, tokenize, monkeypatch):
+    rows = [(at, f"the {'end' if at % 2 else 'start'} {chr(0x4E00 + at)}") for at in range(300)]
+    corpus, sent, counts_of = align_corpus(documents(spark, rows), pair), [], PairCounts.of
+    monkeypatch.setattr(PairCounts, "of", lambda counts: sent.extend(counts.collect()) or counts_of(counts))
+    report = corpus.report(most_broadcast_pairs=20)
+    monkeypatch.undo()
+    assert_same_rows(report, by_sets(rows, tokenize))
+    joined = set(corpus.link_counts.collect()) - set(sent)
+    assert 3 <= len(sent) <= 20 and max(row.documents for row in joined) < min(row.documents for row in sent)
+    assert_same_rows(corpus.links().groupBy("doc_id").sum("links"), report.select("doc_id", "n_links"))
 
 
 def test_very_long_texts_and_groups_with_billions_of_links(spark, pair, tokenize):
