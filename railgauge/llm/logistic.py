@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railgauge.llm.arrays import owners
+from railgauge.llm.arrays import lists, offsets_of, owners
 from railgauge.llm.shards import summed
 from railgauge.runtime import checkpoint, checkpoint_and_measure
 
@@ -19,6 +19,7 @@ EXAMPLES = "features array<int>, values array<double>"
 STEPS = 600
 TASK_ENTRIES = 2_000_000
 
+_ROUND_STEPS = 25
 _L1_PENALTY, _L2_PENALTY, _BIAS_PENALTY = 0.05, 0.01, 10.0
 # Slopes are summed as integers of this scale, so that the fit does not depend on how the examples are split.
 _FIXED_POINT = 2**32
@@ -39,15 +40,63 @@ def _add_slopes(totals: np.ndarray, examples: pa.RecordBatch, fitted: np.ndarray
     return totals
 
 
-def _descend(slopes: Callable[[np.ndarray], np.ndarray], n_features: int, steps: int) -> np.ndarray:
-    fitted, mean, square = np.zeros((3, n_features + 1))
-    for step in range(steps):
+def _descend(slopes: Callable[[np.ndarray], np.ndarray], state: np.ndarray, taken: range, steps: int) -> np.ndarray:
+    """Take some of all ``steps``. A ``state`` is the fit, and the running mean and mean square of its gradient."""
+    fitted, mean, square = state.copy()
+    for step in taken:
         penalties = np.append(_L1_PENALTY + _L2_PENALTY * fitted[:-1], _BIAS_PENALTY * fitted[-1])
         gradient = slopes(fitted) / _FIXED_POINT + penalties
         mean, square = 0.9 * mean + 0.1 * gradient, 0.9 * square + 0.1 * gradient**2
         fitted -= 0.2 * (1 - step / steps) * mean / (np.sqrt(square) + 1e-9)
         fitted[:-1] = np.maximum(fitted[:-1], 0)
-    return fitted
+    return np.stack((fitted, mean, square))
+
+
+def _merged(examples: DataFrame) -> tuple[DataFrame, int]:
+    merged = examples.groupBy("label", "features", "values").agg(F.sum("weight").alias("weight"))
+    return checkpoint_and_measure(merged, "sum(size(features) + 1)")
+
+
+def _with_only(examples: DataFrame, is_live: np.ndarray) -> DataFrame:
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            is_kept, offsets = is_live[batch["features"].flatten().to_numpy()], batch["features"].offsets.to_numpy()
+            offsets = offsets_of(is_kept)[offsets - offsets[0]]
+            kept = {name: lists(offsets, batch[name].flatten().to_numpy()[is_kept]) for name in ("features", "values")}
+            yield pa.record_batch({"label": batch["label"], **kept, "weight": batch["weight"]})
+
+    return examples.mapInArrow(keep, examples.schema.toNullable())
+
+
+def _finish_in_task(examples: DataFrame, state: np.ndarray, first_step: int, steps: int) -> np.ndarray:
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, left = pa.concat_batches(list(batches)), range(first_step, steps)
+        fitted, *_ = _descend(lambda at: _add_slopes(np.zeros(len(at), np.int64), own, at), state, left, steps)
+        yield pa.record_batch({"fitted": fitted})
+
+    return examples.coalesce(1).mapInArrow(finish, "fitted double").toArrow()["fitted"].to_numpy()
+
+
+def _fit_in_jobs(parts: DataFrame, state: np.ndarray, steps: int, task_entries: int) -> np.ndarray:
+    """Take each step as a Spark job, until the features that have not settled at zero fit one task.
+
+    What that task finds is accepted only if, over all examples, no feature that was left out would gain by a weight.
+    """
+
+    def slopes(at: np.ndarray) -> np.ndarray:
+        return summed(parts, lambda totals, batch: _add_slopes(totals, batch, at), len(at))
+
+    done = 0
+    while steps - done > _ROUND_STEPS:
+        state, done = _descend(slopes, state, range(done, done + _ROUND_STEPS), steps), done + _ROUND_STEPS
+        weights, mean_gradients, _ = state[:, :-1]
+        is_live = (weights > 0) | (mean_gradients < 0)
+        live, entries = _merged(_with_only(parts, is_live))
+        if entries <= task_entries:
+            fitted = _finish_in_task(live, state, done, steps)
+            if np.all(slopes(fitted)[:-1][~is_live] / _FIXED_POINT + _L1_PENALTY >= 0):
+                return fitted
+    return _descend(slopes, state, range(done, steps), steps)[0]
 
 
 def fit_weights(
@@ -55,24 +104,13 @@ def fit_weights(
 ) -> tuple[np.ndarray, float]:
     """The weights and the bias for at least one of ``examples`` (``label``, ``weight``, ``features``, ``values``).
 
-    Equal examples are merged. If the rest fits one task, that takes all steps; otherwise each step is a Spark job
-    that sums the slopes of many. The result is the same, and no example reaches the driver.
+    Equal examples are merged. If the rest fits one task, that takes all steps; otherwise many tasks sum the slopes
+    of a step. Both ways descend to the same optimum, and no example reaches the driver.
     """
-    merged = examples.groupBy("label", "features", "values").agg(F.sum("weight").alias("weight"))
-    merged, entries = checkpoint_and_measure(merged, "sum(size(features) + 1)")
-
-    def fit_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = pa.concat_batches(list(batches))
-        fitted = _descend(lambda at: _add_slopes(np.zeros(len(at), np.int64), own, at), n_features, steps)
-        yield pa.record_batch({"fitted": fitted})
-
+    (merged, entries), state = _merged(examples), np.zeros((3, n_features + 1))
     if entries <= task_entries:
-        fitted = merged.coalesce(1).mapInArrow(fit_in_task, "fitted double").toArrow()["fitted"].to_numpy()
+        fitted = _finish_in_task(merged, state, 0, steps)
     else:
         parts = checkpoint(merged.repartition(math.ceil(entries / task_entries)))
-
-        def slopes(at: np.ndarray) -> np.ndarray:
-            return summed(parts, lambda totals, batch: _add_slopes(totals, batch, at), len(at))
-
-        fitted = _descend(slopes, n_features, steps)
+        fitted = _fit_in_jobs(parts, state, steps, task_entries)
     return fitted[:-1], float(fitted[-1])

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from railgauge.llm import queries, toxicity
+from railgauge.llm import logistic, queries, toxicity
 from railgauge.llm.logistic import EXAMPLES, fit_weights
 from railgauge.operators.columns import small_table
 from tests.llm.support import by_id, column, documents, with_clashing_columns
@@ -95,6 +95,16 @@ def test_the_fit_is_the_same_in_one_task_and_in_many(spark):
     assert (list(weights), bias) == (list(split_weights), split_bias) and weights[1] > weights[0] == 0
 
 
+def test_a_large_fit_ends_in_one_task_once_most_weights_are_zero(spark, monkeypatch):
+    generator, jobs, summed = random.Random(11), [], logistic.summed
+    rows = [(1, [at % 2, *generator.sample(range(2, 60), 30)], [1.0] + [0.01] * 30) for at in range(100)]
+    examples = small_table(spark, rows + [(0, [], [])] * 100, f"label int, {EXAMPLES}").withColumn("weight", F.lit(1.0))
+    monkeypatch.setattr(logistic, "summed", lambda *arguments: jobs.append(1) or summed(*arguments))
+    whole, split = (fit_weights(examples, 60, task_entries=entries) for entries in (10**6, 2_000))
+    assert [*split[0], split[1]] == pytest.approx([*whole[0], whole[1]], abs=0.01)
+    assert 0 < len(jobs) < logistic.STEPS / 4
+
+
 def test_learning_takes_null_and_very_long_texts_and_clashing_columns(spark):
     texts = [None, "", "fine", "fine too", "grob", "grob fine", "fine " * 200_000 + "grob", None]
     labels = small_table(spark, [(at, int(at >= 4)) for at in range(8)], LABELS)
