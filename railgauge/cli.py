@@ -146,6 +146,10 @@ class Jobs:
         """Load newly landed routing responses."""
         return travel.stream_travel_capture(self.inputs, self.warehouse, self.options.files_per_batch)
 
+    def stream_peak(self):
+        """Load newly landed routing responses and update the peak analysis after each batch."""
+        return travel.stream_peak_analysis(self.inputs, self.warehouse, self.options.files_per_batch)
+
     def stream_health(self):
         """Update the share of unusable responses in each poll."""
         return travel.stream_capture_health(self.inputs, self.warehouse, self.options.files_per_batch)

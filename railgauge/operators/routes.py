@@ -55,13 +55,13 @@ def attach_stations(routes: DataFrame, stations: DataFrame) -> DataFrame:
     return routes
 
 
-def route_statistics(travel: DataFrame) -> DataFrame:
-    """Exact sums and unrounded statistics for each route, slot and weekend flag. Works on streams too.
+def route_sums(travel: DataFrame) -> DataFrame:
+    """Exact counts, sums and extremes for each route, slot and weekend flag. Works on streams too.
 
     Days outside the calendar have a null flag and form a group of their own.
     """
     day = F.col("captured_date")
-    sums = travel.groupBy(*ROUTE_SLOT, F.when(in_calendar(day), is_weekend(day)).alias("is_weekend")).agg(
+    return travel.groupBy(*ROUTE_SLOT, F.when(in_calendar(day), is_weekend(day)).alias("is_weekend")).agg(
         F.count("*").alias("sample_count"),
         F.count("duration_seconds").alias("duration_count"),
         F.sum("duration_seconds").alias("duration_sum"),
@@ -71,6 +71,22 @@ def route_statistics(travel: DataFrame) -> DataFrame:
         F.count("distance_meters").alias("distance_count"),
         F.sum("distance_meters").alias("distance_sum"),
     )
+
+
+def merge_route_sums(first: DataFrame, second: DataFrame) -> DataFrame:
+    """The :func:`route_sums` of two sets of measurements together. They are integers, so merging never drifts."""
+    extremes = {"min_duration_seconds": F.min, "max_duration_seconds": F.max}
+    figures = first.drop(*ROUTE_GROUP).dtypes
+    merged = (extremes.get(name, F.sum)(name).cast(kind).alias(name) for name, kind in figures)
+    return first.unionByName(second).groupBy(*ROUTE_GROUP).agg(*merged)
+
+
+def route_statistics(travel: DataFrame) -> DataFrame:
+    """The :func:`route_sums` with their unrounded means and deviation."""
+    return _with_statistics(route_sums(travel))
+
+
+def _with_statistics(sums: DataFrame) -> DataFrame:
     variance = sample_variance(F.col("duration_count"), F.col("duration_sum"), F.col("duration_squares"))
     return sums.withColumn("duration_variance", variance).withColumns(
         {
@@ -96,7 +112,7 @@ def route_stats(travel: DataFrame) -> DataFrame:
     )
 
 
-def _route_timings(travel: DataFrame) -> DataFrame:
+def _route_timings(sums: DataFrame) -> DataFrame:
     """Well-sampled groups in minutes, kilometres and km/h, beside the slot that they are compared with.
 
     That baseline is the route's midday row, or failing that its first slot by name.
@@ -104,7 +120,7 @@ def _route_timings(travel: DataFrame) -> DataFrame:
     seconds, timed = F.col("duration_sum").cast("decimal(19,0)"), F.col("duration_count")
     meters, measured = F.col("distance_sum").cast("decimal(19,0)"), F.col("distance_count")
     speed = rounded_ratio(meters * timed * 36, seconds * measured * 10, 1)
-    kept = route_statistics(travel).where("is_well_sampled")
+    kept = _with_statistics(sums).where("is_well_sampled")
     timings = kept.withColumns(
         {
             "avg_duration_minutes": rounded_ratio(seconds, timed * 60, 1),
@@ -121,9 +137,14 @@ def _route_timings(travel: DataFrame) -> DataFrame:
 
 def peak_analysis(travel: DataFrame, stations: DataFrame, with_ranks: bool = True) -> DataFrame:
     """Duration, variability, speed, ranks and rush-hour penalty of every well-sampled route and slot."""
+    return peak_analysis_of_sums(route_sums(travel), stations, with_ranks)
+
+
+def peak_analysis_of_sums(sums: DataFrame, stations: DataFrame, with_ranks: bool = True) -> DataFrame:
+    """The :func:`peak_analysis` of measurements of which only the :func:`route_sums` are at hand."""
     ranks = {"slowest_rank": "avg_duration_minutes", "most_variable_rank": "duration_variance"}
     rank = rank_within if with_ranks else without_ranks
-    ranked = rank(_route_timings(travel), ["time_slot", "is_weekend"], ranks)
+    ranked = rank(_route_timings(sums), ["time_slot", "is_weekend"], ranks)
     return attach_stations(ranked, stations).select(*PEAK_COLUMNS)
 
 
@@ -136,7 +157,7 @@ def slowest_first(peak: DataFrame) -> DataFrame:
 
 def worst_rush_routes(travel: DataFrame, stations: DataFrame, top: int = 10) -> DataFrame:
     """For each rush slot, the weekday routes that lose most time against their own midday journey."""
-    comparable = _route_timings(travel).where(
+    comparable = _route_timings(route_sums(travel)).where(
         ~F.col("is_weekend")
         & F.col("time_slot").isin(*RUSH_SLOTS)
         & (F.col("baseline.time_slot") == BASELINE_SLOT)

@@ -10,7 +10,8 @@ from typing import TypeVar
 
 from railgauge.plans.capture import capture_travel_times, write_route_requests
 from railgauge.plans.ingest import LoadReport, ingest_pages, ingest_reports
-from railgauge.plans.publish import LAYERS, QualityResult, publish_layer, publish_model, run_assertions
+from railgauge.plans.publish import LAYERS, QualityResult, publish_layer, run_assertions
+from railgauge.plans.rollups import update_peak_analysis
 from railgauge.runtime import run_together
 from railgauge.sources.inputs import InputFolder
 from railgauge.sources.warehouse import RAW_TABLES, Warehouse
@@ -84,7 +85,10 @@ class TravelRun:
 def travel_refresh(
     inputs: InputFolder, warehouse: Warehouse, service_date: date, retry_delay: float = RETRY_DELAY_SECONDS
 ) -> TravelRun:
-    """Plan the day's requests, load the responses that have landed and rebuild the peak analysis."""
+    """Plan the day's requests, load the responses that have landed and rebuild the peak analysis.
+
+    Measurements that an earlier run has summed are not read again for it.
+    """
     step = partial(run_step, retry_delay=retry_delay)
     step("seed raw tables", lambda: warehouse.seed(inputs, "stations", "travel_times"))
     _, capture = run_together(
@@ -92,7 +96,7 @@ def travel_refresh(
         partial(step, "write requests", lambda: write_route_requests(warehouse, warehouse, service_date)),
         partial(step, "load responses", lambda: capture_travel_times(inputs.read("route_responses"), warehouse)),
     )
-    peak = step("publish peak analysis", lambda: publish_model(warehouse, warehouse, "peak_analysis"))
+    peak = step("publish peak analysis", lambda: update_peak_analysis(warehouse))
     untimed = peak.where("avg_duration_minutes IS NULL").count()
     if untimed:
         log.warning("%d rows of peak_analysis have no duration", untimed)

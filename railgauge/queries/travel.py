@@ -7,6 +7,7 @@ from railgauge.operators import capture_plan, routes
 from railgauge.operators.responses import MEASUREMENT_COLUMNS, parse_responses
 from railgauge.plans import capture
 from railgauge.plans.history import load_history
+from railgauge.plans.rollups import route_rollup
 from railgauge.queries.context import LOAD_DATE, open_run
 from railgauge.runtime import spread
 from railgauge.sources.inputs import InputFolder
@@ -82,6 +83,13 @@ def stream_travel_capture(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.stream_travel_capture(*open_run(spark, data_dir)).select("id", *MEASUREMENT_COLUMNS)
 
 
+def stream_peak_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The peak analysis of the stored measurements, after a stream has added the captured ones to its sums."""
+    inputs, warehouse = open_run(spark, data_dir, "stations", "travel_times")
+    route_rollup(warehouse).update()
+    return streams.stream_peak_analysis(inputs, warehouse)
+
+
 def stream_capture_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The responses of each three-hourly poll and their unusable share, after reading them as a stream."""
     return streams.stream_capture_health(*open_run(spark, data_dir))

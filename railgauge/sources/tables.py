@@ -179,6 +179,11 @@ class AppendTable:
             schema = _stored_schema(loads[-1].folder)
         return self._without_period(_read(self.folder, schema, recursiveFileLookup=bool(self.dated_by)))
 
+    def read_exactly(self, loads: Sequence[Load]) -> DataFrame:
+        """The declared columns of some loads. No other load is listed, not even one that is published meanwhile."""
+        reader = self.folder.spark.read.schema(self.schema).option("recursiveFileLookup", True)
+        return reader.parquet(*(load.folder.path for load in loads))
+
     def live_sql(self) -> str:
         """A query for the declared columns that sees every finished load, whoever makes it and whenever."""
         return f"{select_files(self.folder.path, self.schema)} WITH (recursiveFileLookup = true)"

@@ -38,6 +38,10 @@ class Warehouse:
         """The marts that have been published."""
         return [name for name in (self.root / "marts").suffixes() if self.mart(name).exists()]
 
+    def rollup(self, table: str) -> SnapshotTable:
+        """Running sums over a raw table, from which a mart is rebuilt without reading the raw rows again."""
+        return SnapshotTable(self.root / "rollups" / table)
+
     def quarantine(self, table: str) -> AppendTable:
         """Input that could not be used, kept for inspection."""
         return AppendTable(self.root / "quarantine" / table)

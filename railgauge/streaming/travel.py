@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from railgauge.operators import routes
 from railgauge.operators.responses import parse_responses, poll_health
 from railgauge.plans.capture import CAPTURE_TIME, RESPONSE_LOADS, ResponseBatch, capture_travel_times
+from railgauge.plans.rollups import update_peak_analysis
 from railgauge.sources.inputs import InputFolder
 from railgauge.sources.schemas import schema_of
 from railgauge.sources.tables import new_load_id
@@ -25,6 +26,24 @@ def stream_travel_capture(inputs: InputFolder, warehouse: Warehouse, files_per_b
     return table.read_loads(RESPONSE_LOADS, schema_of("travel_times").add("response_id", "long"))
 
 
+def stream_peak_analysis(inputs: InputFolder, warehouse: Warehouse, files_per_batch: int | None = None) -> DataFrame:
+    """Capture like :func:`stream_travel_capture`, and bring ``peak_analysis`` up to date after every batch.
+
+    Both streams may take turns on one warehouse. The mart covers all raw travel times, whichever job loaded them.
+    """
+    warehouse.seed(inputs, "stations", "travel_times")
+    mart, has_published = warehouse.mart("peak_analysis"), False
+
+    def handle(landed: DataFrame, _: int) -> None:
+        nonlocal has_published
+        capture_travel_times(landed, warehouse)
+        update_peak_analysis(warehouse)
+        has_published = True
+
+    for_each_batch(inputs.stream("route_responses", files_per_batch), mart.folder, handle)
+    return mart.read() if has_published else update_peak_analysis(warehouse)
+
+
 def stream_capture_health(inputs: InputFolder, warehouse: Warehouse, files_per_batch: int | None = None) -> DataFrame:
     """Keep ``capture_health`` current: the responses of each poll and the share that was unusable."""
     outcomes, health = warehouse.side_table("response_outcomes", CAPTURE_TIME), warehouse.mart("capture_health")

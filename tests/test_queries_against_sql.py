@@ -55,6 +55,7 @@ SQL = {
     travel.worst_rush_routes: travel_sql.WORST_RUSH_ROUTES,
     travel.station_congestion: travel_sql.STATION_CONGESTION,
     travel.stream_travel_capture: travel_sql.CAPTURED_MEASUREMENTS,
+    travel.stream_peak_analysis: travel_sql.TRAVEL_REFRESH,
     travel.stream_capture_health: travel_sql.CAPTURE_HEALTH,
     travel.stream_route_stats: travel_sql.ROUTE_STATS,
     travel.stream_latest_travel_time: travel_sql.LATEST_TRAVEL_TIME,
