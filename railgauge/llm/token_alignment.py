@@ -145,7 +145,7 @@ def align_tokens(docs: DataFrame, pair: TokenizerPair) -> DataFrame:
         return structs(**dict(zip(names, columns)))
 
     schema = ", ".join(f"{name} array<int>" for name in names)
-    return with_task_results(_valid_texts(docs), lambda: Encoder(shared.value), describe, schema, _BLOCK_BYTES)
+    return with_task_results(_valid_texts(docs), lambda: shared.value.encoder, describe, schema, _BLOCK_BYTES)
 
 
 def _unpacked(batches: Iterator[pa.RecordBatch], id_type: np.dtype) -> Iterator[tuple[pa.RecordBatch, Groups]]:
@@ -291,7 +291,7 @@ def align_corpus(docs: DataFrame, pair: TokenizerPair) -> AlignedCorpus:
         return structs(**dict(zip(_PACKED, columns)))
 
     texts, schema = _valid_texts(docs.select("doc_id", "text")), ", ".join(f"{name} binary" for name in _PACKED)
-    aligned = with_task_results(texts, lambda: Encoder(shared.value), pack_groups, schema, _BLOCK_BYTES)
+    aligned = with_task_results(texts, lambda: shared.value.encoder, pack_groups, schema, _BLOCK_BYTES)
     packed = stored(aligned.select(F.monotonically_increasing_id().alias("row"), "doc_id", *_PACKED))
     counts = stored(_count_links(packed, pair.id_type))
     return AlignedCorpus(packed, counts, pair.id_type, max(map(len, pair.spellings)))

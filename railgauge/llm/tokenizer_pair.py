@@ -3,8 +3,10 @@
 import json
 import os
 import re
-from dataclasses import dataclass
-from itertools import chain
+import string
+from dataclasses import dataclass, replace
+from functools import cached_property
+from itertools import chain, repeat
 from pathlib import Path
 from typing import NamedTuple
 
@@ -21,10 +23,12 @@ BYTE_LEVEL_FILE = "byte_bpe_50k.json"
 PIECE_FILE = "piece_bpe_32k.model"
 
 _CACHE_BYTES = 96 * 2**20
-_CACHE_ENTRY_BYTES = 240
+_CACHE_ENTRY_BYTES = 110
 # The first bytes of the characters beyond ASCII that are, or stand for, white space: by their length in UTF-8.
 _SPACE_LEADS = {2: b"\xc2", 3: b"\xe1\xe2\xe3\xef"}
 _WORD_END = re.compile(rb"(?s)(?<![%b])(?<![%b].)[^\0- ] " % (_SPACE_LEADS[2], _SPACE_LEADS[3]))
+# What may be cut from the word before it. An apostrophe could start a contraction only because of the cut.
+_MARKS = (string.punctuation.replace("'", "") + "\n").encode()
 
 
 class Tokens(NamedTuple):
@@ -47,40 +51,64 @@ def _piece_spellings(model: SentencePieceProcessor) -> list[bytes]:
     return [bytes.fromhex(text[3:5]) if model.is_byte(at) else text.replace("▁", " ").encode() for at, text in pieces]
 
 
+def _loose_marks(spellings: tuple[list[bytes], list[bytes]]) -> np.ndarray:
+    """For two bytes in a row, whether the second is a mark that no token joins to the first."""
+    is_loose = np.zeros((256, 256), bool)
+    is_loose[ord(" ") + 1 :, list(_MARKS)] = True
+    tokens = np.frombuffer(b" ".join(chain(*spellings)), np.uint8)
+    is_loose[tokens[:-1], tokens[1:]] = False
+    return is_loose
+
+
 @dataclass(frozen=True)
 class TokenizerPair:
     """Both definitions and the bytes of each of their ids. They travel to the executors, which need no files.
 
-    ``keeps_to_words`` says that no token can reach from a word into the space after it.
+    ``keeps_to_words`` says that no token can reach from a word into the space after it. ``loose_marks`` says
+    between which two bytes a word can be cut further, so that it is the same word whatever punctuation follows.
     """
 
     byte_level: str
     pieces: bytes
     spellings: tuple[pa.BinaryArray, pa.BinaryArray]
     keeps_to_words: bool
+    loose_marks: np.ndarray
 
     @classmethod
     def load(cls, byte_level_path: str | None = None, piece_path: str | None = None) -> "TokenizerPair":
         """Read the two files, by default from the folder in ``$TOKENIZER_DIR``."""
         byte_level = Path(byte_level_path or Path(os.environ["TOKENIZER_DIR"], BYTE_LEVEL_FILE)).read_text("utf-8")
         pieces = Path(piece_path or Path(os.environ["TOKENIZER_DIR"], PIECE_FILE)).read_bytes()
-        if (json.loads(byte_level).get("pre_tokenizer") or {}).get("type") != "ByteLevel":
+        splitter = json.loads(byte_level).get("pre_tokenizer") or {}
+        if splitter.get("type") != "ByteLevel":
             raise ValueError("The first tokenizer must be a byte-level one")
-        spellings = (
-            _byte_level_spellings(Tokenizer.from_str(byte_level)),
-            _piece_spellings(SentencePieceProcessor(model_proto=pieces)),
-        )
+        model = SentencePieceProcessor(model_proto=pieces)
+        spellings = _byte_level_spellings(Tokenizer.from_str(byte_level)), _piece_spellings(model)
         keeps_to_words = not any(map(_WORD_END.search, chain(*spellings)))
-        return cls(byte_level, pieces, tuple(pa.array(side, pa.binary()) for side in spellings), keeps_to_words)
+        # B adds a space to whatever it encodes, so a word without one is encoded after a line break.
+        needs_no_space = (
+            not splitter.get("add_prefix_space")
+            and [spellings[1][at] for at in model.encode("\n")] == [b" ", b"\n"]
+            and not any(b"\n" in piece for piece in spellings[1] if len(piece) > 1)
+        )
+        packed = tuple(pa.array(side, pa.binary()) for side in spellings)
+        return cls(byte_level, pieces, packed, keeps_to_words, _loose_marks(spellings) & needs_no_space)
+
+    @cached_property
+    def encoder(self) -> "Encoder":
+        """The encoder of this process. Later tasks of a Python worker find the words of earlier ones in its cache."""
+        # A copy avoids a reference cycle, so the cache is freed together with the broadcast.
+        return Encoder(replace(self))
 
     @property
     def id_type(self) -> np.dtype:
         return np.min_scalar_type(max(map(len, self.spellings)) - 1)
 
 
-def _word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The spaces that come after something other than white space and do not end their text."""
-    is_start = np.append(False, (data[1:] == ord(" ")) & (data[:-1] > ord(" ")))
+def _word_starts(data: np.ndarray, offsets: np.ndarray, loose_marks: np.ndarray) -> np.ndarray:
+    """The spaces and loose marks that come after something other than white space and do not end their text."""
+    is_loose = loose_marks.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+    is_start = np.append(False, (data[1:] == ord(" ")) & (data[:-1] > ord(" ")) | is_loose)
     is_start[offsets[offsets > 0] - 1] = False
     starts = np.flatnonzero(is_start)
     for length, leads in _SPACE_LEADS.items():
@@ -99,31 +127,43 @@ class Encoder:
         self.byte_level.no_truncation()
         self.byte_level.no_padding()
         self.pieces = SentencePieceProcessor(model_proto=pair.pieces)
-        self.cache: dict[bytes, tuple[bytes, bytes]] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        """Start an empty cache: each word's place among the packed ids of either side."""
+        self.places: dict[bytes, int] = {}
+        self.known = [pa.array([], pa.binary())] * 2
         self.cached_bytes = 0
 
+    def _piece_ids(self, words: list[str]) -> list[list[int]]:
+        encoded = self.pieces.encode([word[1:] if word[0] == " " else f"\n{word}" for word in words], num_threads=1)
+        return [ids if word[0] == " " else ids[2:] for word, ids in zip(words, encoded)]
+
     def _learn(self, words: list[bytes]) -> None:
-        """Cache the packed ids of words that start with a space; none if either side does not spell the word."""
-        strings, wanted = [word.decode() for word in words], pa.array(words, pa.binary())
+        """Cache the packed ids of new words; none if either side does not spell the word."""
+        strings, wanted = list(map(bytes.decode, words)), pa.array(words, pa.binary())
         encodings = self.byte_level.encode_batch_fast(strings, add_special_tokens=False)
-        by_side = [each.ids for each in encodings], self.pieces.encode([word[1:] for word in strings], num_threads=1)
+        by_side = [each.ids for each in encodings], self._piece_ids(strings)
         packed, is_spelled = [], True
         for listed, spellings in zip(by_side, self.pair.spellings):
             offsets, ids = offsets_of(list(map(len, listed))), np.fromiter(chain(*listed), self.pair.id_type)
             byte_offsets, spelled = unpack(spellings.take(ids), np.uint8)
             is_spelled = pc.and_(is_spelled, pc.equal(pack(byte_offsets[offsets], spelled), wanted))
             packed.append(pack(offsets, ids))
-        kept = (pc.if_else(is_spelled, side, b"").to_numpy(zero_copy_only=False) for side in packed)
-        self.cache.update(zip(words, zip(*kept)))
+        kept = (pc.if_else(is_spelled, side, b"") for side in packed)
+        self.known = [pa.concat_arrays(both) for both in zip(self.known, kept)]
+        self.places.update(zip(words, range(len(self.places), len(self.known[0]))))
         self.cached_bytes += _CACHE_ENTRY_BYTES * len(words) + 3 * wanted.nbytes
 
-    def _look_up(self, words: list[bytes]) -> list[pa.BinaryArray]:
+    def _look_up(self, words: np.ndarray) -> list[pa.BinaryArray]:
+        """Both sides' packed ids of some distinct words."""
         if self.cached_bytes > _CACHE_BYTES:
-            self.cache, self.cached_bytes = {}, 0
-        if new := [word for word in words if word not in self.cache]:
-            self._learn(new)
-        found = [self.cache[word] for word in words]
-        return [pa.array([both[side] for both in found], pa.binary()) for side in range(2)]
+            self._forget()
+        places = np.fromiter(map(self.places.get, words, repeat(-1)), np.int64, len(words))
+        if len(new := np.flatnonzero(places < 0)):
+            places[new] = len(self.places) + np.arange(len(new))
+            self._learn(words[new].tolist())
+        return [side.take(places) for side in self.known]
 
     def encode(self, texts: Texts) -> tuple[Tokens, Tokens]:
         """Both sides' tokens of a space and each text. A text has none if it is empty or either side alters it."""
@@ -133,10 +173,10 @@ class Encoder:
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[offsets] = True
         if self.pair.keeps_to_words and len(data):
-            is_cut[_word_starts(data, offsets)] = True
+            is_cut[_word_starts(data, offsets, self.pair.loose_marks)] = True
         cuts = np.flatnonzero(is_cut)
         words, word_offsets = pack(cuts, data).dictionary_encode(), np.searchsorted(cuts, offsets)
-        sides = self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist())
+        sides = self._look_up(words.dictionary.to_numpy(zero_copy_only=False))
 
         numbers, text = words.indices.to_numpy(), owners(word_offsets)
         has_text[text[pc.binary_length(sides[0]).to_numpy()[numbers] == 0]] = False

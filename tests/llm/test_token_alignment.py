@@ -1,20 +1,23 @@
 import os
 import random
+import string
 from collections import Counter
 from itertools import accumulate, pairwise, product
 
 import hypothesis
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from railgauge.llm import queries
+from railgauge.llm import queries, tokenizer_pair
 from railgauge.llm.arrays import offsets_of
 from railgauge.llm.galloping import mutual_ranks
+from railgauge.llm.texts import Texts
 from railgauge.llm.token_alignment import PairCounts, align_corpus, align_tokens
-from railgauge.llm.tokenizer_pair import TokenizerPair
+from railgauge.llm.tokenizer_pair import Encoder, TokenizerPair
 from tests.llm.support import by_id, documents, sha256
 from tests.support import assert_same_rows
 
@@ -90,6 +93,24 @@ def test_galloping_equals_a_binary_search_for_every_value(pairs, stretch):
     assert np.array_equal(a_ranks, np.searchsorted(b, a)) and np.array_equal(b_ranks, np.searchsorted(a, b))
 
 
+@pytest.mark.parametrize("cache_bytes", [0, 2**26])
+def test_cutting_at_marks_and_caching_change_no_token(pair, tokenize, monkeypatch, cache_bytes):
+    monkeypatch.setattr(tokenizer_pair, "_CACHE_BYTES", cache_bytes)
+    parts = [*string.punctuation, *"  \n\n\r\t\x1c\x7f\x85\xa0\u2003\u3000«”ßж中😀7s", "'ll", "the", "n't", "<s>"]
+    generator, encoder = random.Random(5), Encoder(pair)
+    for _ in range(4):
+        texts = ["".join(generator.choices(parts, k=generator.randrange(12))) for _ in range(5_000)]
+        a, b = (np.split(side.ids, side.offsets[1:-1]) for side in encoder.encode(Texts.of(pa.array(texts))))
+        for text, a_ids, b_ids in zip(texts, a, b, strict=True):
+            assert (a_ids.tolist(), b_ids.tolist()) == tokenize(text)[::2], text
+
+
+def test_a_word_is_cached_once_whatever_mark_follows_it(pair):
+    encoder = Encoder(pair)
+    encoder.encode(Texts.of(pa.array(["rail, rail. rail? rail\nrail"])))
+    assert set(encoder.places) == {b" rail", b",", b".", b"?", b"\nrail"}
+
+
 def test_tokens_cuts_and_overlaps_equal_those_of_the_libraries(spark, pair, tokenize):
     texts = ODD_TEXTS + random_texts()
     for doc_id, row in by_id(align_tokens(documents(spark, texts), pair)).items():
