@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame
 from railgauge.functions.dates import NETWORK_TIME_ZONE, TIME_SLOTS
 from railgauge.models.store import ModelStore
 from railgauge.models.tuning import CANDIDATES, FOLDS, Candidate
+from railgauge.operators.retries import MOST_ATTEMPTS
 from railgauge.plans import capture, catalog, ingest, merges, publish, refresh, setup, star, study, travel_model
 from railgauge.plans.history import load_history
 from railgauge.plans.model_upkeep import refresh_travel_model
+from railgauge.plans.retries import quarantine_responses, write_retry_requests
 from railgauge.runtime import build_session
 from railgauge.sources.inputs import InputFolder
 from railgauge.sources.report_files import read_report_files
@@ -86,6 +88,15 @@ class Jobs:
         """Load the routing responses of one --slot or of all."""
         return capture.capture_travel_times(self.inputs.read("route_responses"), self.warehouse, self.options.slot)
 
+    def keep_failures(self):
+        """Quarantine the routing responses that measured nothing."""
+        return quarantine_responses(self.inputs.read("route_responses"), self.warehouse)
+
+    def plan_retries(self):
+        """Write the failed requests of one --slot or of all that are worth sending again."""
+        day = self.options.load_time.date()
+        return write_retry_requests(self.warehouse, day, self.options.slot, self.options.attempts)
+
     def history(self):
         """List and audit the loads of a raw --table, newest first."""
         return load_history(self.warehouse, self.options.table).orderBy("load_number", ascending=False)
@@ -150,6 +161,10 @@ class Jobs:
         """Load newly landed routing responses and update the peak analysis after each batch."""
         return travel.stream_peak_analysis(self.inputs, self.warehouse, self.options.files_per_batch)
 
+    def stream_failures(self):
+        """Load newly landed routing responses, quarantine the unusable ones and list the failed requests."""
+        return travel.stream_failed_requests(self.inputs, self.warehouse, self.options.files_per_batch)
+
     def stream_health(self):
         """Update the share of unusable responses in each poll."""
         return travel.stream_capture_health(self.inputs, self.warehouse, self.options.files_per_batch)
@@ -202,6 +217,7 @@ def _parser() -> argparse.ArgumentParser:
         help="local time that identifies the run; repeat it to resume a stopped load (default: now)",
     )
     add("--slot", choices=TIME_SLOTS)
+    add("--attempts", type=int, default=MOST_ATTEMPTS, help="failures after which a request is not sent again")
     add("--table", choices=RAW_TABLES, default="travel_times")
     add("--layer", choices=publish.LAYERS)
     add("--sql", help="query on the warehouse's tables and views")

@@ -18,6 +18,14 @@ MEASUREMENT_COLUMNS = (
 )
 
 _IDENTITY = ("response_id", *ROUTE, "captured_at")
+_OUTCOME = """CASE
+    WHEN has_element IS NULL THEN 'malformed'
+    WHEN status IS DISTINCT FROM 'OK' THEN 'request_failed'
+    WHEN NOT has_element THEN 'no_element'
+    WHEN element_status IS DISTINCT FROM 'OK' THEN 'route_failed'
+    WHEN duration IS NULL THEN 'no_duration'
+    ELSE 'ok'
+END"""
 
 # A body and its seal (see _read_bodies). Spark puts the text into ``unfit`` if it does not match the rest.
 _SEALED_BODY = """
@@ -61,7 +69,7 @@ def _free_form_fields(body: Column) -> Column:
     )
 
 
-def _read_bodies(deliveries: DataFrame) -> DataFrame:
+def _read_bodies(deliveries: DataFrame, *kept: str) -> DataFrame:
     """Reduce each body to the fields that matter. All are null unless it is wholly one JSON object.
 
     Most bodies fit the declared schema. The rest are parsed again without one, to tell a value of an
@@ -80,7 +88,7 @@ def _read_bodies(deliveries: DataFrame) -> DataFrame:
     is_strict = F.from_json(unfit, "unfit string, no_such_field string", _STRICT_JSON)["unfit"].isNull()
     is_object = unfit.isNotNull() & F.col("body").rlike(r"\A\s*\{") & is_sealed & is_strict
     fields = F.when(fits, _declared_fields(answer)).when(is_object, _free_form_fields(F.col("body")))
-    return with_costly_columns(declared, fields=fields).select(*_IDENTITY, "fields.*")
+    return with_costly_columns(declared, fields=fields).select(*_IDENTITY, *kept, "fields.*")
 
 
 def parse_responses(deliveries: DataFrame) -> DataFrame:
@@ -90,18 +98,8 @@ def parse_responses(deliveries: DataFrame) -> DataFrame:
     grouping on the parsed fields merges them, mostly before the shuffle.
     """
     fields = _read_bodies(deliveries)
-    outcome = F.expr(
-        """CASE
-            WHEN has_element IS NULL THEN 'malformed'
-            WHEN status IS DISTINCT FROM 'OK' THEN 'request_failed'
-            WHEN NOT has_element THEN 'no_element'
-            WHEN element_status IS DISTINCT FROM 'OK' THEN 'route_failed'
-            WHEN duration IS NULL THEN 'no_duration'
-            ELSE 'ok'
-        END"""
-    )
     responses = fields.groupBy(*fields.columns).agg(F.count("*").alias("deliveries"))
-    return responses.withColumn("outcome", outcome).selectExpr(
+    return responses.withColumn("outcome", F.expr(_OUTCOME)).selectExpr(
         *_IDENTITY,
         "deliveries",
         "outcome",
@@ -112,10 +110,23 @@ def parse_responses(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def unusable_responses(deliveries: DataFrame) -> DataFrame:
+    """One row per response that measured nothing, with its ``outcome``, its statuses and its whole ``body``.
+
+    Only these bodies are shuffled, and repeated deliveries are merged where they are read.
+    """
+    judged = _read_bodies(deliveries, "body").withColumn("outcome", F.expr(_OUTCOME))
+    return judged.where("outcome != 'ok'").select(*_IDENTITY, "outcome", "status", "element_status", "body").distinct()
+
+
+def with_day_and_slot(responses: DataFrame) -> DataFrame:
+    """Add the ``captured_date`` and ``time_slot`` in which each response was captured."""
+    return responses.withColumns({"time_slot": time_slot("captured_at"), "captured_date": F.to_date("captured_at")})
+
+
 def measurements(responses: DataFrame) -> DataFrame:
     """The usable parsed responses as travel-time rows, slotted by the hour at which they were captured."""
-    derived = {"time_slot": time_slot("captured_at"), "captured_date": F.to_date("captured_at")}
-    return responses.where("outcome = 'ok'").withColumns(derived).select(*MEASUREMENT_COLUMNS)
+    return with_day_and_slot(responses.where("outcome = 'ok'")).select(*MEASUREMENT_COLUMNS)
 
 
 def poll_health(responses: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Measuring travel times: requests go out to a collector, and the responses it lands are loaded."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -30,14 +30,14 @@ class ResponseBatch:
     days: Sequence[date]
 
     @classmethod
-    def of(cls, deliveries: DataFrame) -> "ResponseBatch":
+    def of(cls, deliveries: DataFrame, parse: Callable[[DataFrame], DataFrame] = parse_responses) -> "ResponseBatch":
         counted = Observation()
         figures = (
             F.count("*").alias("size"),
             F.expr("count_if(outcome != 'ok') AS unusable"),
             F.expr(f"array_join(collect_set(string(to_date({CAPTURE_TIME}))), ' ') AS days"),
         )
-        rows = checkpoint(parse_responses(spread(deliveries)).observe(counted, *figures))
+        rows = checkpoint(parse(spread(deliveries)).observe(counted, *figures))
         size, unusable, days = (counted.get[name] for name in ("size", "unusable", "days"))
         return cls(rows, size, unusable, sorted(map(date.fromisoformat, days.split())))
 

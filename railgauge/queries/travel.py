@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from railgauge.functions.dates import TIME_SLOTS
 from railgauge.operators import capture_plan, routes
 from railgauge.operators.responses import MEASUREMENT_COLUMNS, parse_responses
-from railgauge.plans import capture
+from railgauge.plans import capture, retries
 from railgauge.plans.history import load_history
 from railgauge.plans.rollups import route_rollup
 from railgauge.queries.context import LOAD_DATE, open_run
@@ -45,6 +45,13 @@ def capture_load_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_history(warehouse, "travel_times").drop("load_id", "lowest_id", "highest_id")
 
 
+def quarantine_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep every routing response that measured nothing, with its body and the reason, and return them."""
+    inputs, warehouse = open_run(spark, data_dir)
+    retries.quarantine_responses(inputs.read("route_responses"), warehouse)
+    return retries.quarantined_responses(warehouse)
+
+
 def capture_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many planned routes were measured and missed in each slot of each day."""
     inputs = InputFolder(spark, data_dir)
@@ -90,6 +97,11 @@ def stream_peak_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.stream_peak_analysis(inputs, warehouse)
 
 
+def stream_failed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each route, slot and day with only failed responses after a streamed capture, and whether to ask again."""
+    return streams.stream_failed_requests(*open_run(spark, data_dir))
+
+
 def stream_capture_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The responses of each three-hourly poll and their unusable share, after reading them as a stream."""
     return streams.stream_capture_health(*open_run(spark, data_dir))

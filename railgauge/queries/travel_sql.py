@@ -57,14 +57,35 @@ SELECT response_id, deliveries,
 FROM fields
 """
 
+_CAPTURE_SLOT = """
+CASE WHEN hour(captured_at) < 10 THEN 'morning_rush' WHEN hour(captured_at) < 15 THEN 'midday'
+     WHEN hour(captured_at) < 20 THEN 'evening_rush' ELSE 'late_night' END"""
+
 CAPTURED_MEASUREMENTS = f"""
-SELECT DISTINCT response_id, from_station_code, to_station_code,
-       CASE WHEN hour(captured_at) < 10 THEN 'morning_rush' WHEN hour(captured_at) < 15 THEN 'midday'
-            WHEN hour(captured_at) < 20 THEN 'evening_rush' ELSE 'late_night' END AS time_slot,
+SELECT DISTINCT response_id, from_station_code, to_station_code, {_CAPTURE_SLOT} AS time_slot,
        duration_seconds, distance_meters, captured_at::DATE AS captured_date, captured_at
 FROM ({PARSE_ROUTE_RESPONSES}) JOIN route_responses USING (response_id) WHERE outcome = 'ok'
 """
 
+UNUSABLE_RESPONSES = f"""
+SELECT DISTINCT response_id, from_station_code, to_station_code, captured_at, outcome, status, element_status, body
+FROM ({PARSE_ROUTE_RESPONSES}) JOIN route_responses USING (response_id) WHERE outcome != 'ok'
+"""
+
+FAILED_REQUESTS = f"""
+WITH failures AS (
+    SELECT *, {_CAPTURE_SLOT} AS time_slot, captured_at::DATE AS captured_date FROM ({UNUSABLE_RESPONSES})),
+measured AS (FROM travel_times WHERE duration_seconds IS NOT NULL UNION ALL BY NAME FROM ({CAPTURED_MEASUREMENTS}))
+SELECT from_station_code, to_station_code, time_slot, captured_date, count(*) OVER request AS attempts,
+       captured_at AS last_attempt_at, outcome AS last_outcome,
+       CASE WHEN status IN ('INVALID_REQUEST', 'REQUEST_DENIED') THEN 'refused'
+            WHEN outcome = 'route_failed' AND element_status IN ('NOT_FOUND', 'ZERO_RESULTS') THEN 'unroutable'
+            WHEN attempts >= 3 THEN 'exhausted' ELSE 'retry' END AS state
+FROM failures ANTI JOIN measured USING (from_station_code, to_station_code, time_slot, captured_date)
+WINDOW request AS (PARTITION BY from_station_code, to_station_code, time_slot, captured_date)
+QUALIFY row_number() OVER (request ORDER BY captured_at DESC, response_id DESC) = 1
+"""
+
 CAPTURE_LOAD_HISTORY = f"""
 WITH loaded AS (
     SELECT 1 AS load_number, captured_date FROM travel_times

@@ -42,9 +42,9 @@ class Warehouse:
         """Running sums over a raw table, from which a mart is rebuilt without reading the raw rows again."""
         return SnapshotTable(self.root / "rollups" / table)
 
-    def quarantine(self, table: str) -> AppendTable:
+    def quarantine(self, table: str, dated_by: str | None = None) -> AppendTable:
         """Input that could not be used, kept for inspection."""
-        return AppendTable(self.root / "quarantine" / table)
+        return AppendTable(self.root / "quarantine" / table, dated_by=dated_by)
 
     def side_table(self, table: str, dated_by: str | None = None) -> AppendTable:
         """By-products of a load that no model reads."""

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from railgauge.operators import routes
 from railgauge.operators.responses import parse_responses, poll_health
 from railgauge.plans.capture import CAPTURE_TIME, RESPONSE_LOADS, ResponseBatch, capture_travel_times
+from railgauge.plans.retries import failed_requests, quarantine_responses, response_quarantine
 from railgauge.plans.rollups import update_peak_analysis
 from railgauge.sources.inputs import InputFolder
 from railgauge.sources.schemas import schema_of
@@ -44,6 +45,22 @@ def stream_peak_analysis(inputs: InputFolder, warehouse: Warehouse, files_per_ba
     return mart.read() if has_published else update_peak_analysis(warehouse)
 
 
+def stream_failed_requests(inputs: InputFolder, warehouse: Warehouse, files_per_batch: int | None = None) -> DataFrame:
+    """Capture like :func:`stream_travel_capture`, quarantine the rest, and return the requests still unmeasured.
+
+    Every response ends up once in exactly one of the two tables, even if a run is stopped between them.
+    """
+    warehouse.seed(inputs, "stations", "travel_times")
+
+    def handle(landed: DataFrame, _: int) -> None:
+        # In this order a request that the batch measures is never seen as failed.
+        if capture_travel_times(landed, warehouse).counts["dropped"]:
+            quarantine_responses(landed, warehouse)
+
+    for_each_batch(inputs.stream("route_responses", files_per_batch), response_quarantine(warehouse).folder, handle)
+    return failed_requests(warehouse)
+
+
 def stream_capture_health(inputs: InputFolder, warehouse: Warehouse, files_per_batch: int | None = None) -> DataFrame:
     """Keep ``capture_health`` current: the responses of each poll and the share that was unusable."""
     outcomes, health = warehouse.side_table("response_outcomes", CAPTURE_TIME), warehouse.mart("capture_health")

@@ -50,12 +50,14 @@ SQL = {
     travel.parse_route_responses: travel_sql.PARSE_ROUTE_RESPONSES,
     travel.capture_travel_times: travel_sql.CAPTURED_MEASUREMENTS,
     travel.capture_load_history: travel_sql.CAPTURE_LOAD_HISTORY,
+    travel.quarantine_responses: travel_sql.UNUSABLE_RESPONSES,
     travel.capture_coverage: travel_sql.CAPTURE_COVERAGE,
     travel.route_stats: travel_sql.ROUTE_STATS,
     travel.worst_rush_routes: travel_sql.WORST_RUSH_ROUTES,
     travel.station_congestion: travel_sql.STATION_CONGESTION,
     travel.stream_travel_capture: travel_sql.CAPTURED_MEASUREMENTS,
     travel.stream_peak_analysis: travel_sql.TRAVEL_REFRESH,
+    travel.stream_failed_requests: travel_sql.FAILED_REQUESTS,
     travel.stream_capture_health: travel_sql.CAPTURE_HEALTH,
     travel.stream_route_stats: travel_sql.ROUTE_STATS,
     travel.stream_latest_travel_time: travel_sql.LATEST_TRAVEL_TIME,

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from railgauge.operators.responses import parse_responses
+from railgauge.plans.retries import quarantined_responses
 from railgauge.queries import ingestion, travel_sql
 from railgauge.sources.schemas import schema_of
 from railgauge.streaming import pages, travel
@@ -68,6 +69,15 @@ def test_travel_streams(job, table, output, sql, odd_dir, landing, warehouse, cr
         assert result.where("id > 0").select("id").distinct().count() == expected.num_rows
 
 
+@either_side_of_publishing
+def test_each_response_is_captured_or_quarantined_once(odd_dir, landing, warehouse, crash, after_publishing):
+    job, output = travel.stream_failed_requests, "quarantine/route_responses"
+    result = run_with_a_crash(job, "route_responses", output, odd_dir, landing, warehouse, crash, after_publishing)
+    assert_same_rows(result, run_sql(travel_sql.FAILED_REQUESTS, landing.path))
+    assert_same_rows(quarantined_responses(warehouse), run_sql(travel_sql.UNUSABLE_RESPONSES, odd_dir))
+    assert warehouse.read("travel_times").count() == run_sql(travel_sql.CAPTURED_MEASUREMENTS, odd_dir).num_rows
+
+
 def test_a_file_with_an_old_date_still_counts(landing, warehouse):
     for days_old in (0, 600):
         landing.add("travel_times", [{}], days_old)
