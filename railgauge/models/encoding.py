@@ -60,6 +60,12 @@ def _indicator_blocks(model: PipelineModel) -> list[list[str]]:
     return [list(block) for block in indexer.labelsArray]
 
 
+def tree_inputs(encoder: PipelineModel) -> dict[str, list]:
+    """The settings with which an ensemble of trees reads the encoded features, each category as one index."""
+    sizes = [len(block) for block in _indicator_blocks(encoder)]
+    return {"inputCols": [*NUMERIC_FEATURES, *_INDEXES], "categorySizes": sizes}
+
+
 def feature_names(model: PipelineModel) -> list[str]:
     """The name of each position of the feature vector, for a vocabulary, an encoder or a whole model."""
     assemblers = [stage for stage in model.stages if isinstance(stage, VectorAssembler)]

@@ -26,8 +26,11 @@ from railgauge.models.encoding import (
     VECTOR,
     feature_names,
     fit_encoder,
+    tree_inputs,
     with_split,
 )
+from railgauge.models.ensembles import EnsembleRegressor
+from railgauge.models.forest import ForestModel, ForestRegressor
 from railgauge.operators.trips import LABEL, measured
 from railgauge.runtime import checkpoint, checkpoint_and_measure, run_together, spread
 
@@ -36,14 +39,13 @@ WEIGHT = "trips"
 
 # MLlib's default of 32 bins would blur distance, the feature that matters most.
 _TREE_BINS = 128
-# Each task holds this much at once while growing the forest; the default of 256 overflows small executors.
-_HISTOGRAM_MEGABYTES = 24
 # Merging one partition's histograms takes about as long as scanning this many rows.
 _ROWS_PER_HISTOGRAM = 1_500
 _MOST_ROWS_PER_PARTITION = 1_000_000
 
 _FITTED_BY = {
     LinearRegressionModel: LinearRegression,
+    ForestModel: ForestRegressor,
     RandomForestRegressionModel: RandomForestRegressor,
     GBTRegressionModel: GBTRegressor,
 }
@@ -54,14 +56,8 @@ def default_regressors() -> dict[str, Estimator]:
     return {
         # Full sets of indicators are collinear; the tiny penalty only picks one of the equal solutions.
         "linear": LinearRegression(regParam=1e-8),
-        "forest": RandomForestRegressor(
-            numTrees=100,
-            maxDepth=15,
-            featureSubsetStrategy="all",
-            maxBins=_TREE_BINS,
-            maxMemoryInMB=_HISTOGRAM_MEGABYTES,
-            cacheNodeIds=True,
-            seed=SEED,
+        "forest": ForestRegressor().setParams(
+            numTrees=100, maxDepth=15, maxBins=_TREE_BINS, idCol="trip_id", seed=SEED
         ),
         "boosted": GBTRegressor(
             maxIter=200, maxDepth=7, stepSize=0.1, maxBins=_TREE_BINS, checkpointInterval=4, seed=SEED
@@ -143,6 +139,9 @@ def fit_regressor(regressor: Estimator, trips: DataFrame, encoder: PipelineModel
     label and the number of trips of each combination of features say all that those trips do; the network and
     the calendar bound the combinations, so their training stops growing with the number of trips.
     """
+    if isinstance(regressor, EnsembleRegressor):
+        ensemble = regressor.copy().setParams(**tree_inputs(encoder), labelCol=LABEL, predictionCol=PREDICTION)
+        return ensemble.fit(encoder.transform(trips))
     columns = {"featuresCol": VECTOR, "labelCol": LABEL}
     if regressor.hasParam("bootstrap"):
         rows = _laid_out(trips, ["trip_id"])
