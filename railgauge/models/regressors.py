@@ -19,6 +19,7 @@ from pyspark.ml.regression import (
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from railgauge.models.boosting import BoostedModel, BoostedRegressor
 from railgauge.models.encoding import (
     CATEGORIES,
     NUMERIC_FEATURES,
@@ -46,6 +47,7 @@ _MOST_ROWS_PER_PARTITION = 1_000_000
 _FITTED_BY = {
     LinearRegressionModel: LinearRegression,
     ForestModel: ForestRegressor,
+    BoostedModel: BoostedRegressor,
     RandomForestRegressionModel: RandomForestRegressor,
     GBTRegressionModel: GBTRegressor,
 }
@@ -59,9 +61,7 @@ def default_regressors() -> dict[str, Estimator]:
         "forest": ForestRegressor().setParams(
             numTrees=100, maxDepth=15, maxBins=_TREE_BINS, idCol="trip_id", seed=SEED
         ),
-        "boosted": GBTRegressor(
-            maxIter=200, maxDepth=7, stepSize=0.1, maxBins=_TREE_BINS, checkpointInterval=4, seed=SEED
-        ),
+        "boosted": BoostedRegressor().setParams(maxIter=200, maxDepth=7, stepSize=0.1, maxBins=_TREE_BINS, seed=SEED),
     }
 
 

@@ -8,11 +8,12 @@ from itertools import product
 from statistics import fmean
 from typing import NamedTuple
 
-from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
+from railgauge.models.boosting import BoostedRegressor
 from railgauge.models.encoding import SEED, fit_encoder
-from railgauge.models.regressors import WEIGHT, TrainingData, default_regressors, fit_regressor
+from railgauge.models.regressors import PREDICTION, TrainingData, default_regressors, fit_regressor
+from railgauge.operators.trips import LABEL
 from railgauge.runtime import run_together
 
 FOLDS = 3
@@ -24,7 +25,7 @@ class Candidate(NamedTuple):
     tree_count: int
     max_depth: int
 
-    def regressor(self) -> GBTRegressor:
+    def regressor(self) -> BoostedRegressor:
         return default_regressors()["boosted"].setParams(maxIter=self.tree_count, maxDepth=self.max_depth)
 
 
@@ -71,14 +72,16 @@ def cross_validate(
     encoder = fit_encoder(data.trips)
     longest = {candidate.max_depth: candidate for candidate in sorted(candidates)}
 
-    def error_after_each_tree(depth: int, fold: int) -> list[float]:
+    def error_by_tree_count(depth: int, fold: int) -> dict[int, float]:
         model = fit_regressor(longest[depth].regressor(), trips.where(F.col("fold") != fold), encoder)
-        validation = encoder.transform(trips.where(F.col("fold") == fold)).withColumn(WEIGHT, F.lit(1))
-        return list(model.evaluateEachIteration(validation, "absolute"))
+        validation = encoder.transform(trips.where(F.col("fold") == fold))
+        error = F.avg(F.abs(F.col(LABEL) - F.col(PREDICTION)))
+        counts = {candidate.tree_count for candidate in candidates if candidate.max_depth == depth}
+        return {count: model.first(count).transform(validation).agg(error).first()[0] for count in counts}
 
     fits = list(product(longest, sizes))
-    curves = dict(zip(fits, run_together(trips.sparkSession, *(partial(error_after_each_tree, *fit) for fit in fits))))
+    curves = dict(zip(fits, run_together(trips.sparkSession, *(partial(error_by_tree_count, *fit) for fit in fits))))
     errors = defaultdict(dict)
     for candidate, fold in product(candidates, sizes):
-        errors[candidate][fold] = curves[candidate.max_depth, fold][candidate.tree_count - 1]
+        errors[candidate][fold] = curves[candidate.max_depth, fold][candidate.tree_count]
     return CrossValidation(sizes, dict(errors))
