@@ -22,3 +22,9 @@ def test_training_compares_all_three_models_on_all_trips(run):
     rows = run(trips.train_travel_model)
     assert sorted(rows.model_name) == ["boosted", "forest", "linear"] and (rows.r2 > 0.9).all()
     assert set(rows.train_size + rows.test_size) == {journeys.MEASURED}
+
+
+def test_tuning_scores_every_candidate_on_every_fold(run):
+    rows = run(trips.tune_travel_model)
+    errors = rows.groupby(["max_depth", "tree_count"]).mae.mean()
+    assert len(rows) == 12 and rows.is_best.sum() == 3 and errors[3, 200] < errors[3, 50]
