@@ -28,3 +28,9 @@ def test_tuning_scores_every_candidate_on_every_fold(run):
     rows = run(trips.tune_travel_model)
     errors = rows.groupby(["max_depth", "tree_count"]).mae.mean()
     assert len(rows) == 12 and rows.is_best.sum() == 3 and errors[3, 200] < errors[3, 50]
+
+
+def test_importances_put_distance_first(run):
+    rows = run(trips.feature_importance).sort_values("importance_rank")
+    assert len(rows) == 15 and list(rows.feature[:2]) == ["distance_km", "trip_hour"]
+    assert (rows.importance >= 0).all() and 0.99 < rows.importance.sum() <= 1
