@@ -34,3 +34,8 @@ def test_importances_put_distance_first(run):
     rows = run(trips.feature_importance).sort_values("importance_rank")
     assert len(rows) == 15 and list(rows.feature[:2]) == ["distance_km", "trip_hour"]
     assert (rows.importance >= 0).all() and 0.99 < rows.importance.sum() <= 1
+
+
+def test_every_awaiting_trip_is_estimated(run):
+    rows = run(trips.predict_travel_time)
+    assert len(rows) == journeys.AWAITING and rows.predicted_min.corr(rows.distance_km) > 0.9
