@@ -39,3 +39,8 @@ def test_importances_put_distance_first(run):
 def test_every_awaiting_trip_is_estimated(run):
     rows = run(trips.predict_travel_time)
     assert len(rows) == journeys.AWAITING and rows.predicted_min.corr(rows.distance_km) > 0.9
+
+
+def test_the_histogram_counts_every_test_trip(run):
+    rows = run(trips.residual_histogram)
+    assert len(rows) == 50 and rows.trip_count.sum() == (run(trips.split_train_test).split == "test").sum()
