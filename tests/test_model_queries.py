@@ -44,3 +44,8 @@ def test_every_awaiting_trip_is_estimated(run):
 def test_the_histogram_counts_every_test_trip(run):
     rows = run(trips.residual_histogram)
     assert len(rows) == 50 and rows.trip_count.sum() == (run(trips.split_train_test).split == "test").sum()
+
+
+def test_residuals_are_small_and_unbiased(run):
+    (summary,) = run(trips.residual_summary).itertuples()
+    assert abs(summary.mean_residual) < summary.stddev_residual / 2 < 0.5
