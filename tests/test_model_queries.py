@@ -49,3 +49,8 @@ def test_the_histogram_counts_every_test_trip(run):
 def test_residuals_are_small_and_unbiased(run):
     (summary,) = run(trips.residual_summary).itertuples()
     assert abs(summary.mean_residual) < summary.stddev_residual / 2 < 0.5
+
+
+def test_every_captured_journey_is_scored(run):
+    rows = run(trips.score_journeys)
+    assert rows.predicted_min.count() == journeys.CAPTURED and rows.predicted_min.corr(rows.distance_km) > 0.9
