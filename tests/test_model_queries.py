@@ -54,3 +54,9 @@ def test_residuals_are_small_and_unbiased(run):
 def test_every_captured_journey_is_scored(run):
     rows = run(trips.score_journeys)
     assert rows.predicted_min.count() == journeys.CAPTURED and rows.predicted_min.corr(rows.distance_km) > 0.9
+
+
+def test_a_successor_learns_that_journeys_have_become_slower(run):
+    rows = run(trips.refresh_travel_model)
+    assert list(rows.model_name[rows.is_active]) == ["successor"]
+    assert set(rows.train_size + rows.test_size) == {journeys.CAPTURED}
