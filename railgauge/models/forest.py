@@ -77,10 +77,11 @@ def _by_cell(block: tuple) -> tuple:
 def _resample(block: tuple, number: int) -> Cells:
     """The cells of one resample. How often it draws a row follows from its number and the row's seed alone."""
     bins, cell, seeds, labels = block
-    mixed = seeds + np.uint64(number * 0x9E3779B97F4A7C15 % 2**64)
+    mixed = seeds + np.uint64(number // 2 * 0x9E3779B97F4A7C15 % 2**64)
     for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
         mixed = (mixed ^ (mixed >> np.uint64(shift))) * np.uint64(factor)
-    draws = _DRAWS[mixed >> np.uint64(48)]
+    # Pairs of resamples draw from opposite ends, so a row's chance weight evens out over even a few trees.
+    draws = _DRAWS[(~mixed if number % 2 else mixed) >> np.uint64(48)]
     cells = Cells(bins, np.bincount(cell, draws), np.bincount(cell, draws * labels))
     return cells.take(np.flatnonzero(cells.weights))
 
