@@ -1,7 +1,10 @@
 """Gradient-boosted trees with squared-error loss, fitted on one row for each combination of inputs."""
 
-from collections.abc import Iterator
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 from pyspark import RDD, StorageLevel
@@ -9,11 +12,32 @@ from pyspark.ml.param.shared import HasMaxIter, HasStepSize
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railgauge.models.ensembles import ROWS_PER_TASK, EnsembleModel, EnsembleParams, EnsembleRegressor, partition_count
-from railgauge.models.trees import Binning, Cells, Tree, grow
+from railgauge.models import ensembles
+from railgauge.models.bundles import (
+    NODES_PER_WORD,
+    Bundle,
+    as_words,
+    box_bits,
+    box_histograms,
+    box_numbers,
+    bundled,
+    narrow,
+)
+from railgauge.models.ensembles import ROWS_PER_TASK, EnsembleModel, EnsembleParams, EnsembleRegressor
+from railgauge.models.trees import Binning, Tree
 from railgauge.runtime import checkpoint_and_measure
 
 TREES_PER_CHECKPOINT = 20
+# Starting a task and merging its histograms takes about as long as scanning this many bundled cells.
+_CELLS_PER_START = 200_000
+
+
+class _Block(NamedTuple):
+    """The cells of a partition, with the number of trips and the sum of the residuals in each."""
+
+    bundles: list[Bundle]
+    weights: np.ndarray
+    sums: np.ndarray
 
 
 class _BoostingParams(EnsembleParams, HasMaxIter, HasStepSize):
@@ -44,7 +68,8 @@ class BoostedRegressor(EnsembleRegressor, _BoostingParams):
         rows = cells.coalesce(1) if is_small else cells.repartition(partition_count(size), *inputs)
         # In the order of their inputs, neighbours would wait for each other's additions to the same bin.
         rows = rows.sortWithinPartitions(F.xxhash64(*inputs))
-        blocks = self._blocks(rows, binning, F.col("weight"), F.col("total")).map(lambda block: Cells(*block))
+        blocks = self._blocks(rows, binning, F.col("weight"), F.col("total"))
+        blocks = blocks.map(lambda block: _Block(bundled(block[0], binning), narrow(block[1]), block[2]))
         settings = (binning, self.getOrDefault(self.maxDepth), self.getMaxIter(), self.getStepSize())
         if is_small:
             trees = blocks.flatMap(lambda block: _boost_within(block, *settings)).collect()
@@ -53,6 +78,10 @@ class BoostedRegressor(EnsembleRegressor, _BoostingParams):
         return self._copyValues(BoostedModel(trees))
 
 
+def partition_count(cells: int) -> int:
+    return ensembles.partition_count(cells, _CELLS_PER_START)
+
+
 def _as_step(tree: Tree, number: int, step_size: float) -> Tree:
     """Scale a tree of residuals. The gradient of the squared error is twice the residual."""
     if number:
@@ -61,34 +90,69 @@ def _as_step(tree: Tree, number: int, step_size: float) -> Tree:
     return tree
 
 
-def _residuals(tree: Tree, cells: Cells) -> Cells:
-    return cells._replace(sums=cells.sums - cells.weights * tree.predict(cells.bins))
+def _leaves(tree: Tree) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The boxes of the leaves as words, each with the value of every bit and zeros after them."""
+    boxes, values = tree.leaf_boxes()
+    parts = (slice(first, first + NODES_PER_WORD) for first in range(0, len(boxes), NODES_PER_WORD))
+    return [(as_words(boxes[at]), np.pad(values[at], (0, NODES_PER_WORD + 1 - len(values[at])))) for at in parts]
+
 
+def _residuals(leaves: list[tuple[np.ndarray, np.ndarray]], block: _Block) -> _Block:
+    predicted = sum(values.take(box_numbers(box_bits(words, block.bundles))) for words, values in leaves)
+    return block._replace(sums=block.sums - block.weights * predicted)
 
-def _histograms(tree: Tree, nodes: np.ndarray, cells: Cells) -> np.ndarray:
-    return tree.histograms(nodes, tree.leaves_of(cells.bins), cells)
+
+def _histograms_within(block: _Block, boxes: np.ndarray) -> np.ndarray:
+    return box_histograms(as_words(boxes), len(boxes), *block)
+
+
+def _histograms_across(blocks: RDD, boxes: np.ndarray) -> np.ndarray:
+    words, count = as_words(boxes), len(boxes)
+    return blocks.map(lambda block: box_histograms(words, count, *block)).reduce(np.add)
+
+
+def _grow(histograms_of: Callable[[np.ndarray], np.ndarray], binning: Binning, depth: int) -> Tree:
+    """Only the lighter child of each split is added up. The other one has what is left of their parent."""
+    tree, everything = Tree(binning, depth), np.ones((1, binning.starts[-1]), bool)
+    waiting = [(np.array([0]), 0, everything, histograms_of(everything))]
+    while waiting:
+        nodes, level, boxes, histograms = waiting.pop()
+        children, (weights, _) = tree.split(nodes, level, histograms)
+        if not len(children):
+            continue
+        is_split = tree.child[nodes] != nodes
+        boxes = tree.halves(nodes[is_split], boxes[is_split])
+        lighter = np.arange(0, len(children), 2) + (weights[1::2] < weights[::2])
+        both = np.empty((2, *boxes.shape))
+        both[:, lighter] = histograms_of(boxes[lighter])
+        both[:, lighter ^ 1] = histograms[:, is_split] - both[:, lighter]
+        # Rounding must leave no sum in a bin without trips.
+        both[1] *= both[0] > 0
+        for first in range(0, len(children), NODES_PER_WORD):
+            some = slice(first, first + NODES_PER_WORD)
+            waiting.append((children[some], level + 1, boxes[some], both[:, some]))
+    return tree
 
 
-def _boost_within(cells: Cells, binning: Binning, depth: int, count: int, step_size: float) -> Iterator[Tree]:
+def _boost_within(block: _Block, binning: Binning, depth: int, count: int, step_size: float) -> Iterator[Tree]:
     for number in range(count):
-        tree = _as_step(grow(cells, binning, depth), number, step_size)
-        cells = _residuals(tree, cells)
+        tree = _as_step(_grow(partial(_histograms_within, block), binning, depth), number, step_size)
+        block = _residuals(_leaves(tree), block)
         yield tree
 
 
 def _boost_across(blocks: RDD, binning: Binning, depth: int, count: int, step_size: float) -> Iterator[Tree]:
     """Residuals stay in their partitions, and one job adds up the histograms of each level."""
-    cached = [blocks.persist(StorageLevel.MEMORY_AND_DISK)]
+    # Serialized blocks would be decompressed again by every job.
+    cached = [blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)]
     try:
         for number in range(count):
-            tree, nodes = Tree(binning, depth), np.array([0])
-            while len(nodes):
-                histograms = cached[-1].map(partial(_histograms, tree, nodes)).reduce(np.add)
-                nodes, _ = tree.split(nodes, tree.depth, histograms)
-            yield _as_step(tree, number, step_size)
+            tree = _as_step(_grow(partial(_histograms_across, cached[-1]), binning, depth), number, step_size)
+            yield tree
             if len(cached) > 1:
                 cached.pop(0).unpersist()
-            cached.append(cached[-1].map(partial(_residuals, tree)).persist(StorageLevel.MEMORY_AND_DISK))
+            residuals = cached[-1].map(partial(_residuals, _leaves(tree)))
+            cached.append(residuals.persist(StorageLevel.MEMORY_AND_DISK_DESER))
             if number % TREES_PER_CHECKPOINT == 0:
                 cached[-1].checkpoint()
     finally:

@@ -38,9 +38,9 @@ class EnsembleParams(HasInputCols, HasLabelCol, HasPredictionCol, HasSeed):
         return F.array(*(F.col(name).cast("double") for name in self.getInputCols()))
 
 
-def partition_count(rows: int) -> int:
+def partition_count(rows: int, rows_per_start: int = _ROWS_PER_START) -> int:
     """Scanning gets faster with more partitions and merging their histograms slower, hence the square root."""
-    return math.ceil(max(math.sqrt(rows / _ROWS_PER_START), rows / ROWS_PER_TASK))
+    return math.ceil(max(math.sqrt(rows / rows_per_start), rows / ROWS_PER_TASK))
 
 
 def _thresholds(counts: Sequence[tuple[float, int]], bins: int) -> list[float]:

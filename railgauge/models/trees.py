@@ -90,6 +90,25 @@ class Tree:
     def predict(self, bins: np.ndarray) -> np.ndarray:
         return self.value.take(self.leaves_of(bins))
 
+    def halves(self, parents: np.ndarray, boxes: np.ndarray) -> np.ndarray:
+        """The bins that the rows of each child can have, given those of its parent."""
+        starts, bins = self.binning.starts, np.arange(len(self.gains))
+        column = self.column[parents, None]
+        low = starts[column] + self.low[parents, None]
+        inside = (bins >= low) & (bins <= low + self.span[parents, None])
+        of_others = (bins < starts[column]) | (bins >= starts[column + 1])
+        return np.stack([boxes & ~inside, boxes & (inside | of_others)], axis=1).reshape(-1, len(bins))
+
+    def leaf_boxes(self) -> tuple[np.ndarray, np.ndarray]:
+        """For each leaf, the bins that its rows can have, and its value."""
+        nodes, boxes, leaves = np.array([0]), np.ones((1, len(self.gains)), bool), []
+        while len(nodes):
+            is_leaf = self.child[nodes] == nodes
+            leaves.append((boxes[is_leaf], self.value[nodes[is_leaf]]))
+            parents = nodes[~is_leaf]
+            nodes, boxes = (self.child[parents, None] + [0, 1]).ravel(), self.halves(parents, boxes[~is_leaf])
+        return tuple(map(np.concatenate, zip(*leaves)))
+
     def histograms(self, nodes: np.ndarray, at: np.ndarray, cells: Cells) -> np.ndarray:
         """The weights and the sums by node and bin, over the cells that are ``at`` one of ``nodes``."""
         size = len(self.gains)
