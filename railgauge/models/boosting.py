@@ -31,6 +31,9 @@ TREES_PER_CHECKPOINT = 20
 # Starting a task and merging its histograms takes about as long as scanning this many bundled cells.
 _CELLS_PER_START = 200_000
 
+# Given the boxes of some nodes, their weights and sums by node and bin.
+_Histograms = Callable[[np.ndarray], np.ndarray]
+
 
 class _Block(NamedTuple):
     """The cells of a partition, with the number of trips and the sum of the residuals in each."""
@@ -111,44 +114,69 @@ def _histograms_across(blocks: RDD, boxes: np.ndarray) -> np.ndarray:
     return blocks.map(lambda block: box_histograms(words, count, *block)).reduce(np.add)
 
 
-def _grow(histograms_of: Callable[[np.ndarray], np.ndarray], binning: Binning, depth: int) -> Tree:
-    """Only the lighter child of each split is added up. The other one has what is left of their parent."""
+def _grow(histograms_of: _Histograms, binning: Binning, depth: int) -> tuple[Tree, np.ndarray]:
+    """Only the lighter child of each split is added up. The other one has what is left of their parent.
+
+    Besides the tree, returns the sum of its predictions by bin, as they are before its last splits.
+    """
     tree, everything = Tree(binning, depth), np.ones((1, binning.starts[-1]), bool)
-    waiting = [(np.array([0]), 0, everything, histograms_of(everything))]
+    waiting, predicted = [(np.array([0]), 0, everything, histograms_of(everything))], np.zeros(binning.starts[-1])
     while waiting:
         nodes, level, boxes, histograms = waiting.pop()
         children, (weights, _) = tree.split(nodes, level, histograms)
+        goes_on = np.isin(tree.child[nodes], children)
+        predicted += (tree.value[nodes, None] * histograms[0])[~goes_on].sum(axis=0)
         if not len(children):
             continue
-        is_split = tree.child[nodes] != nodes
-        boxes = tree.halves(nodes[is_split], boxes[is_split])
+        boxes = tree.halves(nodes[goes_on], boxes[goes_on])
         lighter = np.arange(0, len(children), 2) + (weights[1::2] < weights[::2])
         both = np.empty((2, *boxes.shape))
         both[:, lighter] = histograms_of(boxes[lighter])
-        both[:, lighter ^ 1] = histograms[:, is_split] - both[:, lighter]
+        both[:, lighter ^ 1] = histograms[:, goes_on] - both[:, lighter]
         # Rounding must leave no sum in a bin without trips.
         both[1] *= both[0] > 0
         for first in range(0, len(children), NODES_PER_WORD):
             some = slice(first, first + NODES_PER_WORD)
             waiting.append((children[some], level + 1, boxes[some], both[:, some]))
-    return tree
+    return tree, predicted
+
+
+def _grow_ahead(histograms_of: _Histograms, guess: Tree, depth: int, rate: float) -> tuple[Tree, Tree]:
+    """Add up the root as the two halves of a guessed split, which spares the next level's job if the guess is right.
+
+    The guess never affects which split is taken. Returns the tree and the guess for the tree after it, whose
+    residuals are less by ``rate`` times this one's predictions.
+    """
+    halves, _ = guess.leaf_boxes()
+    parts = histograms_of(halves)
+    root = parts.sum(axis=1, keepdims=True)
+    known = {box.tobytes(): parts[:, [at]] for at, box in enumerate(halves)} | {halves.any(axis=0).tobytes(): root}
+
+    def known_or_added(boxes: np.ndarray) -> np.ndarray:
+        return known[key] if (key := boxes.tobytes()) in known else histograms_of(boxes)
+
+    tree, predicted = _grow(known_or_added, guess.binning, depth)
+    following = Tree(guess.binning, 1)
+    following.split(np.array([0]), 0, np.stack([root[0], root[1] - rate * predicted]))
+    return tree, following
 
 
 def _boost_within(block: _Block, binning: Binning, depth: int, count: int, step_size: float) -> Iterator[Tree]:
     for number in range(count):
-        tree = _as_step(_grow(partial(_histograms_within, block), binning, depth), number, step_size)
+        tree, _ = _grow(partial(_histograms_within, block), binning, depth)
+        yield _as_step(tree, number, step_size)
         block = _residuals(_leaves(tree), block)
-        yield tree
 
 
 def _boost_across(blocks: RDD, binning: Binning, depth: int, count: int, step_size: float) -> Iterator[Tree]:
     """Residuals stay in their partitions, and one job adds up the histograms of each level."""
     # Serialized blocks would be decompressed again by every job.
-    cached = [blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)]
+    cached, guess = [blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)], Tree(binning, 1)
     try:
         for number in range(count):
-            tree = _as_step(_grow(partial(_histograms_across, cached[-1]), binning, depth), number, step_size)
-            yield tree
+            rate = 2 * step_size if number else 1
+            tree, guess = _grow_ahead(partial(_histograms_across, cached[-1]), guess, depth, rate)
+            yield _as_step(tree, number, step_size)
             if len(cached) > 1:
                 cached.pop(0).unpersist()
             residuals = cached[-1].map(partial(_residuals, _leaves(tree)))

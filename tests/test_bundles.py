@@ -6,6 +6,8 @@ import pytest
 from railgauge.models import boosting
 from railgauge.models.bundles import as_words, box_histograms, bundled, narrow
 from railgauge.models.trees import Binning, Cells, grow
+from railgauge.runtime import shared_folder
+from tests.journeys import fewer_jobs_than
 
 # Hour, rush hour and distance, then the two stations of a route.
 BINNING = Binning([np.arange(23) + 0.5, [0.5], np.arange(99) + 0.5], [300, 300])
@@ -54,3 +56,21 @@ def test_a_level_below_the_root_adds_up_at_most_half_of_the_trips(monkeypatch):
     monkeypatch.setattr(boosting, "box_histograms", counting)
     list(boosting._boost_within(as_block(cells), BINNING, 7, 1, 0.1))
     assert len(added) == 7 and added[0] == cells.weights.sum() >= 2 * max(added[1:])
+
+
+def test_guessed_roots_spare_jobs_and_change_no_tree(spark):
+    cells, count, depth = some_cells(5000), 10, 5
+    shared_folder(spark)
+    blocks = spark.sparkContext.parallelize([as_block(cells.take(np.arange(at, 5000, 2))) for at in (0, 1)], 2)
+    with fewer_jobs_than(spark, count * depth - 2):
+        trees = list(boosting._boost_across(blocks, BINNING, depth, count, 0.1))
+    for tree, expected in zip(trees, boosting._boost_within(as_block(cells), BINNING, depth, count, 0.1), strict=True):
+        np.testing.assert_allclose(tree.predict(cells.bins), expected.predict(cells.bins), atol=1e-9)
+
+
+def test_a_wrong_guess_of_the_root_changes_no_tree():
+    cells = some_cells(5000)
+    wrong = grow(cells._replace(sums=cells.weights * cells.bins[:, 1]), BINNING, 1)
+    tree, _ = boosting._grow_ahead(lambda boxes: boosting._histograms_within(as_block(cells), boxes), wrong, 4, 1)
+    assert tree.column[0] != wrong.column[0]
+    np.testing.assert_allclose(tree.predict(cells.bins), grow(cells, BINNING, 4).predict(cells.bins))
