@@ -7,9 +7,9 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-from pyspark import RDD, StorageLevel
+from pyspark import RDD, Broadcast, StorageLevel
 from pyspark.ml.param.shared import HasMaxIter, HasStepSize
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railgauge.models import ensembles
@@ -20,6 +20,7 @@ from railgauge.models.bundles import (
     box_bits,
     box_histograms,
     box_numbers,
+    box_values,
     bundled,
     narrow,
 )
@@ -30,6 +31,8 @@ from railgauge.runtime import checkpoint_and_measure
 TREES_PER_CHECKPOINT = 20
 # Starting a task and merging its histograms takes about as long as scanning this many bundled cells.
 _CELLS_PER_START = 200_000
+# Deeper trees have so many leaves that walking down to one is quicker than testing them all.
+_MOST_DEPTH_FOR_BOXES = 7
 
 # Given the boxes of some nodes, their weights and sums by node and bin.
 _Histograms = Callable[[np.ndarray], np.ndarray]
@@ -50,10 +53,22 @@ class _BoostingParams(EnsembleParams, HasMaxIter, HasStepSize):
 class BoostedModel(EnsembleModel, _BoostingParams):
     """Trees that each correct the sum of those before them."""
 
+    _shared_leaves: Broadcast | None = None
+
     def first(self, count: int) -> "BoostedModel":
         """The model that a fit of only ``count`` trees gives."""
         return self._copyValues(BoostedModel(self.trees[:count])).setParams(maxIter=count)
 
+    def _sum_of_trees(self, spark: SparkSession) -> Callable[[np.ndarray], np.ndarray]:
+        """A row's leaves in all trees are found together, by the bits that its bins have in common."""
+        if any(tree.depth > _MOST_DEPTH_FOR_BOXES for tree in self.trees):
+            return super()._sum_of_trees(spark)
+        if self._shared_leaves is None:
+            words, values = zip(*(part for tree in self.trees for part in _leaves(tree)))
+            self._shared_leaves = spark.sparkContext.broadcast((np.column_stack(words), np.stack(values)))
+        leaves, binning = self._shared_leaves, self.trees[0].binning
+        return lambda bins: box_values(*leaves.value, bundled(bins, binning))
+
 
 class BoostedRegressor(EnsembleRegressor, _BoostingParams):
     """Takes the steps of MLlib's ``GBTRegressor``: a tree of the labels, then trees of the loss's gradient."""

@@ -18,6 +18,8 @@ from railgauge.models.trees import Binning
 NODES_PER_WORD = 64
 # A bundle pays as long as its combinations are far fewer than the cells.
 _CELLS_PER_COMBINATION = 24
+# This many words stay in the processor's cache while each bundle narrows them down.
+_WORDS_AT_ONCE = 12_000
 
 
 class Bundle(NamedTuple):
@@ -29,7 +31,7 @@ class Bundle(NamedTuple):
 
 def narrow(counts: np.ndarray) -> np.ndarray:
     """Whole numbers in the smallest type that holds them."""
-    return counts.astype(np.min_scalar_type(int(counts.max())))
+    return counts.astype(np.min_scalar_type(int(counts.max(initial=0))))
 
 
 def bundled(bins: np.ndarray, binning: Binning) -> list[Bundle]:
@@ -80,3 +82,17 @@ def box_histograms(words: np.ndarray, count: int, bundles: list[Bundle], *amount
         for total, amount in zip(totals, by_combination):
             total += np.bincount(places, np.tile(amount[found], len(bins)), len(total))
     return totals.reshape(len(amounts), count, -1)
+
+
+def box_values(words: np.ndarray, values: np.ndarray, bundles: list[Bundle]) -> np.ndarray:
+    """For each cell, the sum over the boxes that hold it. Each column of ``words`` has a row of ``values`` by bit."""
+    tables = [(np.bitwise_and.reduce(words[bins]), codes) for bins, codes in bundles]
+    totals, starts = np.empty(len(bundles[0].codes)), np.arange(0, values.size, values.shape[1])
+    step = max(_WORDS_AT_ONCE // len(values), 1)
+    for first in range(0, len(totals), step):
+        rows = slice(first, first + step)
+        bits, *others = (table.take(codes[rows], axis=0) for table, codes in tables)
+        for other in others:
+            bits &= other
+        totals[rows] = values.take(starts + box_numbers(bits)).sum(axis=1)
+    return totals

@@ -1,7 +1,7 @@
 """What ensembles of trees share as stages of an ML pipeline: their settings, bins, scoring and saved form."""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -111,13 +111,17 @@ class EnsembleModel(Model, EnsembleParams, MLReadable, MLWritable):
             self._broadcast = spark.sparkContext.broadcast(self.trees)
         return self._broadcast
 
+    def _sum_of_trees(self, spark: SparkSession) -> Callable[[np.ndarray], np.ndarray]:
+        """What tasks call on the bins of their rows."""
+        trees = self._shared_trees(spark)
+        return lambda bins: sum(tree.predict(bins) for tree in trees.value)
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        trees, bounds = self._shared_trees(dataset.sparkSession), self.bounds
+        sum_of_trees, binning, bounds = self._sum_of_trees(dataset.sparkSession), self.trees[0].binning, self.bounds
 
         @F.arrow_udf("double")
         def predict(inputs: pa.Array) -> pa.Array:
-            bins = _binned(inputs, trees.value[0].binning)
-            total = sum(tree.predict(bins) for tree in trees.value)
+            total = sum_of_trees(_binned(inputs, binning))
             return pa.array(total.clip(*bounds) if bounds else total)
 
         return dataset.withColumn(self.getPredictionCol(), predict(self._inputs()))

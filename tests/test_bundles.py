@@ -5,7 +5,7 @@ import pytest
 
 from railgauge.models import boosting
 from railgauge.models.bundles import as_words, box_histograms, bundled, narrow
-from railgauge.models.trees import Binning, Cells, grow
+from railgauge.models.trees import Binning, Cells, Tree, grow
 from railgauge.runtime import shared_folder
 from tests.journeys import fewer_jobs_than
 
@@ -74,3 +74,17 @@ def test_a_wrong_guess_of_the_root_changes_no_tree():
     tree, _ = boosting._grow_ahead(lambda boxes: boosting._histograms_within(as_block(cells), boxes), wrong, 4, 1)
     assert tree.column[0] != wrong.column[0]
     np.testing.assert_allclose(tree.predict(cells.bins), grow(cells, BINNING, 4).predict(cells.bins))
+
+
+@pytest.mark.parametrize("depth", [0, 3, 7, 9])
+def test_shallow_trees_are_scored_without_a_walk_and_all_as_by_one(spark, monkeypatch, depth):
+    trees = list(boosting._boost_within(as_block(some_cells(5000)), BINNING, depth, 12, 0.1))
+    unseen = np.random.default_rng(5).integers(0, BINNING.widths, (3000, 5)).astype(BINNING.dtype)
+    bins = np.vstack([unseen, some_cells(5000).bins])
+    expected = sum(tree.predict(bins) for tree in trees)
+    if depth <= 7:
+        monkeypatch.setattr(Tree, "descend", None)
+    score = boosting.BoostedModel(trees)._sum_of_trees(spark)
+    np.testing.assert_allclose(score(bins), expected, atol=1e-9)
+    for some in (slice(0), slice(1), slice(7, None, 3)):
+        assert score(bins[some]).tolist() == score(bins)[some].tolist()
