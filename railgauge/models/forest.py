@@ -14,6 +14,7 @@ from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from railgauge.models.bundles import NODES_PER_WORD, as_words, box_histograms, bundled
 from railgauge.models.ensembles import EnsembleModel, EnsembleParams, EnsembleRegressor, partition_count
 from railgauge.models.trees import Binning, Cells, Tree, grow
 
@@ -53,7 +54,7 @@ class ForestRegressor(EnsembleRegressor, _ForestParams):
         rows = dataset.select(*order, label).repartitionByRange(partition_count(size), *order)
         # A double holds 53 bits exactly.
         seed = F.shiftrightunsigned(F.xxhash64(key, F.lit("resample"), F.lit(self.getSeed())), 11)
-        blocks = self._blocks(rows.sortWithinPartitions(*order), binning, seed, label).map(_by_cell)
+        blocks = self._blocks(rows.sortWithinPartitions(*order), binning, seed, label).map(partial(_by_cell, binning))
         blocks.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             cells, trees = blocks.map(lambda block: len(block[0])).sum(), []
@@ -67,37 +68,37 @@ class ForestRegressor(EnsembleRegressor, _ForestParams):
         return self._copyValues(ForestModel(trees, bounds))
 
 
-def _by_cell(block: tuple) -> tuple:
-    """The bins of each run of equal rows, and each row's run, seed and label."""
+def _by_cell(binning: Binning, block: tuple) -> tuple:
+    """The bins of each run of equal rows, plain and bundled, and each row's run, seed and label."""
     bins, seeds, labels = block
     is_first = np.append(True, (bins[1:] != bins[:-1]).any(axis=1))
-    return bins[is_first], np.cumsum(is_first) - 1, seeds.astype(np.uint64), labels
+    return bins[is_first], bundled(bins[is_first], binning), np.cumsum(is_first) - 1, seeds.astype(np.uint64), labels
 
 
 def _resample(block: tuple, number: int) -> Cells:
-    """The cells of one resample. How often it draws a row follows from its number and the row's seed alone."""
-    bins, cell, seeds, labels = block
+    """All cells as one resample weighs them. How often it draws a row follows from its number and the row's seed."""
+    bins, _, cell, seeds, labels = block
     mixed = seeds + np.uint64(number // 2 * 0x9E3779B97F4A7C15 % 2**64)
     for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
         mixed = (mixed ^ (mixed >> np.uint64(shift))) * np.uint64(factor)
     # Pairs of resamples draw from opposite ends, so a row's chance weight evens out over even a few trees.
     draws = _DRAWS[(~mixed if number % 2 else mixed) >> np.uint64(48)]
-    cells = Cells(bins, np.bincount(cell, draws), np.bincount(cell, draws * labels))
-    return cells.take(np.flatnonzero(cells.weights))
+    return Cells(bins, np.bincount(cell, draws), np.bincount(cell, draws * labels))
 
 
-def _histograms(trees: dict[int, Tree], nodes: dict[int, np.ndarray], block: tuple) -> Iterator[tuple]:
-    """For each tree, the weights, sums and numbers of cells by node and bin."""
-    for number, own in nodes.items():
-        tree, cells = trees[number], _resample(block, number)
-        at, ones = tree.leaves_of(cells.bins), np.ones(len(cells.bins))
-        sizes, _ = tree.histograms(own, at, cells._replace(weights=ones))
-        yield number, np.stack([*tree.histograms(own, at, cells), sizes])
+def _histograms(boxes: dict[int, np.ndarray], block: tuple) -> Iterator[tuple]:
+    """For each tree, the weights, sums and numbers of drawn cells by box and bin."""
+    for number, own in boxes.items():
+        _, weights, sums = _resample(block, number)
+        parts = np.split(own, range(NODES_PER_WORD, len(own), NODES_PER_WORD))
+        totals = [box_histograms(as_words(part), len(part), block[1], weights, sums, weights > 0) for part in parts]
+        yield number, np.concatenate(totals, axis=1)
 
 
 def _branches(trees: dict[int, Tree], depths: dict[tuple[int, int], int], block: tuple) -> Iterator[tuple]:
     for number, tree in trees.items():
         cells = _resample(block, number)
+        cells = cells.take(np.flatnonzero(cells.weights > 0))
         leaves = tree.leaves_of(cells.bins)
         for leaf in np.flatnonzero(np.bincount(leaves)).tolist():
             if (number, leaf) in depths:
@@ -107,15 +108,16 @@ def _branches(trees: dict[int, Tree], depths: dict[tuple[int, int], int], block:
 def _split_large_nodes(blocks: RDD, trees: dict[int, Tree], depth: int) -> dict[tuple[int, int], int]:
     """Grow all trees by one level a job. Returns the depth that is left below each small node, by tree and node."""
     large, depths, level = dict.fromkeys(trees, np.array([0])), {}, 0
+    boxes = {number: tree.leaf_boxes()[0] for number, tree in trees.items()}
     while large:
-        totals = blocks.flatMap(partial(_histograms, trees, large)).reduceByKey(np.add).collect()
-        nodes, large = large, {}
-        for number, histograms in totals:
-            children, (_, _, sizes) = trees[number].split(nodes[number], level, histograms)
+        for number, histograms in blocks.flatMap(partial(_histograms, boxes)).reduceByKey(np.add).collect():
+            tree, nodes, own = trees[number], large.pop(number), boxes.pop(number)
+            children, (_, _, sizes) = tree.split(nodes, level, histograms)
             is_large = sizes > CELLS_PER_BRANCH
             depths |= {(number, child): depth - level - 1 for child in children[~is_large].tolist()}
             if is_large.any():
-                large[number] = children[is_large]
+                is_split = tree.child[nodes] != nodes
+                large[number], boxes[number] = children[is_large], tree.halves(nodes[is_split], own[is_split])[is_large]
         level += 1
     return depths
 

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from railgauge.models import boosting
+from railgauge.models import boosting, forest
 from railgauge.models.bundles import as_words, box_histograms, bundled, narrow
 from railgauge.models.trees import Binning, Cells, Tree, grow
 from railgauge.runtime import shared_folder
@@ -88,3 +88,14 @@ def test_shallow_trees_are_scored_without_a_walk_and_all_as_by_one(spark, monkey
     np.testing.assert_allclose(score(bins), expected, atol=1e-9)
     for some in (slice(0), slice(1), slice(7, None, 3)):
         assert score(bins[some]).tolist() == score(bins)[some].tolist()
+
+
+def test_a_forest_adds_up_more_large_nodes_than_a_word_holds_from_its_bundles():
+    rows = some_cells(5000)
+    block, tree = forest._by_cell(BINNING, (rows.bins, np.arange(5000.0), rows.sums)), grow(rows, BINNING, 8)
+    (boxes, _), cells = tree.leaf_boxes(), forest._resample(block, 3)
+    at = tree.leaves_of(cells.bins)
+    sizes, _ = tree.histograms(np.unique(at), at, cells._replace(weights=np.sign(cells.weights)))
+    ((number, found),) = forest._histograms({3: boxes}, block)
+    assert number == 3 and len(boxes) > 128 and not cells.weights.all()
+    np.testing.assert_allclose(found, [*tree.histograms(np.unique(at), at, cells), sizes])
