@@ -61,7 +61,7 @@ def cross_validate(
     """Test each candidate on each fold after fitting it on the others. There is no result if a fold is empty.
 
     A trip's fold depends on its id alone. A shorter ensemble is the start of a longer one, so only the longest of
-    each depth is fitted, and all those fits run side by side.
+    each depth is fitted. All those fits run side by side, and each tests all its lengths in one pass over its fold.
     """
     if folds < 2 or not candidates:
         raise ValueError("Cross-validation needs a candidate and at least two folds")
@@ -75,9 +75,11 @@ def cross_validate(
     def error_by_tree_count(depth: int, fold: int) -> dict[int, float]:
         model = fit_regressor(longest[depth].regressor(), trips.where(F.col("fold") != fold), encoder)
         validation = encoder.transform(trips.where(F.col("fold") == fold))
-        error = F.avg(F.abs(F.col(LABEL) - F.col(PREDICTION)))
-        counts = {candidate.tree_count for candidate in candidates if candidate.max_depth == depth}
-        return {count: model.first(count).transform(validation).agg(error).first()[0] for count in counts}
+        counts = sorted({candidate.tree_count for candidate in candidates if candidate.max_depth == depth})
+        for count in counts:
+            validation = model.first(count).transform(validation).withColumnRenamed(PREDICTION, f"after_{count}")
+        errors = (F.avg(F.abs(F.col(LABEL) - F.col(f"after_{count}"))) for count in counts)
+        return dict(zip(counts, validation.agg(*errors).first()))
 
     fits = list(product(longest, sizes))
     curves = dict(zip(fits, run_together(trips.sparkSession, *(partial(error_by_tree_count, *fit) for fit in fits))))

@@ -4,7 +4,8 @@ import pytest
 from pyspark.ml.regression import GBTRegressor
 
 from railgauge.models import boosting
-from railgauge.models.regressors import default_regressors, fit_and_predict
+from railgauge.models.regressors import TrainingData, default_regressors, fit_and_predict
+from railgauge.models.tuning import Candidate, cross_validate
 from railgauge.plans.travel_model import build_features
 from railgauge.queries import trips
 from tests.journeys import MEASURED, add_network, fewer_jobs_than
@@ -34,3 +35,12 @@ def test_many_partitions_give_the_model_of_one(landing, monkeypatch):
     monkeypatch.setattr(boosting, "partition_count", lambda rows: 3)
     monkeypatch.setattr(boosting, "TREES_PER_CHECKPOINT", 2)
     assert_same_rows(fit_and_predict(features, regressor), together)
+
+
+def test_candidates_that_differ_only_in_length_are_tested_in_one_pass(spark, landing):
+    data = TrainingData.of(build_features(add_network(landing).inputs))
+    with fewer_jobs_than(spark, 30):
+        together = cross_validate(data, [Candidate(count, 3) for count in range(1, 9)], folds=2)
+    alone = cross_validate(data, [Candidate(4, 3)], folds=2)
+    assert together.errors[Candidate(4, 3)] == pytest.approx(alone.errors[Candidate(4, 3)])
+    assert together.best == Candidate(8, 3)
