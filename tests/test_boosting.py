@@ -1,12 +1,17 @@
 """Boosting takes MLlib's steps in few jobs, and gives the same model over any number of partitions."""
 
+from unittest import mock
+
 import pytest
+from pyspark import RDD
 from pyspark.ml.regression import GBTRegressor
 
 from railgauge.models import boosting
+from railgauge.models.evaluation import residual_summary
 from railgauge.models.regressors import TrainingData, default_regressors, fit_and_predict
+from railgauge.models.store import ModelStore
 from railgauge.models.tuning import Candidate, cross_validate
-from railgauge.plans.travel_model import build_features
+from railgauge.plans.travel_model import build_features, train_travel_model
 from railgauge.queries import trips
 from tests.journeys import MEASURED, add_network, fewer_jobs_than
 from tests.support import assert_same_rows, tuples
@@ -44,3 +49,16 @@ def test_candidates_that_differ_only_in_length_are_tested_in_one_pass(spark, lan
     alone = cross_validate(data, [Candidate(4, 3)], folds=2)
     assert together.errors[Candidate(4, 3)] == pytest.approx(alone.errors[Candidate(4, 3)])
     assert together.best == Candidate(8, 3)
+
+
+def test_residuals_are_the_same_when_partitions_share_fewer_jobs_than_levels(spark, landing, tmp_path, monkeypatch):
+    inputs, store = add_network(landing).inputs, ModelStore(spark, str(tmp_path / "model"))
+    regressors = {"boosted": default_regressors()["boosted"].setMaxIter(12)}
+    train_travel_model(inputs, store, regressors)
+    together = tuples(residual_summary(store.table("held_out")))
+    monkeypatch.setattr(boosting, "ROWS_PER_TASK", 100)
+    monkeypatch.setattr(boosting, "partition_count", lambda rows: 2)
+    with mock.patch.object(RDD, "reduce", autospec=True, side_effect=RDD.reduce) as adding_up:
+        train_travel_model(inputs, store, regressors)
+    assert 0 < adding_up.call_count < sum(tree.depth for tree in store.load().stages[-1].trees)
+    assert_same_rows(residual_summary(store.table("held_out")), together)
