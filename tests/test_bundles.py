@@ -99,3 +99,8 @@ def test_a_forest_adds_up_more_large_nodes_than_a_word_holds_from_its_bundles():
     ((number, found),) = forest._histograms({3: boxes}, block)
     assert number == 3 and len(boxes) > 128 and not cells.weights.all()
     np.testing.assert_allclose(found, [*tree.histograms(np.unique(at), at, cells), sizes])
+
+
+@pytest.mark.parametrize(("cells", "tasks"), [(600_000, 2), (1_800_000, 4), (3_000_000, 6), (100_000_000, 200)])
+def test_each_of_the_many_jobs_starts_few_tasks_of_bounded_size(cells, tasks):
+    assert boosting.partition_count(cells) == tasks and cells / tasks <= boosting.ROWS_PER_TASK
