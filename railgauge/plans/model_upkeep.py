@@ -4,13 +4,20 @@ import logging
 import time
 from datetime import date
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railgauge.models.encoding import fit_encoder
 from railgauge.models.evaluation import error_metrics
-from railgauge.models.regressors import PREDICTION, FittedModel, TrainingData, fit_regressor, regressor_like
+from railgauge.models.regressors import (
+    PREDICTION,
+    FittedModel,
+    TrainingData,
+    default_regressors,
+    fit_regressor,
+    regressor_like,
+)
 from railgauge.models.store import ModelStore
 from railgauge.operators import trips
 from railgauge.operators.columns import small_table
@@ -24,21 +31,24 @@ _RESULTS = "model_name string, train_size bigint, test_size bigint, mae double,
 
 
 def refresh_travel_model(
-    inputs: TableSource, store: ModelStore, first_test_date: date, source: TableSource | None = None
+    inputs: TableSource,
+    store: ModelStore,
+    first_test_date: date,
+    source: TableSource | None = None,
+    origin: ModelStore | None = None,
 ) -> DataFrame:
     """Compare the model in use with a successor and with the mean, and put the successor in use if it beats both.
 
     The successor has the kind and settings of the model in use, but learns from the route measurements before
     ``first_test_date``. All three are tested on the later ones, as a model in use only ever meets the future.
     Measurements come from ``source``, such as a warehouse, or else from ``inputs``. If no model is saved, one is
-    first trained on the trips.
+    first trained on the trips. Given an ``origin``, that model is found or trained there, and copied to ``store``.
 
     The model's folder gains the reports ``refresh_results``, which is returned and has the decision in its notes,
     and ``unusable_measurements``. Without a model, or if either side is empty, there are no results. A run that
     is stopped or whose successor loses leaves the model in use as it was.
     """
     spark, stations = store.folder.spark, inputs.read("stations")
-    ensure_model(inputs, store)
     measured = trips.trips_of_measurements((source or inputs).read("travel_times"), stations)
     unusable = store.report("unusable_measurements")
     data, _ = run_together(
@@ -46,6 +56,7 @@ def refresh_travel_model(
         lambda: TrainingData.split_at(build_features(inputs, measured.where(F.col(trips.LABEL) > 0)), first_test_date),
         lambda: unusable.replace(trips.unusable_measurements(measured, stations)),
     )
+    early = {} if store.exists() else _provide_model(inputs, store, origin or store, data)
     results, decision = store.report("refresh_results"), {"first_test_date": str(first_test_date), "active": "current"}
     if not (store.exists() and data.train_size and data.test_size):
         log.warning("Nothing to compare: %d measurements to train on and %d to test", data.train_size, data.test_size)
@@ -53,7 +64,7 @@ def refresh_travel_model(
         return results.read()
 
     current = store.load()
-    successor = _fit_successor(current, data)
+    successor = early.get(store.record()["model_name"]) or _fit_successor(regressor_like(current.stages[-1]), data)
     errors = _test_errors(data, {"current": current, "successor": successor.pipeline})
     if errors["successor"]["mae"] < min(errors["current"]["mae"], errors["mean"]["mae"]):
         decision["active"] = "successor"
@@ -72,10 +83,32 @@ def refresh_travel_model(
     return results.read()
 
 
-def _fit_successor(current: PipelineModel, data: TrainingData) -> FittedModel:
+def _provide_model(
+    inputs: TableSource, store: ModelStore, origin: ModelStore, data: TrainingData
+) -> dict[str, FittedModel]:
+    """Put the model of ``origin`` in use. Returns, by model name, what was fitted on ``data`` while it was trained.
+
+    Boosting mostly waits for its many short jobs, so two fits side by side take little longer than one. A boosted
+    successor is therefore fitted before the winner is known, and is of no use if another kind wins.
+    """
+    regressors, early = default_regressors(), {}
+    if data.train_size and data.test_size and not origin.exists():
+        _, early["boosted"] = run_together(
+            store.folder.spark,
+            lambda: ensure_model(inputs, origin, regressors),
+            lambda: _fit_successor(regressors["boosted"], data),
+        )
+    else:
+        ensure_model(inputs, origin)
+    if origin is not store and origin.exists():
+        store.adopt(origin)
+    return early
+
+
+def _fit_successor(regressor: Estimator, data: TrainingData) -> FittedModel:
     """Its indicators come from the training side alone, so stations that opened later are unseen, as in use."""
     started, encoder = time.perf_counter(), fit_encoder(data.training_trips)
-    model = fit_regressor(regressor_like(current.stages[-1]), data.training_trips, encoder)
+    model = fit_regressor(regressor, data.training_trips, encoder)
     return FittedModel(PipelineModel([*encoder.stages, model]), time.perf_counter() - started)
 
 

@@ -139,10 +139,7 @@ def refresh_travel_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = InputFolder(spark, data_dir)
     trained, own = _model_store(inputs), ModelStore(spark, new_workspace(spark))
-    travel_model.ensure_model(inputs, trained)
-    if trained.exists():
-        own.adopt(trained)
-    return model_upkeep.refresh_travel_model(inputs, own, FIRST_TEST_DATE)
+    return model_upkeep.refresh_travel_model(inputs, own, FIRST_TEST_DATE, origin=trained)
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
