@@ -26,7 +26,7 @@ from railgauge.models.bundles import (
 )
 from railgauge.models.ensembles import ROWS_PER_TASK, EnsembleModel, EnsembleParams, EnsembleRegressor
 from railgauge.models.trees import Binning, Tree
-from railgauge.runtime import checkpoint_and_measure
+from railgauge.runtime import checkpoint_and_measure, expect_short_tasks
 
 TREES_PER_CHECKPOINT = 20
 # Starting a task and merging its histograms takes about as long as scanning this many bundled cells.
@@ -124,9 +124,13 @@ def _histograms_within(block: _Block, boxes: np.ndarray) -> np.ndarray:
     return box_histograms(as_words(boxes), len(boxes), *block)
 
 
+def _share_of_histograms(words: np.ndarray, count: int, block: _Block) -> np.ndarray:
+    expect_short_tasks()
+    return box_histograms(words, count, *block)
+
+
 def _histograms_across(blocks: RDD, boxes: np.ndarray) -> np.ndarray:
-    words, count = as_words(boxes), len(boxes)
-    return blocks.map(lambda block: box_histograms(words, count, *block)).reduce(np.add)
+    return blocks.map(partial(_share_of_histograms, as_words(boxes), len(boxes))).reduce(np.add)
 
 
 def _grow(histograms_of: _Histograms, binning: Binning, depth: int) -> tuple[Tree, np.ndarray]:

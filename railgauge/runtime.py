@@ -1,10 +1,12 @@
 """The Spark session and the few cluster facilities that jobs share."""
 
+import gc
 import posixpath
 import tempfile
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from typing import TypeVar
 from urllib.parse import urlparse
 
@@ -80,6 +82,17 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
+@cache
+def expect_short_tasks() -> None:
+    """Called in a task, keeps all that its Python worker has loaded so far out of later garbage collections.
+
+    A reused worker collects garbage after every task, and going through the objects of pandas and PySpark takes
+    several times as long as a short task. This acts once in each worker, so later garbage is collected as usual.
+    """
+    gc.collect()
+    gc.freeze()
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Submit independent Spark actions side by side and return their results in order.
 
