@@ -15,6 +15,10 @@ _TOLERANCE = 1e-9
 _NODES_AT_ONCE = 256
 # This many cells stay in the processor's cache while each of their inputs is counted.
 _CELLS_AT_ONCE = 16_384
+# Fewer cells are added up about as quickly as one histogram is subtracted from another.
+_LEAST_CELLS_TO_SUBTRACT = 64
+# A sum that is a smaller share of its parent's, as beside an outlier, would lose digits as a difference.
+_LEAST_SHARE_TO_SUBTRACT = 0.25
 
 
 class Binning:
@@ -162,17 +166,38 @@ class Tree:
         self.depth = max(self.depth, self.max_depth - branch.max_depth + branch.depth)
 
 
+def _sibling_histograms(
+    tree: Tree, nodes: np.ndarray, at: np.ndarray, cells: Cells, sums: np.ndarray, of_parents: np.ndarray
+) -> np.ndarray:
+    """The histograms of pairs of children with these ``sums``. The larger one has what is left of their parent."""
+    places = at - nodes[0]
+    sizes = np.bincount(places, minlength=len(nodes))
+    larger = np.arange(0, len(nodes), 2) + (sizes[1::2] > sizes[::2])
+    keeps_digits = np.abs(sums[larger]) >= _LEAST_SHARE_TO_SUBTRACT * np.abs(of_parents[1]).max(axis=1)
+    spared = larger[keeps_digits & (sizes[larger] >= _LEAST_CELLS_TO_SUBTRACT)]
+    is_added = np.ones(len(nodes), bool)
+    is_added[spared] = False
+    rows = np.flatnonzero(is_added.take(places))
+    histograms = tree.histograms(nodes, at.take(rows), cells.take(rows))
+    rest = of_parents[:, spared // 2] - histograms[:, spared ^ 1]
+    # Rounding must leave no sum in a bin without trips.
+    histograms[:, spared] = rest * (rest[0] > 0)
+    return histograms
+
+
 def grow(cells: Cells, binning: Binning, max_depth: int) -> Tree:
     """The tree, or branch of a tree, of cells that are few enough for one task."""
     tree = Tree(binning, max_depth)
-    waiting = [(np.array([0]), 0, cells, np.zeros(len(cells.bins), np.intp))]
+    waiting = [(np.array([0]), 0, cells, np.zeros(len(cells.bins), np.intp), ())]
     while waiting:
-        nodes, level, cells, at = waiting.pop()
+        nodes, level, cells, at, known = waiting.pop()
         if not (wanted := (at >= nodes[0]) & (at <= nodes[-1])).all():
             cells, at = cells.take(np.flatnonzero(wanted)), at[wanted]
-        children, _ = tree.split(nodes, level, tree.histograms(nodes, at, cells))
+        histograms = _sibling_histograms(tree, nodes, at, cells, *known) if level else tree.histograms(nodes, at, cells)
+        children, (_, sums) = tree.split(nodes, level, histograms)
         if len(children):
-            at = tree.descend(cells.bins, at, 1)
+            at, of_parents = tree.descend(cells.bins, at, 1), histograms[:, tree.child[nodes] != nodes]
             for first in range(0, len(children), _NODES_AT_ONCE):
-                waiting.append((children[first : first + _NODES_AT_ONCE], level + 1, cells, at))
+                some, pairs = slice(first, first + _NODES_AT_ONCE), slice(first // 2, (first + _NODES_AT_ONCE) // 2)
+                waiting.append((children[some], level + 1, cells, at, (sums[some], of_parents[:, pairs])))
     return tree

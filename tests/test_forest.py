@@ -7,11 +7,12 @@ from pyspark.ml.regression import RandomForestRegressor
 from railgauge.models import forest
 from railgauge.models.encoding import fit_encoder
 from railgauge.models.regressors import TrainingData, default_regressors, fit_and_predict, fit_regressor
-from railgauge.models.trees import Binning, Cells, grow
+from railgauge.models.trees import Binning, Cells, Tree, grow
 from railgauge.plans.travel_model import build_features
 from railgauge.queries import trips
 from tests.journeys import MEASURED, add_network, fewer_jobs_than
 from tests.support import assert_same_rows, tuples
+from tests.test_bundles import BINNING, some_cells
 
 
 def test_the_whole_forest_takes_few_jobs(spark, landing):
@@ -52,3 +53,32 @@ def test_every_tree_learns_from_a_single_trip(landing):
     rows = TrainingData.of(build_features(add_network(landing).inputs)).trips.orderBy("trip_id").limit(1)
     model = fit_regressor(default_regressors()["forest"].setNumTrees(10), rows, fit_encoder(rows))
     assert [tree.value[0] for tree in model.trees] == pytest.approx([rows.first().travel_time_min / 10] * 10)
+
+
+def grown_from_every_cell(cells: Cells, depth: int) -> Tree:
+    tree, nodes = Tree(BINNING, depth), np.array([0])
+    while len(nodes):
+        nodes, _ = tree.split(nodes, tree.depth, tree.histograms(nodes, tree.leaves_of(cells.bins), cells))
+    return tree
+
+
+def test_a_branch_is_the_same_from_half_of_the_additions(monkeypatch):
+    cells, depth, added, histograms = some_cells(60_000), 11, [], Tree.histograms
+    expected = grown_from_every_cell(cells, depth)
+
+    def counting(tree, nodes, at, cells):
+        added.append(len(at))
+        return histograms(tree, nodes, at, cells)
+
+    monkeypatch.setattr(Tree, "histograms", counting)
+    unseen = np.random.default_rng(5).integers(0, BINNING.widths, (3000, 5)).astype(BINNING.dtype)
+    bins = np.vstack([unseen, cells.bins])
+    np.testing.assert_allclose(grow(cells, BINNING, depth).predict(bins), expected.predict(bins), atol=1e-9)
+    assert sum(added) < len(cells.bins) * depth / 2
+
+
+def test_an_outlier_costs_the_other_side_of_its_split_no_digits():
+    cells = some_cells(5000)
+    cells.sums[0] = 1e18
+    found, expected = grow(cells, BINNING, 10), grown_from_every_cell(cells, 10)
+    np.testing.assert_allclose(found.predict(cells.bins), expected.predict(cells.bins), atol=1e-9)
