@@ -33,7 +33,9 @@ from railgauge.models.encoding import (
 from railgauge.models.ensembles import EnsembleRegressor
 from railgauge.models.forest import ForestModel, ForestRegressor
 from railgauge.operators.trips import LABEL, measured
-from railgauge.runtime import checkpoint, checkpoint_and_measure, run_together, spread
+from railgauge.runtime import checkpoint, new_workspace, run_together, spread
+from railgauge.sources.folders import Folder
+from railgauge.sources.tables import read_rows, write_rows
 
 PREDICTION = "predicted_min"
 WEIGHT = "trips"
@@ -112,8 +114,10 @@ class TrainingData:
 
     @classmethod
     def _stored(cls, trips: DataFrame) -> "TrainingData":
-        sides = (f"count_if(split = '{side}')" for side in ("train", "test"))
-        return cls(*checkpoint_and_measure(trips, *sides))
+        """As Parquet in the shared folder, the few values of each feature take little room and are quick to read."""
+        folder = Folder(trips.sparkSession, new_workspace(trips.sparkSession))
+        sizes = write_rows(folder, trips, **{side: F.count_if(F.col("split") == side) for side in ("train", "test")})
+        return cls(read_rows(folder), sizes["train"], sizes["test"])
 
     @property
     def training_trips(self) -> DataFrame:

@@ -1,6 +1,8 @@
 """Boosting takes MLlib's steps in few jobs, and gives the same model over any number of partitions."""
 
+from pathlib import Path
 from unittest import mock
+from urllib.parse import urlparse
 
 import pytest
 from pyspark import RDD
@@ -8,7 +10,7 @@ from pyspark.ml.regression import GBTRegressor
 
 from railgauge.models import boosting
 from railgauge.models.evaluation import residual_summary
-from railgauge.models.regressors import TrainingData, default_regressors, fit_and_predict
+from railgauge.models.regressors import TrainingData, default_regressors, fit_and_predict, labelled_trips
 from railgauge.models.store import ModelStore
 from railgauge.models.tuning import Candidate, cross_validate
 from railgauge.plans.travel_model import build_features, train_travel_model
@@ -62,3 +64,11 @@ def test_residuals_are_the_same_when_partitions_share_fewer_jobs_than_levels(spa
         train_travel_model(inputs, store, regressors)
     assert 0 < adding_up.call_count < sum(tree.depth for tree in store.load().stages[-1].trees)
     assert_same_rows(residual_summary(store.table("held_out")), together)
+
+
+def test_all_trips_are_kept_in_compact_columns(landing):
+    features = build_features(add_network(landing).inputs)
+    data = TrainingData.of(features.coalesce(1))
+    assert_same_rows(data.trips, tuples(labelled_trips(features)))
+    assert (data.train_size, data.test_size) == (data.training_trips.count(), data.test_trips.count())
+    assert 0 < sum(Path(urlparse(name).path).stat().st_size for name in data.trips.inputFiles()) < 30 * MEASURED
