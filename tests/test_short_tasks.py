@@ -11,15 +11,16 @@ from tests.test_bundles import BINNING, as_block, some_cells
 
 
 def test_a_boosting_worker_keeps_its_libraries_out_of_garbage_collections(spark):
-    block, exempt = as_block(some_cells(100)), spark.sparkContext.accumulator(0)
+    block = as_block(some_cells(100))
 
     def watched(_):
         yield block
-        exempt.add(not any(one is boosting.BoostedRegressor for one in gc.get_objects()))
+        assert not any(one is boosting.BoostedRegressor for one in gc.get_objects())
+        yield block
 
     blocks = spark.sparkContext.parallelize(range(2), 2).flatMap(watched)
     weights, _ = boosting._histograms_across(blocks, np.ones((1, BINNING.starts[-1]), bool))
-    assert exempt.value == 2 and weights[0, : BINNING.widths[0]].sum() == 2 * block.weights.sum()
+    assert weights[0, : BINNING.widths[0]].sum() == 4 * block.weights.sum()
 
 
 def test_what_a_later_task_leaves_behind_is_still_collected(spark):
