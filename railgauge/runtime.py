@@ -6,7 +6,6 @@ import tempfile
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from functools import cache
 from typing import TypeVar
 from urllib.parse import urlparse
 
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_MOST_TRACKED_OBJECTS = 10_000
 
 # These affect speed and housekeeping only; results do not depend on any session setting.
 SESSION_SETTINGS = {
@@ -82,15 +82,15 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
-@cache
 def expect_short_tasks() -> None:
     """Called in a task, keeps all that its Python worker has loaded so far out of later garbage collections.
 
     A reused worker collects garbage after every task, and going through the objects of pandas and PySpark takes
-    several times as long as a short task. This acts once in each worker, so later garbage is collected as usual.
+    several times as long as a short task. While few objects are tracked this does nothing, and they are collected.
     """
-    gc.collect()
-    gc.freeze()
+    if len(gc.get_objects()) > _MOST_TRACKED_OBJECTS:
+        gc.collect()
+        gc.freeze()
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
