merge_late_ridership: redo only the months that can change

Symptom: Every update of the stored line comparison shuffled its whole history five times, however recent the new rows were.
Evidence: On 13 MB of input it wrote and read 174 MB of shuffle; 111 MB came from adding up, ranking and comparing all stored months again, although a row cannot move a month before its own.
Fix: Find the earliest month with a new row in the existing counting pass, and add, rank and compare from there on. Earlier rows are copied and only lend their daily sums to growth. Undated rows, or a mart out of step with its sums, still redo all months.
Effect, together with 7 more commits on this code: at 1 GB of input CPU 1005 -> 693 s, shuffle 2.97 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.82 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 151 -> 84 MB; at 6 GB of input CPU 3505 -> 1850 s, shuffle 16.72 -> 4.87 GB, spill 0.00 -> 0.00 GB, read 4.22 -> 4.91 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 470 -> 369 MB; with hot keys, at 1 GB of input CPU 856 -> 541 s, shuffle 2.51 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.75 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 151 -> 75 MB.

@@ -13,6 +13,7 @@ LINE_MONTH = ("report_month", "line_name")
 REPORTS_PER_YEAR = 12
 
 _SUM = "decimal(28,2)"
+_TOTALS = ("total_passengers", "total_revenue_thb")
 _OPERATOR = f"{operator_of_line('line_name')} AS operator"
 
 STACKED_RIDERSHIP = f"""
@@ -77,12 +78,18 @@ def add_line_month_sums(earlier: DataFrame, later: DataFrame) -> DataFrame:
     )
 
 
-def compare_lines(sums: DataFrame, by_calendar: bool = False, with_ranks: bool = True) -> DataFrame:
+def compare_lines(
+    sums: DataFrame, by_calendar: bool = False, with_ranks: bool = True, only_months: Column | None = None
+) -> DataFrame:
     """Growth, market share and rank of every line in every month, from :func:`line_month_sums`.
 
     Growth looks twelve reports back, which is a year only for a line that reports every month; with
     ``by_calendar`` it looks twelve calendar months back instead. A line without a daily mean ranks first.
+    ``only_months`` is a condition on ``report_month``; the other months then serve only for growth to look back on.
     """
+    is_wanted = F.lit(True) if only_months is None else only_months
+    # Growth reads no totals, so those of the other months stay out of the shuffle.
+    sums = sums.withColumns({name: F.when(is_wanted, F.col(name)) for name in _TOTALS})
     total, count, mean = F.col("daily_sum"), F.col("daily_count"), F.col("daily_mean")
     means = sums.withColumn("daily_mean", F.try_divide(total, count))
     means = means.withColumn("avg_daily_passengers", F.round(mean).cast("long"))
@@ -95,7 +102,8 @@ def compare_lines(sums: DataFrame, by_calendar: bool = False, with_ranks: bool =
     else:
         year_ago = F.lag(figures, REPORTS_PER_YEAR).over(line.orderBy("report_month"))
     rank = rank_within if with_ranks else without_ranks
-    ranked = rank(means.withColumn("year_ago", year_ago), ["report_month"], {"ridership_rank": "daily_mean"})
+    wanted = means.withColumn("year_ago", year_ago).where(is_wanted)
+    ranked = rank(wanted, ["report_month"], {"ridership_rank": "daily_mean"})
 
     # One row per calendar month, however many lines there are.
     markets = F.broadcast(ranked.groupBy("report_month").agg(F.sum(mean).cast("double").alias("market")))

@@ -3,10 +3,10 @@
 import logging
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railgauge.functions.dates import time_literal
+from railgauge.functions.dates import month_start, time_literal
 from railgauge.operators import corrections, ridership
 from railgauge.operators.calendar import merge_holidays
 from railgauge.plans.ingest import screen_backfill
@@ -54,12 +54,13 @@ def update_line_comparison(
     """Fold newly loaded raw rows into the stored line comparison; return it with each row's ``change_type``.
 
     Only new rows are aggregated; they are added to stored sums for each line and month. Shares, ranks and
-    growth are then derived from those sums, since one late row can move any of them. Rows loaded at or after
-    ``loaded_before`` wait for a later run.
+    growth are then derived from those sums, from the earliest month with a new row onwards: a row can move its own
+    month and later growth, but nothing before. Rows loaded at or after ``loaded_before`` wait for a later run.
     """
     stacked = ridership.stack_ridership(source.read("monthly_ridership"), source.read("fiscal_ridership"))
     sums, mart = warehouse.mart("line_month_sums"), warehouse.mart("line_comparison")
-    _fold_new_rows(stacked, sums, loaded_before)
+    was_in_step = mart.notes() == sums.notes()
+    reopened = _fold_new_rows(stacked, sums, loaded_before)
 
     if not mart.exists():
         mart.replace(ridership.compare_lines(sums.read()), notes=sums.notes())
@@ -67,14 +68,23 @@ def update_line_comparison(
     if mart.notes() == sums.notes():
         return mart.read().withColumn("change_type", F.lit("unchanged"))
 
-    keys = ridership.LINE_MONTH
-    compared = checkpoint(corrections.with_change_type(ridership.compare_lines(sums.read()), mart.read(), keys))
-    mart.replace(compared.drop("change_type"), notes=sums.notes())
-    return compared
+    if not was_in_step:
+        # After a rebuild or a stopped run, the mart can differ from the sums in any month.
+        reopened = F.lit(True)
+    earlier, updated = mart.read(), ridership.compare_lines(sums.read(), only_months=reopened)
+    compared = checkpoint(corrections.with_change_type(updated, earlier.where(reopened), ridership.LINE_MONTH))
+    # As in the comparison, a row without a line matches no earlier row.
+    kept = earlier.where(~reopened).selectExpr("*", "IF(line_name IS NULL, 'inserted', 'unchanged') AS change_type")
+    merged = kept.unionByName(compared)
+    mart.replace(merged.drop("change_type"), notes=sums.notes())
+    return merged
 
 
-def _fold_new_rows(stacked: DataFrame, sums: SnapshotTable, loaded_before: datetime | None) -> None:
-    """Add the rows past the recorded load time to ``sums``, and record how far that got."""
+def _fold_new_rows(stacked: DataFrame, sums: SnapshotTable, loaded_before: datetime | None) -> Column:
+    """Add the rows past the recorded load time to ``sums``, and record how far that got.
+
+    Returns a condition on ``report_month`` that holds from the first month whose sums may have changed.
+    """
     progress = sums.notes()
     reached = datetime.fromisoformat(progress["loaded_until"]) if progress else datetime.min
     loaded_at = F.coalesce("extracted_at", time_literal(datetime.min))
@@ -82,13 +92,29 @@ def _fold_new_rows(stacked: DataFrame, sums: SnapshotTable, loaded_before: datet
     if loaded_before is not None:
         stacked = stacked.where(is_old | (loaded_at < time_literal(loaded_before)))
 
-    old_rows, all_rows, latest = stacked.agg(F.count_if(is_old), F.count("*"), F.max("extracted_at")).first()
+    # A row without a date comes before every month of its line, so there is then no first month.
+    are_dated = F.every(is_old | F.isnotnull("period_date"))
+    first_new_month = F.when(are_dated, F.min(F.when(~is_old, month_start("period_date"))))
+    old_rows, all_rows, latest, first_day = stacked.agg(
+        F.count_if(is_old), F.count("*"), F.max("extracted_at"), F.unix_date(first_new_month)
+    ).first()
     notes = {"loaded_until": (latest or datetime.min).isoformat(), "raw_rows": all_rows}
     if notes == progress:
-        return
-    if old_rows == progress.get("raw_rows"):
-        new = ridership.line_month_sums(stacked.where(F.col("extracted_at") > time_literal(reached)))
-        sums.replace(ridership.add_line_month_sums(sums.read(), new), notes=notes)
-    else:
+        return F.lit(False)
+    if old_rows != progress.get("raw_rows"):
         # This is the first run, or rows have arrived whose load time is missing or already passed.
         sums.replace(ridership.line_month_sums(stacked), notes=notes)
+        return F.lit(True)
+
+    stored, reopened = sums.read(), _months_from(first_day)
+    new = ridership.line_month_sums(stacked.where(F.col("extracted_at") > time_literal(reached)))
+    added = ridership.add_line_month_sums(stored.where(reopened), new)
+    sums.replace(stored.where(~reopened).unionByName(added), notes=notes)
+    return reopened
+
+
+def _months_from(unix_day: int | None) -> Column:
+    """Whether ``report_month`` is missing or not before the given day; without a day, always."""
+    if unix_day is None:
+        return F.lit(True)
+    return F.isnull("report_month") | (F.col("report_month") >= F.date_from_unix_date(F.lit(unix_day)))
