line_comparison: shuffle narrower rows

Symptom: Building the line comparison shuffled seven times the bytes that it read.
Evidence: Of 92 MB on 13 MB of input, the windows by line and by month took 29 and 26 MB. Their rows held the sums, the mean, the rounded mean and a struct with copies of three of them.
Fix: Shuffle only the sums by line, work out growth and the mean there, and shuffle by month without the sums. Reports are still added up where they are read, so a busy line stays harmless.
Effect, together with 8 more commits on this code: at 1 GB of input CPU 519 -> 531 s, shuffle 1.57 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.34 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 143 -> 84 MB; at 6 GB of input CPU 1428 -> 1409 s, shuffle 8.82 -> 3.99 GB, spill 0.00 -> 0.00 GB, read 2.04 -> 1.88 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 592 -> 489 s, shuffle 1.32 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 143 -> 75 MB.

@@ -91,32 +91,37 @@ def compare_lines(
     # Growth reads no totals, so those of the other months stay out of the shuffle.
     sums = sums.withColumns({name: F.when(is_wanted, F.col(name)) for name in _TOTALS})
     total, count, mean = F.col("daily_sum"), F.col("daily_count"), F.col("daily_mean")
-    means = sums.withColumn("daily_mean", F.try_divide(total, count))
-    means = means.withColumn("avg_daily_passengers", F.round(mean).cast("long"))
 
     # A line has one row per month here, so its window is small however often it was reported.
-    line, figures = Window.partitionBy("line_name"), F.struct(total, count, "avg_daily_passengers")
+    line = Window.partitionBy("line_name")
     if by_calendar:
         months = line.orderBy(F.year("report_month") * 12 + F.month("report_month"))
-        year_ago = F.first(figures).over(months.rangeBetween(-12, -12))
+        year_ago = [F.first(figure).over(months.rangeBetween(-12, -12)) for figure in (total, count)]
     else:
-        year_ago = F.lag(figures, REPORTS_PER_YEAR).over(line.orderBy("report_month"))
+        year_ago = [F.lag(figure, REPORTS_PER_YEAR).over(line.orderBy("report_month")) for figure in (total, count)]
+    wanted = sums.withColumns(dict(zip(("earlier_sum", "earlier_count"), year_ago))).where(is_wanted)
+
+    # Rows are shuffled with as few figures as possible: by line with the sums, by month with what replaces them.
+    means = wanted.select(
+        *LINE_MONTH,
+        *_TOTALS,
+        _whole(F.try_divide("earlier_sum", "earlier_count")).alias("prev_year_daily_passengers"),
+        growth_of_means(total, count, F.col("earlier_sum"), F.col("earlier_count")).alias("yoy_growth_pct"),
+        F.try_divide(total, count).alias("daily_mean"),
+    )
     rank = rank_within if with_ranks else without_ranks
-    wanted = means.withColumn("year_ago", year_ago).where(is_wanted)
-    ranked = rank(wanted, ["report_month"], {"ridership_rank": "daily_mean"})
+    ranked = rank(means, ["report_month"], {"ridership_rank": "daily_mean"})
 
     # One row per calendar month, however many lines there are.
     markets = F.broadcast(ranked.groupBy("report_month").agg(F.sum(mean).cast("double").alias("market")))
-    growth = growth_of_means(total, count, F.col("year_ago.daily_sum"), F.col("year_ago.daily_count"))
     share = settled(F.try_divide(mean.cast("double") * 100, "market"))
     return ranked.join(markets, "report_month", "left").select(
         *LINE_MONTH,
         F.expr(_OPERATOR),
-        "avg_daily_passengers",
-        "total_passengers",
-        "total_revenue_thb",
-        F.col("year_ago.avg_daily_passengers").alias("prev_year_daily_passengers"),
-        growth.alias("yoy_growth_pct"),
+        _whole(mean).alias("avg_daily_passengers"),
+        *_TOTALS,
+        "prev_year_daily_passengers",
+        "yoy_growth_pct",
         F.round(share, 2).cast("double").alias("market_share_pct"),
         "ridership_rank",
         F.year("report_month").alias("year"),
@@ -124,6 +129,10 @@ def compare_lines(
     )
 
 
+def _whole(mean: Column) -> Column:
+    return F.round(mean).cast("long")
+
+
 def line_comparison(monthly: DataFrame, fiscal: DataFrame, with_ranks: bool = True) -> DataFrame:
     """The line comparison of the two raw feeds, in no particular order."""
     return compare_lines(line_month_sums(stack_ridership(monthly, fiscal)), with_ranks=with_ranks)

@@ -1,9 +1,12 @@
 """Helpers for building small tables and comparing results."""
 
+import io
 import itertools
 import math
 import os
+import re
 import time
+from contextlib import redirect_stdout
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -81,6 +84,14 @@ class Landing:
         os.utime(file, (self._started + number - days_old * 86_400,) * 2)
 
 
+def shuffled_columns(rows: DataFrame) -> list[set[str]]:
+    """The names of the columns that each shuffle in the plan of ``rows`` carries."""
+    with redirect_stdout(io.StringIO()) as plan:
+        rows.explain("formatted")
+    inputs = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: (.*)", plan.getvalue())
+    return [set(re.findall(r"(\w+)#\d+", columns)) for columns in inputs]
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
         for table in INPUT_TABLES:
