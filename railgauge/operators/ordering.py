publish_layers: rank large marts without reshuffling them

Symptom: Once a mart passed a million rows, each rank shuffled all of its rows three times and its ties once more.
Evidence: On a copy 40 times sf0.1 (1.5 million line-months), the two windows and the tie count that followed the ranking sort took 206 of 456 MB of shuffle, only to find where each tie and month begins.
Fix: Find the end of each tie in the sort's own stage, and join the ends of groups and large ties from one small, measured table. Large ties are still spread over tasks. A decimal rank now takes one shuffle and a floating-point rank two.
Effect, together with 8 more commits on this code: at 1 GB of input CPU 572 -> 432 s, shuffle 1.48 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 143 -> 143 MB; at 6 GB of input CPU 1526 -> 1040 s, shuffle 8.19 -> 3.42 GB, spill 0.00 -> 0.00 GB, read 2.20 -> 2.20 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 436 -> 369 MB; with hot keys, at 1 GB of input CPU 559 -> 404 s, shuffle 1.24 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 143 -> 138 MB.

@@ -9,11 +9,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from railgauge.operators.lookups import broadcast_if_small
 from railgauge.runtime import checkpoint, checkpoint_and_measure
 
 MOST_WINDOW_ROWS = 1_000_000
 RANGE_ROWS = 2_048
 MOST_BOUNDS = 2**16 - 1
+TIE_PROBES = 2**16
 
 # An increasing id holds the partition above this many bits, and the row's position in it below.
 _POSITION_BITS = 33
@@ -71,7 +73,7 @@ def rank_within(
             {name: F.rank().over(group.orderBy(F.desc_nulls_first(by))) for name, by in ranks.items()}
         )
     for name, by in ranks.items():
-        rows = _rank_by_numbering(rows, groups, name, by)
+        rows = _rank_by_numbering(rows, groups, name, by, count)
     return rows
 
 
@@ -91,10 +93,13 @@ def top_row_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
     return winners.select(*keys, "_winner.*").select(*rows.columns)
 
 
-def _sorted_and_numbered(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Add ``_number``, from 0, and the ``_partition`` that the sort put the row in."""
-    placed = checkpoint(rows.orderBy(*order).withColumn("_place", F.monotonically_increasing_id()))
-    placed = placed.withColumn("_partition", F.shiftright("_place", _POSITION_BITS))
+def _sorted_and_numbered(rows: DataFrame, order: Sequence[Column | str], ties_share: bool = False) -> DataFrame:
+    """Add ``_number``, from 0. If ``ties_share``, rows that are equal in ``order`` all get that of the last one."""
+    placed = rows.orderBy(*order).withColumn("_place", F.monotonically_increasing_id())
+    if ties_share:
+        # The sort has put equal rows side by side. Spark shuffles them again only if a key is floating-point.
+        placed = placed.withColumn("_place", F.max("_place").over(Window.partitionBy(*order)))
+    placed = checkpoint(placed).withColumn("_partition", F.shiftright("_place", _POSITION_BITS))
     before = F.sum("count").over(Window.orderBy("_partition")) - F.col("count")
     # One row per partition.
     offsets = F.broadcast(placed.groupBy("_partition").count().select("_partition", before.alias("_before")))
@@ -102,15 +107,30 @@ def _sorted_and_numbered(rows: DataFrame, order: Sequence[Column | str]) -> Data
     return placed.join(offsets, "_partition", "left").withColumn("_number", number)
 
 
-def _rank_by_numbering(rows: DataFrame, groups: Sequence[str], name: str, by: str) -> DataFrame:
-    """A rank is how far the first row of a tie lies behind the first of its group. A hash splits large ties."""
-    numbered = _sorted_and_numbered(rows, [*groups, F.desc_nulls_first(by), F.xxhash64(*rows.columns)])
-    ranked = keyed = numbered.withColumns({"_group": F.struct(*groups), "_tie": F.struct(*groups, by)})
-    for key in ("_group", "_tie"):
-        spans = (F.min("_partition") < F.max("_partition")).alias("_spans")
-        starts = keyed.groupBy(key).agg(F.min("_number").alias("_start"), spans)
-        # At most one group and one tie reach across each border between partitions.
-        ranked = ranked.join(F.broadcast(starts.where("_spans").drop("_spans")), key, "left")
-        start = F.coalesce("_start", F.min("_number").over(Window.partitionBy("_partition", key)))
-        ranked = ranked.withColumn(f"{key}_start", start).drop("_start")
-    return ranked.select(*rows.columns, F.expr("int(_tie_start - _group_start + 1)").alias(name))
+def _rank_by_numbering(rows: DataFrame, groups: Sequence[str], name: str, by: str, count: int) -> DataFrame:
+    """From low to high and nulls last, a rank is how far the last row of a tie lies before the last of its group."""
+    split = _split_large_ties(rows, [*groups, by], count).withColumn("_is_null", F.isnull(by))
+    numbered = _sorted_and_numbered(split, [*groups, "_is_null", by, "_split"], ties_share=True)
+
+    # A tie that was kept whole knows its end. The other ends take one row for each group and each split tie.
+    is_split = F.isnotnull("_split")
+    keyed = numbered.withColumn("_key", F.struct(*groups, is_split, F.when(is_split, F.col(by))))
+    ends = keyed.groupBy("_key").agg(F.max("_number").alias("_end"))
+    group = Window.partitionBy(*(F.col("_key")[column] for column in groups))
+    ends = broadcast_if_small(ends.withColumn("_group_end", F.max("_end").over(group)))
+    rank = F.col("_group_end") - F.when(is_split, F.col("_end")).otherwise(F.col("_number")) + 1
+    return keyed.join(ends, "_key", "left").select(*rows.columns, rank.cast("int").alias(name))
+
+
+def _split_large_ties(rows: DataFrame, tie: Sequence[str], count: int) -> DataFrame:
+    """Add ``_split``: a hash by which a sort can spread a large tie over its tasks, and null in all other ties.
+
+    A tie is taken for large if it turns up twice among about ``TIE_PROBES`` of the ``count`` rows, picked by hash.
+    That bounds what is broadcast, and it decides only how evenly the rows are spread.
+    """
+    row_hash = F.xxhash64(*rows.columns)
+    hashed = rows.withColumn("_tie", F.xxhash64(*tie))
+    probes = hashed.where(row_hash % (count // TIE_PROBES + 1) == 0)
+    large = F.broadcast(probes.groupBy("_tie").agg(F.count("*").alias("_hits")).where("_hits > 1"))
+    split = F.when(F.isnotnull("_hits"), row_hash)
+    return hashed.join(large, "_tie", "left").select(*rows.columns, split.alias("_split"))

@@ -2,8 +2,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from railgauge.operators import ordering
+from railgauge.operators.lookups import broadcast_if_small
 from railgauge.operators.ordering import number_rows, numbered_sql, rank_within, top_row_per_key
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, shuffled_columns, tuples
 
 
 @pytest.fixture(scope="module")
@@ -59,6 +61,31 @@ def test_ranks_equal_those_of_a_window(skewed, most_window_rows):
     assert_same_rows(rank_within(skewed, ["line", "flag"], ranks, most_window_rows), expected)
 
 
+@pytest.mark.parametrize("most_bytes", [0, 2**20])
+def test_split_and_whole_ties_rank_alike_among_repeated_and_odd_rows(skewed, monkeypatch, most_bytes):
+    monkeypatch.setattr(ordering, "TIE_PROBES", 50)
+    monkeypatch.setattr(ordering, "broadcast_if_small", lambda rows: broadcast_if_small(rows, most_bytes))
+    odd_scores = F.explode(F.lit([float("nan"), float("inf"), float("-inf"), -0.0, 0.0]))
+    rows = skewed.union(skewed.where("id < 500")).union(skewed.where("id < 500").withColumn("score", odd_scores))
+    by_score = Window.partitionBy("line", "flag").orderBy(F.desc_nulls_first("score"))
+    ranked = rank_within(rows, ["line", "flag"], {"rank": "score"}, 70)
+    columns = ("id", "string(score)", "rank")
+    assert_same_rows(ranked.selectExpr(*columns), rows.withColumn("rank", F.rank().over(by_score)).selectExpr(*columns))
+
+
+@pytest.mark.parametrize(("by", "times"), [("amount", 1), ("score", 2)])
+def test_a_large_table_is_shuffled_once_to_rank_decimals_and_twice_for_doubles(skewed, monkeypatch, by, times):
+    shuffles, checkpoint = [], ordering.checkpoint
+
+    def recording(rows):
+        shuffles.extend(shuffled_columns(rows))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(ordering, "checkpoint", recording)
+    ranked = rank_within(skewed, ["line", "flag"], {"rank": by}, 70)
+    assert sum("id" in columns for columns in shuffles + shuffled_columns(ranked)) == times
+
+
 def test_a_frequent_tie_is_ranked_by_several_tasks(spark, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     ranked = rank_within(spark.range(9_000).selectExpr("id", "1 AS month", "7 AS value"), ["month"], {"r": "value"}, 99)
