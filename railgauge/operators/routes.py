@@ -88,9 +88,13 @@ def route_statistics(travel: DataFrame) -> DataFrame:
 
 def _with_statistics(sums: DataFrame) -> DataFrame:
     variance = sample_variance(F.col("duration_count"), F.col("duration_sum"), F.col("duration_squares"))
-    return sums.withColumn("duration_variance", variance).withColumns(
+    is_well_sampled = F.col("sample_count") >= MIN_SAMPLES
+    return _with_means(sums.withColumns({"duration_variance": variance, "is_well_sampled": is_well_sampled}))
+
+
+def _with_means(sums: DataFrame) -> DataFrame:
+    return sums.withColumns(
         {
-            "is_well_sampled": F.col("sample_count") >= MIN_SAMPLES,
             "avg_duration_seconds": F.try_divide("duration_sum", "duration_count"),
             "duration_stddev": F.sqrt("duration_variance"),
             "avg_distance_meters": F.try_divide("distance_sum", "distance_count"),
@@ -113,28 +117,29 @@ def route_stats(travel: DataFrame) -> DataFrame:
 
 
 def _route_timings(sums: DataFrame) -> DataFrame:
-    """Well-sampled groups in minutes, kilometres and km/h, beside the slot that they are compared with.
+    """Well-sampled groups in minutes, beside the slot that they are compared with.
 
     That baseline is the route's midday row, or failing that its first slot by name.
     """
-    seconds, timed = F.col("duration_sum").cast("decimal(19,0)"), F.col("duration_count")
-    meters, measured = F.col("distance_sum").cast("decimal(19,0)"), F.col("distance_count")
-    speed = rounded_ratio(meters * timed * 36, seconds * measured * 10, 1)
-    kept = _with_statistics(sums).where("is_well_sampled")
-    timings = kept.withColumns(
-        {
-            "avg_duration_minutes": rounded_ratio(seconds, timed * 60, 1),
-            "avg_distance_km": rounded_ratio(meters, measured * 1000, 2),
-            "avg_speed_kmh": F.when(seconds > 0, speed),
-        }
-    )
+    minutes = rounded_ratio(F.col("duration_sum").cast("decimal(19,0)"), F.col("duration_count") * 60, 1)
+    timings = _with_statistics(sums).where("is_well_sampled").withColumn("avg_duration_minutes", minutes)
     slots = Window.partitionBy(*ROUTE, "is_weekend").orderBy(F.col("time_slot") != BASELINE_SLOT, "time_slot")
-    baseline = F.first(F.struct("time_slot", "avg_duration_minutes")).over(slots)
+    baseline = F.struct(*(F.first(name).over(slots).alias(name) for name in ("time_slot", "avg_duration_minutes")))
     return timings.withColumn("baseline", baseline).selectExpr(
         "*", "round(avg_duration_minutes - baseline.avg_duration_minutes, 1) AS rush_hour_penalty_minutes"
     )
 
 
+def _with_speed(sums: DataFrame) -> DataFrame:
+    """Add the mean distance in kilometres and the speed in km/h."""
+    seconds, timed = F.col("duration_sum").cast("decimal(19,0)"), F.col("duration_count")
+    meters, measured = F.col("distance_sum").cast("decimal(19,0)"), F.col("distance_count")
+    speed = rounded_ratio(meters * timed * 36, seconds * measured * 10, 1)
+    return sums.withColumns(
+        {"avg_distance_km": rounded_ratio(meters, measured * 1000, 2), "avg_speed_kmh": F.when(seconds > 0, speed)}
+    )
+
+
 def peak_analysis(travel: DataFrame, stations: DataFrame, with_ranks: bool = True) -> DataFrame:
     """Duration, variability, speed, ranks and rush-hour penalty of every well-sampled route and slot."""
     return peak_analysis_of_sums(route_sums(travel), stations, with_ranks)
@@ -144,8 +149,10 @@ def peak_analysis_of_sums(sums: DataFrame, stations: DataFrame, with_ranks: bool
     """The :func:`peak_analysis` of measurements of which only the :func:`route_sums` are at hand."""
     ranks = {"slowest_rank": "avg_duration_minutes", "most_variable_rank": "duration_variance"}
     rank = rank_within if with_ranks else without_ranks
-    ranked = rank(_route_timings(sums), ["time_slot", "is_weekend"], ranks)
-    return attach_stations(ranked, stations).select(*PEAK_COLUMNS)
+    # Ranking stores and shuffles every column that it is given, so means and speeds are worked out afterwards.
+    needed = (*sums.drop("duration_squares").columns, *ranks.values(), "rush_hour_penalty_minutes")
+    ranked = rank(_route_timings(sums).select(*needed), ["time_slot", "is_weekend"], ranks)
+    return _with_speed(_with_means(attach_stations(ranked, stations))).select(*PEAK_COLUMNS)
 
 
 def slowest_first(peak: DataFrame) -> DataFrame:

@@ -5,10 +5,10 @@ from datetime import date
 import pytest
 from pyspark.sql import DataFrame
 
-from railgauge.operators import ordering, ridership
+from railgauge.operators import ordering, ridership, routes
 from railgauge.plans import publish
 from railgauge.sources.inputs import InputFolder
-from tests.support import records, shuffled_columns
+from tests.support import assert_same_rows, frame, records, shuffled_columns
 
 
 @pytest.fixture
@@ -44,3 +44,27 @@ def test_lines_with_missing_keys_and_repeated_ids_are_compared(landing, warehous
         (january, None, "Other", 7, None, None, None, None, 25.0, 3, 2024, 1),
         (None, "c", "Other", 5, None, None, None, None, None, 1, None, None),
     ]
+
+
+def test_routes_are_shuffled_without_their_means_and_speeds(whole_plan, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    shuffled = set().union(*shuffled_columns(whole_plan("peak_analysis")))
+    derived = {"avg_duration_seconds", "duration_stddev", "avg_distance_meters", "avg_distance_km", "avg_speed_kmh"}
+    assert "duration_sum" in shuffled and not shuffled & derived
+
+
+def test_routes_with_missing_keys_and_repeated_ids_are_analysed(spark):
+    # Made-up measurements, each three times under one id. A missing slot sorts first, so it is the baseline.
+    columns = "id from_station_code time_slot duration_seconds distance_meters"
+    measured = [(1, "A", "midday", 600, 5_000), (2, "A", None, 900, None), (3, None, "midday", None, 1_005)]
+    travel = frame(spark, "travel_times", records(columns, *measured * 3))
+    peak = routes.peak_analysis(travel, frame(spark, "stations", []))
+    figures = ("avg_duration_seconds", "duration_stddev", "avg_distance_km", "avg_speed_kmh", "slowest_rank")
+    assert_same_rows(
+        peak.select("from_station_code", "time_slot", *figures, "rush_hour_penalty_minutes"),
+        [
+            ("A", "midday", 600.0, 0.0, 5.0, 30.0, 2, -5.0),
+            ("A", None, 900.0, 0.0, None, None, 1, 0.0),
+            (None, "midday", None, None, 1.01, None, 1, None),
+        ],
+    )
