merge_late_ridership: add new reports to the stored sums in one shuffle

Symptom: Every update shuffled its new reports twice by the same key.
Evidence: The plan summed the new reports by line and month, then summed that result again with the stored sums. It had 13 exchanges and shuffled 85 MB on 13 MB of input.
Fix: Sum the new reports and the stored sums in one aggregation. Reports are still combined where they are read, so a busy line stays harmless.
Effect, together with 7 more commits on this code: at 1 GB of input CPU 1005 -> 693 s, shuffle 2.97 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.82 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 151 -> 84 MB; at 6 GB of input CPU 3505 -> 1850 s, shuffle 16.72 -> 4.87 GB, spill 0.00 -> 0.00 GB, read 4.22 -> 4.91 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 470 -> 369 MB; with hot keys, at 1 GB of input CPU 856 -> 541 s, shuffle 2.51 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.75 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 151 -> 75 MB.

@@ -44,9 +44,24 @@ def stack_ridership(monthly: DataFrame, fiscal: DataFrame) -> DataFrame:
     return monthly.sparkSession.sql(STACKED_RIDERSHIP, monthly_ridership=monthly, fiscal_ridership=fiscal)
 
 
-def line_month_sums(stacked: DataFrame, *further: Column) -> DataFrame:
-    """Exact sums and counts for each line and month. Sums of separate batches can be added up later."""
-    return stacked.groupBy(month_start("period_date").alias("report_month"), "line_name").agg(
+def line_month_sums(stacked: DataFrame, *further: Column, add_to: DataFrame | None = None) -> DataFrame:
+    """Exact sums and counts for each line and month. Sums of separate batches can be added up later.
+
+    ``add_to`` holds the sums of an earlier batch, which are taken in by the same shuffle. It rules out ``further``.
+    """
+    keys = (month_start("period_date").alias("report_month"), "line_name")
+    if add_to is not None:
+        if further:
+            raise ValueError("Further aggregates cannot be added to earlier sums")
+        reports = stacked.select(
+            *keys,
+            F.col("daily_avg_passengers").alias("daily_sum"),
+            F.isnotnull("daily_avg_passengers").cast("long").alias("daily_count"),
+            "total_passengers",
+            F.col("revenue_thb").alias("total_revenue_thb"),
+        )
+        return add_line_month_sums(add_to, reports)
+    return stacked.groupBy(*keys).agg(
         F.sum("daily_avg_passengers").alias("daily_sum"),
         F.count("daily_avg_passengers").alias("daily_count"),
         F.sum("total_passengers").alias("total_passengers"),
@@ -68,7 +83,7 @@ def monthly_line_stats(stacked: DataFrame) -> DataFrame:
 
 
 def add_line_month_sums(earlier: DataFrame, later: DataFrame) -> DataFrame:
-    """The :func:`line_month_sums` of two batches together."""
+    """The :func:`line_month_sums` of two batches together. Either may have several rows for a line and month."""
     both = earlier.unionByName(later)
     return both.groupBy(*LINE_MONTH).agg(
         F.sum("daily_sum").cast(_SUM).alias("daily_sum"),

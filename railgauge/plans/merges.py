@@ -107,8 +107,8 @@ def _fold_new_rows(stacked: DataFrame, sums: SnapshotTable, loaded_before: datet
         return F.lit(True)
 
     stored, reopened = sums.read(), _months_from(first_day)
-    new = ridership.line_month_sums(stacked.where(F.col("extracted_at") > time_literal(reached)))
-    added = ridership.add_line_month_sums(stored.where(reopened), new)
+    new = stacked.where(F.col("extracted_at") > time_literal(reached))
+    added = ridership.line_month_sums(new, add_to=stored.where(reopened))
     sums.replace(stored.where(~reopened).unionByName(added), notes=notes)
     return reopened
 

@@ -4,7 +4,8 @@ import pytest
 
 from railgauge.operators import corrections, ridership
 from railgauge.plans import merges, publish
-from tests.support import Crash, assert_same_rows, records, tuples
+from railgauge.sources.tables import SnapshotTable
+from tests.support import Crash, assert_same_rows, records, shuffled_columns, tuples
 
 # The lines and their figures are made up for these tests.
 MONTHS = [f"{year}-{month:02}-01" for year in range(2020, 2025) for month in (1, 4, 7, 10)]
@@ -48,6 +49,31 @@ def test_months_before_the_first_new_row_are_not_added_ranked_or_compared_again(
     assert sizes == {"add_line_month_sums": [4, 1], "rank_within": [4], "with_change_type": [4, 4]}
 
 
+def test_new_rows_are_added_to_the_stored_sums_in_one_shuffle(landing, warehouse, monkeypatch):
+    deliver(landing, "2025-01-01", *HISTORY)
+    merges.update_line_comparison(landing.inputs, warehouse)
+    shuffles, replace = [], SnapshotTable.replace
+
+    def recording(table, rows, **options):
+        if "daily_sum" in rows.columns:
+            shuffles.extend(shuffled_columns(rows))
+        return replace(table, rows, **options)
+
+    monkeypatch.setattr(SnapshotTable, "replace", recording)
+    deliver(landing, "2025-02-01", ("a", "2024-07-15", 900))
+    merges.update_line_comparison(landing.inputs, warehouse)
+    assert len(shuffles) == 1
+
+
+def test_new_rows_with_repeated_ids_or_without_figures_are_added_as_in_a_rebuild(landing, warehouse):
+    deliver(landing, "2025-01-01", *HISTORY, (None, None, 5))
+    merges.update_line_comparison(landing.inputs, warehouse)
+    late = [(900, "a", "2024-07-15", 8), (901, "a", "2024-07-20", 0), (902, "c", "2024-07-01", 0), (903, None, None, 7)]
+    columns = "id line_name report_month daily_avg_passengers extracted_at"
+    landing.add("monthly_ridership", records(columns, *((*row, "2025-02-01") for row in late * 2)))
+    assert_update_equals_rebuild(landing, warehouse)
+
+
 @pytest.mark.parametrize(
     "late",
     [
