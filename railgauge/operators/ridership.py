merge_late_ridership: compare rows without the columns that follow from their key

Symptom: To tell updated rows from unchanged ones, both the stored and the new comparison were shuffled with all twelve columns.
Evidence: Operator, year and month follow from the line and month that the join matches on, so they can never differ. They were still on both sides of the join and in its checkpoint.
Fix: Drop the three columns before the join and work them out again afterwards.
Effect, together with 7 more commits on this code: at 1 GB of input CPU 1005 -> 693 s, shuffle 2.97 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.82 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 151 -> 84 MB; at 6 GB of input CPU 3505 -> 1850 s, shuffle 16.72 -> 4.87 GB, spill 0.00 -> 0.00 GB, read 4.22 -> 4.91 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 470 -> 369 MB; with hot keys, at 1 GB of input CPU 856 -> 541 s, shuffle 2.51 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.75 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 151 -> 75 MB.

@@ -16,6 +16,20 @@ _SUM = "decimal(28,2)"
 _TOTALS = ("total_passengers", "total_revenue_thb")
 _OPERATOR = f"{operator_of_line('line_name')} AS operator"
 
+COMPARISON_COLUMNS = (
+    *LINE_MONTH,
+    "operator",
+    "avg_daily_passengers",
+    *_TOTALS,
+    "prev_year_daily_passengers",
+    "yoy_growth_pct",
+    "market_share_pct",
+    "ridership_rank",
+    "year",
+    "month",
+)
+_LABELS = {"operator": operator_of_line("line_name"), "year": "year(report_month)", "month": "month(report_month)"}
+
 STACKED_RIDERSHIP = f"""
     SELECT *, {_OPERATOR} FROM (
         SELECT id, line_name, daily_avg_passengers, revenue_thb, data_source, extracted_at,
@@ -130,18 +144,27 @@ def compare_lines(
     # One row per calendar month, however many lines there are.
     markets = F.broadcast(ranked.groupBy("report_month").agg(F.sum(mean).cast("double").alias("market")))
     share = settled(F.try_divide(mean.cast("double") * 100, "market"))
-    return ranked.join(markets, "report_month", "left").select(
+    figures = ranked.join(markets, "report_month", "left").select(
         *LINE_MONTH,
-        F.expr(_OPERATOR),
         _whole(mean).alias("avg_daily_passengers"),
         *_TOTALS,
         "prev_year_daily_passengers",
         "yoy_growth_pct",
         F.round(share, 2).cast("double").alias("market_share_pct"),
         "ridership_rank",
-        F.year("report_month").alias("year"),
-        F.month("report_month").alias("month"),
     )
+    return with_labels(figures)
+
+
+def without_labels(comparison: DataFrame) -> DataFrame:
+    """The line comparison without operator, year and month. They follow from its key, so no shuffle needs them."""
+    return comparison.drop(*_LABELS)
+
+
+def with_labels(figures: DataFrame) -> DataFrame:
+    """Undo :func:`without_labels`. Columns that are not part of the line comparison come last."""
+    labelled = figures.withColumns({name: F.expr(rule) for name, rule in _LABELS.items()})
+    return labelled.select(*COMPARISON_COLUMNS, *figures.drop(*COMPARISON_COLUMNS).columns)
 
 
 def _whole(mean: Column) -> Column:

@@ -72,7 +72,8 @@ def update_line_comparison(
         # After a rebuild or a stopped run, the mart can differ from the sums in any month.
         reopened = F.lit(True)
     earlier, updated = mart.read(), ridership.compare_lines(sums.read(), only_months=reopened)
-    compared = checkpoint(corrections.with_change_type(updated, earlier.where(reopened), ridership.LINE_MONTH))
+    now, before = ridership.without_labels(updated), ridership.without_labels(earlier.where(reopened))
+    compared = ridership.with_labels(checkpoint(corrections.with_change_type(now, before, ridership.LINE_MONTH)))
     # As in the comparison, a row without a line matches no earlier row.
     kept = earlier.where(~reopened).selectExpr("*", "IF(line_name IS NULL, 'inserted', 'unchanged') AS change_type")
     merged = kept.unionByName(compared)

@@ -65,6 +65,22 @@ def test_new_rows_are_added_to_the_stored_sums_in_one_shuffle(landing, warehouse
     assert len(shuffles) == 1
 
 
+def test_rows_are_compared_without_the_columns_that_follow_from_their_key(landing, warehouse, monkeypatch):
+    deliver(landing, "2025-01-01", *HISTORY)
+    merges.update_line_comparison(landing.inputs, warehouse)
+    compared, compare = set(), corrections.with_change_type
+
+    def recording(updated, earlier, keys):
+        compared.update(updated.columns, earlier.columns)
+        return compare(updated, earlier, keys)
+
+    monkeypatch.setattr(corrections, "with_change_type", recording)
+    deliver(landing, "2025-02-01", ("MRT c", "2024-07-15", 900))
+    merged = merges.update_line_comparison(landing.inputs, warehouse)
+    assert set(merged.columns) - compared == {"operator", "year", "month", "change_type"}
+    assert tuples(merged.where("change_type = 'inserted'"), "operator", "year", "month") == [("BEM", 2024, 7)]
+
+
 def test_new_rows_with_repeated_ids_or_without_figures_are_added_as_in_a_rebuild(landing, warehouse):
     deliver(landing, "2025-01-01", *HISTORY, (None, None, 5))
     merges.update_line_comparison(landing.inputs, warehouse)
