publish_layers: add up ridership amounts in longs instead of wide decimals

Symptom: The first shuffle of the line comparison was larger than the next one, although both carry the same sums.
Evidence: It wrote 17 of 64 MB. Spark holds each partial sum of an amount as a 28-digit decimal plus a flag, 32 bytes, and a row has three of them.
Fix: Add the upper and lower nine digits of each amount as longs and put them together after the shuffle. The sums keep their exact value and type, for up to nine billion reports of one line and month.
Effect, together with 8 more commits on this code: at 1 GB of input CPU 572 -> 432 s, shuffle 1.48 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 143 -> 143 MB; at 6 GB of input CPU 1526 -> 1040 s, shuffle 8.19 -> 3.42 GB, spill 0.00 -> 0.00 GB, read 2.20 -> 2.20 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 436 -> 369 MB; with hot keys, at 1 GB of input CPU 559 -> 404 s, shuffle 1.24 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 143 -> 138 MB.

@@ -3,10 +3,13 @@
 Published figures are rounded and ranked, so an error in the last bit could change a digit or split a tie.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 AMOUNT = "decimal(18,2)"
+AMOUNT_SUM = "decimal(28,2)"
 
 # Relative slack that absorbs floating-point error when a value is compared with a computed bound.
 COMPARISON_SLACK = 1e-13
@@ -14,6 +17,7 @@ COMPARISON_SLACK = 1e-13
 _WIDE_AMOUNT = "decimal(38,2)"
 _WIDE_INTEGER = "decimal(38,0)"
 _LIMB_BITS = 21
+_BILLION = 10**9
 
 
 def is_finite(value: Column | str) -> Column:
@@ -53,6 +57,17 @@ def settled(value: Column) -> Column:
     return value.cast("decimal(38,11)")
 
 
+def sum_of_amounts(amount: Column) -> Column:
+    """Aggregate: the exact sum of an ``AMOUNT``, with the value and type that ``sum`` gives.
+
+    The upper and lower nine digits are added apart. That holds for nine billion rows per group in plain
+    longs, which add faster than wide decimals and take half their room in a shuffle.
+    """
+    cents = (amount * 100).cast("long")
+    upper, lower = F.sum(F.call_function("div", cents, F.lit(_BILLION))), F.sum(cents % _BILLION)
+    return ((upper.cast("decimal(19,0)") * _BILLION + lower) * F.lit(Decimal("0.01"))).cast(AMOUNT_SUM)
+
+
 def sum_of_squares(value: Column) -> Column:
     """Aggregate: the exact sum of squared 32-bit integers.
 

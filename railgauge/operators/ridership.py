@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from railgauge.functions.arithmetic import growth_of_means, settled
+from railgauge.functions.arithmetic import AMOUNT_SUM, growth_of_means, settled, sum_of_amounts
 from railgauge.functions.dates import month_start
 from railgauge.functions.names import REPORT_TOTAL, operator_of_line
 from railgauge.operators.ordering import numbered_sql, rank_within, without_ranks
@@ -12,7 +12,6 @@ from railgauge.operators.staging import STAGED_FISCAL_RIDERSHIP, STAGED_MONTHLY_
 LINE_MONTH = ("report_month", "line_name")
 REPORTS_PER_YEAR = 12
 
-_SUM = "decimal(28,2)"
 _TOTALS = ("total_passengers", "total_revenue_thb")
 _OPERATOR = f"{operator_of_line('line_name')} AS operator"
 
@@ -76,10 +75,10 @@ def line_month_sums(stacked: DataFrame, *further: Column, add_to: DataFrame | No
         )
         return add_line_month_sums(add_to, reports)
     return stacked.groupBy(*keys).agg(
-        F.sum("daily_avg_passengers").alias("daily_sum"),
+        sum_of_amounts(F.col("daily_avg_passengers")).alias("daily_sum"),
         F.count("daily_avg_passengers").alias("daily_count"),
-        F.sum("total_passengers").alias("total_passengers"),
-        F.sum("revenue_thb").alias("total_revenue_thb"),
+        sum_of_amounts(F.col("total_passengers")).alias("total_passengers"),
+        sum_of_amounts(F.col("revenue_thb")).alias("total_revenue_thb"),
         *further,
     )
 
@@ -100,10 +99,10 @@ def add_line_month_sums(earlier: DataFrame, later: DataFrame) -> DataFrame:
     """The :func:`line_month_sums` of two batches together. Either may have several rows for a line and month."""
     both = earlier.unionByName(later)
     return both.groupBy(*LINE_MONTH).agg(
-        F.sum("daily_sum").cast(_SUM).alias("daily_sum"),
+        F.sum("daily_sum").cast(AMOUNT_SUM).alias("daily_sum"),
         F.sum("daily_count").alias("daily_count"),
-        F.sum("total_passengers").cast(_SUM).alias("total_passengers"),
-        F.sum("total_revenue_thb").cast(_SUM).alias("total_revenue_thb"),
+        F.sum("total_passengers").cast(AMOUNT_SUM).alias("total_passengers"),
+        F.sum("total_revenue_thb").cast(AMOUNT_SUM).alias("total_revenue_thb"),
     )
 
 

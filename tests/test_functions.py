@@ -112,6 +112,22 @@ def test_variance_is_exact_for_huge_values(spark):
     assert found["one"] is None
 
 
+def test_amounts_add_up_as_with_the_built_in_sum(spark):
+    top = "9999999999999999.99"
+    groups = {
+        "huge": [top] * 2_000,
+        "carried": ["9999999.99", "0.01", "10000000.00"],
+        "signed": [f"-{top}", "-0.01", "12345678.90", None],
+        "empty": [None],
+        None: ["0.00"],
+    }
+    rows = small_table(spark, [(key, x) for key, xs in groups.items() for x in xs], "key string, x string")
+    amount = F.col("x").cast(arithmetic.AMOUNT)
+    found, wanted = (rows.groupBy("key").agg(add(amount).alias("sum")) for add in (arithmetic.sum_of_amounts, F.sum))
+    assert found.schema == wanted.schema
+    assert dict(found.collect()) == dict(wanted.collect())
+
+
 def test_t_distribution_matches_its_closed_forms(spark):
     rows = small_table(spark, [(t,) for t in (-30.0, 0.0, 0.5, 4.0)], "t double")
     tails = [arithmetic.student_t_two_tailed(F.col("t"), F.lit(freedom)) for freedom in (1.0, 2.0)]

@@ -29,6 +29,12 @@ def test_lines_are_shuffled_with_their_sums_or_their_mean_but_not_both(whole_pla
     assert always | {"daily_mean", "prev_year_daily_passengers", "yoy_growth_pct"} in shuffles
 
 
+def test_reports_are_added_up_without_decimal_buffers(whole_plan):
+    # Spark ships a flag of this name beside every partial sum of decimals.
+    partial_sums = [columns for columns in shuffled_columns(whole_plan("line_comparison")) if "count" in columns]
+    assert partial_sums and not any("isEmpty" in columns for columns in partial_sums)
+
+
 def test_lines_with_missing_keys_and_repeated_ids_are_compared(landing, warehouse):
     # Made-up reports: a year of one line, then a repeated id and rows without a mean, a line or a month.
     year = [(month, "MRT a", f"2023-{month:02}-01", 10.5) for month in range(1, 13)]
