line_comparison: sort for reading without the columns that follow from the key

Symptom: Putting the stored comparison in reading order was the largest of its four shuffles.
Evidence: The sort took 20 of 68 MB and carried all twelve columns, although operator, year and month follow from the line and month.
Fix: Sort the other nine columns and work the three out again afterwards. Rows, columns and order are unchanged.
Effect, together with 8 more commits on this code: at 1 GB of input CPU 519 -> 531 s, shuffle 1.57 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.34 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 143 -> 84 MB; at 6 GB of input CPU 1428 -> 1409 s, shuffle 8.82 -> 3.99 GB, spill 0.00 -> 0.00 GB, read 2.04 -> 1.88 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 592 -> 489 s, shuffle 1.32 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 143 -> 75 MB.

@@ -177,4 +177,4 @@ def line_comparison(monthly: DataFrame, fiscal: DataFrame, with_ranks: bool = Tr
 
 def newest_month_first(comparison: DataFrame) -> DataFrame:
     """The line comparison in reading order."""
-    return comparison.orderBy(F.desc("report_month"), "ridership_rank", "line_name")
+    return with_labels(without_labels(comparison).orderBy(F.desc("report_month"), "ridership_rank", "line_name"))

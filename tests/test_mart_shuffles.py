@@ -35,6 +35,14 @@ def test_reports_are_added_up_without_decimal_buffers(whole_plan):
     assert partial_sums and not any("isEmpty" in columns for columns in partial_sums)
 
 
+def test_lines_are_sorted_without_the_columns_that_follow_from_their_key(spark, small_data_dir, warehouse):
+    presented = publish.publish_model(InputFolder(spark, small_data_dir), warehouse, "line_comparison")
+    stored = warehouse.mart("line_comparison").read()
+    assert shuffled_columns(presented) == [set(stored.columns) - {"operator", "year", "month"}]
+    assert presented.dtypes == stored.dtypes
+    assert presented.collect() == stored.orderBy(stored.report_month.desc(), "ridership_rank", "line_name").collect()
+
+
 def test_lines_with_missing_keys_and_repeated_ids_are_compared(landing, warehouse):
     # Made-up reports: a year of one line, then a repeated id and rows without a mean, a line or a month.
     year = [(month, "MRT a", f"2023-{month:02}-01", 10.5) for month in range(1, 13)]
