publish_layers: record what the marts shuffle and what remains

Symptom: The notes had no shuffle figures for the marts, and a docstring promised faster sums.
Evidence: Repeated runs show less shuffle and memory for the sums in longs, but no CPU gain beyond noise.
Fix: Record the figures of the three mart jobs and why their other shuffles stay. Drop the claim about speed.
Effect, together with 8 more commits on this code: at 1 GB of input CPU 572 -> 432 s, shuffle 1.48 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 143 -> 143 MB; at 6 GB of input CPU 1526 -> 1040 s, shuffle 8.19 -> 3.42 GB, spill 0.00 -> 0.00 GB, read 2.20 -> 2.20 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 436 -> 369 MB; with hot keys, at 1 GB of input CPU 559 -> 404 s, shuffle 1.24 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 143 -> 138 MB.

@@ -61,7 +61,7 @@ def sum_of_amounts(amount: Column) -> Column:
     """Aggregate: the exact sum of an ``AMOUNT``, with the value and type that ``sum`` gives.
 
     The upper and lower nine digits are added apart. That holds for nine billion rows per group in plain
-    longs, which add faster than wide decimals and take half their room in a shuffle.
+    longs, which take less memory and shuffle than a partial sum of wide decimals.
     """
     cents = (amount * 100).cast("long")
     upper, lower = F.sum(F.call_function("div", cents, F.lit(_BILLION))), F.sum(cents % _BILLION)
